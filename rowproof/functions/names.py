@@ -35,3 +35,8 @@ def sql_name(name: str) -> str:
 def sql_string(text: str) -> str:
     """A Spark SQL string literal. The parser consumes one level of backslashes, so they are doubled."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def enclosed(condition: str) -> str:
+    """A condition in brackets, for use inside other SQL. The line break ends a trailing comment."""
+    return f"({condition}\n)"

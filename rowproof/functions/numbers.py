@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
+from rowproof.functions.names import sql_name
 
 
 def is_finite(value: Column) -> Column:
@@ -15,6 +16,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value.cast("double")) < math.inf
 
 
+def is_finite_sql(name: str) -> str:
+    """``is_finite`` of a column as SQL text, for use in a rule's condition."""
+    return f"abs(double({sql_name(name)})) < double('Infinity')"
+
+
 def finite(value: Column) -> Column:
     """The value as a double if it is finite, else null, so that aggregates skip it."""
     return F.when(is_finite(value), value.cast("double"))

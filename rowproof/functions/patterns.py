@@ -33,6 +33,11 @@ def matches(value: Column, pattern: str) -> Column:
     return value.rlike(anchored(pattern))
 
 
+def starts_like_number(value: Column) -> Column:
+    """True at least for text that starts with a sign or a digit. Comparing a byte spares other text a regex."""
+    return value < ":"
+
+
 def holds_email(value: Column) -> Column:
     """Whether an email address occurs anywhere in the text. The byte search spares most values the regex."""
     return value.contains("@") & value.rlike(EMBEDDED_EMAIL)
@@ -40,7 +45,7 @@ def holds_email(value: Column) -> Column:
 
 def holds_phone(value: Column) -> Column:
     """Whether a phone number occurs anywhere in the text."""
-    return value.rlike(EMBEDDED_PHONE)
+    return (value.contains("-") | value.contains(".")) & value.rlike(EMBEDDED_PHONE)
 
 
 def escaped(characters: Iterable[str]) -> str:

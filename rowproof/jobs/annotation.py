@@ -18,7 +18,7 @@ from rowproof.functions import patterns
 from rowproof.functions.numbers import ratio
 from rowproof.functions.text import shape
 from rowproof.operators.joins import lookup
-from rowproof.operators.replies import check_metadata_replies, check_rule_replies
+from rowproof.operators.replies import check_metadata_replies, with_rule_verdicts
 from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.rules import CATEGORIES, CATEGORY_OF_TYPE, SEVERITIES
 from rowproof.sources.outputs import OutputFolder
@@ -133,65 +133,66 @@ def _ask(requests: DataFrame, model: Model, limits: Limits, tokens_left: int) ->
 
     paced = requests.select(*_REQUEST_KEY, "attempt", "tokens", "prompt", limits.pause(F.col("tokens")).alias("pause"))
     schema = "dataset_id bigint, part bigint, attempt int, tokens bigint, body string, call_error string, asked_at double"
-    return paced.repartition(limits.workers, *_REQUEST_KEY).mapInPandas(send, schema)
+    return paced.repartition(limits.workers, F.xxhash64(*_REQUEST_KEY)).mapInPandas(send, schema)
 
 
-def _metadata_faults(replies: DataFrame) -> DataFrame:
-    return check_metadata_replies(replies).select(*replies.columns, "reason")
+def _judged_metadata(replies: DataFrame) -> DataFrame:
+    return check_metadata_replies(replies).drop("status")
 
 
-def _rule_faults(replies: DataFrame) -> DataFrame:
+def _judged_rules(replies: DataFrame) -> DataFrame:
     """A rule list is accepted only as a whole, so that no rule is silently lost."""
-    faults = check_rule_replies(replies.select(*_REQUEST_KEY, "body")).groupBy(*_REQUEST_KEY)
-    return replies.join(faults.agg(F.min("reason").alias("reason")), _REQUEST_KEY, "left")
+    reason = F.array_min("verdicts.reason").alias("reason")
+    return with_rule_verdicts(replies).select(*replies.columns, reason, F.col("verdicts.rule").alias("rules"))
 
 
 @dataclass(frozen=True)
 class _Step:
+    """One kind of request: where its replies are kept, what is asked, and how a ``reason`` to reject is found."""
+
     table: str
     task: str
-    with_faults: Callable[[DataFrame], DataFrame]
-
-
-_METADATA = _Step("metadata_replies", METADATA_TASK, _metadata_faults)
-_RULES = _Step("rule_replies", RULES_TASK, _rule_faults)
+    judged: Callable[[DataFrame], DataFrame]
 
 
-def _last_replies(output: OutputFolder, step: _Step) -> DataFrame:
-    if not output.has(step.table):
-        schema = "dataset_id bigint, part bigint, attempt int, body string, reason string"
-        return output.spark.createDataFrame([], schema)
-    replies = output.appended(step.table).select(*_REQUEST_KEY, "attempt", "body", "reason")
-    return latest_per_key(replies, _REQUEST_KEY, ["attempt"])
+_METADATA = _Step("metadata_replies", METADATA_TASK, _judged_metadata)
+_RULES = _Step("rule_replies", RULES_TASK, _judged_rules)
 
 
-def _tokens_spent_today(output: OutputFolder) -> int:
+def _tokens_left(output: OutputFolder, limits: Limits) -> int:
     recent = F.col("asked_at") > time.time() - _DAY_SECONDS
-    tables = [step.table for step in (_METADATA, _RULES) if output.has(step.table)]
-    return sum(output.appended(table).where(recent).agg(F.sum("tokens")).first()[0] or 0 for table in tables)
+    tables = [output.appended(step.table) for step in (_METADATA, _RULES) if output.has(step.table)]
+    return limits.tokens_per_day - sum(table.where(recent).agg(F.sum("tokens")).first()[0] or 0 for table in tables)
+
+
+def _open_requests(step: _Step, evidence: DataFrame, limits: Limits, output: OutputFolder) -> DataFrame:
+    """The prompts for all that has no accepted reply and still has attempts. A repeat says what was wrong."""
+    if output.has(step.table):
+        replies = output.appended(step.table).select(*_REQUEST_KEY, "attempt", "reason")
+        history = evidence.join(latest_per_key(replies, _REQUEST_KEY, ["attempt"]), _REQUEST_KEY, "left").fillna(0)
+    else:
+        history = evidence.withColumns({"attempt": F.lit(0), "reason": F.lit(None).cast("string")})
+    is_open = (F.col("attempt") == 0) | (F.col("reason").isNotNull() & (F.col("attempt") < limits.attempts))
+    correction = F.concat(F.lit("Your last answer was rejected: "), F.col("reason"))
+    requests = history.where(is_open).select(
+        *_REQUEST_KEY,
+        (F.col("attempt") + 1).alias("attempt"),
+        F.concat_ws("\n", F.lit(step.task), correction, F.lit(EVIDENCE_HEADING), "evidence").alias("prompt"),
+    )
+    charged = requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens)
+    return charged.where(F.col("tokens") <= limits.request_tokens)
 
 
-def _run_step(step: _Step, evidence: DataFrame, model: Model, limits: Limits, output: OutputFolder) -> DataFrame:
-    """Ask until every request has an accepted reply or is out of attempts or tokens; return the accepted ones."""
-    correction = F.concat(F.lit("Your last answer was rejected: "), F.col("reason"))
-    prompt = F.concat_ws("\n", F.lit(step.task), correction, F.lit(EVIDENCE_HEADING), "evidence")
+def _accepted_replies(step: _Step, evidence: DataFrame, model: Model, limits: Limits, output: OutputFolder) -> DataFrame:
+    """Ask until every request has an accepted reply or is out of attempts or tokens."""
     while True:
-        last = _last_replies(output, step)
-        unanswered = F.col("attempt").isNull() | (F.col("reason").isNotNull() & (F.col("attempt") < limits.attempts))
-        requests = evidence.join(last, _REQUEST_KEY, "left").where(unanswered).withColumn("prompt", prompt)
-        requests = requests.withColumns(
-            {
-                "attempt": F.coalesce("attempt", F.lit(0)) + 1,
-                "tokens": F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens,
-            }
-        )
-        tokens_left = limits.tokens_per_day - _tokens_spent_today(output)
-        requests = requests.where(F.col("tokens") <= limits.request_tokens)
-        replies = checkpoint(_ask(requests, model, limits, tokens_left))
-        if replies.isEmpty():
-            return last.where(F.col("reason").isNull())
+        requests = _open_requests(step, evidence, limits, output)
         with output.publish(step.table) as release:
-            release.write(step.table, step.with_faults(replies))
+            # Replies cost money, so they are stored before anything else is done with them.
+            raw = checkpoint(_ask(requests, model, limits, _tokens_left(output, limits)))
+            replies = release.write(step.table, step.judged(raw))
+        if replies.where(F.col("reason").isNotNull() & (F.col("attempt") < limits.attempts)).isEmpty():
+            return output.appended(step.table).where(F.col("reason").isNull())
 
 
 def annotate_catalog(
@@ -204,25 +205,23 @@ def annotate_catalog(
     """
     output = OutputFolder(catalog.sparkSession, output_dir)
     evidence = stage(dataset_evidence(catalog, reveal_values), "evidence")
-    described = _run_step(_METADATA, evidence, model, limits, output).select(*_REQUEST_KEY, "body")
+    described = _accepted_replies(_METADATA, evidence, model, limits, output)
     with_metadata = evidence.join(described, _REQUEST_KEY).select(
-        *_REQUEST_KEY, F.concat_ws("\n", "evidence", F.lit("Metadata:"), "body").alias("evidence")
+        *_REQUEST_KEY, F.concat_ws("\n", "evidence", F.lit("Metadata:"), F.to_json("document")).alias("evidence")
     )
-    ruled = _run_step(_RULES, with_metadata, model, limits, output).select(*_REQUEST_KEY, "body")
+    ruled = _accepted_replies(_RULES, with_metadata, model, limits, output)
 
     with output.publish("annotations") as release:
-        documents = release.write("documents", check_metadata_replies(described).select(*_REQUEST_KEY, "document.*"))
-        rules = release.write("rules", check_rule_replies(ruled).select(*_REQUEST_KEY, "rule.*"))
-    parts = (
-        evidence.join(documents, _REQUEST_KEY, "left")
-        .join(ruled.select(*_REQUEST_KEY, F.lit(True).alias("ruled")), _REQUEST_KEY, "left")
-        .join(rules.groupBy(*_REQUEST_KEY).count(), _REQUEST_KEY, "left")
-    )
+        documents, _ = release.write_all(
+            documents=described.select(*_REQUEST_KEY, "document.*"), rules=ruled.select(*_REQUEST_KEY, F.inline("rules"))
+        )
+    rule_counts = ruled.select(*_REQUEST_KEY, F.size("rules").alias("rule_count"))
+    parts = evidence.join(documents, _REQUEST_KEY, "left").join(rule_counts, _REQUEST_KEY, "left")
     return parts.groupBy("dataset_id").agg(
         F.count("*").alias("parts"),
-        (F.count("ruled") == F.count("*")).alias("complete"),
+        (F.count("rule_count") == F.count("*")).alias("complete"),
         F.bool_or("dataset_metadata.contains_pii").alias("contains_pii"),
         F.mode("dataset_metadata.business_domain", deterministic=True).alias("business_domain"),
         F.coalesce(F.sum(F.array_size("columns")), F.lit(0)).alias("described_columns"),
-        F.coalesce(F.sum("count"), F.lit(0)).alias("rule_count"),
+        F.coalesce(F.sum("rule_count"), F.lit(0)).alias("rule_count"),
     )

@@ -57,10 +57,10 @@ def run_quarantine(df: DataFrame, rules: Sequence[Rule], output_dir: str) -> lis
 
 def run_typed_load(
     df: DataFrame, numbers: Mapping[str, str], dates: Mapping[str, str], output_dir: str
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
     """Publish the fully converted rows as ``typed``, and the rest with their text as ``quarantine``."""
     converted = convert_types(df, numbers, dates)
     is_complete = F.col("failed_columns") == ""
     with OutputFolder(df.sparkSession, output_dir).publish() as release:
-        typed = release.write("typed", converted.where(is_complete).drop(*numbers, *dates, "failed_columns"))
-        return typed, release.write(QUARANTINE, converted.where(~is_complete))
+        typed = converted.where(is_complete).drop(*numbers, *dates, "failed_columns")
+        return release.write_all(typed=typed, quarantine=converted.where(~is_complete))

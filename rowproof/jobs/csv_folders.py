@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowproof.concurrency import concurrently
 from rowproof.operators import file_checks
 from rowproof.operators.audit import summarize, violation_columns
 from rowproof.plans.rules import Rule
@@ -29,8 +30,10 @@ def run_csv_scan(spark: SparkSession, folder: str, columns: Sequence[str], key:
 def run_layout_check(csv: CsvFiles, expected: Sequence[str], output_dir: str) -> DataFrame:
     """Publish each file's ``layout`` report, and its short and long lines as ``quarantine``."""
     with OutputFolder(csv.files.sparkSession, output_dir).publish() as release:
-        release.write("quarantine", file_checks.ragged_lines(csv))
-        return release.write("layout", file_checks.layout_report(csv, expected))
+        layout, _ = release.write_all(
+            layout=file_checks.layout_report(csv, expected), quarantine=file_checks.ragged_lines(csv)
+        )
+        return layout
 
 
 def run_csv_auto_audit(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
@@ -38,12 +41,16 @@ def run_csv_auto_audit(spark: SparkSession, folder: str, output_dir: str) -> Dat
 
     Publishes ``profile``, ``rules``, ``violations`` (the offending lines) and ``summary``.
     """
-    csv = CsvFolder(spark, folder).read()
+    csv = CsvFolder(spark, folder).read().staged()
     with OutputFolder(spark, output_dir).publish() as release:
         profile = release.write("profile", file_checks.profile_files(csv))
-        summary = release.write("summary", file_checks.file_verdicts(profile))
-        release.write("rules", file_checks.derived_file_rules(summary))
-        release.write("violations", file_checks.violating_lines(csv, summary))
+        verdicts = file_checks.file_verdicts(profile)
+        summary, _, _ = concurrently(
+            spark,
+            lambda: release.write("summary", verdicts),
+            lambda: release.write("rules", file_checks.derived_file_rules(verdicts)),
+            lambda: release.write("violations", file_checks.violating_lines(csv, verdicts)),
+        )
         return summary
 
 
@@ -71,12 +78,12 @@ def _audit_files(
     files = pending.join(with_key, "file_id", "left").fillna(False)
     files = release.write("files", files.withColumn("dataset_name", dataset_name_of(F.col("file_id"))))
     rejected = files.where(~F.col("accepted")).drop("accepted")
-    release.write("quarantine", rejected.withColumn("reason", F.lit(f"The header has no {key} column.")))
+    rejected = rejected.withColumn("reason", F.lit(f"The header has no {key} column."))
 
     # There are at most FILES_PER_RELEASE of these, so they can be broadcast.
     accepted = files.where("accepted").drop("accepted")
     lines = csv.records(columns).join(F.broadcast(accepted), "file_id")
-    audited = release.write("audit", violation_columns(lines, rules))
+    audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 
     verdicts = summarize(audited, rules, by=["file_id"]).select("file_id", "rule_id", "total_rows", "failure_count", "passed")
     every_rule = accepted.withColumn("rule_id", F.explode(F.lit([rule.rule_id for rule in rules])))

@@ -6,7 +6,6 @@ stopped run resumes at the first unfinished one, and a failed merge leaves the p
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -14,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
+from rowproof.functions.numbers import month_of
 from rowproof.operators.audit import violated_rules, violates_any, violation_columns
 from rowproof.operators.drift import months_with_rows
-from rowproof.operators.reshape import latest_per_key, stack_values
+from rowproof.operators.profile import null_ratio
+from rowproof.operators.reshape import latest_per_key, stack_values, union_all
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import validate_rules
 from rowproof.sources.outputs import OutputFolder
+from rowproof.sources.scratch import stage
 from rowproof.sources.tables import small_table
 
 _HISTORY_SCHEMA = (
@@ -35,14 +37,13 @@ class Delivery(NamedTuple):
 def monthly_deliveries(df: DataFrame, moment: str) -> list[Delivery]:
     """A table as one delivery per calendar month, in order, each named by the month's first day.
 
-    The filters are plain ranges, so a table that is stored by time has each file read once.
+    The rows are filed by month in one pass, so that a delivery reads its own rows only.
     """
-
-    def rows_of(month: dt.date) -> DataFrame:
-        start, kind = F.lit(month), df.schema[moment].dataType
-        return df.where((column(moment) >= start.cast(kind)) & (column(moment) < F.add_months(start, 1).cast(kind)))
-
-    return [Delivery(month.isoformat(), rows_of(month)) for month in months_with_rows(df, moment)]
+    filed = stage(df.withColumn("_month", month_of(column(moment))), "deliveries", partition_by=["_month"])
+    return [
+        Delivery(month.isoformat(), filed.where(F.col("_month") == month).drop("_month"))
+        for month in months_with_rows(filed, "_month")
+    ]
 
 
 def _unmerged(output: OutputFolder, deliveries: Iterable[Delivery]) -> Iterable[Delivery]:
@@ -74,8 +75,9 @@ def merge_quality_states(
             violates_any(rules).alias("ever_flagged"),
         )
         with output.publish(name) as release:
-            release.write("set_aside", rows.where(column(key).isNull()))
-            output.upsert(release, "states", versions if output.releases else merged(versions), merged)
+            if output.releases:
+                versions = versions.unionByName(output.current("states"))
+            release.write_all(states=merged(versions), set_aside=rows.where(column(key).isNull()))
     return output.current("states")
 
 
@@ -84,22 +86,18 @@ def extend_profile(output: OutputFolder, deliveries: Iterable[Delivery], columns
 
     The state is ``seen_values``, to which a delivery appends only the values that are new, compared as text.
     """
-    spark = output.spark
-    previous = {row["column_name"]: row for row in output.current("history").collect()} if output.releases else {}
+    counts = ["row_count", "null_count", "distinct_count", "new_values"]
     for name, rows in _unmerged(output, deliveries):
         values = stack_values(rows, columns, "string").distinct()
+        parts = [null_ratio(rows, columns)]
         if output.releases:
             seen = output.appended("seen_values").toDF("seen_column", "seen_value")
             same = (F.col("column_name") == F.col("seen_column")) & F.col("value").eqNullSafe(F.col("seen_value"))
             values = values.join(seen, same, "left_anti")
+            parts.append(output.current("history").drop("new_values"))
         with output.publish(name) as release:
-            new_values = dict(release.write("seen_values", values).groupBy("column_name").count().collect())
-            total, *filled = rows.agg(F.count("*"), *[F.count(column(c)) for c in columns]).first()
-            history = []
-            for column_name, present in zip(columns, filled):
-                new = new_values.get(column_name, 0)
-                before = previous.get(column_name, (None, None, 0, 0, 0))
-                history.append((name, column_name, before[2] + total, before[3] + total - present, before[4] + new, new))
-            release.write("history", small_table(spark, history, _HISTORY_SCHEMA).coalesce(1))
-            previous = {figures[1]: figures for figures in history}
-    return output.appended("history") if output.releases else small_table(spark, [], _HISTORY_SCHEMA)
+            new = release.write("seen_values", values)
+            parts.append(new.selectExpr("column_name", "1L AS distinct_count", "1L AS new_values"))
+            totals = union_all(parts).groupBy("column_name").agg(*[F.sum(count).alias(count) for count in counts])
+            release.write("history", totals.fillna(0).select(F.lit(name).alias("delivery"), "column_name", *counts))
+    return output.appended("history") if output.releases else small_table(output.spark, [], _HISTORY_SCHEMA)

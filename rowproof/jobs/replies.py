@@ -10,22 +10,22 @@ from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import stage
 
 
-def run_metadata_load(replies: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def run_metadata_load(replies: DataFrame, output_dir: str) -> list[DataFrame]:
     """Publish the valid documents as the nested table ``documents``, and other replies as ``quarantine``."""
     kept = [name for name in replies.columns if name != "body"]
     is_valid = F.col("status") == "valid"
     checked = stage(check_metadata_replies(replies).withColumn("body", F.when(~is_valid, F.col("body"))), "replies")
     with OutputFolder(replies.sparkSession, output_dir).publish() as release:
-        documents = release.write("documents", checked.where(is_valid).select(*kept, "document.*"))
-        return documents, release.write("quarantine", checked.where(~is_valid).drop("document"))
+        documents = checked.where(is_valid).select(*kept, "document.*")
+        return release.write_all(documents=documents, quarantine=checked.where(~is_valid).drop("document"))
 
 
-def run_rule_load(replies: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def run_rule_load(replies: DataFrame, output_dir: str) -> list[DataFrame]:
     """Publish the accepted rules as the table ``rules``, and rejected rules and replies as ``quarantine``."""
     kept = [name for name in replies.columns if name != "body"]
     is_accepted = F.col("status") == "ok"
     checked = stage(check_rule_replies(replies), "replies")
     accepted = checked.where(is_accepted).select(*kept, "rule_position", "rule.*")
     with OutputFolder(replies.sparkSession, output_dir).publish() as release:
-        rules = release.write("rules", accepted.withColumnRenamed("condition", "rule_condition"))
-        return rules, release.write("quarantine", checked.where(~is_accepted).drop("rule"))
+        rules = accepted.withColumnRenamed("condition", "rule_condition")
+        return release.write_all(rules=rules, quarantine=checked.where(~is_accepted).drop("rule"))

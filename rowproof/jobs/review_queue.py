@@ -47,9 +47,10 @@ def open_queue(df: DataFrame, rules: Sequence[Rule], output: OutputFolder) -> No
         F.lit(None).cast(_DECISION).alias("last_decision"),
     )
     queue = queue.where(F.col("high_rules") != "")
+    if output.has("reviews"):
+        queue = _with_reviews(queue, output.appended("reviews"))
     with output.publish("open") as release:
-        release.write("records", df.select("row_id"))
-        release.write("queue", _with_reviews(queue, output.appended("reviews")) if output.has("reviews") else queue)
+        release.write_all(queue=queue, records=df.select("row_id"))
 
 
 def merge_reviews(reviews: DataFrame, output: OutputFolder) -> None:
@@ -62,8 +63,10 @@ def merge_reviews(reviews: DataFrame, output: OutputFolder) -> None:
         unmerged = unmerged.join(output.appended("reviews"), "review_id", "left_anti")
     with output.publish("reviews") as release:
         unmerged = release.write("reviews", unmerged)
-        release.write("unknown_reviews", salted_join(unmerged, output.current("records"), ["row_id"], "left_anti"))
-        release.write("queue", _with_reviews(output.current("queue"), unmerged))
+        release.write_all(
+            queue=_with_reviews(output.current("queue"), unmerged),
+            unknown_reviews=salted_join(unmerged, output.current("records"), ["row_id"], "left_anti"),
+        )
 
 
 def queue_status(output: OutputFolder) -> DataFrame:

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column, sql_name
+from rowproof.functions.names import column, sql_name, sql_string
 from rowproof.functions.numbers import double, ratio
-from rowproof.functions.text import names_where
 from rowproof.operators.correlation import pair_correlations
 from rowproof.operators.quantiles import Quartiles, column_quartiles
-from rowproof.operators.reshape import union_all
+from rowproof.operators.reshape import pick, union_all
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import (
     CORRELATION_CHECK,
@@ -23,6 +23,7 @@ from rowproof.plans.rules import (
     SEVERITIES,
     UNIQUENESS,
     Rule,
+    RuleError,
     match_condition,
     row_rules,
     rules_as_table,
@@ -57,25 +58,26 @@ def violation_columns(
     unless these are given.
     """
     quartiles = outlier_quartiles(df, rules) if quartiles is None else quartiles
-    flagged, flags = df, []
-    for rule in row_rules(rules):
-        flag = violation_flag(F.expr(rule.condition))
-        if rule.rule_type == OUTLIER:
+    flagged = df
+    for is_outlier, run in groupby(row_rules(rules), key=lambda rule: rule.rule_type == OUTLIER):
+        flags = {rule: f"{rule.flag_sql} AS {sql_name(rule.flag)}" for rule in run}
+        if not is_outlier:
+            flagged = flagged.selectExpr("*", *flags.values())
+            continue
+        for rule, flag in flags.items():
             q1, q3 = quartiles[rule.target_columns[0]]
-            with_quartiles = flagged.withColumns({"q1": double(q1), "q3": double(q3)})
-            flagged, flag = with_quartiles.withColumn(rule.flag, flag).drop("q1", "q3"), column(rule.flag)
-        flags.append(flag.alias(rule.flag))
-    return flagged.select(*map(column, df.columns), *flags)
+            flagged = flagged.withColumns({"q1": double(q1), "q3": double(q3)}).selectExpr("*", flag).drop("q1", "q3")
+    return flagged
 
 
 def violates(rule: Rule) -> Column:
     """On an audited row: whether it breaks the rule."""
-    return F.expr(f"{sql_name(rule.flag)} = 1")
+    return F.expr(rule.violated_sql)
 
 
 def violates_any(rules: Sequence[Rule]) -> Column:
     """On an audited row: whether it breaks at least one of the row rules."""
-    return F.expr(" OR ".join(f"{sql_name(rule.flag)} = 1" for rule in row_rules(rules)) or "false")
+    return F.expr(" OR ".join(rule.violated_sql for rule in row_rules(rules)) or "false")
 
 
 def with_severity(rules: Sequence[Rule], severity: str) -> list[Rule]:
@@ -85,7 +87,8 @@ def with_severity(rules: Sequence[Rule], severity: str) -> list[Rule]:
 def violated_rules(rules: Sequence[Rule]) -> Column:
     """On an audited row: the ids of the rules it breaks, ascending and joined with commas."""
     in_order = sorted(row_rules(rules), key=lambda rule: rule.rule_id)
-    return names_where({rule.rule_id: violates(rule) for rule in in_order})
+    ids = "".join(f", IF({rule.violated_sql}, {sql_string(rule.rule_id)}, NULL)" for rule in in_order)
+    return F.expr(f"concat_ws(','{ids})")
 
 
 def worst_severity(rules: Sequence[Rule]) -> Column:
@@ -100,14 +103,29 @@ def route(rules: Sequence[Rule]) -> Column:
     return F.when(serious, "quarantine").when(violates_any(rules), "warn").otherwise("clean")
 
 
+def per_rule_figures(
+    audited: DataFrame, rules: Sequence[Rule], by: Sequence[str], totals: Mapping[str, str], **figures: str
+) -> DataFrame:
+    """One aggregate over an audit table, returned as a row per group and row rule.
+
+    ``totals`` and ``figures`` are SQL aggregates by name. Each figure is computed for every rule, with
+    ``{violated}`` standing for the test whether a row breaks it.
+    """
+
+    def of_rule(rule: Rule) -> str:
+        named = [f"{figure.format(violated=rule.violated_sql)} AS {name}" for name, figure in figures.items()]
+        return f"struct({sql_string(rule.rule_id)} AS rule_id, {', '.join(named)})"
+
+    if not row_rules(rules):
+        raise RuleError("There is no row rule to report on.")
+    per_rule = F.expr(f"array({', '.join(map(of_rule, row_rules(rules)))})").alias("_rules")
+    grouped = audited.groupBy(*map(column, by)).agg(per_rule, *[F.expr(sql).alias(n) for n, sql in totals.items()])
+    return grouped.selectExpr(*map(sql_name, by), *totals, "inline(_rules)")
+
+
 def row_rule_counts(audited: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and row rule: ``total_rows`` and ``failure_count``, from one aggregate over the flags."""
-    counts = [
-        F.struct(F.lit(rule.rule_id).alias("rule_id"), F.count_if(violates(rule)).alias("failure_count"))
-        for rule in row_rules(rules)
-    ]
-    totals = audited.groupBy(*map(column, by)).agg(F.count("*").alias("total_rows"), F.array(*counts).alias("_counts"))
-    return totals.select(*map(column, by), "total_rows", F.inline("_counts"))
+    """Per group and row rule: ``total_rows`` and ``failure_count``."""
+    return per_rule_figures(audited, rules, by, {"total_rows": "count(*)"}, failure_count="count_if({violated})")
 
 
 def key_counts(df: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +144,7 @@ def _correlation_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str])
     holds = [F.when((F.col("pair") == index) & defined, F.expr(rule.condition)) for index, rule in enumerate(rules)]
     return measured.withColumn("holds", F.coalesce(*holds)).select(
         *map(column, by),
-        F.lit([rule.rule_id for rule in rules])[F.col("pair")].alias("rule_id"),
+        pick([rule.rule_id for rule in rules], F.col("pair")).alias("rule_id"),
         "total_rows",
         violation_flag(F.col("holds")).cast("bigint").alias("failure_count"),
         "r",

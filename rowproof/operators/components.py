@@ -1,40 +1,42 @@
 """Connected components by repeated contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the member of its neighbourhood with the smallest hash. That removes a
-constant share of the nodes however long the chains are, and a finished component drops out at once, so the
-steps get cheaper quickly.
+In each step every node merges into the member of its neighbourhood that comes first in a random order. That
+removes a constant share of the nodes however long the chains are, and a finished component drops out at once,
+so the steps get cheaper quickly.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.operators.joins import join_measured
+from rowproof.operators.reshape import stack
 from rowproof.sources.scratch import checkpoint
 
-# Once no more edges than this remain (16 MB), one task finishes them, which saves the last and smallest steps.
-FEW_EDGES = 1_000_000
-_PAIR_BYTES = 48
+# Once contraction has left no more edges than this (8 MB), one task finishes them. That saves the last steps,
+# which would be all overhead.
+FEW_EDGES = 500_000
+# An edge has two nodes, each of which takes a row of about 48 bytes in a step's table of merges.
+_MERGE_BYTES_PER_EDGE = 96
 
 
 def _relabel(df: DataFrame, name: str, merges: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in a column by those they merged into."""
     renamed = merges.select(F.col("node").alias(name), F.col("root").alias("_merged"))
-    joined = join_measured(df, renamed, [name], "left", size * _PAIR_BYTES)
+    joined = join_measured(df, renamed, [name], "left", size)
     return joined.withColumn(name, F.coalesce("_merged", name)).drop("_merged")
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+def _merges(edges: DataFrame, step: int) -> DataFrame:
+    """The first step goes by the ids themselves, which collapses a star around its smallest node at once."""
 
-    def priority(name: str):
-        return F.xxhash64(F.lit(seed), name)
+    def place(name: str) -> Column:
+        return F.xxhash64(F.lit(step), name) if step else F.col(name)
 
-    candidates = neighbours.where(priority("neighbour") < priority("node"))
-    return candidates.groupBy("node").agg(F.min_by("neighbour", priority("neighbour")).alias("root"))
+    first = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
+    ends = stack(edges.withColumn("first", first), [("a",), ("b",)], ["node"], keep=["first"])
+    return ends.groupBy("node").agg(F.min_by("first", place("first")).alias("root"))
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -42,8 +44,8 @@ def _finish(edges: DataFrame) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        nodes, indices = np.unique(np.concatenate(ends), return_inverse=True)
+        ends = np.concatenate([np.column_stack([batch["a"], batch["b"]]) for batch in batches])
+        nodes, indices = np.unique(ends, return_inverse=True)
         left, right = indices.reshape(-1, 2).T
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
@@ -61,22 +63,20 @@ def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFr
     Which member is the root is arbitrary but repeatable.
     """
     edges = checkpoint(edges.where(F.col("a") != F.col("b")))
-    nodes = edges.selectExpr("stack(2, a, b) AS node").distinct()
-    edge_count = edges.count()
+    size = edges.count() * _MERGE_BYTES_PER_EDGE
     steps: list[tuple[DataFrame, int]] = []
-    for seed in count():
-        if not edge_count:
-            break
-        if steps and edge_count <= few_edges:
-            steps.append((checkpoint(_finish(edges)), 2 * edge_count))
+    while size or not steps:
+        if steps and size <= few_edges * _MERGE_BYTES_PER_EDGE:
+            steps.append((checkpoint(_finish(edges)), size))
             break
-        merges = checkpoint(_merges(edges, seed))
-        steps.append((merges, 2 * edge_count))
-        moved = _relabel(_relabel(edges, "a", *steps[-1]), "b", *steps[-1]).where(F.col("a") != F.col("b"))
+        merges = checkpoint(_merges(edges, len(steps)))
+        steps.append((merges, size))
+        moved = _relabel(_relabel(edges, "a", merges, size), "b", merges, size).where(F.col("a") != F.col("b"))
         edges = checkpoint(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        edge_count = edges.count()
+        size = edges.count() * _MERGE_BYTES_PER_EDGE
 
-    roots = nodes.withColumn("root", F.col("node"))
-    for merges, size in steps:
-        roots = _relabel(roots, "root", merges, size)
+    # Going backwards, each step's small table is applied to the larger one before it.
+    roots, size = steps.pop()
+    for merges, merges_size in reversed(steps):
+        roots, size = checkpoint(_relabel(merges, "root", roots, size)), merges_size
     return roots.select("node", "root")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import finite, is_finite, ratio
-from rowproof.operators.reshape import require_numeric, with_zero_counts
+from rowproof.operators.reshape import pick, require_numeric, stack, with_zero_counts
 from rowproof.sources.tables import small_table
 
 
@@ -20,14 +20,10 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Seque
     or a constant side. All pairs share one scan.
     """
     require_numeric(df, {name for pair in pairs for name in pair})
-    cells = [
-        cell
-        for index, (first, second) in enumerate(pairs)
-        for cell in (F.lit(index), column(first).cast("double"), column(second).cast("double"))
-    ]
-    stacked = df.select(*map(column, by), F.stack(F.lit(len(pairs)), *cells).alias("pair", "x", "y"))
+    cells = [(index, *(f"double({sql_name(name)})" for name in pair)) for index, pair in enumerate(pairs)]
     usable = is_finite(F.col("x")) & is_finite(F.col("y"))
-    x, y = F.when(usable, F.col("x")), F.when(usable, F.col("y"))
+    stacked = stack(df, cells, ["pair", "x", "y"], by).withColumns({name: F.when(usable, F.col(name)) for name in "xy"})
+    x, y = F.col("x"), F.col("y")
 
     # Rounding can leave a constant column a tiny variance, and push a perfect correlation just past 1.
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
@@ -48,8 +44,8 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         return small_table(df.sparkSession, [], "column_a string, column_b string, pair_rows bigint, r double")
     firsts, seconds = ([pair[side] for pair in pairs] for side in (0, 1))
     return pair_correlations(df, pairs).select(
-        F.lit(firsts)[F.col("pair")].alias("column_a"),
-        F.lit(seconds)[F.col("pair")].alias("column_b"),
+        pick(firsts, F.col("pair")).alias("column_a"),
+        pick(seconds, F.col("pair")).alias("column_b"),
         "pair_rows",
         "r",
     )

@@ -1,25 +1,22 @@
-"""Searching a table for candidate rules: correlated numbers, dependent columns and keys."""
+"""Searching a table for pairs of columns that deserve a rule: correlated numbers and dependent values."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column
+from rowproof.functions.names import sql_name
 from rowproof.functions.numbers import ratio
 from rowproof.operators.correlation import correlations
-from rowproof.operators.reshape import union_all, with_zero_counts
+from rowproof.operators.reshape import stack, with_zero_counts
 from rowproof.plans.rules import DEFAULT_THRESHOLD
 from rowproof.sources.tables import small_table
 
 STRONG_CORRELATION = 0.8
 
-ColumnSet = tuple[str, ...]
-
 
 def discover_correlations(df: DataFrame, columns: Sequence[str], strength: float = STRONG_CORRELATION) -> DataFrame:
     """The correlation of every pair of numeric columns; ``suggested`` marks those worth a rule."""
@@ -34,11 +31,10 @@ def discover_dependencies(df: DataFrame, columns: Sequence[str], threshold: floa
     out. Both directions of a pair share one count of its value combinations.
     """
     pairs = list(combinations(range(len(columns)), 2))
-    texts = [column(name).cast("string") for name in columns]
-    cells = [cell for i, j in pairs for cell in (F.lit(i), F.lit(j), texts[i], texts[j])]
-    stacked = df.select(F.stack(F.lit(len(pairs)), *cells).alias("i", "j", "left", "right")).dropna()
-    combined = stacked.groupBy("i", "j", "left", "right").count()
-    directed = combined.selectExpr("stack(2, i, j, left, j, i, right) AS (source, target, value)", "count")
+    texts = [f"string({sql_name(name)})" for name in columns]
+    stacked = stack(df, [(i, j, texts[i], texts[j]) for i, j in pairs], ["i", "j", "x", "y"]).dropna()
+    combined = stacked.groupBy("i", "j", "x", "y").count()
+    directed = stack(combined, [("i", "j", "x"), ("j", "i", "y")], ["source", "target", "value"], ["count"])
     per_value = directed.groupBy("source", "target", "value").agg(
         F.sum("count").alias("rows"), F.max("count").alias("agreeing")
     )
@@ -54,52 +50,3 @@ def discover_dependencies(df: DataFrame, columns: Sequence[str], threshold: floa
     )
     counted = with_zero_counts(every_pair.join(F.broadcast(per_pair), ["source", "target"], "left"))
     return counted.drop("source", "target").withColumn("holds", ratio("violating_rows", "pair_rows") <= threshold)
-
-
-def _distinct_counts(df: DataFrame, candidates: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """The exact number of distinct combinations of each column set, all in one job."""
-    counts = union_all(
-        df.select(*map(column, candidate)).distinct().agg(F.lit(index).alias("index"), F.count("*").alias("distinct"))
-        for index, candidate in enumerate(candidates)
-    )
-    return {candidates[index]: distinct for index, distinct in counts.collect()}
-
-
-def discover_keys(df: DataFrame, columns: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The minimal column sets on which at most ``threshold`` of the rows are repeats.
-
-    The search goes up by size and extends only sets that failed. A set is not counted at all if the distinct
-    counts of its parts, multiplied, already fall short.
-    """
-    rows = df.count()
-    keys: dict[ColumnSet, int] = {}
-    most_distinct: dict[ColumnSet, float] = {(): 1}
-
-    def qualifies(distinct: float) -> bool:
-        return (rows - distinct) / rows <= threshold
-
-    def upper_bound(candidate: ColumnSet) -> float:
-        if len(candidate) == 1:
-            return math.inf
-        return min(most_distinct[_without(candidate, name)] * most_distinct[(name,)] for name in candidate)
-
-    candidates = [(name,) for name in columns] if rows else []
-    while candidates:
-        bounds = {candidate: upper_bound(candidate) for candidate in candidates}
-        hopeful = [candidate for candidate in candidates if qualifies(bounds[candidate])]
-        counted = _distinct_counts(df, hopeful) if hopeful else {}
-        keys.update({candidate: distinct for candidate, distinct in counted.items() if qualifies(distinct)})
-        failed = [candidate for candidate in candidates if candidate not in keys]
-        most_distinct.update({candidate: counted.get(candidate, bounds[candidate]) for candidate in failed})
-        extended = [(*base, name) for base in failed for name in columns[columns.index(base[-1]) + 1 :]]
-        candidates = [larger for larger in extended if all(_without(larger, name) in most_distinct for name in larger)]
-
-    return small_table(
-        df.sparkSession,
-        [(",".join(key), len(key), rows - distinct, (rows - distinct) / rows) for key, distinct in keys.items()],
-        "target_columns string, key_size int, failure_count bigint, violation_ratio double",
-    )
-
-
-def _without(candidate: ColumnSet, name: str) -> ColumnSet:
-    return tuple(other for other in candidate if other != name)

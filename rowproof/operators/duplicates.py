@@ -11,7 +11,7 @@ from rowproof.functions.names import column
 from rowproof.functions.text import ascii_lower, phone_key
 from rowproof.operators.components import FEW_EDGES, connected_components
 from rowproof.operators.joins import lookup
-from rowproof.sources.scratch import checkpoint
+from rowproof.sources.scratch import stage
 
 # Addresses that people type when they have none to give. They say nothing about who someone is.
 PLACEHOLDER_EMAILS = ("none@example.com",)
@@ -38,12 +38,10 @@ def duplicate_key_report(df: DataFrame, key: str, content: Sequence[str], row_id
 
 def contact_links(customer_id: str, email: str, phone: str) -> list[Column]:
     """What makes two contact records the same person: an id, a real email address or a phone number."""
-    address = ascii_lower(column(email))
-    return [
-        F.nullif(column(customer_id), F.lit("")),
-        F.when(column(email).contains("@") & ~address.isin(*PLACEHOLDER_EMAILS), address),
-        phone_key(column(phone)),
-    ]
+    address = F.when(column(email).contains("@"), ascii_lower(column(email)))
+    for placeholder in PLACEHOLDER_EMAILS:
+        address = F.nullif(address, F.lit(placeholder))
+    return [F.nullif(column(customer_id), F.lit("")), address, phone_key(column(phone))]
 
 
 def duplicate_clusters(df: DataFrame, row_id: str, links: Sequence[Column], few_edges: int = FEW_EDGES) -> DataFrame:
@@ -52,14 +50,15 @@ def duplicate_clusters(df: DataFrame, row_id: str, links: Sequence[Column], few_
     ``cluster_id`` is the cluster's smallest row id. A value shared by n rows gives n - 1 edges, to the first
     of them, never all pairs; a value that only one row has gives none.
     """
-    ids = df.select(column(row_id).alias("node"))
-    keyed = df.select(column(row_id).alias("a"), F.posexplode(F.array(*links)).alias("kind", "link")).dropna()
+    linked = stage(df.select(column(row_id).alias("a"), F.array(*links).alias("links")), "links")
+    keyed = linked.select("a", F.posexplode("links").alias("kind", "link")).dropna()
     shared = keyed.groupBy("kind", "link").agg(F.min("a").alias("b"), F.count("*").alias("rows"))
     shared = shared.where(F.col("rows") > 1).drop("rows")
     edges = lookup(keyed, shared, ["kind", "link"], "inner").select("a", "b")
 
-    members = checkpoint(connected_components(edges, few_edges))
+    members = connected_components(edges, few_edges)
     clusters = members.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    ids = linked.select(F.col("a").alias("node"))
     return ids.join(lookup(members, clusters, ["root"]), "node", "left").select(
         F.col("node").alias(row_id),
         F.coalesce("cluster_id", "node").alias("cluster_id"),

@@ -82,23 +82,19 @@ def derived_file_rules(verdicts: DataFrame) -> DataFrame:
 
 
 def violating_lines(csv: CsvFiles, verdicts: DataFrame) -> DataFrame:
-    """The lines that break a row rule of their file, with the ``violated_rules`` as ``column:rule``."""
+    """One row per line and row rule of its file that it breaks, with the column and the offending value."""
     failing = verdicts.where((F.col("failure_count") > 0) & (F.col("rule_name") != "uniqueness"))
     # One entry per column and rule, so a file's list is bounded by the width of its header.
     entry = F.struct("column_position", "column_name", "rule_name")
-    per_file = failing.groupBy("file_id").agg(F.sort_array(F.collect_list(entry)).alias("rules"))
-
-    def is_broken(rule: Column) -> Column:
-        value = csv_text.field_value(F.get("fields", rule["column_position"] - 1))
-        broken = F.when(rule["rule_name"] == "completeness", value.isNull())
-        for kind, pattern in _PATTERN_RULES.items():
-            broken = broken.when(rule["rule_name"] == kind, ~patterns.matches(value, pattern))
-        return broken
-
-    names = F.transform(F.filter("rules", is_broken), lambda rule: F.concat_ws(":", rule["column_name"], rule["rule_name"]))
-    lines = lookup(csv.lines("dataset_name").drop("fields"), per_file, ["file_id"], "inner")
-    judged = lines.withColumn("fields", csv_text.raw_fields(F.col("line"))).withColumn("violated_rules", names)
-    return judged.where(F.size("violated_rules") > 0).select("file_id", "dataset_name", "line", "violated_rules")
+    per_file = failing.groupBy("file_id").agg(F.collect_list(entry).alias("rules"))
+    lines = lookup(csv.lines("dataset_name"), per_file, ["file_id"], "inner")
+    checked = lines.select("file_id", "dataset_name", "line", "fields", F.inline("rules"))
+    checked = checked.withColumn("value", csv_text.field_value(F.get("fields", F.col("column_position") - 1)))
+
+    is_broken = F.when(F.col("rule_name") == "completeness", F.col("value").isNull())
+    for kind, pattern in _PATTERN_RULES.items():
+        is_broken = is_broken.when(F.col("rule_name") == kind, ~patterns.matches(F.col("value"), pattern))
+    return checked.where(is_broken).drop("fields")
 
 
 def measured_lines(csv: CsvFiles) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowproof.functions import patterns
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import double, ratio
 from rowproof.operators.reshape import for_every_column, stack_values, text_columns
 from rowproof.sources.tables import small_table
@@ -29,24 +29,33 @@ _ANY_DIGIT = "0"
 
 @dataclass(frozen=True)
 class Detector:
-    """A semantic type's pattern. A loose pattern only counts in a column whose name has the ``hint``."""
+    """A semantic type's pattern.
+
+    A loose pattern only counts in a column whose name has the ``hint``. The others are tried on every column,
+    so they have a ``precheck`` that is true for every match and much cheaper than the regex.
+    """
 
     semantic_type: str
     pattern: str
     hint: str | None = None
+    precheck: Callable[[Column], Column] | None = None
+
+    def matches(self, value: Column) -> Column:
+        matched = patterns.matches(value, self.pattern)
+        return self.precheck(value) & matched if self.precheck else matched
 
 
 # In order of precedence. The hints are needed because every date is also a well-formed phone number, and
 # most personal names are well-formed company names.
 DETECTORS = (
-    Detector("email", patterns.EMAIL),
-    Detector("date", patterns.ISO_DATE),
+    Detector("email", patterns.EMAIL, precheck=lambda value: value.contains("@")),
+    Detector("date", patterns.ISO_DATE, precheck=lambda value: F.octet_length(value) == len("yyyy-mm-dd")),
     Detector("phone", patterns.PHONE, hint="phone"),
     Detector("company", patterns.COMPANY, hint="company"),
     Detector("job_title", patterns.JOB_TITLE, hint="job"),
     Detector("name", patterns.PERSON_NAME, hint="name"),
-    Detector("integer", patterns.INTEGER),
-    Detector("number", patterns.NUMBER),
+    Detector("integer", patterns.INTEGER, precheck=patterns.starts_like_number),
+    Detector("number", patterns.NUMBER, precheck=patterns.starts_like_number),
 )
 
 _DECLARED_TYPES = (
@@ -90,10 +99,13 @@ def infer_semantic_types(
     open_columns = [name for name in columns if settled[name] is None]
 
     def matching(detector: Detector) -> Column:
-        eligible = _named(open_columns, detector.hint) if detector.hint else F.col("column_name").isin(open_columns)
-        return F.count_if(eligible & patterns.matches(F.col("value"), detector.pattern))
+        matched = detector.matches(F.col("value"))
+        return F.count_if(_named(open_columns, detector.hint) & matched if detector.hint else matched)
 
-    texts = df.select(*[column(c) if c in open_columns else F.when(column(c).isNotNull(), "").alias(c) for c in columns])
+    # Of a settled column only the nulls matter, so any short text stands in for its values.
+    texts = df.selectExpr(
+        *[sql_name(c) if c in open_columns else f"IF({sql_name(c)} IS NULL, NULL, 'x') AS {sql_name(c)}" for c in columns]
+    )
     shares = stack_values(texts, columns, "string").groupBy("column_name").agg(
         F.count("value").alias("non_null_count"),
         *[ratio(matching(detector), F.count("value")).alias(detector.semantic_type) for detector in DETECTORS],

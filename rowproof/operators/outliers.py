@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
-from rowproof.functions.numbers import double, finite, is_finite
+from rowproof.functions.numbers import double, finite, is_finite, is_finite_sql
 from rowproof.operators.audit import violation_flag
 from rowproof.operators.joins import lookup
 from rowproof.operators.profile import standard_deviation
@@ -114,8 +114,7 @@ class LinearRelation:
         return " + ".join([f"{self.intercept!r}D", *terms])
 
     def _usable_sql(self) -> str:
-        names = [self.target, *self.slopes]
-        return " AND ".join(f"abs(double({sql_name(name)})) < double('Infinity')" for name in names)
+        return " AND ".join(map(is_finite_sql, [self.target, *self.slopes]))
 
     def expected(self) -> Column:
         """The fitted value for rows whose numbers are all finite, else null."""

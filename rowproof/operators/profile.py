@@ -14,7 +14,9 @@ from rowproof.functions.text import shape
 from rowproof.operators.quantiles import exact_quantiles
 from rowproof.operators.reshape import (
     for_every_column,
+    pick,
     require_numeric,
+    stack,
     stack_values,
     union_all,
     with_zero_counts,
@@ -37,13 +39,12 @@ def _counts_per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     """
     types = [df.schema[name].dataType for name in columns]
     slots = {kind: f"_value{index}" for index, kind in enumerate(dict.fromkeys(types))}
-    cells = ", ".join(
-        ", ".join([str(position), *(sql_name(name) if slot == kind else "NULL" for slot in slots)])
+    cells = [
+        (position, *(sql_name(name) if slot == kind else "NULL" for slot in slots))
         for position, (name, kind) in enumerate(zip(columns, types), start=1)
-    )
-    stack = f"stack({len(columns)}, {cells}) AS (column_position, {', '.join(slots.values())})"
+    ]
     groups = [*map(column, by), "column_position"]
-    values = df.selectExpr(*map(sql_name, by), stack).groupBy(*groups, *slots.values()).count()
+    values = stack(df, cells, ["column_position", *slots.values()], by).groupBy(*groups, *slots.values()).count()
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
     return values.groupBy(*groups).agg(
         F.sum("count").alias("row_count"),
@@ -59,10 +60,11 @@ def row_count(df: DataFrame) -> DataFrame:
 def null_ratio(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each column's nulls. Without distinct counts this takes one scan and shuffles one row per task."""
     columns = columns or df.columns
-    totals = df.agg(F.count("*").alias("row_count"), F.array(*[F.count(column(c)) for c in columns]).alias("filled"))
+    filled = ", ".join(f"count({sql_name(name)})" for name in columns)
+    totals = df.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
     per_column = totals.select("row_count", F.posexplode("filled").alias("index", "filled"))
     return per_column.select(
-        F.lit(list(columns))[F.col("index")].alias("column_name"),
+        pick(columns, F.col("index")).alias("column_name"),
         "row_count",
         (F.col("row_count") - F.col("filled")).alias("null_count"),
     ).withColumn("null_ratio", ratio("null_count", "row_count"))
@@ -128,7 +130,7 @@ def profile_by(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     all_groups = Window.partitionBy("column_position")
     return _counts_per_column(df, columns, [group]).withColumns(_ratios()).select(
         column(group),
-        F.lit(list(columns))[F.col("column_position") - 1].alias("column_name"),
+        pick(columns, F.col("column_position") - 1).alias("column_name"),
         "row_count",
         "null_ratio",
         "distinct_ratio",

@@ -119,14 +119,13 @@ def _rule_fault(rule: Column) -> Column:
     )
 
 
-def check_rule_replies(replies: DataFrame) -> DataFrame:
-    """One row per element of each reply's rule list, with its ``rule_position``, ``status`` and ``reason``.
+def with_rule_verdicts(replies: DataFrame) -> DataFrame:
+    """Add ``verdicts``: for each element of a reply's rule list its ``rule_position``, ``status`` and ``reason``.
 
     The status is 'ok', 'invalid' or, for a valid rule whose id an earlier valid one has, 'duplicate'. An 'ok'
-    row has the typed ``rule``; any other has the rejected text as ``body``. A body that is no list gives one
-    'unparsable' row at position 0. Each reply is judged within its own row, so nothing is shuffled.
+    entry has the typed ``rule``; any other has the rejected text as ``body``. A body that is no list gives one
+    'unparsable' entry at position 0. Each reply is judged within its own row, so nothing is shuffled.
     """
-    kept = [name for name in replies.columns if name != "body"]
     items, faults, ids = F.col("items"), F.col("faults"), F.col("ids")
     lists = replies.withColumn("items", js.elements(js.parse_strict(F.col("body"))))
     lists = lists.withColumn("faults", F.transform(items, _rule_fault))
@@ -147,4 +146,12 @@ def check_rule_replies(replies: DataFrame) -> DataFrame:
 
     no_rule = F.lit(None).cast(_RULE_OBJECT_SCHEMA)
     no_list = verdict(F.lit(0), F.lit("unparsable"), F.lit("The body is not one strict JSON list."), F.col("body"), no_rule)
-    return lists.select(*kept, F.inline(F.coalesce(F.transform(items, judged), F.array(no_list))))
+    return lists.select(*replies.columns, F.coalesce(F.transform(items, judged), F.array(no_list)).alias("verdicts"))
+
+
+def check_rule_replies(replies: DataFrame) -> DataFrame:
+    """``with_rule_verdicts`` as one row per verdict. An empty list gives none."""
+    kept = [name for name in replies.columns if name != "body"]
+    # The outer form keeps Spark from evaluating all the checks a second time, just to skip empty lists early.
+    verdicts = with_rule_verdicts(replies).select(*kept, F.inline_outer("verdicts"))
+    return verdicts.where(F.col("status").isNotNull())

@@ -11,7 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_name, sql_string
 from rowproof.functions.numbers import ratio
 from rowproof.operators.audit import (
     row_rule_counts,
@@ -23,6 +23,7 @@ from rowproof.operators.audit import (
     with_severity,
     worst_severity,
 )
+from rowproof.operators.reshape import pick, stack
 from rowproof.operators.rows import first_rows_per_group
 from rowproof.plans.rules import Rule, row_rules, rules_as_table
 from rowproof.sources.scratch import checkpoint
@@ -36,12 +37,11 @@ _SURE_SIGMAS = 3
 def violations(audited: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and broken rule: the ``keep`` columns, ``rule_id`` and the first target's value."""
     cells = [
-        cell
+        (rule.violated_sql, sql_string(rule.rule_id), f"string({sql_name(rule.target_columns[0])})")
         for rule in row_rules(rules)
-        for cell in (violates(rule), F.lit(rule.rule_id), column(rule.target_columns[0]).cast("string"))
     ]
-    stacked = F.stack(F.lit(len(row_rules(rules))), *cells).alias("_broken", "rule_id", "target_value")
-    return audited.select(*map(column, keep), stacked).where("_broken").drop("_broken")
+    stacked = stack(audited, cells or [("false", "''", "''")], ["_broken", "rule_id", "target_value"], keep)
+    return stacked.where("_broken").drop("_broken")
 
 
 def top_offending_values(audited: DataFrame, rules: Sequence[Rule], n: int = 10) -> DataFrame:
@@ -77,7 +77,7 @@ def scorecard(audited: DataFrame, rules: Sequence[Rule], group: str, identifier:
 
     failures = [F.col(f"_rule{index}") for index in range(len(in_order))]
     most = F.array_max(F.array(*failures))
-    worst = F.lit([rule.rule_id for rule in in_order])[F.array_position(F.array(*failures), most) - 1]
+    worst = pick([rule.rule_id for rule in in_order], F.array_position(F.array(*failures), most) - 1)
     return per_group.select(
         column(group),
         "total_rows",
@@ -102,7 +102,7 @@ def severity_rollup(audited: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             F.lit(category).alias("rule_category"),
             F.lit(severity).alias("severity"),
             F.lit(len(members)).cast("bigint").alias("rule_count"),
-            sum(F.count_if(violates(rule)) for rule in members).alias("violations"),
+            F.expr(" + ".join(f"count_if({rule.violated_sql})" for rule in members)).alias("violations"),
             F.count_if(violates_any(members)).alias("flagged_rows"),
         )
         for (category, severity), members in groups.items()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_name, sql_string
 from rowproof.sources.tables import small_table
 
 
@@ -28,16 +28,26 @@ def require_numeric(df: DataFrame, columns: Iterable[str]) -> None:
         raise TypeError(f"Not a numeric column: {', '.join(refused)}.")
 
 
+def stack(df: DataFrame, rows: Sequence[Sequence[object]], names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each input row into several. Each of ``rows`` has one SQL expression for each of ``names``."""
+    cells = ", ".join(str(cell) for row in rows for cell in row)
+    return df.selectExpr(*map(sql_name, keep), f"stack({len(rows)}, {cells}) AS ({', '.join(names)})")
+
+
 def stack_values(df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the ``keep`` columns, ``column_name`` and ``value``.
 
     Aggregating this by ``column_name`` takes one scan and the same small plan however wide the table is.
     """
     if not columns:
-        empty = F.lit(None).cast("string").alias("column_name"), F.lit(None).cast(as_type).alias("value")
-        return df.select(*map(column, keep), *empty).limit(0)
-    cells = [cell for name in columns for cell in (F.lit(name), column(name).cast(as_type))]
-    return df.select(*map(column, keep), F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
+        return stack(df, [("''", f"CAST(NULL AS {as_type})")], ["column_name", "value"], keep).limit(0)
+    cells = [(sql_string(name), f"CAST({sql_name(name)} AS {as_type})") for name in columns]
+    return stack(df, cells, ["column_name", "value"], keep)
+
+
+def pick(options: Sequence[str], index: Column) -> Column:
+    """The name at an index, counted from 0. Shuffling the index is cheaper than shuffling the name."""
+    return F.get(F.expr(f"array({', '.join(map(sql_string, options))})").cast("array<string>"), index.cast("int"))
 
 
 def for_every_column(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,7 +59,7 @@ def for_every_column(stats: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_zero_counts(df: DataFrame) -> DataFrame:
     """Read the missing counts of an outer join, which are its bigint columns, as zero."""
     counts = [name for name, kind in df.dtypes if kind == "bigint"]
-    return df.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in counts})
+    return df.withColumns({name: F.expr(f"coalesce({sql_name(name)}, 0)") for name in counts})
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,13 +67,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """Each key's last row in ``order``, nulls coming first, plus any ``extra`` aggregates over its rows.
+    """Each key's last row in ``order``, nulls coming first.
 
-    As an aggregate rather than a window, this reduces a hot key on the map side.
+    ``extra`` aggregates over all the key's rows replace the columns of the same names. As an aggregate rather
+    than a window, this reduces a hot key on the map side.
     """
     others = [name for name in df.columns if name not in keys]
-    latest = F.max_by(F.struct(*map(column, others)), F.struct(*map(column, order))).alias("_latest")
-    reduced = df.groupBy(*map(column, keys)).agg(latest, *extra)
-    extra_names = reduced.columns[len(keys) + 1 :]
-    kept = [F.col("_latest")[name].alias(name) for name in others if name not in extra_names]
-    return reduced.select(*map(column, keys), *kept, *map(column, extra_names))
+    latest = f"max_by(struct({', '.join(map(sql_name, others))}), struct({', '.join(map(sql_name, order))}))"
+    reduced = df.groupBy(*map(column, keys)).agg(F.expr(latest).alias("_latest"), *extra)
+    aggregated = [*keys, *reduced.columns[len(keys) + 1 :]]
+    return reduced.selectExpr(
+        *[sql_name(name) if name in aggregated else f"_latest.{sql_name(name)}" for name in df.columns]
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
 from rowproof.functions.numbers import ratio
-from rowproof.operators.audit import outlier_quartiles, violates, violation_columns
+from rowproof.operators.audit import outlier_quartiles, per_rule_figures, violation_columns
 from rowproof.operators.reports import random_order, violations
 from rowproof.operators.reshape import latest_per_key
 from rowproof.operators.rows import first_rows_per_group
@@ -63,16 +63,15 @@ def rule_precision(records: DataFrame, rules: Sequence[Rule], reviews: DataFrame
     decisions = latest_decisions(reviews.select("row_id", "decision", *REVIEW_ORDER))
     decided = records.join(decisions.select("row_id", (F.col("decision") == REJECT).alias("_rejected")), "row_id")
     decided = violation_columns(decided, rules, outlier_quartiles(records, rules))
-    figures = [
-        F.struct(
-            F.lit(rule.rule_id).alias("rule_id"),
-            F.count_if(violates(rule)).alias("decided_flags"),
-            F.count_if(violates(rule) & F.col("_rejected")).alias("rejected_flags"),
-        )
-        for rule in row_rules(rules)
-    ]
-    totals = decided.agg(F.array(*figures).alias("rules"), F.count_if("_rejected").alias("rejected_rows"))
-    return totals.select(F.inline("rules"), "rejected_rows").select(
+    counted = per_rule_figures(
+        decided,
+        rules,
+        by=(),
+        totals={"rejected_rows": "count_if(_rejected)"},
+        decided_flags="count_if({violated})",
+        rejected_flags="count_if({violated} AND _rejected)",
+    )
+    return counted.select(
         "rule_id",
         "decided_flags",
         "rejected_flags",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_name, sql_string
 from rowproof.functions.numbers import ratio
 from rowproof.operators.reshape import for_every_column
 
@@ -22,16 +22,13 @@ def _sketches(df: DataFrame, columns: Sequence[str], group: Column) -> DataFrame
 
     Values are hashed first because the sketch itself ignores nulls and empty strings.
     """
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(column(name).isNull()).alias("null_count"),
-            F.hll_sketch_agg(F.xxhash64(column(name)), _REGISTER_BITS).alias("sketch"),
-        )
+    per_column = ", ".join(
+        f"struct({sql_string(name)} AS column_name, count_if({sql_name(name)} IS NULL) AS null_count, "
+        f"hll_sketch_agg(xxhash64({sql_name(name)}), {_REGISTER_BITS}) AS sketch)"
         for name in columns
-    ]
+    )
     grouped = df.withColumn("_group", group).groupBy("_group")
-    totals = grouped.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
+    totals = grouped.agg(F.count("*").alias("row_count"), F.expr(f"array({per_column})").alias("columns"))
     return totals.select("_group", "row_count", F.inline("columns"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rowproof.functions import patterns
-from rowproof.functions.numbers import ratio
+from rowproof.functions.names import column
+from rowproof.functions.numbers import finite, ratio
 from rowproof.operators.audit import failure_counts, outlier_quartiles, violation_columns
 from rowproof.operators.reshape import stack_values, text_columns, union_all
 from rowproof.operators.rows import SAMPLE_ROWS, sample_rows
@@ -24,6 +25,7 @@ from rowproof.plans.rules import (
     Rule,
     RuleError,
     row_rules,
+    rules_of_type,
 )
 from rowproof.plans.validation import evaluation_faults, isolate_errors, list_faults, validate_rules
 from rowproof.sources.tables import collect_at_most, small_table
@@ -69,18 +71,27 @@ def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> d
     return {rule: outcomes[checks[bare[rule]]] for rule in rules}
 
 
+def _errors_on(sample: DataFrame, rules: Sequence[Rule]) -> list[str]:
+    """What the rules of a well-formed list raise on the trial rows, which also give the quartiles and ``r``."""
+    targets = [rule.target_columns[0] for rule in rules_of_type(rules, OUTLIER)]
+    measured = [F.percentile(finite(column(target)), [0.25, 0.75]) for target in targets]
+    quartiles = {target: q or (None, None) for target, q in zip(targets, sample.agg(*measured).first())} if targets else {}
+    errors = {
+        **isolate_errors(row_rules(rules), lambda some: violation_columns(sample, some, quartiles).collect()),
+        **isolate_errors(rules_of_type(rules, CORRELATION_CHECK), lambda some: failure_counts(sample, some).collect()),
+    }
+    return [f"{rule.rule_id}: {error}" for rule, error in errors.items()]
+
+
 def trial_errors(sample: DataFrame, rules: Sequence[Rule]) -> list[str]:
-    """Why a rule list fails as a whole on the trial rows; nothing if it runs."""
-    if faults := list_faults(sample, rules):
-        return faults
-    outcomes = count_failures(sample, [rule for rule in rules if rule.rule_type != UNIQUENESS], sample)
-    return [f"{rule.rule_id}: {outcome}" for rule, outcome in outcomes.items() if isinstance(outcome, str)]
+    """Why a rule list fails as a whole on the ``trial_rows``; nothing if it runs."""
+    return list_faults(sample, rules) or _errors_on(sample, rules)
 
 
 def require_runnable(df: DataFrame, rules: Sequence[Rule]) -> None:
     """Raise a ``RuleError`` unless the list is valid and runs on the table's first rows."""
     validate_rules(df, rules)
-    if errors := trial_errors(trial_rows(df), rules):
+    if errors := _errors_on(trial_rows(df), rules):
         raise RuleError("\n".join(errors))
 
 
@@ -116,7 +127,8 @@ def dry_run_rules(
 def _column_kinds(df: DataFrame, targeted: set[str]) -> DataFrame:
     kinds = [(field.name, isinstance(field.dataType, NumericType)) for field in df.schema]
     values = stack_values(df, [name for name in text_columns(df) if name in targeted], "string")
-    numeric_share = ratio(F.count_if(patterns.matches(F.col("value"), patterns.NUMBER)), F.count("value"))
+    is_number = patterns.starts_like_number(F.col("value")) & patterns.matches(F.col("value"), patterns.NUMBER)
+    numeric_share = ratio(F.count_if(is_number), F.count("value"))
     shares = values.groupBy("column_name").agg(numeric_share.alias("numeric_share"))
     declared = small_table(df.sparkSession, kinds, "column_name string, is_numeric boolean")
     return declared.join(F.broadcast(shares), "column_name", "left")

@@ -6,30 +6,31 @@ Only per-column and per-pair figures are collected, so the decisions here cost t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowproof.concurrency import concurrently
 from rowproof.functions import patterns
-from rowproof.functions.names import column
-from rowproof.functions.numbers import finite
+from rowproof.functions.names import column, sql_name, sql_string
+from rowproof.functions.numbers import is_finite_sql
 from rowproof.operators.checks import accepted_shapes
 from rowproof.operators.correlation import correlations
 from rowproof.operators.discovery import STRONG_CORRELATION
 from rowproof.operators.inference import (
     DETECTORS,
+    MIN_CHARACTER_SUPPORT,
     PII_OF_TYPE,
-    CharacterSet,
     classify_pii,
-    common_characters,
     infer_semantic_types,
     name_tokens,
 )
-from rowproof.operators.profile import table_profile
+from rowproof.operators.profile import null_ratio, table_profile
 from rowproof.operators.quantiles import column_quartiles
 from rowproof.operators.reshape import columns_of_type, text_columns
 from rowproof.plans import rules
@@ -73,6 +74,17 @@ def _by_column(stats: DataFrame) -> dict[str, Row]:
     return {row["column_name"]: row for row in stats.collect()}
 
 
+def _shares(df: DataFrame, tests: Mapping[Hashable, str]) -> dict[Hashable, float | None]:
+    """For each SQL test, the share of true among the rows for which it is not null. All share one scan."""
+    if not tests:
+        return {}
+    return dict(zip(tests, df.selectExpr(*[f"avg(int({test}))" for test in tests.values()]).first()))
+
+
+def _reaches(share: float | None, needed: float) -> bool:
+    return share is not None and share >= needed
+
+
 def _announced_type(name: str, inferred: str) -> str:
     """A column too dirty to match its pattern is still what its name says, and needs the rule all the more."""
     if inferred not in ("text", "unknown"):
@@ -81,13 +93,21 @@ def _announced_type(name: str, inferred: str) -> str:
     return next((d.semantic_type for d in DETECTORS if (d.hint or d.semantic_type) in tokens), inferred)
 
 
-def _pattern(semantic_type: str, common: CharacterSet | None) -> str | None:
-    if semantic_type in _FIXED_FORMS:
-        return patterns.anchored(_FIXED_FORMS[semantic_type])
-    if semantic_type not in _FREE_FORMS:
-        return None
-    always, optional = _FREE_FORMS[semantic_type]
-    return patterns.anchored(f"[{patterns.escaped(c for c in optional if c in common.others)}{always}]+")
+def _pattern(semantic_type: str, common: str) -> str | None:
+    if semantic_type in _FREE_FORMS:
+        return patterns.anchored(f"[{patterns.escaped(common)}{_FREE_FORMS[semantic_type][0]}]+")
+    return patterns.anchored(_FIXED_FORMS[semantic_type]) if semantic_type in _FIXED_FORMS else None
+
+
+def _common_extras(df: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
+    """Per free-form column, those of its kind's optional characters that are common in it."""
+    optional = {name: _FREE_FORMS[kind][1] for name, kind in types.items() if kind in _FREE_FORMS}
+    tests = {(name, c): f"contains({sql_name(name)}, {sql_string(c)})" for name in optional for c in optional[name]}
+    shares = _shares(df, tests)
+    return {
+        name: "".join(c for c in characters if _reaches(shares[name, c], MIN_CHARACTER_SUPPORT))
+        for name, characters in optional.items()
+    }
 
 
 def _business_domain(types: Mapping[str, str], lexicon: Mapping[str, Sequence[str]]) -> str:
@@ -110,13 +130,19 @@ def describe_dataset(
     business domains they vote for, and ``overrides`` fixes the semantic types of chosen columns.
     """
     texts = text_columns(df)
-    counts = _by_column(table_profile(df) if profile is None else profile)
-    inferred = _by_column(infer_semantic_types(df, overrides=overrides))
+    counts, inferred = concurrently(
+        df.sparkSession,
+        lambda: _by_column(table_profile(df) if profile is None else profile),
+        lambda: _by_column(infer_semantic_types(df, overrides=overrides)),
+    )
     types = {name: _announced_type(name, inferred[name]["semantic_type"]) for name in df.columns}
     types.update({name: label for name, label in (overrides or {}).items() if name in types})
-    personal = _by_column(classify_pii(df, [name for name in texts if types[name] not in PII_OF_TYPE]))
-    characters = common_characters(df, [name for name in texts if types[name] in _FREE_FORMS])
-    shapes = accepted_shapes(df, [name for name in texts if types[name] == "identifier"])
+    personal, extras, shapes = concurrently(
+        df.sparkSession,
+        lambda: _by_column(classify_pii(df, [name for name in texts if types[name] not in PII_OF_TYPE])),
+        lambda: _common_extras(df, {name: types[name] for name in texts}),
+        lambda: accepted_shapes(df, [name for name in texts if types[name] == "identifier"]),
+    )
     record_key = next((name for name in df.columns if types[name] == "identifier"), None)
 
     def recommendations(name: str) -> Iterator[Recommendation]:
@@ -127,7 +153,7 @@ def describe_dataset(
             yield Recommendation(rules.COMPLETENESS, None, severity, f"{name} should always be filled.")
         if name == record_key or (is_identifier and (figures["distinct_ratio"] or 0) >= evidence.min_key_ratio):
             yield Recommendation(rules.UNIQUENESS, None, "high", f"{name} should identify one row.")
-        if name in texts and (pattern := _pattern(kind, characters.get(name))):
+        if name in texts and (pattern := _pattern(kind, extras.get(name, ""))):
             severity = "high" if kind in PII_OF_TYPE else "medium"
             yield Recommendation(rules.REGEX, pattern, severity, f"{name} should be a well-formed {kind}.")
         for usual, share in shapes.get(name, {}).items():
@@ -159,67 +185,73 @@ def _recommended_rules(metadata: DatasetDescription) -> Iterator[Rule]:
                 yield rules.regex(_UNNUMBERED, name, advice.expression, severity=advice.severity, rule_category=category)
 
 
-def _shares(df: DataFrame, tests: Mapping[object, Column]) -> dict[object, float | None]:
-    """For each test, the share of true among the rows for which it is not null. All share one scan."""
-    if not tests:
-        return {}
-    figures = df.agg(*[F.avg(test.cast("int")) for test in tests.values()]).first()
-    return dict(zip(tests, figures))
+def _is_id(name: str) -> bool:
+    return name.lower().endswith("_id")
 
 
-def _reaches(share: float | None, needed: float) -> bool:
-    return share is not None and share >= needed
+def _measures(df: DataFrame) -> list[str]:
+    return [name for name in columns_of_type(df, T.NumericType) if not _is_id(name)]
 
 
-def _is_id(name: str) -> bool:
-    return name.lower().endswith("_id")
+def _completeness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
+    return [
+        rules.completeness(_UNNUMBERED, [name], severity="high" if _is_id(name) else "medium")
+        for name, figures in _by_column(null_ratio(df)).items()
+        if figures["row_count"] and figures["null_ratio"] <= evidence.max_null_ratio
+    ]
+
+
+def _uniqueness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
+    ids = list(filter(_is_id, df.columns))
+    return [
+        rules.uniqueness(_UNNUMBERED, [name], severity="high")
+        for name, figures in (_by_column(table_profile(df, ids)) if ids else {}).items()
+        if _reaches(figures["distinct_ratio"], evidence.min_key_ratio)
+    ]
+
+
+def _range_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
+    tests = {name: f"IF({is_finite_sql(name)}, {sql_name(name)} >= 0, NULL)" for name in _measures(df)}
+    shares = _shares(df, tests)
+    return [rules.in_range(_UNNUMBERED, n, low=0) for n in tests if _reaches(shares[n], evidence.min_non_negative_share)]
+
+
+def _order_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:
+    """Text only sorts like dates while it is well formed, so other values are left to the pattern rules."""
+    typed = columns_of_type(df, T.DateType, T.TimestampType, T.TimestampNTZType)
+    well_formed = {name: rules.match_condition(name, patterns.anchored(patterns.ISO_DATE)) for name in text_dates}
+    dates = df.withColumns({name: F.when(F.expr(test), column(name)) for name, test in well_formed.items()})
+    candidates = [
+        rules.cross_column(_UNNUMBERED, later, ">", earlier)
+        for names in (typed, text_dates)
+        for later, earlier in permutations(names, 2)
+    ]
+    shares = _shares(dates, {rule: rule.condition for rule in candidates})
+
+    def guarded(rule: Rule) -> Rule:
+        guards = " AND ".join(well_formed[name] for name in rule.target_columns if name in well_formed)
+        return replace(rule, condition=f"NOT ({guards}) OR {rule.condition}") if guards else rule
+
+    return [guarded(rule) for rule in candidates if _reaches(shares[rule], evidence.min_ordered_share)]
+
+
+def _correlation_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
+    def bounds(r: float) -> tuple[float, float]:
+        return round(max(r - _CORRELATION_SLACK, -1), 2), round(min(r + _CORRELATION_SLACK, 1), 2)
+
+    return [
+        rules.correlation(_UNNUMBERED, first, second, *bounds(r), severity="low")
+        for first, second, _, r in correlations(df, list(combinations(_measures(df), 2))).collect()
+        if r is not None and abs(r) >= evidence.min_correlation
+    ]
 
 
-def _basic_rules(df: DataFrame, evidence: Evidence) -> Iterator[Rule]:
-    null_shares = _shares(df, {name: column(name).isNull() for name in df.columns})
-    for name, share in null_shares.items():
-        if share is not None and share <= evidence.max_null_ratio:
-            yield rules.completeness(_UNNUMBERED, [name], severity="high" if _is_id(name) else "medium")
-    if ids := list(filter(_is_id, df.columns)):
-        for name, figures in _by_column(table_profile(df, ids)).items():
-            if _reaches(figures["distinct_ratio"], evidence.min_key_ratio):
-                yield rules.uniqueness(_UNNUMBERED, [name], severity="high")
-
-
-def _order_rule(later: str, earlier: str, as_text: bool) -> Rule:
-    rule = rules.cross_column(_UNNUMBERED, later, ">", earlier)
-    if not as_text:
-        return rule
-    # Text only sorts like dates while it is well formed; other values are left to the pattern rules.
-    iso_date = patterns.anchored(patterns.ISO_DATE)
-    well_formed = " AND ".join(rules.match_condition(name, iso_date) for name in (later, earlier))
-    return replace(rule, condition=f"NOT ({well_formed}) OR {rule.condition}")
-
-
-def _logical_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> Iterator[Rule]:
-    measures = [name for name in columns_of_type(df, T.NumericType) if not _is_id(name)]
-    dates = {name: column(name) for name in columns_of_type(df, T.DateType, T.TimestampType, T.TimestampNTZType)}
-    written = {name: F.when(patterns.matches(column(name), patterns.ISO_DATE), column(name)) for name in text_dates}
-    orders = {(a, b): kind[a] > kind[b] for kind in (dates, written) for a, b in permutations(kind, 2)}
-    shares = _shares(df, {**{name: finite(column(name)) >= 0 for name in measures}, **orders})
-
-    for name in measures:
-        if _reaches(shares[name], evidence.min_non_negative_share):
-            yield rules.in_range(_UNNUMBERED, name, low=0)
-    for later, earlier in orders:
-        if _reaches(shares[later, earlier], evidence.min_ordered_share):
-            yield _order_rule(later, earlier, as_text=later in written)
-    for first, second, _, r in correlations(df, list(combinations(measures, 2))).collect():
-        if r is not None and abs(r) >= evidence.min_correlation:
-            low, high = round(max(r - _CORRELATION_SLACK, -1), 2), round(min(r + _CORRELATION_SLACK, 1), 2)
-            yield rules.correlation(_UNNUMBERED, first, second, low, high, severity="low")
-
-
-def _outlier_rules(df: DataFrame) -> Iterator[Rule]:
-    measures = [name for name in columns_of_type(df, T.NumericType) if not _is_id(name)]
-    for name, (q1, q3) in column_quartiles(df, measures).items():
-        if q1 is not None and q1 < q3:
-            yield rules.outlier(_UNNUMBERED, name, severity="low")
+def _outlier_rules(df: DataFrame) -> list[Rule]:
+    return [
+        rules.outlier(_UNNUMBERED, name, severity="low")
+        for name, (q1, q3) in column_quartiles(df, _measures(df)).items()
+        if q1 is not None and q1 < q3
+    ]
 
 
 def generate_rules(
@@ -229,15 +261,22 @@ def generate_rules(
 
     Declared types give completeness, uniqueness, range, date-order and correlation rules; numeric rules are
     never derived for text. With ``metadata``, its recommendations are the single-column rules and its text
-    dates take part in the date pairs. ``outliers`` adds a quartile rule for each measure that varies.
+    dates take part in the date pairs. ``outliers`` adds a quartile rule for each measure that varies. Each kind
+    of rule reads only the columns it is about.
     """
-    described = metadata.columns if metadata else ()
-    text_dates = [c.column_name for c in described if c.semantic_type == "date" and c.column_name in text_columns(df)]
-    derived = [
-        *(_recommended_rules(metadata) if metadata else _basic_rules(df, evidence)),
-        *_logical_rules(df, text_dates, evidence),
-        *(_outlier_rules(df) if outliers else ()),
+    described_dates = [c.column_name for c in metadata.columns if c.semantic_type == "date"] if metadata else []
+    text_dates = [name for name in text_columns(df) if name in described_dates]
+    searches = [
+        partial(_range_rules, df, evidence),
+        partial(_order_rules, df, text_dates, evidence),
+        partial(_correlation_rules, df, evidence),
     ]
+    if metadata is None:
+        searches += [partial(_completeness_rules, df, evidence), partial(_uniqueness_rules, df, evidence)]
+    if outliers:
+        searches.append(partial(_outlier_rules, df))
+    derived = [rule for found in concurrently(df.sparkSession, *searches) for rule in found]
+    derived += _recommended_rules(metadata) if metadata else []
     derived.sort(key=lambda rule: (",".join(rule.target_columns), rule.rule_type))
     return [
         replace(rule, rule_id=f"dq_{number:02d}", recommended_action=_ACTIONS[rule.severity])

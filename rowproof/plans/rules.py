@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
-from rowproof.functions.names import sql_name, sql_string
+from rowproof.functions.names import enclosed, sql_name, sql_string
 from rowproof.sources.tables import collect_at_most, small_table
 
 BASIC = "Basic Data Quality"
@@ -95,6 +95,16 @@ class Rule:
         """The name of the rule's 0/1 column in an audit table."""
         return f"violation_{self.rule_id}"
 
+    @property
+    def flag_sql(self) -> str:
+        """The SQL that computes that column. A null result passes: only a test for null catches a null."""
+        return f"CASE WHEN NOT {enclosed(self.condition)} THEN 1 ELSE 0 END"
+
+    @property
+    def violated_sql(self) -> str:
+        """The SQL that tells whether an audited row breaks the rule."""
+        return f"{sql_name(self.flag)} = 1"
+
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Rule:
         """From a JSON object or a row of a rule table, which calls the condition ``rule_condition``."""

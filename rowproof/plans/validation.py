@@ -10,9 +10,9 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from rowproof.functions.names import enclosed
 from rowproof.functions.numbers import double
 from rowproof.operators.reshape import columns_of_type
 from rowproof.plans.rules import (
@@ -72,14 +72,14 @@ def isolate_errors(items: Sequence[T], attempt: Callable[[Sequence[T]], object])
 def require_predicates(scope: DataFrame, conditions: Sequence[str]) -> None:
     """Raise unless every condition is a boolean, repeatable function of one row of ``scope``.
 
-    Spark's analyzer does the checking. Inside an aggregate it refuses other aggregates, windows and whatever
-    is not deterministic, which includes calls into Java; inside a lambda it refuses subqueries.
+    Spark's analyzer does the checking. Each condition is first parsed alone, so none can reach outside its
+    brackets later. Inside an aggregate Spark then refuses other aggregates, windows and whatever is not
+    deterministic, which includes calls into Java; inside a lambda it refuses subqueries.
     """
-    predicates = F.array(*[F.struct(F.expr(condition)).isNotNull() for condition in conditions])
-    scope.agg(F.max(F.transform(F.array(F.lit(0)), lambda _: predicates))).schema
-    for field in scope.select(*map(F.expr, conditions)).schema:
+    for field in scope.selectExpr(*conditions).schema:
         if not isinstance(field.dataType, BooleanType):
             raise RuleError(f"The condition gives {field.dataType.simpleString()}, not boolean.")
+    scope.selectExpr(f"max(transform(array(0), _unused -> array({', '.join(map(enclosed, conditions))})))").schema
 
 
 def target_fault(df: DataFrame, rule: Rule) -> str | None:

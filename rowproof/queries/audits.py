@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowproof.concurrency import concurrently
 from rowproof.jobs import audit as audit_jobs
 from rowproof.jobs import incremental
 from rowproof.jobs.auto_audit import run_auto_audit
@@ -16,7 +19,7 @@ from rowproof.plans import rules
 from rowproof.queries.tables import CONTACT_COLUMNS, CONTACT_KEY, LOAD_ORDER, suite
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_table
+from rowproof.sources.tables import read_spread, read_table
 
 DRAFTED_DATASETS = ("contacts", "shipments")
 ORDER_LINE_RULES = (
@@ -34,7 +37,7 @@ def _violation_ratio() -> Column:
 
 def apply_dq_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit all contacts against the approved suite, publish the audit table, and return every rule's verdict."""
-    contacts = read_table(spark, data_dir, "contacts")
+    contacts = read_spread(spark, data_dir, "contacts")
     summary = audit_jobs.run_audit(contacts, None, suite(spark, data_dir), new_folder(spark, "audit")).summary
     return summary.select(
         "rule_id",
@@ -58,18 +61,18 @@ def apply_dq_rules_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return every contact with one violation column per approved row rule."""
-    contacts = read_table(spark, data_dir, "contacts")
+    contacts = read_spread(spark, data_dir, "contacts")
     return audit_jobs.run_violation_columns(contacts, suite(spark, data_dir), new_folder(spark, "audit"))
 
 
 def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure counts of the approved contacts suite, without writing anything."""
-    return audit.failure_summary(read_table(spark, data_dir, "contacts"), suite(spark, data_dir))
+    return audit.failure_summary(read_spread(spark, data_dir, "contacts"), suite(spark, data_dir))
 
 
 def threshold_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the contacts would fare under the proposed second suite, without writing anything."""
-    verdicts = audit.threshold_verdict(read_table(spark, data_dir, "contacts"), suite(spark, data_dir, "contacts_v2"))
+    verdicts = audit.threshold_verdict(read_spread(spark, data_dir, "contacts"), suite(spark, data_dir, "contacts_v2"))
     return verdicts.select("rule_id", _violation_ratio(), "threshold", "passed", "severity", "recommended_action")
 
 
@@ -97,14 +100,14 @@ def _derived_verdicts(summary: DataFrame) -> DataFrame:
 
 def auto_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the contact columns, with no rule written by hand."""
-    contacts = read_table(spark, data_dir, "contacts")
+    contacts = read_spread(spark, data_dir, "contacts")
     audited = run_auto_audit(spark, contacts, new_folder(spark, "audit"), "contacts", CONTACT_COLUMNS)
     return _derived_verdicts(audited.summary)
 
 
 def auto_audit_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on shipments, whose types also allow range, outlier and correlation rules."""
-    audited = run_auto_audit(spark, read_table(spark, data_dir, "shipments"), new_folder(spark, "audit"), "shipments")
+    audited = run_auto_audit(spark, read_spread(spark, data_dir, "shipments"), new_folder(spark, "audit"), "shipments")
     return _derived_verdicts(audited.summary)
 
 
@@ -137,12 +140,13 @@ def audit_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         df, drafts = read_table(spark, data_dir, name), _drafts(spark, data_dir, name)
         return run_audit_with_retries(df, name, drafts, new_folder(spark, "audit"), order_by=df.columns[:1]).attempts
 
-    return union_all(map(attempts, DRAFTED_DATASETS)).drop("error_text")
+    reports = concurrently(spark, *[partial(attempts, name) for name in DRAFTED_DATASETS])
+    return union_all(reports).drop("error_text")
 
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the usable contacts, hold back the rest, and return where each one went and why."""
-    contacts = read_table(spark, data_dir, "contacts")
+    contacts = read_spread(spark, data_dir, "contacts")
     tables = audit_jobs.run_quarantine(contacts, suite(spark, data_dir), new_folder(spark, "split"))
     return union_all(tables).select("row_id", "route", "violated_rules")
 
@@ -150,7 +154,7 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the contacts' price and dates real types, setting aside the rows in which one doesn't convert."""
     numbers, dates = {"price": "price_value"}, {"order_date": "order_day", "ship_date": "ship_day"}
-    tables = audit_jobs.run_typed_load(read_table(spark, data_dir, "contacts"), numbers, dates, new_folder(spark, "typed"))
+    tables = audit_jobs.run_typed_load(read_spread(spark, data_dir, "contacts"), numbers, dates, new_folder(spark, "typed"))
     converted = union_all(tables).select("row_id", *numbers.values(), *dates.values(), "failed_columns")
     return converted.fillna("", ["failed_columns"])
 

@@ -12,7 +12,7 @@ from rowproof.jobs import outliers as outlier_jobs
 from rowproof.operators import checks, clipping, drift, duplicates, outliers
 from rowproof.queries.tables import CONTACT_COLUMNS, CONTACT_KEY
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_table
+from rowproof.sources.tables import read_spread, read_table
 
 REQUIRED_COLUMNS = ("customer_id", "full_name", "email", "phone")
 CONTACT_KEYS = (("customer_id",), ("email",), ("company", "full_name", "phone"))
@@ -76,7 +76,7 @@ def check_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_contact_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five built-in pattern checks on every contact, in one pass."""
-    checked = read_table(spark, data_dir, "contacts").select("row_id", *_PATTERN_CHECKS)
+    checked = read_spread(spark, data_dir, "contacts").select("row_id", *_PATTERN_CHECKS)
     for target, check in _PATTERN_CHECKS.items():
         checked = check(checked, target)
     return checked.drop(*_PATTERN_CHECKS)
@@ -104,7 +104,7 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_format_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts whose phone or order date is written in a rare format."""
     targets = ["phone", "order_date"]
-    contacts = read_table(spark, data_dir, "contacts").select("row_id", *targets)
+    contacts = read_spread(spark, data_dir, "contacts").select("row_id", *targets)
     return checks.check_format_consistency(contacts, targets).drop(*targets)
 
 
@@ -135,14 +135,14 @@ def check_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids that several contacts share, and whether those are copies or conflict."""
-    contacts = read_table(spark, data_dir, "contacts")
+    contacts = read_spread(spark, data_dir, "contacts")
     return duplicates.duplicate_key_report(contacts, CONTACT_KEY, CONTACT_COLUMNS, "row_id", "loaded_at")
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts grouped by any chain of shared ids, emails or phones."""
     links = duplicates.contact_links(CONTACT_KEY, "email", "phone")
-    return duplicates.duplicate_clusters(read_table(spark, data_dir, "contacts"), "row_id", links)
+    return duplicates.duplicate_clusters(read_spread(spark, data_dir, "contacts"), "row_id", links)
 
 
 def check_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from rowproof.operators.file_checks import profile_files
 from rowproof.queries.tables import CONTACT_COLUMNS
 from rowproof.sources.csv_files import CsvFiles
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_table
+from rowproof.sources.tables import read_spread
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return CsvFiles.from_uploads(read_table(spark, data_dir, "csv_files"))
+    return CsvFiles.from_uploads(read_spread(spark, data_dir, "csv_files"))
 
 
 def csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.jobs import auto_audit, replies
-from rowproof.operators import catalog, discovery, inference
+from rowproof.operators import catalog, discovery, inference, keys
 from rowproof.operators.replies import document_counts
 from rowproof.operators.reshape import union_all
 from rowproof.plans.metadata import COLUMNS_SCHEMA
 from rowproof.plans.rules import rules_as_table
 from rowproof.queries.tables import CONTACT_COLUMNS, MEASURES
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_table, small_table
+from rowproof.sources.tables import read_spread, read_table, small_table
 
 FREE_FORM_COLUMNS = ("full_name", "phone", "company", "job")
 CATEGORY_COLUMNS = ("product_code", "product_group", "warehouse")
@@ -23,17 +23,17 @@ KEY_CANDIDATES = tuple(name for name in CONTACT_COLUMNS if name != "notes")
 
 def infer_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each contact column holds, from its name and all its values."""
-    return inference.infer_semantic_types(read_table(spark, data_dir, "contacts"), CONTACT_COLUMNS)
+    return inference.infer_semantic_types(read_spread(spark, data_dir, "contacts"), CONTACT_COLUMNS)
 
 
 def classify_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact columns that hold personal data, also where it is hidden in free text."""
-    return inference.classify_pii(read_table(spark, data_dir, "contacts"))
+    return inference.classify_pii(read_spread(spark, data_dir, "contacts"))
 
 
 def induce_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pattern for each free-form contact column that admits what is common in it."""
-    return inference.induce_regex(read_table(spark, data_dir, "contacts"), FREE_FORM_COLUMNS)
+    return inference.induce_regex(read_spread(spark, data_dir, "contacts"), FREE_FORM_COLUMNS)
 
 
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested rules for every catalogued column, from its sample."""
-    return catalog.recommend_column_rules(read_table(spark, data_dir, "catalog_columns"))
+    return catalog.recommend_column_rules(read_spread(spark, data_dir, "catalog_columns"))
 
 
 def generate_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the metadata document of the contact columns, and return it as one row per column."""
-    contacts = read_table(spark, data_dir, "contacts").select(*CONTACT_COLUMNS)
+    contacts = read_spread(spark, data_dir, "contacts").select(*CONTACT_COLUMNS)
     profile, metadata = auto_audit.run_generate_metadata(contacts, "contacts", new_folder(spark, "metadata"))
     document = small_table(
         spark,
@@ -93,13 +93,13 @@ def discover_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product, warehouse and address columns almost determine one another."""
-    shipments = read_table(spark, data_dir, "shipments").select(*CATEGORY_COLUMNS, "destination.*")
+    shipments = read_spread(spark, data_dir, "shipments").select(*CATEGORY_COLUMNS, "destination.*")
     return discovery.discover_dependencies(shipments, (*CATEGORY_COLUMNS, *DESTINATION_FIELDS))
 
 
 def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest sets of contact columns that nearly identify a record."""
-    return discovery.discover_keys(read_table(spark, data_dir, "contacts"), KEY_CANDIDATES)
+    return keys.discover_keys(read_spread(spark, data_dir, "contacts"), KEY_CANDIDATES)
 
 
 def _replies(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:

@@ -104,7 +104,7 @@ datasets AS (
 ),
 winners AS (
     SELECT dataset_id, business_domain, count(*) AS votes
-    FROM (SELECT dataset_id, unnest(tokens) AS term FROM columns) JOIN domain_terms USING (term)
+    FROM (SELECT dataset_id, unnest(tokens) AS term FROM columns) JOIN (SELECT DISTINCT * FROM domain_terms) USING (term)
     GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY votes DESC, business_domain) = 1
 )
 SELECT datasets.*, pii_columns > 0 AS contains_pii, coalesce(business_domain, 'unknown') AS business_domain,

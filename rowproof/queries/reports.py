@@ -9,7 +9,7 @@ from rowproof.operators import reports, reviews
 from rowproof.queries.tables import CONTACT_KEY, audited_contacts, suite
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_table
+from rowproof.sources.tables import read_spread, read_table
 
 
 def top_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts whose outcome would change if the second suite replaced the first."""
     old, new = suite(spark, data_dir), suite(spark, data_dir, "contacts_v2")
-    return reports.rule_change_impact(read_table(spark, data_dir, "contacts"), old, new, ["row_id", "source_id"])
+    return reports.rule_change_impact(read_spread(spark, data_dir, "contacts"), old, new, ["row_id", "source_id"])
 
 
 def sampled_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def sampled_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return every offending contact and rule, with what to do about it."""
-    contacts, keys = read_table(spark, data_dir, "contacts"), ["row_id", "source_id"]
+    contacts, keys = read_spread(spark, data_dir, "contacts"), ["row_id", "source_id"]
     queue = queue_jobs.run_review_queue(contacts, suite(spark, data_dir), keys, new_folder(spark, "queue"))
     return queue.select("row_id", "rule_id", "source_id", "severity", "recommended_action", "target_column", "target_value")
 
@@ -64,7 +64,7 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of contacts with high-severity violations, after merging the decisions made so far."""
     output = OutputFolder(spark, new_folder(spark, "queue"))
-    queue_jobs.open_queue(read_table(spark, data_dir, "contacts"), suite(spark, data_dir), output)
+    queue_jobs.open_queue(read_spread(spark, data_dir, "contacts"), suite(spark, data_dir), output)
     queue_jobs.merge_reviews(read_table(spark, data_dir, "review_labels"), output)
     return queue_jobs.queue_status(output)
 

@@ -39,7 +39,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest event and the rules it violates."""
     start = partial(records.start_latest_records, _feed(spark, data_dir), suite(spark, data_dir), CONTACT_KEY)
-    latest = records.latest_records(_caught_up(spark, start), CONTACT_KEY)
+    latest = records.latest_records(CONTACT_KEY).read(_caught_up(spark, start))
     return latest.select(CONTACT_KEY, "event_id", "event_time", "email", "phone", "violated_rules")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.operators.audit import violation_columns
 from rowproof.plans.rules import Rule, load_suite
-from rowproof.sources.tables import read_table
+from rowproof.sources.tables import read_spread, read_table
 
 CONTACT_COLUMNS = (
     "customer_id",
@@ -48,4 +48,4 @@ def suite(spark: SparkSession, data_dir: str, name: str = "contacts_v1") -> list
 def audited_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Rule]]:
     """The contacts with the violation columns of the current suite, and that suite."""
     rules = suite(spark, data_dir)
-    return violation_columns(read_table(spark, data_dir, "contacts"), rules), rules
+    return violation_columns(read_spread(spark, data_dir, "contacts"), rules), rules

@@ -45,6 +45,10 @@ class CsvFiles:
     def where(self, condition: Column) -> CsvFiles:
         return replace(self, files=self.files.where(condition))
 
+    def staged(self) -> CsvFiles:
+        """The same files from a Parquet copy. For several passes that beats opening each small file again."""
+        return replace(self, files=stage(self.files, "csv-files"))
+
     def lines(self, *per_file: Column | str) -> DataFrame:
         """One row per data line: ``file_id``, the ``per_file`` columns, the ``line`` and its raw ``fields``.
 

@@ -18,82 +18,70 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from rowproof.concurrency import concurrently
+from rowproof.sources.filesystem import FileSystem
+from rowproof.sources.tables import small_table
 
-class _HadoopPath:
-    """The few file operations needed here, on whichever file system Spark itself uses for the path."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def children(self) -> list[str]:
-        listing = self._files.listStatus(self._path) if self.exists() else []
-        return [status.getPath().getName() for status in listing]
-
-    def create(self, text: str = "") -> None:
-        stream = self._files.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
-    def text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+COMPACT_EVERY = 20
 
+# Reduces stored and new rows to one row per key.
+Merge = Callable[[DataFrame], DataFrame]
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """One small JSON document, such as a rule list."""
-    return json.loads(_HadoopPath(spark, path).text())
 
-
-@dataclass(frozen=True)
 class Release:
     """The tables and documents of one run, delivery or micro-batch."""
 
-    spark: SparkSession
-    path: str
-    label: str
+    def __init__(self, spark: SparkSession, files: FileSystem, path: str):
+        self.spark = spark
+        self.path = path
+        number, label_and_suffix = path.rsplit("/", 1)[1].split("-", 1)
+        self.number = int(number)
+        self.label = label_and_suffix.rsplit("-", 1)[0]
+        self._files = files
+        self._schemas: dict[str, StructType] = {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/table={table}"
 
     def has(self, table: str) -> bool:
-        return _HadoopPath(self.spark, self.location(table)).exists()
+        return table in self._schemas or self._files.exists(self.location(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(table))
+        reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
+        return reader.parquet(self.location(table))
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Store a table and return it as stored, so that later steps don't compute it again."""
         df.write.parquet(self.location(table))
-        return self.spark.read.schema(df.schema).parquet(self.location(table))
+        self._schemas[table] = df.schema
+        return self.read(table)
+
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``write`` for tables that don't depend on one another, all at the same time."""
+        return concurrently(self.spark, *[partial(self.write, table, df) for table, df in tables.items()])
 
     def split(self, df: DataFrame, destination: Column, tables: Sequence[str]) -> list[DataFrame]:
         """In one pass, store each row in the table that ``destination`` names for it."""
+        if "table" in map(str.lower, df.columns):
+            raise ValueError("Rows with a column named 'table' cannot be split; rename that column.")
         df.withColumn("table", destination).write.mode("append").partitionBy("table").parquet(self.path)
         for table in tables:
             if not self.has(table):
-                self.spark.createDataFrame([], df.schema).coalesce(1).write.parquet(self.location(table))
-        return [self.spark.read.schema(df.schema).parquet(self.location(table)) for table in tables]
+                self.write(table, small_table(self.spark, [], df.schema))
+            self._schemas[table] = df.schema
+        return [self.read(table) for table in tables]
 
     def write_json(self, name: str, document: Any) -> None:
-        text = json.dumps(document, indent=2, ensure_ascii=False)
-        _HadoopPath(self.spark, f"{self.path}/{name}.json").create(text + "\n")
+        self._files.create(f"{self.path}/{name}.json", json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
     def read_json(self, name: str) -> Any:
-        return read_json(self.spark, f"{self.path}/{name}.json")
+        return self._files.read_json(f"{self.path}/{name}.json")
 
 
 class OutputFolder:
@@ -102,11 +90,12 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        names = _HadoopPath(spark, f"{self.path}/_published").children()
-        self.releases = [self._release(name) for name in sorted(names, key=_sequence_number)]
+        self._files = FileSystem(spark, self.path)
+        published = map(self._release, self._files.children(f"{self.path}/_published"))
+        self.releases = sorted(published, key=lambda release: release.number)
 
     def _release(self, name: str) -> Release:
-        return Release(self.spark, f"{self.path}/{name}", name.split("-", 1)[1].rsplit("-", 1)[0])
+        return Release(self.spark, self._files, f"{self.path}/{name}")
 
     def is_published(self, label: str) -> bool:
         """Whether work with this label has been finished before, and so must not be done again."""
@@ -115,13 +104,13 @@ class OutputFolder:
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Release]:
         """A new release, which becomes visible when the block ends without an error."""
-        if not label or set(label) & set("/:*?[]{}\\"):
+        if not label or set(label) & set("/:=*?[]{}\\"):
             raise ValueError(f"The label {label!r} cannot be part of a folder name.")
-        previous = _sequence_number(self.releases[-1].path) if self.releases else 0
-        name = f"{previous + 1:06d}-{label}-{uuid.uuid4().hex[:8]}"
+        number = self.releases[-1].number + 1 if self.releases else 1
+        name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         release = self._release(name)
         yield release
-        _HadoopPath(self.spark, f"{self.path}/_published/{name}").create()
+        self._files.create(f"{self.path}/_published/{name}")
         self.releases.append(release)
 
     def has(self, table: str) -> bool:
@@ -143,15 +132,44 @@ class OutputFolder:
         locations = [release.location(table) for release in self.releases if release.has(table)]
         return self.spark.read.schema(self.current(table).schema).parquet(*locations)
 
-    def upsert(
-        self, release: Release, table: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Write the table's next version. ``merge`` reduces the stored and the new rows to one per key."""
-        if not self.has(table):
-            return release.write(table, changes)
-        stored = changes.sparkSession.read.schema(changes.schema).parquet(self.latest(table).location(table))
-        return release.write(table, merge(stored.unionByName(changes)).select(*changes.columns))
+    def upsert(self, release: Release, table: str, changes: DataFrame, merge: Merge) -> DataFrame:
+        """Write the table's next version: the changes, merged with the stored rows if there are any."""
+        if self.has(table):
+            changes = merge(changes.unionByName(self.current(table))).select(*changes.columns)
+        return release.write(table, changes)
 
 
-def _sequence_number(path: str) -> int:
-    return int(path.rsplit("/", 1)[-1].split("-", 1)[0])
+@dataclass(frozen=True)
+class CompactedTable:
+    """A table too large to rewrite for every micro-batch.
+
+    Each release stores only its changes, and one in ``every`` also the whole table. Reading therefore merges
+    at most that many parts, however long the stream has run.
+    """
+
+    name: str
+    merge: Merge
+    every: int = COMPACT_EVERY
+
+    def _parts(self, releases: Sequence[Release]) -> list[DataFrame]:
+        parts = []
+        for release in reversed(releases):
+            if release.has(self.name):
+                return [*parts, release.read(self.name)]
+            parts.append(release.read(f"{self.name}_changes"))
+        return parts
+
+    def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        return self.merge(reduce(lambda left, right: left.unionByName(right), parts))
+
+    def read(self, output: OutputFolder) -> DataFrame:
+        return self._merged(self._parts(output.releases) or [output.current(self.name)])
+
+    def add(self, output: OutputFolder, release: Release, changes: DataFrame) -> DataFrame:
+        """Store changes that are already merged among themselves, and return them as stored."""
+        stored = release.write(f"{self.name}_changes", changes)
+        if release.number % self.every == 0:
+            release.write(self.name, self._merged([stored, *self._parts(output.releases)]))
+        return stored

@@ -13,10 +13,12 @@ from rowproof.operators.audit import violates_any, violation_columns
 from rowproof.operators.reshape import union_all
 from rowproof.plans.rules import Rule
 from rowproof.sources.csv_files import CsvFiles, has_column
-from rowproof.sources.outputs import OutputFolder, Release
+from rowproof.sources.outputs import CompactedTable, OutputFolder, Release
 from rowproof.streaming.runner import StreamSettings, start, sum_per_key
 
 _IDENTITY = ["source_id", "file_path", "body_hash"]
+# A file is added once and never changes, so there is nothing to merge.
+SEEN_FILES = CompactedTable("files", merge=lambda files: files)
 
 
 def start_csv_arrivals(
@@ -29,7 +31,7 @@ def start_csv_arrivals(
 ) -> StreamingQuery:
     """Audit a stream of uploads (``file_id``, ``source_id``, ``file_path``, ``body``), each file only once.
 
-    Uploads with the same source, path and body are one file; ``files`` remembers them by the body's SHA-256,
+    Uploads with the same source, path and body are one file; ``SEEN_FILES`` remembers them by the body's SHA-256,
     so bodies are never shuffled to find repeats. Audited lines are appended to ``audit``, files without the
     ``key`` column to ``quarantine``, and ``totals`` keeps the counts per source.
     """
@@ -38,17 +40,16 @@ def start_csv_arrivals(
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
         hashed = CsvFiles.from_uploads(batch).files.withColumn("body_hash", F.sha2("body", 256))
         files = hashed.groupBy(*_IDENTITY).agg(F.min("file_id").alias("file_id"), F.bool_or(has_column(key)).alias("accepted"))
-        if output.has("files"):
-            files = files.join(output.appended("files"), _IDENTITY, "left_anti")
-        files = release.write("files", files)
+        if output.releases:
+            files = files.join(SEEN_FILES.read(output), _IDENTITY, "left_anti")
+        files = SEEN_FILES.add(output, release, files.select(*_IDENTITY, "file_id", "accepted"))
 
         def first_uploads(accepted: bool) -> DataFrame:
             return batch.join(files.where(F.col("accepted") == accepted).select("file_id"), "file_id", "left_semi")
 
-        reason = F.lit(f"The header has no {key} column.")
-        release.write("quarantine", first_uploads(accepted=False).withColumn("reason", reason))
+        rejected = first_uploads(accepted=False).withColumn("reason", F.lit(f"The header has no {key} column."))
         lines = CsvFiles.from_uploads(first_uploads(accepted=True)).records(columns, "source_id", "dataset_name")
-        audited = release.write("audit", violation_columns(lines, rules))
+        audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 
         counts = [
             batch.groupBy("source_id").agg(F.count("*").alias("uploads")),

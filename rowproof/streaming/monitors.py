@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, sql_string
 from rowproof.functions.numbers import ratio
-from rowproof.operators.audit import row_rule_counts, violates, violates_any, violation_columns, with_severity
+from rowproof.operators.audit import per_rule_figures, row_rule_counts, violates_any, violation_columns, with_severity
 from rowproof.operators.reshape import latest_per_key, union_all
-from rowproof.plans.rules import DEFAULT_THRESHOLD, Rule, rules_as_table
+from rowproof.plans.rules import DEFAULT_THRESHOLD, Rule
 from rowproof.sources.outputs import OutputFolder, Release
 from rowproof.streaming.runner import (
     StreamSettings,
+    cached,
     distinct_events,
     start,
     start_totals,
@@ -38,23 +39,26 @@ def _received_day() -> Column:
     return F.col("received_at").cast("date").alias("received_day")
 
 
+def _threshold(rules: Sequence[Rule]) -> Column:
+    """The threshold of the row's ``rule_id``."""
+    pairs = ", ".join(f"{sql_string(rule.rule_id)}, double({rule.threshold!r})" for rule in rules)
+    return F.expr(f"map({pairs})[rule_id]")
+
+
 def start_running_summary(
     events: DataFrame, rules: Sequence[Rule], output_dir: str, settings: StreamSettings = StreamSettings()
 ) -> StreamingQuery:
     """Keep ``summary``: per source and row rule, the failures among all deliveries, redelivered ones included."""
     rules = streamable(events, rules)
-    figures = [
-        F.struct(
-            F.lit(rule.rule_id).alias("rule_id"),
-            F.count_if(violates(rule)).alias("failure_count"),
-            (F.count_if(violates(rule)) / F.count("*") <= rule.threshold).alias("passed"),
-            F.max(F.when(violates(rule), F.col("received_at"))).alias("last_failure_at"),
-        )
-        for rule in rules
-    ]
-    per_source = violation_columns(events, rules).groupBy("source_id")
-    per_source = per_source.agg(F.count("*").alias("deliveries"), F.array(*figures).alias("rules"))
-    totals = per_source.select("source_id", "deliveries", F.inline("rules"))
+    totals = per_rule_figures(
+        violation_columns(events, rules),
+        rules,
+        by=["source_id"],
+        totals={"deliveries": "count(*)"},
+        failure_count="count_if({violated})",
+        last_failure_at="max(IF({violated}, received_at, NULL))",
+    )
+    totals = totals.withColumn("passed", ratio("failure_count", "deliveries") <= _threshold(rules))
     return start_totals(totals, output_dir, "summary", ["source_id", "rule_id"], ["deliveries"], settings)
 
 
@@ -76,23 +80,16 @@ def start_window_verdicts(
     in_time = F.coalesce(F.col("received_at") - F.lit(max_delay) <= F.col("event_time"), F.lit(False))
 
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
-        counted, _ = release.split(batch, F.when(in_time, "counted").otherwise("set_aside"), ["counted", "set_aside"])
-        windowed = violation_columns(counted, rules).withColumn("window_start", F.window("event_time", window)["start"])
-        added = row_rule_counts(windowed, rules, ["window_start"]).withColumnRenamed("total_rows", "total_events")
-        stored = [output.current("verdicts").select(*added.columns)] if output.has("verdicts") else []
-        thresholds = rules_as_table(release.spark, rules).select("rule_id", "threshold")
-        totals = sum_per_key(keys)(union_all([added, *stored])).join(F.broadcast(thresholds), "rule_id")
-        share = ratio("failure_count", "total_events")
-        release.write(
-            "verdicts",
-            totals.select(
-                *keys,
-                "total_events",
-                "failure_count",
-                share.alias("violation_ratio"),
-                (share <= F.col("threshold")).alias("passed"),
-            ),
-        )
+        with cached(batch):
+            release.write("set_aside", batch.where(~in_time))
+            audited = violation_columns(batch.where(in_time), rules)
+            windowed = audited.withColumn("window_start", F.window("event_time", window)["start"])
+            totals = row_rule_counts(windowed, rules, ["window_start"]).withColumnRenamed("total_rows", "total_events")
+            if output.releases:
+                totals = sum_per_key(keys)(totals.unionByName(output.current("verdicts").select(*totals.columns)))
+            share = ratio("failure_count", "total_events")
+            judged = totals.select(*keys, "total_events", "failure_count", share.alias("violation_ratio"))
+            release.write("verdicts", judged.withColumn("passed", share <= _threshold(rules)))
 
     return start(distinct_events(events, settings), output_dir, write_batch, settings)
 

@@ -10,14 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from rowproof.functions.names import column
 from rowproof.jobs.audit import write_routed
 from rowproof.operators.audit import violated_rules, violation_columns
-from rowproof.operators.reshape import latest_per_key, union_all
+from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.rules import Rule
-from rowproof.sources.outputs import OutputFolder, Release
-from rowproof.streaming.runner import StreamSettings, distinct_events, start, streamable
+from rowproof.sources.outputs import COMPACT_EVERY, CompactedTable, OutputFolder, Release
+from rowproof.streaming.runner import StreamSettings, cached, distinct_events, start, streamable
 
 EVENT_ORDER = ("event_time", "event_id")
-# The table of latest records is rewritten in full once in this many batches; the others add only changes.
-COMPACT_EVERY = 20
 
 
 def start_quarantine(
@@ -32,20 +30,9 @@ def start_quarantine(
     return start(distinct_events(events, settings), output_dir, write_batch, settings)
 
 
-def _since_compaction(output: OutputFolder) -> list[DataFrame]:
-    """The last full table of latest records and the changes after it."""
-    parts = []
-    for release in reversed(output.releases):
-        if release.has("latest"):
-            return [*parts, release.read("latest")]
-        parts.append(release.read("changes"))
-    return parts
-
-
-def latest_records(output: OutputFolder, key: str) -> DataFrame:
-    """The current content of the table that ``start_latest_records`` keeps."""
-    parts = _since_compaction(output)
-    return latest_per_key(union_all(parts), [key], EVENT_ORDER) if len(parts) > 1 else output.current("latest")
+def latest_records(key: str, compact_every: int = COMPACT_EVERY) -> CompactedTable:
+    """The table that ``start_latest_records`` keeps; its ``read`` gives the current content."""
+    return CompactedTable("latest", lambda rows: latest_per_key(rows, [key], EVENT_ORDER), compact_every)
 
 
 def start_latest_records(
@@ -56,28 +43,20 @@ def start_latest_records(
     settings: StreamSettings = StreamSettings(),
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep each non-null key's latest event with its ``violated_rules``; ``latest_records`` reads the table.
+    """Keep each non-null key's latest event, with its ``violated_rules``, in ``latest_records``.
 
-    Taking the latest is indifferent to repeats and to order, so no state is needed beside the table. Events
-    without a key are appended to ``set_aside``, each once.
+    Taking the latest is indifferent to repeats and to order, so these events need no state beside the table.
+    Events without a key are appended to ``set_aside``, each once.
     """
     rules = streamable(events, rules)
+    table, has_key = latest_records(key, compact_every), column(key).isNotNull()
 
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
-        keyless = batch.where(column(key).isNull()).dropDuplicates(["event_id"])
-        if output.has("set_aside"):
-            keyless = keyless.join(output.appended("set_aside"), "event_id", "left_anti")
-        release.write("set_aside", keyless.select(*map(column, batch.columns)))
-
-        newest = latest_per_key(batch.where(column(key).isNotNull()), [key], EVENT_ORDER)
-        changes = violation_columns(newest, rules).select(
-            *map(column, newest.columns), violated_rules(rules).alias("violated_rules")
-        )
-        if not output.releases:
-            release.write("latest", changes)
-        elif len(output.releases) % compact_every:
-            release.write("changes", changes)
-        else:
-            release.write("latest", latest_per_key(union_all([changes, *_since_compaction(output)]), [key], EVENT_ORDER))
-
-    return start(events, output_dir, write_batch, settings)
+        with cached(batch):
+            release.write("set_aside", batch.where(~has_key))
+            newest = violation_columns(table.merge(batch.where(has_key)), rules)
+            changes = newest.select(*map(column, batch.columns), violated_rules(rules).alias("violated_rules"))
+            table.add(output, release, changes)
+
+    keyless = distinct_events(events.where(~has_key), settings)
+    return start(events.where(has_key).unionByName(keyless), output_dir, write_batch, settings)

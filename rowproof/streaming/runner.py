@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.rules import OUTLIER, Rule, RuleError, row_rules, rules_of_type
 from rowproof.plans.validation import validate_rules
-from rowproof.sources.outputs import OutputFolder, Release
+from rowproof.sources.outputs import Merge, OutputFolder, Release
 
 BatchWriter = Callable[[OutputFolder, Release, DataFrame], object]
 
@@ -49,6 +50,16 @@ def distinct_events(events: DataFrame, settings: StreamSettings) -> DataFrame:
     return with_expiry(events, settings).dropDuplicates(["event_id", "expiry_day"]).drop("expiry_day")
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """For a batch that is written more than once, so that its source and state stores are passed only once."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def start(
     stream: DataFrame, output_dir: str, write_batch: BatchWriter, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
@@ -83,7 +94,7 @@ def start_totals(
     return start(totals, output_dir, upsert, settings, mode="update")
 
 
-def sum_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def sum_per_key(keys: Sequence[str]) -> Merge:
     """A merge that adds up all columns but the keys."""
 
     def merge(rows: DataFrame) -> DataFrame:
