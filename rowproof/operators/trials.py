@@ -13,6 +13,7 @@ from rowproof.functions import patterns
 from rowproof.functions.names import column
 from rowproof.functions.numbers import finite, ratio
 from rowproof.operators.audit import failure_counts, outlier_quartiles, violation_columns
+from rowproof.operators.quantiles import Quartiles
 from rowproof.operators.reshape import stack_values, text_columns, union_all
 from rowproof.operators.rows import SAMPLE_ROWS, sample_rows
 from rowproof.plans.rules import (
@@ -44,6 +45,23 @@ def load_drafts(drafts: DataFrame) -> dict[int, Rule]:
     return {row["draft_id"]: Rule.from_record(row.asDict()) for row in rows}
 
 
+def _screen(sample: DataFrame, rules: Sequence[Rule], quartiles: Mapping[str, Quartiles]) -> dict[Rule, str]:
+    """The row rules that raise on the trial rows, or that hold a broken pattern which those rows never reach.
+
+    The latter are found by having Spark compile the rules for a task that turns out to have no rows.
+    """
+    nullable = sample.schema.toNullable()
+    one_task = small_table(sample.sparkSession, [(None,) * len(nullable)], nullable).repartition(1)
+    errors: dict[Rule, str] = {}
+    for rows in (sample, one_task.where(F.spark_partition_id() < 0)):
+
+        def flag(some: Sequence[Rule], rows: DataFrame = rows) -> None:
+            violation_columns(rows, some, quartiles).selectExpr(*[rule.violated_sql for rule in some]).collect()
+
+        errors.update(isolate_errors([rule for rule in row_rules(rules) if rule not in errors], flag))
+    return errors
+
+
 def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> dict[Rule, int | str]:
     """Each rule's failure count on ``df``, or the error that keeps it from having one.
 
@@ -57,29 +75,26 @@ def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> d
     def remaining() -> list[Rule]:
         return [check for check in checks.values() if check not in outcomes]
 
-    def screen(some: Sequence[Rule]) -> None:
-        violation_columns(sample, some, quartiles).collect()
-
     def count(some: Sequence[Rule]) -> None:
         counted = failure_counts(violation_columns(df, some, quartiles), some)
         counts = dict(counted.select("rule_id", "failure_count").collect())
         outcomes.update({check: counts[check.rule_id] for check in some})
 
     quartiles = outlier_quartiles(df, remaining())
-    outcomes.update(isolate_errors(row_rules(remaining()), screen))
+    outcomes.update(_screen(sample, remaining(), quartiles))
     outcomes.update(isolate_errors(remaining(), count))
     return {rule: outcomes[checks[bare[rule]]] for rule in rules}
 
 
 def _errors_on(sample: DataFrame, rules: Sequence[Rule]) -> list[str]:
     """What the rules of a well-formed list raise on the trial rows, which also give the quartiles and ``r``."""
-    targets = [rule.target_columns[0] for rule in rules_of_type(rules, OUTLIER)]
-    measured = [F.percentile(finite(column(target)), [0.25, 0.75]) for target in targets]
-    quartiles = {target: q or (None, None) for target, q in zip(targets, sample.agg(*measured).first())} if targets else {}
-    errors = {
-        **isolate_errors(row_rules(rules), lambda some: violation_columns(sample, some, quartiles).collect()),
-        **isolate_errors(rules_of_type(rules, CORRELATION_CHECK), lambda some: failure_counts(sample, some).collect()),
-    }
+    quartiles: dict[str, Quartiles] = {}
+    if targets := [rule.target_columns[0] for rule in rules_of_type(rules, OUTLIER)]:
+        measured = sample.agg(*[F.percentile(finite(column(target)), [0.25, 0.75]) for target in targets]).first()
+        quartiles = {target: found or (None, None) for target, found in zip(targets, measured)}
+    errors = _screen(sample, rules, quartiles)
+    correlation_rules = rules_of_type(rules, CORRELATION_CHECK)
+    errors.update(isolate_errors(correlation_rules, lambda some: failure_counts(sample, some).collect()))
     return [f"{rule.rule_id}: {error}" for rule, error in errors.items()]
 
 

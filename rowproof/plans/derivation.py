@@ -62,6 +62,7 @@ _FIXED_FORMS = {detector.semantic_type: detector.pattern for detector in DETECTO
 class Evidence:
     """How well the data must already follow a rule for the rule to be derived."""
 
+    min_type_share: float = 0.6
     max_null_ratio: float = 0.2
     min_key_ratio: float = 0.95
     min_shape_share: float = 0.8
@@ -127,19 +128,20 @@ def describe_dataset(
     """Infer the metadata document of a table.
 
     ``profile`` is its ``table_profile``, if that exists already. ``lexicon`` maps words of column names to the
-    business domains they vote for, and ``overrides`` fixes the semantic types of chosen columns.
+    business domains they vote for, and ``overrides`` fixes the semantic types of chosen columns. A column is
+    personal by its type, or because it is free text in which an email address or a phone number occurs.
     """
     texts = text_columns(df)
     counts, inferred = concurrently(
         df.sparkSession,
         lambda: _by_column(table_profile(df) if profile is None else profile),
-        lambda: _by_column(infer_semantic_types(df, overrides=overrides)),
+        lambda: _by_column(infer_semantic_types(df, min_share=evidence.min_type_share, overrides=overrides)),
     )
     types = {name: _announced_type(name, inferred[name]["semantic_type"]) for name in df.columns}
     types.update({name: label for name, label in (overrides or {}).items() if name in types})
     personal, extras, shapes = concurrently(
         df.sparkSession,
-        lambda: _by_column(classify_pii(df, [name for name in texts if types[name] not in PII_OF_TYPE])),
+        lambda: _by_column(classify_pii(df, [name for name in texts if types[name] == "text"])),
         lambda: _common_extras(df, {name: types[name] for name in texts}),
         lambda: accepted_shapes(df, [name for name in texts if types[name] == "identifier"]),
     )

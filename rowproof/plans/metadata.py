@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -89,15 +89,21 @@ class DatasetDescription:
     def from_document(cls, document: Mapping[str, Any]) -> DatasetDescription:
         try:
             dataset = document["dataset_metadata"]
-            columns = tuple(map(_described_column, document["columns"]))
+            columns = tuple(map(_described_column, _listed(document, "columns")))
             return cls(dataset["dataset_name"], dataset["contains_pii"], dataset["business_domain"], columns)
         except (KeyError, TypeError, AttributeError) as error:
             raise MetadataError(f"A required field is missing or malformed: {error}") from error
 
 
+def _listed(owner: Mapping[str, Any], name: str) -> Sequence[Any]:
+    if not isinstance(owner[name], (list, tuple)):
+        raise MetadataError(f"{name} must be a list.")
+    return owner[name]
+
+
 def _described_column(entry: Mapping[str, Any]) -> ColumnDescription:
     recommended = tuple(
         Recommendation(rule["rule_type"], rule.get("expression"), rule["severity"], rule["description"])
-        for rule in entry["recommended_quality_rules"]
+        for rule in _listed(entry, "recommended_quality_rules")
     )
     return ColumnDescription(entry["column_name"], entry["semantic_type"], entry["pii_category"], recommended)

@@ -32,6 +32,10 @@ _QUARTILES = ("q1", "q3")
 _NUMERIC_TARGETS = {OUTLIER: 1, CORRELATION_CHECK: 2}
 # The SQLSTATE classes of errors that a condition causes: bad data, bad syntax or types, and raise_error.
 _CONDITION_ERROR = re.compile(r"(\[[A-Z_.0-9]+\] .*?) SQLSTATE: (?:22|42|P0)", re.DOTALL)
+# Errors that generated code lets through from Java without a SQLSTATE.
+_BARE_CONDITION_ERROR = re.compile(
+    r"(java\.(?:util\.regex\.PatternSyntax|lang\.Arithmetic|lang\.NumberFormat|time\.DateTime)Exception: .*)"
+)
 
 
 def condition_error(error: Exception) -> str | None:
@@ -43,7 +47,7 @@ def condition_error(error: Exception) -> str | None:
         return str(error)
     if not isinstance(error, (PySparkException, Py4JJavaError)):
         return None
-    if described := _CONDITION_ERROR.search(str(error)):
+    if described := _CONDITION_ERROR.search(str(error)) or _BARE_CONDITION_ERROR.search(str(error)):
         return described.group(1)
     return str(error).splitlines()[0] if isinstance(error, AnalysisException) else None
 

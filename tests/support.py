@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from rowproof.sources.tables import small_table
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -58,3 +63,18 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str, subset: bool = Fals
     found = (df.select(*expected.column_names) if subset else df).toArrow()
     assert [(f.name, str(f.type)) for f in found.schema] == [(f.name, str(f.type)) for f in expected.schema]
     assert_same_rows(_tuples(found), _tuples(expected))
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    """A whole table as dictionaries, read without Spark."""
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    return small_table(spark, rows, schema)
+
+
+def physical_plan(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
