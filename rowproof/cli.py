@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowproof.jobs import audit, auto_audit, csv_folders, exports
+from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries
 from rowproof.operators.trials import dry_run_rules
 from rowproof.plans.metadata import DatasetDescription, MetadataError
 from rowproof.plans.rules import Rule, RuleError
 from rowproof.session import build_session
 from rowproof.sources.csv_files import read_csv
 from rowproof.sources.filesystem import FileSystem
+from rowproof.sources.outputs import OutputFolder
 
 PASSED, FAILED, REFUSED = 0, 1, 2
 _SHOWN_ROWS = 200
@@ -89,6 +90,16 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report_summary(audited.summary)
 
 
+def _audit_drafts(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Try several rule lists in order on 20 rows, and audit every row with the first that runs."""
+    drafts = [_rules(spark, path) for path in args.drafts]
+    report = retries.run_audit_with_retries(*_source(spark, args), drafts, args.output)
+    report.attempts.show(truncate=60)
+    if report.failure:
+        raise RuleError(report.failure)
+    return _report_summary(OutputFolder(spark, f"{args.output}/result").current("summary"))
+
+
 def _auto_audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Profile, describe, derive rules and audit, with no rule written by hand."""
     source, name = (args.source, None) if _is_csv(args) else _source(spark, args)
@@ -119,6 +130,7 @@ _ARGUMENTS = {
     "source": {"help": "a header CSV or a Parquet table, as a file or a folder"},
     "folder": {"help": "a folder of CSV files, each with its own header"},
     "rules": {"help": "a JSON list of rules"},
+    "drafts": {"nargs": "+", "help": "JSON lists of rules, in the order in which to try them"},
     "output": {"help": "the output folder"},
     "--format": {"choices": ("csv", "parquet"), "help": "by default Parquet if the path ends in .parquet"},
     "--metadata": {"help": "a metadata document, as written by describe"},
@@ -131,6 +143,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "derive": (_derive, "source output --format --metadata"),
     "try-rules": (_try_rules, "source rules --format"),
     "audit": (_audit, "source rules output --format --metadata"),
+    "audit-drafts": (_audit_drafts, "source drafts output --format"),
     "auto-audit": (_auto_audit, "source output --format"),
     "quarantine": (_quarantine, "source rules output --format"),
     "audit-folder": (_audit_folder, "folder rules output --columns --key"),

@@ -43,6 +43,9 @@ RULES_TASK = (
 )
 
 _REQUEST_KEY = ["dataset_id", "part"]
+_REPLY_SCHEMA = (
+    "dataset_id bigint, part bigint, attempt int, tokens bigint, body string, call_error string, asked_at double"
+)
 _COLUMNS_PER_REQUEST = 12
 _EXAMPLES = 4
 _LONGEST_EXAMPLE = 60
@@ -107,7 +110,9 @@ def dataset_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
     )
     columns = lookup(catalog.select("dataset_id", described.alias("column")), datasets, ["dataset_id"], "inner")
     part = F.pmod(F.xxhash64("column.column_id"), "parts").alias("part")
-    gathered = columns.groupBy("dataset_id", "dataset_name", part).agg(F.sort_array(F.collect_list("column")).alias("columns"))
+    gathered = columns.groupBy("dataset_id", "dataset_name", part).agg(
+        F.sort_array(F.collect_list("column")).alias("columns")
+    )
     return gathered.select(*_REQUEST_KEY, F.to_json(F.struct("dataset_name", "columns")).alias("evidence"))
 
 
@@ -128,12 +133,11 @@ def _ask(requests: DataFrame, model: Model, limits: Limits, tokens_left: int) ->
                 except Exception as error:
                     answers.append((None, repr(error), time.time()))
             if answers:
-                body, call_error, asked_at = zip(*answers)
-                yield batch.drop(columns=["prompt", "pause"]).assign(body=body, call_error=call_error, asked_at=asked_at)
+                answered = dict(zip(("body", "call_error", "asked_at"), zip(*answers)))
+                yield batch.drop(columns=["prompt", "pause"]).assign(**answered)
 
     paced = requests.select(*_REQUEST_KEY, "attempt", "tokens", "prompt", limits.pause(F.col("tokens")).alias("pause"))
-    schema = "dataset_id bigint, part bigint, attempt int, tokens bigint, body string, call_error string, asked_at double"
-    return paced.repartition(limits.workers, F.xxhash64(*_REQUEST_KEY)).mapInPandas(send, schema)
+    return paced.repartition(limits.workers, F.xxhash64(*_REQUEST_KEY)).mapInPandas(send, _REPLY_SCHEMA)
 
 
 def _judged_metadata(replies: DataFrame) -> DataFrame:
@@ -183,7 +187,9 @@ def _open_requests(step: _Step, evidence: DataFrame, limits: Limits, output: Out
     return charged.where(F.col("tokens") <= limits.request_tokens)
 
 
-def _accepted_replies(step: _Step, evidence: DataFrame, model: Model, limits: Limits, output: OutputFolder) -> DataFrame:
+def _accepted_replies(
+    step: _Step, evidence: DataFrame, model: Model, limits: Limits, output: OutputFolder
+) -> DataFrame:
     """Ask until every request has an accepted reply or is out of attempts or tokens."""
     while True:
         requests = _open_requests(step, evidence, limits, output)
@@ -213,7 +219,8 @@ def annotate_catalog(
 
     with output.publish("annotations") as release:
         documents, _ = release.write_all(
-            documents=described.select(*_REQUEST_KEY, "document.*"), rules=ruled.select(*_REQUEST_KEY, F.inline("rules"))
+            documents=described.select(*_REQUEST_KEY, "document.*"),
+            rules=ruled.select(*_REQUEST_KEY, F.inline("rules")),
         )
     rule_counts = ruled.select(*_REQUEST_KEY, F.size("rules").alias("rule_count"))
     parts = evidence.join(documents, _REQUEST_KEY, "left").join(rule_counts, _REQUEST_KEY, "left")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.functions.names import column
 from rowproof.jobs.audit import write_audit
-from rowproof.operators.audit import Audit
+from rowproof.operators.audit import Audit, row_rule_counts, violation_columns
 from rowproof.operators.profile import table_profile
 from rowproof.operators.trials import require_runnable
 from rowproof.plans.derivation import describe_dataset, generate_rules
 from rowproof.plans.metadata import DatasetDescription
-from rowproof.plans.rules import Rule
+from rowproof.plans.rules import Rule, row_rules
 from rowproof.sources.csv_files import read_csv
 from rowproof.sources.outputs import OutputFolder, Release
 from rowproof.sources.scratch import stage
@@ -48,9 +48,12 @@ def run_generate_metadata(df: DataFrame, dataset_name: str, output_dir: str) ->
 
 
 def run_generate_rules(df: DataFrame, metadata: DatasetDescription | None, output_dir: str) -> list[Rule]:
-    """Second stage: publish ``rules.json``, every rule of which has been tried on the table."""
+    """Second stage: publish ``rules.json``, and as ``fit`` the failures of its row rules on the whole table."""
     with OutputFolder(df.sparkSession, output_dir).publish() as release:
-        return _write_rules(release, df, generate_rules(df, metadata))
+        rules = _write_rules(release, df, generate_rules(df, metadata))
+        if row_rules(rules):
+            release.write("fit", row_rule_counts(violation_columns(df, rules), rules))
+        return rules
 
 
 def run_auto_audit(

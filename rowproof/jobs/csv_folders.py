@@ -7,7 +7,6 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowproof.concurrency import concurrently
 from rowproof.operators import file_checks
 from rowproof.operators.audit import summarize, violation_columns
 from rowproof.plans.rules import Rule
@@ -45,11 +44,10 @@ def run_csv_auto_audit(spark: SparkSession, folder: str, output_dir: str) -> Dat
     with OutputFolder(spark, output_dir).publish() as release:
         profile = release.write("profile", file_checks.profile_files(csv))
         verdicts = file_checks.file_verdicts(profile)
-        summary, _, _ = concurrently(
-            spark,
-            lambda: release.write("summary", verdicts),
-            lambda: release.write("rules", file_checks.derived_file_rules(verdicts)),
-            lambda: release.write("violations", file_checks.violating_lines(csv, verdicts)),
+        summary, _, _ = release.write_all(
+            summary=verdicts,
+            rules=file_checks.derived_file_rules(verdicts),
+            violations=file_checks.violating_lines(csv, verdicts),
         )
         return summary
 
@@ -85,7 +83,9 @@ def _audit_files(
     lines = csv.records(columns).join(F.broadcast(accepted), "file_id")
     audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 
-    verdicts = summarize(audited, rules, by=["file_id"]).select("file_id", "rule_id", "total_rows", "failure_count", "passed")
+    verdicts = summarize(audited, rules, by=["file_id"])
+    verdicts = verdicts.select("file_id", "rule_id", "total_rows", "failure_count", "passed")
+    # A file with only a header has no lines to group, but still gets its rows.
     every_rule = accepted.withColumn("rule_id", F.explode(F.lit([rule.rule_id for rule in rules])))
     release.write("summary", every_rule.join(verdicts, ["file_id", "rule_id"], "left").fillna(0))
 

@@ -45,6 +45,15 @@ class RetryReport(NamedTuple):
     failure: str | None
 
 
+def load_attempts(drafts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> list[list[Rule]]:
+    """The rule lists of a draft table's first attempts, counted from 1. A missing attempt has no rules."""
+    rows = collect_at_most(drafts.where(F.col("attempt").between(1, max_attempts)), MAX_RULES, "draft rules")
+    return [
+        [Rule.from_record(row.asDict()) for row in rows if row["attempt"] == number]
+        for number in range(1, max_attempts + 1)
+    ]
+
+
 def _audit_whole_table(df: DataFrame, rules: Sequence[Rule], output_dir: str, attempt: _Attempt) -> None:
     """A rule that ran on the trial rows may still raise on another row. Then nothing is published."""
     try:
@@ -60,25 +69,20 @@ def _audit_whole_table(df: DataFrame, rules: Sequence[Rule], output_dir: str, at
 
 
 def run_audit_with_retries(
-    df: DataFrame,
-    dataset_name: str,
-    drafts: DataFrame,
-    output_dir: str,
-    order_by: Sequence[str] = (),
-    max_attempts: int = MAX_ATTEMPTS,
+    df: DataFrame, dataset_name: str, drafts: Sequence[Sequence[Rule]], output_dir: str, order_by: Sequence[str] = ()
 ) -> RetryReport:
-    """Try each ``attempt`` of the drafted rules on 20 rows, and audit the table with the first that runs.
+    """Try the drafted rule lists in order on 20 rows, and audit the table with the first that runs.
 
     ``<output_dir>/attempts`` records every attempt with its errors. ``<output_dir>/result`` gets the audit
-    table and the summary, and is left as it was if no attempt succeeds.
+    table and the summary, and is left as it was if the drafts are exhausted.
     """
-    drafted = collect_at_most(drafts.where(F.col("attempt").between(1, max_attempts)), MAX_RULES, "draft rules")
+    if not drafts:
+        raise ValueError("There must be at least one draft.")
     sample = trial_rows(df, order_by=order_by)
     attempts: list[_Attempt] = []
-    for number in range(1, max_attempts + 1):
-        rules = [Rule.from_record(row.asDict()) for row in drafted if row["attempt"] == number]
+    for number, rules in enumerate(drafts, start=1):
         if errors := trial_errors(sample, rules):
-            outcome = "retry" if number < max_attempts else "exhausted"
+            outcome = "retry" if number < len(drafts) else "exhausted"
             attempts.append(_Attempt(dataset_name, number, len(rules), outcome, error_text="\n".join(errors)))
             continue
         attempts.append(_Attempt(dataset_name, number, len(rules), "success"))

@@ -6,13 +6,17 @@ used to measure a model.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
 from rowproof.functions.text import word_tokens
 from rowproof.learning.classifier import TokenClassifier, Training
-from rowproof.operators.inference import DETECTORS, DIRECT, INDIRECT
+from rowproof.operators.inference import DETECTORS, DIRECT, INDIRECT, Detector
+
+Trait = Callable[[Column], Column]
 
 HELD_OUT_FOLD = 0
 NOT_PERSONAL = "none"
@@ -23,20 +27,29 @@ _SHARE_STEPS = (0.0, 0.35, 0.7)
 _LENGTH_STEPS = (3, 6, 9, 12, 18, 30, 60)
 # Words are folded into this many buckets before a dataset's are gathered, which bounds the gathered set.
 _DATASET_WORD_BUCKETS = 2**16
+_DATASET_TRAITS = ("email", "has_phone", "date", "integer", "number", "code", "capitalised_words")
 _DOMAIN_TRAINING = Training(penalty=0.005)
 
-# Traits of a single value, beside the semantic type detectors.
-_TRAITS = {
-    **{detector.semantic_type: patterns.anchored(detector.pattern) for detector in DETECTORS},
-    "has_email": patterns.EMBEDDED_EMAIL,
-    "has_phone": patterns.EMBEDDED_PHONE,
-    "has_digit": "[0-9]",
-    "has_space": " ",
-    "capitalised_words": r"^\p{Lu}\S*(?: \p{Lu}\S*)++\z",
-    "lower_case_word": r" \p{Ll}",
-    "sentence": r"\p{Ll}\.(?: |\z)",
-    "code": r"^[A-Z]{1,4}-?[0-9]+\z",
-    "padded_number": r"^0[0-9]+\z",
+
+def _contains(pattern: str) -> Trait:
+    return lambda value: value.rlike(pattern)
+
+
+def _is_like(detector: Detector) -> Trait:
+    return lambda value: detector.matches(value)
+
+
+_TRAITS: dict[str, Trait] = {
+    **{detector.semantic_type: _is_like(detector) for detector in DETECTORS},
+    "has_email": patterns.holds_email,
+    "has_phone": patterns.holds_phone,
+    "has_space": lambda value: value.contains(" "),
+    "has_digit": _contains("[0-9]"),
+    "capitalised_words": _contains(r"^\p{Lu}\S*+(?: \p{Lu}\S*+)++\z"),
+    "lower_case_word": _contains(r" \p{Ll}"),
+    "code": _contains(r"^[A-Z]{1,4}-?[0-9]+\z"),
+    "ends_with_period": lambda value: value.endswith("."),
+    "leading_zero": lambda value: value.startswith("0"),
 }
 
 
@@ -48,41 +61,36 @@ def _name_words(name: Column) -> Column:
     return word_tokens(F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", " "))
 
 
-def _steps_passed(name: str, figure: str, steps: tuple[float, ...]) -> list[str]:
-    return [f"IF({figure} > {step}, '{name}>{step}', NULL)" for step in steps]
+def _last_words(values: Column) -> Column:
+    """The last word of each value of several words, where suffixes such as 'Ltd' and the nouns of jobs are."""
+    phrases = F.filter(values, lambda value: value.contains(" "))
+    return F.array_distinct(F.transform(phrases, lambda phrase: F.substring_index(phrase, " ", -1)))
+
+
+def _step_tokens(figure: str, steps: Sequence[float]) -> list[str]:
+    """SQL for a token per step that a figure exceeds, so that similar figures share most of their tokens."""
+    return [f"IF({figure} > {step}, '{figure}>{step}', NULL)" for step in steps]
 
 
 def column_evidence(catalog: DataFrame) -> DataFrame:
     """Add ``tokens``: the words of a column's name and values, and how much of its sample has each trait."""
     values = F.col("_values")
     filled = F.nullif(F.size(values), F.lit(0))
-    figures = {
-        f"_{trait}": F.size(F.filter(values, _matcher(pattern))) / filled for trait, pattern in _TRAITS.items()
-    }
-    figures["_distinct"] = F.size(F.array_distinct(values)) / filled
-    steps = [step for name in figures for step in _steps_passed(name, name, _SHARE_STEPS)]
-    figures["_length"] = F.length(F.array_join(values, "")) / filled
-    steps += _steps_passed("length", "_length", _LENGTH_STEPS)
-
-    measured = catalog.withColumn("_values", F.array_compact("sample_values")).withColumns(figures)
+    shares = {f"_{name}": F.size(F.filter(values, trait)) / filled for name, trait in _TRAITS.items()}
+    shares["_distinct"] = F.size(F.array_distinct(values)) / filled
+    measured = catalog.withColumn("_values", F.coalesce(F.array_compact("sample_values"), F.array()))
+    measured = measured.withColumns({**shares, "_length": F.length(F.array_join(values, "")) / filled})
+
+    steps = [token for share in shares for token in _step_tokens(share, _SHARE_STEPS)]
+    steps += _step_tokens("_length", _LENGTH_STEPS)
     tokens = F.concat(
         F.array_compact(F.expr(f"array({', '.join(steps)})")),
         _prefixed("name:", _name_words(F.col("column_name"))),
-        _prefixed("word:", _repeated_words(values)),
+        _prefixed("word:", _last_words(values)),
     )
     return measured.select(*catalog.columns, tokens.alias("tokens"))
 
 
-def _matcher(pattern: str):
-    return lambda value: value.rlike(pattern)
-
-
-def _repeated_words(values: Column) -> Column:
-    """The last word of each value, where suffixes such as 'Ltd' and the nouns of job titles are."""
-    last_words = F.transform(values, lambda value: F.regexp_extract(value, r" ([A-Za-z]++)\W*+\z", 1))
-    return F.coalesce(F.array_distinct(last_words), F.array().cast("array<string>"))
-
-
 def _train_on(catalog: DataFrame, label: Column) -> TokenClassifier:
     labelled = catalog.withColumn("label", label).where(F.col("label").isNotNull() & (F.col("fold") != HELD_OUT_FOLD))
     return TokenClassifier.train(column_evidence(labelled))
@@ -94,6 +102,7 @@ def train_semantic_types(catalog: DataFrame) -> TokenClassifier:
 
 
 def predict_semantic_types(classifier: TokenClassifier, catalog: DataFrame) -> DataFrame:
+    """Per column: ``predicted_type`` and the ``confidence`` in it."""
     label, chance = classifier.likeliest()
     scored = classifier.score(column_evidence(catalog).select("column_id", "tokens"))
     return scored.select("column_id", label.alias("predicted_type"), chance.alias("confidence"))
@@ -116,9 +125,7 @@ def predict_pii_categories(classifier: TokenClassifier, catalog: DataFrame) -> D
 
 def dataset_evidence(catalog: DataFrame, *figures: Column) -> DataFrame:
     """Per ``dataset_id``: ``tokens`` for the words of its name and headers and the kinds of its values."""
-    kinds = [
-        F.when(F.exists("sample_values", _matcher(pattern)), f"kind:{trait}") for trait, pattern in _TRAITS.items()
-    ]
+    kinds = [F.when(F.exists("sample_values", _TRAITS[name]), f"kind:{name}") for name in _DATASET_TRAITS]
     words = F.concat(
         _prefixed("dataset:", _name_words(F.col("dataset_name"))),
         _prefixed("name:", _name_words(F.col("column_name"))),
@@ -141,6 +148,7 @@ def train_business_domains(catalog: DataFrame) -> TokenClassifier:
 
 
 def predict_business_domains(classifier: TokenClassifier, catalog: DataFrame) -> DataFrame:
+    """Per dataset: ``predicted_domain`` and the ``confidence`` in it."""
     label, chance = classifier.likeliest()
     scored = classifier.score(dataset_evidence(catalog))
     return scored.select("dataset_id", "column_count", label.alias("predicted_domain"), chance.alias("confidence"))

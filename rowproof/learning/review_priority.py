@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
-from rowproof.learning.classifier import TokenClassifier, Training
+from rowproof.learning.classifier import TokenClassifier
 from rowproof.learning.columns import HELD_OUT_FOLD
 from rowproof.operators.audit import violates, violation_columns
 from rowproof.operators.reviews import REJECT, latest_decisions
 from rowproof.plans.rules import Rule, row_rules
 
-_TRAINING = Training(penalty=0.002)
-
 
 def record_evidence(records: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
     """Add ``tokens``: the record's source, the rules it breaks, and which of the columns are null or empty."""
@@ -35,7 +33,7 @@ def train_review_priority(
     """Learn each record's latest decision. Rules are evaluated on the reviewed records only."""
     decisions = latest_decisions(reviews).where(F.col("fold") != HELD_OUT_FOLD)
     labelled = records.join(decisions.select("row_id", F.col("decision").alias("label")), "row_id")
-    return TokenClassifier.train(record_evidence(labelled, rules, columns), _TRAINING)
+    return TokenClassifier.train(record_evidence(labelled, rules, columns))
 
 
 def predict_review_priority(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowproof.functions.names import column, sql_name, sql_string
 from rowproof.functions.numbers import double, ratio
 from rowproof.operators.correlation import pair_correlations
-from rowproof.operators.quantiles import Quartiles, column_quartiles
+from rowproof.operators.histograms import Quartiles, column_quartiles
 from rowproof.operators.reshape import pick, union_all
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import (

@@ -76,7 +76,11 @@ def recommend_column_rules(catalog: DataFrame, min_support: float = MIN_SUPPORT)
         .otherwise(patterns.anchored(patterns.EMAIL))
     )
     samples = samples.withColumns(
-        {"pattern": pattern, "shapes": F.sort_array(F.transform(values, shape)), "is_key": _has_token(tokens, KEY_TOKENS)}
+        {
+            "pattern": pattern,
+            "shapes": F.sort_array(F.transform(values, shape)),
+            "is_key": _has_token(tokens, KEY_TOKENS),
+        }
     )
     # A shape that covers more than half of a sorted list is the one in its middle.
     samples = samples.withColumn("usual_shape", F.get("shapes", F.floor(F.size("shapes") / 2).cast("int")))

@@ -1,37 +1,32 @@
 """Sigma clipping: removing outliers again and again, so that extreme values cannot hide lesser ones.
 
-Clipping can take dozens of steps, and a scan per step would be the whole cost. So the values are summarised
-as a histogram whose cells carry a count, mean and variance. A step only needs to know which cells it
-removes; where a cut falls inside a cell, one more scan opens all such cells together. The result is exact.
+Clipping can take dozens of steps, and a scan per step would be the whole cost. So the steps are taken on a
+histogram, whose cells carry a count, mean and variance. Where a cut falls inside a cell, one more scan opens
+all such cells together, until every cut falls between cells and the result is exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rowproof.functions.numbers import is_finite
+from rowproof.operators.histograms import Histograms
 from rowproof.operators.outliers import SIGMAS
-from rowproof.operators.quantiles import LEVELS, histogram_cell
-from rowproof.operators.reshape import require_numeric, stack_values
 from rowproof.sources.tables import small_table
 
-# An opened cell is cut into this many equal parts, and one scan opens at most this many cells per column.
-PARTS_PER_CELL = 1024
-_CELLS_PER_SCAN = 256
+# How many of a column's cells one scan opens at most, which bounds what it collects.
+_CELLS_PER_SCAN = 64
 
 
 @dataclass
 class _Clipping:
     """The outcome for one column. It is exact if no cut fell inside a cell, that is, if none is undecided."""
 
+    total: int
     steps: int = 0
     kept: int = 0
     mean: float | None = None
@@ -39,30 +34,15 @@ class _Clipping:
     undecided: list[int] = field(default_factory=list)
 
 
-def _cells(values: DataFrame, *cell) -> pd.DataFrame:
-    """A bounded number of cells, each with its ``rows``, ``low``, ``high``, ``mean`` and ``variance``."""
-    summary = values.groupBy("column_name", *cell).agg(
-        F.count("*").alias("rows"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-    )
-    cells = summary.select("column_name", "rows", "low", "high", "mean", "variance").toArrow().to_pandas()
-    one_value = cells["low"] == cells["high"]
-    return cells.assign(mean=cells["mean"].mask(one_value, cells["low"]), variance=cells["variance"].mask(one_value, 0))
-
-
 def _clip(cells: pd.DataFrame, sigmas: float) -> _Clipping:
     """Clip one column's cells. A cell that a cut divides is noted, and provisionally judged by its mean."""
-    outcome = _Clipping()
+    outcome = _Clipping(total=int(cells["rows"].sum()))
     while len(cells):
         outcome.kept = int(cells["rows"].sum())
-        constant = cells["low"].min() == cells["high"].max()
-        outcome.mean = float(cells["low"].iloc[0] if constant else np.average(cells["mean"], weights=cells["rows"]))
+        outcome.mean = float(np.average(cells["mean"], weights=cells["rows"] / outcome.kept))
         if outcome.kept < 2:
             outcome.deviation = None
-            break
+            return outcome
         squares = cells["rows"] * (cells["variance"] + (cells["mean"] - outcome.mean) ** 2)
         outcome.deviation = float(np.sqrt(squares.sum() / (outcome.kept - 1)))
 
@@ -72,24 +52,10 @@ def _clip(cells: pd.DataFrame, sigmas: float) -> _Clipping:
         outcome.undecided += cells.index[divided].tolist()
         removed = (cells["mean"] - outcome.mean).abs() > reach
         if not removed.any():
-            break
+            return outcome
         cells = cells[~removed]
         outcome.steps += 1
-    return outcome
-
-
-def _opened(values: DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-    """The parts of the given cells. Each cell's smallest and largest value end up in different parts."""
-    value = F.col("value")
-    inside = [
-        (F.col("column_name") == cell.column_name) & value.between(cell.low, cell.high)
-        for cell in cells.itertuples()
-    ]
-    parts = [
-        F.when(within, F.floor((value - cell.low) / (cell.high - cell.low) * PARTS_PER_CELL) * len(cells) + index)
-        for index, (cell, within) in enumerate(zip(cells.itertuples(), inside))
-    ]
-    return _cells(values.where(reduce(or_, inside)), F.coalesce(*parts))
+    return _Clipping(outcome.total, outcome.steps, undecided=outcome.undecided)
 
 
 def outlier_clipping(df: DataFrame, columns: Sequence[str], sigmas: float = SIGMAS) -> DataFrame:
@@ -97,23 +63,15 @@ def outlier_clipping(df: DataFrame, columns: Sequence[str], sigmas: float = SIGM
 
     ``rounds`` counts the steps that removed something; there is no limit on them.
     """
-    require_numeric(df, columns)
-    values = stack_values(df, columns, "double").where(is_finite(F.col("value")))
-    cells = _cells(values, histogram_cell(LEVELS[0]))
+    histograms = Histograms(df, columns)
     while True:
-        cells = cells.sort_values(["column_name", "low"], ignore_index=True)
-        outcomes = {name: _clip(cells[cells["column_name"] == name], sigmas) for name in columns}
-        undecided = sorted({index for done in outcomes.values() for index in done.undecided[:_CELLS_PER_SCAN]})
+        outcomes = {name: _clip(histograms.of(name), sigmas) for name in columns}
+        undecided = [index for outcome in outcomes.values() for index in outcome.undecided[:_CELLS_PER_SCAN]]
         if not undecided:
             break
-        cells = pd.concat([cells.drop(undecided), _opened(values, cells.loc[undecided])])
-
-    totals = cells.groupby("column_name")["rows"].sum()
+        histograms.open(undecided)
     return small_table(
         df.sparkSession,
-        [
-            (name, done.steps, done.kept, int(totals.get(name, 0)) - done.kept, done.mean, done.deviation)
-            for name, done in outcomes.items()
-        ],
+        [(name, o.steps, o.kept, o.total - o.kept, o.mean, o.deviation) for name, o in outcomes.items()],
         "column_name string, rounds int, kept_rows bigint, removed_rows bigint, mean_value double, std_dev double",
     )

@@ -47,7 +47,9 @@ def profile_files(csv: CsvFiles) -> DataFrame:
     )
 
 
-def file_verdicts(profile: DataFrame, evidence: Evidence = Evidence(), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def file_verdicts(
+    profile: DataFrame, evidence: Evidence = Evidence(), threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Derive each file's rules from its profile and judge them. The profile already holds every count needed.
 
     A column gets 'completeness' if it is mostly filled, 'uniqueness' if it is named like an id, 'email' if most

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowproof.functions import patterns
-from rowproof.functions.names import column, sql_name
+from rowproof.functions.names import column
 from rowproof.functions.numbers import double, ratio
 from rowproof.operators.reshape import for_every_column, stack_values, text_columns
 from rowproof.sources.tables import small_table
@@ -31,15 +31,20 @@ _ANY_DIGIT = "0"
 class Detector:
     """A semantic type's pattern.
 
-    A loose pattern only counts in a column whose name has the ``hint``. The others are tried on every column,
-    so they have a ``precheck`` that is true for every match and much cheaper than the regex.
+    A loose pattern only counts in a column whose name has one of the ``hints``. The others are tried on every
+    column, so they have a ``precheck`` that is true for every match and much cheaper than the regex.
     """
 
     semantic_type: str
     pattern: str
-    hint: str | None = None
+    hints: tuple[str, ...] = ()
     precheck: Callable[[Column], Column] | None = None
 
+    @property
+    def name_words(self) -> tuple[str, ...]:
+        """The words by which a column's name announces this type."""
+        return self.hints or (self.semantic_type,)
+
     def matches(self, value: Column) -> Column:
         matched = patterns.matches(value, self.pattern)
         return self.precheck(value) & matched if self.precheck else matched
@@ -50,10 +55,10 @@ class Detector:
 DETECTORS = (
     Detector("email", patterns.EMAIL, precheck=lambda value: value.contains("@")),
     Detector("date", patterns.ISO_DATE, precheck=lambda value: F.octet_length(value) == len("yyyy-mm-dd")),
-    Detector("phone", patterns.PHONE, hint="phone"),
-    Detector("company", patterns.COMPANY, hint="company"),
-    Detector("job_title", patterns.JOB_TITLE, hint="job"),
-    Detector("name", patterns.PERSON_NAME, hint="name"),
+    Detector("phone", patterns.PHONE, hints=("phone", "mobile", "tel")),
+    Detector("company", patterns.COMPANY, hints=("company", "employer")),
+    Detector("job_title", patterns.JOB_TITLE, hints=("job", "occupation")),
+    Detector("name", patterns.PERSON_NAME, hints=("name",)),
     Detector("integer", patterns.INTEGER, precheck=patterns.starts_like_number),
     Detector("number", patterns.NUMBER, precheck=patterns.starts_like_number),
 )
@@ -67,8 +72,12 @@ _DECLARED_TYPES = (
 
 
 def name_tokens(name: str) -> set[str]:
-    """The lower-cased words of a column name, whether underscores, spaces or dots separate them."""
-    return set(re.split(r"[\W_]+", name.lower()))
+    """The lower-cased words of a column name, whether underscores, spaces, dots or capitals separate them."""
+    return {word.lower() for word in re.split(r"[\W_]+|(?<=[a-z])(?=[A-Z])", name)}
+
+
+def _is_identifier(name: str) -> bool:
+    return "id" in name_tokens(name) or name.lower().endswith("key")
 
 
 def _named(columns: Sequence[str], *tokens: str) -> Column:
@@ -94,18 +103,16 @@ def infer_semantic_types(
     """
     columns = columns or df.columns
     settled = {name: _declared_type(df.schema[name].dataType) for name in columns}
-    settled.update({name: "identifier" for name in columns if "id" in name_tokens(name)})
+    settled.update({name: "identifier" for name in columns if _is_identifier(name)})
     settled.update({name: label for name, label in (overrides or {}).items() if name in settled})
     open_columns = [name for name in columns if settled[name] is None]
 
     def matching(detector: Detector) -> Column:
         matched = detector.matches(F.col("value"))
-        return F.count_if(_named(open_columns, detector.hint) & matched if detector.hint else matched)
+        return F.count_if(_named(open_columns, *detector.hints) & matched if detector.hints else matched)
 
     # Of a settled column only the nulls matter, so any short text stands in for its values.
-    texts = df.selectExpr(
-        *[sql_name(c) if c in open_columns else f"IF({sql_name(c)} IS NULL, NULL, 'x') AS {sql_name(c)}" for c in columns]
-    )
+    texts = df.withColumns({name: F.when(column(name).isNotNull(), "x") for name in columns if settled[name]})
     shares = stack_values(texts, columns, "string").groupBy("column_name").agg(
         F.count("value").alias("non_null_count"),
         *[ratio(matching(detector), F.count("value")).alias(detector.semantic_type) for detector in DETECTORS],
@@ -140,9 +147,13 @@ def classify_pii(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         F.count_if("phone").alias("phone_rows"),
         F.count_if(F.col("email") | F.col("phone")).alias("pii_rows"),
     )
+    words = {
+        category: [word for d in DETECTORS if PII_OF_TYPE.get(d.semantic_type) == category for word in d.name_words]
+        for category in (DIRECT, INDIRECT)
+    }
     category = (
-        F.when(_named(columns, "name", "email", "phone"), DIRECT)
-        .when(_named(columns, "company", "job"), INDIRECT)
+        F.when(_named(columns, *words[DIRECT]), DIRECT)
+        .when(_named(columns, *words[INDIRECT]), INDIRECT)
         .when(F.col("pii_rows") > 0, DIRECT)
     )
     return for_every_column(counts, columns).select(

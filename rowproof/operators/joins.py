@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from rowproof.functions.names import column
 from rowproof.sources.scratch import checkpoint
@@ -20,29 +20,26 @@ _HOT_KEY_SAMPLE = 0.01
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a derived table whose size depends on the data: broadcast if it measures small, else salted."""
     table = checkpoint(table)
-    return join_measured(rows, table, on, how, measured_bytes(table))
+    return join_measured(rows, table, on, how, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
 
 
 def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, size: int) -> DataFrame:
     """``lookup`` for a stored table whose size in bytes is already known."""
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    # Spark's own estimate of a derived table can be far too low, and must not overrule the measurement.
+    return salted_join(rows, table.hint("merge"), on, how)
 
 
-def row_bytes(table: DataFrame):
+def row_bytes(table: DataFrame) -> Column:
     """An expression for roughly how much memory a row of the table takes."""
     size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType) or field.dataType.typeName() in ("array", "map", "struct"):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
     return size
 
 
-def measured_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
-
-
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join in which the rows of the commonest keys, null included, are spread over all tasks.
 

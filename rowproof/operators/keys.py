@@ -48,7 +48,9 @@ def _exact_counts(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, i
     return counts
 
 
-def _border(width: int, keys_among: Callable[[list[ColumnSet]], set[ColumnSet]]) -> tuple[set[ColumnSet], set[ColumnSet]]:
+def _border(
+    width: int, keys_among: Callable[[list[ColumnSet]], set[ColumnSet]]
+) -> tuple[set[ColumnSet], set[ColumnSet]]:
     """The minimal keys and the maximal non-keys, going up by size and extending only sets that are no keys."""
     keys: set[ColumnSet] = set()
     others: set[ColumnSet] = set()
@@ -58,7 +60,8 @@ def _border(width: int, keys_among: Callable[[list[ColumnSet]], set[ColumnSet]])
         others |= level - keys
         larger = {members | {i} for members in level - keys for i in range(width) if i not in members}
         level = {members for members in larger if all(members - {i} in others for i in members)}
-    return keys, {members for members in others if not any(members | {i} in others for i in set(range(width)) - members)}
+    extensible = {members - {i} for members in others for i in members}
+    return keys, others - extensible
 
 
 def discover_keys(
@@ -78,8 +81,10 @@ def discover_keys(
 
     def proven(members: ColumnSet) -> bool | None:
         for counted, distinct in exact.items():
-            if counted <= members if qualifies(distinct) else members <= counted:
-                return qualifies(distinct)
+            if qualifies(distinct) and counted <= members:
+                return True
+            if not qualifies(distinct) and members <= counted:
+                return False
         return None
 
     def keys_among(level: list[ColumnSet]) -> set[ColumnSet]:
@@ -96,8 +101,9 @@ def discover_keys(
             break
         exact.update(_exact_counts(candidates, sorted(unchecked, key=sorted)))
 
+    failures = {tuple(columns[i] for i in sorted(key)): rows - exact[key] for key in keys}
     return small_table(
         df.sparkSession,
-        [(",".join(columns[i] for i in sorted(key)), len(key), rows - exact[key], (rows - exact[key]) / rows) for key in keys],
+        [(",".join(names), len(names), count, count / rows) for names, count in failures.items()],
         "target_columns string, key_size int, failure_count bigint, violation_ratio double",
     )

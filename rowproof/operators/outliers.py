@@ -5,6 +5,7 @@ NaN and the infinities are left out of every statistic, and count as outliers wh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
-from rowproof.functions.numbers import double, finite, is_finite, is_finite_sql
+from rowproof.functions.numbers import double, finite, is_finite, is_finite_sql, parse_number
 from rowproof.operators.audit import violation_flag
+from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.joins import lookup
 from rowproof.operators.profile import standard_deviation
-from rowproof.operators.quantiles import column_quartiles, exact_quantiles
-from rowproof.operators.reshape import for_every_column, require_numeric, stack_values
+from rowproof.operators.quantiles import exact_quantiles
+from rowproof.operators.reshape import for_every_column, require_numeric, stack_values, text_columns
 from rowproof.plans import rules
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
@@ -58,12 +60,23 @@ def check_outlier_zscore(df: DataFrame, target: str, sigmas: float = SIGMAS, nam
     return scored.withColumn(f"violation_{name}", violation_flag(is_good))
 
 
-def check_outlier(df: DataFrame, target: str, method: str = "iqr", name: str = "outlier") -> DataFrame:
-    """Flag outliers by either method, 'iqr' or 'zscore', adding nothing but the flag."""
-    checks = {"iqr": check_outlier_iqr, "zscore": check_outlier_zscore}
-    if method not in checks:
-        raise ValueError(f"Unknown method {method!r}; use one of {', '.join(checks)}.")
-    return checks[method](df, target, name=name).select(*map(column, [*df.columns, f"violation_{name}"]))
+def check_outlier(
+    df: DataFrame, target: str, method: str = "iqr", k: float | None = None, cast: bool = False, name: str = "outlier"
+) -> DataFrame:
+    """Flag outliers by 'iqr' or 'zscore', ``k`` being that method's distance, and add nothing but the flag.
+
+    A text column is refused unless ``cast`` is set. Text that is no number is then flagged, like NaN.
+    """
+    methods = {"iqr": (check_outlier_iqr, IQR_SPREAD), "zscore": (check_outlier_zscore, SIGMAS)}
+    if method not in methods:
+        raise ValueError(f"Unknown method {method!r}; use one of {', '.join(methods)}.")
+    check, usual = methods[method]
+    measured, text = df, column(target)
+    if cast and target in text_columns(df):
+        number = F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(math.nan)))
+        measured, target = df.withColumn("_number", number), "_number"
+    checked = check(measured, target, usual if k is None else k, name)
+    return checked.select(*map(column, [*df.columns, f"violation_{name}"]))
 
 
 def approx_outlier_fences(df: DataFrame, columns: Sequence[str], spread: float = IQR_SPREAD) -> DataFrame:

@@ -11,16 +11,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import finite, is_finite, ratio
 from rowproof.functions.text import shape
-from rowproof.operators.quantiles import exact_quantiles
-from rowproof.operators.reshape import (
-    for_every_column,
-    pick,
-    require_numeric,
-    stack,
-    stack_values,
-    union_all,
-    with_zero_counts,
-)
+from rowproof.operators.histograms import column_quantiles
+from rowproof.operators.reshape import pick, require_numeric, stack, stack_values, union_all, with_zero_counts
 from rowproof.sources.tables import small_table
 
 
@@ -159,8 +151,13 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.avg(number).alias("mean_value"),
         standard_deviation(number).alias("std_dev"),
     )
-    quartiles = exact_quantiles(values, ["column_name"], q1=0.25, median_value=0.5, q3=0.75).drop("population")
-    return for_every_column(moments, columns).join(F.broadcast(quartiles), "column_name", "left")
+    quartiles = small_table(
+        df.sparkSession,
+        [(name, *found) for name, found in column_quantiles(df, columns, (0.25, 0.5, 0.75)).items()],
+        "column_name string, q1 double, median_value double, q3 double",
+    )
+    profiled = quartiles.join(F.broadcast(moments), "column_name", "left")
+    return with_zero_counts(profiled).select(*moments.columns, *quartiles.columns[1:])
 
 
 def shape_profile(df: DataFrame, columns: Sequence[str], examples: bool = True) -> DataFrame:

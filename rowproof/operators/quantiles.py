@@ -1,8 +1,10 @@
-"""Exact order statistics without sorting the data or holding a group in one task.
+"""Exact order statistics for any number of groups, without sorting the data or holding a group in one task.
 
 Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here the values are counted
 into a histogram instead, which is pre-aggregated on the map side. The counts show which cell holds a wanted
 rank, and the next scan looks only into that cell. Two scans are usual and four always suffice.
+
+This is the idea of ``histograms``, kept in DataFrames because the groups may be too many to collect.
 """
 
 from __future__ import annotations
@@ -14,34 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions.numbers import is_finite
+from rowproof.operators.histograms import COARSE_BITS, log_cell
 from rowproof.operators.joins import join_measured, row_bytes
-from rowproof.operators.reshape import require_numeric, stack_values
 from rowproof.sources.scratch import checkpoint
 
-# Cells are equal steps of 2**-bits on a logarithmic scale, so each level's cells nest inside the previous
-# level's. The last level, None, has one cell per value. No level has more than 750,000 cells per parent.
-LEVELS = (8, 22, 36, None)
-# Lifts the logarithm of the smallest positive double above zero.
-_LOG_OFFSET = 750
+# The fineness of ``log_cell`` at each level, whose cells nest inside the previous level's. The last level, None,
+# has one cell per value. No level has more than 750,000 cells per parent, which bounds every window.
+_LEVELS = (COARSE_BITS, 22, 36, None)
 # Cells with no more rows than this are opened straight to single values.
 SMALL_CELL_ROWS = 100_000
 
-Quartiles = tuple[float | None, float | None]
-
 
-def histogram_cell(bits: int | None) -> Column:
-    """The cell of a finite ``value`` at one of the ``LEVELS``. A larger value is never in an earlier cell."""
-    value = F.col("value")
-    if bits is None:
-        return value
-    position = F.when(value == 0, 0.0).otherwise(F.signum(value) * (F.log(F.abs(value)) + _LOG_OFFSET))
-    return F.floor(position * float(2**bits)).cast("double")
+def _cell(bits: int | None) -> Column:
+    return F.col("value") if bits is None else log_cell(F.col("value"), bits)
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], bits: int | None, pools: Column | None) -> DataFrame:
     """Per group and cell: its size, its smallest and largest value, and the rows before it in its parent."""
     part = [] if pools is None else ["part"]
-    cells = values.groupBy(*keys, *part, "parent", histogram_cell(bits).alias("cell")).agg(
+    cells = values.groupBy(*keys, *part, "parent", _cell(bits).alias("cell")).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
     if pools is not None:
@@ -77,11 +70,11 @@ def values_at_ranks(
     values = values.where(is_finite(F.col("value"))).dropna(subset=list(keys))
     wanted = ranks(F.col("population"))
 
-    cells = _histogram(values.withColumn("parent", F.lit(0.0)), keys, LEVELS[0], pools)
+    cells = _histogram(values.withColumn("parent", F.lit(0.0)), keys, _LEVELS[0], pools)
     cells = cells.withColumn("population", F.sum("size").over(Window.partitionBy(*groups, "parent")))
     targets = _cells_holding_rank(cells.select("*", F.posexplode(F.array(*wanted)).alias("slot", "rank")), groups)
 
-    for parent_bits, bits in pairwise(LEVELS):
+    for parent_bits, bits in pairwise(_LEVELS):
         targets = checkpoint(targets)
         unsettled = targets.where(F.col("low") < F.col("high")).withColumnRenamed("cell", "parent")
         largest, size = unsettled.agg(F.max("size"), F.sum(row_bytes(unsettled))).first()
@@ -89,7 +82,7 @@ def values_at_ranks(
             break
         if largest <= SMALL_CELL_ROWS:
             bits = None
-        located = values.withColumn("parent", histogram_cell(parent_bits))
+        located = values.withColumn("parent", _cell(parent_bits))
         inside = join_measured(located, unsettled.select(*keys, "parent"), [*keys, "parent"], "left_semi", size)
         cells = _histogram(inside, keys, bits, pools)
         cells = join_measured(cells, unsettled.drop("size", "low", "high"), [*groups, "parent"], "inner", size)
@@ -114,13 +107,3 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], **fractions: float)
         below, above = F.col("picked")[2 * index], F.col("picked")[2 * index + 1]
         quantiles.append((below + (position - F.floor(position)) * (above - below)).alias(name))
     return values_at_ranks(values, keys, neighbours).select(*keys, "population", *quantiles)
-
-
-def column_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """Each column's exact first and third quartile; both None if it has no finite value."""
-    require_numeric(df, columns)
-    quartiles: dict[str, Quartiles] = dict.fromkeys(columns, (None, None))
-    if quartiles:
-        found = exact_quantiles(stack_values(df, list(quartiles), "double"), ["column_name"], q1=0.25, q3=0.75)
-        quartiles.update({row["column_name"]: (row["q1"], row["q3"]) for row in found.collect()})
-    return quartiles

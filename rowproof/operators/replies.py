@@ -16,6 +16,7 @@ from rowproof.plans.metadata import DOCUMENT_SCHEMA
 from rowproof.plans.rules import CATEGORIES, SEVERITIES
 
 _NOT_JSON = "The body is not one strict JSON value."
+_NOT_A_LIST = "The body is not one strict JSON list."
 _RULE_TEXT_FIELDS = ("rule_id", "rule_type", "condition", "evaluation_metric", "recommended_action")
 _RULE_OBJECT_SCHEMA = (
     "struct<rule_id: string, rule_category: string, rule_type: string, target_columns: array<string>, "
@@ -28,8 +29,8 @@ def _first_unmet(requirements: Mapping[str, Column]) -> Column:
     return F.coalesce(*[F.when(~met.eqNullSafe(True), text) for text, met in requirements.items()])
 
 
-def _first_fault(value: Column, name: str, fault_of: Callable[[Column], Column]) -> Column:
-    """What is wrong with a member that should be a list, or else with the first of its faulty elements."""
+def _list_fault(value: Column, name: str, fault_of: Callable[[Column], Column]) -> Column:
+    """What is wrong with a member that should be a list, or else with one of its elements."""
     items = js.elements(member(value, name))
     faults = F.transform(items, fault_of)
     return F.coalesce(F.array_min(faults), F.when(items.isNull(), f"{name} must be a list."))
@@ -63,7 +64,7 @@ def _column_fault(entry: Column) -> Column:
         **_strings(entry, "column_name", "semantic_type"),
         "pii_category must be a string or null.": _string_or_null(member(entry, "pii_category")),
     }
-    return F.coalesce(_first_unmet(own), _first_fault(entry, "recommended_quality_rules", _recommendation_fault))
+    return F.coalesce(_first_unmet(own), _list_fault(entry, "recommended_quality_rules", _recommendation_fault))
 
 
 def _document_fault(document: Column) -> Column:
@@ -73,7 +74,7 @@ def _document_fault(document: Column) -> Column:
         **_strings(dataset, "dataset_name", "business_domain"),
         "contains_pii must be a boolean.": js.is_boolean(member(dataset, "contains_pii")),
     }
-    return F.coalesce(_first_unmet(own), _first_fault(document, "columns", _column_fault))
+    return F.coalesce(_first_unmet(own), _list_fault(document, "columns", _column_fault))
 
 
 def check_metadata_replies(replies: DataFrame) -> DataFrame:
@@ -119,6 +120,10 @@ def _rule_fault(rule: Column) -> Column:
     )
 
 
+def _id_if_valid(rule: Column, fault: Column) -> Column:
+    return F.when(fault.isNull(), member(rule, "rule_id").cast("string"))
+
+
 def with_rule_verdicts(replies: DataFrame) -> DataFrame:
     """Add ``verdicts``: for each element of a reply's rule list its ``rule_position``, ``status`` and ``reason``.
 
@@ -129,9 +134,7 @@ def with_rule_verdicts(replies: DataFrame) -> DataFrame:
     items, faults, ids = F.col("items"), F.col("faults"), F.col("ids")
     lists = replies.withColumn("items", js.elements(js.parse_strict(F.col("body"))))
     lists = lists.withColumn("faults", F.transform(items, _rule_fault))
-    lists = lists.withColumn(
-        "ids", F.zip_with(items, faults, lambda item, fault: F.when(fault.isNull(), member(item, "rule_id").cast("string")))
-    )
+    lists = lists.withColumn("ids", F.zip_with(items, faults, _id_if_valid))
 
     def verdict(position: Column, status: Column, reason: Column, body: Column, rule: Column) -> Column:
         fields = {"rule_position": position, "status": status, "reason": reason, "body": body, "rule": rule}
@@ -145,7 +148,7 @@ def with_rule_verdicts(replies: DataFrame) -> DataFrame:
         return verdict(index + 1, status, reason, F.when(reason.isNotNull(), F.to_json(item)), rule)
 
     no_rule = F.lit(None).cast(_RULE_OBJECT_SCHEMA)
-    no_list = verdict(F.lit(0), F.lit("unparsable"), F.lit("The body is not one strict JSON list."), F.col("body"), no_rule)
+    no_list = verdict(F.lit(0), F.lit("unparsable"), F.lit(_NOT_A_LIST), F.col("body"), no_rule)
     return lists.select(*replies.columns, F.coalesce(F.transform(items, judged), F.array(no_list)).alias("verdicts"))
 
 

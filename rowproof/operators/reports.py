@@ -170,7 +170,9 @@ def random_order(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *map(column, columns))
 
 
-def sampled_verdicts(df: DataFrame, rules: Sequence[Rule], row_id: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def sampled_verdicts(
+    df: DataFrame, rules: Sequence[Rule], row_id: str, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Each row rule's violation ratio on a random sample, with a verdict of 'pass', 'fail' or 'unsure'.
 
     The rules are evaluated on the sample only. Those marked 'unsure' still need the full audit.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from rowproof.functions import patterns
 from rowproof.functions.names import column
 from rowproof.functions.numbers import finite, ratio
 from rowproof.operators.audit import failure_counts, outlier_quartiles, violation_columns
-from rowproof.operators.quantiles import Quartiles
+from rowproof.operators.histograms import Quartiles
 from rowproof.operators.reshape import stack_values, text_columns, union_all
 from rowproof.operators.rows import SAMPLE_ROWS, sample_rows
 from rowproof.plans.rules import (
@@ -33,6 +34,8 @@ from rowproof.sources.tables import collect_at_most, small_table
 
 CASTABLE_SHARE = 0.8
 
+_REPORT_SCHEMA = "draft_id bigint, success boolean, failure_count bigint, error_text string"
+
 
 def trial_rows(df: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, fetched once, so that any number of trials on them costs no further scan."""
@@ -68,8 +71,9 @@ def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> d
     Errors are looked for from the cheapest place to the dearest: in the schema, on the ``sample`` of ``df``,
     and last on all rows. The rules that get that far share one pass, unless one of them raises there.
     """
-    bare = {rule: Rule("", rule.rule_type, rule.target_columns, rule.condition) for rule in rules}
-    checks = {same: replace(same, rule_id=f"trial_{n}") for n, same in enumerate(dict.fromkeys(bare.values()))}
+    # Drafts repeat one another and their ids cannot be trusted, so each distinct check runs once under a new id.
+    essence = attrgetter("rule_type", "target_columns", "condition")
+    checks = {same: Rule(f"trial_{n}", *same) for n, same in enumerate(dict.fromkeys(map(essence, rules)))}
     outcomes: dict[Rule, int | str] = dict(evaluation_faults(df, list(checks.values())))
 
     def remaining() -> list[Rule]:
@@ -83,7 +87,7 @@ def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> d
     quartiles = outlier_quartiles(df, remaining())
     outcomes.update(_screen(sample, remaining(), quartiles))
     outcomes.update(isolate_errors(remaining(), count))
-    return {rule: outcomes[checks[bare[rule]]] for rule in rules}
+    return {rule: outcomes[checks[essence(rule)]] for rule in rules}
 
 
 def _errors_on(sample: DataFrame, rules: Sequence[Rule]) -> list[str]:
@@ -116,7 +120,7 @@ def _report(df: DataFrame, drafts: Mapping[int, Rule], sample: DataFrame) -> Dat
         (draft_id, False, None, outcome) if isinstance(outcome, str) else (draft_id, True, outcome, None)
         for draft_id, outcome in zip(drafts, map(outcomes.get, drafts.values()))
     ]
-    return small_table(df.sparkSession, rows, "draft_id bigint, success boolean, failure_count bigint, error_text string")
+    return small_table(df.sparkSession, rows, _REPORT_SCHEMA)
 
 
 def audit_unchecked_rules(df: DataFrame, drafts: Mapping[int, Rule]) -> DataFrame:
@@ -160,8 +164,8 @@ def rule_applicability(datasets: Mapping[str, DataFrame], drafts: DataFrame) ->
     )
     targets = targets.dropna(subset=["column_name"])
     existing = sorted({name for df in datasets.values() for name in df.columns})
-    targeted = targets.where(F.col("column_name").isin(existing)).select("column_name").distinct()
-    targeted = {row["column_name"] for row in targeted.collect()}
+    found = targets.where(F.col("column_name").isin(existing)).select("column_name").distinct()
+    targeted = {row["column_name"] for row in found.collect()}
     kinds = union_all(
         _column_kinds(df, targeted).withColumn("dataset_name", F.lit(name)) for name, df in datasets.items()
     )

@@ -22,6 +22,7 @@ from rowproof.functions.numbers import is_finite_sql
 from rowproof.operators.checks import accepted_shapes
 from rowproof.operators.correlation import correlations
 from rowproof.operators.discovery import STRONG_CORRELATION
+from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.inference import (
     DETECTORS,
     MIN_CHARACTER_SUPPORT,
@@ -31,7 +32,6 @@ from rowproof.operators.inference import (
     name_tokens,
 )
 from rowproof.operators.profile import null_ratio, table_profile
-from rowproof.operators.quantiles import column_quartiles
 from rowproof.operators.reshape import columns_of_type, text_columns
 from rowproof.plans import rules
 from rowproof.plans.metadata import ColumnDescription, DatasetDescription, Recommendation
@@ -55,7 +55,7 @@ _FREE_FORMS = {
     "company": (r"\p{L}\p{M}0-9\s,.&-", "'’()/+!"),
     "job_title": (r"\p{L}\p{M}\x20.,/&()'-", "’+"),
 }
-_FIXED_FORMS = {detector.semantic_type: detector.pattern for detector in DETECTORS if not detector.hint}
+_FIXED_FORMS = {detector.semantic_type: detector.pattern for detector in DETECTORS if not detector.hints}
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _announced_type(name: str, inferred: str) -> str:
     if inferred not in ("text", "unknown"):
         return inferred
     tokens = name_tokens(name)
-    return next((d.semantic_type for d in DETECTORS if (d.hint or d.semantic_type) in tokens), inferred)
+    return next((d.semantic_type for d in DETECTORS if tokens.intersection(d.name_words)), inferred)
 
 
 def _pattern(semantic_type: str, common: str) -> str | None:
@@ -184,7 +184,8 @@ def _recommended_rules(metadata: DatasetDescription) -> Iterator[Rule]:
                 yield rules.format_consistency(_UNNUMBERED, name, [advice.expression], severity=advice.severity)
             elif advice.rule_type == rules.REGEX and advice.expression is not None:
                 category = rules.SEMANTIC if described.semantic_type in PII_OF_TYPE else rules.FORMATTING
-                yield rules.regex(_UNNUMBERED, name, advice.expression, severity=advice.severity, rule_category=category)
+                rule = rules.regex(_UNNUMBERED, name, advice.expression, severity=advice.severity)
+                yield replace(rule, rule_category=category)
 
 
 def _is_id(name: str) -> bool:
@@ -214,8 +215,11 @@ def _uniqueness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
 
 def _range_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
     tests = {name: f"IF({is_finite_sql(name)}, {sql_name(name)} >= 0, NULL)" for name in _measures(df)}
-    shares = _shares(df, tests)
-    return [rules.in_range(_UNNUMBERED, n, low=0) for n in tests if _reaches(shares[n], evidence.min_non_negative_share)]
+    return [
+        rules.in_range(_UNNUMBERED, name, low=0)
+        for name, share in _shares(df, tests).items()
+        if _reaches(share, evidence.min_non_negative_share)
+    ]
 
 
 def _order_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:

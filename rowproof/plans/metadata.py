@@ -83,7 +83,8 @@ class DatasetDescription:
     def to_document(self) -> dict[str, Any]:
         """As nested JSON in the form of ``DOCUMENT_SCHEMA``."""
         dataset = asdict(self)
-        return {"columns": dataset.pop("columns"), "dataset_metadata": dataset}
+        columns = dataset.pop("columns")
+        return {"dataset_metadata": dataset, "columns": columns}
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> DatasetDescription:

@@ -31,7 +31,7 @@ T = TypeVar("T")
 _QUARTILES = ("q1", "q3")
 _NUMERIC_TARGETS = {OUTLIER: 1, CORRELATION_CHECK: 2}
 # The SQLSTATE classes of errors that a condition causes: bad data, bad syntax or types, and raise_error.
-_CONDITION_ERROR = re.compile(r"(\[[A-Z_.0-9]+\] .*?) SQLSTATE: (?:22|42|P0)", re.DOTALL)
+_CONDITION_ERROR = re.compile(r"(\[[A-Z_.0-9]+\] (?:(?!SQLSTATE).)*) SQLSTATE: (?:22|42|P0)", re.DOTALL)
 # Errors that generated code lets through from Java without a SQLSTATE.
 _BARE_CONDITION_ERROR = re.compile(
     r"(java\.(?:util\.regex\.PatternSyntax|lang\.Arithmetic|lang\.NumberFormat|time\.DateTime)Exception: .*)"
@@ -106,7 +106,7 @@ def _statistics_fault(df: DataFrame, rule: Rule) -> str | None:
 def _plain_fault(df: DataFrame, rule: Rule) -> str | None:
     if rule.rule_type == UNIQUENESS:
         return target_fault(df, rule)
-    if rule.condition is None:
+    if not isinstance(rule.condition, str):
         return "There is no condition."
     return _statistics_fault(df, rule) if rule.rule_type in _NUMERIC_TARGETS else None
 
@@ -137,9 +137,9 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
     """Why a list cannot give an audit table: no rules, unusable ids, missing targets, broken conditions."""
     if not rules:
         return ["There are no rules."]
-    faults = ["A rule has no id."] if any(rule.rule_id is None for rule in rules) else []
     # Ids become column names, and Spark ignores the case of those.
-    ids = Counter(rule.rule_id.lower() for rule in rules if rule.rule_id is not None)
+    ids = Counter(rule.rule_id.lower() for rule in rules if isinstance(rule.rule_id, str))
+    faults = ["A rule has no text as its id."] if ids.total() < len(rules) else []
     faults += [f"{rule_id}: The id is repeated." for rule_id, count in ids.items() if count > 1]
     taken = {name.lower() for name in df.columns}
     unusable = evaluation_faults(df, rules)
@@ -151,14 +151,14 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
     return faults
 
 
-def _approval_fault(rule: Rule, text_columns: set[str]) -> str | None:
+def _approval_fault(rule: Rule, not_numeric: set[str]) -> str | None:
     if rule.rule_type not in CATEGORY_OF_TYPE:
         return f"Unknown rule type {rule.rule_type!r}."
     if rule.severity not in SEVERITIES:
         return f"Unknown severity {rule.severity!r}."
     if not isinstance(rule.threshold, (int, float)) or not 0 <= rule.threshold <= 1:
         return f"The threshold {rule.threshold!r} is not a number from 0 to 1."
-    if rule.rule_type == RANGE_CHECK and text_columns.intersection(rule.target_columns):
+    if rule.rule_type == RANGE_CHECK and not_numeric.intersection(rule.target_columns):
         return "A range rule needs numeric target columns."
     return None
 

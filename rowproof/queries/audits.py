@@ -11,7 +11,7 @@ from rowproof.concurrency import concurrently
 from rowproof.jobs import audit as audit_jobs
 from rowproof.jobs import incremental
 from rowproof.jobs.auto_audit import run_auto_audit
-from rowproof.jobs.retries import run_audit_with_retries
+from rowproof.jobs.retries import load_attempts, run_audit_with_retries
 from rowproof.operators import audit, trials
 from rowproof.operators.joins import salted_join
 from rowproof.operators.reshape import union_all
@@ -79,7 +79,7 @@ def threshold_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of five rules the order lines break, each line seen together with its order's date."""
     orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_orderdate")
-    lines = salted_join(read_table(spark, data_dir, "lineitem"), orders, ["l_orderkey"])
+    lines = salted_join(read_spread(spark, data_dir, "lineitem"), orders, ["l_orderkey"])
     summary = audit_jobs.run_audit(lines, None, ORDER_LINE_RULES, new_folder(spark, "audit")).summary
     return summary.select("rule_id", "total_rows", "failure_count", _violation_ratio(), "passed")
 
@@ -137,7 +137,7 @@ def audit_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit contacts and shipments, each with its first drafted rule list that runs; one row per attempt."""
 
     def attempts(name: str) -> DataFrame:
-        df, drafts = read_table(spark, data_dir, name), _drafts(spark, data_dir, name)
+        df, drafts = read_table(spark, data_dir, name), load_attempts(_drafts(spark, data_dir, name))
         return run_audit_with_retries(df, name, drafts, new_folder(spark, "audit"), order_by=df.columns[:1]).attempts
 
     reports = concurrently(spark, *[partial(attempts, name) for name in DRAFTED_DATASETS])
@@ -154,7 +154,8 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the contacts' price and dates real types, setting aside the rows in which one doesn't convert."""
     numbers, dates = {"price": "price_value"}, {"order_date": "order_day", "ship_date": "ship_day"}
-    tables = audit_jobs.run_typed_load(read_spread(spark, data_dir, "contacts"), numbers, dates, new_folder(spark, "typed"))
+    contacts = read_spread(spark, data_dir, "contacts")
+    tables = audit_jobs.run_typed_load(contacts, numbers, dates, new_folder(spark, "typed"))
     converted = union_all(tables).select("row_id", *numbers.values(), *dates.values(), "failed_columns")
     return converted.fillna("", ["failed_columns"])
 

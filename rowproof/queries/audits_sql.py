@@ -30,7 +30,8 @@ FROM ({failure_counts("contacts", FIRST_SUITE, FIRST_SUITE_KEYS)}) JOIN dq_rules
 FAILURE_SUMMARY = f"SELECT rule_id, rule_type, total_rows, failure_count FROM ({APPLY_DQ_RULES})"
 
 THRESHOLD_VERDICT = f"""
-SELECT rule_id, {_RATIO} AS violation_ratio, threshold, violation_ratio <= threshold AS passed, severity, recommended_action
+SELECT rule_id, {_RATIO} AS violation_ratio, threshold, violation_ratio <= threshold AS passed,
+       severity, recommended_action
 FROM ({failure_counts("contacts", SECOND_SUITE, SECOND_SUITE_KEYS)}) JOIN dq_rules USING (rule_id)"""
 
 VIOLATION_COLUMNS = f"""
@@ -63,7 +64,8 @@ _SHIPMENT_CORRELATIONS = union(
 APPLY_DQ_RULES_TYPED = f"""
 WITH measured AS (
     SELECT * FROM shipments, (
-        SELECT quantile_cont(weight_kg, 0.25) AS q1, quantile_cont(weight_kg, 0.75) AS q3 FROM shipments WHERE isfinite(weight_kg)
+        SELECT quantile_cont(weight_kg, 0.25) AS q1, quantile_cont(weight_kg, 0.75) AS q3
+        FROM shipments WHERE isfinite(weight_kg)
     )
 )
 SELECT rule_id, rule_type, total_rows, failure_count, {_RATIO} AS metric_value, metric_value <= threshold AS passed
@@ -127,7 +129,8 @@ def _as_date(name: str) -> str:
 
 
 TYPED_LOAD = rf"""
-SELECT row_id, CASE WHEN regexp_full_match(price, '[+-]?[0-9]{{1,15}}(\.[0-9]+)?') THEN price::DOUBLE END AS price_value,
+SELECT row_id,
+       CASE WHEN regexp_full_match(price, '[+-]?[0-9]{{1,15}}(\.[0-9]+)?') THEN price::DOUBLE END AS price_value,
        {_as_date("order_date")} AS order_day, {_as_date("ship_date")} AS ship_day,
        concat_ws(',', CASE WHEN price IS NOT NULL AND price_value IS NULL THEN 'price' END,
                       CASE WHEN order_date IS NOT NULL AND order_day IS NULL THEN 'order_date' END,

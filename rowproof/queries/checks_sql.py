@@ -21,7 +21,8 @@ from rowproof.queries.common_sql import (
 )
 
 CHECK_COMPLETENESS = f"""
-SELECT row_id, {flag(" AND ".join(f"{name} IS NOT NULL" for name in checks.REQUIRED_COLUMNS))} AS violation_completeness,
+SELECT row_id,
+       {flag(" AND ".join(f"{name} IS NOT NULL" for name in checks.REQUIRED_COLUMNS))} AS violation_completeness,
        concat_ws(',', {", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in checks.REQUIRED_COLUMNS)})
            AS missing_columns
 FROM contacts"""
@@ -57,7 +58,8 @@ SELECT row_id, price, (reason IS NOT NULL)::INTEGER AS violation_range, reason F
 )"""
 
 CHECK_CROSS_COLUMN = f"""
-SELECT shipment_id, order_date, ship_date, delivery_date, {flag("ship_date > order_date")} AS violation_ship_after_order,
+SELECT shipment_id, order_date, ship_date, delivery_date,
+       {flag("ship_date > order_date")} AS violation_ship_after_order,
        {flag("delivery_date >= ship_date")} AS violation_delivery_after_ship
 FROM shipments"""
 
@@ -88,7 +90,8 @@ SELECT shipment_id, product_code, product_group, expected_group,
 FROM shipments LEFT JOIN usual USING (product_code)"""
 
 JOINED_AUDIT = f"""
-SELECT shipment_id, contact_row_id, (contact_row_id IS NOT NULL AND row_id IS NULL)::INTEGER AS violation_unknown_contact,
+SELECT shipment_id, contact_row_id,
+       (contact_row_id IS NOT NULL AND row_id IS NULL)::INTEGER AS violation_unknown_contact,
        (row_id IS NOT NULL AND email IS NULL AND phone IS NULL)::INTEGER AS violation_unreachable,
        {flag("shipments.order_date >= loaded_at::DATE")} AS violation_order_before_load
 FROM shipments LEFT JOIN contacts ON row_id = contact_row_id"""
@@ -153,7 +156,8 @@ FROM usable LEFT JOIN fences USING (product_code) GROUP BY product_code, low_fen
 
 LEARNED_NUMERIC_RULE = f"""
 WITH marked AS (
-    SELECT shipment_id, freight, weight_kg AS w, distance_m::DOUBLE AS d, isfinite(freight) AND isfinite(w) AND isfinite(d) AS usable
+    SELECT shipment_id, freight, weight_kg AS w, distance_m::DOUBLE AS d,
+           isfinite(freight) AND isfinite(w) AND isfinite(d) AS usable
     FROM shipments
 ),
 moments AS (
@@ -171,11 +175,11 @@ SELECT *, {flag("abs(freight - expected_freight) <= 3 * sqrt(avg((freight - expe
     AS violation_relation
 FROM fitted"""
 
+_MONTH = "date_trunc('month', order_date)::DATE AS order_month"
+
 RULE_BACKTEST = f"""
 WITH cells AS (
-    SELECT * FROM (
-        {cells("shipments", checks.BACKTESTED_MEASURES, "DOUBLE", "date_trunc('month', order_date)::DATE AS order_month")}
-    ) WHERE order_month IS NOT NULL
+    SELECT * FROM ({cells("shipments", checks.BACKTESTED_MEASURES, "DOUBLE", _MONTH)}) WHERE order_month IS NOT NULL
 ),
 bounds AS (
     SELECT column_name, months.order_month, list(value ORDER BY value) AS earlier,

@@ -133,7 +133,8 @@ split_lines AS (
            list_transform(
                regexp_extract_all(',' || line, ',("(?:[^"\\]|\\.)*"|[^,]*)', 1),
                lambda field: nullif(
-                   CASE WHEN field LIKE '"%"' THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g') ELSE field END, ''
+                   CASE WHEN field LIKE '"%"' THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g')
+                        ELSE field END, ''
                )
            ) AS fields
     FROM raw_lines WHERE trim(line, ' ') <> ''
@@ -150,6 +151,7 @@ records AS (
     FROM files JOIN lines USING (file_id) WHERE list_contains(names, 'customer_id')
 ),
 file_columns AS (
-    SELECT file_id, dataset_name, generate_subscripts(header, 1)::INTEGER AS column_position, unnest(header) AS column_name
+    SELECT file_id, dataset_name, generate_subscripts(header, 1)::INTEGER AS column_position,
+           unnest(header) AS column_name
     FROM files
 )"""

@@ -108,7 +108,8 @@ def _replies(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
 
 def validate_metadata_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the model's metadata documents, and return each reply's status with its counts."""
-    documents, rejected = replies.run_metadata_load(_replies(spark, data_dir, "metadata"), new_folder(spark, "documents"))
+    bodies = _replies(spark, data_dir, "metadata")
+    documents, rejected = replies.run_metadata_load(bodies, new_folder(spark, "documents"))
     valid = documents.select("reply_id", F.lit("valid").alias("status"), *document_counts(F.col("columns")))
     return union_all([valid, rejected.select("reply_id", "status")])
 

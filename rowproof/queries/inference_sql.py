@@ -23,7 +23,9 @@ from rowproof.queries.common_sql import (
 )
 from rowproof.queries.tables import CONTACT_COLUMNS, MEASURES
 
-_TOKENS = "list_distinct(list_transform(regexp_extract_all(coalesce(column_name, ''), '[A-Za-z]+'), lambda t: lower(t)))"
+_WORDS = "regexp_extract_all(coalesce(column_name, ''), '[A-Za-z]+')"
+_TOKENS = f"list_distinct(list_transform({_WORDS}, lambda word: lower(word)))"
+_PERSONAL_WORDS = "['email', 'phone', 'mobile', 'tel', 'name', 'company', 'employer', 'job', 'occupation']"
 _DETECTORS = (
     ("email", EMAIL, None),
     ("date", DATE, None),
@@ -47,9 +49,11 @@ def _type_of(name: str) -> str:
     return f"""
     SELECT '{name}' AS column_name,
            CASE WHEN {is_id} THEN 'identifier' WHEN count({name}) = 0 THEN 'unknown'
-                {" ".join(f"WHEN {share} >= 0.8 THEN '{label}'" for label, share in shares)} ELSE 'text' END AS semantic_type,
+                {" ".join(f"WHEN {share} >= 0.8 THEN '{label}'" for label, share in shares)}
+                ELSE 'text' END AS semantic_type,
            count({name}) AS non_null_count,
-           CASE WHEN {is_id} THEN NULL {" ".join(f"WHEN {share} >= 0.8 THEN {share}" for _, share in shares)} END AS match_share
+           CASE WHEN {is_id} THEN NULL
+                {" ".join(f"WHEN {share} >= 0.8 THEN {share}" for _, share in shares)} END AS match_share
     FROM contacts"""
 
 
@@ -70,7 +74,8 @@ CLASSIFY_PII = union(
 
 COMMON_CHARACTERS = rf"""
 WITH texts AS (
-    SELECT column_name, value, list_distinct(regexp_extract_all(regexp_replace(value, '[0-9]', '0', 'g'), '(?s).')) AS characters
+    SELECT column_name, value,
+           list_distinct(regexp_extract_all(regexp_replace(value, '[0-9]', '0', 'g'), '(?s).')) AS characters
     FROM ({cells("contacts", inference.FREE_FORM_COLUMNS)}) WHERE value IS NOT NULL
 ),
 kept AS (
@@ -82,11 +87,13 @@ kept AS (
 sets AS (
     SELECT column_name, coalesce(list(symbol ORDER BY symbol) FILTER (WHERE symbol IS NOT NULL), []) AS symbols,
            count(*) FILTER (WHERE letter) > 3 AS widened
-    FROM (SELECT unnest({list(inference.FREE_FORM_COLUMNS)}) AS column_name) LEFT JOIN kept USING (column_name) GROUP BY 1
+    FROM (SELECT unnest({list(inference.FREE_FORM_COLUMNS)}) AS column_name)
+    LEFT JOIN kept USING (column_name) GROUP BY 1
 )
 SELECT column_name, list_contains(symbols, '0') AS allows_digits, widened AS allows_all_letters,
-       coalesce(array_to_string(list_filter(symbols, lambda c: c <> '0' AND NOT (widened AND regexp_matches(c, '\p{{L}}'))), ''), '')
-           AS other_characters,
+       coalesce(array_to_string(list_filter(
+           symbols, lambda c: c <> '0' AND NOT (widened AND regexp_matches(c, '\p{{L}}'))
+       ), ''), '') AS other_characters,
        count(*) FILTER (WHERE value = '' OR len(list_filter(
            characters, lambda c: NOT list_contains(symbols, c) AND NOT (widened AND regexp_matches(c, '\p{{L}}'))
        )) > 0) AS rejected_rows
@@ -97,14 +104,15 @@ WITH columns AS (SELECT *, {_TOKENS} AS tokens FROM catalog_columns),
 datasets AS (
     SELECT dataset_id, min(dataset_name) AS dataset_name, count(*) AS column_count,
            count(*) FILTER (
-               WHERE list_has_any(tokens, ['email', 'phone', 'mobile', 'tel', 'name', 'company', 'employer', 'job', 'occupation'])
+               WHERE list_has_any(tokens, {_PERSONAL_WORDS})
                OR len(list_filter(sample_values, lambda v: regexp_matches(v, '{EMBEDDED_EMAIL}'))) > 0
            ) AS pii_columns
     FROM columns GROUP BY 1
 ),
 winners AS (
     SELECT dataset_id, business_domain, count(*) AS votes
-    FROM (SELECT dataset_id, unnest(tokens) AS term FROM columns) JOIN (SELECT DISTINCT * FROM domain_terms) USING (term)
+    FROM (SELECT dataset_id, unnest(tokens) AS term FROM columns)
+    JOIN (SELECT DISTINCT * FROM domain_terms) USING (term)
     GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY votes DESC, business_domain) = 1
 )
 SELECT datasets.*, pii_columns > 0 AS contains_pii, coalesce(business_domain, 'unknown') AS business_domain,
@@ -163,7 +171,8 @@ WITH counted AS (
 minimal AS (
     SELECT *, list_filter({list(inference.KEY_CANDIDATES)},
                           lambda name, i: absent & (1 << ({len(inference.KEY_CANDIDATES)} - i)) = 0) AS names
-    FROM counted c WHERE NOT EXISTS (SELECT 1 FROM counted s WHERE s.absent <> c.absent AND s.absent & c.absent = c.absent)
+    FROM counted c
+    WHERE NOT EXISTS (SELECT 1 FROM counted s WHERE s.absent <> c.absent AND s.absent & c.absent = c.absent)
 )
 SELECT array_to_string(names, ',') AS target_columns, len(names)::INTEGER AS key_size, failure_count, violation_ratio
 FROM minimal"""
@@ -172,26 +181,26 @@ _DATES = ("order_date", "ship_date", "delivery_date")
 _IDS = ("shipment_id", "contact_row_id")
 _OTHERS = ("product_code", "product_group", "warehouse", "express", "destination", "tags")
 _RULE_EVIDENCE = union(
-    f"SELECT '{rule_type}' AS rule_type, '{targets}' AS target_columns, ({test}) AS holds"
+    f"SELECT '{rule_type}' AS rule_type, '{targets}' AS target_columns, (SELECT {test}) AS holds"
     for rule_type, targets, test in [
         *(
-            ("completeness", name, f"SELECT (count(*) - count({name})) / nullif(count(*), 0) <= 0.2 FROM shipments")
+            ("completeness", name, f"(count(*) - count({name})) / nullif(count(*), 0) <= 0.2 FROM shipments")
             for name in (*_IDS, *MEASURES, *_DATES, *_OTHERS)
         ),
         *(
-            ("uniqueness", name, f"SELECT {distinct_count('shipments', name)} / nullif(count(*), 0) >= 0.95 FROM shipments")
+            ("uniqueness", name, f"{distinct_count('shipments', name)} / nullif(count(*), 0) >= 0.95 FROM shipments")
             for name in _IDS
         ),
         *(
-            ("range_check", name, f"SELECT avg(({name} >= 0)::INT) >= 0.9 FROM shipments WHERE isfinite({name}::DOUBLE)")
+            ("range_check", name, f"avg(({name} >= 0)::INT) >= 0.9 FROM shipments WHERE isfinite({name}::DOUBLE)")
             for name in MEASURES
         ),
         *(
-            ("cross_column", f"{later},{earlier}", f"SELECT avg(({later} > {earlier})::INT) >= 0.9 FROM shipments")
+            ("cross_column", f"{later},{earlier}", f"avg(({later} > {earlier})::INT) >= 0.9 FROM shipments")
             for later, earlier in permutations(_DATES, 2)
         ),
         *(
-            ("correlation_check", f"{a},{b}", f"SELECT abs(r) >= 0.8 FROM ({pearson('shipments', a, b)})")
+            ("correlation_check", f"{a},{b}", f"abs(r) >= 0.8 FROM ({pearson('shipments', a, b)})")
             for a, b in combinations(MEASURES, 2)
         ),
     ]
@@ -199,7 +208,8 @@ _RULE_EVIDENCE = union(
 
 DERIVED_RULES = f"""
 SELECT rule_type, target_columns, printf('dq_%02d', row_number() OVER (ORDER BY target_columns, rule_type)) AS rule_id,
-       CASE WHEN rule_type IN ('completeness', 'uniqueness') THEN 'Basic Data Quality' ELSE 'Logical Checks' END AS rule_category,
+       CASE WHEN rule_type IN ('completeness', 'uniqueness') THEN 'Basic Data Quality'
+            ELSE 'Logical Checks' END AS rule_category,
        CASE WHEN rule_type = 'correlation_check' THEN 'correlation' ELSE 'violation_ratio' END AS evaluation_metric,
        0.05::DOUBLE AS threshold
 FROM ({_RULE_EVIDENCE}) WHERE holds"""

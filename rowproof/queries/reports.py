@@ -53,7 +53,9 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return every offending contact and rule, with what to do about it."""
     contacts, keys = read_spread(spark, data_dir, "contacts"), ["row_id", "source_id"]
     queue = queue_jobs.run_review_queue(contacts, suite(spark, data_dir), keys, new_folder(spark, "queue"))
-    return queue.select("row_id", "rule_id", "source_id", "severity", "recommended_action", "target_column", "target_value")
+    return queue.select(
+        "row_id", "rule_id", "source_id", "severity", "recommended_action", "target_column", "target_value"
+    )
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

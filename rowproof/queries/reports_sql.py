@@ -61,7 +61,8 @@ verdicts AS (
            violation_ratio <= threshold AS passed
     FROM ({failure_counts("days", FIRST_SUITE, FIRST_SUITE_KEYS, "load_day")}) JOIN dq_rules USING (rule_id)
 )
-SELECT *, NOT passed AND lag(passed, 1, false) OVER (PARTITION BY rule_id ORDER BY load_day) AS newly_failing FROM verdicts"""
+SELECT *, NOT passed AND lag(passed, 1, false) OVER (PARTITION BY rule_id ORDER BY load_day) AS newly_failing
+FROM verdicts"""
 
 RULE_OVERLAP = f"""
 SELECT a.rule_id AS rule_a, b.rule_id AS rule_b,
@@ -95,7 +96,8 @@ def _latest_review(condition: str) -> str:
 REVIEW_QUEUE_MERGE = f"""
 WITH {_VIOLATIONS},
 queue AS (
-    SELECT row_id, string_agg(rule_id, ',' ORDER BY rule_id) AS high_rules FROM violations WHERE severity = 'high' GROUP BY 1
+    SELECT row_id, string_agg(rule_id, ',' ORDER BY rule_id) AS high_rules
+    FROM violations WHERE severity = 'high' GROUP BY 1
 )
 SELECT row_id, high_rules, (SELECT count(*) FROM review_labels r WHERE r.row_id = queue.row_id) AS review_count,
        coalesce(decision, 'open') AS status, reviewed_at AS decided_at

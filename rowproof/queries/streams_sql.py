@@ -9,7 +9,8 @@ _EVENTS = "(SELECT DISTINCT * FROM contact_feed)"
 _FAILURES = "count(*) FILTER (WHERE list_contains(broken, rule_id))"
 
 STREAM_QUARANTINE = f"""
-SELECT event_id, source_id, customer_id, {ROUTE} AS route, {joined("broken")} AS violated_rules FROM ({judged(_EVENTS)})"""
+SELECT event_id, source_id, customer_id, {ROUTE} AS route, {joined("broken")} AS violated_rules
+FROM ({judged(_EVENTS)})"""
 
 STREAM_AUDIT_UPSERT = f"""
 SELECT customer_id, event_id, event_time, email, phone, {joined("broken")} AS violated_rules
@@ -36,15 +37,18 @@ FROM contact_feed GROUP BY 1"""
 
 STREAM_NULL_DRIFT = f"""
 WITH daily AS (
-    SELECT source_id, received_day, column_name, count(*) AS total_events, (count(*) - count(value)) / count(*) AS null_ratio
-    FROM ({cells(_EVENTS, streams.WATCHED_COLUMNS, keep="source_id, received_at::DATE AS received_day")}) GROUP BY 1, 2, 3
+    SELECT source_id, received_day, column_name, count(*) AS total_events,
+           (count(*) - count(value)) / count(*) AS null_ratio
+    FROM ({cells(_EVENTS, streams.WATCHED_COLUMNS, keep="source_id, received_at::DATE AS received_day")})
+    GROUP BY 1, 2, 3
 ),
 history AS (
     SELECT source_id, column_name, (count(*) - count(value)) / count(*) AS baseline_null_ratio
     FROM ({cells("contacts", streams.WATCHED_COLUMNS, keep="source_id")}) GROUP BY 1, 2
 )
 SELECT daily.*, baseline_null_ratio,
-       CASE WHEN baseline_null_ratio IS NOT NULL THEN null_ratio > 2 * baseline_null_ratio AND null_ratio > 0.05 END AS drifted
+       CASE WHEN baseline_null_ratio IS NOT NULL
+            THEN null_ratio > 2 * baseline_null_ratio AND null_ratio > 0.05 END AS drifted
 FROM daily LEFT JOIN history USING (source_id, column_name)"""
 
 STREAM_VIOLATION_BURSTS = f"""
@@ -66,7 +70,8 @@ marked AS (
     FROM files
 ),
 counted AS (
-    SELECT file_id, count(*) AS total, count(*) FILTER (WHERE len(broken) > 0) AS flagged FROM ({judged("records")}) GROUP BY 1
+    SELECT file_id, count(*) AS total, count(*) FILTER (WHERE len(broken) > 0) AS flagged
+    FROM ({judged("records")}) GROUP BY 1
 )
 SELECT source_id, count(*) AS uploads, count(*) FILTER (WHERE is_first AND accepted) AS accepted_files,
        count(*) FILTER (WHERE is_first AND NOT accepted) AS rejected_files,

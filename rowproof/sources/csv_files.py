@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rowproof.functions import csv_text
 from rowproof.functions.text import ascii_lower, base_name
 from rowproof.operators.joins import lookup
 from rowproof.sources.scratch import checkpoint, stage
+from rowproof.sources.tables import DEFAULT_BATCH_BYTES
 
 # A file up to this size is read by one task, which then has its header at hand. A larger one is split.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -121,19 +123,38 @@ class CsvFolder:
             csv_text.without_carriage_return(F.col("value")).alias("line"),
         )
         numbered = stage(numbered.where(csv_text.has_content(F.col("line"))), "csv-lines")
-        headers = checkpoint(
-            numbered.groupBy("file_id").agg(F.min_by("line", "place").alias("header_line"), F.min("place").alias("place"))
-        )
+        first = F.min_by("line", "place").alias("header_line"), F.min("place").alias("place")
+        headers = checkpoint(numbered.groupBy("file_id").agg(*first))
         data_lines = lookup(numbered, headers.select("file_id", "place"), ["file_id", "place"], "left_anti")
         files = small.unionByName(headers.drop("place"), allowMissingColumns=True)
         return CsvFiles(_described(files), data_lines.drop("place"))
 
 
+def stream_uploads(spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """The files that land in ``<path>/<sender>/`` as a stream of uploads, the subfolder being the ``source_id``.
+
+    ``file_path`` is the bare file name, so a file sent again into a dated subfolder counts as the same one.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    uri = F.col("_metadata.file_path")
+    below_root = F.substring_index(uri, f"/{quote(path.rstrip('/').rsplit('/', 1)[-1])}/", -1)
+    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
+        uri.alias("file_id"),
+        F.substring_index(below_root, "/", 1).alias("source_id"),
+        dataset_name_of(uri).alias("file_path"),
+        F.col("value").alias("body"),
+    )
+
+
 def dataset_name_of(file_id: Column) -> Column:
     """The plain file name in a URI."""
     return F.url_decode(F.replace(base_name(file_id), F.lit("+"), F.lit("%2B")))
 
 
 def _described(files: DataFrame) -> DataFrame:
-    header = csv_text.header_names(F.col("header_line"))
-    return files.select("file_id", dataset_name_of(F.col("file_id")).alias("dataset_name"), header.alias("header"), "body")
+    return files.select(
+        "file_id",
+        dataset_name_of(F.col("file_id")).alias("dataset_name"),
+        csv_text.header_names(F.col("header_line")).alias("header"),
+        "body",
+    )

@@ -31,6 +31,7 @@ def start_csv_arrivals(
 ) -> StreamingQuery:
     """Audit a stream of uploads (``file_id``, ``source_id``, ``file_path``, ``body``), each file only once.
 
+    The uploads can be rows of a table, or come from a landing folder through ``csv_files.stream_uploads``.
     Uploads with the same source, path and body are one file; ``SEEN_FILES`` remembers them by the body's SHA-256,
     so bodies are never shuffled to find repeats. Audited lines are appended to ``audit``, files without the
     ``key`` column to ``quarantine``, and ``totals`` keeps the counts per source.
@@ -39,7 +40,9 @@ def start_csv_arrivals(
 
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
         hashed = CsvFiles.from_uploads(batch).files.withColumn("body_hash", F.sha2("body", 256))
-        files = hashed.groupBy(*_IDENTITY).agg(F.min("file_id").alias("file_id"), F.bool_or(has_column(key)).alias("accepted"))
+        files = hashed.groupBy(*_IDENTITY).agg(
+            F.min("file_id").alias("file_id"), F.bool_or(has_column(key)).alias("accepted")
+        )
         if output.releases:
             files = files.join(SEEN_FILES.read(output), _IDENTITY, "left_anti")
         files = SEEN_FILES.add(output, release, files.select(*_IDENTITY, "file_id", "accepted"))

@@ -59,7 +59,7 @@ def start_running_summary(
         last_failure_at="max(IF({violated}, received_at, NULL))",
     )
     totals = totals.withColumn("passed", ratio("failure_count", "deliveries") <= _threshold(rules))
-    return start_totals(totals, output_dir, "summary", ["source_id", "rule_id"], ["deliveries"], settings)
+    return start_totals(totals, output_dir, "summary", ["source_id", "rule_id"], "deliveries", settings)
 
 
 def start_window_verdicts(
@@ -117,7 +117,7 @@ def start_daily_uniqueness(
     daily = marks.groupBy("received_day").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in sightings])
     daily = daily.withColumn("failure_count", F.col("distinct_events") - F.col("distinct_keys"))
     daily = daily.withColumn("passed", ratio("failure_count", "distinct_events") <= threshold)
-    return start_totals(daily, output_dir, "uniqueness", ["received_day"], ["deliveries"], settings)
+    return start_totals(daily, output_dir, "uniqueness", ["received_day"], "deliveries", settings)
 
 
 def _null_ratios(rows: DataFrame, by: Sequence[Column | str], columns: Sequence[str], ratio_name: str) -> DataFrame:
@@ -193,7 +193,9 @@ def start_violation_bursts(
 
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
         slots = batch.groupBy("source_id", slot).agg(
-            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("bad_events")
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("bad_events"),
         )
         stored = [output.current("runs")] if output.has("runs") else []
         runs = release.write("runs", _joined_runs(union_all([slots.drop("window"), *stored]), gap))

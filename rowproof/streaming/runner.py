@@ -84,12 +84,12 @@ def start(
 
 
 def start_totals(
-    totals: DataFrame, output_dir: str, table: str, keys: Sequence[str], growing: Sequence[str], settings: StreamSettings
+    totals: DataFrame, output_dir: str, table: str, keys: Sequence[str], growing: str, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep a streaming aggregate in a table. The ``growing`` counts tell a key's newer row from its older."""
+    """Keep a streaming aggregate in a table. The ``growing`` count tells a key's newer row from its older."""
 
     def upsert(output: OutputFolder, release: Release, changed: DataFrame) -> None:
-        output.upsert(release, table, changed, lambda rows: latest_per_key(rows, keys, growing))
+        output.upsert(release, table, changed, lambda rows: latest_per_key(rows, keys, [growing]))
 
     return start(totals, output_dir, upsert, settings, mode="update")
 

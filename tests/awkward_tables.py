@@ -25,7 +25,8 @@ AWKWARD_TEXT = [
     *(None, "", " ", "NULL", "NaN", "n/a", "???", "a\\b", 'say "hi"', "it's", "tab\there", "two\nlines", "\x0b"),
     *("a.b@c.example", "a.b@c.example\n", "A.B@C.EXAMPLE", "none@example.com", "NONE@example.com", "@"),
     *("100.555.0100x7", "100-555-0100X7", "(100) 555-0100", "000-000-0000", "+1 100 555 0100", "١٢٣", "x"),
-    *("Zoë", "Zoë", "李雷", "😀", "￿", "İ", "K", "12", "-5.00", "+0", "12d", " 12", "1e3", "12,50"),
+    *("Zoë", "Zoe\u0308", "李雷", "😀", "\uffff", "İ", "\u212a"),
+    *("12", "-5.00", "+0", "12d", " 12", "1e3", "12,50"),
     *("2025-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "1582-10-10", "2025-1-1", "2025-01-01 ", "9999-12-31"),
     "word " * 4000 + "reach 100-555-0100 or a.b@c.example",
 ]
@@ -37,7 +38,8 @@ AWKWARD_FILES = [
     "\n  \r\n",
     _HEADER,
     f"\n   \n{_HEADER}\r\n\r\nC1,Ann,,\"\",\"Ash, Elm\",\" \",NULL,NaN\r\n  \r\nC1,,,,,,,,,,,extra\r\n{_HEADER}",
-    'CUSTOMER_ID,email,Email,,id,Sales.Region (EU),Work Phone\nC2,a.b@c.example,other,x,1,"say \\"hi\\", ok",n/a\n,\n\t\n',
+    'CUSTOMER_ID,email,Email,,id,Sales.Region (EU),Work Phone\n'
+    'C2,a.b@c.example,other,x,1,"say \\"hi\\", ok",n/a\n,\n\t\n',
     "product_id,list price\n1,2\n1,3\n",
     "customer_id\n" + "C3\n" * 40,
 ]
@@ -93,7 +95,7 @@ def _csv_files(_: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _catalog(chance: random.Random, rows: list[dict]) -> list[dict]:
-    names = [None, "", "col_3", "Phone", "PHONE_phone", "Company Key", "customerID", "job2price", "Key"]
+    names = [None, "", "col_3", "Phone", "PHONE_phone", "Company Key", "customerID", "job2price", "\u212aey"]
     samples = [None, [], [None], [""], ["a"] * 4 + [None], *(chance.choices(AWKWARD_TEXT, k=5) for _ in range(20))]
     added = [
         {**chance.choice(rows), "column_name": chance.choice(names), "sample_values": sample, "dataset_name": None}
@@ -112,13 +114,11 @@ def _with_gaps(chance: random.Random, rows: list[dict]) -> list[dict]:
     """Repeats of some rows, with nulls anywhere but in the first column and awkward values for doubles."""
 
     def spoiled(value: object) -> object:
+        if chance.random() >= 0.3:
+            return value
         return chance.choice(AWKWARD_NUMBERS[:-1]) if isinstance(value, float) else None
 
-    added = [
-        {name: spoiled(value) if place and chance.random() < 0.3 else value for place, (name, value) in enumerate(row.items())}
-        for row in rows[:100]
-    ]
-    return rows + added
+    return rows + [row | {name: spoiled(row[name]) for name in list(row)[1:]} for row in rows[:100]]
 
 
 _ADDITIONS = {

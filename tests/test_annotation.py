@@ -19,8 +19,8 @@ DOCUMENT = {"dataset_metadata": {"dataset_name": "d", "contains_pii": True, "bus
 
 @pytest.fixture
 def catalog(spark):
-    rows = [(1, 1, "easy", "email", ["ada@mail.example", None]), (2, 2, "shy", "city", ["Oslo"]), (3, 3, "down", None, None)]
-    rows += [(number, 4, "wide", f"column_{number}", []) for number in range(10, 40)]
+    rows = [(1, 1, "easy", "email", ["ada@mail.example", None]), (2, 2, "shy", "city", ["Oslo"])]
+    rows += [(3, 3, "down", None, None), *[(number, 4, "wide", f"column_{number}", []) for number in range(10, 40)]]
     schema = "column_id bigint, dataset_id bigint, dataset_name string, column_name string, sample_values array<string>"
     return frame(spark, schema, *rows)
 
@@ -78,8 +78,8 @@ def test_the_daily_tokens_are_never_exceeded_and_the_rest_waits(spark, catalog,
     for _ in range(2):
         assert not all(row["complete"] for row in annotate_catalog(answerable, model, out, frugal).collect())
     output = OutputFolder(spark, out)
-    spent = [row["tokens"] for table in ("metadata_replies", "rule_replies") for row in output.appended(table).collect()]
-    assert 0 < sum(spent) <= 3000
+    replies = output.appended("metadata_replies").collect() + output.appended("rule_replies").collect()
+    assert 0 < sum(reply["tokens"] for reply in replies) <= 3000
     assert all(row["complete"] for row in annotate_catalog(answerable, model, out, FAST).collect())
 
 

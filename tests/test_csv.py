@@ -52,7 +52,8 @@ def test_written_fields_are_read_back_unchanged(spark, records):
 
 
 def test_the_dialect_is_that_of_sparks_reader(spark, tmp_path):
-    body = 'a,b,c\n1,,""\n\n3\n4,5,6,7\r\n" x ", y ,"p,q"\n"say \\"hi\\"",NULL,NaN\n' + "z" * 50_000 + ',"' + "w," * 50_000 + '"'
+    body = 'a,b,c\n1,,""\n\n3\n4,5,6,7\r\n" x ", y ,"p,q"\n"say \\"hi\\"",NULL,NaN\n'
+    body += "z" * 50_000 + ',"' + "w," * 50_000 + '"'
     native, name = read_csv(spark, _land(tmp_path, {"data.csv": body}) + "/data.csv")
     assert name == "data.csv"
     assert rows_of(_upload(spark, body).records(["a", "b", "c"]), "a", "b", "c") == rows_of(native)
@@ -122,7 +123,8 @@ def test_auto_audit_writes_each_files_rules_and_violating_lines(spark, tmp_path,
     ]
     output = OutputFolder(spark, out)
     assert (output.current("profile").count(), output.current("rules").count()) == (4, summary.count())
-    assert rows_of(output.current("violations"), "line", "rule_name") == [("1,n/a,", "completeness"), ("1,n/a,", "email")]
+    violations = rows_of(output.current("violations"), "line", "rule_name")
+    assert violations == [("1,n/a,", "completeness"), ("1,n/a,", "email")]
 
 
 def test_ragged_lines_are_quarantined_with_their_text(spark, out):

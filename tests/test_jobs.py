@@ -13,7 +13,7 @@ from rowproof.cli import FAILED, PASSED, REFUSED, main
 from rowproof.jobs import incremental, outliers, review_queue
 from rowproof.jobs.audit import run_typed_load
 from rowproof.jobs.incremental import Delivery
-from rowproof.jobs.retries import run_audit_with_retries
+from rowproof.jobs.retries import load_attempts, run_audit_with_retries
 from rowproof.sources import scratch
 from rowproof.sources.tables import collect_at_most
 from tests.support import frame, rows_of
@@ -95,18 +95,22 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, contacts_csv, tmp_pa
     (tmp_path / "bad.json").write_text(json.dumps([rules.completeness("r", ["fax"]).to_record()]))
     assert main(["audit", contacts_csv, str(tmp_path / "bad.json"), str(tmp_path / "d")]) == REFUSED
     assert "No such column: fax" in capsys.readouterr().err
+    drafts = [str(tmp_path / "bad.json"), published("b", "rules")]
+    assert main(["audit-drafts", contacts_csv, *drafts, str(tmp_path / "e")]) == FAILED
+    assert main(["audit-drafts", contacts_csv, drafts[0], str(tmp_path / "f")]) == REFUSED
 
 
 def _drafts(spark, *conditions: str | None):
     rows = [(n, "r", "expression", ["name"], text) for n, text in enumerate(conditions, start=1) if text]
     schema = "attempt int, rule_id string, rule_type string, target_columns array<string>, rule_condition string"
-    return frame(spark, schema, *rows)
+    return load_attempts(frame(spark, schema, *rows))
 
 
 def test_retries_record_each_error_and_publish_the_first_success(spark, people, out):
-    report = run_audit_with_retries(people, "people", _drafts(spark, "name RLIKE '['", None, "name <> 'Ann'", "false"), out)
+    drafts = _drafts(spark, "name RLIKE '['", None, "name <> 'Ann'", "false")
+    report = run_audit_with_retries(people, "people", drafts, out)
     attempts = report.attempts.orderBy("attempt").collect()
-    assert [(row["outcome"], row["flagged_rows"]) for row in attempts] == [("retry", None), ("retry", None), ("success", 2)]
+    assert [(row["outcome"], row["flagged_rows"]) for row in attempts] == [("retry", None)] * 2 + [("success", 2)]
     assert "PATTERN" in attempts[0]["error_text"] and attempts[1]["error_text"] == "There are no rules."
     assert report.failure is None and OutputFolder(spark, f"{out}/result").current("audit").count() == 4
 
@@ -153,7 +157,8 @@ def test_a_failed_merge_leaves_the_table_readable_and_resumes(spark, out):
 def test_a_profile_resumes_without_reading_earlier_deliveries(spark, out):
     first, second = _deliveries(spark)
     incremental.extend_profile(OutputFolder(spark, out), [first], ["customer", "name"])
-    history = incremental.extend_profile(OutputFolder(spark, out), [_failing(first), second, second], ["customer", "name"])
+    offered = [_failing(first), second, second]
+    history = incremental.extend_profile(OutputFolder(spark, out), offered, ["customer", "name"])
     assert rows_of(history) == [
         ("first", "customer", 3, 1, 3, 3),
         ("first", "name", 3, 1, 3, 3),
@@ -182,7 +187,8 @@ def test_reviews_merge_once_in_any_order_and_survive_reopening(spark, people, ou
 
 
 def test_a_learned_relation_is_published_as_a_rule_that_runs(spark, out):
-    df = spark.range(200).selectExpr("id AS a", "id * id % 17 AS b", "2 + 3 * a - b + IF(id = 50, 40, id % 2 / 10) AS y")
+    df = spark.range(200).selectExpr("id AS a", "id * id % 17 AS b")
+    df = df.withColumn("y", F.expr("2 + 3 * a - b + IF(a = 50, 40, a % 2 / 10)"))
     relation = outliers.run_learn_relation(df, "y", ["a", "b"], "relation", out)
     assert relation.slopes == pytest.approx({"a": 3, "b": -1}, abs=0.1)
     learned = [Rule.from_record(record) for record in OutputFolder(spark, out).latest().read_json("rules")]

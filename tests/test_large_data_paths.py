@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 import random
-from itertools import combinations
+from itertools import combinations, zip_longest
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rowproof.operators import joins, quantiles
+from rowproof.operators import histograms, joins, quantiles
 from rowproof.operators.clipping import outlier_clipping
 from rowproof.operators.components import connected_components
 from rowproof.operators.keys import discover_keys, estimated_counts
@@ -41,6 +40,12 @@ def _distributions() -> dict[str, list[float]]:
     }
 
 
+def _quantile(values: list[float], fraction: float) -> float:
+    position = fraction * (len(values) - 1)
+    below, above = sorted(values)[math.floor(position)], sorted(values)[math.ceil(position)]
+    return below + position % 1 * (above - below)
+
+
 @pytest.mark.parametrize("small_cell_rows", [0, quantiles.SMALL_CELL_ROWS])
 def test_quantiles_are_exact_at_every_level(spark, monkeypatch, no_broadcasts, small_cell_rows):
     monkeypatch.setattr(quantiles, "SMALL_CELL_ROWS", small_cell_rows)
@@ -51,8 +56,18 @@ def test_quantiles_are_exact_at_every_level(spark, monkeypatch, no_broadcasts, s
     expected = {name: [sorted(v)[0], sorted(v)[math.ceil(len(v) / 3) - 1], max(v)] for name, v in groups.items()}
     assert dict(picked.select("name", "picked").collect()) == expected
     quartiles = quantiles.exact_quantiles(df, ["name"], q1=0.25, q3=0.75)
-    interpolated = [(name, len(v), *np.quantile(v, [0.25, 0.75]).tolist()) for name, v in groups.items()]
-    assert_same_rows(rows_of(quartiles), interpolated)
+    assert set(rows_of(quartiles)) == {(k, len(v), _quantile(v, 0.25), _quantile(v, 0.75)) for k, v in groups.items()}
+
+
+@pytest.mark.parametrize("parts", [2, histograms.PARTS_PER_CELL])
+def test_column_quantiles_are_exact_however_often_cells_are_opened(spark, monkeypatch, parts):
+    monkeypatch.setattr(histograms, "PARTS_PER_CELL", parts)
+    columns = _distributions() | {"nothing": [math.nan]}
+    df = frame(spark, ", ".join(f"{name} double" for name in columns), *zip_longest(*columns.values()))
+    found = histograms.column_quantiles(df, list(columns), (0, 0.25, 0.5, 1))
+    assert found.pop("nothing") == (None,) * 4
+    for name, values in found.items():
+        assert values == tuple(_quantile(columns[name], fraction) for fraction in (0, 0.25, 0.5, 1))
 
 
 def test_clipping_is_exact_where_cuts_fall_inside_cells(spark):

@@ -77,7 +77,8 @@ def test_held_out_labels_and_row_order_change_nothing_and_a_saved_model_scores_a
     spoiled = catalog.withColumn("label_type", F.expr("IF(fold = 0, 'spoiled', label_type)")).repartition(5)
     columns.train_semantic_types(spoiled).save(OutputFolder(spark, out))
     loaded, fresh = TokenClassifier.load(OutputFolder(spark, out)), columns.train_semantic_types(catalog)
-    assert rows_of(columns.predict_semantic_types(loaded, catalog)) == rows_of(columns.predict_semantic_types(fresh, catalog))
+    predictions = [rows_of(columns.predict_semantic_types(classifier, catalog)) for classifier in (loaded, fresh)]
+    assert predictions[0] == predictions[1]
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], (None, None)), (["only"], ("only", 1.0))])

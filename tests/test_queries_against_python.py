@@ -256,12 +256,13 @@ def test_unchecked_audit_agrees_with_running_each_rule_alone(spark, awkward_dir)
 def test_retries_stop_at_the_first_list_that_runs(spark, any_dir):
     contacts = read_table(spark, any_dir, "contacts")
     drafts = table_rows(any_dir, "draft_rules")
-    fourth = [d for d in drafts if (d["dataset_name"], d["attempt"]) == ("contacts", 4) and d["rule_type"] != "uniqueness"]
-    flagged = contacts.where(" OR ".join(f"NOT ({draft['rule_condition']})" for draft in fourth)).count()
+    fourth = [draft for draft in drafts if (draft["dataset_name"], draft["attempt"]) == ("contacts", 4)]
+    broken = [f"NOT ({draft['rule_condition']})" for draft in fourth if draft["rule_type"] != "uniqueness"]
+    counts = contacts.count(), contacts.where(" OR ".join(broken)).count()
     sizes = Counter((draft["dataset_name"], draft["attempt"]) for draft in drafts)
     outcomes = {"contacts": ["retry"] * 3 + ["success"], "shipments": ["retry"] * 4 + ["exhausted"]}
     expected = [
-        (name, attempt, sizes[name, attempt], outcome, *((contacts.count(), flagged) if outcome == "success" else (None, None)))
+        (name, attempt, sizes[name, attempt], outcome, *(counts if outcome == "success" else (None, None)))
         for name, found in outcomes.items()
         for attempt, outcome in enumerate(found, start=1)
     ]

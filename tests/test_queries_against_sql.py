@@ -40,9 +40,12 @@ WHOLLY_STATED = [
     if query.__module__ == module.__name__ and not name.startswith("_") and hasattr(statements, name.upper())
 ]
 PARTLY_STATED = [
-    pytest.param(inference.induce_regex, inference_sql.COMMON_CHARACTERS, True, id="induce_regex"),
-    pytest.param(inference.recommend_column_rules, inference_sql.COLUMN_RULE_SUPPORT, True, id="recommend_column_rules"),
-    pytest.param(inference.generate_rules, inference_sql.DERIVED_RULES, True, id="generate_rules"),
+    pytest.param(query, sql, True, id=query.__name__)
+    for query, sql in [
+        (inference.induce_regex, inference_sql.COMMON_CHARACTERS),
+        (inference.recommend_column_rules, inference_sql.COLUMN_RULE_SUPPORT),
+        (inference.generate_rules, inference_sql.DERIVED_RULES),
+    ]
 ]
 
 

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 ADVICE = {"rule_type": "regex", "expression": "^a", "severity": "low", "description": "Starts with a"}
 COLUMN = {"column_name": "a", "semantic_type": "text", "pii_category": None, "recommended_quality_rules": [ADVICE]}
-DOCUMENT = {"dataset_metadata": {"dataset_name": "d", "contains_pii": False, "business_domain": "x"}, "columns": [COLUMN]}
+DATASET = {"dataset_name": "d", "contains_pii": False, "business_domain": "x"}
+DOCUMENT = {"dataset_metadata": DATASET, "columns": [COLUMN]}
 RULE = Rule("dq_01", "regex", ("a", "b"), "a RLIKE '\\\\d'").to_record()
 
 _UNPARSABLE = object()
@@ -51,8 +52,8 @@ def _variations(value: object) -> Iterator[object]:
 
 def _bodies(value: object) -> list[str | None]:
     text = json.dumps(value)
-    wrapped = [f" \n{text}\t", f"{text} done", f"Here: {text}", text * 2, f"{text},1", f"{text}]", f"```json\n{text}\n```"]
-    damaged = [None, "", " ", text[:-1], repr(value), "NaN", "[NaN]", "[1,]", f"{text}//", "﻿" + text]
+    wrapped = [f" \n{text}\t", f"{text} done", f"Here: {text}", text * 2, f"{text},1", f"{text}]", f"```{text}```"]
+    damaged = [None, "", " ", text[:-1], repr(value), "NaN", "[NaN]", "[1,]", f"{text}//", "\ufeff" + text]
     return [text, *wrapped, *damaged, *map(json.dumps, _variations(value))]
 
 
@@ -113,7 +114,8 @@ def test_every_damaged_rule_list_gets_the_right_statuses(spark):
     bodies = _bodies([RULE, RULE, {**RULE, "rule_id": "DQ_01", "extra": 1}])
     expected = [(number, *outcome[:2]) for number, body in enumerate(bodies) for outcome in _rule_outcomes(body)]
     assert {status for *_, status in expected} == {"ok", "invalid", "duplicate", "unparsable"}
-    assert_same_rows(rows_of(check_rule_replies(_replies(spark, bodies)), "reply_id", "rule_position", "status"), expected)
+    checked = check_rule_replies(_replies(spark, bodies))
+    assert_same_rows(rows_of(checked, "reply_id", "rule_position", "status"), expected)
 
 
 def test_the_metadata_query_matches_python(spark, any_dir):

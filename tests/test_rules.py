@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowproof import Rule, RuleError, apply_dq_rules, rules
 from rowproof.functions import patterns
 from rowproof.functions.text import shape
-from rowproof.operators import checks, trials
+from rowproof.operators import checks, inference, outliers, trials
 from rowproof.plans.metadata import ColumnDescription, DatasetDescription, Recommendation
 from rowproof.plans.validation import isolate_errors
 from tests.support import frame, rows_of
@@ -41,7 +41,8 @@ def test_null_is_a_value_in_a_key(items):
 
 def test_a_ratio_equal_to_the_threshold_passes(items):
     applied = [rules.regex(name, "x", "a", threshold=limit) for name, limit in (("at", 0.2), ("below", 0.19))]
-    assert rows_of(apply_dq_rules(items, None, applied).summary, "rule_id", "passed") == [("at", True), ("below", False)]
+    summary = apply_dq_rules(items, None, applied).summary
+    assert rows_of(summary, "rule_id", "passed") == [("at", True), ("below", False)]
 
 
 def test_a_constant_column_has_no_correlation_and_no_verdict(items):
@@ -64,8 +65,8 @@ def test_each_outlier_rule_gets_its_own_quartiles(spark):
 def test_awkward_column_names_and_ids_are_quoted(spark):
     names = ["list price", "Sales.Region", "tick`s", "select", "it's"]
     df = frame(spark, "a string, b string, c string, d string, e string", ("1", None, "x", "y", "z")).toDF(*names)
-    applied = [rules.completeness("no. {1}", names), rules.regex("it's", "tick`s", r"^\d'"), rules.uniqueness("k", names)]
-    assert _failures(df, *applied) == {"no. {1}": 1, "it's": 1, "k": 0}
+    applied = [rules.completeness("no. {1}", names), rules.regex("it's", "tick`s", r"^\d'")]
+    assert _failures(df, *applied, rules.uniqueness("k", names)) == {"no. {1}": 1, "it's": 1, "k": 0}
 
 
 def test_metadata_supplies_a_missing_pattern(items):
@@ -131,6 +132,32 @@ def test_text_needs_a_cast_for_a_range_and_never_raises(spark):
     }
 
 
+@pytest.mark.parametrize(("method", "k"), [("iqr", None), ("zscore", 2)])
+def test_text_needs_a_cast_for_outliers_too(spark, method, k):
+    df = frame(spark, "price string", *[(text,) for text in (*"123456789", "500", "free", None)])
+    with pytest.raises(TypeError):
+        outliers.check_outlier(df, "price", method)
+    flagged = outliers.check_outlier(df, "price", method, k, cast=True).where("violation_outlier = 1")
+    assert rows_of(flagged) == [("500", 1), ("free", 1)]
+
+
+def test_types_are_inferred_from_names_values_and_declarations(spark):
+    # A made-up record.
+    record = {"orderKey": "7", "Mobile No": "100-555-0100", "fax": "100-555-0100", "employer": "A & Co", "size": "1.5"}
+    df = frame(spark, ", ".join(f"`{name}` string" for name in record), tuple(record.values()))
+    df = df.withColumns({"born": F.current_date(), "blank": F.lit(None).cast("string")})
+    found = inference.infer_semantic_types(df, overrides={"size": "code"})
+    assert dict(rows_of(found, "column_name", "semantic_type")) == {
+        "orderKey": "identifier",
+        "Mobile No": "phone",
+        "fax": "text",
+        "employer": "company",
+        "size": "code",
+        "born": "date",
+        "blank": "unknown",
+    }
+
+
 @pytest.mark.parametrize("condition", ["id + 1", F.col])
 def test_an_expression_must_be_boolean(items, condition):
     with pytest.raises(RuleError, match="not boolean"):

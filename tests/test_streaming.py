@@ -12,6 +12,7 @@ from rowproof import OutputFolder, RuleError, rules
 from rowproof.queries import streams_sql
 from rowproof.queries.streams import ORDER_KEY, WATCHED_COLUMNS
 from rowproof.queries.tables import CONTACT_COLUMNS, CONTACT_KEY, FEED_SCHEMA, UPLOAD_SCHEMA, suite
+from rowproof.sources.csv_files import stream_uploads
 from rowproof.sources.tables import read_stream, read_table
 from rowproof.streaming import arrivals, monitors, records
 from rowproof.streaming.runner import StreamSettings
@@ -80,7 +81,8 @@ def test_running_summary(replay, approved, awkward_dir, out):
 def test_window_verdicts(replay, approved, awkward_dir, out):
     output = replay("contact_feed", lambda events: monitors.start_window_verdicts(events, approved, out))
     assert_matches_sql(output.current("verdicts"), streams_sql.STREAM_WINDOW_VERDICTS, awkward_dir)
-    assert _set_aside(output) == _event_ids(awkward_dir, "event_time IS NULL OR received_at > event_time + INTERVAL 1 DAY")
+    too_late = "event_time IS NULL OR received_at > event_time + INTERVAL 1 DAY"
+    assert _set_aside(output) == _event_ids(awkward_dir, too_late)
 
 
 def test_daily_uniqueness(replay, awkward_dir, out):
@@ -131,6 +133,18 @@ def test_remembering_only_some_days_bounds_the_state(spark, tmp_path, out, job):
         assert rows_of(output.current("uniqueness"), "deliveries", "distinct_keys") == [(1, 1), (2, 1), (50, 50)]
 
 
+def test_files_landing_in_a_folder_are_audited_once(spark, tmp_path, out):
+    applied = [rules.completeness("filled", ["name"])]
+    days = {"mon": {"a.csv": "id,name\n1,\n2,Bo\n"}, "tue": {"a.csv": "id,name\n1,\n2,Bo\n", "b.csv": "sku\n9\n"}}
+    for day, files in days.items():
+        (tmp_path / "landing" / "north" / day).mkdir(parents=True)
+        for name, body in files.items():
+            (tmp_path / "landing" / "north" / day / name).write_text(body)
+        uploads = stream_uploads(spark, str(tmp_path / "landing"))
+        arrivals.start_csv_arrivals(uploads, ["id", "name"], "id", applied, out).awaitTermination()
+    assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 3, 1, 1, 2, 1)]
+
+
 def test_outlier_rules_are_refused_on_a_stream(spark, tmp_path, out):
     with pytest.raises(RuleError, match="stream"):
         records.start_quarantine(read_stream(spark, str(tmp_path), FEED_SCHEMA), [rules.outlier("o", "source_id")], out)
