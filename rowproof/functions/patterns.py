@@ -49,14 +49,12 @@ def holds_phone(value: Column) -> Column:
 
 
 def escaped(characters: Iterable[str]) -> str:
-    """The characters as regex literals that are safe both inside and outside a character class."""
+    """The characters as regex literals that are safe inside and outside a character class, and in SQL quotes."""
 
     def literal(character: str) -> str:
-        if character in string.punctuation:
-            return "\\" + character
-        if ord(character) <= 0x20 or ord(character) == 0x7F:
+        if character <= " " or character in "'\x7f":
             return rf"\x{ord(character):02X}"
-        return character
+        return "\\" + character if character in string.punctuation else character
 
     return "".join(map(literal, characters))
 

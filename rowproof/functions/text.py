@@ -21,7 +21,9 @@ def shape(value: Column) -> Column:
 
 def ascii_lower(value: Column) -> Column:
     """Lower-case A to Z only, so that no other character can turn into an ASCII letter."""
-    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    # Looking for a capital is several times cheaper than translating text that has none.
+    lowered = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(value.rlike("[A-Z]"), lowered).otherwise(value)
 
 
 def word_tokens(name: Column) -> Column:
@@ -42,7 +44,5 @@ def base_name(path: Column) -> Column:
 
 def phone_key(phone: Column) -> Column:
     """The last ten digits before any extension; null if there are fewer, or only zeros."""
-    digits = F.regexp_replace(phone, "(?s)[xX].*|[^0-9]", "")
-    last_digits = F.substring(digits, -_PHONE_KEY_DIGITS, _PHONE_KEY_DIGITS)
-    usable = rf"^(?!0+\z)[0-9]{{{_PHONE_KEY_DIGITS}}}\z"
-    return F.nullif(F.regexp_extract(last_digits, usable, 0), F.lit(""))
+    key = F.right(F.regexp_replace(phone, "(?s)[xX].*|[^0-9xX]+", ""), F.lit(_PHONE_KEY_DIGITS))
+    return F.when((F.length(key) == _PHONE_KEY_DIGITS) & (key != "0" * _PHONE_KEY_DIGITS), key)

@@ -37,7 +37,8 @@ class Delivery(NamedTuple):
 def monthly_deliveries(df: DataFrame, moment: str) -> list[Delivery]:
     """A table as one delivery per calendar month, in order, each named by the month's first day.
 
-    The rows are filed by month in one pass, so that a delivery reads its own rows only.
+    The rows are filed by month in one pass, so that a delivery reads its own rows only. A row without a
+    ``moment`` belongs to no delivery.
     """
     filed = stage(df.withColumn("_month", month_of(column(moment))), "deliveries", partition_by=["_month"])
     return [

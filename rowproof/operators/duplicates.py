@@ -20,10 +20,14 @@ PLACEHOLDER_EMAILS = ("none@example.com",)
 def duplicate_key_report(df: DataFrame, key: str, content: Sequence[str], row_id: str, moment: str) -> DataFrame:
     """One row per repeated key, null included: whether its rows are copies or conflict, and the first and last.
 
-    Copies collapse on the map side, and a hot key is spread over the tasks by its differing content.
+    A narrow pass over the keys' hashes first sets aside the rows that cannot be repeats. Of the others, copies
+    collapse on the map side, and a hot key is spread over the tasks by its differing content.
     """
+    hashed = df.withColumn("_hash", F.xxhash64(column(key)))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
     arrival = F.struct(column(moment).alias("moment"), column(row_id).alias("row_id"))
-    records = df.groupBy(*map(column, dict.fromkeys([key, *content]))).agg(
+    candidates = lookup(hashed, repeated, ["_hash"], "left_semi")
+    records = candidates.groupBy(*map(column, dict.fromkeys([key, *content]))).agg(
         F.count("*").alias("_copies"), F.min(arrival).alias("_first"), F.max(arrival).alias("_last")
     )
     keys = records.groupBy(column(key)).agg(

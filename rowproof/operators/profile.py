@@ -13,6 +13,7 @@ from rowproof.functions.numbers import finite, is_finite, ratio
 from rowproof.functions.text import shape
 from rowproof.operators.histograms import column_quantiles
 from rowproof.operators.reshape import pick, require_numeric, stack, stack_values, union_all, with_zero_counts
+from rowproof.sources.scratch import checkpoint
 from rowproof.sources.tables import small_table
 
 
@@ -177,3 +178,17 @@ def shape_profile(df: DataFrame, columns: Sequence[str], examples: bool = True)
         (F.col("row_count") / F.col("filled")).alias("shape_share"),
         *(["example_value"] if examples else []),
     )
+
+
+def find_placeholders(df: DataFrame, columns: Sequence[str], factor: int = 20, min_rows: int = 10) -> DataFrame:
+    """Values that stand in for missing ones, such as 'n/a' or a dummy address, which no null count shows.
+
+    In a column that ought to be nearly unique, they are the values that occur at least ``min_rows`` times and
+    at least ``factor`` times as often as the column's average value.
+    """
+    values = stack_values(df, columns, "string").where(F.col("value").isNotNull())
+    counts = checkpoint(values.groupBy("column_name", "value").agg(F.count("*").alias("row_count")))
+    totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("filled"), F.count("*").alias("distinct"))
+    repeated = counts.where(F.col("row_count") >= min_rows).join(F.broadcast(totals), "column_name")
+    suspects = repeated.where(F.col("row_count") >= factor * F.col("filled") / F.col("distinct"))
+    return suspects.select("column_name", "value", "row_count", ratio("row_count", "filled").alias("value_share"))

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from rowproof.functions import json_values as js
 from rowproof.functions.json_values import member
+from rowproof.operators.joins import lookup
+from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.metadata import DOCUMENT_SCHEMA
-from rowproof.plans.rules import CATEGORIES, SEVERITIES
+from rowproof.plans.rules import CATEGORIES, CORRELATION_CHECK, OUTLIER, RANGE_CHECK, SEVERITIES
 
 _NOT_JSON = "The body is not one strict JSON value."
 _NOT_A_LIST = "The body is not one strict JSON list."
+_NUMERIC_SEMANTIC_TYPES = ("integer", "number")
 _RULE_TEXT_FIELDS = ("rule_id", "rule_type", "condition", "evaluation_metric", "recommended_action")
 _RULE_OBJECT_SCHEMA = (
     "struct<rule_id: string, rule_category: string, rule_type: string, target_columns: array<string>, "
@@ -158,3 +161,31 @@ def check_rule_replies(replies: DataFrame) -> DataFrame:
     # The outer form keeps Spark from evaluating all the checks a second time, just to skip empty lists early.
     verdicts = with_rule_verdicts(replies).select(*kept, F.inline_outer("verdicts"))
     return verdicts.where(F.col("status").isNotNull())
+
+
+def check_rules_against_metadata(rules: DataFrame, documents: DataFrame) -> DataFrame:
+    """Whether a model's rules fit the metadata it wrote for the same ``dataset_name``, without reading the data.
+
+    The inputs are the tables that ``jobs.replies`` publishes; a dataset's latest document counts. Per rule and
+    distinct target, ``status`` is 'no_metadata', 'unknown_column' (an invented one), 'not_numeric' (a numeric
+    rule on another type) or 'ok'.
+    """
+    latest = latest_per_key(
+        documents.select("dataset_name", "replied_at", "reply_id", "columns.column_name", "columns.semantic_type"),
+        ["dataset_name"],
+        ["replied_at", "reply_id"],
+    )
+    described = latest.selectExpr("dataset_name", "column_name AS names", "semantic_type AS types")
+    targets = lookup(rules, described, ["dataset_name"]).select(
+        "*", F.explode(F.array_distinct("target_columns")).alias("column_name")
+    )
+    place = F.array_position("names", F.col("column_name")).cast("int")
+    targets = targets.withColumn("semantic_type", F.get("types", place - 1))
+    needs_number = F.col("rule_type").isin(RANGE_CHECK, OUTLIER, CORRELATION_CHECK)
+    status = (
+        F.when(F.col("names").isNull(), "no_metadata")
+        .when(F.col("semantic_type").isNull(), "unknown_column")
+        .when(needs_number & ~F.col("semantic_type").isin(*_NUMERIC_SEMANTIC_TYPES), "not_numeric")
+        .otherwise("ok")
+    )
+    return targets.select("reply_id", "rule_id", "rule_type", "column_name", "semantic_type", status.alias("status"))

@@ -32,6 +32,8 @@ from rowproof.sources.tables import small_table
 _ALL = "all"
 # How many standard errors a sampled ratio must be from the threshold to settle a verdict.
 _SURE_SIGMAS = 3
+# The standard deviation of a normal distribution, in units of its median absolute deviation.
+_DEVIATIONS_PER_MAD = 1.4826
 
 
 def violations(audited: DataFrame, rules: Sequence[Rule], keep: Sequence[str] = ()) -> DataFrame:
@@ -127,6 +129,25 @@ def daily_verdicts(audited: DataFrame, rules: Sequence[Rule], moment: str) -> Da
     )
 
 
+def calibrate_thresholds(audited: DataFrame, rules: Sequence[Rule], moment: str, sigmas: float = 3.0) -> DataFrame:
+    """Per row rule, a threshold that fits its own history, and how many days fail under the old and the new.
+
+    The suggestion is the median daily violation ratio plus ``sigmas`` robust standard deviations, so that past
+    incidents don't raise it. The windows hold one row per day.
+    """
+    daily = row_rule_counts(audited.withColumn("_day", column(moment).cast("date")), rules, ["_day"])
+    thresholds = rules_as_table(audited.sparkSession, rules).select("rule_id", "threshold")
+    share, same_rule = F.col("failure_count") / F.col("total_rows"), Window.partitionBy("rule_id")
+    days = daily.join(F.broadcast(thresholds), "rule_id").withColumn("usual_ratio", F.median(share).over(same_rule))
+    spread = _DEVIATIONS_PER_MAD * F.median(F.abs(share - F.col("usual_ratio"))).over(same_rule)
+    days = days.withColumn("suggested_threshold", F.least(F.col("usual_ratio") + sigmas * spread, F.lit(1.0)))
+    return days.groupBy("rule_id", "threshold", "usual_ratio", "suggested_threshold").agg(
+        F.count("*").alias("days"),
+        F.count_if(share > F.col("threshold")).alias("days_failing"),
+        F.count_if(share > F.col("suggested_threshold")).alias("days_failing_suggested"),
+    )
+
+
 def rule_overlap(audited: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """How often each two row rules flag the same rows. ``redundant`` means that one implies the other.
 

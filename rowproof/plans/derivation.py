@@ -48,12 +48,12 @@ _ACTIONS = {
 }
 
 # For the free-form kinds of value: the characters that are always allowed, as the inside of a character
-# class, and those that are added when they turn out to be common in the column.
+# class, and those that are added when they turn out to be common in the column. \x27 is the apostrophe.
 _FREE_FORMS = {
     "phone": (r"0-9\s+().x-", "/#"),
-    "name": (r"\p{L}\p{M}\x20.,'-", "’()"),
+    "name": (r"\p{L}\p{M} .,\x27-", "’()"),
     "company": (r"\p{L}\p{M}0-9\s,.&-", "'’()/+!"),
-    "job_title": (r"\p{L}\p{M}\x20.,/&()'-", "’+"),
+    "job_title": (r"\p{L}\p{M} .,/&()\x27-", "’+"),
 }
 _FIXED_FORMS = {detector.semantic_type: detector.pattern for detector in DETECTORS if not detector.hints}
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowproof.concurrency import concurrently
 from rowproof.jobs import auto_audit, replies
 from rowproof.operators import catalog, discovery, inference, keys
-from rowproof.operators.replies import document_counts
+from rowproof.operators.replies import check_rules_against_metadata, document_counts
 from rowproof.operators.reshape import union_all
 from rowproof.plans.metadata import COLUMNS_SCHEMA
 from rowproof.plans.rules import rules_as_table
@@ -128,3 +129,13 @@ def load_rule_replies(spark: SparkSession, data_dir: str) -> DataFrame:
         "severity",
     )
     return union_all([accepted, rejected.select("reply_id", "rule_position", "status")])
+
+
+def check_reply_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted rule's columns exist in the model's own metadata, with a type that suits it."""
+    (documents, _), (rules, _) = concurrently(
+        spark,
+        lambda: replies.run_metadata_load(_replies(spark, data_dir, "metadata"), new_folder(spark, "documents")),
+        lambda: replies.run_rule_load(_replies(spark, data_dir, "rules"), new_folder(spark, "rules")),
+    )
+    return check_rules_against_metadata(rules, documents)

@@ -16,6 +16,7 @@ WAREHOUSE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "event
 FORMATTED_COLUMNS = ("customer_id", "phone", "price", "order_date", "ship_date")
 DRIFTING_COLUMNS = ("customer_id", "email", "phone", "job", "price", "order_date", "ship_date")
 KEY_COLUMNS = ("customer_id", "email", "phone")
+IDENTIFYING_COLUMNS = (*KEY_COLUMNS, "full_name")
 GROWING_COLUMNS = (*KEY_COLUMNS, "company")
 
 
@@ -84,6 +85,11 @@ def shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.shape_profile(read_spread(spark, data_dir, "contacts"), FORMATTED_COLUMNS)
 
 
+def find_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dummy ids, names, emails and phones that hide missing values."""
+    return profile.find_placeholders(read_spread(spark, data_dir, "contacts"), IDENTIFYING_COLUMNS)
+
+
 def profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which senders deliver which contact columns incompletely."""
     return profile.profile_by(read_spread(spark, data_dir, "contacts"), "source_id", CONTACT_COLUMNS)

@@ -99,6 +99,12 @@ SELECT column_name, {shape("value")} AS shape, count(*) AS row_count,
        count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS shape_share, min(value) AS example_value
 FROM ({cells("contacts", profiling.FORMATTED_COLUMNS)}) WHERE value IS NOT NULL GROUP BY 1, 2"""
 
+FIND_PLACEHOLDERS = f"""
+SELECT column_name, value, count(*) AS row_count, count(*) / sum(count(*)) OVER same_column AS value_share
+FROM ({cells("contacts", profiling.IDENTIFYING_COLUMNS)}) WHERE value IS NOT NULL GROUP BY 1, 2
+WINDOW same_column AS (PARTITION BY column_name)
+QUALIFY row_count >= 10 AND row_count >= 20 * avg(count(*)) OVER same_column"""
+
 PROFILE_BY_SOURCE = f"""
 WITH cells AS ({cells("contacts", CONTACT_COLUMNS, keep="source_id")}),
 overall AS (SELECT column_name, (count(*) - count(value)) / count(*) AS overall_null_ratio FROM cells GROUP BY 1),

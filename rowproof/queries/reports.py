@@ -32,6 +32,11 @@ def daily_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_verdicts(*audited_contacts(spark, data_dir), "loaded_at")
 
 
+def calibrate_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule, a threshold under which ordinary days pass and only incidents fail."""
+    return reports.calibrate_thresholds(*audited_contacts(spark, data_dir), "loaded_at")
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rules flag the same contacts, and which are redundant."""
     overlap = reports.rule_overlap(*audited_contacts(spark, data_dir))

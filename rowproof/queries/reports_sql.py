@@ -64,6 +64,21 @@ verdicts AS (
 SELECT *, NOT passed AND lag(passed, 1, false) OVER (PARTITION BY rule_id ORDER BY load_day) AS newly_failing
 FROM verdicts"""
 
+CALIBRATE_THRESHOLDS = f"""
+WITH days AS (SELECT *, loaded_at::DATE AS load_day FROM contacts),
+shares AS (
+    SELECT rule_id, failure_count / total_rows AS share FROM ({failure_counts("days", FIRST_SUITE, {}, "load_day")})
+),
+suggested AS (
+    SELECT rule_id, median(share) AS usual_ratio,
+           least(median(share) + 3 * (1.4826 * mad(share)), 1) AS suggested_threshold
+    FROM shares GROUP BY 1
+)
+SELECT rule_id, threshold, usual_ratio, suggested_threshold, count(*) AS days,
+       count(*) FILTER (WHERE share > threshold) AS days_failing,
+       count(*) FILTER (WHERE share > suggested_threshold) AS days_failing_suggested
+FROM shares JOIN suggested USING (rule_id) JOIN dq_rules USING (rule_id) GROUP BY 1, 2, 3, 4"""
+
 RULE_OVERLAP = f"""
 SELECT a.rule_id AS rule_a, b.rule_id AS rule_b,
        count(*) FILTER (WHERE list_contains(broken, a.rule_id)) AS rows_a,

@@ -130,6 +130,32 @@ def test_the_rule_query_matches_python(spark, any_dir):
     assert_same_rows(rows_of(inference.load_rule_replies(spark, any_dir)), expected)
 
 
+def test_the_consistency_query_matches_python(spark, any_dir):
+    replies = sorted(table_rows(any_dir, "model_replies"), key=lambda reply: (reply["replied_at"], reply["reply_id"]))
+    types = {
+        reply["dataset_name"]: {c["column_name"]: c["semantic_type"] for c in _parsed(reply["body"])["columns"][::-1]}
+        for reply in replies
+        if reply["stage"] == "metadata" and _metadata_outcome(reply["body"])[0] == "valid"
+    }
+
+    def judged(dataset: str, rule_type: str, target: str) -> tuple:
+        kind = types.get(dataset, {}).get(target)
+        if kind is None:
+            return None, "unknown_column" if dataset in types else "no_metadata"
+        is_numeric_rule = rule_type in ("range_check", "outlier", "correlation_check")
+        return kind, "not_numeric" if is_numeric_rule and kind not in ("integer", "number") else "ok"
+
+    expected = [
+        (reply["reply_id"], rule_id, rule_type, target, *judged(reply["dataset_name"], rule_type, target))
+        for reply in replies
+        if reply["stage"] == "rules"
+        for _, status, rule_id, rule_type, targets, *_ in _rule_outcomes(reply["body"])
+        if status == "ok"
+        for target in set(targets.split(","))
+    ]
+    assert_same_rows(rows_of(inference.check_reply_consistency(spark, any_dir)), expected)
+
+
 def test_valid_documents_are_stored_nested_and_others_with_a_reason(spark, out):
     run_metadata_load(_replies(spark, [json.dumps(DOCUMENT), "{}", "sorry"]), out)
     output = OutputFolder(spark, out)
