@@ -62,7 +62,7 @@ _FIXED_FORMS = {detector.semantic_type: detector.pattern for detector in DETECTO
 class Evidence:
     """How well the data must already follow a rule for the rule to be derived."""
 
-    min_type_share: float = 0.6
+    min_type_share: float = 0.5
     max_null_ratio: float = 0.2
     min_key_ratio: float = 0.95
     min_shape_share: float = 0.8
@@ -87,11 +87,10 @@ def _reaches(share: float | None, needed: float) -> bool:
 
 
 def _announced_type(name: str, inferred: str) -> str:
-    """A column too dirty to match its pattern is still what its name says, and needs the rule all the more."""
-    if inferred not in ("text", "unknown"):
-        return inferred
+    """What the name says, where the values say nothing or are too dirty to confirm personal data."""
     tokens = name_tokens(name)
-    return next((d.semantic_type for d in DETECTORS if tokens.intersection(d.name_words)), inferred)
+    announced = next((d.semantic_type for d in DETECTORS if tokens.intersection(d.name_words)), inferred)
+    return announced if inferred == "unknown" or (inferred == "text" and announced in PII_OF_TYPE) else inferred
 
 
 def _pattern(semantic_type: str, common: str) -> str | None:
@@ -129,7 +128,8 @@ def describe_dataset(
 
     ``profile`` is its ``table_profile``, if that exists already. ``lexicon`` maps words of column names to the
     business domains they vote for, and ``overrides`` fixes the semantic types of chosen columns. A column is
-    personal by its type, or because it is free text in which an email address or a phone number occurs.
+    personal by its type, or because it is free text in which an email address or a phone number occurs. The
+    first identifier is taken to be the table's key, and has to be filled and unique however dirty it is now.
     """
     texts = text_columns(df)
     counts, inferred = concurrently(
@@ -173,6 +173,7 @@ def describe_dataset(
 
 
 def _recommended_rules(metadata: DatasetDescription) -> Iterator[Rule]:
+    """The recommendations of the four types that ``describe_dataset`` makes. Others have no fixed meaning."""
     for described in metadata.columns:
         name = described.column_name
         for advice in described.recommended_quality_rules:

@@ -22,6 +22,7 @@ from rowproof.streaming.runner import (
     StreamSettings,
     cached,
     distinct_events,
+    first_per_day,
     start,
     start_totals,
     streamable,
@@ -29,8 +30,6 @@ from rowproof.streaming.runner import (
     with_expiry,
 )
 
-# A hot key's rows are thinned out in this many tasks before they meet in one.
-_KEY_SALTS = 32
 _DRIFT_FACTOR = 2
 _DRIFT_FLOOR = 0.05
 
@@ -106,12 +105,10 @@ def start_daily_uniqueness(
     Only distinct events that share a key are failures; a redelivery is none.
     """
     dated = with_expiry(events, settings)
-    day_and_key = ["expiry_day", *key]
-    salted = dated.withColumn("salt", F.pmod(F.xxhash64("event_id"), F.lit(_KEY_SALTS)))
     sightings = {
         "deliveries": dated,
-        "distinct_events": dated.dropDuplicates(["expiry_day", "event_id"]),
-        "distinct_keys": salted.dropDuplicates([*day_and_key, "salt"]).dropDuplicates(day_and_key),
+        "distinct_events": first_per_day(dated, ["event_id"], settings),
+        "distinct_keys": first_per_day(dated, key, settings),
     }
     marks = union_all(rows.select(_received_day(), F.lit(name).alias("kind")) for name, rows in sightings.items())
     daily = marks.groupBy("received_day").agg(*[F.count_if(F.col("kind") == name).alias(name) for name in sightings])

@@ -25,10 +25,14 @@ class StreamSettings:
     ``remember_days`` bounds the state: events are forgotten, and no longer accepted, once their day of
     ``received_at`` is that many days behind the newest. Set it only if the source delivers roughly in order of
     ``received_at``. Without it every id is remembered, and any order gives the same result.
+
+    ``salts`` guards against a flood of copies of one event or key, at the price of a second state store. Where
+    no such flood is possible, 1 halves the state. It cannot be changed from or to 1 once a stream has started.
     """
 
     interval: str | None = None
     remember_days: int | None = None
+    salts: int = 64
 
 
 def streamable(events: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
@@ -40,14 +44,27 @@ def streamable(events: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
 
 
 def with_expiry(events: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Add ``expiry_day``. State whose key includes it is dropped as ``remember_days`` says."""
+    """Add ``expiry_day``, the day of ``received_at``, by which ``first_per_day`` groups and forgets its state."""
     dated = events.withColumn("expiry_day", F.col("received_at").cast("date").cast("timestamp"))
     return dated.withWatermark("expiry_day", f"{settings.remember_days} days") if settings.remember_days else dated
 
 
+def first_per_day(dated: DataFrame, key: Sequence[str], settings: StreamSettings) -> DataFrame:
+    """One row for each key and ``expiry_day``.
+
+    Spark's streaming de-duplication has no map-side step, so all rows of a hot key would meet in one task. They
+    are therefore thinned out first, in as many tasks as there are ``salts``.
+    """
+    day_and_key = ["expiry_day", *key]
+    if settings.salts > 1:
+        salted = dated.withColumn("_salt", F.spark_partition_id() % settings.salts)
+        dated = salted.dropDuplicates([*day_and_key, "_salt"]).drop("_salt")
+    return dated.dropDuplicates(day_and_key)
+
+
 def distinct_events(events: DataFrame, settings: StreamSettings) -> DataFrame:
     """Each ``event_id`` once. Rows that share one are copies, so it doesn't matter which is kept."""
-    return with_expiry(events, settings).dropDuplicates(["event_id", "expiry_day"]).drop("expiry_day")
+    return first_per_day(with_expiry(events, settings), ["event_id"], settings).drop("expiry_day")
 
 
 @contextmanager

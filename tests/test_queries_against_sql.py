@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -49,6 +50,24 @@ PARTLY_STATED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons a few at a time, as each is many tiny jobs that leave most cores idle."""
+
+    def compare(query, sql, subset, folder):
+        assert_matches_sql(query(spark, folder), sql, folder, subset)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        started = {}
+        for item in selected:
+            query, sql, subset, tables = map(item.callspec.params.get, ("query", "sql", "subset", "tables"))
+            started[query, tables] = pool.submit(compare, query, sql, subset, request.getfixturevalue(tables))
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql", "subset"), WHOLLY_STATED + PARTLY_STATED)
-def test_query_matches_its_sql(spark, any_dir, query, sql, subset):
-    assert_matches_sql(query(spark, any_dir), sql, any_dir, subset)
+def test_query_matches_its_sql(comparisons, query, sql, subset, tables):
+    comparisons[query, tables].result()

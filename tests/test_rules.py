@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rowproof import Rule, RuleError, apply_dq_rules, rules
+from rowproof import Rule, RuleError, apply_dq_rules, describe_dataset, rules
 from rowproof.functions import patterns
 from rowproof.functions.text import shape
 from rowproof.operators import checks, inference, outliers, trials
@@ -158,6 +158,16 @@ def test_types_are_inferred_from_names_values_and_declarations(spark):
     }
 
 
+def test_a_name_alone_marks_personal_data_but_gives_text_no_other_type(spark):
+    df = frame(spark, "invoice_number string, phone string, due_date string", ("INV-1", "n/a", None))
+    described = describe_dataset(df, "invoices").columns
+    assert [(c.semantic_type, c.pii_category) for c in described] == [
+        ("text", None),
+        ("phone", "direct_identifier"),
+        ("date", None),
+    ]
+
+
 @pytest.mark.parametrize("condition", ["id + 1", F.col])
 def test_an_expression_must_be_boolean(items, condition):
     with pytest.raises(RuleError, match="not boolean"):

@@ -133,6 +133,19 @@ def test_remembering_only_some_days_bounds_the_state(spark, tmp_path, out, job):
         assert rows_of(output.current("uniqueness"), "deliveries", "distinct_keys") == [(1, 1), (2, 1), (50, 50)]
 
 
+@pytest.mark.parametrize(("salts", "most_in_one_store"), [(1, 4000), (64, 8)])
+def test_a_flood_of_copies_is_thinned_out_before_it_meets_in_one_task(spark, tmp_path, out, salts, most_in_one_store):
+    copies = spark.range(4000, numPartitions=8).selectExpr("1L AS event_id", "TIMESTAMP_NTZ '2025-07-01' received_at")
+    copies.write.parquet(str(tmp_path / "inbox"))
+    events = read_stream(spark, str(tmp_path / "inbox"), copies.schema)
+    applied = [rules.completeness("filled", ["event_id"])]
+    query = records.start_quarantine(events, applied, out, StreamSettings(salts=salts))
+    query.awaitTermination()
+    last_store = query.lastProgress["stateOperators"][0]
+    assert last_store["numRowsUpdated"] == OutputFolder(spark, out).appended("published").count() == 1
+    assert last_store["customMetrics"]["numDroppedDuplicateRows"] < most_in_one_store
+
+
 def test_files_landing_in_a_folder_are_audited_once(spark, tmp_path, out):
     applied = [rules.completeness("filled", ["name"])]
     days = {"mon": {"a.csv": "id,name\n1,\n2,Bo\n"}, "tue": {"a.csv": "id,name\n1,\n2,Bo\n", "b.csv": "sku\n9\n"}}
