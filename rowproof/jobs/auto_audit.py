@@ -14,7 +14,7 @@ from rowproof.operators.profile import table_profile
 from rowproof.operators.trials import require_runnable
 from rowproof.plans.derivation import describe_dataset, generate_rules
 from rowproof.plans.metadata import DatasetDescription
-from rowproof.plans.rules import Rule, row_rules
+from rowproof.plans.rules import Rule, RuleError, row_rules
 from rowproof.sources.csv_files import read_csv
 from rowproof.sources.outputs import OutputFolder, Release
 from rowproof.sources.scratch import stage
@@ -78,4 +78,6 @@ def run_auto_audit(
     with OutputFolder(spark, output_dir).publish() as release:
         metadata = _write_metadata(release, examined, dataset_name).metadata
         rules = _write_rules(release, source, generate_rules(examined, metadata, outliers=True))
+        if not rules:
+            raise RuleError(f"No rule could be derived for {dataset_name}.")
         return write_audit(release, source, rules)

@@ -22,7 +22,10 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     """One dataset, from a file or from files with the same header, and its name: the end of the path."""
-    rows = spark.read.csv(path, header=True, enforceSchema=False)
+    rows = spark.read.csv(path, header=True)
+    if len(rows.inputFiles()) > 1:
+        # Otherwise a file with its columns in another order would silently be read by position.
+        rows = spark.read.csv(path, schema=rows.schema, header=True, enforceSchema=False)
     return rows, path.rstrip("/").rsplit("/", 1)[-1]
 
 

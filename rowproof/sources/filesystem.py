@@ -14,6 +14,9 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # A local folder would get hidden checksum files, which make a document unreadable once it is edited.
+        if spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(self._hadoop):
+            self._hadoop = self._hadoop.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -23,8 +26,9 @@ class FileSystem:
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def children(self, path: str) -> list[str]:
+        """The names in a folder, without hidden ones."""
         listing = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
-        return [status.getPath().getName() for status in listing]
+        return [name for status in listing if not (name := status.getPath().getName()).startswith(".")]
 
     def create(self, path: str, text: str = "") -> None:
         stream = self._hadoop.create(self._path(path), False)

@@ -59,6 +59,14 @@ def test_the_dialect_is_that_of_sparks_reader(spark, tmp_path):
     assert rows_of(_upload(spark, body).records(["a", "b", "c"]), "a", "b", "c") == rows_of(native)
 
 
+def test_one_dataset_may_have_blank_and_repeated_names_but_not_differing_headers(spark, tmp_path):
+    single, _ = read_csv(spark, _land(tmp_path / "one", {"a.csv": ",a,a\n0,1,2\n"}))
+    assert rows_of(single) == [("0", "1", "2")]
+    mixed, _ = read_csv(spark, _land(tmp_path / "two", {"a.csv": "a,b\n1,2\n", "b.csv": "b,a\n2,1\n"}))
+    with pytest.raises(Exception, match="header does not conform"):
+        mixed.collect()
+
+
 def test_a_scan_matches_columns_by_name_and_names_each_dataset(spark, landing, out):
     rows = csv_folders.run_csv_scan(spark, landing, COLUMNS, "id", out)
     assert set(rows_of(rows, "dataset_name", *COLUMNS)) == {

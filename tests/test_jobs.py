@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowproof import DatasetDescription, OutputFolder, Rule, rules, run_audit, run_auto_audit, run_quarantine
+from rowproof import DatasetDescription, OutputFolder, Rule, RuleError, rules, run_audit, run_auto_audit, run_quarantine
 from rowproof.cli import FAILED, PASSED, REFUSED, main
 from rowproof.jobs import incremental, outliers, review_queue
 from rowproof.jobs.audit import run_typed_load
@@ -84,12 +85,19 @@ def test_auto_audit_of_a_csv_publishes_every_stage(spark, contacts_csv, out):
     assert release.read("audit").columns[6:] == [rule.flag for rule in written if rule.is_row_rule]
 
 
+def test_auto_audit_says_so_if_there_is_nothing_to_check(spark, out):
+    with pytest.raises(RuleError, match="No rule could be derived"):
+        run_auto_audit(spark, frame(spark, "remark string", (None,)), out, "blank")
+
+
 def test_the_command_line_runs_the_stages_one_by_one(spark, contacts_csv, tmp_path, capsys):
     def published(folder: str, name: str) -> str:
         return f"{OutputFolder(spark, str(tmp_path / folder)).latest().path}/{name}.json"
 
     assert main(["describe", contacts_csv, str(tmp_path / "a")]) == PASSED
     assert main(["derive", contacts_csv, str(tmp_path / "b"), "--metadata", published("a", "metadata")]) == PASSED
+    derived = Path(published("b", "rules"))
+    derived.write_text(derived.read_text().replace("Flag for manual review", "Edited by hand"))
     assert main(["try-rules", contacts_csv, published("b", "rules")]) == PASSED
     assert main(["audit", contacts_csv, published("b", "rules"), str(tmp_path / "c")]) == FAILED
     (tmp_path / "bad.json").write_text(json.dumps([rules.completeness("r", ["fax"]).to_record()]))
