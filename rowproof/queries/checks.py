@@ -170,7 +170,7 @@ def check_outlier_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap fences for five shipment measures, and how many values lie beyond them."""
-    return outliers.approx_outlier_fences(read_table(spark, data_dir, "shipments"), FENCED_MEASURES)
+    return outliers.approx_outlier_fences(read_spread(spark, data_dir, "shipments"), FENCED_MEASURES)
 
 
 def grouped_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def generate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which shipment measures move together strongly enough for a correlation rule."""
-    return discovery.discover_correlations(read_table(spark, data_dir, "shipments"), MEASURES)
+    return discovery.discover_correlations(read_spread(spark, data_dir, "shipments"), MEASURES)
 
 
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replies(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_replies").where(F.col("stage") == stage).drop("stage")
+    return read_spread(spark, data_dir, "model_replies").where(F.col("stage") == stage).drop("stage")
 
 
 def validate_metadata_replies(spark: SparkSession, data_dir: str) -> DataFrame:

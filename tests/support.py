@@ -1,4 +1,4 @@
-"""Helpers for comparing results."""
+"""Helpers for building inputs and comparing results."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 import os
+import statistics
 from pathlib import Path
 
 import duckdb
@@ -78,3 +79,16 @@ def physical_plan(df: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def clipped(values: list[float]) -> tuple:
+    """Sigma clipping by its definition."""
+    total, steps = len(values), 0
+    while len(values) > 1:
+        mean, deviation = statistics.fmean(values), statistics.stdev(values)
+        kept = [value for value in values if abs(value - mean) <= 3 * deviation]
+        if len(kept) == len(values):
+            break
+        values, steps = kept, steps + 1
+    mean = statistics.fmean(values) if values else None
+    return steps, len(values), total - len(values), mean, statistics.stdev(values) if len(values) > 1 else None

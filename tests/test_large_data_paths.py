@@ -14,8 +14,7 @@ from rowproof.operators.clipping import outlier_clipping
 from rowproof.operators.components import connected_components
 from rowproof.operators.keys import discover_keys, estimated_counts
 from rowproof.operators.sketches import approx_profile
-from tests.support import assert_same_rows, frame, rows_of
-from tests.test_queries_against_python import clipped
+from tests.support import assert_same_rows, clipped, frame, rows_of
 
 
 @pytest.fixture

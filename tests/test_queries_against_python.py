@@ -17,7 +17,7 @@ from rowproof.plans.rules import CATEGORIES, SEVERITIES
 from rowproof.queries import audits, checks, inference, profiling, reports
 from rowproof.queries.tables import CONTACT_COLUMNS
 from rowproof.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, clipped, rows_of, table_rows
 
 
 def _finite(rows: list[dict], name: str) -> list[float]:
@@ -73,19 +73,6 @@ def test_approx_fences_are_within_their_bounds_and_counted_exactly(spark, any_di
         assert outliers == sum(row[name] is not None and not low <= row[name] <= high for row in shipments)
 
 
-def clipped(values: list[float]) -> tuple:
-    """Sigma clipping by its definition."""
-    total, steps = len(values), 0
-    while len(values) > 1:
-        mean, deviation = statistics.fmean(values), statistics.stdev(values)
-        kept = [value for value in values if abs(value - mean) <= 3 * deviation]
-        if len(kept) == len(values):
-            break
-        values, steps = kept, steps + 1
-    mean = statistics.fmean(values) if values else None
-    return steps, len(values), total - len(values), mean, statistics.stdev(values) if len(values) > 1 else None
-
-
 def test_outlier_clipping_matches_the_definition(spark, any_dir):
     shipments = table_rows(any_dir, "shipments")
     expected = [(name, *clipped(_finite(shipments, name))) for name in checks.CLIPPED_MEASURES]
