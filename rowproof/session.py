@@ -12,7 +12,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The ids that streams remember to recognise redeliveries belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

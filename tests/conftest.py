@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        # The tests' jobs are too short to gain from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Not UTC, and with daylight saving, so that no result can depend on the time zone unnoticed.
         "spark.sql.session.timeZone": "America/New_York",
