@@ -7,24 +7,20 @@ so the steps get cheaper quickly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.operators.joins import join_measured
+from rowproof.operators.joins import Measured, fits_broadcast, join_measured, measured, shuffle_tasks
 from rowproof.operators.reshape import stack
 from rowproof.sources.scratch import checkpoint
 
-# Once contraction has left no more edges than this (8 MB), one task finishes them. That saves the last steps,
-# which would be all overhead.
-FEW_EDGES = 500_000
-# An edge has two nodes, each of which takes a row of about 48 bytes in a step's table of merges.
-_MERGE_BYTES_PER_EDGE = 96
-
 
-def _relabel(df: DataFrame, name: str, merges: DataFrame, size: int) -> DataFrame:
+def _relabel(df: DataFrame, name: str, merges: DataFrame, size: int, hot: Sequence[int] | None = None) -> DataFrame:
     """Replace the nodes in a column by those they merged into."""
     renamed = merges.select(F.col("node").alias(name), F.col("root").alias("_merged"))
-    joined = join_measured(df, renamed, [name], "left", size)
+    joined = join_measured(df, renamed, [name], "left", size, hot)
     return joined.withColumn(name, F.coalesce("_merged", name)).drop("_merged")
 
 
@@ -36,47 +32,39 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
 
     first = F.when(place("a") <= place("b"), F.col("a")).otherwise(F.col("b"))
     ends = stack(edges.withColumn("first", first), [("a",), ("b",)], ["node"], keep=["first"])
-    return ends.groupBy("node").agg(F.min_by("first", place("first")).alias("root"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def merge_all(batches):
-        import numpy as np
-        import pyarrow as pa
+    return ends.groupBy("node").agg(F.min_by("first", place("first")).alias("root"), F.count("*").alias("degree"))
 
-        ends = np.concatenate([np.column_stack([batch["a"], batch["b"]]) for batch in batches])
-        nodes, indices = np.unique(ends, return_inverse=True)
-        left, right = indices.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
 
-    return edges.coalesce(1).mapInArrow(merge_all, "node bigint, root bigint")
+def _hubs(merges: Measured, edge_count: int) -> list[int]:
+    """The hashes of the nodes whose edges would fill a task of a shuffle join. There are at most two per task."""
+    if fits_broadcast(merges.size):
+        return []
+    hubs = merges.table.where(F.col("degree") > edge_count / shuffle_tasks(merges.table))
+    return [key for (key,) in hubs.select(F.xxhash64("node")).collect()]
 
 
-def connected_components(edges: DataFrame, few_edges: int = FEW_EDGES) -> DataFrame:
-    """For edges between bigint nodes ``a`` and ``b``: each ``node`` with a ``root`` shared by its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges between nodes ``a`` and ``b``: each ``node`` with a ``root`` shared by its component.
 
-    Which member is the root is arbitrary but repeatable.
+    Nodes may be numbers or strings. Loops and edges with a null end are ignored. Which member is the root is
+    arbitrary but repeatable.
     """
-    edges = checkpoint(edges.where(F.col("a") != F.col("b")))
-    size = edges.count() * _MERGE_BYTES_PER_EDGE
-    steps: list[tuple[DataFrame, int]] = []
-    while size or not steps:
-        if steps and size <= few_edges * _MERGE_BYTES_PER_EDGE:
-            steps.append((checkpoint(_finish(edges)), size))
-            break
-        merges = checkpoint(_merges(edges, len(steps)))
-        steps.append((merges, size))
-        moved = _relabel(_relabel(edges, "a", merges, size), "b", merges, size).where(F.col("a") != F.col("b"))
-        edges = checkpoint(moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        size = edges.count() * _MERGE_BYTES_PER_EDGE
+    links = measured(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    steps: list[Measured] = []
+    while links.rows:
+        merges = measured(_merges(links.table, len(steps)))
+        steps.append(merges)
+        hubs, moved = _hubs(merges, links.rows), links.table
+        for end in ("a", "b"):
+            moved = _relabel(moved, end, merges.table, merges.size, hubs)
+        ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = measured(ordered.where(F.col("a") != F.col("b")).distinct())
+    if not steps:
+        return links.table.toDF("node", "root")
 
     # Going backwards, each step's small table is applied to the larger one before it.
-    roots, size = steps.pop()
-    for merges, merges_size in reversed(steps):
-        roots, size = checkpoint(_relabel(merges, "root", roots, size)), merges_size
-    return roots.select("node", "root")
+    roots, _, size = steps[-1]
+    for merges in reversed(steps[:-1]):
+        roots, size = _relabel(merges.table, "root", roots, size), merges.size
+    roots = roots.select("node", "root")
+    return checkpoint(roots) if len(steps) > 1 else roots

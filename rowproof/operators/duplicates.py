@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
 from rowproof.functions.text import ascii_lower, phone_key
-from rowproof.operators.components import FEW_EDGES, connected_components
+from rowproof.operators.components import connected_components
 from rowproof.operators.joins import lookup
 from rowproof.sources.scratch import stage
 
@@ -48,7 +48,7 @@ def contact_links(customer_id: str, email: str, phone: str) -> list[Column]:
     return [F.nullif(column(customer_id), F.lit("")), address, phone_key(column(phone))]
 
 
-def duplicate_clusters(df: DataFrame, row_id: str, links: Sequence[Column], few_edges: int = FEW_EDGES) -> DataFrame:
+def duplicate_clusters(df: DataFrame, row_id: str, links: Sequence[Column]) -> DataFrame:
     """Every row's cluster: all rows reachable through any chain of equal, non-null link values.
 
     ``cluster_id`` is the cluster's smallest row id. A value shared by n rows gives n - 1 edges, to the first
@@ -60,7 +60,7 @@ def duplicate_clusters(df: DataFrame, row_id: str, links: Sequence[Column], few_
     shared = shared.where(F.col("rows") > 1).drop("rows")
     edges = lookup(keyed, shared, ["kind", "link"], "inner").select("a", "b")
 
-    members = connected_components(edges, few_edges)
+    members = connected_components(edges)
     clusters = members.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     ids = linked.select(F.col("a").alias("node"))
     return ids.join(lookup(members, clusters, ["root"]), "node", "left").select(

@@ -1,10 +1,11 @@
-"""Joins of many rows to a table with one row per key, in which no key can overload a task."""
+"""Joins of many rows to a table with few rows per key, in which no key can overload a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -13,22 +14,46 @@ from rowproof.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
-_HOT_KEYS = 100
 _HOT_KEY_SAMPLE = 0.01
+# Fewer sampled rows than this say nothing about a key's share.
+_LEAST_SAMPLED_ROWS = 10
+
+
+class Measured(NamedTuple):
+    """A stored table with its number of rows and roughly the bytes that they take in memory."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
+    def joined_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        return join_measured(rows, self.table, on, how, self.size)
+
+
+def measured(table: DataFrame) -> Measured:
+    """Compute and store a table, measuring it in the same job."""
+    seen = Observation()
+    stored = checkpoint(table.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes(table)).alias("size")))
+    return Measured(stored, seen.get["rows"], seen.get["size"] or 0)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a derived table whose size depends on the data: broadcast if it measures small, else salted."""
-    table = checkpoint(table)
-    return join_measured(rows, table, on, how, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+    return measured(table).joined_to(rows, on, how)
 
 
-def join_measured(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, size: int) -> DataFrame:
+def fits_broadcast(size: int) -> bool:
+    return size <= MAX_BROADCAST_BYTES
+
+
+def join_measured(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, size: int, hot: Sequence[int] | None = None
+) -> DataFrame:
     """``lookup`` for a stored table whose size in bytes is already known."""
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(size):
         return rows.join(F.broadcast(table), list(on), how)
     # Spark's own estimate of a derived table can be far too low, and must not overrule the measurement.
-    return salted_join(rows, table.hint("merge"), on, how)
+    return salted_join(rows, table.hint("merge"), on, how, hot)
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -40,21 +65,34 @@ def row_bytes(table: DataFrame) -> Column:
     return size
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A shuffle join in which the rows of the commonest keys, null included, are spread over all tasks.
+def shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of all keys that a sample shows to fill over half a task. There are at most two per task."""
+    most = 2 * shuffle_tasks(rows)
+    sampled = rows.select(F.xxhash64(*map(column, on)).alias("key")).sample(_HOT_KEY_SAMPLE, seed=0)
+    counted = sampled.rollup("key").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
+    commonest = dict(counted.orderBy(F.desc("count"), "key").limit(most + 1).collect())
+    total = commonest.pop(None, 0)
+    return [key for key, count in commonest.items() if count * most > total]
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """A shuffle join in which the rows of hot keys, null included, are spread over all tasks.
 
-    A sample only picks the keys to spread; every row is joined whichever they are. The salt is the number of
-    the input partition, so a task that runs again sends its rows to the same places.
+    ``hot`` holds those keys' ``xxhash64`` where the caller knows them; otherwise a sample picks them. Every row
+    is joined whichever they are. The salt is the number of the input partition, so a task that runs again sends
+    its rows to the same places.
     """
-    key_hash = F.xxhash64(*map(column, on))
-    sampled = rows.select(key_hash.alias("key")).sample(_HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    commonest = sampled.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_HOT_KEYS)
-    hot_keys = [row["key"] for row in commonest.collect()]
-    if not hot_keys:
+    hot = hot_keys(rows, on) if hot is None else hot
+    if not hot:
         return rows.join(table, list(on), how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
+    salt_count = F.when(F.xxhash64(*map(column, on)).isin(list(hot)), shuffle_tasks(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from rowproof.operators.clipping import outlier_clipping
 from rowproof.operators.components import connected_components
 from rowproof.operators.keys import discover_keys, estimated_counts
 from rowproof.operators.sketches import approx_profile
-from tests.support import assert_same_rows, clipped, frame, rows_of
+from tests.support import assert_same_rows, clipped, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -97,14 +97,22 @@ def test_a_salted_join_spreads_a_hot_key(spark, no_broadcasts, hot_key):
     assert max(row["count"] for row in tasks.collect()) < 10_000
 
 
-@pytest.mark.parametrize("few_edges", [0, 1_000_000])
-def test_components_follow_long_chains_and_large_stars(spark, few_edges):
+def test_only_keys_that_would_fill_a_task_are_salted(spark):
+    rows = spark.range(200_000, numPartitions=4).selectExpr("id % 50 AS even", "IF(id % 3 = 0, 7, id) AS skewed")
+    assert joins.hot_keys(rows, ["even"]) == []
+    assert joins.hot_keys(rows, ["skewed"]) == [spark.sql("SELECT xxhash64(7L)").first()[0]]
+    assert "_salt" not in physical_plan(joins.salted_join(rows, spark.range(50).toDF("even"), ["even"]))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, joins.MAX_BROADCAST_BYTES])
+def test_components_follow_long_chains_and_large_stars(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1200), 200)
     components = [list(range(200)), shuffled, list(range(5000, 5400)), [-2, -1]]
     edges = [edge for chain in components[:2] for edge in zip(chain, chain[1:])]
     edges += [(5399, leaf) for leaf in components[2]] + [(-1, -2), (-2, -1)]
-    found = connected_components(frame(spark, "a bigint, b bigint", *edges), few_edges)
+    found = connected_components(frame(spark, "a bigint, b bigint", *edges))
     members = found.groupBy("root").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in members.collect()) == sorted(map(sorted, components))
 
