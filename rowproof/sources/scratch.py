@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import shutil
 import tempfile
 import uuid
@@ -49,3 +50,12 @@ def stage(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> Data
     folder = new_folder(df.sparkSession, purpose)
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files and broadcasts of steps whose results are stored.
+
+    It does so when a garbage collection of the application finds them unused, by default only every half hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
