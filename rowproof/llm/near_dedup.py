@@ -28,7 +28,7 @@ from rowproof.llm.documents import texts_of, without_ids
 from rowproof.llm.shingles import overlaps, shingle_sets
 from rowproof.operators.components import connected_components
 from rowproof.operators.joins import Measured, lookup, measured, salted_join
-from rowproof.sources.scratch import stage
+from rowproof.sources.scratch import checkpoint, release_finished_work, stage
 
 _BANDS = set_sketch.REGISTERS // set_sketch.REGISTERS_PER_BAND
 # A pair is verified unless its best estimate is e^14 times likelier than the threshold: over five deviations.
@@ -194,10 +194,10 @@ def _hidden_links(members: DataFrame, undecided: Measured, sets: DataFrame, simi
         linked = similarity.links(shared, left["size"].to_numpy()[:, None], right["size"].to_numpy())
         return _spanning_edges(left["root"].to_numpy(), right["root"].to_numpy(), linked)
 
-    open_members = measured(_split_buckets(undecided.joined_to(members.select("bucket", "node"), ["node"], "inner"))).table
+    open_members = checkpoint(_split_buckets(undecided.joined_to(members.select("bucket", "node"), ["node"], "inner")))
     families = connected_components(open_members.select(F.col("root").alias("a"), F.col("first").alias("b")))
     crowd = open_members.select("node", "root", "size").distinct()
-    crowd = measured(lookup(crowd, families.toDF("root", "family"), ["root"], "inner")).table
+    crowd = checkpoint(lookup(crowd, families.toDF("root", "family"), ["root"], "inner"))
     tiled = _tiles(crowd, similarity.block_shingles).select("tile", "block", "node", "root").join(sets, "node")
     return tiled.groupBy("tile").applyInArrow(compare, "a bigint, b bigint")
 
@@ -215,25 +215,36 @@ def _spanning_edges(left: np.ndarray, right: np.ndarray, linked: np.ndarray) ->
     return pa.table({"a": roots[moved], "b": roots[parent[moved]]})
 
 
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("bigint")
+    compared = _attach(pairs, sets, "size", "shingles").select("a", "b", "size_a", "size_b", shared.alias("shared"))
+    return checkpoint(compared).where(similarity.links(F.col("shared"), F.col("size_a"), F.col("size_b")))
+
+
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Measured:
     """The ``root`` of each ``node`` that has a link."""
+
+    def finished[Stored](result: Stored) -> Stored:
+        release_finished_work(texts.sparkSession)
+        return result
+
     members = _bucket_members(nodes)
     crowded = members.where(F.col("members") > 2).select("bucket", "node")
-    pairs = measured(_likely_pairs(members, nodes, similarity.percent)).table
+    pairs = finished(checkpoint(_likely_pairs(members, nodes, similarity.percent)))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node")).distinct()
-    sets = _full_sets(texts, lookup(nodes, needed, ["node"], "left_semi"), similarity.shingle_words)
-
-    shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("bigint")
-    compared = _attach(pairs, sets, "size", "shingles").select("a", "b", "size_a", "size_b", shared.alias("shared"))
-    edges = measured(compared).table.where(similarity.links(F.col("shared"), F.col("size_a"), F.col("size_b")))
-    roots = measured(connected_components(edges))
+    sets = _full_sets(texts, nodes.select("origin", "node").join(needed, "node"), similarity.shingle_words)
+    edges = finished(_verified(pairs, sets, similarity))
+    roots = finished(measured(connected_components(edges)))
 
-    suspects = measured(_split_buckets(_with_roots(crowded, roots))).table
-    undecided = _undecided(suspects, sets, similarity.percent)
+    suspects = checkpoint(_split_buckets(_with_roots(crowded, roots)))
+    undecided = finished(_undecided(suspects, sets, similarity.percent))
     if not undecided.rows:
         return roots
-    hidden = _hidden_links(suspects, undecided, sets, similarity)
-    return measured(connected_components(roots.table.toDF("a", "b").union(hidden)))
+    hidden = finished(checkpoint(_hidden_links(suspects, undecided, sets, similarity)))
+    merged = connected_components(hidden).toDF("root", "merged")
+    lone = merged.select(F.col("root").alias("node"), "root").join(roots.table.select("node"), "node", "left_anti")
+    known = roots.table.unionByName(lone)
+    return finished(measured(lookup(known, merged, ["root"]).select("node", F.coalesce("merged", "root").alias("root"))))
 
 
 def find_near_copies(
