@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowproof.llm.batches import binary_column, chunks, offsets_of
 from rowproof.llm.bin_packing import pack
 from rowproof.llm.documents import texts_of
-from rowproof.llm.tokenization import Encoder, Tokenization
+from rowproof.llm.tokenization import Tokenization
 from rowproof.sources.scratch import stage
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -27,11 +27,11 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length`` and ``ids`` (the bytes of
     little-endian unsigned 32-bit integers). An empty or null text is one piece that holds the end id.
     """
+    encoder = tokenization.encoder_source(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenization)
         for part in chunks(batches):
-            ids, offsets = encoder.encode(part["text"])
+            ids, offsets = encoder().encode(part["text"])
             counts = -(-np.diff(offsets) // capacity)
             rows = np.repeat(np.arange(len(part)), counts)
             pieces = np.arange(len(rows)) - offsets_of(counts)[rows]

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rowproof.llm import shared_files
 from rowproof.llm.batches import binary_column, chunks
@@ -28,18 +29,19 @@ from rowproof.llm.documents import texts_of
 from rowproof.llm.tokenization import Encoder, Tokenization
 from rowproof.sources.filesystem import FileSystem
 
-_MANIFEST = "position int, shard string, id_bytes int, n_documents bigint, n_tokens bigint"
+_MANIFEST = pa.schema(
+    {"position": "int32", "shard": "string", "id_bytes": "int32", "n_documents": "int64", "n_tokens": "int64"}.items()
+)
 _DOC_IDS = pa.schema([("doc_id", pa.int64())])
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, tokenization: Tokenization) -> Iterator[dict]:
+def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, id_bytes: int) -> Iterator[dict]:
     parts = chunks(batches)
     if (first := next(parts, None)) is None:
         return
     position = TaskContext.get().partitionId()
     shard = f"shard-{position:06d}-{uuid.uuid4().hex[:8]}"
-    id_bytes = 2 if tokenization.largest_id < 2**16 else 4
-    encoder, n_documents, n_tokens = Encoder(tokenization), 0, 0
+    n_documents, n_tokens = 0, 0
     with (
         shared_files.create(f"{folder}/{shard}.tokens") as token_file,
         shared_files.create(f"{folder}/{shard}.offsets") as offset_file,
@@ -66,11 +68,10 @@ def write_token_files(
     """
     if FileSystem(docs.sparkSession, folder).exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files.")
-    types = {"position": pa.int32(), "shard": pa.string(), "id_bytes": pa.int32()}
-    schema = pa.schema(types | {"n_documents": pa.int64(), "n_tokens": pa.int64()})
+    encoder, id_bytes = tokenization.encoder_source(docs.sparkSession), 2 if tokenization.largest_id < 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pylist(list(_write_shard(batches, folder, tokenization)), schema)
+        yield pa.RecordBatch.from_pylist(list(_write_shard(batches, folder, encoder(), id_bytes)), _MANIFEST)
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts_of(docs, id_column, text_column).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -78,7 +79,7 @@ def write_token_files(
     earlier = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     bases = {"document_base": "n_documents", "token_base": "n_tokens"}
     sums = {base: F.coalesce(F.sum(count).over(earlier), F.lit(0)) for base, count in bases.items()}
-    ordered.mapInArrow(write, _MANIFEST).withColumns(sums).write.parquet(f"{folder}/manifest")
+    ordered.mapInArrow(write, from_arrow_schema(_MANIFEST)).withColumns(sums).write.parquet(f"{folder}/manifest")
 
 
 def _read_shard(folder: str, shard: dict) -> Iterator[pa.RecordBatch]:

@@ -1,21 +1,25 @@
-"""Token ids from a ``tokenizers`` file, at the speed of a lookup for every word that a task has seen before."""
+"""Token ids from a ``tokenizers`` file, at the speed of a lookup for every word that a worker has seen before."""
 
 from __future__ import annotations
 
 import os
 from array import array
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from rowproof.llm.batches import binary_column, buffers, sorted_distinct
 
-_CACHE_BYTES = 96 * 1024 * 1024
+_CACHE_BYTES = 192 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 4096
+# Without the marks that contractions and the names of special tokens are spelled with.
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'.,;:!?"()#$%&*@'))
 # Text on which a tokenizer that looks across word ends gives itself away.
 _PROBE = "It's the end, isn't it?  Twelve: 12, 3.5.\n\n Ça été  vu...\r\n\tin the U.S., at last. \n"
 
@@ -43,19 +47,33 @@ class Tokenization:
         ids, _ = Encoder(loaded).encode(pa.array([_PROBE]))
         return replace(loaded, wordwise=ids[:-1].tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids)
 
+    def encoder_source(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function from which tasks get their encoder.
+
+        A Python worker keeps a broadcast value from task to task, so its tasks share one encoder and its words.
+        """
+        shared = spark.sparkContext.broadcast({"settings": asdict(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Tokenization(**shared.value["settings"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Places that no token spans: a space or line feed after a visible character, a stop or comma after a letter."""
+    """Places that no token spans: a space or line feed after a visible character, or punctuation after a letter."""
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
     last, lead = data[blanks - 1], data[blanks - 2]
     visible = ((last > ord(" ")) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = np.flatnonzero(_IS_PUNCTUATION[data[1:]]) + 1
     folded = data[stops - 1] | 0x20
     return np.concatenate([blanks[visible], stops[(folded >= ord("a")) & (folded <= ord("z"))]])
 
 
 class Encoder:
-    """Encodes batches of whole texts within one task, remembering a bounded number of words."""
+    """Encodes batches of whole texts, remembering a bounded number of words."""
 
     def __init__(self, tokenization: Tokenization):
         # Spark already runs one task on each core.
@@ -85,7 +103,7 @@ class Encoder:
         data, bounds = buffers(texts)
         cuts = sorted_distinct(np.concatenate([bounds, _word_ends(data)]) if self._settings.wordwise else bounds)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded, word_offsets = buffers(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        encoded, word_offsets = buffers(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, bounds)] // 4
         ids = np.insert(encoded.view(np.uint32), offsets[1:], self._settings.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
