@@ -6,7 +6,6 @@ A record is its ``header``, the named fields as text without the version line an
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import uuid
@@ -27,6 +26,7 @@ _RECORDS = pa.schema({"archive": pa.string(), "header": pa.string(), "block": pa
 _FILES = pa.schema({"path": pa.string(), "kind": pa.string(), "n_records": pa.int64()})
 _LENGTH = re.compile(rb"(?i)content-length:\s*(\d{1,10})\s*")
 _LONGEST_LINE = 1024 * 1024
+_FEED_BYTES = 8192
 FILE_BYTES = 1024**3
 
 
@@ -78,13 +78,34 @@ def _parse(stream: BinaryIO) -> Iterator[tuple[str | None, bytes | None, str | N
             yield header, block, None if len(block) == length else "block cut short"
 
 
+class _Inflated(io.RawIOBase):
+    """The content of concatenated gzip members. ``gzip`` would copy a large buffer for each of the many small ones."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._inflater, self._pending = source, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        data = b""
+        while not data and (compressed := self._pending or self._source.read(_FEED_BYTES)):
+            inflater = self._inflater or zlib.decompressobj(wbits=31)
+            data = inflater.decompress(compressed, len(target))
+            self._inflater, self._pending = (None, inflater.unused_data) if inflater.eof else (inflater, inflater.unconsumed_tail)
+        if not data and self._inflater:
+            raise zlib.error("The last member is cut off.")
+        target[: len(data)] = data
+        return len(data)
+
+
 def _read_file(path: str) -> Iterator[tuple]:
     with shared_files.open_file(path) as source:
         stream = io.BufferedReader(source, CHUNK_BYTES)
         try:
-            for record in _parse(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
+            for record in _parse(io.BufferedReader(_Inflated(stream), 8 * _FEED_BYTES) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
                 yield path, *record
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+        except zlib.error:
             yield path, None, None, "compressed data is damaged"
 
 

@@ -94,7 +94,9 @@ def _decoded(body: bytes, content_type: str) -> str:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    """Entities are resolved and white space is collapsed. Most lines need neither, and that is quick to see."""
+    text = html.unescape(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def read_page(response: Response) -> Page:
