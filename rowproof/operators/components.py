@@ -8,13 +8,14 @@ so the steps get cheaper quickly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.operators.joins import Measured, fits_broadcast, join_measured, measured, shuffle_tasks
 from rowproof.operators.reshape import stack
-from rowproof.sources.scratch import checkpoint
+from rowproof.sources.scratch import checkpoint, stage
 
 
 def _relabel(df: DataFrame, name: str, merges: DataFrame, size: int, hot: Sequence[int] | None = None) -> DataFrame:
@@ -35,6 +36,12 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first", place("first")).alias("root"), F.count("*").alias("degree"))
 
 
+def _stored(edges: DataFrame) -> Measured:
+    """As Parquet, whose size Spark knows. A checkpoint would pass on its estimate, the product of the sizes of all
+    tables joined before, and that number triples its digits in every step until planning takes minutes."""
+    return measured(edges.where(F.col("a") != F.col("b")), partial(stage, purpose="edges"))
+
+
 def _hubs(merges: Measured, edge_count: int) -> list[int]:
     """The hashes of the nodes whose edges would fill a task of a shuffle join. There are at most two per task."""
     if fits_broadcast(merges.size):
@@ -49,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be numbers or strings. Loops and edges with a null end are ignored. Which member is the root is
     arbitrary but repeatable.
     """
-    links = measured(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    links = _stored(edges.select("a", "b"))
     steps: list[Measured] = []
     while links.rows:
         merges = measured(_merges(links.table, len(steps)))
@@ -58,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             moved = _relabel(moved, end, merges.table, merges.size, hubs)
         ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = measured(ordered.where(F.col("a") != F.col("b")).distinct())
+        links = _stored(ordered.distinct())
     if not steps:
         return links.table.toDF("node", "root")
 

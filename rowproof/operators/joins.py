@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -30,10 +30,10 @@ class Measured(NamedTuple):
         return join_measured(rows, self.table, on, how, self.size)
 
 
-def measured(table: DataFrame) -> Measured:
+def measured(table: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
     """Compute and store a table, measuring it in the same job."""
     seen = Observation()
-    stored = checkpoint(table.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes(table)).alias("size")))
+    stored = store(table.observe(seen, F.count("*").alias("rows"), F.sum(row_bytes(table)).alias("size")))
     return Measured(stored, seen.get["rows"], seen.get["size"] or 0)
 
 
