@@ -1,5 +1,9 @@
 """Data quality for Spark tables: profile them, describe them, derive rules, and audit every row."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from rowproof.jobs.audit import run_audit, run_quarantine
 from rowproof.jobs.auto_audit import run_auto_audit
 from rowproof.operators.audit import Audit, apply_dq_rules
@@ -12,6 +16,9 @@ from rowproof.session import build_session
 from rowproof.sources.csv_files import read_csv
 from rowproof.sources.outputs import OutputFolder
 
+# Tasks carry the library's code with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Audit",
     "DatasetDescription",
