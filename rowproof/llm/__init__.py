@@ -4,10 +4,3 @@ Operators on documents take a DataFrame and the names of its id and text columns
 no other name can clash with theirs. Unless one says otherwise, a null text is an empty text, ids may be null or
 repeated, results have one row per input row, and an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
