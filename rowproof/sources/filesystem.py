@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """Looks at paths and creates small files. It never replaces or deletes one."""
+    """Looks at paths and creates small files. It never replaces one."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -37,6 +37,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def delete(self, path: str) -> None:
+        """Only for what this program has made itself."""
+        self._hadoop.delete(self._path(path), True)
+
+    def delete_at_exit(self, path: str) -> None:
+        """``delete`` when the application ends."""
+        self._hadoop.deleteOnExit(self._path(path))
+
     def read_json(self, path: str) -> Any:
         """One small JSON document, such as a rule list."""
         stream = self._hadoop.open(self._path(path))

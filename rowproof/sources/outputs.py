@@ -2,18 +2,21 @@
 
 Each run, delivery or micro-batch writes its tables into a folder of its own, a *release*, and then leaves a
 marker. Readers see marked releases only. A rerun therefore replaces all outputs together, a failed run
-leaves the previous ones readable, and nothing is ever deleted::
+leaves the previous ones readable, and no run deletes what another wrote::
 
     <output>/000001-run-5f3a9c1e/table=audit/part-...parquet
     <output>/000001-run-5f3a9c1e/table=summary/part-...parquet
     <output>/_published/000001-run-5f3a9c1e
 
+A stream would pile up releases, so it merges them into *packs*: releases that stand for a range of earlier ones.
+
 One job writes to an output folder at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -29,6 +32,8 @@ from rowproof.sources.filesystem import FileSystem
 from rowproof.sources.tables import small_table
 
 COMPACT_EVERY = 20
+RELEASES_PER_PACK = 16
+_PACK_LABEL = re.compile(r"pack\+(\d+)")
 
 # Reduces stored and new rows to one row per key.
 Merge = Callable[[DataFrame], DataFrame]
@@ -43,12 +48,16 @@ class Release:
         number, label_and_suffix = path.rsplit("/", 1)[1].split("-", 1)
         self.number = int(number)
         self.label = label_and_suffix.rsplit("-", 1)[0]
+        self.first = int(pack[1]) if (pack := _PACK_LABEL.fullmatch(self.label)) else self.number
         self._files = files
         self._schemas: dict[str, StructType] = {}
 
     def location(self, table: str) -> str:
         return f"{self.path}/table={table}"
 
+    def tables(self) -> list[str]:
+        return [name.removeprefix("table=") for name in self._files.children(self.path) if name.startswith("table=")]
+
     def has(self, table: str) -> bool:
         return table in self._schemas or self._files.exists(self.location(table))
 
@@ -92,7 +101,12 @@ class OutputFolder:
         self.path = str(path).rstrip("/")
         self._files = FileSystem(spark, self.path)
         published = map(self._release, self._files.children(f"{self.path}/_published"))
-        self.releases = sorted(published, key=lambda release: release.number)
+        self.releases: list[Release] = []
+        for release in sorted(published, key=lambda release: (release.first, -release.number)):
+            if not self.releases or release.first > self.releases[-1].number:
+                self.releases.append(release)
+        self._made: set[Release] = set()
+        self._superseded: list[Release] = []
 
     def _release(self, name: str) -> Release:
         return Release(self.spark, self._files, f"{self.path}/{name}")
@@ -104,14 +118,45 @@ class OutputFolder:
     @contextmanager
     def publish(self, label: str = "run") -> Iterator[Release]:
         """A new release, which becomes visible when the block ends without an error."""
-        if not label or set(label) & set("/:=*?[]{}\\"):
+        if not label or set(label) & set("/:=*?[]{}\\") or _PACK_LABEL.fullmatch(label):
             raise ValueError(f"The label {label!r} cannot be part of a folder name.")
-        number = self.releases[-1].number + 1 if self.releases else 1
+        with self._publishing(self.releases[-1].number + 1 if self.releases else 1, label) as release:
+            yield release
+        self.releases.append(release)
+
+    @contextmanager
+    def _publishing(self, number: int, label: str) -> Iterator[Release]:
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         release = self._release(name)
         yield release
         self._files.create(f"{self.path}/_published/{name}")
-        self.releases.append(release)
+        self._made.add(release)
+
+    def pack(
+        self, replaced: Sequence[str] = (), compacted: Sequence[CompactedTable] = (), size: int = RELEASES_PER_PACK
+    ) -> None:
+        """Merge each ``size`` releases into a pack, ``size`` such packs into a larger one, and so on.
+
+        So n releases leave about ``size * log(n)`` to list and read, and a row is rewritten ``log(n)`` times. Of the
+        ``replaced`` tables a pack has the last version, and of all others every row. The newest release stays, as
+        its label tells a restarted stream what is done. Merged releases that this object published are deleted
+        when the next pack is due, which gives their readers time to finish.
+        """
+        due = False
+        while len(parts := self.releases[-size - 1 : -1]) == size and len({r.number - r.first for r in parts}) == 1:
+            if not due:
+                self._delete_superseded()
+            due = True
+            with self._publishing(parts[-1].number, f"pack+{parts[0].first}") as pack:
+                _fill_pack(pack, parts, replaced, compacted)
+            self.releases[-size - 1 : -1] = [pack]
+            self._superseded += parts
+
+    def _delete_superseded(self) -> None:
+        for release in self._made.intersection(self._superseded):
+            self._files.delete(f"{self.path}/_published/{release.path.rsplit('/', 1)[1]}")
+            self._files.delete(release.path)
+        self._made, self._superseded = self._made.difference(self._superseded), []
 
     def has(self, table: str) -> bool:
         return any(release.has(table) for release in reversed(self.releases))
@@ -139,9 +184,22 @@ class OutputFolder:
         return release.write(table, changes)
 
 
+def _fill_pack(pack: Release, parts: Sequence[Release], replaced: Sequence[str], compacted: Sequence[CompactedTable]) -> None:
+    holders: dict[str, list[Release]] = {}
+    for release in parts:
+        for table in release.tables():
+            holders.setdefault(table, []).append(release)
+    for table in compacted:
+        holders.pop(table.changes, None)
+        pack.write(table.name if holders.pop(table.name, None) else table.changes, table.merged_over(parts))
+    for table, releases in holders.items():
+        locations = [release.location(table) for release in (releases[-1:] if table in replaced else releases)]
+        pack.write(table, pack.spark.read.schema(releases[-1].read(table).schema).parquet(*locations))
+
+
 @dataclass(frozen=True)
 class CompactedTable:
-    """A table too large to rewrite for every micro-batch.
+    """A table too large to rewrite for every micro-batch or delivery.
 
     Each release stores only its changes, and one in ``every`` also the whole table. Reading therefore merges
     at most that many parts, however long the stream has run.
@@ -151,12 +209,16 @@ class CompactedTable:
     merge: Merge
     every: int = COMPACT_EVERY
 
+    @property
+    def changes(self) -> str:
+        return f"{self.name}_changes"
+
     def _parts(self, releases: Sequence[Release]) -> list[DataFrame]:
         parts = []
         for release in reversed(releases):
             if release.has(self.name):
                 return [*parts, release.read(self.name)]
-            parts.append(release.read(f"{self.name}_changes"))
+            parts.append(release.read(self.changes))
         return parts
 
     def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
@@ -164,12 +226,15 @@ class CompactedTable:
             return parts[0]
         return self.merge(reduce(lambda left, right: left.unionByName(right), parts))
 
+    def merged_over(self, releases: Sequence[Release]) -> DataFrame:
+        return self._merged(self._parts(releases))
+
     def read(self, output: OutputFolder) -> DataFrame:
         return self._merged(self._parts(output.releases) or [output.current(self.name)])
 
     def add(self, output: OutputFolder, release: Release, changes: DataFrame) -> DataFrame:
         """Store changes that are already merged among themselves, and return them as stored."""
-        stored = release.write(f"{self.name}_changes", changes)
+        stored = release.write(self.changes, changes)
         if release.number % self.every == 0:
             release.write(self.name, self._merged([stored, *self._parts(output.releases)]))
         return stored

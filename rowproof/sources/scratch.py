@@ -12,6 +12,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowproof.sources.filesystem import FileSystem
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -46,9 +48,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """``checkpoint`` for wide or large rows: as Parquet they are compressed, and later scans can prune."""
+    """``checkpoint`` for wide or large rows: as Parquet they are compressed, and later scans can prune.
+
+    The copy is removed when the application ends.
+    """
     folder = new_folder(df.sparkSession, purpose)
     df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    FileSystem(df.sparkSession, folder).delete_at_exit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -90,7 +90,7 @@ def start_window_verdicts(
             judged = totals.select(*keys, "total_events", "failure_count", share.alias("violation_ratio"))
             release.write("verdicts", judged.withColumn("passed", share <= _threshold(rules)))
 
-    return start(distinct_events(events, settings), output_dir, write_batch, settings)
+    return start(distinct_events(events, settings), output_dir, write_batch, settings, replaced=["verdicts"])
 
 
 def start_daily_uniqueness(
@@ -155,7 +155,7 @@ def start_null_drift(
         output.upsert(release, "null_drift", judged, lambda rows: latest_per_key(rows, keys, ["total_events"]))
 
     daily = _null_ratios(distinct_events(events, settings), ["source_id", _received_day()], columns, "null_ratio")
-    return start(daily, output_dir, write_batch, settings, mode="update")
+    return start(daily, output_dir, write_batch, settings, mode="update", replaced=["null_drift"])
 
 
 def _joined_runs(runs: DataFrame, gap: dt.timedelta) -> DataFrame:
@@ -199,4 +199,4 @@ def start_violation_bursts(
         release.write("incidents", runs.where(F.col("bad_events") >= min_events))
 
     once = distinct_events(bad.select("event_id", "source_id", "received_at"), settings)
-    return start(once, output_dir, write_batch, settings)
+    return start(once, output_dir, write_batch, settings, replaced=["runs", "incidents"])

@@ -59,4 +59,4 @@ def start_latest_records(
             table.add(output, release, changes)
 
     keyless = distinct_events(events.where(~has_key), settings)
-    return start(events.where(has_key).unionByName(keyless), output_dir, write_batch, settings)
+    return start(events.where(has_key).unionByName(keyless), output_dir, write_batch, settings, compacted=[table])

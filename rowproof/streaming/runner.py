@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.rules import OUTLIER, Rule, RuleError, row_rules, rules_of_type
 from rowproof.plans.validation import validate_rules
-from rowproof.sources.outputs import Merge, OutputFolder, Release
+from rowproof.sources.outputs import RELEASES_PER_PACK, CompactedTable, Merge, OutputFolder, Release
 
 BatchWriter = Callable[[OutputFolder, Release, DataFrame], object]
 
@@ -33,6 +33,7 @@ class StreamSettings:
     interval: str | None = None
     remember_days: int | None = None
     salts: int = 64
+    releases_per_pack: int = RELEASES_PER_PACK
 
 
 def streamable(events: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
@@ -78,12 +79,19 @@ def cached(batch: DataFrame) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, output_dir: str, write_batch: BatchWriter, settings: StreamSettings, mode: str = "append"
+    stream: DataFrame,
+    output_dir: str,
+    write_batch: BatchWriter,
+    settings: StreamSettings,
+    mode: str = "append",
+    replaced: Sequence[str] = (),
+    compacted: Sequence[CompactedTable] = (),
 ) -> StreamingQuery:
     """Run a stream, publishing what ``write_batch`` writes for each micro-batch as one release.
 
     After a stop Spark repeats the last batch under the same id. If its release is already there, the batch is
-    only computed, which the state stores need, and nothing is written twice.
+    only computed, which the state stores need, and nothing is written twice. Old releases are merged into packs,
+    for which ``replaced`` and ``compacted`` name the tables that a batch does not just append to.
     """
     output = OutputFolder(stream.sparkSession, output_dir)
 
@@ -94,6 +102,7 @@ def start(
             return
         with output.publish(label) as release:
             write_batch(output, release, batch)
+        output.pack(replaced, compacted, settings.releases_per_pack)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_stream")
@@ -108,7 +117,7 @@ def start_totals(
     def upsert(output: OutputFolder, release: Release, changed: DataFrame) -> None:
         output.upsert(release, table, changed, lambda rows: latest_per_key(rows, keys, [growing]))
 
-    return start(totals, output_dir, upsert, settings, mode="update")
+    return start(totals, output_dir, upsert, settings, mode="update", replaced=[table])
 
 
 def sum_per_key(keys: Sequence[str]) -> Merge:
