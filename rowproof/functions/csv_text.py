@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one schema to all files and hides how many fields a line had. These expressions
 read the same dialect without a schema: commas separate fields, double quotes may enclose a field, inside
-them a backslash escapes a quote, no field spans lines, and nothing is trimmed.
+them a backslash escapes a quote, no field spans lines, and nothing is trimmed. A byte-order mark at
+the start of a file is not part of its text.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIRST_LINE = r"\A(?: *+\r?\n)*+([^\n]*+)"
+_FIRST_LINE = r"\A\uFEFF?+(?: *+\r?\n)*+([^\n]*+)"
 _FIELD = r',("(?:[^"\\]++|\\.)*+"(?=,|\z)|[^,]*+)'
 
 

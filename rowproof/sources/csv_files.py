@@ -5,9 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions import csv_text
@@ -18,6 +18,7 @@ from rowproof.sources.tables import DEFAULT_BATCH_BYTES
 
 # A file up to this size is read by one task, which then has its header at hand. A larger one is split.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
@@ -35,11 +36,12 @@ class CsvFiles:
 
     ``files`` has a row per file with ``file_id``, ``dataset_name``, ``header`` (the names as written, empty if
     there is no header) and ``body``. A file too large for one task has a null body, and its data lines are
-    rows of ``split_lines`` instead.
+    rows of ``split_lines`` instead; ``placed_lines`` has all its lines, each with its ``place``.
     """
 
     files: DataFrame
     split_lines: DataFrame | None = None
+    placed_lines: DataFrame | None = None
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame) -> CsvFiles:
@@ -47,6 +49,20 @@ class CsvFiles:
         header = csv_text.header_names(csv_text.first_line(F.col("body")))
         return cls(uploads.withColumns({"dataset_name": base_name(F.col("file_path")), "header": header}))
 
+    @classmethod
+    def from_arrivals(cls, uploads: DataFrame) -> CsvFiles:
+        """``from_uploads`` with a ``body_hash`` for each file, also reading those that ``stream_uploads`` found too large."""
+        whole = cls.from_uploads(uploads).files.withColumn("body_hash", F.sha2("body", 256))
+        # A batch is bounded in bytes, and so is the number of large files in it.
+        uris = [uri for (uri,) in uploads.where(F.col("body").isNull()).select("file_id").collect() if isinstance(uri, str)]
+        if not uris:
+            return cls(whole)
+        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        split = CsvFolder(uploads.sparkSession, paths, whole_file_bytes=0).read()
+        described = split.files.select("file_id", "header").join(_content_hashes(split.placed_lines), "file_id")
+        large = whole.drop("header", "body_hash").join(described, "file_id")
+        return cls(whole.where(F.col("body").isNotNull()).unionByName(large), split.split_lines)
+
     def where(self, condition: Column) -> CsvFiles:
         return replace(self, files=self.files.where(condition))
 
@@ -82,6 +98,18 @@ class CsvFiles:
         return lines.select("file_id", *per_file, *values)
 
 
+def _content_hashes(lines: DataFrame) -> DataFrame:
+    """A ``body_hash`` of each file's numbered lines, which is the same however the file was split."""
+    placed = lines.select("file_id", "place.*", "line")
+    blocks = placed.groupBy("file_id", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    reached = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
+    shifts = blocks.select("file_id", "block", (reached - F.col("lines") - F.col("first_row")).alias("shift"))
+    number = F.col("row") + F.col("shift")
+    sums = [F.sum(F.xxhash64(F.lit(seed), number, "line").cast("decimal(28, 0)")) for seed in range(2)]
+    numbered = lookup(placed, shifts, ["file_id", "block"], "inner")
+    return numbered.groupBy("file_id").agg(F.concat_ws("/", *sums).alias("body_hash"))
+
+
 def lowered_header() -> Column:
     return F.transform("header", ascii_lower)
 
@@ -98,9 +126,12 @@ def header_positions(columns: Sequence[str]) -> Column:
 
 
 class CsvFolder:
-    """The CSV files in a folder and its subfolders, listed once. A file's ``file_id`` is its URI."""
+    """The CSV files under one or more paths, listed once. A file's ``file_id`` is its URI.
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    Whether a file is read whole or in splits changes how the work is spread, never its header or lines.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES):
         is_small = F.col("_metadata.file_size") <= whole_file_bytes
         file_id = F.col("_metadata.file_path").alias("file_id")
         self._listing = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
@@ -125,28 +156,33 @@ class CsvFolder:
             F.struct("block", F.monotonically_increasing_id().alias("row")).alias("place"),
             csv_text.without_carriage_return(F.col("value")).alias("line"),
         )
-        numbered = stage(numbered.where(csv_text.has_content(F.col("line"))), "csv-lines")
-        first = F.min_by("line", "place").alias("header_line"), F.min("place").alias("place")
+        numbered = stage(numbered, "csv-lines")
+        has_content = csv_text.has_content(F.col("line"))
+        content = F.when(has_content, F.col("place"))
+        first = F.coalesce(F.min_by("line", content), F.lit("")).alias("header_line"), F.min(content).alias("place")
         headers = checkpoint(numbered.groupBy("file_id").agg(*first))
-        data_lines = lookup(numbered, headers.select("file_id", "place"), ["file_id", "place"], "left_anti")
+        data_lines = lookup(numbered.where(has_content), headers.select("file_id", "place"), ["file_id", "place"], "left_anti")
         files = small.unionByName(headers.drop("place"), allowMissingColumns=True)
-        return CsvFiles(_described(files), data_lines.drop("place"))
+        return CsvFiles(_described(files), data_lines.drop("place"), numbered)
 
 
-def stream_uploads(spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+def stream_uploads(
+    spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The files that land in ``<path>/<sender>/`` as a stream of uploads, the subfolder being the ``source_id``.
 
-    ``file_path`` is the bare file name, so a file sent again into a dated subfolder counts as the same one.
+    ``file_path`` is the bare file name, so a file sent again into a dated subfolder counts as the same one. A
+    file too large for one task has a null ``body``, and is read in splits by ``CsvFiles.from_arrivals``.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    uri = F.col("_metadata.file_path")
+    reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    uri, is_small = F.col("_metadata.file_path"), F.col("length") <= whole_file_bytes
     below_root = F.substring_index(uri, f"/{quote(path.rstrip('/').rsplit('/', 1)[-1])}/", -1)
-    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
-        uri.alias("file_id"),
-        F.substring_index(below_root, "/", 1).alias("source_id"),
-        dataset_name_of(uri).alias("file_path"),
-        F.col("value").alias("body"),
-    )
+    described = uri.alias("file_id"), F.substring_index(below_root, "/", 1).alias("source_id"), dataset_name_of(uri).alias("file_path")
+
+    def listed(condition: Column, body: Column) -> DataFrame:
+        return reader.load(path, schema=_BINARY_FILE_SCHEMA).where(condition).select(*described, body.cast("string").alias("body"))
+
+    return listed(is_small, F.col("content")).union(listed(~is_small, F.lit(None)))
 
 
 def dataset_name_of(file_id: Column) -> Column:

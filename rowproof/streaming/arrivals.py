@@ -32,26 +32,27 @@ def start_csv_arrivals(
     """Audit a stream of uploads (``file_id``, ``source_id``, ``file_path``, ``body``), each file only once.
 
     The uploads can be rows of a table, or come from a landing folder through ``csv_files.stream_uploads``.
-    Uploads with the same source, path and body are one file; ``SEEN_FILES`` remembers them by the body's SHA-256,
+    Uploads with the same source, path and body are one file; ``SEEN_FILES`` remembers them by a hash of the body,
     so bodies are never shuffled to find repeats. Audited lines are appended to ``audit``, files without the
     ``key`` column to ``quarantine``, and ``totals`` keeps the counts per source.
     """
     validate_file_rules(uploads.sparkSession, columns, rules)
 
     def write_batch(output: OutputFolder, release: Release, batch: DataFrame) -> None:
-        hashed = CsvFiles.from_uploads(batch).files.withColumn("body_hash", F.sha2("body", 256))
-        files = hashed.groupBy(*_IDENTITY).agg(
+        csv = CsvFiles.from_arrivals(batch)
+        files = csv.files.groupBy(*_IDENTITY).agg(
             F.min("file_id").alias("file_id"), F.bool_or(has_column(key)).alias("accepted")
         )
         if output.releases:
             files = files.join(SEEN_FILES.read(output), _IDENTITY, "left_anti")
         files = SEEN_FILES.add(output, release, files.select(*_IDENTITY, "file_id", "accepted"))
 
-        def first_uploads(accepted: bool) -> DataFrame:
-            return batch.join(files.where(F.col("accepted") == accepted).select("file_id"), "file_id", "left_semi")
+        def first_uploads(uploads: DataFrame, accepted: bool) -> DataFrame:
+            return uploads.join(files.where(F.col("accepted") == accepted).select("file_id"), "file_id", "left_semi")
 
-        rejected = first_uploads(accepted=False).withColumn("reason", F.lit(f"The header has no {key} column."))
-        lines = CsvFiles.from_uploads(first_uploads(accepted=True)).records(columns, "source_id", "dataset_name")
+        rejected = first_uploads(batch, accepted=False).withColumn("reason", F.lit(f"The header has no {key} column."))
+        new = CsvFiles(first_uploads(csv.files.drop("body_hash"), accepted=True), csv.split_lines)
+        lines = new.records(columns, "source_id", "dataset_name")
         audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 
         counts = [
@@ -66,4 +67,4 @@ def start_csv_arrivals(
         added_up = sum_per_key(["source_id"])
         output.upsert(release, "totals", added_up(union_all(counts).fillna(0)), added_up)
 
-    return start(uploads, output_dir, write_batch, settings)
+    return start(uploads, output_dir, write_batch, settings, replaced=["totals"], compacted=[SEEN_FILES])

@@ -158,6 +158,21 @@ def test_files_landing_in_a_folder_are_audited_once(spark, tmp_path, out):
     assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 3, 1, 1, 2, 1)]
 
 
+def test_large_files_arrive_in_splits_and_are_recognised_when_sent_again(spark, tmp_path, out):
+    lines = [f"{n},n{n}\n" for n in range(2000)]
+    bodies = {"monday": lines, "tuesday": lines, "wednesday": lines[::-1]}
+    for split_bytes, (day, body) in zip((4096, 7000, 4096), bodies.items()):
+        (tmp_path / "landing" / "north" / day).mkdir(parents=True)
+        (tmp_path / "landing" / "north" / day / "a [1].csv").write_text("".join(["id,name\n", *body]))
+        uploads = stream_uploads(spark, str(tmp_path / "landing"), whole_file_bytes=100)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        try:
+            arrivals.start_csv_arrivals(uploads, ["id", "name"], "id", [rules.regex("r", "id", "..")], out).awaitTermination()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 3, 2, 0, 4000, 20)]
+
+
 def test_outlier_rules_are_refused_on_a_stream(spark, tmp_path, out):
     with pytest.raises(RuleError, match="stream"):
         records.start_quarantine(read_stream(spark, str(tmp_path), FEED_SCHEMA), [rules.outlier("o", "source_id")], out)
