@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rowproof.functions.names import column
 from rowproof.jobs.audit import write_audit
 from rowproof.operators.audit import Audit, row_rule_counts, violation_columns
-from rowproof.operators.profile import table_profile
 from rowproof.operators.trials import require_runnable
-from rowproof.plans.derivation import describe_dataset, generate_rules
+from rowproof.plans.derivation import describe_dataset, generate_rules, take_census
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import Rule, RuleError, row_rules
 from rowproof.sources.csv_files import read_csv
@@ -26,8 +25,8 @@ class Described(NamedTuple):
 
 
 def _write_metadata(release: Release, df: DataFrame, dataset_name: str) -> Described:
-    profile = release.write("profile", table_profile(df))
-    metadata = describe_dataset(df, dataset_name, profile)
+    census = take_census(df)
+    profile, metadata = release.write("profile", census.profile.coalesce(1)), describe_dataset(df, dataset_name, census)
     release.write_json("metadata", metadata.to_document())
     return Described(profile, metadata)
 

@@ -90,6 +90,19 @@ def _declared_type(kind: T.DataType) -> str | None:
     return next((label for kinds, label in _DECLARED_TYPES if isinstance(kind, kinds)), "other")
 
 
+def settled_types(df: DataFrame, columns: Sequence[str], overrides: Mapping[str, str] | None) -> dict[str, str | None]:
+    """The semantic type that each column has by its name, its declared type or an override; None if the values decide."""
+    settled = {name: _declared_type(df.schema[name].dataType) for name in columns}
+    settled.update({name: "identifier" for name in columns if _is_identifier(name)})
+    return settled | {name: label for name, label in (overrides or {}).items() if name in settled}
+
+
+def pii_by_name(name: str) -> str | None:
+    """The category of personal data that a column's name announces, a direct one before an indirect."""
+    announced = {PII_OF_TYPE.get(d.semantic_type) for d in DETECTORS if name_tokens(name).intersection(d.name_words)}
+    return next((category for category in (DIRECT, INDIRECT) if category in announced), None)
+
+
 def infer_semantic_types(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -102,9 +115,7 @@ def infer_semantic_types(
     the first detector that matches ``min_share`` of the non-null values wins. All columns share one scan.
     """
     columns = columns or df.columns
-    settled = {name: _declared_type(df.schema[name].dataType) for name in columns}
-    settled.update({name: "identifier" for name in columns if _is_identifier(name)})
-    settled.update({name: label for name, label in (overrides or {}).items() if name in settled})
+    settled = settled_types(df, columns, overrides)
     open_columns = [name for name in columns if settled[name] is None]
 
     def matching(detector: Detector) -> Column:
@@ -147,15 +158,11 @@ def classify_pii(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         F.count_if("phone").alias("phone_rows"),
         F.count_if(F.col("email") | F.col("phone")).alias("pii_rows"),
     )
-    words = {
-        category: [word for d in DETECTORS if PII_OF_TYPE.get(d.semantic_type) == category for word in d.name_words]
-        for category in (DIRECT, INDIRECT)
-    }
-    category = (
-        F.when(_named(columns, *words[DIRECT]), DIRECT)
-        .when(_named(columns, *words[INDIRECT]), INDIRECT)
-        .when(F.col("pii_rows") > 0, DIRECT)
-    )
+
+    def announced(category: str) -> Column:
+        return F.col("column_name").isin([name for name in columns if pii_by_name(name) == category])
+
+    category = F.when(announced(DIRECT), DIRECT).when(announced(INDIRECT), INDIRECT).when(F.col("pii_rows") > 0, DIRECT)
     return for_every_column(counts, columns).select(
         "column_name", category.alias("pii_category"), "email_rows", "phone_rows", "pii_rows"
     )

@@ -10,13 +10,18 @@ estimates decide how long this takes, never what it finds.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowproof.functions.names import sql_name
+from rowproof.operators.joins import lookup
+from rowproof.operators.profile import typed_cells
 from rowproof.operators.reshape import stack
 from rowproof.operators.sketches import approx_profile
 from rowproof.plans.rules import DEFAULT_THRESHOLD
+from rowproof.sources.scratch import stage
 from rowproof.sources.tables import small_table
 
 # A set of columns, as their positions in the list of candidates.
@@ -34,17 +39,39 @@ def estimated_counts(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet
     return {sets[int(row["column_name"])]: row["distinct_estimate"] for row in profile.collect()}
 
 
-def _exact_counts(df: DataFrame, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """Each set's exact number of distinct combinations. A row is stacked once per set, other columns blanked."""
-    slots = [f"slot{i}" for i in range(len(df.columns))]
-    counts = {}
-    for start in range(0, len(sets), _SETS_PER_SCAN):
-        cells = [
-            (index, *(sql_name(name) if i in members else "NULL" for i, name in enumerate(df.columns)))
-            for index, members in enumerate(sets[start : start + _SETS_PER_SCAN], start)
-        ]
-        counted = stack(df, cells, ["candidate", *slots]).distinct().groupBy("candidate").count()
-        counts.update({sets[index]: distinct for index, distinct in counted.collect()})
+def repeated_value_codes(df: DataFrame) -> DataFrame:
+    """The rows with a bigint code in place of each value that its column repeats, and null for any other.
+
+    Each value is shuffled here once, whatever number of sets it is later counted in. Rows without any repeated
+    value are left out.
+    """
+    names = [f"code{i}" for i in range(len(df.columns))]
+    numbered = stage(df.toDF(*names).withColumn("row", F.monotonically_increasing_id()), "rows")
+    cells, slots = typed_cells(numbered, names, ["row"])
+    cells = cells.select("row", F.struct("column_position", *slots.values()).alias("cell"))
+    repeated = cells.groupBy("cell").agg(F.min("row").alias("code"), F.count("*").alias("rows")).where("rows > 1")
+    coded = lookup(cells, repeated.drop("rows"), ["cell"], "inner").groupBy("row")
+    codes = [F.expr(f"max(IF(cell.column_position = {i}, code, NULL)) AS {name}") for i, name in enumerate(names, 1)]
+    return stage(coded.agg(*codes).drop("row"), "codes")
+
+
+def repeats_per_set(codes: DataFrame, sets: Sequence[ColumnSet]) -> DataFrame:
+    """Each ``candidate``'s rows beyond the first of their combination. Rows unique in one of its columns are skipped."""
+    width = max(map(len, sets))
+    slots = [f"slot{i}" for i in range(width)]
+    cells = [
+        (index, *(f"code{i}" for i in sorted(members)), *["0L"] * (width - len(members)))
+        for index, members in enumerate(sets)
+    ]
+    combinations = stack(codes, cells, ["candidate", *slots]).dropna().groupBy("candidate", *slots).count()
+    return combinations.groupBy("candidate").agg(F.sum(F.col("count") - 1).alias("repeats"))
+
+
+def _exact_counts(codes: DataFrame, rows: int, sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """Each set's exact number of distinct combinations."""
+    counts = dict.fromkeys(sets, rows)
+    for some in batched(sets, _SETS_PER_SCAN):
+        counts.update({some[index]: rows - repeats for index, repeats in repeats_per_set(codes, some).collect()})
     return counts
 
 
@@ -72,7 +99,7 @@ def discover_keys(
 ) -> DataFrame:
     """The minimal column sets on which at most ``threshold`` of the rows are repeats, null being a value."""
     candidates = df.selectExpr(*map(sql_name, columns))
-    rows = candidates.count()
+    rows, codes = candidates.count(), repeated_value_codes(candidates)
     exact: dict[ColumnSet, int] = {}
     estimated: dict[ColumnSet, int] = {}
 
@@ -99,7 +126,7 @@ def discover_keys(
         unchecked = [key for key in keys if key not in exact] + [other for other in others if proven(other) is None]
         if not unchecked:
             break
-        exact.update(_exact_counts(candidates, sorted(unchecked, key=sorted)))
+        exact.update(_exact_counts(codes, rows, sorted(unchecked, key=sorted)))
 
     failures = {tuple(columns[i] for i in sorted(key)): rows - exact[key] for key in keys}
     return small_table(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import finite, is_finite, ratio
 from rowproof.functions.text import shape
 from rowproof.operators.histograms import column_quantiles
+from rowproof.operators.joins import lookup
 from rowproof.operators.reshape import pick, require_numeric, stack, stack_values, union_all, with_zero_counts
 from rowproof.sources.scratch import checkpoint
 from rowproof.sources.tables import small_table
@@ -24,11 +25,10 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def _counts_per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Rows, nulls and distinct values per ``by`` group and ``column_position``, in one scan.
+def typed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, dict[DataType, str]]:
+    """A row for every cell, with its ``column_position`` and one slot per data type, and the slots' names.
 
-    Every cell becomes a row with one slot per data type, so values are compared as what they are, never as
-    text or by hash. Counting each value first spreads the work by value and collapses hot values early.
+    Values are thus compared as what they are, never as text or by hash.
     """
     types = [df.schema[name].dataType for name in columns]
     slots = {kind: f"_value{index}" for index, kind in enumerate(dict.fromkeys(types))}
@@ -36,14 +36,27 @@ def _counts_per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str]
         (position, *(sql_name(name) if slot == kind else "NULL" for slot in slots))
         for position, (name, kind) in enumerate(zip(columns, types), start=1)
     ]
-    groups = [*map(column, by), "column_position"]
-    values = stack(df, cells, ["column_position", *slots.values()], by).groupBy(*groups, *slots.values()).count()
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
-    return values.groupBy(*groups).agg(
+    return stack(df, cells, ["column_position", *slots.values()], keep), slots
+
+
+def value_totals(slots: Iterable[str]) -> list[Column]:
+    """Aggregates over distinct ``typed_cells`` with their ``count``: the rows, nulls and distinct values."""
+    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
+    return [
         F.sum("count").alias("row_count"),
         F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
         F.count("*").alias("distinct_count"),
-    )
+    ]
+
+
+def _counts_per_column(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows, nulls and distinct values per ``by`` group and ``column_position``, in one scan.
+
+    Counting each value first spreads the work by value and collapses hot values early.
+    """
+    cells, slots = typed_cells(df, columns, by)
+    groups = [*map(column, by), "column_position"]
+    return cells.groupBy(*groups, *slots.values()).count().groupBy(*groups).agg(*value_totals(slots.values()))
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -71,12 +84,17 @@ def distinct_ratio(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def table_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: position, declared type, row, null and distinct counts, and both ratios."""
     columns = columns or df.columns
+    return profile_of_counts(df, columns, _counts_per_column(df, columns))
+
+
+def profile_of_counts(df: DataFrame, columns: Sequence[str], counts: DataFrame) -> DataFrame:
+    """The ``table_profile`` that follows from the ``value_totals`` of each ``column_position``."""
     declared = small_table(
         df.sparkSession,
         [(name, index, df.schema[name].dataType.simpleString()) for index, name in enumerate(columns, start=1)],
         "column_name string, column_position int, data_type string",
     )
-    counted = declared.join(F.broadcast(_counts_per_column(df, columns)), "column_position", "left")
+    counted = declared.join(F.broadcast(counts), "column_position", "left")
     counted = counted.select(*declared.columns, "row_count", "null_count", "distinct_count")
     return with_zero_counts(counted).withColumns(_ratios())
 
@@ -118,17 +136,28 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_by(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Each group's profile beside the whole table's null ratio, with the emptiest group ranked first.
 
-    The groups are meant to be senders or the like: the ranking sorts one row per group and column.
+    Only the distinct null ratios are sorted, of which there are few however many groups share them.
     """
-    all_groups = Window.partitionBy("column_position")
-    return _counts_per_column(df, columns, [group]).withColumns(_ratios()).select(
+    counts = checkpoint(_counts_per_column(df, columns, [group]).withColumns(_ratios()))
+    levels = counts.groupBy("column_position", "null_ratio").agg(
+        F.count("*").alias("groups"), F.sum("null_count").alias("nulls"), F.sum("row_count").alias("rows")
+    )
+    same_column = Window.partitionBy("column_position")
+    at_least_as_empty = F.sum("groups").over(same_column.orderBy(F.desc("null_ratio")))
+    ranked = levels.select(
+        "column_position",
+        "null_ratio",
+        (F.sum("nulls").over(same_column) / F.sum("rows").over(same_column)).alias("overall_null_ratio"),
+        (at_least_as_empty - F.col("groups") + 1).cast("int").alias("null_rank"),
+    )
+    return lookup(counts, ranked, ["column_position", "null_ratio"], "inner").select(
         column(group),
         pick(columns, F.col("column_position") - 1).alias("column_name"),
         "row_count",
         "null_ratio",
         "distinct_ratio",
-        (F.sum("null_count").over(all_groups) / F.sum("row_count").over(all_groups)).alias("overall_null_ratio"),
-        F.rank().over(all_groups.orderBy(F.desc("null_ratio"))).alias("null_rank"),
+        "overall_null_ratio",
+        "null_rank",
     )
 
 

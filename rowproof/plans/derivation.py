@@ -6,40 +6,45 @@ Only per-column and per-pair figures are collected, so the decisions here cost t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, permutations
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowproof.concurrency import concurrently
 from rowproof.functions import patterns
-from rowproof.functions.names import column, sql_name, sql_string
+from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import is_finite_sql
-from rowproof.operators.checks import accepted_shapes
+from rowproof.functions.text import shape
 from rowproof.operators.correlation import correlations
 from rowproof.operators.discovery import STRONG_CORRELATION
 from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.inference import (
     DETECTORS,
+    DIRECT,
     MIN_CHARACTER_SUPPORT,
     PII_OF_TYPE,
-    classify_pii,
-    infer_semantic_types,
+    Detector,
     name_tokens,
+    pii_by_name,
+    settled_types,
 )
-from rowproof.operators.profile import null_ratio, table_profile
+from rowproof.operators.profile import null_ratio, profile_of_counts, table_profile, typed_cells, value_totals
 from rowproof.operators.reshape import columns_of_type, text_columns
 from rowproof.plans import rules
 from rowproof.plans.metadata import ColumnDescription, DatasetDescription, Recommendation
 from rowproof.plans.rules import Rule
+from rowproof.sources.tables import small_table
 
 _PERSONAL_DOMAIN = "customer_data"
 _CORRELATION_SLACK = 0.1
 _UNNUMBERED = ""
+_PERSONAL, _USUAL_SHAPE = "personal", "usual_shape"
 
 _ACTIONS = {
     "high": "Hold the record and flag it for manual review",
@@ -99,15 +104,64 @@ def _pattern(semantic_type: str, common: str) -> str | None:
     return patterns.anchored(_FIXED_FORMS[semantic_type]) if semantic_type in _FIXED_FORMS else None
 
 
-def _common_extras(df: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
-    """Per free-form column, those of its kind's optional characters that are common in it."""
-    optional = {name: _FREE_FORMS[kind][1] for name, kind in types.items() if kind in _FREE_FORMS}
-    tests = {(name, c): f"contains({sql_name(name)}, {sql_string(c)})" for name in optional for c in optional[name]}
-    shares = _shares(df, tests)
-    return {
-        name: "".join(c for c in characters if _reaches(shares[name, c], MIN_CHARACTER_SUPPORT))
-        for name, characters in optional.items()
-    }
+@dataclass(frozen=True)
+class Census:
+    """What one scan tells about a table's columns: its ``profile``, and per column the figures that metadata needs."""
+
+    profile: DataFrame
+    settled: Mapping[str, str | None]
+    figures: Mapping[str, Mapping[str, Any]]
+
+    def share(self, name: str, test: str) -> float | None:
+        """The part of a column's non-null values that pass a test."""
+        figures = self.figures[name]
+        filled = figures["row_count"] - figures["null_count"]
+        return figures[test] / filled if filled else None
+
+    def inferred_type(self, name: str, min_share: float) -> str:
+        matching = (d.semantic_type for d in DETECTORS if _reaches(self.share(name, d.semantic_type), min_share))
+        return self.settled[name] or next(matching, "unknown" if self.share(name, _PERSONAL) is None else "text")
+
+
+def _character_test(character: str) -> str:
+    return f"has_{ord(character)}"
+
+
+def take_census(df: DataFrame, overrides: Mapping[str, str] | None = None) -> Census:
+    """Count each distinct value once, and run every test on those counts instead of on the rows.
+
+    ``overrides`` fixes the semantic types of chosen columns.
+    """
+    names, settled = df.columns, settled_types(df, df.columns, overrides)
+    cells, slots = typed_cells(df, names)
+    text = F.col(slots[T.StringType()]) if T.StringType() in slots else F.lit(None).cast("string")
+
+    def among(chosen: Callable[[str], object]) -> Column:
+        return F.col("column_position").isin([place for place, name in enumerate(names, 1) if chosen(name)])
+
+    def may_be(detector: Detector, name: str) -> bool:
+        return not settled[name] and (not detector.hints or bool(name_tokens(name).intersection(detector.hints)))
+
+    tests = {d.semantic_type: among(partial(may_be, d)) & d.matches(text) for d in DETECTORS}
+    may_be_text = among(lambda name: settled[name] in (None, "text"))
+    tests[_PERSONAL] = may_be_text & (patterns.holds_email(text) | patterns.holds_phone(text))
+    tests |= {_character_test(c): text.contains(c) for _, optional in _FREE_FORMS.values() for c in optional}
+
+    identifier_shape = F.when(among(lambda name: settled[name] == "identifier"), shape(text)).alias("shape")
+    values = cells.groupBy("column_position", *slots.values()).count()
+    passing = [F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()]
+    by_shape = values.groupBy("column_position", identifier_shape).agg(*value_totals(slots.values()), *passing)
+    counts = ["row_count", "null_count", "distinct_count", *tests]
+    commonest = F.min(F.when(F.col("shape").isNotNull(), F.struct(-F.col("row_count"), "shape"))).alias("commonest")
+    totals = by_shape.groupBy("column_position").agg(*[F.sum(name).alias(name) for name in counts], commonest)
+
+    figures = {name: dict.fromkeys([*counts, _USUAL_SHAPE], 0) for name in names}
+    for row in totals.collect():
+        negated_rows, usual = row["commonest"] or (0, None)
+        figures[names[row["column_position"] - 1]] = row.asDict() | {"shape": usual, _USUAL_SHAPE: -negated_rows}
+    stored = [(place, *(figures[name][count] for count in counts[:3])) for place, name in enumerate(names, 1)]
+    schema = "column_position int, row_count bigint, null_count bigint, distinct_count bigint"
+    return Census(profile_of_counts(df, names, small_table(df.sparkSession, stored, schema)), settled, figures)
 
 
 def _business_domain(types: Mapping[str, str], lexicon: Mapping[str, Sequence[str]]) -> str:
@@ -119,51 +173,45 @@ def _business_domain(types: Mapping[str, str], lexicon: Mapping[str, Sequence[st
 def describe_dataset(
     df: DataFrame,
     dataset_name: str,
-    profile: DataFrame | None = None,
+    census: Census | None = None,
     lexicon: Mapping[str, Sequence[str]] | None = None,
     overrides: Mapping[str, str] | None = None,
     evidence: Evidence = Evidence(),
 ) -> DatasetDescription:
-    """Infer the metadata document of a table.
+    """Infer the metadata document of a table, in one scan or from a ``census`` taken with the same overrides.
 
-    ``profile`` is its ``table_profile``, if that exists already. ``lexicon`` maps words of column names to the
-    business domains they vote for, and ``overrides`` fixes the semantic types of chosen columns. A column is
-    personal by its type, or because it is free text in which an email address or a phone number occurs. The
-    first identifier is taken to be the table's key, and has to be filled and unique however dirty it is now.
+    ``lexicon`` maps words of column names to the business domains they vote for, and ``overrides`` fixes the
+    semantic types of chosen columns. A column is personal by its type, or because it is free text in which an
+    email address or a phone number occurs. The first identifier is taken to be the table's key, and has to be
+    filled and unique however dirty it is now.
     """
-    texts = text_columns(df)
-    counts, inferred = concurrently(
-        df.sparkSession,
-        lambda: _by_column(table_profile(df) if profile is None else profile),
-        lambda: _by_column(infer_semantic_types(df, min_share=evidence.min_type_share, overrides=overrides)),
-    )
-    types = {name: _announced_type(name, inferred[name]["semantic_type"]) for name in df.columns}
+    texts, census = text_columns(df), census or take_census(df, overrides)
+    types = {name: _announced_type(name, census.inferred_type(name, evidence.min_type_share)) for name in df.columns}
     types.update({name: label for name, label in (overrides or {}).items() if name in types})
-    personal, extras, shapes = concurrently(
-        df.sparkSession,
-        lambda: _by_column(classify_pii(df, [name for name in texts if types[name] == "text"])),
-        lambda: _common_extras(df, {name: types[name] for name in texts}),
-        lambda: accepted_shapes(df, [name for name in texts if types[name] == "identifier"]),
-    )
     record_key = next((name for name in df.columns if types[name] == "identifier"), None)
 
+    def common_extras(name: str) -> str:
+        optional = _FREE_FORMS[types[name]][1] if types[name] in _FREE_FORMS else ""
+        return "".join(c for c in optional if _reaches(census.share(name, _character_test(c)), MIN_CHARACTER_SUPPORT))
+
     def recommendations(name: str) -> Iterator[Recommendation]:
-        kind, figures = types[name], counts[name]
-        is_identifier = kind == "identifier"
-        if name == record_key or (figures["row_count"] and figures["null_ratio"] <= evidence.max_null_ratio):
+        kind, figures = types[name], census.figures[name]
+        is_identifier, rows = kind == "identifier", figures["row_count"]
+        if name == record_key or (rows and figures["null_count"] / rows <= evidence.max_null_ratio):
             severity = "high" if is_identifier else "medium"
             yield Recommendation(rules.COMPLETENESS, None, severity, f"{name} should always be filled.")
-        if name == record_key or (is_identifier and (figures["distinct_ratio"] or 0) >= evidence.min_key_ratio):
+        if name == record_key or (is_identifier and rows and figures["distinct_count"] / rows >= evidence.min_key_ratio):
             yield Recommendation(rules.UNIQUENESS, None, "high", f"{name} should identify one row.")
-        if name in texts and (pattern := _pattern(kind, extras.get(name, ""))):
+        if name in texts and (pattern := _pattern(kind, common_extras(name))):
             severity = "high" if kind in PII_OF_TYPE else "medium"
             yield Recommendation(rules.REGEX, pattern, severity, f"{name} should be a well-formed {kind}.")
-        for usual, share in shapes.get(name, {}).items():
-            if share >= evidence.min_shape_share:
-                yield Recommendation(rules.FORMAT_CONSISTENCY, usual, "low", f"{name} should keep its shape.")
+        if figures[_USUAL_SHAPE] and _reaches(census.share(name, _USUAL_SHAPE), evidence.min_shape_share):
+            yield Recommendation(rules.FORMAT_CONSISTENCY, figures["shape"], "low", f"{name} should keep its shape.")
 
     def category(name: str) -> str | None:
-        return personal[name]["pii_category"] if name in personal else PII_OF_TYPE.get(types[name])
+        if name in texts and types[name] == "text":
+            return pii_by_name(name) or (DIRECT if census.figures[name][_PERSONAL] else None)
+        return PII_OF_TYPE.get(types[name])
 
     columns = tuple(
         ColumnDescription(name, types[name], category(name), tuple(recommendations(name))) for name in df.columns
@@ -214,32 +262,31 @@ def _uniqueness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
     ]
 
 
-def _range_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
-    tests = {name: f"IF({is_finite_sql(name)}, {sql_name(name)} >= 0, NULL)" for name in _measures(df)}
-    return [
-        rules.in_range(_UNNUMBERED, name, low=0)
-        for name, share in _shares(df, tests).items()
-        if _reaches(share, evidence.min_non_negative_share)
-    ]
-
+def _row_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:
+    """Range and date-order rules, all tested in one scan.
 
-def _order_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:
-    """Text only sorts like dates while it is well formed, so other values are left to the pattern rules."""
+    Text only sorts like dates while it is well formed, so other values are left to the pattern rules.
+    """
+    ranges = {
+        rules.in_range(_UNNUMBERED, name, low=0): f"IF({is_finite_sql(name)}, {sql_name(name)} >= 0, NULL)"
+        for name in _measures(df)
+    }
     typed = columns_of_type(df, T.DateType, T.TimestampType, T.TimestampNTZType)
     well_formed = {name: rules.match_condition(name, patterns.anchored(patterns.ISO_DATE)) for name in text_dates}
     dates = df.withColumns({name: F.when(F.expr(test), column(name)) for name, test in well_formed.items()})
-    candidates = [
+    orders = [
         rules.cross_column(_UNNUMBERED, later, ">", earlier)
         for names in (typed, text_dates)
         for later, earlier in permutations(names, 2)
     ]
-    shares = _shares(dates, {rule: rule.condition for rule in candidates})
+    shares = _shares(dates, ranges | {rule: rule.condition for rule in orders})
 
     def guarded(rule: Rule) -> Rule:
         guards = " AND ".join(well_formed[name] for name in rule.target_columns if name in well_formed)
         return replace(rule, condition=f"NOT ({guards}) OR {rule.condition}") if guards else rule
 
-    return [guarded(rule) for rule in candidates if _reaches(shares[rule], evidence.min_ordered_share)]
+    followed = [rule for rule in ranges if _reaches(shares[rule], evidence.min_non_negative_share)]
+    return followed + [guarded(rule) for rule in orders if _reaches(shares[rule], evidence.min_ordered_share)]
 
 
 def _correlation_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
@@ -273,11 +320,7 @@ def generate_rules(
     """
     described_dates = [c.column_name for c in metadata.columns if c.semantic_type == "date"] if metadata else []
     text_dates = [name for name in text_columns(df) if name in described_dates]
-    searches = [
-        partial(_range_rules, df, evidence),
-        partial(_order_rules, df, text_dates, evidence),
-        partial(_correlation_rules, df, evidence),
-    ]
+    searches = [partial(_row_rules, df, text_dates, evidence), partial(_correlation_rules, df, evidence)]
     if metadata is None:
         searches += [partial(_completeness_rules, df, evidence), partial(_uniqueness_rules, df, evidence)]
     if outliers:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rowproof.operators import histograms, joins, quantiles
 from rowproof.operators.clipping import outlier_clipping
 from rowproof.operators.components import connected_components
-from rowproof.operators.keys import discover_keys, estimated_counts
+from rowproof.operators.keys import discover_keys, estimated_counts, repeated_value_codes, repeats_per_set
 from rowproof.operators.sketches import approx_profile
 from tests.support import assert_same_rows, clipped, frame, physical_plan, rows_of
 
@@ -137,6 +137,13 @@ def test_discovered_keys_do_not_depend_on_the_estimates(spark, estimate):
     assert_same_rows(rows_of(found, "target_columns", "failure_count"), expected)
 
 
+def test_key_candidates_are_counted_on_codes_of_repeated_values_only(spark):
+    df = frame(spark, "a string, b string", ("x", None), ("x", None), ("x", "lone"), ("alone", "single"))
+    codes = repeated_value_codes(df)
+    assert codes.dtypes == [("code0", "bigint"), ("code1", "bigint")] and codes.count() == 3
+    assert rows_of(repeats_per_set(codes, [frozenset([0]), frozenset([0, 1])])) == [(0, 2), (1, 1)]
+
+
 def test_estimates_do_not_depend_on_how_rows_are_stored(spark):
     df = spark.range(200_000).selectExpr("string(id) AS many", "string(id % 900) AS few")
     first, second = (rows_of(approx_profile(df.repartition(tasks))) for tasks in (1, 7))
