@@ -9,7 +9,7 @@ from rowproof.learning.classifier import TokenClassifier
 from rowproof.queries.tables import CONTACT_COLUMNS, suite
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_spread, read_table
+from rowproof.sources.tables import read_table
 
 
 def _saved(spark: SparkSession, classifier: TokenClassifier) -> TokenClassifier:
@@ -19,25 +19,25 @@ def _saved(spark: SparkSession, classifier: TokenClassifier) -> TokenClassifier:
 
 def learned_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued column's semantic type, also where its header says nothing."""
-    catalog = read_spread(spark, data_dir, "catalog_columns")
+    catalog = read_table(spark, data_dir, "catalog_columns")
     return columns.predict_semantic_types(_saved(spark, columns.train_semantic_types(catalog)), catalog)
 
 
 def learned_pii_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalogued column identifies people directly, indirectly or not at all."""
-    catalog = read_spread(spark, data_dir, "catalog_columns")
+    catalog = read_table(spark, data_dir, "catalog_columns")
     return columns.predict_pii_categories(_saved(spark, columns.train_pii_categories(catalog)), catalog)
 
 
 def learned_business_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued dataset's business domain."""
-    catalog = read_spread(spark, data_dir, "catalog_columns")
+    catalog = read_table(spark, data_dir, "catalog_columns")
     return columns.predict_business_domains(_saved(spark, columns.train_business_domains(catalog)), catalog)
 
 
 def learned_review_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contact's chance of being rejected in a review."""
-    contacts, labels = read_spread(spark, data_dir, "contacts"), read_table(spark, data_dir, "review_labels")
+    contacts, labels = read_table(spark, data_dir, "contacts"), read_table(spark, data_dir, "review_labels")
     rules = suite(spark, data_dir)
     classifier = _saved(spark, review_priority.train_review_priority(contacts, rules, CONTACT_COLUMNS, labels))
     return review_priority.predict_review_priority(classifier, contacts, rules, CONTACT_COLUMNS)

@@ -10,7 +10,7 @@ from rowproof.operators import drift, profile, rows, sketches
 from rowproof.queries.tables import CONTACT_COLUMNS, LOAD_ORDER, MEASURES
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
-from rowproof.sources.tables import read_spread, read_table
+from rowproof.sources.tables import read_table
 
 WAREHOUSE_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events")
 FORMATTED_COLUMNS = ("customer_id", "phone", "price", "order_date", "ship_date")
@@ -38,7 +38,7 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the contacts as JSON lines, and return each line with its first field, the id of its row."""
-    lines = exports.run_json_export(read_spread(spark, data_dir, "contacts"), new_folder(spark, "records"))
+    lines = exports.run_json_export(read_table(spark, data_dir, "contacts"), new_folder(spark, "records"))
     first_field = F.substring_index(F.substring_index("record_json", ",", 1), ":", -1)
     return lines.select(first_field.cast("bigint").alias("row_id"), "record_json")
 
@@ -55,17 +55,17 @@ def null_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close each of the ten contact columns comes to being a key."""
-    return profile.distinct_ratio(read_spread(spark, data_dir, "contacts"), CONTACT_COLUMNS)
+    return profile.distinct_ratio(read_table(spark, data_dir, "contacts"), CONTACT_COLUMNS)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and exact distinct values of every contacts column."""
-    return profile.table_profile(read_spread(spark, data_dir, "contacts"))
+    return profile.table_profile(read_table(spark, data_dir, "contacts"))
 
 
 def nested_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of shipments, down to the fields of its struct and the elements of its list."""
-    return profile.nested_profile(read_spread(spark, data_dir, "shipments"))
+    return profile.nested_profile(read_table(spark, data_dir, "shipments"))
 
 
 def profile_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +82,22 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats that occur in the contact columns which ought to have just one."""
-    return profile.shape_profile(read_spread(spark, data_dir, "contacts"), FORMATTED_COLUMNS)
+    return profile.shape_profile(read_table(spark, data_dir, "contacts"), FORMATTED_COLUMNS)
 
 
 def find_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dummy ids, names, emails and phones that hide missing values."""
-    return profile.find_placeholders(read_spread(spark, data_dir, "contacts"), IDENTIFYING_COLUMNS)
+    return profile.find_placeholders(read_table(spark, data_dir, "contacts"), IDENTIFYING_COLUMNS)
 
 
 def profile_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which senders deliver which contact columns incompletely."""
-    return profile.profile_by(read_spread(spark, data_dir, "contacts"), "source_id", CONTACT_COLUMNS)
+    return profile.profile_by(read_table(spark, data_dir, "contacts"), "source_id", CONTACT_COLUMNS)
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a contact column changed enough for its rules to have gone stale."""
-    return drift.profile_drift(read_spread(spark, data_dir, "contacts"), "loaded_at", DRIFTING_COLUMNS)
+    return drift.profile_drift(read_table(spark, data_dir, "contacts"), "loaded_at", DRIFTING_COLUMNS)
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:

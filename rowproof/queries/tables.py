@@ -7,6 +7,7 @@
 ``dq_rules``        approved rule suites; ``draft_rules`` has unchecked ones, in successive attempts
 ``model_replies``   raw metadata documents and rule lists from a language model
 ``catalog_columns`` one row per column of many other datasets, with sample values and some labels
+``catalog_replies`` a language model's recorded replies about those datasets, in Python's syntax
 ``review_labels``   people's decisions on contact records
 ``domain_terms``    words of column names and the business domains they point to
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.operators.audit import violation_columns
 from rowproof.plans.rules import Rule, load_suite
-from rowproof.sources.tables import read_spread, read_table
+from rowproof.sources.tables import read_table
 
 CONTACT_COLUMNS = (
     "customer_id",
@@ -48,4 +49,4 @@ def suite(spark: SparkSession, data_dir: str, name: str = "contacts_v1") -> list
 def audited_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Rule]]:
     """The contacts with the violation columns of the current suite, and that suite."""
     rules = suite(spark, data_dir)
-    return violation_columns(read_spread(spark, data_dir, "contacts"), rules), rules
+    return violation_columns(read_table(spark, data_dir, "contacts"), rules), rules

@@ -6,16 +6,10 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rowproof.sources.filesystem import FileSystem
-
 DEFAULT_BATCH_BYTES = 64 * 1024**3
-# A Parquet file up to this size is usually a single row group, which Spark cannot split.
-_ROW_GROUP_BYTES = 128 * 1024**2
-_MIN_TASK_BYTES = 200 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,23 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for work that costs much more per row than a shuffle does, such as many regexes.
-
-    A table of a few unsplittable files would leave most cores idle, so its rows are dealt out among them. Any
-    larger table is read as it is, without a shuffle.
-    """
-    df = read_table(spark, data_dir, name)
-    files, cores = len(df.inputFiles()), spark.sparkContext.defaultParallelism
-    if files >= cores:
-        return df
-    size = FileSystem(spark, data_dir).size(f"{data_dir}/{name}.parquet")
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    if tasks <= files or size > files * _ROW_GROUP_BYTES:
-        return df
-    return df.repartition(tasks, F.col("_metadata.row_index"))
-
-
 def read_stream(
     spark: SparkSession, path: str, schema: str | StructType, max_batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

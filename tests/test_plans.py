@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from rowproof import apply_dq_rules, rules, table_profile
+from rowproof import apply_dq_rules, describe_dataset, generate_rules, rules, table_profile
 from rowproof.operators import catalog, replies
 from rowproof.operators import rows as row_operators
-from rowproof.sources.tables import read_spread, read_table
+from rowproof.operators.profile import profile_by
+from rowproof.queries.tables import CONTACT_COLUMNS
+from rowproof.sources.tables import read_table
 from tests.support import physical_plan
 
 
@@ -52,9 +54,22 @@ def test_replies_and_samples_are_judged_without_a_shuffle(spark, sample_dir):
         assert _nodes(df, "Exchange") == 0
 
 
-def test_only_a_table_of_too_few_files_is_spread(spark, contacts, sample_dir, tmp_path):
-    contacts.repartition(spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "contacts.parquet"))
-    assert _nodes(read_spread(spark, str(tmp_path), "contacts"), "Exchange") == 0
-    spread = read_spread(spark, sample_dir, "contacts")
-    assert spread.columns == contacts.columns
-    assert "ReadSchema: struct<email:string" in physical_plan(spread.select("email"))
+def test_a_small_table_is_read_like_a_large_one(contacts):
+    assert _nodes(contacts, "Exchange") == 0
+
+
+def test_groups_are_ranked_without_a_window_over_all_of_them(contacts):
+    assert _nodes(profile_by(contacts, "row_id", ["email"]), "Window") == 0
+
+
+def test_metadata_and_rules_take_two_scans_of_a_text_table(spark, contacts):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    texts = contacts.select(*CONTACT_COLUMNS).coalesce(1)
+    watched = texts.mapInArrow(counted, texts.schema)
+    assert generate_rules(watched, describe_dataset(watched, "contacts"), outliers=True)
+    assert scans.value == 2
