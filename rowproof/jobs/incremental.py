@@ -7,21 +7,24 @@ stopped run resumes at the first unfinished one, and a failed merge leaves the p
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowproof.concurrency import concurrently
 from rowproof.functions.names import column
 from rowproof.functions.numbers import month_of
 from rowproof.operators.audit import violated_rules, violates_any, violation_columns
 from rowproof.operators.drift import months_with_rows
+from rowproof.operators.joins import lookup
 from rowproof.operators.profile import null_ratio
 from rowproof.operators.reshape import latest_per_key, stack_values, union_all
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import validate_rules
-from rowproof.sources.outputs import OutputFolder
-from rowproof.sources.scratch import stage
+from rowproof.sources.outputs import CompactedTable, OutputFolder
+from rowproof.sources.scratch import checkpoint, stage
 from rowproof.sources.tables import small_table
 
 _HISTORY_SCHEMA = (
@@ -51,20 +54,27 @@ def _unmerged(output: OutputFolder, deliveries: Iterable[Delivery]) -> Iterable[
     return (delivery for delivery in deliveries if not output.is_published(delivery.name))
 
 
+def quality_states(key: str, order: Sequence[str]) -> CompactedTable:
+    """The table that ``merge_quality_states`` keeps; its ``read`` gives the current content."""
+
+    def merged(states: DataFrame) -> DataFrame:
+        totals = F.sum("versions").alias("versions"), F.bool_or("ever_flagged").alias("ever_flagged")
+        return latest_per_key(states, [key], order, *totals)
+
+    return CompactedTable("states", merged)
+
+
 def merge_quality_states(
     output: OutputFolder, deliveries: Iterable[Delivery], rules: Sequence[Rule], key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Audit each delivery and merge it into ``states``, which has one row per non-null ``key``.
+    """Audit each delivery and merge it into ``quality_states``, which has one row per non-null ``key``.
 
     A state holds the ``order`` columns and ``violated_rules`` of the key's latest row, its number of
     ``versions``, and whether it was ``ever_flagged``. The order of the deliveries doesn't matter. Rows without
-    a key are appended to ``set_aside``.
+    a key are appended to ``set_aside``. A delivery writes only its own keys, and reads no stored state unless it
+    is the one in twenty that compacts the table.
     """
-
-    def merged(states: DataFrame) -> DataFrame:
-        totals = F.sum("versions").alias("versions"), F.bool_or("ever_flagged").alias("ever_flagged")
-        return latest_per_key(states, [key], order, *totals)
-
+    states = quality_states(key, order)
     for name, rows in _unmerged(output, deliveries):
         validate_rules(rows, rules)
         versions = violation_columns(rows.where(column(key).isNotNull()), rules).select(
@@ -75,10 +85,25 @@ def merge_quality_states(
             violates_any(rules).alias("ever_flagged"),
         )
         with output.publish(name) as release:
-            if output.releases:
-                versions = versions.unionByName(output.current("states"))
-            release.write_all(states=merged(versions), set_aside=rows.where(column(key).isNull()))
-    return output.current("states")
+            concurrently(
+                output.spark,
+                partial(states.add, output, release, states.merge(versions)),
+                partial(release.write, "set_aside", rows.where(column(key).isNull())),
+            )
+    return states.read(output)
+
+
+def _unseen(values: DataFrame, output: OutputFolder) -> DataFrame:
+    """The values that are not stored yet.
+
+    The stored ones are filtered where they lie by the delivery's hashes, so only those that it may repeat are
+    shuffled and compared. That takes a delivery whose hashes can be broadcast; a larger one is joined as a whole.
+    """
+    values = checkpoint(values)
+    alike = lookup(output.appended("seen_values"), values.select("hash"), ["hash"], "left_semi")
+    seen = alike.selectExpr("column_name AS seen_column", "value AS seen_value")
+    same = (F.col("column_name") == F.col("seen_column")) & F.col("value").eqNullSafe(F.col("seen_value"))
+    return values.join(seen, same, "left_anti")
 
 
 def extend_profile(output: OutputFolder, deliveries: Iterable[Delivery], columns: Sequence[str]) -> DataFrame:
@@ -88,12 +113,10 @@ def extend_profile(output: OutputFolder, deliveries: Iterable[Delivery], columns
     """
     counts = ["row_count", "null_count", "distinct_count", "new_values"]
     for name, rows in _unmerged(output, deliveries):
-        values = stack_values(rows, columns, "string").distinct()
+        values = stack_values(rows, columns, "string").distinct().withColumn("hash", F.xxhash64("column_name", "value"))
         parts = [null_ratio(rows, columns)]
         if output.releases:
-            seen = output.appended("seen_values").toDF("seen_column", "seen_value")
-            same = (F.col("column_name") == F.col("seen_column")) & F.col("value").eqNullSafe(F.col("seen_value"))
-            values = values.join(seen, same, "left_anti")
+            values = _unseen(values, output)
             parts.append(output.current("history").drop("new_values"))
         with output.publish(name) as release:
             new = release.write("seen_values", values)
