@@ -33,8 +33,11 @@ def sql_name(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """A Spark SQL string literal. The parser consumes one level of backslashes, so they are doubled."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal. The parser consumes one level of backslashes, so they are doubled.
+
+    It would also fill in ``${...}`` from the settings and the environment, so that brace is written as an escape.
+    """
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B") + "'"
 
 
 def enclosed(condition: str) -> str:

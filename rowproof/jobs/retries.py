@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowproof.jobs.audit import write_audit
 from rowproof.operators.audit import violates_any
 from rowproof.operators.trials import trial_errors, trial_rows
-from rowproof.plans.rules import MAX_RULES, Rule
+from rowproof.plans.rules import MAX_RULES, Rule, with_distinct_flags
 from rowproof.plans.validation import condition_error
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.tables import collect_at_most, small_table
@@ -80,7 +80,7 @@ def run_audit_with_retries(
         raise ValueError("There must be at least one draft.")
     sample = trial_rows(df, order_by=order_by)
     attempts: list[_Attempt] = []
-    for number, rules in enumerate(drafts, start=1):
+    for number, rules in enumerate(map(with_distinct_flags, drafts), start=1):
         if errors := trial_errors(sample, rules):
             outcome = "retry" if number < len(drafts) else "exhausted"
             attempts.append(_Attempt(dataset_name, number, len(rules), outcome, error_text="\n".join(errors)))

@@ -28,6 +28,7 @@ from rowproof.plans.rules import (
     row_rules,
     rules_as_table,
     rules_of_type,
+    with_distinct_flags,
 )
 from rowproof.plans.validation import validate_rules
 
@@ -215,7 +216,7 @@ def ready_rules(df: DataFrame, metadata: DatasetDescription | None, rules: Seque
         pattern = metadata.expression_for(target, REGEX)
         return replace(rule, condition=match_condition(target, pattern)) if pattern else rule
 
-    ready = [completed(rule) for rule in rules]
+    ready = with_distinct_flags(map(completed, rules))
     validate_rules(df, ready)
     return ready
 

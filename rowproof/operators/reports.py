@@ -198,7 +198,9 @@ def sampled_verdicts(
 
     The rules are evaluated on the sample only. Those marked 'unsure' still need the full audit.
     """
-    sample = df.where(random_order(seed, row_id) <= int(fraction * (2**64 - 1)) - 2**63)
+    if not 0 < fraction <= 1:
+        raise ValueError("The fraction must be above 0 and at most 1.")
+    sample = df.where(random_order(seed, row_id) <= min(int(fraction * 2**64) - 2**63, 2**63 - 1))
     counts = row_rule_counts(violation_columns(sample, rules), rules).withColumnRenamed("total_rows", "sample_rows")
     thresholds = rules_as_table(df.sparkSession, rules).select("rule_id", "threshold")
 

@@ -14,8 +14,9 @@ from rowproof.functions import patterns
 from rowproof.functions.names import column
 from rowproof.functions.numbers import finite, ratio
 from rowproof.operators.audit import failure_counts, outlier_quartiles, violation_columns
+from rowproof.operators.correlation import correlations
 from rowproof.operators.histograms import Quartiles
-from rowproof.operators.reshape import stack_values, text_columns, union_all
+from rowproof.operators.reshape import columns_of_type, stack_values, text_columns, union_all
 from rowproof.operators.rows import SAMPLE_ROWS, sample_rows
 from rowproof.plans.rules import (
     CORRELATION_CHECK,
@@ -114,18 +115,18 @@ def require_runnable(df: DataFrame, rules: Sequence[Rule]) -> None:
         raise RuleError("\n".join(errors))
 
 
-def _report(df: DataFrame, drafts: Mapping[int, Rule], sample: DataFrame) -> DataFrame:
-    outcomes = count_failures(df, list(drafts.values()), sample)
+def _report(df: DataFrame, outcomes: Mapping[int, int | str]) -> DataFrame:
     rows = [
         (draft_id, False, None, outcome) if isinstance(outcome, str) else (draft_id, True, outcome, None)
-        for draft_id, outcome in zip(drafts, map(outcomes.get, drafts.values()))
+        for draft_id, outcome in outcomes.items()
     ]
     return small_table(df.sparkSession, rows, _REPORT_SCHEMA)
 
 
 def audit_unchecked_rules(df: DataFrame, drafts: Mapping[int, Rule]) -> DataFrame:
     """Per draft: ``success`` with its ``failure_count`` on the whole table, or else ``error_text``."""
-    return _report(df, drafts, trial_rows(df))
+    outcomes = count_failures(df, list(drafts.values()), trial_rows(df))
+    return _report(df, {draft_id: outcomes[rule] for draft_id, rule in drafts.items()})
 
 
 def dry_run_rules(
@@ -133,14 +134,25 @@ def dry_run_rules(
 ) -> DataFrame:
     """Per draft: whether it runs on the first ``n`` rows, and how many of them it flags.
 
-    A handful of rows says nothing about quartiles or correlations, so conditions may use columns only.
+    An outlier rule with one numeric target may also use the quartiles of those rows. A correlation rule with two
+    may instead use only their ``r``, and then fails once or not at all. Any other condition reads just the row.
     """
-    plain = {
-        draft_id: rule if rule.rule_type == UNIQUENESS else replace(rule, rule_type=EXPRESSION)
-        for draft_id, rule in drafts.items()
-    }
-    sample = trial_rows(df, n, order_by)
-    return _report(sample, plain, sample)
+    sample, numeric = trial_rows(df, n, order_by), columns_of_type(df, NumericType)
+
+    def has_numeric_targets(rule: Rule, rule_type: str, count: int) -> bool:
+        return rule.rule_type == rule_type and len(rule.target_columns) == count and set(rule.target_columns) <= set(numeric)
+
+    def as_tried(rule: Rule) -> Rule:
+        keeps_type = rule.rule_type == UNIQUENESS or has_numeric_targets(rule, OUTLIER, 1)
+        return rule if keeps_type else replace(rule, rule_type=EXPRESSION)
+
+    tried = count_failures(sample, [as_tried(rule) for rule in drafts.values()], sample)
+    outcomes = {draft_id: tried[as_tried(rule)] for draft_id, rule in drafts.items()}
+    for draft_id, rule in drafts.items():
+        if has_numeric_targets(rule, CORRELATION_CHECK, 2) and isinstance(outcomes[draft_id], str):
+            measured = trial_rows(correlations(sample, [rule.target_columns]).select("r"))
+            outcomes[draft_id] = count_failures(measured, [as_tried(rule)], measured)[as_tried(rule)]
+    return _report(df, outcomes)
 
 
 def _column_kinds(df: DataFrame, targeted: set[str]) -> DataFrame:

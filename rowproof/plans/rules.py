@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,7 @@ class Rule:
     recommended_action: str = DEFAULT_ACTION
     rule_category: str | None = None
     evaluation_metric: str | None = None
+    flag_suffix: str = ""
 
     def __post_init__(self) -> None:
         metric = "correlation" if self.rule_type == CORRELATION_CHECK else "violation_ratio"
@@ -93,7 +95,7 @@ class Rule:
     @property
     def flag(self) -> str:
         """The name of the rule's 0/1 column in an audit table."""
-        return f"violation_{self.rule_id}"
+        return f"violation_{self.rule_id}{self.flag_suffix}"
 
     @property
     def flag_sql(self) -> str:
@@ -136,6 +138,16 @@ def row_rules(rules: Iterable[Rule]) -> list[Rule]:
     return [rule for rule in rules if rule.is_row_rule]
 
 
+def with_distinct_flags(rules: Iterable[Rule]) -> list[Rule]:
+    """Spark ignores the case of column names, so of ids that differ only in case the later get numbered flags."""
+    distinct, taken = [], set()
+    for rule in rules:
+        candidates = (replace(rule, flag_suffix=f"_{number}" if number > 1 else "") for number in count(1))
+        distinct.append(next(candidate for candidate in candidates if candidate.flag.lower() not in taken))
+        taken.add(distinct[-1].flag.lower())
+    return distinct
+
+
 def rules_of_type(rules: Iterable[Rule], rule_type: str) -> list[Rule]:
     return [rule for rule in rules if rule.rule_type == rule_type]
 

@@ -137,8 +137,7 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
     """Why a list cannot give an audit table: no rules, unusable ids, missing targets, broken conditions."""
     if not rules:
         return ["There are no rules."]
-    # Ids become column names, and Spark ignores the case of those.
-    ids = Counter(rule.rule_id.lower() for rule in rules if isinstance(rule.rule_id, str))
+    ids = Counter(rule.rule_id for rule in rules if isinstance(rule.rule_id, str))
     faults = ["A rule has no text as its id."] if ids.total() < len(rules) else []
     faults += [f"{rule_id}: The id is repeated." for rule_id, count in ids.items() if count > 1]
     taken = {name.lower() for name in df.columns}
@@ -148,6 +147,8 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
             faults.append(f"{rule.rule_id}: {fault}")
         elif rule.is_row_rule and rule.flag.lower() in taken:
             faults.append(f"{rule.rule_id}: The table already has a column {rule.flag}.")
+        elif rule.is_row_rule and ids[str(rule.rule_id)] == 1:
+            taken.add(rule.flag.lower())
     return faults
 
 
