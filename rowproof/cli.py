@@ -9,16 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries
+from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries, rule_import
 from rowproof.operators.trials import dry_run_rules
 from rowproof.plans.metadata import DatasetDescription, MetadataError
-from rowproof.plans.rules import Rule, RuleError
+from rowproof.plans.rules import Rule, RuleError, rules_as_table
 from rowproof.session import build_session
 from rowproof.sources.csv_files import read_csv
 from rowproof.sources.filesystem import FileSystem
 from rowproof.sources.outputs import OutputFolder
 
-PASSED, FAILED, REFUSED = 0, 1, 2
+PASSED, FAILED, REFUSED, NOTHING_MEASURED = 0, 1, 2, 3
 _SHOWN_ROWS = 200
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -48,7 +48,7 @@ def _metadata(spark: SparkSession, path: str | None) -> DatasetDescription | Non
 def _report(verdicts: DataFrame, *columns: str, verdict: str = "passed") -> int:
     """Show the verdicts, failures first, and turn them into the exit status."""
     verdicts.select(*columns, verdict).orderBy(verdict, *columns[:2]).show(_SHOWN_ROWS, truncate=60)
-    return PASSED if verdicts.where(~F.col(verdict)).isEmpty() else FAILED
+    return {True: PASSED, False: FAILED, None: NOTHING_MEASURED}[verdicts.agg(F.bool_and(verdict)).first()[0]]
 
 
 def _report_summary(summary: DataFrame) -> int:
@@ -83,6 +83,16 @@ def _try_rules(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report(trials, "draft_id", "failure_count", "error_text", verdict="success")
 
 
+def _import_rules(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Translate conditions such as col('price') > 0 into SQL, and write the translated rules as rules.json."""
+    listed = rules_as_table(spark, _rules(spark, args.rules))
+    _, imported, rejected = rule_import.run_rule_import(listed, _source(spark, args)[0], args.output)
+    with OutputFolder(spark, args.output).publish() as release:
+        release.write_json("rules", [Rule.from_record(row.asDict()).to_record() for row in imported.orderBy("rule_id").collect()])
+    rejected.select("rule_id", "rule_condition", "reason").show(_SHOWN_ROWS, truncate=60)
+    return PASSED if rejected.isEmpty() else REFUSED
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Apply a rule list to every row, and write the audit table and the summary."""
     df, _ = _source(spark, args)
@@ -142,6 +152,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "describe": (_describe, "source output --format"),
     "derive": (_derive, "source output --format --metadata"),
     "try-rules": (_try_rules, "source rules --format"),
+    "import-rules": (_import_rules, "source rules output --format"),
     "audit": (_audit, "source rules output --format --metadata"),
     "audit-drafts": (_audit_drafts, "source drafts output --format"),
     "auto-audit": (_auto_audit, "source output --format"),
@@ -155,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="rowproof",
         description="Data quality for Spark tables.",
-        epilog=f"The exit status is {FAILED} if a rule fails, and {REFUSED} if the rules or metadata are refused.",
+        epilog=(
+            f"The exit status is {FAILED} if a rule fails, {REFUSED} if the rules or metadata are refused, "
+            f"and {NOTHING_MEASURED} if no rule had anything to measure, as in an empty table."
+        ),
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():

@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # What a whole, well-formed value of each kind looks like.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -33,6 +34,11 @@ def matches(value: Column, pattern: str) -> Column:
     return value.rlike(anchored(pattern))
 
 
+def is_valid(pattern: Column) -> Column:
+    """Whether a text is a regular expression that ``rlike`` accepts. Null is not."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+
 def starts_like_number(value: Column) -> Column:
     """True at least for text that starts with a sign or a digit. Comparing a byte spares other text a regex."""
     return value < ":"

@@ -1,8 +1,9 @@
 """Having a language model write metadata and rules for every dataset of a catalog, within its usage limits.
 
-The model is any picklable function from a prompt to a reply; it is called on the executors. Replies are
-stored before they are used and are validated like any other untrusted reply, so a run that stops, or runs out
-of its daily tokens, continues later without asking anything twice.
+The model is any picklable function from a prompt to a reply, called on the executors, or a ``Recording`` of
+earlier replies. Evidence is never cut to fit a request; it is spread over as many as it needs. Replies are stored
+before they are used and are validated like any other untrusted reply, so a run that stops, or runs out of its
+daily tokens, continues later without asking anything twice.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
 from rowproof.functions.numbers import ratio
+from rowproof.functions.python_text import literal_as_json, without_repeated_names
 from rowproof.functions.text import shape
-from rowproof.operators.joins import lookup
+from rowproof.operators.joins import lookup, salted_join
 from rowproof.operators.replies import check_metadata_replies, with_rule_verdicts
 from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.rules import CATEGORIES, CATEGORY_OF_TYPE, SEVERITIES
@@ -28,7 +30,7 @@ Model = Callable[[str], str]
 
 EVIDENCE_HEADING = "Evidence:"
 METADATA_TASK = (
-    "Describe the dataset below. Answer with one JSON object and nothing else. It has dataset_metadata, an object "
+    "Describe the dataset below, which has a JSON object for each column. Answer with one JSON object and nothing else. It has dataset_metadata, an object "
     "with dataset_name, contains_pii (boolean) and business_domain, and columns, a list with one object per column. "
     "Each has column_name, semantic_type, pii_category (direct_identifier, indirect_identifier or null) and "
     "recommended_quality_rules, a list of objects with rule_type, expression (a pattern or null), severity "
@@ -46,9 +48,12 @@ _REQUEST_KEY = ["dataset_id", "part"]
 _REPLY_SCHEMA = (
     "dataset_id bigint, part bigint, attempt int, tokens bigint, body string, call_error string, asked_at double"
 )
-_COLUMNS_PER_REQUEST = 12
-_EXAMPLES = 4
-_LONGEST_EXAMPLE = 60
+# Columns are first dealt into groups of about this many, so that no task lays out a whole wide dataset.
+_COLUMNS_PER_GROUP = 64
+_PARTS_PER_GROUP = 2**24
+# What a prompt needs besides its task and evidence: the heading, and the reason why a reply was rejected.
+_FRAME_BYTES = 200
+_LEAST_EVIDENCE_BYTES = 600
 # A cautious figure for JSON; counting too many tokens only makes the job slower.
 _BYTES_PER_TOKEN = 3
 _DAY_SECONDS = 24 * 60 * 60
@@ -72,6 +77,14 @@ class Limits:
     def __post_init__(self) -> None:
         if self.requests_per_minute <= self.workers or self.tokens_per_minute <= self.workers * self.request_tokens:
             raise ValueError("The limits per minute must allow more than one request per worker.")
+        if self.evidence_bytes < _LEAST_EVIDENCE_BYTES:
+            raise ValueError("request_tokens leaves no room for evidence beside the task and the reply.")
+
+    @property
+    def evidence_bytes(self) -> int:
+        """How much evidence fits into a request."""
+        task_bytes = max(len(task.encode()) for task in (METADATA_TASK, RULES_TASK))
+        return (self.request_tokens - self.reply_tokens) * _BYTES_PER_TOKEN - task_bytes - _FRAME_BYTES
 
     def pause(self, tokens: Column) -> Column:
         """Seconds that a worker waits before a request.
@@ -84,8 +97,32 @@ class Limits:
         return 60 * self.workers * F.greatest(by_requests, by_tokens)
 
 
-def dataset_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
-    """Per ``dataset_id`` and ``part``, the ``evidence`` as JSON. A wide dataset is described in several parts.
+@dataclass(frozen=True)
+class Recording:
+    """Replies that a model gave earlier, to be replayed in its place.
+
+    ``replies`` has ``reply_id``, ``dataset_id``, ``stage`` ('metadata' or 'rules'), ``attempt`` and ``body``.
+    Requests are built, sized and charged as for the model itself. As nothing reaches a provider, nobody waits.
+    """
+
+    replies: DataFrame
+
+    def answer(self, requests: DataFrame, stage: str) -> DataFrame:
+        """Of an attempt recorded twice the first counts, and one that is not recorded is a failed call."""
+        recorded = self.replies.where(F.col("stage") == stage).groupBy("dataset_id", "attempt")
+        bodies = recorded.agg(F.min_by("body", "reply_id").alias("body"))
+        return salted_join(requests.drop("prompt"), bodies, ["dataset_id", "attempt"]).select(
+            *_REQUEST_KEY,
+            "attempt",
+            "tokens",
+            "body",
+            F.when(F.col("body").isNull(), "No reply is recorded.").alias("call_error"),
+            F.lit(None).cast("double").alias("asked_at"),
+        )
+
+
+def column_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
+    """Per catalog row, a ``line`` of JSON with its statistics and all its distinct examples, and its ``group``.
 
     Unless ``reveal_values`` is set, only the shapes of the examples leave the cluster. Values that hold an
     email address or a phone number are masked in any case.
@@ -96,24 +133,34 @@ def dataset_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
         return F.when(harmless, value).otherwise(shape(value))
 
     values = F.array_compact("sample_values")
-    short = F.filter(values, lambda value: F.length(value) <= _LONGEST_EXAMPLE)
     described = F.struct(
-        "column_id",
+        "dataset_name",
         "column_name",
         F.round(1 - ratio(F.size(values), F.size("sample_values")), 2).alias("null_ratio"),
         F.round(ratio(F.size(F.array_distinct(values)), F.size(values)), 2).alias("distinct_ratio"),
         F.array_max(F.transform(values, F.length)).alias("longest"),
-        F.slice(F.array_distinct(F.transform(short, shown)), 1, _EXAMPLES).alias("examples"),
-    )
-    datasets = catalog.groupBy("dataset_id").agg(
-        F.min("dataset_name").alias("dataset_name"), F.ceil(F.count("*") / _COLUMNS_PER_REQUEST).alias("parts")
+        F.array_distinct(F.transform(values, shown)).alias("examples"),
     )
-    columns = lookup(catalog.select("dataset_id", described.alias("column")), datasets, ["dataset_id"], "inner")
-    part = F.pmod(F.xxhash64("column.column_id"), "parts").alias("part")
-    gathered = columns.groupBy("dataset_id", "dataset_name", part).agg(
-        F.sort_array(F.collect_list("column")).alias("columns")
-    )
-    return gathered.select(*_REQUEST_KEY, F.to_json(F.struct("dataset_name", "columns")).alias("evidence"))
+    datasets = catalog.groupBy("dataset_id").agg(F.ceil(F.count("*") / _COLUMNS_PER_GROUP).alias("groups"))
+    lines = catalog.select("dataset_id", "column_id", "column_name", F.to_json(described).alias("line"))
+    group = F.pmod(F.xxhash64("column_id"), "groups").alias("group")
+    return lookup(lines, datasets, ["dataset_id"], "inner").select("dataset_id", group, "column_name", "line")
+
+
+def _as_requests(lines: DataFrame, limits: Limits) -> DataFrame:
+    """Per ``dataset_id`` and ``part``, ``evidence`` that fits a request. A very long line goes on in the next."""
+    longest = limits.evidence_bytes // 4
+    # A character takes at most four bytes.
+    cut = F.regexp_extract_all("line", F.lit(f"(?s).{{1,{longest // 4}}}"), 0)
+    pieces = F.when(F.octet_length("line") <= longest, F.array("line")).otherwise(cut)
+    place = F.struct("column_name", F.xxhash64("line").alias("line"), "pos")
+    placed = lines.select("*", F.posexplode(pieces)).select("dataset_id", "group", place.alias("place"), "pos", "col")
+    earlier = Window.partitionBy("dataset_id", "group").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.octet_length("col") + 1).over(earlier), F.lit(0))
+    part = F.col("group") * _PARTS_PER_GROUP + F.floor(before / (limits.evidence_bytes - longest - 1))
+    text = F.concat(F.when(F.col("pos") == 0, "\n").otherwise(""), "col").alias("text")
+    gathered = placed.withColumn("part", part).groupBy(*_REQUEST_KEY).agg(F.sort_array(F.collect_list(F.struct("place", text))).alias("pieces"))
+    return stage(gathered.select(*_REQUEST_KEY, F.array_join("pieces.text", "").alias("evidence")), "evidence")
 
 
 def _ask(requests: DataFrame, model: Model, limits: Limits, tokens_left: int) -> DataFrame:
@@ -141,7 +188,12 @@ def _ask(requests: DataFrame, model: Model, limits: Limits, tokens_left: int) ->
 
 
 def _judged_metadata(replies: DataFrame) -> DataFrame:
-    return check_metadata_replies(replies).drop("status")
+    """Models often answer with a dict literal in place of JSON, and either will do."""
+    return check_metadata_replies(replies, _json_of_either_form).drop("status")
+
+
+def _json_of_either_form(body: Column) -> Column:
+    return F.coalesce(literal_as_json(body), without_repeated_names(body))
 
 
 def _judged_rules(replies: DataFrame) -> DataFrame:
@@ -154,13 +206,14 @@ def _judged_rules(replies: DataFrame) -> DataFrame:
 class _Step:
     """One kind of request: where its replies are kept, what is asked, and how a ``reason`` to reject is found."""
 
+    stage: str
     table: str
     task: str
     judged: Callable[[DataFrame], DataFrame]
 
 
-_METADATA = _Step("metadata_replies", METADATA_TASK, _judged_metadata)
-_RULES = _Step("rule_replies", RULES_TASK, _judged_rules)
+_METADATA = _Step("metadata", "metadata_replies", METADATA_TASK, _judged_metadata)
+_RULES = _Step("rules", "rule_replies", RULES_TASK, _judged_rules)
 
 
 def _tokens_left(output: OutputFolder, limits: Limits) -> int:
@@ -183,52 +236,77 @@ def _open_requests(step: _Step, evidence: DataFrame, limits: Limits, output: Out
         (F.col("attempt") + 1).alias("attempt"),
         F.concat_ws("\n", F.lit(step.task), correction, F.lit(EVIDENCE_HEADING), "evidence").alias("prompt"),
     )
-    charged = requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens)
-    return charged.where(F.col("tokens") <= limits.request_tokens)
+    return requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens)
 
 
-def _accepted_replies(
-    step: _Step, evidence: DataFrame, model: Model, limits: Limits, output: OutputFolder
-) -> DataFrame:
-    """Ask until every request has an accepted reply or is out of attempts or tokens."""
+def _converse(step: _Step, evidence: DataFrame, model: Model | Recording, limits: Limits, output: OutputFolder) -> DataFrame:
+    """Ask until every request has an accepted reply or is out of attempts or tokens. Returns all replies so far."""
     while True:
         requests = _open_requests(step, evidence, limits, output)
-        with output.publish(step.table) as release:
+        if isinstance(model, Recording):
+            raw = model.answer(requests, step.stage)
+        else:
             # Replies cost money, so they are stored before anything else is done with them.
             raw = checkpoint(_ask(requests, model, limits, _tokens_left(output, limits)))
+        with output.publish(step.table) as release:
             replies = release.write(step.table, step.judged(raw))
         if replies.where(F.col("reason").isNotNull() & (F.col("attempt") < limits.attempts)).isEmpty():
-            return output.appended(step.table).where(F.col("reason").isNull())
+            return output.appended(step.table)
+
+
+def _progress(evidence: DataFrame, replies: DataFrame, limits: Limits) -> DataFrame:
+    """Per request: whether it is ``waiting``, the ``reason`` if it has failed for good, and what it has cost."""
+    last = replies.groupBy(*_REQUEST_KEY).agg(
+        F.max("attempt").alias("requests"),
+        F.max_by("reason", "attempt").alias("reason"),
+        F.sum("tokens").alias("tokens"),
+        F.sum(limits.pause(F.col("tokens")) / limits.workers).alias("provider_seconds"),
+    )
+    rejected, exhausted = F.col("reason").isNotNull(), F.col("requests") >= limits.attempts
+    asked = evidence.select(*_REQUEST_KEY).join(last, _REQUEST_KEY, "left")
+    waiting = F.col("requests").isNull() | (rejected & ~exhausted)
+    return asked.withColumns({"waiting": waiting, "reason": F.when(exhausted, F.col("reason"))}).fillna(0)
 
 
 def annotate_catalog(
-    catalog: DataFrame, model: Model, output_dir: str, limits: Limits = Limits(), reveal_values: bool = False
+    catalog: DataFrame, model: Model | Recording, output_dir: str, limits: Limits = Limits(), reveal_values: bool = False
 ) -> DataFrame:
     """Ask for each dataset's metadata and then for its rules, repeating a rejected request with the reason.
 
-    Publishes the accepted ``documents`` and ``rules`` beside every raw reply, and returns one row per dataset.
-    A dataset is not ``complete`` if a part of it ran out of attempts or tokens, or was too large to send.
+    Publishes the accepted ``documents`` and ``rules`` beside every raw reply, and ``datasets``, which it returns.
+    There each dataset's ``status`` is 'complete', 'waiting' (for the daily tokens; a later run goes on) or
+    'out_of_attempts' with the ``reason``. ``provider_seconds`` is the time its requests take within the limits.
     """
     output = OutputFolder(catalog.sparkSession, output_dir)
-    evidence = stage(dataset_evidence(catalog, reveal_values), "evidence")
-    described = _accepted_replies(_METADATA, evidence, model, limits, output)
-    with_metadata = evidence.join(described, _REQUEST_KEY).select(
-        *_REQUEST_KEY, F.concat_ws("\n", "evidence", F.lit("Metadata:"), F.to_json("document")).alias("evidence")
+    lines = stage(column_evidence(catalog, reveal_values), "columns")
+    first_requests = _as_requests(lines, limits)
+    first_replies = _converse(_METADATA, first_requests, model, limits, output)
+    first_progress = checkpoint(_progress(first_requests, first_replies, limits))
+    documents = first_replies.where(F.col("reason").isNull()).select(*_REQUEST_KEY, "document.*")
+
+    # Rules are asked for once all of a group is described, with each column's metadata beside its evidence.
+    group = F.floor(F.col("part") / _PARTS_PER_GROUP).alias("group")
+    unfinished = first_progress.where(F.col("waiting") | F.col("reason").isNotNull()).select("dataset_id", group)
+    described = documents.select("dataset_id", group, F.explode("columns").alias("column")).select(
+        "dataset_id", "group", "column.column_name", F.to_json("column").alias("line")
+    )
+    ready = lines.unionByName(described.distinct()).join(unfinished, ["dataset_id", "group"], "left_anti")
+    second_requests = _as_requests(ready, limits)
+    second_replies = _converse(_RULES, second_requests, model, limits, output)
+    rules = second_replies.where(F.col("reason").isNull()).select("dataset_id", F.inline("rules")).distinct()
+
+    progress = first_progress.unionByName(_progress(second_requests, second_replies, limits)).groupBy("dataset_id").agg(
+        F.when(F.count("reason") > 0, "out_of_attempts").when(F.bool_or("waiting"), "waiting").otherwise("complete").alias("status"),
+        F.min("reason").alias("reason"),
+        *[F.sum(cost).alias(cost) for cost in ("requests", "tokens", "provider_seconds")],
     )
-    ruled = _accepted_replies(_RULES, with_metadata, model, limits, output)
-
     with output.publish("annotations") as release:
-        documents, _ = release.write_all(
-            documents=described.select(*_REQUEST_KEY, "document.*"),
-            rules=ruled.select(*_REQUEST_KEY, F.inline("rules")),
+        documents, rules = release.write_all(documents=documents, rules=rules)
+        findings = documents.groupBy("dataset_id").agg(
+            F.bool_or("dataset_metadata.contains_pii").alias("contains_pii"),
+            F.mode("dataset_metadata.business_domain", deterministic=True).alias("business_domain"),
         )
-    rule_counts = ruled.select(*_REQUEST_KEY, F.size("rules").alias("rule_count"))
-    parts = evidence.join(documents, _REQUEST_KEY, "left").join(rule_counts, _REQUEST_KEY, "left")
-    return parts.groupBy("dataset_id").agg(
-        F.count("*").alias("parts"),
-        (F.count("rule_count") == F.count("*")).alias("complete"),
-        F.bool_or("dataset_metadata.contains_pii").alias("contains_pii"),
-        F.mode("dataset_metadata.business_domain", deterministic=True).alias("business_domain"),
-        F.coalesce(F.sum(F.array_size("columns")), F.lit(0)).alias("described_columns"),
-        F.coalesce(F.sum("rule_count"), F.lit(0)).alias("rule_count"),
-    )
+        columns = documents.select("dataset_id", F.explode("columns.column_name")).distinct()
+        for name, rows in (("described_columns", columns), ("rule_count", rules)):
+            progress = progress.join(rows.groupBy("dataset_id").agg(F.count("*").alias(name)), "dataset_id", "left")
+        return release.write("datasets", progress.fillna(0).join(findings, "dataset_id", "left"))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from rowproof.functions import json_values as js
 from rowproof.functions.json_values import member
+from rowproof.functions.python_text import without_repeated_names
 from rowproof.operators.joins import lookup
 from rowproof.operators.reshape import latest_per_key
 from rowproof.plans.metadata import DOCUMENT_SCHEMA
 from rowproof.plans.rules import CATEGORIES, CORRELATION_CHECK, OUTLIER, RANGE_CHECK, SEVERITIES
 
 _NOT_JSON = "The body is not one strict JSON value."
+_NOT_READABLE = "The body is not one value in the form that was asked for."
 _NOT_A_LIST = "The body is not one strict JSON list."
 _NUMERIC_SEMANTIC_TYPES = ("integer", "number")
 _RULE_TEXT_FIELDS = ("rule_id", "rule_type", "condition", "evaluation_metric", "recommended_action")
@@ -80,11 +82,15 @@ def _document_fault(document: Column) -> Column:
     return F.coalesce(_first_unmet(own), _list_fault(document, "columns", _column_fault))
 
 
-def check_metadata_replies(replies: DataFrame) -> DataFrame:
-    """Add ``status`` ('valid', 'invalid' or 'unparsable'), a ``reason``, and the typed ``document`` if valid."""
+def check_metadata_replies(replies: DataFrame, as_json: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Add ``status`` ('valid', 'invalid' or 'unparsable'), a ``reason``, and the typed ``document`` if valid.
+
+    Bodies are strict JSON, unless ``as_json`` converts them from another form, as ``literal_as_json`` does.
+    """
     parsed = F.col("_parsed")
-    judged = replies.withColumn("_parsed", js.parse_strict(F.col("body")))
-    judged = judged.withColumn("reason", F.when(parsed.isNull(), _NOT_JSON).otherwise(_document_fault(parsed)))
+    judged = replies.withColumn("_parsed", F.try_parse_json(as_json(F.col("body"))) if as_json else js.parse_strict(F.col("body")))
+    unreadable = _NOT_READABLE if as_json else _NOT_JSON
+    judged = judged.withColumn("reason", F.when(parsed.isNull(), unreadable).otherwise(_document_fault(parsed)))
     valid = F.col("reason").isNull()
     return judged.withColumns(
         {
@@ -132,10 +138,14 @@ def with_rule_verdicts(replies: DataFrame) -> DataFrame:
 
     The status is 'ok', 'invalid' or, for a valid rule whose id an earlier valid one has, 'duplicate'. An 'ok'
     entry has the typed ``rule``; any other has the rejected text as ``body``. A body that is no list gives one
-    'unparsable' entry at position 0. Each reply is judged within its own row, so nothing is shuffled.
+    'unparsable' entry at position 0. Each reply is judged within its own row, so nothing is shuffled. Of a
+    name that an object repeats, the last counts.
     """
     items, faults, ids = F.col("items"), F.col("faults"), F.col("ids")
-    lists = replies.withColumn("items", js.elements(js.parse_strict(F.col("body"))))
+    # Spark's parser refuses a whole list for one repeated name, so only the bodies that it refuses are rewritten.
+    lists = replies.withColumn("parsed", js.parse_strict(F.col("body")))
+    rewritten = without_repeated_names(F.when(F.col("parsed").isNull(), F.col("body")))
+    lists = lists.withColumn("items", js.elements(F.coalesce("parsed", F.try_parse_json(rewritten))))
     lists = lists.withColumn("faults", F.transform(items, _rule_fault))
     lists = lists.withColumn("ids", F.zip_with(items, faults, _id_if_valid))
 

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof import OutputFolder, rules
-from rowproof.jobs.annotation import METADATA_TASK, Limits, annotate_catalog
-from tests.support import frame, rows_of
+from rowproof.jobs.annotation import METADATA_TASK, Limits, Recording, annotate_catalog
+from rowproof.queries.model_replies import model_annotation
+from tests.support import frame, rows_of, table_rows
 
 FAST = Limits(10**8, 10**12, 10**12, workers=2, attempts=3)
 DOCUMENT = {"dataset_metadata": {"dataset_name": "d", "contains_pii": True, "business_domain": "sales"}, "columns": []}
@@ -55,13 +56,14 @@ def _sent(prompts: Path) -> list[str]:
 
 
 def test_replies_are_validated_retried_and_never_asked_for_twice(spark, catalog, model, prompts, out):
-    expected = [(1, 1, True, "sales", 1), (2, 1, True, "sales", 1), (3, 1, False, None, 0), (4, 3, True, "sales", 3)]
+    expected = [(1, "complete", 2, 1), (2, "complete", 4, 1), (3, "out_of_attempts", 3, 0), (4, "complete", 2, 1)]
     for _ in range(2):
         result = annotate_catalog(catalog, model, out, FAST)
-        assert rows_of(result, "dataset_id", "parts", "complete", "business_domain", "rule_count") == expected
-        assert len(_sent(prompts)) == 2 + 4 + FAST.attempts + 2 * 3
+        assert rows_of(result, "dataset_id", "status", "requests", "rule_count") == expected
+        assert len(_sent(prompts)) == 2 + 4 + FAST.attempts + 2
     output = OutputFolder(spark, out)
-    assert (output.current("documents").count(), output.current("rules").count()) == (5, 5)
+    assert (output.current("documents").count(), output.current("rules").count()) == (3, 3)
+    assert rows_of(output.current("datasets").where("reason IS NOT NULL"), "dataset_id") == [(3,)]
     assert "ConnectionError" in output.appended("metadata_replies").where("dataset_id = 3").first()["call_error"]
 
 
@@ -76,11 +78,36 @@ def test_personal_values_never_leave_the_cluster(catalog, model, prompts, out, r
 def test_the_daily_tokens_are_never_exceeded_and_the_rest_waits(spark, catalog, model, out):
     frugal, answerable = replace(FAST, tokens_per_day=3000, workers=1), catalog.where("dataset_id IN (1, 4)")
     for _ in range(2):
-        assert not all(row["complete"] for row in annotate_catalog(answerable, model, out, frugal).collect())
+        assert "waiting" in {row["status"] for row in annotate_catalog(answerable, model, out, frugal).collect()}
     output = OutputFolder(spark, out)
     replies = output.appended("metadata_replies").collect() + output.appended("rule_replies").collect()
     assert 0 < sum(reply["tokens"] for reply in replies) <= 3000
-    assert all(row["complete"] for row in annotate_catalog(answerable, model, out, FAST).collect())
+    assert {row["status"] for row in annotate_catalog(answerable, model, out, FAST).collect()} == {"complete"}
+
+
+def test_all_evidence_is_sent_in_requests_that_fit(spark, catalog, model, prompts, out):
+    essay = "漢" * 9000
+    rows = [(n, 7, "long", f"column_{n}", [f"value{n}x{i}" for i in range(10)]) for n in range(150)] + [(150, 7, "long", "text", [essay])]
+    result = annotate_catalog(frame(spark, catalog.schema, *rows), model, out, FAST, reveal_values=True)
+    assert rows_of(result, "status") == [("complete",)]
+    assert max(len(prompt.encode()) for prompt in _sent(prompts)) <= 3 * (FAST.request_tokens - FAST.reply_tokens)
+    sent = "".join(_sent(prompts))
+    assert sent.count("漢") == 2 * len(essay) and all(sent.count(f'"{row[4][-1]}"') == 2 for row in rows[:-1])
+
+
+def test_a_recording_is_replayed_attempt_by_attempt(spark, catalog, out):
+    rule_list = json.dumps([rules.completeness("dq_01", ["a"]).to_record()])
+    recorded = [(1, "metadata", 1, "{"), (1, "metadata", 3, repr(DOCUMENT)), (1, "metadata", 3, "{"), (1, "rules", 1, rule_list)]
+    replies = frame(spark, "reply_id int, dataset_id bigint, stage string, attempt int, body string", *[(n, *r) for n, r in enumerate(recorded)])
+    result = annotate_catalog(catalog.where("dataset_id < 3"), Recording(replies), out, Limits(attempts=3))
+    found = rows_of(result, "dataset_id", "status", "requests", "business_domain", "rule_count")
+    assert found == [(1, "complete", 4, "sales", 1), (2, "out_of_attempts", 3, None, 0)]
+
+
+def test_every_dataset_of_the_sample_gets_an_outcome(spark, sample_dir):
+    outcomes = dict(model_annotation(spark, sample_dir).select("dataset_id", "status").collect())
+    assert outcomes.keys() == {row["dataset_id"] for row in table_rows(sample_dir, "catalog_columns")}
+    assert set(outcomes.values()) == {"complete", "out_of_attempts"}
 
 
 def test_pacing_keeps_every_minute_within_the_limits(spark):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof import DatasetDescription, OutputFolder, Rule, RuleError, rules, run_audit, run_auto_audit, run_quarantine
-from rowproof.cli import FAILED, PASSED, REFUSED, main
+from rowproof.cli import FAILED, NOTHING_MEASURED, PASSED, REFUSED, main
 from rowproof.jobs import incremental, outliers, review_queue
 from rowproof.jobs.audit import run_typed_load
 from rowproof.jobs.incremental import Delivery
@@ -108,6 +108,20 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, contacts_csv, tmp_pa
     assert main(["audit-drafts", contacts_csv, drafts[0], str(tmp_path / "f")]) == REFUSED
 
 
+def test_an_empty_delivery_has_an_exit_status_of_its_own(spark, tmp_path, out):
+    (tmp_path / "empty.csv").write_text("row_id,name\n")
+    (tmp_path / "rules.json").write_text(json.dumps([rule.to_record() for rule in RULES]))
+    assert main(["audit", str(tmp_path / "empty.csv"), str(tmp_path / "rules.json"), out]) == NOTHING_MEASURED
+
+
+def test_ids_that_differ_only_in_case_are_distinct(spark, people, out):
+    drafts = [[rules.completeness("dq_01", ["name"]), rules.regex("DQ_01", "name", "^$")]]
+    assert run_audit_with_retries(people, "people", drafts, out).failure is None
+    output = OutputFolder(spark, f"{out}/result")
+    assert output.current("audit").columns[-2:] == ["violation_dq_01", "violation_DQ_01_2"]
+    assert rows_of(output.current("summary"), "rule_id", "failure_count") == [("DQ_01", 3), ("dq_01", 1)]
+
+
 def _drafts(spark, *conditions: str | None):
     rows = [(n, "r", "expression", ["name"], text) for n, text in enumerate(conditions, start=1) if text]
     schema = "attempt int, rule_id string, rule_type string, target_columns array<string>, rule_condition string"
@@ -151,6 +165,12 @@ def test_merged_states_ignore_order_and_repeats(spark, out, order):
     assert rows_of(OutputFolder(spark, out).appended("set_aside")) == [(None, 3, "Cy")]
 
 
+def test_a_delivery_writes_only_its_own_keys(spark, out):
+    incremental.merge_quality_states(OutputFolder(spark, out), _deliveries(spark), RULES, "customer", ["row_id"])
+    newest = OutputFolder(spark, out).latest()
+    assert not newest.has("states") and rows_of(newest.read("states_changes"), "customer") == [("a",), ("c",)]
+
+
 def test_a_failed_merge_leaves_the_table_readable_and_resumes(spark, out):
     def merge(*offered: Delivery):
         return incremental.merge_quality_states(OutputFolder(spark, out), offered, RULES, "customer", ["row_id"])
@@ -158,7 +178,7 @@ def test_a_failed_merge_leaves_the_table_readable_and_resumes(spark, out):
     first, second = _deliveries(spark)
     with pytest.raises(Exception, match="lost"):
         merge(first, _failing(second))
-    assert rows_of(OutputFolder(spark, out).current("states"), "customer") == [("a",), ("b",)]
+    assert rows_of(incremental.quality_states("customer", ["row_id"]).read(OutputFolder(spark, out)), "customer") == [("a",), ("b",)]
     assert rows_of(merge(_failing(first), second), "customer", "versions") == [("a", 3), ("b", 1), ("c", 1)]
 
 
