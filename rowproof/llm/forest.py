@@ -58,7 +58,8 @@ class Forest:
     def probability(self, vector: Column) -> Column:
         """The trees' mean vote for a column with an array of finite doubles. A null value counts as low."""
         shares, trees = _doubles(self.share), _ints(range(self.n_trees))
-        return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + shares[self.leaf(tree, vector)]) / self.n_trees
+        votes = F.aggregate(trees, F.lit(0.0), lambda total, tree: total + shares[self.leaf(tree, vector)])
+        return votes / self.n_trees
 
 
 def _impurity(positive: float, total: float) -> float:
@@ -102,11 +103,16 @@ def train_forest(examples: DataFrame, n_features: int, n_trees: int = 24, depth:
     tries = F.explode(_ints(range(max(1, -(-n_features // 3)))))
 
     for level in range(depth):
-        placed = drawn.select("label", "weight", "bins", forest.leaf(F.col("tree"), F.col("vector")).alias("node"), tries)
-        tried = placed.withColumn("feature", F.pmod(F.xxhash64("node", F.lit(level), "col"), F.lit(n_features)).cast("int"))
-        counts = tried.groupBy("node", "feature", F.col("bins")[F.col("feature")])
+        placed = drawn.select(
+            "label", "weight", "bins", forest.leaf(F.col("tree"), F.col("vector")).alias("node"), tries
+        )
+        tried = placed.withColumn(
+            "feature", F.pmod(F.xxhash64("node", F.lit(level), "col"), F.lit(n_features)).cast("int")
+        )
+        cells = tried.groupBy("node", "feature", F.col("bins")[F.col("feature")])
+        counts = cells.agg(F.sum(F.col("weight") * F.col("label")), F.sum("weight"))
         histograms: dict[int, dict] = defaultdict(lambda: defaultdict(dict))
-        for node, feature, place, *cell in counts.agg(F.sum(F.col("weight") * F.col("label")), F.sum("weight")).collect():
+        for node, feature, place, *cell in counts.collect():
             histograms[node][feature][place] = tuple(cell)
         for node in sorted(histograms):
             if split := _best_split(histograms[node]):

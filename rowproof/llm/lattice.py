@@ -59,7 +59,9 @@ class SubwordModel:
         import sentencepiece
 
         source = sentencepiece.SentencePieceProcessor(model_file=path)
-        plain = [i for i in range(len(source)) if not (source.is_control(i) or source.is_unknown(i) or source.is_byte(i))]
+        plain = [
+            i for i in range(len(source)) if not (source.is_control(i) or source.is_unknown(i) or source.is_byte(i))
+        ]
         scores = np.array([source.get_score(i) for i in plain])
         ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
         weights: dict[bytes, float] = defaultdict(float)

@@ -125,7 +125,8 @@ def _likely_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFra
         estimate, "a bigint, b bigint, crowded boolean, estimate double"
     )
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))
-    return estimated.withColumn("place", place).where(~F.col("crowded") | (F.col("place") <= _HUBS_TRIED)).select("a", "b")
+    ranked = estimated.withColumn("place", place)
+    return ranked.where(~F.col("crowded") | (F.col("place") <= _HUBS_TRIED)).select("a", "b")
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -135,7 +136,9 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         for part in chunks(batches):
             sets = shingle_sets(part["text"], width)
             sizes = np.array([len(members) for members in sets])
-            yield pa.record_batch({"node": part["node"], "size": sizes, "shingles": _lists(np.concatenate(sets), sizes)})
+            yield pa.record_batch(
+                {"node": part["node"], "size": sizes, "shingles": _lists(np.concatenate(sets), sizes)}
+            )
 
     found = lookup(texts, wanted.select("origin", "node"), ["origin"], "inner").select("node", "text").distinct()
     return stage(found.mapInArrow(shingle, "node bigint, size bigint, shingles array<bigint>"), "shingles")
@@ -189,7 +192,9 @@ def _hidden_links(members: DataFrame, undecided: Measured, sets: DataFrame, simi
 
     def compare(tile: pa.Table) -> pa.Table:
         blocks = tile["block"].to_numpy()
-        left, right = (tile.filter(blocks == block).combine_chunks().to_batches()[0] for block in (blocks.min(), blocks.max()))
+        left, right = (
+            tile.filter(blocks == block).combine_chunks().to_batches()[0] for block in (blocks.min(), blocks.max())
+        )
         shared = overlaps(left["shingles"], right["shingles"])
         linked = similarity.links(shared, left["size"].to_numpy()[:, None], right["size"].to_numpy())
         return _spanning_edges(left["root"].to_numpy(), right["root"].to_numpy(), linked)
@@ -244,7 +249,8 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> M
     merged = connected_components(hidden).toDF("root", "merged")
     lone = merged.select(F.col("root").alias("node"), "root").join(roots.table.select("node"), "node", "left_anti")
     known = roots.table.unionByName(lone)
-    return finished(measured(lookup(known, merged, ["root"]).select("node", F.coalesce("merged", "root").alias("root"))))
+    relabelled = lookup(known, merged, ["root"]).select("node", F.coalesce("merged", "root").alias("root"))
+    return finished(measured(relabelled))
 
 
 def find_near_copies(

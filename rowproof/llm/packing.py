@@ -87,5 +87,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     grouped = packed.groupBy("sequence_id").agg(parts)
     return grouped.select(
-        "sequence_id", joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
+        "sequence_id",
+        joined.alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
     )

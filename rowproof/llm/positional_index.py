@@ -73,7 +73,10 @@ def build_index(
     )
     tokens = tokens.withColumn("word", F.coalesce(_folded(F.col("col")), F.lit(_END_WORD))).drop("col")
     postings = vocabulary.joined_to(tokens, ["word"], "inner").select(
-        "term", "row", F.col("pos").alias("position"), F.when(F.col("term") == _END_TERM, F.col("doc_id")).alias("doc_id")
+        "term",
+        "row",
+        F.col("pos").alias("position"),
+        F.when(F.col("term") == _END_TERM, F.col("doc_id")).alias("doc_id"),
     )
     postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings")
 
@@ -125,7 +128,9 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slack: int = 0) ->
     lists = lookup(postings, wanted.distinct(), ["row", "term"], "left_semi")
     filled = probes(slots).join(lists, ["row", "position", "term"]).groupBy("phrase", "row", "start")
     spans = filled.agg(
-        F.size(F.collect_set("offset")).alias("filled"), F.min("position").alias("first"), F.max("position").alias("last")
+        F.size(F.collect_set("offset")).alias("filled"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
     )
     complete = plans.joined_to(spans, ["phrase"], "inner").where(F.col("filled") == F.size("slots"))
     return complete.select("phrase", "row", "first", "last")

@@ -156,10 +156,13 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: i
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
     chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     examples = stage(lookup(texts, chosen, ["doc_id"], "inner").distinct(), "examples")
-    keyed = examples.withColumn("rank", F.struct(F.xxhash64("doc_id").alias("draw"), "label", F.xxhash64("text").alias("hash")))
+    keyed = examples.withColumn(
+        "rank", F.struct(F.xxhash64("doc_id").alias("draw"), "label", F.xxhash64("text").alias("hash"))
+    )
     sizes = keyed.select("rank", F.octet_length("text").alias("size")).orderBy("rank").limit(max_examples)
     # This window sees at most max_examples narrow rows.
-    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("bytes", F.sum(F.col("size") + 1).over(Window.orderBy("rank")))
+    so_far = F.sum(F.col("size") + 1).over(Window.orderBy("rank"))
+    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("bytes", so_far)
     sample = lookup(keyed, fitting.where(F.col("bytes") <= max_bytes), ["rank"], "inner")
     return sample.select(F.col("bytes").alias("rank"), "label", "text")
 
@@ -187,7 +190,9 @@ def train_quality_model(
             offsets = offsets_of(np.bincount(found.rows, minlength=len(part))).astype(np.int32)
             yield part.drop_columns("text").append_column("features", pa.ListArray.from_arrays(offsets, found.features))
 
-    marks = labels.select(column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("int").alias("label"))
+    marks = labels.select(
+        column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("int").alias("label")
+    )
     sample = _sample(texts_of(docs, id_column, text_column), marks, max_examples, max_bytes)
     table = sample.mapInArrow(featurise, "rank bigint, label int, features array<int>").toArrow().sort_by("rank")
     examples = [features.values.to_numpy() for features in table["features"]]

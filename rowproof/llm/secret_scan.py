@@ -23,7 +23,7 @@ _CONTEXT_CHARACTERS = 48
 
 # Words before a value that announce a credential, and words that announce something harmless.
 _SECRET_NAMES = "api.?key|auth|bearer|credential|passw|private|pwd|secret|token|access.?key"
-_HARMLESS_NAMES = "build|checksum|commit|digest|etag|hash|integrity|md5|order|request|revision|sha|uuid|version|\\bid\\b"
+_HARMLESS_NAMES = r"build|checksum|commit|digest|etag|hash|integrity|md5|order|request|revision|sha|uuid|version|\bid\b"
 _PLACEHOLDERS = "changeme|dummy|example|placeholder|redacted|sample|todo|your|xxxx|\\*\\*\\*|\\$\\{|<"
 # How some issuers' public documentation says that their credentials start.
 _ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|[sr]k[-_]|xox[abp]-"
@@ -44,7 +44,10 @@ def find_candidates(
     parts = F.split(F.regexp_replace(unmarked, _CANDIDATE, f"$1{_MARK}$2$3{_MARK}"), _MARK)
     path = text_of(path_column) if path_column else F.lit("")
     cut = docs.select(
-        column(id_column).alias("doc_id"), path.alias("path"), F.monotonically_increasing_id().alias("row"), parts.alias("parts")
+        column(id_column).alias("doc_id"),
+        path.alias("path"),
+        F.monotonically_increasing_id().alias("row"),
+        parts.alias("parts"),
     )
 
     def candidate(place: Column) -> Column:
@@ -113,13 +116,17 @@ class SecretModel:
         return judged.select("found.*", "probability", (F.col("probability") >= threshold).alias("is_secret"))
 
 
-def train_secret_model(findings: DataFrame, dictionary_words: int = 300, n_trees: int = 24, depth: int = 7) -> SecretModel:
+def train_secret_model(
+    findings: DataFrame, dictionary_words: int = 300, n_trees: int = 24, depth: int = 7
+) -> SecretModel:
     """Learn from all rows of ``value``, ``before``, ``after``, ``path`` and a boolean ``is_secret``.
 
     The dictionary is the commonest words around the findings. Findings without a label are ignored, other nulls
     are empty, and repeated ones count each time. Without any, every candidate is reported, at a probability of 0.5.
     """
-    known = checkpoint(findings.where(F.col("is_secret").isNotNull()).select("value", "before", "after", "path", "is_secret"))
+    known = checkpoint(
+        findings.where(F.col("is_secret").isNotNull()).select("value", "before", "after", "path", "is_secret")
+    )
     around = F.lower(F.concat_ws(" ", "before", "after"))
     words = known.select(F.explode(F.regexp_extract_all(around, F.lit(r"\b[a-z]{3,12}\b"), 0)).alias("word"))
     commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(dictionary_words)
@@ -131,7 +138,11 @@ def train_secret_model(findings: DataFrame, dictionary_words: int = 300, n_trees
 
 
 def scan_for_secrets(
-    docs: DataFrame, model: SecretModel, id_column: str = "doc_id", text_column: str = "text", path_column: str | None = None
+    docs: DataFrame,
+    model: SecretModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    path_column: str | None = None,
 ) -> DataFrame:
     """Every candidate of every text with the model's verdict; those with ``is_secret`` are the findings."""
     return model.judge(find_candidates(docs, id_column, text_column, path_column))

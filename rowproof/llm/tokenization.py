@@ -103,7 +103,8 @@ class Encoder:
         data, bounds = buffers(texts)
         cuts = sorted_distinct(np.concatenate([bounds, _word_ends(data)]) if self._settings.wordwise else bounds)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded, word_offsets = buffers(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded, word_offsets = buffers(self._ids_of(distinct).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, bounds)] // 4
         ids = np.insert(encoded.view(np.uint32), offsets[1:], self._settings.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))

@@ -65,7 +65,9 @@ def _matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     labels = F.split(host_of(F.col("url")), r"\.")
     parted = urls.select("url", path_of(F.col("url")).alias("path"), labels.alias("labels"))
     domains = F.transform("labels", lambda _, at: F.array_join(F.slice("labels", at + 1, F.size("labels")), "."))
-    tried = lookup(parted.select("url", "path", F.explode(domains).alias("domain")), listed.distinct(), ["domain"], "inner")
+    tried = lookup(
+        parted.select("url", "path", F.explode(domains).alias("domain")), listed.distinct(), ["domain"], "inner"
+    )
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), F.col("verdict") == "allow", rule.alias("rule"), F.col("verdict").alias("ruling"))
     fitting = tried.where(F.col("path").startswith(F.col("prefix")))
@@ -98,7 +100,9 @@ def judge_urls(
     """
     url = text_of(url_column)
     targets = _declared_targets(text_of(html_column), url) if html_column else F.array().cast("array<string>")
-    crawled = stage(pages.select(column(id_column).alias("page_id"), url.alias("url"), targets.alias("targets")), "urls")
+    crawled = stage(
+        pages.select(column(id_column).alias("page_id"), url.alias("url"), targets.alias("targets")), "urls"
+    )
     links = crawled.select(F.col("url").alias("source"), F.explode("targets").alias("target"))
     links = links if redirects is None else links.union(redirects.select("source", "target"))
 

@@ -26,6 +26,7 @@ _RECORDS = pa.schema({"archive": pa.string(), "header": pa.string(), "block": pa
 _FILES = pa.schema({"path": pa.string(), "kind": pa.string(), "n_records": pa.int64()})
 _LENGTH = re.compile(rb"(?i)content-length:\s*(\d{1,10})\s*")
 _LONGEST_LINE = 1024 * 1024
+_GZIP_MAGIC = b"\x1f\x8b"
 _FEED_BYTES = 8192
 FILE_BYTES = 1024**3
 
@@ -92,7 +93,8 @@ class _Inflated(io.RawIOBase):
         while not data and (compressed := self._pending or self._source.read(_FEED_BYTES)):
             inflater = self._inflater or zlib.decompressobj(wbits=31)
             data = inflater.decompress(compressed, len(target))
-            self._inflater, self._pending = (None, inflater.unused_data) if inflater.eof else (inflater, inflater.unconsumed_tail)
+            self._inflater = None if inflater.eof else inflater
+            self._pending = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
         if not data and self._inflater:
             raise zlib.error("The last member is cut off.")
         target[: len(data)] = data
@@ -102,8 +104,10 @@ class _Inflated(io.RawIOBase):
 def _read_file(path: str) -> Iterator[tuple]:
     with shared_files.open_file(path) as source:
         stream = io.BufferedReader(source, CHUNK_BYTES)
+        if stream.peek(2).startswith(_GZIP_MAGIC):
+            stream = io.BufferedReader(_Inflated(stream), 8 * _FEED_BYTES)
         try:
-            for record in _parse(io.BufferedReader(_Inflated(stream), 8 * _FEED_BYTES) if stream.peek(2)[:2] == b"\x1f\x8b" else stream):
+            for record in _parse(stream):
                 yield path, *record
         except zlib.error:
             yield path, None, None, "compressed data is damaged"
@@ -128,7 +132,9 @@ def read_records(files: DataFrame) -> DataFrame:
     return files.select("path").mapInArrow(read, RECORD_SCHEMA)
 
 
-def write_records(records: DataFrame, folder: str, kind: Column, file_bytes: int = FILE_BYTES, level: int = 3) -> DataFrame:
+def write_records(
+    records: DataFrame, folder: str, kind: Column, file_bytes: int = FILE_BYTES, level: int = 3
+) -> DataFrame:
     """Write records to ``<name>.<kind>.gz`` files, each record a gzip member, and return those files.
 
     The result, also stored as ``manifest`` in the folder, has ``path``, ``kind`` and ``n_records``. It lists only

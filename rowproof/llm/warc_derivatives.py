@@ -41,7 +41,9 @@ def _derive(archive: str | None, header: str, block: bytes, error: str | None) -
     fields = parse_fields(header)
     source = {name.lower(): value for name, value in reversed(fields)}
     source_id = source.get("warc-record-id") or f"<urn:{_digest(header.encode() + block)}>"
-    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source_id)}>" for kind in ("metadata", "conversion")}
+    ids = {
+        kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source_id)}>" for kind in ("metadata", "conversion")
+    }
 
     def record(kind: str, content_type: str, text: str) -> tuple:
         content = text.encode(errors="replace")
@@ -83,7 +85,9 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in chunks(batches, "block") for row in zip(*(values.to_pylist() for values in part.columns)))
+        rows = (
+            row for part in chunks(batches, "block") for row in zip(*(values.to_pylist() for values in part.columns))
+        )
         return record_batches(derived for row in rows for derived in _derive(*row))
 
     responses = records.where(F.lower(F.trim(field("WARC-Type"))) == "response")

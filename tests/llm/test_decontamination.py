@@ -13,7 +13,15 @@ from tests.llm.support import awkward_rows, corpus, index_words, prose
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 LONG = prose(1, 25)
-ITEMS = [(10, " ".join(LONG)), (9, " ".join(LONG[5:15])), (2, "École naïve"), (3, "la la la"), (4, None), (5, "?!"), (None, "twice")]
+ITEMS = [
+    (10, " ".join(LONG)),
+    (9, " ".join(LONG[5:15])),
+    (2, "École naïve"),
+    (3, "la la la"),
+    (4, None),
+    (5, "?!"),
+    (None, "twice"),
+]
 ROWS = [
     (1, "Before: " + ", ".join(LONG[3:17]).replace("th", "TH") + " and after " + " ".join(LONG[:10])),
     (2, " ".join(LONG[:9] + ["other"] + LONG[10:19])),
@@ -55,7 +63,9 @@ def test_hits_are_those_of_a_sliding_window(spark, monkeypatch, broadcast_bytes)
     assert [list(map(tuple, row["spans"])) for row in found if row["doc_id"] == 1] == [[(1, 15), (17, 27)]]
 
 
-@pytest.mark.parametrize(("rows", "items"), [(ROWS, ITEMS), (ROWS, []), ([], ITEMS)], ids=["both", "no_items", "no_rows"])
+@pytest.mark.parametrize(
+    ("rows", "items"), [(ROWS, ITEMS), (ROWS, []), ([], ITEMS)], ids=["both", "no_items", "no_rows"]
+)
 def test_dropping_keeps_the_clean_rows_whole(spark, rows, items):
     docs = corpus(spark, rows)
     kept = drop_contaminated(docs, _windows(spark, items))
@@ -64,7 +74,9 @@ def test_dropping_keeps_the_clean_rows_whole(spark, rows, items):
 
 
 def test_a_stored_index_of_all_words_answers_phrase_and_proximity_searches(spark, out):
-    build_index(corpus(spark, [(1, "the quick fox ran"), (2, "so the quick brown fox ran"), (3, "the fox ran a b quick")]), out)
+    build_index(
+        corpus(spark, [(1, "the quick fox ran"), (2, "so the quick brown fox ran"), (3, "the fox ran a b quick")]), out
+    )
     index = PositionalIndex.open(spark, out)
     phrases = frame(spark, "phrase int, words array<string>", (1, ["the", "quick", "fox", "ran"]), (2, ["the", "wolf"]))
     for slack, expected in [(0, [(1, 1, 0, 3)]), (1, [(1, 1, 0, 3), (2, 1, 1, 5)])]:

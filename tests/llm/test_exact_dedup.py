@@ -22,7 +22,9 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     return [(i, ids[-1], len(ids), place == len(ids)) for ids in ordered for place, i in enumerate(ids, 1)]
 
 
-@pytest.mark.parametrize("layout", [IndexLayout(), IndexLayout(bucket_capacity=3, key_bits=4)], ids=["usual", "collisions"])
+@pytest.mark.parametrize(
+    "layout", [IndexLayout(), IndexLayout(bucket_capacity=3, key_bits=4)], ids=["usual", "collisions"]
+)
 def test_groups_are_those_of_equal_texts(spark, layout):
     marked = mark_copies(corpus(spark, ROWS), layout)
     assert_same_rows(rows_of(marked, "doc.doc_id", "keep_id", "group_size", "kept"), brute_force(ROWS))
@@ -50,6 +52,8 @@ def test_only_overfull_buckets_split_as_the_directory_doubles():
 def test_buckets_are_disjoint_key_ranges_within_their_capacity(spark, out):
     keys = spark.range(3000).select(IndexLayout().key(F.col("id") % 1000).alias("key"))
     index = build_hash_index(keys, out, capacity=100)
-    buckets = sorted(index.entries.groupBy("bucket").agg(F.min("key"), F.max("key"), F.count("*"), F.sum("rows")).collect())
+    buckets = sorted(
+        index.entries.groupBy("bucket").agg(F.min("key"), F.max("key"), F.count("*"), F.sum("rows")).collect()
+    )
     assert all(0 < bucket[3] <= 100 for bucket in buckets) and sum(bucket[4] for bucket in buckets) == 3000
     assert all(earlier[2] < later[1] for earlier, later in zip(buckets, buckets[1:]))

@@ -15,7 +15,9 @@ from rowproof.llm.lm_scoring import score_texts, train_language_model
 from tests.llm.support import awkward_rows, blank_words, corpus, prose
 from tests.support import assert_same_rows, rows_of, table_rows
 
-VOCABULARY = SubwordModel.of({b" th": 5, b"th": 3, b"er": 4, b" ther": 2, b"e": 6, b"he": 2, "é".encode(): 1, b"a b": 9})
+VOCABULARY = SubwordModel.of(
+    {b" th": 5, b"th": 3, b"er": 4, b" ther": 2, b"e": 6, b"he": 2, "é".encode(): 1, b"a b": 9}
+)
 
 
 def _segmentations(spelling: bytes, pieces: dict[bytes, float]):
@@ -58,7 +60,9 @@ def test_scores_are_those_of_whole_texts_whichever_words_are_common(spark, train
     model = train_language_model(corpus(spark, rows[:training]), VOCABULARY)
     texts = [text for _, text in rows]
     scores = [Lattices(model.subwords, pa.array([*blank_words(text), ""])).log10_likelihoods().sum() for text in texts]
-    expected = [(row[0], *base, float(score)) for row, base, score in zip(rows, _baseline(texts[:training], texts), scores)]
+    expected = [
+        (row[0], *base, float(score)) for row, base, score in zip(rows, _baseline(texts[:training], texts), scores)
+    ]
     assert_same_rows(rows_of(score_texts(corpus(spark, rows), model, common_words=20)), expected)
     assert score_texts(corpus(spark, []), model).count() == 0
 

@@ -29,7 +29,9 @@ def test_coordinate_descent_finds_the_widest_margin():
 
 def test_unseen_texts_are_told_apart_and_awkward_ones_get_a_score(spark):
     docs = corpus(spark, [(i, _text(i)) for i in range(300)] + awkward_rows())
-    marks = [(i, 1 - i % 2) for i in range(200)] + [(0, 1), (900, None), (None, 1), (905, 0), (905, 1), (906, 7), (5000, 1)]
+    marks = [(i, 1 - i % 2) for i in range(200)] + [
+        (0, 1), (900, None), (None, 1), (905, 0), (905, 1), (906, 7), (5000, 1)
+    ]
     scores = _scores(docs, train_quality_model(docs, frame(spark, LABELS, *[(*mark, "clash") for mark in marks])))
     assert all((scores[i] >= 0.7) == (i % 2 == 0) for i in range(200, 300))
     assert all(0 <= score <= 1 for score in scores.values()) and scores[900] == scores[901]

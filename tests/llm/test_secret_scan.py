@@ -19,8 +19,12 @@ def _files(ids: range) -> list[tuple]:
     rows = []
     for i in ids:
         value = random.Random(i).randbytes(10 + i % 11).hex()
-        line = [f'token = "{value}"', f"commit {value}", "token = your_token_here", f'token = "{value}"', "thereonan" * 2]
-        rows.append((i, " ".join([*prose(i, 9), line[i % 5], *prose(-i, 9)]), "tests/a.py" if i % 5 == 3 else "app/a.py"))
+        line = [
+            f'token = "{value}"', f"commit {value}", "token = your_token_here", f'token = "{value}"', "thereonan" * 2
+        ]
+        rows.append(
+            (i, " ".join([*prose(i, 9), line[i % 5], *prose(-i, 9)]), "tests/a.py" if i % 5 == 3 else "app/a.py")
+        )
     return rows
 
 
@@ -38,14 +42,18 @@ def test_candidates_are_found_at_their_places_in_whole_texts(spark):
 
 def test_a_forest_learns_what_no_single_split_shows(spark):
     points = spark.range(3000).select("id", F.array(*(F.rand(seed) for seed in range(3))).alias("vector"))
-    points = points.select("vector", F.expr("(vector[0] > 0.5) != (vector[1] > 0.25) AS label"), F.col("id").alias("seed"))
+    points = points.select(
+        "vector", F.expr("(vector[0] > 0.5) != (vector[1] > 0.25) AS label"), F.col("id").alias("seed")
+    )
     forest = train_forest(points.where("seed < 2000"), 3, n_trees=12, depth=6)
     right = (forest.probability(F.col("vector")) > 0.5) == F.col("label")
     assert points.where("seed >= 2000").where(right).count() >= 930
 
 
 def test_false_positives_are_removed_from_unseen_files(spark):
-    training, unseen = (frame(spark, "doc_id bigint, text string, file string", *_files(range(n, n + 400))) for n in (0, 400))
+    training, unseen = (
+        frame(spark, "doc_id bigint, text string, file string", *_files(range(n, n + 400))) for n in (0, 400)
+    )
     findings = find_candidates(training, path_column="file").withColumn("is_secret", F.col("doc_id") % 5 == 0)
     odd = frame(spark, FINDINGS, (None, None, None, None, False), ("unjudged", "", "", "", None))
     model = train_secret_model(findings.select(*odd.columns).union(odd))

@@ -28,7 +28,13 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    rules = [*queries.URL_RULES, ("tie.org", "/", "block"), ("TIE.org", "/", "allow"), (None, "/", "block"), ("org", None, None)]
+    rules = [
+        *queries.URL_RULES,
+        ("tie.org", "/", "block"),
+        ("TIE.org", "/", "allow"),
+        (None, "/", "block"),
+        ("org", None, None),
+    ]
     judged = _judge(spark, [(None, case[0], None) for case in cases], rules=rules)
     assert_same_rows(rows_of(judged, "host", "path", "rule", "verdict"), [case[1:] for case in cases])
 
@@ -44,7 +50,9 @@ def test_a_block_reaches_every_alias_without_an_allow_rule_of_its_own(spark):
         (7, "http://a.com/1?page=2", None),
     ]
     chain = [(f"http://b.com/{step + 1}", f"http://b.com/{step}") for step in range(30)]
-    redirects = [*chain, ("http://b.com/0", "http://b.com/30"), ("http://b.com/0", "http://example.net/en/3"), (None, "x")]
+    redirects = [
+        *chain, ("http://b.com/0", "http://b.com/30"), ("http://b.com/0", "http://example.net/en/3"), (None, "x")
+    ]
     blocked, allowed = ("block", "spam.net/x"), ("allow", None)
     assert rows_of(_judge(spark, pages, redirects), "page_id", "verdict", "blocked_by") == [
         (1, *blocked), (2, *blocked), (3, *allowed), (4, *blocked), (5, *allowed), (6, *allowed), (7, *allowed)

@@ -37,16 +37,22 @@ def _sha1(data: bytes) -> str:
 
 def test_derivatives_refer_to_their_source_and_keep_its_fields(spark, tmp_path, out):
     block = _http(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b")
-    fields = ["WARC-Target-URI: http://a.example/", "WARC-Date: 2025-01-02T03:04:05Z", f"WARC-Block-Digest: {_sha1(block)}"]
+    fields = [
+        "WARC-Target-URI: http://a.example/", "WARC-Date: 2025-01-02T03:04:05Z", f"WARC-Block-Digest: {_sha1(block)}"
+    ]
     good = _record("good", block, *fields, f"WARC-Payload-Digest: {_sha1(b'other')}")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(_record("ask", b"GET /", kind="request")) + gzip.compress(good))
     missing, image = _http(b"", "Content-Type: text/html", status="404 No"), _http(b"\x89", "Content-Type: image/png")
-    (tmp_path / "b.warc").write_bytes(_record("gone", missing) + b"junk\n" + _record("image", image) + _record("cut", block)[:-30])
+    (tmp_path / "b.warc").write_bytes(
+        _record("gone", missing) + b"junk\n" + _record("image", image) + _record("cut", block)[:-30]
+    )
 
     files = build_derivatives(list_archives(spark, f"{tmp_path}/*.warc*"), out)
     records = [(dict(parse_fields(row["header"])), row["block"]) for row in read_records(files).collect()]
     assert all(own["WARC-Block-Digest"] == _sha1(content) for own, content in records)
-    described = {own["WARC-Refers-To"]: json.loads(content) for own, content in records if own["WARC-Type"] == "metadata"}
+    described = {
+        own["WARC-Refers-To"]: json.loads(content) for own, content in records if own["WARC-Type"] == "metadata"
+    }
     assert {source: about["not_converted"] for source, about in described.items()} == {
         "<urn:good>": None, "<urn:gone>": "status 404", "<urn:image>": "not text", "<urn:cut>": "block cut short"
     }
@@ -76,20 +82,26 @@ def test_bodies_are_decoded_as_their_response_says(body, fields):
 
 def test_records_survive_a_round_trip_through_rolling_files(spark, out):
     rows = [("A: 1", b"WARC/1.1\r\n\r\n"), ("A: é", b""), ("A: 3", b"x" * 3_000_000), ("A: 1", b"WARC/1.1\r\n\r\n")]
-    records = frame(spark, "header string, block binary, kind int", *[(*r, 0) for r in rows], ("A: 4", None, 0), (None, b"", 0))
+    records = frame(
+        spark, "header string, block binary, kind int", *[(*r, 0) for r in rows], ("A: 4", None, 0), (None, b"", 0)
+    )
     files = write_records(records.coalesce(1), out, F.lit("warc"), file_bytes=100)
     assert files.count() > 1
     assert_same_rows(rows_of(read_records(files), "header", "block"), [*rows, ("A: 4", b"")])
 
 
 def test_a_cut_off_gzip_file_keeps_its_whole_records(spark, tmp_path):
-    Path(path := f"{tmp_path}/a.gz").write_bytes(gzip.compress(_record("a", b"1")) + gzip.compress(_record("b", b"2"))[:30])
+    Path(path := f"{tmp_path}/a.gz").write_bytes(
+        gzip.compress(_record("a", b"1")) + gzip.compress(_record("b", b"2"))[:30]
+    )
     found = read_records(frame(spark, "path string", (path,), (None,)))
     assert rows_of(found, "block", "error") == [(None, "compressed data is damaged"), (b"1", None)]
 
 
 def test_null_empty_and_repeated_responses(spark, out):
     empty = (None, "WARC-Type: response", _http(b"", "Content-Type: text/html"), None)
-    derived = derive_records(frame(spark, RECORD_SCHEMA, empty, empty, (None, "warc-type: response", None, None), (None,) * 4))
+    derived = derive_records(
+        frame(spark, RECORD_SCHEMA, empty, empty, (None, "warc-type: response", None, None), (None,) * 4)
+    )
     assert derived.count() == 5 and derived.distinct().count() == 3
     assert read_records(build_derivatives(frame(spark, "path string"), out)).count() == 0
