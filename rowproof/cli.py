@@ -88,7 +88,9 @@ def _import_rules(spark: SparkSession, args: argparse.Namespace) -> int:
     listed = rules_as_table(spark, _rules(spark, args.rules))
     _, imported, rejected = rule_import.run_rule_import(listed, _source(spark, args)[0], args.output)
     with OutputFolder(spark, args.output).publish() as release:
-        release.write_json("rules", [Rule.from_record(row.asDict()).to_record() for row in imported.orderBy("rule_id").collect()])
+        release.write_json(
+            "rules", [Rule.from_record(row.asDict()).to_record() for row in imported.orderBy("rule_id").collect()]
+        )
     rejected.select("rule_id", "rule_condition", "reason").show(_SHOWN_ROWS, truncate=60)
     return PASSED if rejected.isEmpty() else REFUSED
 

@@ -49,13 +49,17 @@ def _per_text(convert: Callable[[str], object], spark_type: str, arrow_type: pa.
     return F.arrow_udf(over_batch, spark_type)
 
 
+def _is_number(value: object) -> bool:
+    return type(value) in (int, float)
+
+
 def _literal_value(node: ast.expr) -> object:
     match node:
         case ast.Constant(value=float() as number):
             return _finite(number)
         case ast.Constant(value=str() | int() | None as value):
             return value
-        case ast.UnaryOp(op=ast.UAdd() | ast.USub() as sign, operand=ast.Constant(value=number)) if type(number) in (int, float):
+        case ast.UnaryOp(op=ast.UAdd() | ast.USub() as sign, operand=ast.Constant(value=number)) if _is_number(number):
             return _literal_value(node.operand) * (-1 if isinstance(sign, ast.USub) else 1)
         case ast.List(elts=items):
             return [_literal_value(item) for item in items]
@@ -107,7 +111,9 @@ class _Translator:
 
     def _column(self, node: ast.expr) -> str:
         match node:
-            case ast.Call(func=ast.Name(id="col") | ast.Attribute(value=ast.Name(id="F"), attr="col"), args=[name], keywords=[]):
+            case ast.Call(
+                func=ast.Name(id="col") | ast.Attribute(value=ast.Name(id="F"), attr="col"), args=[name], keywords=[]
+            ):
                 self.columns.add(_string(name))
                 return "`" + _string(name).replace("`", "``") + "`"
         raise ValueError("Not a column.")
@@ -145,7 +151,7 @@ def _string(node: ast.expr) -> str:
 def _number(node: ast.expr) -> str:
     signed = isinstance(node, ast.UnaryOp) and isinstance(node.op, (ast.UAdd, ast.USub))
     digits = node.operand if signed else node
-    if not isinstance(digits, ast.Constant) or type(digits.value) not in (int, float):
+    if not isinstance(digits, ast.Constant) or not _is_number(digits.value):
         raise ValueError("Not a number.")
     return f"CAST('{'-' * (signed and isinstance(node.op, ast.USub))}{digits.value!r}' AS DOUBLE)"
 
@@ -171,4 +177,5 @@ def column_expression_as_sql(condition: Column) -> Column:
     ``isin`` with strings, ``between`` with numbers, and a comparison with a number, a string or another column.
     """
     texts = pa.list_(pa.string())
-    return _per_text(_translate, TRANSLATION_SCHEMA, pa.struct({"sql": pa.string(), "columns": texts, "patterns": texts}))(condition)
+    translation = pa.struct({"sql": pa.string(), "columns": texts, "patterns": texts})
+    return _per_text(_translate, TRANSLATION_SCHEMA, translation)(condition)

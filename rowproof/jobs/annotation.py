@@ -30,8 +30,9 @@ Model = Callable[[str], str]
 
 EVIDENCE_HEADING = "Evidence:"
 METADATA_TASK = (
-    "Describe the dataset below, which has a JSON object for each column. Answer with one JSON object and nothing else. It has dataset_metadata, an object "
-    "with dataset_name, contains_pii (boolean) and business_domain, and columns, a list with one object per column. "
+    "Describe the dataset below, which has a JSON object for each column. Answer with one JSON object and nothing "
+    "else. It has dataset_metadata, an object with dataset_name, contains_pii (boolean) and business_domain, and "
+    "columns, a list with one object per column. "
     "Each has column_name, semantic_type, pii_category (direct_identifier, indirect_identifier or null) and "
     "recommended_quality_rules, a list of objects with rule_type, expression (a pattern or null), severity "
     f"({', '.join(SEVERITIES)}) and description. In masked examples, A stands for letters and 9 for digits."
@@ -159,7 +160,8 @@ def _as_requests(lines: DataFrame, limits: Limits) -> DataFrame:
     before = F.coalesce(F.sum(F.octet_length("col") + 1).over(earlier), F.lit(0))
     part = F.col("group") * _PARTS_PER_GROUP + F.floor(before / (limits.evidence_bytes - longest - 1))
     text = F.concat(F.when(F.col("pos") == 0, "\n").otherwise(""), "col").alias("text")
-    gathered = placed.withColumn("part", part).groupBy(*_REQUEST_KEY).agg(F.sort_array(F.collect_list(F.struct("place", text))).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", text))).alias("pieces")
+    gathered = placed.withColumn("part", part).groupBy(*_REQUEST_KEY).agg(in_order)
     return stage(gathered.select(*_REQUEST_KEY, F.array_join("pieces.text", "").alias("evidence")), "evidence")
 
 
@@ -239,7 +241,9 @@ def _open_requests(step: _Step, evidence: DataFrame, limits: Limits, output: Out
     return requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens)
 
 
-def _converse(step: _Step, evidence: DataFrame, model: Model | Recording, limits: Limits, output: OutputFolder) -> DataFrame:
+def _converse(
+    step: _Step, evidence: DataFrame, model: Model | Recording, limits: Limits, output: OutputFolder
+) -> DataFrame:
     """Ask until every request has an accepted reply or is out of attempts or tokens. Returns all replies so far."""
     while True:
         requests = _open_requests(step, evidence, limits, output)
@@ -269,7 +273,11 @@ def _progress(evidence: DataFrame, replies: DataFrame, limits: Limits) -> DataFr
 
 
 def annotate_catalog(
-    catalog: DataFrame, model: Model | Recording, output_dir: str, limits: Limits = Limits(), reveal_values: bool = False
+    catalog: DataFrame,
+    model: Model | Recording,
+    output_dir: str,
+    limits: Limits = Limits(),
+    reveal_values: bool = False,
 ) -> DataFrame:
     """Ask for each dataset's metadata and then for its rules, repeating a rejected request with the reason.
 
@@ -295,8 +303,9 @@ def annotate_catalog(
     second_replies = _converse(_RULES, second_requests, model, limits, output)
     rules = second_replies.where(F.col("reason").isNull()).select("dataset_id", F.inline("rules")).distinct()
 
+    status = F.when(F.count("reason") > 0, "out_of_attempts").when(F.bool_or("waiting"), "waiting")
     progress = first_progress.unionByName(_progress(second_requests, second_replies, limits)).groupBy("dataset_id").agg(
-        F.when(F.count("reason") > 0, "out_of_attempts").when(F.bool_or("waiting"), "waiting").otherwise("complete").alias("status"),
+        status.otherwise("complete").alias("status"),
         F.min("reason").alias("reason"),
         *[F.sum(cost).alias(cost) for cost in ("requests", "tokens", "provider_seconds")],
     )

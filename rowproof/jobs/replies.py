@@ -12,11 +12,15 @@ from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import stage
 
 
-def run_metadata_load(replies: DataFrame, output_dir: str, as_json: Callable[[Column], Column] | None = None) -> list[DataFrame]:
+def run_metadata_load(
+    replies: DataFrame, output_dir: str, as_json: Callable[[Column], Column] | None = None
+) -> list[DataFrame]:
     """Publish the valid documents as the nested table ``documents``, and other replies as ``quarantine``."""
     kept = [name for name in replies.columns if name != "body"]
     is_valid = F.col("status") == "valid"
-    checked = stage(check_metadata_replies(replies, as_json).withColumn("body", F.when(~is_valid, F.col("body"))), "replies")
+    checked = stage(
+        check_metadata_replies(replies, as_json).withColumn("body", F.when(~is_valid, F.col("body"))), "replies"
+    )
     with OutputFolder(replies.sparkSession, output_dir).publish() as release:
         documents = checked.where(is_valid).select(*kept, "document.*")
         return release.write_all(documents=documents, quarantine=checked.where(~is_valid).drop("document"))

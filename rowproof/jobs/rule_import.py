@@ -44,7 +44,9 @@ def translate_conditions(rules: DataFrame) -> DataFrame:
     The status is 'translated', 'unsupported' or 'broken_pattern'. Only translated conditions have their sorted
     ``columns`` and an ``sql_condition``.
     """
-    counted = rules.where(F.col("rule_condition").isNotNull()).groupBy("rule_condition").agg(F.count("*").alias("rule_count"))
+    counted = rules.where(
+        F.col("rule_condition").isNotNull()
+    ).groupBy("rule_condition").agg(F.count("*").alias("rule_count"))
     read = counted.withColumn("read", column_expression_as_sql(F.col("rule_condition")))
     status = (
         F.when(F.col("read.sql").isNull(), "unsupported")
@@ -53,7 +55,9 @@ def translate_conditions(rules: DataFrame) -> DataFrame:
     )
     usable = F.when(F.col("status") == TRANSLATED, F.col("read"))
     judged = read.withColumn("status", status)
-    return judged.select(*counted.columns, "status", usable["columns"].alias("columns"), usable["sql"].alias("sql_condition"))
+    return judged.select(
+        *counted.columns, "status", usable["columns"].alias("columns"), usable["sql"].alias("sql_condition")
+    )
 
 
 def _failure_counts(conditions: DataFrame, table: DataFrame) -> DataFrame:
@@ -79,8 +83,12 @@ def run_rule_import(rules: DataFrame, table: DataFrame, output_dir: str) -> list
     judged = lookup(rules, translated.drop("rule_count"), ["rule_condition"])
     is_translated = F.col("status").eqNullSafe(TRANSLATED)
     rule_type = F.when(F.col("rule_type").isin(*_KEPT_TYPES), F.col("rule_type")).otherwise(rule_types.EXPRESSION)
-    imported = judged.where(is_translated).withColumns({"rule_type": rule_type, "rule_condition": F.col("sql_condition")})
-    reason = F.coalesce(*[F.when(F.col("status") == status, text) for status, text in _REASONS.items()], F.lit("There is no condition."))
+    imported = judged.where(is_translated).withColumns(
+        {"rule_type": rule_type, "rule_condition": F.col("sql_condition")}
+    )
+    reason = F.coalesce(
+        *[F.when(F.col("status") == status, text) for status, text in _REASONS.items()], F.lit("There is no condition.")
+    )
     with OutputFolder(rules.sparkSession, output_dir).publish() as release:
         return release.write_all(
             conditions=conditions,

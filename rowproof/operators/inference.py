@@ -91,7 +91,7 @@ def _declared_type(kind: T.DataType) -> str | None:
 
 
 def settled_types(df: DataFrame, columns: Sequence[str], overrides: Mapping[str, str] | None) -> dict[str, str | None]:
-    """The semantic type that each column has by its name, its declared type or an override; None if the values decide."""
+    """Each column's semantic type by its name, its declared type or an override; None if the values decide."""
     settled = {name: _declared_type(df.schema[name].dataType) for name in columns}
     settled.update({name: "identifier" for name in columns if _is_identifier(name)})
     return settled | {name: label for name, label in (overrides or {}).items() if name in settled}

@@ -56,7 +56,7 @@ def repeated_value_codes(df: DataFrame) -> DataFrame:
 
 
 def repeats_per_set(codes: DataFrame, sets: Sequence[ColumnSet]) -> DataFrame:
-    """Each ``candidate``'s rows beyond the first of their combination. Rows unique in one of its columns are skipped."""
+    """Each ``candidate``'s rows beyond the first of their combination. Rows with a lone value are skipped."""
     width = max(map(len, sets))
     slots = [f"slot{i}" for i in range(width)]
     cells = [

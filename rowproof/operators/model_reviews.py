@@ -24,7 +24,9 @@ def recommended_rules(documents: DataFrame) -> DataFrame:
     A column without rules has one row with ``rule_position`` 0, and a document without columns one with both 0.
     """
     kept = [name for name in documents.columns if name not in ("dataset_metadata", "columns", "dataset_name")]
-    columns = documents.select(*kept, "dataset_metadata.*", F.posexplode_outer("columns").alias("column_index", "column"))
+    columns = documents.select(
+        *kept, "dataset_metadata.*", F.posexplode_outer("columns").alias("column_index", "column")
+    )
     rules = columns.select("*", F.posexplode_outer("column.recommended_quality_rules").alias("rule_index", "rule"))
     return rules.select(
         *kept,
@@ -55,7 +57,9 @@ def pattern_coverage(documents: DataFrame, catalog: DataFrame, tolerance: float
     values = samples.groupBy(*_COLUMN_KEY, "value").agg(F.count("value").alias("copies"))
     tried = lookup(checkpoint(values), advised.select(*_COLUMN_KEY, "pattern").distinct(), _COLUMN_KEY, "inner")
     rejected = F.when(~F.rlike("value", F.col("pattern.text")), F.col("copies")).otherwise(0)
-    counts = tried.groupBy(*_COLUMN_KEY, "pattern").agg(F.sum("copies").alias("tested"), F.sum(rejected).alias("rejected"))
+    counts = tried.groupBy(*_COLUMN_KEY, "pattern").agg(
+        F.sum("copies").alias("tested"), F.sum(rejected).alias("rejected")
+    )
 
     is_broken, tested = F.col("pattern.text").isNull(), F.col("tested")
     status = (

@@ -25,7 +25,9 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def typed_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> tuple[DataFrame, dict[DataType, str]]:
+def typed_cells(
+    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
+) -> tuple[DataFrame, dict[DataType, str]]:
     """A row for every cell, with its ``column_position`` and one slot per data type, and the slots' names.
 
     Values are thus compared as what they are, never as text or by hash.

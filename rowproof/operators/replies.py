@@ -88,7 +88,9 @@ def check_metadata_replies(replies: DataFrame, as_json: Callable[[Column], Colum
     Bodies are strict JSON, unless ``as_json`` converts them from another form, as ``literal_as_json`` does.
     """
     parsed = F.col("_parsed")
-    judged = replies.withColumn("_parsed", F.try_parse_json(as_json(F.col("body"))) if as_json else js.parse_strict(F.col("body")))
+    judged = replies.withColumn(
+        "_parsed", F.try_parse_json(as_json(F.col("body"))) if as_json else js.parse_strict(F.col("body"))
+    )
     unreadable = _NOT_READABLE if as_json else _NOT_JSON
     judged = judged.withColumn("reason", F.when(parsed.isNull(), unreadable).otherwise(_document_fault(parsed)))
     valid = F.col("reason").isNull()

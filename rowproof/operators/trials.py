@@ -140,7 +140,9 @@ def dry_run_rules(
     sample, numeric = trial_rows(df, n, order_by), columns_of_type(df, NumericType)
 
     def has_numeric_targets(rule: Rule, rule_type: str, count: int) -> bool:
-        return rule.rule_type == rule_type and len(rule.target_columns) == count and set(rule.target_columns) <= set(numeric)
+        return rule.rule_type == rule_type and len(
+            rule.target_columns
+        ) == count and set(rule.target_columns) <= set(numeric)
 
     def as_tried(rule: Rule) -> Rule:
         keeps_type = rule.rule_type == UNIQUENESS or has_numeric_targets(rule, OUTLIER, 1)

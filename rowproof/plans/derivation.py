@@ -200,7 +200,9 @@ def describe_dataset(
         if name == record_key or (rows and figures["null_count"] / rows <= evidence.max_null_ratio):
             severity = "high" if is_identifier else "medium"
             yield Recommendation(rules.COMPLETENESS, None, severity, f"{name} should always be filled.")
-        if name == record_key or (is_identifier and rows and figures["distinct_count"] / rows >= evidence.min_key_ratio):
+        if name == record_key or (
+            is_identifier and rows and figures["distinct_count"] / rows >= evidence.min_key_ratio
+        ):
             yield Recommendation(rules.UNIQUENESS, None, "high", f"{name} should identify one row.")
         if name in texts and (pattern := _pattern(kind, common_extras(name))):
             severity = "high" if kind in PII_OF_TYPE else "medium"

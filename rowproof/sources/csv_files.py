@@ -51,10 +51,11 @@ class CsvFiles:
 
     @classmethod
     def from_arrivals(cls, uploads: DataFrame) -> CsvFiles:
-        """``from_uploads`` with a ``body_hash`` for each file, also reading those that ``stream_uploads`` found too large."""
+        """``from_uploads`` with each file's ``body_hash``, also reading those too large for ``stream_uploads``."""
         whole = cls.from_uploads(uploads).files.withColumn("body_hash", F.sha2("body", 256))
         # A batch is bounded in bytes, and so is the number of large files in it.
-        uris = [uri for (uri,) in uploads.where(F.col("body").isNull()).select("file_id").collect() if isinstance(uri, str)]
+        unread = uploads.where(F.col("body").isNull()).select("file_id").collect()
+        uris = [uri for (uri,) in unread if isinstance(uri, str)]
         if not uris:
             return cls(whole)
         paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
@@ -161,7 +162,9 @@ class CsvFolder:
         content = F.when(has_content, F.col("place"))
         first = F.coalesce(F.min_by("line", content), F.lit("")).alias("header_line"), F.min(content).alias("place")
         headers = checkpoint(numbered.groupBy("file_id").agg(*first))
-        data_lines = lookup(numbered.where(has_content), headers.select("file_id", "place"), ["file_id", "place"], "left_anti")
+        data_lines = lookup(
+            numbered.where(has_content), headers.select("file_id", "place"), ["file_id", "place"], "left_anti"
+        )
         files = small.unionByName(headers.drop("place"), allowMissingColumns=True)
         return CsvFiles(_described(files), data_lines.drop("place"), numbered)
 
@@ -177,10 +180,12 @@ def stream_uploads(
     reader = spark.readStream.format("binaryFile").options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
     uri, is_small = F.col("_metadata.file_path"), F.col("length") <= whole_file_bytes
     below_root = F.substring_index(uri, f"/{quote(path.rstrip('/').rsplit('/', 1)[-1])}/", -1)
-    described = uri.alias("file_id"), F.substring_index(below_root, "/", 1).alias("source_id"), dataset_name_of(uri).alias("file_path")
+    sender = F.substring_index(below_root, "/", 1)
+    described = uri.alias("file_id"), sender.alias("source_id"), dataset_name_of(uri).alias("file_path")
 
     def listed(condition: Column, body: Column) -> DataFrame:
-        return reader.load(path, schema=_BINARY_FILE_SCHEMA).where(condition).select(*described, body.cast("string").alias("body"))
+        files = reader.load(path, schema=_BINARY_FILE_SCHEMA).where(condition)
+        return files.select(*described, body.cast("string").alias("body"))
 
     return listed(is_small, F.col("content")).union(listed(~is_small, F.lit(None)))
 

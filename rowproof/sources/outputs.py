@@ -184,7 +184,9 @@ class OutputFolder:
         return release.write(table, changes)
 
 
-def _fill_pack(pack: Release, parts: Sequence[Release], replaced: Sequence[str], compacted: Sequence[CompactedTable]) -> None:
+def _fill_pack(
+    pack: Release, parts: Sequence[Release], replaced: Sequence[str], compacted: Sequence[CompactedTable]
+) -> None:
     holders: dict[str, list[Release]] = {}
     for release in parts:
         for table in release.tables():

@@ -87,7 +87,9 @@ def test_the_daily_tokens_are_never_exceeded_and_the_rest_waits(spark, catalog,
 
 def test_all_evidence_is_sent_in_requests_that_fit(spark, catalog, model, prompts, out):
     essay = "漢" * 9000
-    rows = [(n, 7, "long", f"column_{n}", [f"value{n}x{i}" for i in range(10)]) for n in range(150)] + [(150, 7, "long", "text", [essay])]
+    rows = [
+        (n, 7, "long", f"column_{n}", [f"value{n}x{i}" for i in range(10)]) for n in range(150)
+    ] + [(150, 7, "long", "text", [essay])]
     result = annotate_catalog(frame(spark, catalog.schema, *rows), model, out, FAST, reveal_values=True)
     assert rows_of(result, "status") == [("complete",)]
     assert max(len(prompt.encode()) for prompt in _sent(prompts)) <= 3 * (FAST.request_tokens - FAST.reply_tokens)
@@ -97,8 +99,14 @@ def test_all_evidence_is_sent_in_requests_that_fit(spark, catalog, model, prompt
 
 def test_a_recording_is_replayed_attempt_by_attempt(spark, catalog, out):
     rule_list = json.dumps([rules.completeness("dq_01", ["a"]).to_record()])
-    recorded = [(1, "metadata", 1, "{"), (1, "metadata", 3, repr(DOCUMENT)), (1, "metadata", 3, "{"), (1, "rules", 1, rule_list)]
-    replies = frame(spark, "reply_id int, dataset_id bigint, stage string, attempt int, body string", *[(n, *r) for n, r in enumerate(recorded)])
+    recorded = [
+        (1, "metadata", 1, "{"), (1, "metadata", 3, repr(DOCUMENT)), (1, "metadata", 3, "{"), (1, "rules", 1, rule_list)
+    ]
+    replies = frame(
+        spark,
+        "reply_id int, dataset_id bigint, stage string, attempt int, body string",
+        *[(n, *r) for n, r in enumerate(recorded)],
+    )
     result = annotate_catalog(catalog.where("dataset_id < 3"), Recording(replies), out, Limits(attempts=3))
     found = rows_of(result, "dataset_id", "status", "requests", "business_domain", "rule_count")
     assert found == [(1, "complete", 4, "sales", 1), (2, "out_of_attempts", 3, None, 0)]

@@ -23,7 +23,9 @@ def test_a_placeholder_is_far_commoner_than_its_columns_average_value(spark):
 
 def test_a_calibrated_threshold_ignores_an_incident(spark):
     # Daily ratios 0, 0.1, 0.1, 0.2 and 0.9: the median is 0.1, and so is the median distance from it.
-    rows = [(dt.date(2025, 1, day), None if n < bad else 1) for day, bad in enumerate([0, 1, 1, 2, 9], 1) for n in range(10)]
+    rows = [
+        (dt.date(2025, 1, day), None if n < bad else 1) for day, bad in enumerate([0, 1, 1, 2, 9], 1) for n in range(10)
+    ]
     audited = violation_columns(frame(spark, "day date, x int", *rows), FILLED)
     [found] = reports.calibrate_thresholds(audited, FILLED, "day").collect()
     assert tuple(found)[1:] == pytest.approx((0.05, 0.1, 0.1 + 3 * 1.4826 * 0.1, 5, 4, 1), rel=1e-4)

@@ -142,13 +142,20 @@ def test_ragged_lines_are_quarantined_with_their_text(spark, out):
 
 @pytest.mark.parametrize(
     "body",
-    ['\ufeffid,name\n1,Ann\n', '\ufeff"id",name\r\n1,"Stone, B"\r\n', "\n\r\nid,name\r\n\r\n1,\ufeffAnn", "\ufeff\nid,name\n1,Ann"],
+    [
+        '\ufeffid,name\n1,Ann\n',
+        '\ufeff"id",name\r\n1,"Stone, B"\r\n',
+        "\n\r\nid,name\r\n\r\n1,\ufeffAnn",
+        "\ufeff\nid,name\n1,Ann",
+    ],
     ids=["mark", "mark_crlf_quotes", "blank_first_lines", "mark_on_a_blank_line"],
 )
 def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path, body):
     folder = _land(tmp_path / "landing", {"a.csv": body})
     native, _ = read_csv(spark, folder)
     assert native.columns == COLUMNS and native.count() == 1
-    for files in (CsvFolder(spark, folder).read(), CsvFolder(spark, folder, whole_file_bytes=0).read(), _upload(spark, body)):
+    for files in (
+        CsvFolder(spark, folder).read(), CsvFolder(spark, folder, whole_file_bytes=0).read(), _upload(spark, body)
+    ):
         assert files.files.first()["header"] == COLUMNS
         assert rows_of(files.records(COLUMNS), *COLUMNS) == rows_of(native)

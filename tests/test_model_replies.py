@@ -20,7 +20,10 @@ from rowproof.queries import model_replies
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 REPLIES = "reply_id bigint, dataset_id bigint, attempt int, body string"
-CATALOG = "dataset_id bigint, column_name string, sample_values array<string>, label_type string, label_pii string, label_domain string"
+CATALOG = (
+    "dataset_id bigint, column_name string, sample_values array<string>, "
+    "label_type string, label_pii string, label_domain string"
+)
 
 
 def _column(name: str, *patterns: str | None, kind: str = "text", pii: str | None = None) -> dict:
@@ -29,7 +32,10 @@ def _column(name: str, *patterns: str | None, kind: str = "text", pii: str | Non
 
 
 def _document(*columns: dict, domain: str = "sales") -> dict:
-    return {"dataset_metadata": {"dataset_name": "d", "contains_pii": False, "business_domain": domain}, "columns": list(columns)}
+    return {
+        "dataset_metadata": {"dataset_name": "d", "contains_pii": False, "business_domain": domain},
+        "columns": list(columns),
+    }
 
 
 def _documents(spark, out, *replies: tuple):
@@ -49,7 +55,9 @@ def test_only_a_whole_literal_is_read_and_nothing_is_run(spark, tmp_path):
         "[" * 5000: "unparsable",
         None: "unparsable",
     }
-    checked = check_metadata_replies(frame(spark, "body string", *[(body,) for body in cases]), literal_as_json).collect()
+    checked = check_metadata_replies(
+        frame(spark, "body string", *[(body,) for body in cases]), literal_as_json
+    ).collect()
     assert {row["body"]: row["status"] for row in checked} == cases and not (tmp_path / "ran").exists()
     assert checked[0]["document"]["columns"][0]["recommended_quality_rules"][0]["expression"] == "\\dA\n"
 
@@ -57,14 +65,18 @@ def test_only_a_whole_literal_is_read_and_nothing_is_run(spark, tmp_path):
 def test_a_repeated_name_in_one_element_leaves_the_others_as_they_are(spark):
     rule = json.dumps(Rule("dq_01", "regex", ("a",), "a > 0").to_record())
     body = f'[{rule}, {{"x":1,"x":2}}, {rule[:-1].replace("dq_01", "dq_02")}, "x":1, "x":2}}, {rule}]'
-    checked = check_rule_replies(frame(spark, "n int, body string", (1, body), (2, body + "]"), (3, '[NaN, {"x":1,"x":2}]')))
+    checked = check_rule_replies(
+        frame(spark, "n int, body string", (1, body), (2, body + "]"), (3, '[NaN, {"x":1,"x":2}]'))
+    )
     assert rows_of(checked, "n", "rule_position", "status") == [
         (1, 1, "ok"), (1, 2, "invalid"), (1, 3, "ok"), (1, 4, "duplicate"), (2, 0, "unparsable"), (3, 0, "unparsable")
     ]
 
 
 def test_column_expressions_are_translated_and_measured(spark, out):
-    table = frame(spark, "price string, name string", ("5", "Ann"), ("-1e1", "it's"), ("free", None), (None, "${x}"), ("7\n", "7"))
+    table = frame(
+        spark, "price string, name string", ("5", "Ann"), ("-1e1", "it's"), ("free", None), (None, "${x}"), ("7\n", "7")
+    )
     cases = {
         " F.col('price') > 0 ": ("translated", 3),
         "~(col('price') > +0)": ("translated", 1),
@@ -74,13 +86,13 @@ def test_column_expressions_are_translated_and_measured(spark, out):
         "col('name') <= col('price')": ("translated", 2),
         "col('Price').isNull()": ("translated", None),
         "col('name').rlike('(')": ("broken_pattern", None),
-        **dict.fromkeys(
-            ["price > 0", "col('price') > 0 & col('name').isNull()", "0 < col('price')", "col('price') > 0x1", "col('price') > True",
-             "col('name').isin(['a'])", "col('name').isNull() # note", "__import__('os').getpid()", "col('name')", ""],
-            ("unsupported", None),
-        ),
     }
-    listed = [Rule(f"r{number}", "range_check", ("price",), text) for number, text in enumerate([*cases, "price > 0", None])]
+    unsupported = ["price > 0", "col('price') > 0 & col('name').isNull()", "0 < col('price')", "col('price') > 0x1"]
+    unsupported += ["col('price') > True", "col('name').isin(['a'])", "col('name').isNull() # note", "col('name')"]
+    cases |= dict.fromkeys([*unsupported, "__import__('os').getpid()", ""], ("unsupported", None))
+    listed = [
+        Rule(f"r{number}", "range_check", ("price",), text) for number, text in enumerate([*cases, "price > 0", None])
+    ]
     conditions, imported, rejected = run_rule_import(rules_as_table(spark, listed), table, out)
     assert {row["rule_condition"]: (row["status"], row["failure_count"]) for row in conditions.collect()} == cases
     assert rows_of(conditions.where("rule_count > 1"), "rule_condition") == [("price > 0",)]
@@ -91,14 +103,18 @@ def test_column_expressions_are_translated_and_measured(spark, out):
 
 def test_the_command_line_imports_a_rule_list(spark, tmp_path, out):
     (tmp_path / "a.csv").write_text("price\n1\n")
-    listed = [Rule("good", "regex", ("price",), "col('price').rlike('1')"), Rule("bad", "regex", ("price",), "print(1)")]
+    listed = [
+        Rule("good", "regex", ("price",), "col('price').rlike('1')"), Rule("bad", "regex", ("price",), "print(1)")
+    ]
     (tmp_path / "rules.json").write_text(json.dumps([rule.to_record() for rule in listed]))
     assert main(["import-rules", str(tmp_path / "a.csv"), str(tmp_path / "rules.json"), out]) == REFUSED
     assert [rule["condition"] for rule in OutputFolder(spark, out).latest().read_json("rules")] == ["`price` RLIKE '1'"]
 
 
 def test_patterns_are_held_against_their_columns_samples(spark, out):
-    document = _document(_column("a", "1", r"^\d", "[", None), _column("A", "1", "("), _column("empty", "1"), _column("plain"))
+    document = _document(
+        _column("a", "1", r"^\d", "[", None), _column("A", "1", "("), _column("empty", "1"), _column("plain")
+    )
     samples = [(1, "a", ["1"] * 18 + [None]), (1, "a", ["x1", "2"]), (1, "empty", None), (2, "A", ["1"])]
     catalog = frame(spark, CATALOG, *[(*row, None, None, None) for row in samples])
     found = model_reviews.pattern_coverage(_documents(spark, out, (1, 1, document)), catalog)
@@ -118,7 +134,12 @@ def test_patterns_are_held_against_their_columns_samples(spark, out):
 def test_answers_are_compared_with_labels(spark, out):
     first = _document(_column("a", kind="email", pii="direct_identifier"), _column("a", kind="name"), _column("b"))
     documents = _documents(spark, out, (1, 2, _document(domain="late")), (1, 1, first))
-    labels = [(1, "a", "email", "direct_identifier", "sales"), (1, "b", "email", "none", None), (1, None, "text", None, "hr"), (2, "a", None, None, "hr")]
+    labels = [
+        (1, "a", "email", "direct_identifier", "sales"),
+        (1, "b", "email", "none", None),
+        (1, None, "text", None, "hr"),
+        (2, "a", None, None, "hr"),
+    ]
     catalog = frame(spark, CATALOG, *[(dataset, name, None, *rest) for dataset, name, *rest in labels])
     assert_same_rows(
         rows_of(model_reviews.annotation_confusion(documents, catalog)),
@@ -145,9 +166,13 @@ def _is_literal(body: str | None) -> bool:
 
 
 def test_the_samples_literals_are_those_that_python_reads(spark, sample_dir):
-    bodies = {row["reply_id"]: row["body"] for row in table_rows(sample_dir, "catalog_replies") if row["stage"] == "metadata"}
+    bodies = {
+        row["reply_id"]: row["body"] for row in table_rows(sample_dir, "catalog_replies") if row["stage"] == "metadata"
+    }
     loaded = model_replies.load_literal_metadata(spark, sample_dir).collect()
-    assert {row["reply_id"]: row["status"] != "unparsable" for row in loaded} == {n: _is_literal(body) for n, body in bodies.items()}
+    assert {
+        row["reply_id"]: row["status"] != "unparsable" for row in loaded
+    } == {n: _is_literal(body) for n, body in bodies.items()}
     assert len({tuple(row)[:3] for row in loaded}) == len(loaded) > len(bodies)
 
 

@@ -167,7 +167,9 @@ def test_large_files_arrive_in_splits_and_are_recognised_when_sent_again(spark,
         uploads = stream_uploads(spark, str(tmp_path / "landing"), whole_file_bytes=100)
         spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         try:
-            arrivals.start_csv_arrivals(uploads, ["id", "name"], "id", [rules.regex("r", "id", "..")], out).awaitTermination()
+            arrivals.start_csv_arrivals(
+                uploads, ["id", "name"], "id", [rules.regex("r", "id", "..")], out
+            ).awaitTermination()
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 3, 2, 0, 4000, 20)]
