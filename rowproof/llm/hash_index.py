@@ -10,6 +10,7 @@ bucket is a range of keys of bounded size, which one task owns and writes::
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rowproof.operators.joins import Measured, measured
 from rowproof.sources.scratch import stage
-from rowproof.sources.tables import small_table
 
 KEY_BITS = 63
 # The directory is planned from a histogram of at most 2^20 cells. Beyond that, buckets grow over their capacity.
@@ -86,9 +86,12 @@ def build_hash_index(keys: DataFrame, folder: str, capacity: int) -> HashIndex:
     Equal keys are counted on the map side and take one entry, so copies never overfill a bucket.
     """
     counted = stage(keys.groupBy("key").agg(F.count("*").alias("rows")), "key-counts")
-    slots = [(slot, *entry) for slot, entry in enumerate(_plan_directory(counted, capacity))]
-    table = small_table(keys.sparkSession, slots, "slot bigint, bucket bigint, local_depth int")
-    table.coalesce(1).write.parquet(f"{folder}/directory")
-    directory, depth = measured(table.drop("local_depth")), len(slots).bit_length() - 1
+    slots = _plan_directory(counted, capacity)
+    planned = F.posexplode(F.from_json(F.lit(json.dumps(slots)), "array<array<bigint>>"))
+    table = keys.sparkSession.range(1, numPartitions=1).select(planned)
+    table = table.selectExpr("bigint(pos) AS slot", "col[0] AS bucket", "col[1] AS local_depth")
+    table.write.parquet(f"{folder}/directory")
+    directory = measured(keys.sparkSession.read.parquet(f"{folder}/directory").drop("local_depth"))
+    depth = len(slots).bit_length() - 1
     entries = write_by_owner(_route(counted, directory, depth).repartition("bucket"), f"{folder}/buckets")
     return HashIndex(folder, depth, directory, entries)

@@ -29,15 +29,16 @@ URL_RULES = (
 )
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """A model of ``labels.quality`` that has not seen the held-out quarter of the ids."""
-    return train_quality_model(docs, read_table(spark, data_dir, "labels").where(id_remainder("doc_id", 4) != 2))
+    labels = read_table(spark, data_dir, "labels").where(id_remainder("doc_id", 4) != 2)
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    score = quality_model(spark, docs, data_dir).score("text")
+    score = quality_model(spark, data_dir).score("text")
     scored = docs.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
