@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter by quality, de-duplicate, decontaminate, pack.
 
 Each stage is a function of ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
-with the tables ``labels`` and ``benchmark``. All but the last return rows of ``docs`` with all their columns. A
+with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return whole rows of ``docs``. A
 null text is an empty text, and an empty table passes through empty.
 """
 
@@ -18,8 +18,8 @@ from rowproof.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Those that a classifier trained on the labelled ones scores at 0.7 or more. Without labels, none does."""
-    return docs.where(quality_model(spark, docs, sf_dir).score("text") >= GOOD_SCORE)
+    """Those that a classifier of the folder's labelled documents scores at 0.7 or more. Without labels, none does."""
+    return docs.where(quality_model(spark, sf_dir).score("text") >= GOOD_SCORE)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
