@@ -140,15 +140,15 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
     ids = Counter(rule.rule_id for rule in rules if isinstance(rule.rule_id, str))
     faults = ["A rule has no text as its id."] if ids.total() < len(rules) else []
     faults += [f"{rule_id}: The id is repeated." for rule_id, count in ids.items() if count > 1]
-    taken = {name.lower() for name in df.columns}
+    taken, owners = {name.lower() for name in df.columns}, {}
     unusable = evaluation_faults(df, rules)
     for rule in rules:
         if fault := target_fault(df, rule) or unusable.get(rule):
             faults.append(f"{rule.rule_id}: {fault}")
         elif rule.is_row_rule and rule.flag.lower() in taken:
             faults.append(f"{rule.rule_id}: The table already has a column {rule.flag}.")
-        elif rule.is_row_rule and ids[str(rule.rule_id)] == 1:
-            taken.add(rule.flag.lower())
+        elif owners.setdefault(rule.flag.lower(), rule.rule_id) != rule.rule_id:
+            faults.append(f"{rule.rule_id}: The id is repeated in another case, which column names cannot tell apart.")
     return faults
 
 
