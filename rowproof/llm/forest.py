@@ -56,10 +56,14 @@ class Forest:
         return F.aggregate(F.array_repeat(F.lit(0), self.depth), tree, descend)
 
     def probability(self, vector: Column) -> Column:
-        """The trees' mean vote for a column with an array of finite doubles. A null value counts as low."""
+        """The trees' mean vote for an array of finite doubles. A null value counts as low."""
         shares, trees = _doubles(self.share), _ints(range(self.n_trees))
-        votes = F.aggregate(trees, F.lit(0.0), lambda total, tree: total + shares[self.leaf(tree, vector)])
-        return votes / self.n_trees
+
+        def votes(bound: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + shares[self.leaf(tree, bound)])
+
+        # As the argument of a lambda the vector is computed once. Otherwise Spark inlines it at every node.
+        return F.transform(F.array(vector), votes)[0] / self.n_trees
 
 
 def _impurity(positive: float, total: float) -> float:

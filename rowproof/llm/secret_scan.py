@@ -111,9 +111,8 @@ class SecretModel:
 
     def judge(self, candidates: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The result of ``find_candidates`` with each one's ``probability`` and ``is_secret``."""
-        described = candidates.select(F.struct("*").alias("found"), _vector(self.dictionary).alias("vector"))
-        judged = described.select("found", self.forest.probability(F.col("vector")).alias("probability"))
-        return judged.select("found.*", "probability", (F.col("probability") >= threshold).alias("is_secret"))
+        judged = candidates.withColumn("probability", self.forest.probability(_vector(self.dictionary)))
+        return judged.withColumn("is_secret", F.col("probability") >= threshold)
 
 
 def train_secret_model(
