@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -128,10 +129,12 @@ def dual_coordinate_descent(
 
 def _fit_machine(examples: list[np.ndarray], labels: np.ndarray, cost: float) -> tuple[np.ndarray, np.ndarray]:
     ratios = _log_count_ratios(examples, labels)
-    vectors = [
-        (np.append(features, np.int32(2 * _HALF)), np.append(_one_text(features).scaled(ratios), np.float32(1)))
-        for features in examples
-    ]
+    # All vectors are views of two arrays, and each ends with the bias.
+    bounds = offsets_of([len(features) + 1 for features in examples])
+    indices, values = np.full(bounds[-1], 2 * _HALF, np.int32), np.ones(bounds[-1], np.float32)
+    vectors = [(indices[start:end], values[start:end]) for start, end in pairwise(bounds)]
+    for features, (own_indices, own_values) in zip(examples, vectors):
+        own_indices[:-1], own_values[:-1] = features, _one_text(features).scaled(ratios)
     return ratios, dual_coordinate_descent(vectors, 2 * labels - 1, 2 * _HALF + 1, cost).astype(np.float32)
 
 
@@ -151,6 +154,18 @@ def _fit_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
+def _fit(sample: pa.Table, cost: float) -> QualityModel:
+    order = np.argsort(sample["rank"].to_numpy())
+    examples = [sample["features"][int(row)].values.to_numpy() for row in order]
+    classes = sample["label"].to_numpy().astype(np.int64)[order]
+
+    # Margins on the examples of a fit are too sure, so the curve comes from a part that a first fit leaves out.
+    spare = np.arange(len(examples)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
+    first = _fit_machine([examples[i] for i in np.flatnonzero(~spare)], classes[~spare], cost)
+    margins = np.array([_one_text(examples[i]).margins(*first)[0] for i in np.flatnonzero(spare)])
+    return QualityModel(*_fit_machine(examples, classes, cost), *_fit_curve(margins, classes[spare]))
+
+
 def _sample(texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     """Labelled texts in the order of a hash of their ids, as many as both bounds allow, with their ``rank``."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).distinct()
@@ -194,12 +209,6 @@ def train_quality_model(
         column(id_column).cast("bigint").alias("doc_id"), column(label_column).cast("int").alias("label")
     )
     sample = _sample(texts_of(docs, id_column, text_column), marks, max_examples, max_bytes)
-    table = sample.mapInArrow(featurise, "rank bigint, label int, features array<int>").toArrow().sort_by("rank")
-    examples = [features.values.to_numpy() for features in table["features"]]
-    classes = table["label"].to_numpy().astype(np.int64)
-
-    # Margins on the examples of a fit are too sure, so the curve comes from a part that a first fit leaves out.
-    spare = np.arange(len(examples)) % _CALIBRATION_EVERY == _CALIBRATION_EVERY - 1
-    first = _fit_machine([examples[i] for i in np.flatnonzero(~spare)], classes[~spare], cost)
-    margins = np.array([_one_text(examples[i]).margins(*first)[0] for i in np.flatnonzero(spare)])
-    return QualityModel(*_fit_machine(examples, classes, cost), *_fit_curve(margins, classes[spare]))
+    model = _fit(sample.mapInArrow(featurise, "rank bigint, label int, features array<int>").toArrow(), cost)
+    pa.default_memory_pool().release_unused()
+    return model
