@@ -28,14 +28,14 @@ from rowproof.sources.scratch import checkpoint, stage
 
 Model = Callable[[str], str]
 
-EVIDENCE_HEADING = "Evidence:"
+_EVIDENCE_HEADING = "Evidence:"
 METADATA_TASK = (
     "Describe the dataset below, which has a JSON object for each column. Answer with one JSON object and nothing "
     "else. It has dataset_metadata, an object with dataset_name, contains_pii (boolean) and business_domain, and "
-    "columns, a list with one object per column. "
-    "Each has column_name, semantic_type, pii_category (direct_identifier, indirect_identifier or null) and "
-    "recommended_quality_rules, a list of objects with rule_type, expression (a pattern or null), severity "
-    f"({', '.join(SEVERITIES)}) and description. In masked examples, A stands for letters and 9 for digits."
+    "columns, a list with one object per column. Each has column_name, semantic_type, pii_category "
+    "(direct_identifier, indirect_identifier or null) and recommended_quality_rules, a list of objects with "
+    f"rule_type, expression (a pattern or null), severity ({', '.join(SEVERITIES)}) and description. In masked "
+    "examples, A stands for letters and 9 for digits."
 )
 RULES_TASK = (
     "Write data quality rules for the dataset below. Answer with one JSON list and nothing else. Each rule has "
@@ -236,7 +236,7 @@ def _open_requests(step: _Step, evidence: DataFrame, limits: Limits, output: Out
     requests = history.where(is_open).select(
         *_REQUEST_KEY,
         (F.col("attempt") + 1).alias("attempt"),
-        F.concat_ws("\n", F.lit(step.task), correction, F.lit(EVIDENCE_HEADING), "evidence").alias("prompt"),
+        F.concat_ws("\n", F.lit(step.task), correction, F.lit(_EVIDENCE_HEADING), "evidence").alias("prompt"),
     )
     return requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / _BYTES_PER_TOKEN) + limits.reply_tokens)
 

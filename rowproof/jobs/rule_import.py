@@ -44,9 +44,8 @@ def translate_conditions(rules: DataFrame) -> DataFrame:
     The status is 'translated', 'unsupported' or 'broken_pattern'. Only translated conditions have their sorted
     ``columns`` and an ``sql_condition``.
     """
-    counted = rules.where(
-        F.col("rule_condition").isNotNull()
-    ).groupBy("rule_condition").agg(F.count("*").alias("rule_count"))
+    stated = rules.where(F.col("rule_condition").isNotNull())
+    counted = stated.groupBy("rule_condition").agg(F.count("*").alias("rule_count"))
     read = counted.withColumn("read", column_expression_as_sql(F.col("rule_condition")))
     status = (
         F.when(F.col("read.sql").isNull(), "unsupported")

@@ -87,9 +87,8 @@ def test_the_daily_tokens_are_never_exceeded_and_the_rest_waits(spark, catalog,
 
 def test_all_evidence_is_sent_in_requests_that_fit(spark, catalog, model, prompts, out):
     essay = "漢" * 9000
-    rows = [
-        (n, 7, "long", f"column_{n}", [f"value{n}x{i}" for i in range(10)]) for n in range(150)
-    ] + [(150, 7, "long", "text", [essay])]
+    rows = [(n, 7, "long", f"column_{n}", [f"value{n}x{i}" for i in range(10)]) for n in range(150)]
+    rows.append((150, 7, "long", "text", [essay]))
     result = annotate_catalog(frame(spark, catalog.schema, *rows), model, out, FAST, reveal_values=True)
     assert rows_of(result, "status") == [("complete",)]
     assert max(len(prompt.encode()) for prompt in _sent(prompts)) <= 3 * (FAST.request_tokens - FAST.reply_tokens)

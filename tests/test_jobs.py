@@ -178,9 +178,8 @@ def test_a_failed_merge_leaves_the_table_readable_and_resumes(spark, out):
     first, second = _deliveries(spark)
     with pytest.raises(Exception, match="lost"):
         merge(first, _failing(second))
-    assert rows_of(
-        incremental.quality_states("customer", ["row_id"]).read(OutputFolder(spark, out)), "customer"
-    ) == [("a",), ("b",)]
+    states = incremental.quality_states("customer", ["row_id"]).read(OutputFolder(spark, out))
+    assert rows_of(states, "customer") == [("a",), ("b",)]
     assert rows_of(merge(_failing(first), second), "customer", "versions") == [("a", 3), ("b", 1), ("c", 1)]
 
 

@@ -17,6 +17,7 @@ from rowproof.operators import model_reviews
 from rowproof.operators.replies import check_metadata_replies, check_rule_replies
 from rowproof.plans.rules import rules_as_table
 from rowproof.queries import model_replies
+from rowproof.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 REPLIES = "reply_id bigint, dataset_id bigint, attempt int, body string"
@@ -170,9 +171,8 @@ def test_the_samples_literals_are_those_that_python_reads(spark, sample_dir):
         row["reply_id"]: row["body"] for row in table_rows(sample_dir, "catalog_replies") if row["stage"] == "metadata"
     }
     loaded = model_replies.load_literal_metadata(spark, sample_dir).collect()
-    assert {
-        row["reply_id"]: row["status"] != "unparsable" for row in loaded
-    } == {n: _is_literal(body) for n, body in bodies.items()}
+    parsed = {row["reply_id"]: row["status"] != "unparsable" for row in loaded}
+    assert parsed == {reply_id: _is_literal(body) for reply_id, body in bodies.items()}
     assert len({tuple(row)[:3] for row in loaded}) == len(loaded) > len(bodies)
 
 
@@ -180,3 +180,12 @@ def test_the_samples_literals_are_those_that_python_reads(spark, sample_dir):
 def test_the_sample_tables_give_one_row_per_key(spark, sample_dir, query):
     rows = getattr(model_replies, query)(spark, sample_dir).collect()
     assert 0 < len(rows) == len({tuple(row)[:3] for row in rows})
+
+
+@pytest.mark.parametrize(
+    "query", ["load_literal_metadata", "check_pattern_coverage", "score_model_annotations", "model_annotation"]
+)
+def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
+    for name in ("catalog_replies", "catalog_columns"):
+        read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert getattr(model_replies, query)(spark, str(tmp_path)).count() == 0
