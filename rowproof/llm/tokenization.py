@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from rowproof.llm.batches import binary_column, buffers, sorted_distinct
 
-_CACHE_BYTES = 192 * 1024 * 1024
+_CACHE_BYTES = 128 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 4096
 # Without the marks that contractions and the names of special tokens are spelled with.
