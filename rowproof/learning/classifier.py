@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.sources.outputs import OutputFolder
-from rowproof.sources.scratch import checkpoint
+from rowproof.sources.scratch import checkpoint, temporary_folder
 from rowproof.sources.tables import collect_at_most
 
 _MAX_LABELS = 1000
@@ -32,6 +32,17 @@ def _hashed(df: DataFrame, features: int) -> DataFrame:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True).transform(df)
 
 
+def _fitted(regression: LogisticRegression, examples: DataFrame) -> LogisticRegressionModel:
+    """The model as read back from storage.
+
+    A freshly fitted one carries its training summary, and through that the session, into every task that scores
+    with it. A session that has observed metrics cannot be serialised.
+    """
+    folder = temporary_folder(examples.sparkSession, "fitted-model")
+    regression.fit(examples).save(f"{folder}/model")
+    return LogisticRegressionModel.load(f"{folder}/model")
+
+
 @dataclass(frozen=True)
 class TokenClassifier:
     """Logistic regression over hashed tokens. With fewer than two labels there is nothing to learn."""
@@ -52,7 +63,7 @@ class TokenClassifier:
         regression = LogisticRegression(
             weightCol="count", regParam=training.penalty, maxIter=training.iterations, standardization=False
         )
-        return cls(labels, regression.fit(_hashed(indexed, training.features)))
+        return cls(labels, _fitted(regression, _hashed(indexed, training.features)))
 
     def score(self, df: DataFrame) -> DataFrame:
         """Replace ``tokens`` by ``chances``, one per label. ``chance_of`` and ``likeliest`` read them."""

@@ -30,6 +30,9 @@ class FileSystem:
         listing = self._hadoop.listStatus(self._path(path)) if self.exists(path) else []
         return [name for status in listing if not (name := status.getPath().getName()).startswith(".")]
 
+    def make_folder(self, path: str) -> None:
+        self._hadoop.mkdirs(self._path(path))
+
     def create(self, path: str, text: str = "") -> None:
         stream = self._hadoop.create(self._path(path), False)
         try:

@@ -41,6 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a ``new_folder`` that is removed, with all that is put into it, when the application ends."""
+    folder = new_folder(spark, purpose)
+    files = FileSystem(spark, folder)
+    files.make_folder(folder)
+    files.delete_at_exit(folder)
+    return folder
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(df.sparkSession)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rowproof import OutputFolder
 from rowproof.learning import columns
 from rowproof.learning.classifier import TokenClassifier
+from rowproof.operators.joins import measured
 from rowproof.queries import learned
 from rowproof.sources.tables import read_table
 from tests.support import data_dir, frame, rows_of, table_rows
@@ -88,3 +89,10 @@ def test_too_few_labels_give_a_constant_answer(spark, out, labels, expected):
     classifier = TokenClassifier.load(OutputFolder(spark, out))
     scored = classifier.score(frame(spark, "tokens array<string>", (["b"],)))
     assert tuple(scored.select(*classifier.likeliest()).first()) == expected
+
+
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark):
+    examples = frame(spark, "tokens array<string>, label string", (["a"], "first"), (["b"], "second"))
+    classifier = TokenClassifier.train(measured(examples).table)
+    scored = classifier.score(examples.repartition(2))
+    assert rows_of(scored.select("label", classifier.likeliest()[0])) == [("first", "first"), ("second", "second")]
