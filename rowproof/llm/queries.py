@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from rowproof.llm.decontamination import benchmark_windows, find_contamination
 from rowproof.llm.documents import id_remainder, text_of
 from rowproof.llm.exact_dedup import mark_copies
+from rowproof.llm.kneser_ney import train_ngram_model
 from rowproof.llm.lattice import SubwordModel
+from rowproof.llm.lexical_search import search
 from rowproof.llm.lm_scoring import score_texts, train_language_model
 from rowproof.llm.near_dedup import find_near_copies
 from rowproof.llm.packing import cut_into_pieces, pack_pieces
 from rowproof.llm.quality import QualityModel, train_quality_model
+from rowproof.llm.quality_rules import judge_quality
 from rowproof.llm.token_files import read_token_files, write_token_files
 from rowproof.llm.tokenization import Tokenization, tokenizer_file
 from rowproof.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -101,3 +104,14 @@ def packed_digests(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """``packed_digests`` of the whole corpus."""
     return packed_digests(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are too short, repetitive, or outside their language's band under a model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return judge_quality(docs, train_ngram_model(docs))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

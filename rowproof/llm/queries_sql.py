@@ -23,3 +23,55 @@ SELECT page_id, host, path, domain || prefix AS rule, coalesce(ruling, 'allow')
 FROM urls LEFT JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 """
+
+# The columns of the quality verdicts that need no model.
+TEXT_STATISTICS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines
+    FROM (SELECT doc_id, unnest(string_split(text, chr(10))) AS line FROM texts)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]') GROUP BY doc_id
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS phrase FROM placed
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE len(phrase) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS n_repeat_words
+    FROM (SELECT doc_id, unnest(range(place - 4, place + 1)) AS inside FROM repeated) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       length(regexp_replace(text, '[^#*$%&|<>]', '', 'g')) AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,
+       coalesce(n_repeat_words, 0) AS n_repeat_words,
+       len(words) < 10 OR 100 * coalesce(n_repeat_words, 0) > 20 * len(words) AS base_failed
+FROM texts LEFT JOIN lines USING (doc_id) LEFT JOIN covered USING (doc_id)
+"""
+
+BENCHMARK_NEIGHBOURS = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), weighted AS (
+    SELECT doc_id, term, tf, 100 - 90 + (90 * n * n_documents) // n_terms AS m,
+           CAST(floor(1000 * ln(CAST(2 * n_documents + 2 AS DOUBLE) / (2 * df + 1))) AS BIGINT) AS w
+    FROM postings, (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings)
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) JOIN weighted USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
