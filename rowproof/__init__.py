@@ -9,6 +9,7 @@ from rowproof.jobs.auto_audit import run_auto_audit
 from rowproof.operators.audit import Audit, apply_dq_rules
 from rowproof.operators.profile import table_profile
 from rowproof.plans import rules
+from rowproof.plans.code import vectorised
 from rowproof.plans.derivation import describe_dataset, generate_rules
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import Rule, RuleError
@@ -35,4 +36,5 @@ __all__ = [
     "run_auto_audit",
     "run_quarantine",
     "table_profile",
+    "vectorised",
 ]

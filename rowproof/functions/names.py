@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,19 +19,25 @@ _KEYWORDS = frozenset(
 )
 
 
-def _backticked(name: str) -> str:
+def backticked(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str | Column) -> Column:
     """The top-level column with exactly this name. A Column, such as a nested field, is passed through."""
-    return name if isinstance(name, Column) else F.col(_backticked(name))
+    return name if isinstance(name, Column) else F.col(backticked(name))
+
+
+def unused_name(taken: Iterable[str], wanted: str) -> str:
+    """``wanted``, or else the first of ``wanted_2``, ``wanted_3`` and so on that is not taken in any case."""
+    lowered = {name.lower() for name in taken}
+    return next(name for name in chain([wanted], (f"{wanted}_{n}" for n in count(2))) if name.lower() not in lowered)
 
 
 def sql_name(name: str) -> str:
     """A column name as SQL text, quoted only where it has to be."""
     plain = _PLAIN_NAME.fullmatch(name) and name.lower() not in _KEYWORDS
-    return name if plain else _backticked(name)
+    return name if plain else backticked(name)
 
 
 def sql_string(text: str) -> str:

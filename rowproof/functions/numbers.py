@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
-from rowproof.functions.names import sql_name
+from rowproof.functions.names import sql_name, sql_string
 
 
 def is_finite(value: Column) -> Column:
@@ -41,6 +41,12 @@ def parse_number(text: Column, pattern: str = patterns.NUMBER) -> Column:
     return F.when(patterns.matches(text, pattern), text.try_cast("double"))
 
 
+def parse_number_sql(name: str) -> str:
+    """``parse_number`` of a column as SQL text. A column that is numeric already keeps its finite values."""
+    is_number = f"string({sql_name(name)}) RLIKE {sql_string(patterns.anchored(patterns.NUMBER))}"
+    return f"IF({is_number}, try_cast({sql_name(name)} AS DOUBLE), NULL)"
+
+
 def parse_date(text: Column) -> Column:
     """The text as a date if it is exactly yyyy-mm-dd and names a real day from the year 1 on."""
     return F.when(patterns.matches(text, patterns.ISO_DATE) & ~text.startswith("0000"), text.try_cast("date"))

@@ -26,9 +26,10 @@ def write_audit(release: Release, df: DataFrame, rules: Sequence[Rule]) -> Audit
 
 
 def run_audit(df: DataFrame, metadata: DatasetDescription | None, rules: Sequence[Rule], output_dir: str) -> Audit:
-    """The main job: publish the ``audit`` table and the ``summary`` of every rule. A rerun replaces both."""
+    """The main job: publish the ``audit`` table, the ``summary`` and ``rules.json``. A rerun replaces all three."""
     rules = ready_rules(df, metadata, rules)
     with OutputFolder(df.sparkSession, output_dir).publish() as release:
+        release.write_json("rules", [rule.to_record() for rule in rules])
         return write_audit(release, df, rules)
 
 

@@ -10,12 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import column, sql_name, sql_string
+from rowproof.functions.names import column, enclosed, sql_name, sql_string, unused_name
 from rowproof.functions.numbers import double, ratio
 from rowproof.operators.correlation import pair_correlations
-from rowproof.operators.histograms import Quartiles, column_quartiles
 from rowproof.operators.reshape import pick, union_all
+from rowproof.operators.spreads import Spreads, exact_spreads
 from rowproof.plans.metadata import DatasetDescription
+from rowproof.plans.params import Spread
 from rowproof.plans.rules import (
     CORRELATION_CHECK,
     OUTLIER,
@@ -29,7 +30,7 @@ from rowproof.plans.rules import (
     rules_as_table,
     rules_of_type,
 )
-from rowproof.plans.validation import validate_rules
+from rowproof.plans.validation import QUARTILES, validate_rules
 
 
 class Audit(NamedTuple):
@@ -44,30 +45,43 @@ def violation_flag(is_good: Column) -> Column:
     return F.when(~is_good, 1).otherwise(0)
 
 
-def outlier_quartiles(df: DataFrame, rules: Sequence[Rule]) -> dict[str, Quartiles]:
-    """The quartiles that the outlier rules need. Without such rules this reads nothing."""
-    return column_quartiles(df, [rule.target_columns[0] for rule in rules_of_type(rules, OUTLIER)])
+def with_flag(df: DataFrame, name: str, is_good: Column) -> DataFrame:
+    """Add ``violation_<name>``. A table that has such a column already is refused."""
+    flag = f"violation_{name}"
+    if unused_name(df.columns, flag) != flag:
+        raise RuleError(f"The table already has a column {flag}; give the check another name.")
+    return df.withColumn(flag, violation_flag(is_good))
 
 
-def violation_columns(
-    df: DataFrame, rules: Sequence[Rule], quartiles: Mapping[str, Quartiles] | None = None
-) -> DataFrame:
-    """The rows with a 0/1 ``violation_<rule_id>`` column for each row rule, in the order of the rules.
+def _flag(rule: Rule, spreads: Spreads) -> Column:
+    if rule.code:
+        return violation_flag(rule.code.on(rule.target_columns)).alias(rule.flag)
+    is_fenced = rule.rule_type == OUTLIER and rule.params
+    condition = rule.params.bound_condition(rule.measure.target, spreads[rule.measure]) if is_fenced else rule.condition
+    return F.expr(f"CASE WHEN NOT {enclosed(condition)} THEN 1 ELSE 0 END AS {sql_name(rule.flag)}")
+
+
+def _with_quartiles(df: DataFrame, flag: Column, quartiles: Spread) -> DataFrame:
+    """Add a flag that reads ``q1`` and ``q3``. The table's own columns of those names step aside meanwhile."""
+    hidden = {name: unused_name(df.columns, name) for name in df.columns if name.lower() in QUARTILES}
+    bound = df.withColumnsRenamed(hidden).withColumns(dict(zip(QUARTILES, map(double, quartiles))))
+    return bound.select("*", flag).drop(*QUARTILES).withColumnsRenamed({new: old for old, new in hidden.items()})
+
+
+def violation_columns(df: DataFrame, rules: Sequence[Rule], spreads: Spreads | None = None) -> DataFrame:
+    """The rows, unchanged, with a 0/1 ``violation_<rule_id>`` column for each row rule, in the order of the rules.
 
-    This is a projection and also works on a stream. Outlier rules first measure their targets' quartiles,
-    unless these are given.
+    This is a projection and also works on a stream, however the rules are stated. Outlier rules first measure the
+    ``spreads`` of their targets, unless these are given.
     """
-    quartiles = outlier_quartiles(df, rules) if quartiles is None else quartiles
-    flagged = df
-    for is_outlier, run in groupby(row_rules(rules), key=lambda rule: rule.rule_type == OUTLIER):
-        flags = {rule: f"{rule.flag_sql} AS {sql_name(rule.flag)}" for rule in run}
-        if not is_outlier:
-            flagged = flagged.selectExpr("*", *flags.values())
-            continue
-        for rule, flag in flags.items():
-            q1, q3 = quartiles[rule.target_columns[0]]
-            flagged = flagged.withColumns({"q1": double(q1), "q3": double(q3)}).selectExpr("*", flag).drop("q1", "q3")
-    return flagged
+    spreads = exact_spreads(df, rules) if spreads is None else spreads
+    for names_quartiles, run in groupby(row_rules(rules), lambda rule: rule.rule_type == OUTLIER and not rule.params):
+        if names_quartiles:
+            for rule in run:
+                df = _with_quartiles(df, _flag(rule, spreads), spreads[rule.measure])
+        else:
+            df = df.select("*", *[_flag(rule, spreads) for rule in run])
+    return df
 
 
 def violates(rule: Rule) -> Column:
@@ -130,10 +144,10 @@ def row_rule_counts(audited: DataFrame, rules: Sequence[Rule], by: Sequence[str]
 
 def key_counts(df: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``total_rows``, ``distinct_keys`` (null is a value) and their difference, ``failure_count``."""
-    key_columns = map(column, dict.fromkeys([*by, *key]))
-    repeats = df.groupBy(*key_columns).agg(F.count("*").alias("_repeats"))
+    key_columns, count = map(column, dict.fromkeys([*by, *key])), unused_name([*by, *key], "repeats")
+    repeats = df.groupBy(*key_columns).agg(F.count("*").alias(count))
     totals = repeats.groupBy(*map(column, by)).agg(
-        F.coalesce(F.sum("_repeats"), F.lit(0)).alias("total_rows"), F.count("*").alias("distinct_keys")
+        F.coalesce(F.sum(count), F.lit(0)).alias("total_rows"), F.count("*").alias("distinct_keys")
     )
     return totals.withColumn("failure_count", F.col("total_rows") - F.col("distinct_keys"))
 

@@ -1,7 +1,8 @@
 """Single checks for use outside a rule list.
 
 A row check returns its input with a 0/1 ``violation_<name>`` column, where null passes unless the check is
-about nulls. A table check returns one row of figures.
+about nulls. It never changes a column of the input: a flag whose name is taken is refused, and any other added column
+gets a number, as in ``reason_2``. A table check returns one row of figures.
 """
 
 from __future__ import annotations
@@ -14,34 +15,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from rowproof.functions import patterns
-from rowproof.functions.names import column
+from rowproof.functions.names import column, unused_name
 from rowproof.functions.numbers import parse_date, parse_number, ratio
 from rowproof.functions.text import names_where, shape
-from rowproof.operators.audit import key_counts, violation_flag
+from rowproof.operators.audit import key_counts, violation_flag, with_flag
 from rowproof.operators.correlation import correlations
 from rowproof.operators.joins import lookup, salted_join
 from rowproof.operators.profile import shape_profile
-from rowproof.operators.reshape import require_numeric, union_all
+from rowproof.operators.reshape import require_numeric, union_all, with_extra_columns
 from rowproof.operators.rows import first_rows_per_group
 from rowproof.plans import rules
-from rowproof.plans.validation import require_predicates
+from rowproof.plans.validation import require_column_predicates, require_predicates
 
 COMMON_SHAPE_SHARE = 0.05
 
 
-def _flag(df: DataFrame, name: str, is_good: Column) -> DataFrame:
-    return df.withColumn(f"violation_{name}", violation_flag(is_good))
-
-
 def check_completeness(df: DataFrame, required: Sequence[str], name: str = "completeness") -> DataFrame:
     """Flag rows in which a required column is null, and list those in ``missing_columns``."""
-    flagged = _flag(df, name, F.expr(rules.completeness(name, required).condition))
-    return flagged.withColumn("missing_columns", names_where({c: column(c).isNull() for c in required}))
+    flagged = with_flag(df, name, F.expr(rules.completeness(name, required).condition))
+    return with_extra_columns(flagged, {"missing_columns": names_where({c: column(c).isNull() for c in required})})
 
 
 def check_regex(df: DataFrame, target: str | Column, pattern: str, name: str = "regex") -> DataFrame:
     """Flag values that contain no match. The pattern is used as given, without adding anchors."""
-    return _flag(df, name, column(target).rlike(pattern))
+    return with_flag(df, name, column(target).rlike(pattern))
 
 
 def check_email(df: DataFrame, target: str | Column, name: str = "email") -> DataFrame:
@@ -94,12 +91,12 @@ def check_range(
     if high is not None:
         outside |= number > high if inclusive else number >= high
     reason = F.when(value.isNotNull() & number.isNull(), "not_a_number").when(outside, "out_of_range")
-    return _flag(df.withColumn("reason", reason), name, F.col("reason").isNull())
+    return with_flag(with_extra_columns(df, {"reason": reason}), name, reason.isNull())
 
 
 def check_cross_column(df: DataFrame, left: str, operator: str, right: str, name: str = "cross_column") -> DataFrame:
     """Flag rows in which a comparison of two columns is false. The columns are compared as declared."""
-    return _flag(df, name, F.expr(rules.cross_column(name, left, operator, right).condition))
+    return with_flag(df, name, F.expr(rules.cross_column(name, left, operator, right).condition))
 
 
 def check_expression(df: DataFrame, condition: str | Column, name: str = "expression") -> DataFrame:
@@ -107,10 +104,10 @@ def check_expression(df: DataFrame, condition: str | Column, name: str = "expres
     if isinstance(condition, str):
         require_predicates(df, [condition])
         condition = F.expr(condition)
-    judged = df.withColumn("condition_result", condition)
-    if dict(judged.dtypes)["condition_result"] != "boolean":
-        raise rules.RuleError("The condition is not boolean.")
-    return _flag(judged, name, F.col("condition_result"))
+    else:
+        require_column_predicates(df, [condition])
+    judged = with_extra_columns(df, {"condition_result": condition})
+    return with_flag(judged, name, column(judged.columns[-1]))
 
 
 def accepted_shapes(
@@ -134,14 +131,10 @@ def accepted_shapes(
 def check_format_consistency(df: DataFrame, columns: Sequence[str], min_share: float = COMMON_SHAPE_SHARE) -> DataFrame:
     """Add each column's ``<column>_shape``, and flag shapes that are rare in it as ``<column>_format``."""
     accepted = accepted_shapes(df, columns, min_share)
-    shaped = df.withColumns({f"{name}_shape": shape(column(name)) for name in columns})
-    shapes = {name: column(f"{name}_shape") for name in columns}
-    return shaped.withColumns(
-        {
-            f"violation_{name}_format": violation_flag(found.isNull() | found.isin(list(accepted[name])))
-            for name, found in shapes.items()
-        }
-    )
+    checked = with_extra_columns(df, {f"{name}_shape": shape(column(name)) for name in accepted})
+    for name, found in zip(accepted, map(column, checked.columns[len(df.columns) :])):
+        checked = with_flag(checked, f"{name}_format", found.isNull() | found.isin(list(accepted[name])))
+    return checked
 
 
 def check_dependency(
@@ -151,11 +144,11 @@ def check_dependency(
 
     That value is added as ``expected``; a tie goes to the smallest.
     """
-    key, value = column(determinant), column(dependent)
+    key, value, expected = column(determinant), column(dependent), unused_name(df.columns, expected)
     pairs = df.where(key.isNotNull() & value.isNotNull()).groupBy(key, value).agg(F.count("*").alias("_rows"))
     commonest = pairs.groupBy(key).agg(F.min_by(value, F.struct(-F.col("_rows"), value)).alias(expected))
     compared = lookup(df, commonest, [determinant]).select(*map(column, df.columns), column(expected))
-    return _flag(compared, name, value == column(expected))
+    return with_flag(compared, name, value == column(expected))
 
 
 def check_parent(
@@ -169,7 +162,7 @@ def check_parent(
     parents = parent.withColumnRenamed(parent_key, foreign_key).withColumn("_found", F.lit(True))
     added = [other for other in parent.columns if other != parent_key]
     joined = salted_join(df, parents, [foreign_key])
-    flagged = _flag(joined, name, column(foreign_key).isNull() | F.col("_found").isNotNull())
+    flagged = with_flag(joined, name, column(foreign_key).isNull() | F.col("_found").isNotNull())
     return flagged.select(*map(column, [*df.columns, *added, f"violation_{name}"]))
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from rowproof.operators.histograms import Histograms
-from rowproof.operators.outliers import SIGMAS
+from rowproof.plans.params import SIGMAS
 from rowproof.sources.tables import small_table
 
 # How many of a column's cells one scan opens at most, which bounds what it collects.

@@ -1,11 +1,11 @@
 """Numbers that are far from the rest of their column, of their group, or from a learned relation.
 
-NaN and the infinities are left out of every statistic, and count as outliers where rows are flagged.
+NaN and the infinities are left out of every statistic, and count as outliers where rows are flagged. Like those in
+``checks``, these checks never change a column of their input.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,18 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
-from rowproof.functions.numbers import double, finite, is_finite, is_finite_sql, parse_number
-from rowproof.operators.audit import violation_flag
+from rowproof.functions.numbers import double, finite, is_finite, is_finite_sql
+from rowproof.operators.audit import with_flag
 from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.joins import lookup
-from rowproof.operators.profile import standard_deviation
 from rowproof.operators.quantiles import exact_quantiles
-from rowproof.operators.reshape import for_every_column, require_numeric, stack_values, text_columns
+from rowproof.operators.reshape import for_every_column, require_numeric, stack_values, text_columns, with_extra_columns
+from rowproof.operators.spreads import exact_spreads
 from rowproof.plans import rules
+from rowproof.plans.params import IQR, IQR_SPREAD, SIGMAS, ZSCORE
 
-# Tukey's fences lie this many interquartile ranges outside the quartiles.
-IQR_SPREAD = 1.5
-SIGMAS = 3.0
 # Approximate quartiles are off by at most one in this many ranks.
 _QUARTILE_ACCURACY = 10_000
 # Below this share, a difference is the rounding of doubles and not a property of the data.
@@ -46,37 +44,30 @@ def _within_fences(value: Column) -> Column:
 def check_outlier_iqr(df: DataFrame, target: str, spread: float = IQR_SPREAD, name: str = "outlier") -> DataFrame:
     """Add the column's ``low_fence`` and ``high_fence``, from exact quartiles, and flag values beyond them."""
     q1, q3 = column_quartiles(df, [target])[target]
-    fenced = df.withColumns(_fences(double(q1), double(q3), spread))
-    return fenced.withColumn(f"violation_{name}", violation_flag(_within_fences(column(target))))
+    fences, value = _fences(double(q1), double(q3), spread), column(target)
+    return with_flag(with_extra_columns(df, fences), name, is_finite(value) & value.between(*fences.values()))
 
 
 def check_outlier_zscore(df: DataFrame, target: str, sigmas: float = SIGMAS, name: str = "outlier") -> DataFrame:
     """Add each value's ``z_score``, null if the column doesn't vary, and flag those beyond ``sigmas``."""
     require_numeric(df, [target])
-    value = finite(column(target))
-    mean, deviation = df.agg(F.avg(value), standard_deviation(value)).first()
-    scored = df.withColumn("z_score", (value - double(mean)) / double(deviation or None))
-    is_good = is_finite(column(target)) & (F.abs("z_score") <= sigmas)
-    return scored.withColumn(f"violation_{name}", violation_flag(is_good))
+    ((mean, deviation),) = exact_spreads(df, [rules.outlier(name, target, method=ZSCORE)]).values()
+    score = (finite(column(target)) - double(mean)) / double(deviation or None)
+    is_good = is_finite(column(target)) & (F.abs(score) <= sigmas)
+    return with_flag(with_extra_columns(df, {"z_score": score}), name, is_good)
 
 
 def check_outlier(
-    df: DataFrame, target: str, method: str = "iqr", k: float | None = None, cast: bool = False, name: str = "outlier"
+    df: DataFrame, target: str, method: str = IQR, k: float | None = None, cast: bool = False, name: str = "outlier"
 ) -> DataFrame:
     """Flag outliers by 'iqr' or 'zscore', ``k`` being that method's distance, and add nothing but the flag.
 
     A text column is refused unless ``cast`` is set. Text that is no number is then flagged, like NaN.
     """
-    methods = {"iqr": (check_outlier_iqr, IQR_SPREAD), "zscore": (check_outlier_zscore, SIGMAS)}
-    if method not in methods:
-        raise ValueError(f"Unknown method {method!r}; use one of {', '.join(methods)}.")
-    check, usual = methods[method]
-    measured, text = df, column(target)
-    if cast and target in text_columns(df):
-        number = F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(math.nan)))
-        measured, target = df.withColumn("_number", number), "_number"
-    checked = check(measured, target, usual if k is None else k, name)
-    return checked.select(*map(column, [*df.columns, f"violation_{name}"]))
+    rule = rules.outlier(name, target, k, method, cast)
+    if not (cast and target in text_columns(df)):
+        require_numeric(df, [target])
+    return with_flag(df, name, F.expr(rule.params.bound_condition(target, exact_spreads(df, [rule])[rule.measure])))
 
 
 def approx_outlier_fences(df: DataFrame, columns: Sequence[str], spread: float = IQR_SPREAD) -> DataFrame:
@@ -179,6 +170,6 @@ def fit_linear_relation(
 def check_relation(df: DataFrame, relation: LinearRelation | None, expected: str, name: str = "relation") -> DataFrame:
     """Add the fitted value as ``expected`` and flag rows too far from it. Without a relation none is flagged."""
     if relation is None:
-        return df.withColumns({expected: double(None), f"violation_{name}": F.lit(0)})
-    flag = violation_flag(F.expr(relation.as_rule(name).condition))
-    return df.withColumns({expected: relation.expected(), f"violation_{name}": flag})
+        return with_flag(with_extra_columns(df, {expected: double(None)}), name, F.lit(True))
+    fitted = with_extra_columns(df, {expected: relation.expected()})
+    return with_flag(fitted, name, F.expr(relation.as_rule(name).condition))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from rowproof.functions.names import column, sql_name, sql_string
+from rowproof.functions.names import column, sql_name, sql_string, unused_name
 from rowproof.sources.tables import small_table
 
 
@@ -28,6 +28,14 @@ def require_numeric(df: DataFrame, columns: Iterable[str]) -> None:
         raise TypeError(f"Not a numeric column: {', '.join(refused)}.")
 
 
+def with_extra_columns(df: DataFrame, extras: Mapping[str, Column]) -> DataFrame:
+    """Add columns without replacing any: a name that is taken gets a number, as in ``reason_2``."""
+    names = list(df.columns)
+    for wanted in extras:
+        names.append(unused_name(names, wanted))
+    return df.select("*", *[value.alias(name) for value, name in zip(extras.values(), names[len(df.columns) :])])
+
+
 def stack(df: DataFrame, rows: Sequence[Sequence[object]], names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn each input row into several. Each of ``rows`` has one SQL expression for each of ``names``."""
     cells = ", ".join(str(cell) for row in rows for cell in row)

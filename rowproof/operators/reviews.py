@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
 from rowproof.functions.numbers import ratio
-from rowproof.operators.audit import outlier_quartiles, per_rule_figures, violation_columns
+from rowproof.operators.audit import per_rule_figures, violation_columns
 from rowproof.operators.reports import random_order, violations
 from rowproof.operators.reshape import latest_per_key
 from rowproof.operators.rows import first_rows_per_group
+from rowproof.operators.spreads import exact_spreads
 from rowproof.plans.rules import Rule, row_rules, rules_as_table
 from rowproof.sources.scratch import checkpoint
 
@@ -62,7 +63,7 @@ def rule_precision(records: DataFrame, rules: Sequence[Rule], reviews: DataFrame
     """
     decisions = latest_decisions(reviews.select("row_id", "decision", *REVIEW_ORDER))
     decided = records.join(decisions.select("row_id", (F.col("decision") == REJECT).alias("_rejected")), "row_id")
-    decided = violation_columns(decided, rules, outlier_quartiles(records, rules))
+    decided = violation_columns(decided, rules, exact_spreads(records, rules))
     counted = per_rule_figures(
         decided,
         rules,

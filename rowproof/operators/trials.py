@@ -13,11 +13,11 @@ from pyspark.sql.types import NumericType
 from rowproof.functions import patterns
 from rowproof.functions.names import column
 from rowproof.functions.numbers import finite, ratio
-from rowproof.operators.audit import failure_counts, outlier_quartiles, violation_columns
+from rowproof.operators.audit import failure_counts, violation_columns
 from rowproof.operators.correlation import correlations
-from rowproof.operators.histograms import Quartiles
 from rowproof.operators.reshape import columns_of_type, stack_values, text_columns, union_all
 from rowproof.operators.rows import SAMPLE_ROWS, sample_rows
+from rowproof.operators.spreads import Spreads, as_numbers, exact_spreads, measures_of
 from rowproof.plans.rules import (
     CORRELATION_CHECK,
     EXPRESSION,
@@ -49,7 +49,7 @@ def load_drafts(drafts: DataFrame) -> dict[int, Rule]:
     return {row["draft_id"]: Rule.from_record(row.asDict()) for row in rows}
 
 
-def _screen(sample: DataFrame, rules: Sequence[Rule], quartiles: Mapping[str, Quartiles]) -> dict[Rule, str]:
+def _screen(sample: DataFrame, rules: Sequence[Rule], spreads: Spreads) -> dict[Rule, str]:
     """The row rules that raise on the trial rows, or that hold a broken pattern which those rows never reach.
 
     The latter are found by having Spark compile the rules for a task that turns out to have no rows.
@@ -60,7 +60,7 @@ def _screen(sample: DataFrame, rules: Sequence[Rule], quartiles: Mapping[str, Qu
     for rows in (sample, one_task.where(F.spark_partition_id() < 0)):
 
         def flag(some: Sequence[Rule], rows: DataFrame = rows) -> None:
-            violation_columns(rows, some, quartiles).selectExpr(*[rule.violated_sql for rule in some]).collect()
+            violation_columns(rows, some, spreads).selectExpr(*[rule.violated_sql for rule in some]).collect()
 
         errors.update(isolate_errors([rule for rule in row_rules(rules) if rule not in errors], flag))
     return errors
@@ -73,31 +73,33 @@ def count_failures(df: DataFrame, rules: Sequence[Rule], sample: DataFrame) -> d
     and last on all rows. The rules that get that far share one pass, unless one of them raises there.
     """
     # Drafts repeat one another and their ids cannot be trusted, so each distinct check runs once under a new id.
-    essence = attrgetter("rule_type", "target_columns", "condition")
-    checks = {same: Rule(f"trial_{n}", *same) for n, same in enumerate(dict.fromkeys(map(essence, rules)))}
+    essence = attrgetter("rule_type", "target_columns", "condition", "params", "code")
+    checks = {essence(rule): replace(rule, rule_id=f"trial_{number}") for number, rule in enumerate(rules)}
     outcomes: dict[Rule, int | str] = dict(evaluation_faults(df, list(checks.values())))
 
     def remaining() -> list[Rule]:
         return [check for check in checks.values() if check not in outcomes]
 
     def count(some: Sequence[Rule]) -> None:
-        counted = failure_counts(violation_columns(df, some, quartiles), some)
+        counted = failure_counts(violation_columns(df, some, spreads), some)
         counts = dict(counted.select("rule_id", "failure_count").collect())
         outcomes.update({check: counts[check.rule_id] for check in some})
 
-    quartiles = outlier_quartiles(df, remaining())
-    outcomes.update(_screen(sample, remaining(), quartiles))
+    spreads = exact_spreads(df, remaining())
+    outcomes.update(_screen(sample, remaining(), spreads))
     outcomes.update(isolate_errors(remaining(), count))
     return {rule: outcomes[checks[essence(rule)]] for rule in rules}
 
 
 def _errors_on(sample: DataFrame, rules: Sequence[Rule]) -> list[str]:
     """What the rules of a well-formed list raise on the trial rows, which also give the quartiles and ``r``."""
-    quartiles: dict[str, Quartiles] = {}
-    if targets := [rule.target_columns[0] for rule in rules_of_type(rules, OUTLIER)]:
-        measured = sample.agg(*[F.percentile(finite(column(target)), [0.25, 0.75]) for target in targets]).first()
-        quartiles = {target: found or (None, None) for target, found in zip(targets, measured)}
-    errors = _screen(sample, rules, quartiles)
+    spreads = {}
+    if measures := measures_of(rules):
+        # Only conditions in SQL can raise, and these use quartiles. For the other rules any figures will do.
+        targets = [measure.target for measure in measures]
+        quartiles = as_numbers(sample, targets).agg(*[F.percentile(finite(column(t)), [0.25, 0.75]) for t in targets])
+        spreads = {measure: found or (None, None) for measure, found in zip(measures, quartiles.first())}
+    errors = _screen(sample, rules, spreads)
     correlation_rules = rules_of_type(rules, CORRELATION_CHECK)
     errors.update(isolate_errors(correlation_rules, lambda some: failure_counts(sample, some).collect()))
     return [f"{rule.rule_id}: {error}" for rule, error in errors.items()]
@@ -130,29 +132,31 @@ def audit_unchecked_rules(df: DataFrame, drafts: Mapping[int, Rule]) -> DataFram
 
 
 def dry_run_rules(
-    df: DataFrame, drafts: Mapping[int, Rule], n: int = SAMPLE_ROWS, order_by: Sequence[str] = ()
+    df: DataFrame, drafts: Mapping[int, Rule], n: int | None = SAMPLE_ROWS, order_by: Sequence[str] = ()
 ) -> DataFrame:
     """Per draft: whether it runs on the first ``n`` rows, and how many of them it flags.
 
+    With an ``n`` of None these are all rows, which then stay in the cluster.
+
     An outlier rule with one numeric target may also use the quartiles of those rows. A correlation rule with two
     may instead use only their ``r``, and then fails once or not at all. Any other condition reads just the row.
     """
-    sample, numeric = trial_rows(df, n, order_by), columns_of_type(df, NumericType)
+    sample = trial_rows(df) if n is None else trial_rows(df, n, order_by)
+    rows, numeric = df if n is None else sample, set(columns_of_type(df, NumericType))
 
     def has_numeric_targets(rule: Rule, rule_type: str, count: int) -> bool:
-        return rule.rule_type == rule_type and len(
-            rule.target_columns
-        ) == count and set(rule.target_columns) <= set(numeric)
+        targets = rule.target_columns
+        return rule.rule_type == rule_type and len(targets) == count and numeric.issuperset(targets)
 
     def as_tried(rule: Rule) -> Rule:
-        keeps_type = rule.rule_type == UNIQUENESS or has_numeric_targets(rule, OUTLIER, 1)
+        keeps_type = rule.params or rule.rule_type == UNIQUENESS or has_numeric_targets(rule, OUTLIER, 1)
         return rule if keeps_type else replace(rule, rule_type=EXPRESSION)
 
-    tried = count_failures(sample, [as_tried(rule) for rule in drafts.values()], sample)
+    tried = count_failures(rows, [as_tried(rule) for rule in drafts.values()], sample)
     outcomes = {draft_id: tried[as_tried(rule)] for draft_id, rule in drafts.items()}
     for draft_id, rule in drafts.items():
         if has_numeric_targets(rule, CORRELATION_CHECK, 2) and isinstance(outcomes[draft_id], str):
-            measured = trial_rows(correlations(sample, [rule.target_columns]).select("r"))
+            measured = trial_rows(correlations(rows, [rule.target_columns]).select("r"))
             outcomes[draft_id] = count_failures(measured, [as_tried(rule)], measured)[as_tried(rule)]
     return _report(df, outcomes)
 

@@ -39,6 +39,7 @@ from rowproof.operators.reshape import columns_of_type, text_columns
 from rowproof.plans import rules
 from rowproof.plans.metadata import ColumnDescription, DatasetDescription, Recommendation
 from rowproof.plans.rules import Rule
+from rowproof.plans.validation import QUARTILES
 from rowproof.sources.tables import small_table
 
 _PERSONAL_DOMAIN = "customer_data"
@@ -295,11 +296,8 @@ def _correlation_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
     def bounds(r: float) -> tuple[float, float]:
         return round(max(r - _CORRELATION_SLACK, -1), 2), round(min(r + _CORRELATION_SLACK, 1), 2)
 
-    return [
-        rules.correlation(_UNNUMBERED, first, second, *bounds(r), severity="low")
-        for first, second, _, r in correlations(df, list(combinations(_measures(df), 2))).collect()
-        if r is not None and abs(r) >= evidence.min_correlation
-    ]
+    strong = correlations(df, list(combinations(_measures(df), 2))).where(F.abs("r") >= evidence.min_correlation)
+    return [rules.correlation(_UNNUMBERED, a, b, *bounds(r), severity="low") for a, b, _, r in strong.collect()]
 
 
 def _outlier_rules(df: DataFrame) -> list[Rule]:
@@ -310,6 +308,12 @@ def _outlier_rules(df: DataFrame) -> list[Rule]:
     ]
 
 
+def _as_sql(rule: Rule) -> Rule:
+    """The rule by its condition alone, so that people can edit that, unless SQL would mistake its target."""
+    needs_params = rule.rule_type == rules.OUTLIER and rule.target_columns[0].lower() in QUARTILES
+    return rule if needs_params else replace(rule, params=None)
+
+
 def generate_rules(
     df: DataFrame, metadata: DatasetDescription | None = None, evidence: Evidence = Evidence(), outliers: bool = False
 ) -> list[Rule]:
@@ -331,6 +335,6 @@ def generate_rules(
     derived += _recommended_rules(metadata) if metadata else []
     derived.sort(key=lambda rule: (",".join(rule.target_columns), rule.rule_type))
     return [
-        replace(rule, rule_id=f"dq_{number:02d}", recommended_action=_ACTIONS[rule.severity])
+        replace(_as_sql(rule), rule_id=f"dq_{number:02d}", recommended_action=_ACTIONS[rule.severity])
         for number, rule in enumerate(derived, start=1)
     ]

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.functions import patterns
-from rowproof.functions.names import enclosed, sql_name, sql_string
+from rowproof.functions.names import sql_name, sql_string
+from rowproof.plans.code import Code, Predicate
+from rowproof.plans.errors import RuleError
+from rowproof.plans.params import IQR, Match, Measure, Outlier, Params, Range, Unreadable, read_params
 from rowproof.sources.tables import collect_at_most, small_table
 
 BASIC = "Basic Data Quality"
@@ -42,6 +46,7 @@ CATEGORY_OF_TYPE = {
     CORRELATION_CHECK: LOGICAL,
     EXPRESSION: LOGICAL,
 }
+PARAMS_OF_TYPE = {RANGE_CHECK: Range, OUTLIER: Outlier, REGEX: Match}
 COMPARISONS = ("<", "<=", "=", "<>", ">=", ">")
 
 DEFAULT_THRESHOLD = 0.05
@@ -52,14 +57,10 @@ MAX_RULES = 10_000
 RULE_SCHEMA = (
     "rule_id string, rule_category string, rule_type string, target_columns array<string>, "
     "rule_condition string, evaluation_metric string, threshold double, severity string, "
-    "recommended_action string"
+    "recommended_action string, params map<string, string>, code string"
 )
 
 
-class RuleError(ValueError):
-    """A rule list cannot be applied as it stands."""
-
-
 @dataclass(frozen=True)
 class Rule:
     """One thing that should hold for a table.
@@ -67,25 +68,58 @@ class Rule:
     ``condition`` is a Spark SQL predicate that is true for good data. It reads one row, except that an
     outlier rule may also use ``q1`` and ``q3``, its target's quartiles; a correlation rule uses only ``r``;
     and for a uniqueness rule it is a remark, the targets being the key. ``threshold`` is the largest share of
-    rows that may fail. A draft may have any field missing; ``plans.validation`` says what is usable.
+    rows that may fail.
+
+    A rule can be stated in two other ways, and ``condition`` is then filled in to describe it: by ``params`` for its
+    one target, or by ``code``, which is what a ``Column`` or a function given as the condition becomes.
+
+    A draft may have any field missing; ``plans.validation`` says what is usable.
     """
 
     rule_id: str
     rule_type: str
     target_columns: tuple[str, ...]
-    condition: str | None
+    condition: str | Predicate | None = None
     severity: str = "medium"
     threshold: float = DEFAULT_THRESHOLD
     recommended_action: str = DEFAULT_ACTION
     rule_category: str | None = None
     evaluation_metric: str | None = None
     flag_suffix: str = ""
+    params: Params | Unreadable | None = None
+    code: Code | None = None
 
     def __post_init__(self) -> None:
         metric = "correlation" if self.rule_type == CORRELATION_CHECK else "violation_ratio"
         object.__setattr__(self, "target_columns", tuple(self.target_columns or ()))
         object.__setattr__(self, "rule_category", self.rule_category or CATEGORY_OF_TYPE.get(self.rule_type))
         object.__setattr__(self, "evaluation_metric", self.evaluation_metric or metric)
+        if isinstance(self.condition, Column) or callable(self.condition):
+            name = getattr(self.condition, "__name__", "")
+            object.__setattr__(self, "code", Code(name if name.isidentifier() else self.rule_id, self.condition))
+            object.__setattr__(self, "condition", None)
+        if self.condition is None and self.code:
+            object.__setattr__(self, "condition", f"code {self.code.name}({', '.join(map(str, self.target_columns))})")
+        elif self.condition is None:
+            object.__setattr__(self, "condition", self.stated_by_params)
+
+    @property
+    def stated_by_params(self) -> str | None:
+        """The condition that the parameters stand for, if there are usable ones and one target."""
+        match self.target_columns:
+            case [str() as target] if isinstance(self.params, Params):
+                return self.params.condition(target)
+        return None
+
+    @property
+    def casts(self) -> bool:
+        """Whether the rule reads numbers from text."""
+        return isinstance(self.params, (Range, Outlier)) and self.params.cast
+
+    @property
+    def measure(self) -> Measure:
+        """The statistics that an outlier rule needs."""
+        return Measure(self.target_columns[0], self.params.method if self.params else IQR)
 
     @property
     def is_row_rule(self) -> bool:
@@ -97,30 +131,32 @@ class Rule:
         """The name of the rule's 0/1 column in an audit table."""
         return f"violation_{self.rule_id}{self.flag_suffix}"
 
-    @property
-    def flag_sql(self) -> str:
-        """The SQL that computes that column. A null result passes: only a test for null catches a null."""
-        return f"CASE WHEN NOT {enclosed(self.condition)} THEN 1 ELSE 0 END"
-
     @property
     def violated_sql(self) -> str:
         """The SQL that tells whether an audited row breaks the rule."""
         return f"{sql_name(self.flag)} = 1"
 
     @classmethod
-    def from_record(cls, record: Mapping[str, Any]) -> Rule:
-        """From a JSON object or a row of a rule table, which calls the condition ``rule_condition``."""
+    def from_record(cls, record: Mapping[str, Any], code: Mapping[str, Predicate] | None = None) -> Rule:
+        """From a JSON object or a row of a rule table, which calls the condition ``rule_condition``.
+
+        ``code`` has the predicates that the record may name.
+        """
+        params, named = record.get("params"), record.get("code")
         optional = ("severity", "threshold", "recommended_action", "rule_category", "evaluation_metric")
         return cls(
             record.get("rule_id"),
             record.get("rule_type"),
             record.get("target_columns"),
             record.get("condition", record.get("rule_condition")),
+            params=read_params(PARAMS_OF_TYPE.get(str(record.get("rule_type"))), params) if params else None,
+            code=Code(str(named), (code or {}).get(str(named))) if named else None,
             **{name: record[name] for name in optional if name in record},
         )
 
     def to_record(self) -> dict[str, Any]:
-        """As a JSON object, its fields in the order of ``RULE_SCHEMA``."""
+        """As a JSON object, its fields in the order of ``RULE_SCHEMA``. The last two are left out if unused."""
+        extras = {"params": self.params and asdict(self.params), "code": self.code and self.code.name}
         return {
             "rule_id": self.rule_id,
             "rule_category": self.rule_category,
@@ -131,6 +167,7 @@ class Rule:
             "threshold": self.threshold,
             "severity": self.severity,
             "recommended_action": self.recommended_action,
+            **{name: value for name, value in extras.items() if value},
         }
 
 
@@ -152,16 +189,21 @@ def rules_of_type(rules: Iterable[Rule], rule_type: str) -> list[Rule]:
     return [rule for rule in rules if rule.rule_type == rule_type]
 
 
-def load_suite(rule_table: DataFrame, suite: str) -> list[Rule]:
-    """The rules of one suite, in order of their ids."""
+def load_suite(rule_table: DataFrame, suite: str, code: Mapping[str, Predicate] | None = None) -> list[Rule]:
+    """The rules of one suite, in order of their ids. ``code`` has the predicates that they may name."""
     rows = collect_at_most(rule_table.where(F.col("suite") == suite), MAX_RULES, "rules")
     if not rows:
         raise RuleError(f"There are no rules in suite {suite!r}.")
-    return sorted((Rule.from_record(row.asDict()) for row in rows), key=lambda rule: rule.rule_id or "")
+    return sorted((Rule.from_record(row.asDict(), code) for row in rows), key=lambda rule: rule.rule_id or "")
 
 
 def rules_as_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
-    return small_table(spark, [tuple(rule.to_record().values()) for rule in rules], RULE_SCHEMA)
+    def as_row(record: dict[str, Any]) -> tuple:
+        params, code = record.pop("params", {}), record.pop("code", None)
+        texts = {name: value if isinstance(value, str) else json.dumps(value) for name, value in params.items()}
+        return *record.values(), texts or None, code
+
+    return small_table(spark, [as_row(rule.to_record()) for rule in rules], RULE_SCHEMA)
 
 
 def match_condition(target: str, pattern: str) -> str:
@@ -190,19 +232,24 @@ def format_consistency(rule_id: str, target: str, shapes: Sequence[str], **detai
     return Rule(rule_id, FORMAT_CONSISTENCY, (target,), match_condition(target, pattern), **details)
 
 
-def in_range(rule_id: str, target: str, low: float | None = None, high: float | None = None, **details: Any) -> Rule:
-    """The numeric target lies within the bounds, ends included."""
-    bounds = [(">=", low), ("<=", high)]
-    tests = [f"{sql_name(target)} {operator} {bound!r}" for operator, bound in bounds if bound is not None]
-    if not tests:
-        raise RuleError("A range needs at least one bound.")
-    return Rule(rule_id, RANGE_CHECK, (target,), " AND ".join(tests), **details)
+def in_range(
+    rule_id: str,
+    target: str,
+    low: float | None = None,
+    high: float | None = None,
+    inclusive: bool = True,
+    cast: bool = False,
+    **details: Any,
+) -> Rule:
+    """The target lies within the bounds. Text needs ``cast``, and then fails unless it is a finite number."""
+    return Rule(rule_id, RANGE_CHECK, (target,), params=Range(low, high, inclusive, cast), **details)
 
 
-def outlier(rule_id: str, target: str, spread: float = 1.5, **details: Any) -> Rule:
-    """The numeric target is no more than ``spread`` interquartile ranges outside its quartiles."""
-    condition = f"{sql_name(target)} BETWEEN q1 - {spread!r} * (q3 - q1) AND q3 + {spread!r} * (q3 - q1)"
-    return Rule(rule_id, OUTLIER, (target,), condition, **details)
+def outlier(
+    rule_id: str, target: str, k: float | None = None, method: str = IQR, cast: bool = False, **details: Any
+) -> Rule:
+    """The target is no outlier by 'iqr' or 'zscore', ``k`` being that method's distance. Text needs ``cast``."""
+    return Rule(rule_id, OUTLIER, (target,), params=Outlier(method, k, cast), **details)
 
 
 def cross_column(rule_id: str, left: str, operator: str, right: str, **details: Any) -> Rule:
@@ -217,6 +264,9 @@ def correlation(rule_id: str, first: str, second: str, low: float, high: float,
     return Rule(rule_id, CORRELATION_CHECK, (first, second), f"r BETWEEN {low!r} AND {high!r}", **details)
 
 
-def expression(rule_id: str, targets: Sequence[str], condition: str, **details: Any) -> Rule:
-    """Any SQL predicate on one row holds."""
+def expression(rule_id: str, targets: Sequence[str], condition: str | Predicate, **details: Any) -> Rule:
+    """Any predicate on one row holds: SQL, a ``Column``, or a function of the targets such as a ``vectorised`` one.
+
+    Build a ``Column`` from ``F.col``. One taken from a DataFrame fits only that DataFrame, and not its trial rows.
+    """
     return Rule(rule_id, EXPRESSION, tuple(targets), condition, **details)

@@ -8,17 +8,20 @@ from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, PySparkException, PythonException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from rowproof.functions.names import enclosed
 from rowproof.functions.numbers import double
-from rowproof.operators.reshape import columns_of_type
+from rowproof.operators.reshape import columns_of_type, text_columns
+from rowproof.plans.params import Unreadable
 from rowproof.plans.rules import (
     CATEGORY_OF_TYPE,
     CORRELATION_CHECK,
     OUTLIER,
+    PARAMS_OF_TYPE,
     RANGE_CHECK,
     SEVERITIES,
     UNIQUENESS,
@@ -28,7 +31,7 @@ from rowproof.plans.rules import (
 
 T = TypeVar("T")
 
-_QUARTILES = ("q1", "q3")
+QUARTILES = ("q1", "q3")
 _NUMERIC_TARGETS = {OUTLIER: 1, CORRELATION_CHECK: 2}
 # The SQLSTATE classes of errors that a condition causes: bad data, bad syntax or types, and raise_error.
 _CONDITION_ERROR = re.compile(r"(\[[A-Z_.0-9]+\] (?:(?!SQLSTATE).)*) SQLSTATE: (?:22|42|P0)", re.DOTALL)
@@ -36,15 +39,22 @@ _CONDITION_ERROR = re.compile(r"(\[[A-Z_.0-9]+\] (?:(?!SQLSTATE).)*) SQLSTATE: (
 _BARE_CONDITION_ERROR = re.compile(
     r"(java\.(?:util\.regex\.PatternSyntax|lang\.Arithmetic|lang\.NumberFormat|time\.DateTime)Exception: .*)"
 )
+# What the caller's code raises on values that it did not expect, as the last line of a worker's traceback.
+_CODE_ERROR = re.compile(
+    r"^(?:Arithmetic|Assertion|Attribute|Index|Key|Lookup|Name|Overflow|Type|Unicode\w*|Value|ZeroDivision)Error\b.*",
+    re.MULTILINE,
+)
 
 
-def condition_error(error: Exception) -> str | None:
+def condition_error(error: Exception, has_code: bool = False) -> str | None:
     """What is wrong with a condition that raised this error; None if it was not the condition's fault.
 
     A lost executor or a full disk must fail the job. It must never pass for a broken rule.
     """
     if isinstance(error, RuleError):
         return str(error)
+    if has_code and isinstance(error, PythonException) and (raised := _CODE_ERROR.findall(str(error))):
+        return raised[-1]
     if not isinstance(error, (PySparkException, Py4JJavaError)):
         return None
     if described := _CONDITION_ERROR.search(str(error)) or _BARE_CONDITION_ERROR.search(str(error)):
@@ -62,7 +72,7 @@ def isolate_errors(items: Sequence[T], attempt: Callable[[Sequence[T]], object])
     try:
         attempt(items)
     except Exception as error:
-        message = condition_error(error)
+        message = condition_error(error, any(isinstance(item, Rule) and item.code for item in items))
         if message is None:
             raise
     else:
@@ -73,6 +83,18 @@ def isolate_errors(items: Sequence[T], attempt: Callable[[Sequence[T]], object])
     return {**isolate_errors(items[:middle], attempt), **isolate_errors(items[middle:], attempt)}
 
 
+def _require_booleans(results: DataFrame) -> None:
+    for field in results.schema:
+        if not isinstance(field.dataType, BooleanType):
+            raise RuleError(f"The condition gives {field.dataType.simpleString()}, not boolean.")
+
+
+def require_column_predicates(scope: DataFrame, conditions: Sequence[Column]) -> None:
+    """``require_predicates`` for columns. Being the caller's own code, they may hold UDFs and subqueries."""
+    _require_booleans(scope.select(*conditions))
+    _require_booleans(scope.select(*map(F.max, conditions)))
+
+
 def require_predicates(scope: DataFrame, conditions: Sequence[str]) -> None:
     """Raise unless every condition is a boolean, repeatable function of one row of ``scope``.
 
@@ -80,9 +102,7 @@ def require_predicates(scope: DataFrame, conditions: Sequence[str]) -> None:
     brackets later. Inside an aggregate Spark then refuses other aggregates, windows and whatever is not
     deterministic, which includes calls into Java; inside a lambda it refuses subqueries.
     """
-    for field in scope.selectExpr(*conditions).schema:
-        if not isinstance(field.dataType, BooleanType):
-            raise RuleError(f"The condition gives {field.dataType.simpleString()}, not boolean.")
+    _require_booleans(scope.selectExpr(*conditions))
     scope.selectExpr(f"max(transform(array(0), _unused -> array({', '.join(map(enclosed, conditions))})))").schema
 
 
@@ -95,17 +115,31 @@ def target_fault(df: DataFrame, rule: Rule) -> str | None:
 
 def _statistics_fault(df: DataFrame, rule: Rule) -> str | None:
     needed = _NUMERIC_TARGETS[rule.rule_type]
-    numeric = columns_of_type(df, NumericType)
+    numeric = columns_of_type(df, NumericType) + (text_columns(df) if rule.casts else [])
+    if rule.code:
+        return f"A rule of type {rule.rule_type} cannot be given as code."
     if len(rule.target_columns) != needed or not set(rule.target_columns) <= set(numeric):
         return f"A rule of type {rule.rule_type} needs exactly {needed} numeric target column(s)."
-    if rule.rule_type == OUTLIER and any(name.lower() in _QUARTILES for name in df.columns):
-        return "The table has a column named q1 or q3, which an outlier condition could not tell apart."
+    if rule.rule_type == OUTLIER and not rule.params and rule.target_columns[0].lower() in QUARTILES:
+        return "In an outlier condition q1 and q3 are the quartiles, so a target of that name needs params instead."
+    return None
+
+
+def _params_fault(rule: Rule) -> str | None:
+    if isinstance(rule.params, Unreadable):
+        return rule.params.reason
+    if rule.code or type(rule.params) is not PARAMS_OF_TYPE.get(rule.rule_type) or not rule.stated_by_params:
+        return "The params need one target, a rule type that takes them, and no code."
+    if rule.condition != rule.stated_by_params:
+        return "The condition and the params disagree; leave out one of them."
     return None
 
 
 def _plain_fault(df: DataFrame, rule: Rule) -> str | None:
+    if rule.params and (fault := _params_fault(rule)):
+        return fault
     if rule.rule_type == UNIQUENESS:
-        return target_fault(df, rule)
+        return "A uniqueness rule cannot be given as code." if rule.code else target_fault(df, rule)
     if not isinstance(rule.condition, str):
         return "There is no condition."
     return _statistics_fault(df, rule) if rule.rule_type in _NUMERIC_TARGETS else None
@@ -115,15 +149,21 @@ def _scope(df: DataFrame, rule_type: str | None) -> DataFrame:
     """The names that a condition of this type may use."""
     if rule_type == CORRELATION_CHECK:
         return df.sparkSession.range(0).select(double(None).alias("r"))
-    return df.withColumns(dict.fromkeys(_QUARTILES, double(None))) if rule_type == OUTLIER else df
+    return df.withColumns(dict.fromkeys(QUARTILES, double(None))) if rule_type == OUTLIER else df
 
 
 def evaluation_faults(df: DataFrame, rules: Sequence[Rule]) -> dict[Rule, str]:
     """The rules that cannot be evaluated on the table at all, each with the reason."""
     faults = {rule: fault for rule in rules if (fault := _plain_fault(df, rule))}
+
+    def require_code(some: Sequence[Rule]) -> None:
+        require_column_predicates(df, [rule.code.on(rule.target_columns) for rule in some])
+
+    faults.update(isolate_errors([rule for rule in rules if rule.code and rule not in faults], require_code))
     by_scope: dict[str | None, list[Rule]] = {}
     for rule in rules:
-        if rule not in faults and rule.rule_type != UNIQUENESS:
+        only_describes = rule.code or rule.rule_type == UNIQUENESS or (rule.rule_type == OUTLIER and rule.params)
+        if rule not in faults and not only_describes:
             by_scope.setdefault(rule.rule_type if rule.rule_type in _NUMERIC_TARGETS else None, []).append(rule)
     for rule_type, scoped in by_scope.items():
         scope = _scope(df, rule_type)
@@ -152,22 +192,23 @@ def list_faults(df: DataFrame, rules: Sequence[Rule]) -> list[str]:
     return faults
 
 
-def _approval_fault(rule: Rule, not_numeric: set[str]) -> str | None:
+def _approval_fault(rule: Rule, not_numeric: set[str], texts: set[str]) -> str | None:
     if rule.rule_type not in CATEGORY_OF_TYPE:
         return f"Unknown rule type {rule.rule_type!r}."
     if rule.severity not in SEVERITIES:
         return f"Unknown severity {rule.severity!r}."
     if not isinstance(rule.threshold, (int, float)) or not 0 <= rule.threshold <= 1:
         return f"The threshold {rule.threshold!r} is not a number from 0 to 1."
-    if rule.rule_type == RANGE_CHECK and not_numeric.intersection(rule.target_columns):
-        return "A range rule needs numeric target columns."
+    refused = not_numeric - texts if rule.casts else not_numeric
+    if rule.rule_type == RANGE_CHECK and refused.intersection(rule.target_columns):
+        return "A range rule needs numeric target columns, or text and the param cast."
     return None
 
 
 def validate_rules(df: DataFrame, rules: Sequence[Rule]) -> None:
     """Raise a ``RuleError`` naming every fault in the list. No rule is ever skipped to make a list run."""
-    not_numeric = set(df.columns) - set(columns_of_type(df, NumericType))
+    not_numeric, texts = set(df.columns) - set(columns_of_type(df, NumericType)), set(text_columns(df))
     faults = list_faults(df, rules)
-    faults += [f"{rule.rule_id}: {fault}" for rule in rules if (fault := _approval_fault(rule, not_numeric))]
+    faults += [f"{rule.rule_id}: {fault}" for rule in rules if (fault := _approval_fault(rule, not_numeric, texts))]
     if faults:
         raise RuleError("\n".join(faults))
