@@ -8,44 +8,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
-from rowproof.functions.numbers import finite, is_finite, ratio
-from rowproof.operators.reshape import pick, require_numeric, stack, with_zero_counts
+from rowproof.functions.numbers import is_finite_sql
+from rowproof.operators.comoments import comoments, pearson
+from rowproof.operators.reshape import require_numeric, with_zero_counts
 from rowproof.sources.tables import small_table
 
+# Up to this many pairs fit into one generated aggregate. The cost of more grows with the square of a table's width.
+FEW_PAIRS = 6
+
+
+def _side_by_side(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+    def moments(index: int, pair: tuple[str, str]) -> str:
+        x, y = (f"IF({' AND '.join(map(is_finite_sql, pair))}, double({sql_name(name)}), NULL)" for name in pair)
+        # Rounding can leave a constant column a tiny variance.
+        first, second = (f"IF(min({side}) < max({side}), var_pop({side}), 0)" for side in (x, y))
+        figures = f"{first} AS squares_a, {second} AS squares_b, covar_pop({x}, {y}) AS products"
+        return f"struct({index} AS pair, count(*) AS total_rows, count({x}) AS pair_rows, {figures})"
+
+    per_pair = F.expr(f"array({', '.join(moments(*numbered) for numbered in enumerate(pairs))})").alias("_pairs")
+    return df.groupBy(*map(column, by)).agg(per_pair).select(*map(column, by), F.inline("_pairs"))
+
+
+def _from_matrices(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    position = {name: index for index, name in enumerate(dict.fromkeys(name for pair in pairs for name in pair))}
+    wanted = [(index, *sorted(map(position.get, pair))) for index, pair in enumerate(pairs)]
+    numbered = small_table(df.sparkSession, wanted, "pair int, a int, b int")
+    return with_zero_counts(numbered.join(comoments(df, list(position)), ["a", "b"], "left"))
+
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group and ``pair`` (its index in ``pairs``): ``total_rows``, ``pair_rows`` and ``r``.
 
     Each pair uses the rows in which both its values are finite. ``r`` is null with fewer than two such rows
-    or a constant side. All pairs share one scan.
+    or a constant side. All pairs share one scan that copies no row: a few pairs, or those of groups, as plain
+    aggregates, and many through ``comoments``.
     """
     require_numeric(df, {name for pair in pairs for name in pair})
-    cells = [(index, *(f"double({sql_name(name)})" for name in pair)) for index, pair in enumerate(pairs)]
-    usable = is_finite(F.col("x")) & is_finite(F.col("y"))
-    stacked = stack(df, cells, ["pair", "x", "y"], by).withColumns({name: F.when(usable, F.col(name)) for name in "xy"})
-    x, y = F.col("x"), F.col("y")
-
-    # Rounding can leave a constant column a tiny variance, and push a perfect correlation just past 1.
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    r = finite(ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
-    clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    measured = stacked.groupBy(*map(column, by), "pair").agg(
-        F.count("*").alias("total_rows"), F.count(x).alias("pair_rows"), F.when(varies, clamped).alias("r")
-    )
-    if by:
-        return measured
-    every_pair = small_table(df.sparkSession, [(index,) for index in range(len(pairs))], "pair int")
-    return with_zero_counts(every_pair.join(F.broadcast(measured), "pair", "left"))
+    moments = _side_by_side(df, pairs, by) if by or len(pairs) <= FEW_PAIRS else _from_matrices(df, pairs)
+    r = pearson(F.col("products"), F.col("squares_a"), F.col("squares_b"))
+    return moments.select(*map(column, by), "pair", "total_rows", "pair_rows", r.alias("r"))
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair of numeric columns: ``column_a``, ``column_b``, ``pair_rows`` and ``r``."""
     if not pairs:
         return small_table(df.sparkSession, [], "column_a string, column_b string, pair_rows bigint, r double")
-    firsts, seconds = ([pair[side] for pair in pairs] for side in (0, 1))
-    return pair_correlations(df, pairs).select(
-        pick(firsts, F.col("pair")).alias("column_a"),
-        pick(seconds, F.col("pair")).alias("column_b"),
-        "pair_rows",
-        "r",
-    )
+    numbered = [(index, *pair) for index, pair in enumerate(pairs)]
+    names = small_table(df.sparkSession, numbered, "pair int, column_a string, column_b string")
+    return pair_correlations(df, pairs).join(names, "pair").select("column_a", "column_b", "pair_rows", "r")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ from rowproof.plans.rules import DEFAULT_THRESHOLD
 from rowproof.sources.tables import small_table
 
 STRONG_CORRELATION = 0.8
+# Numbers that describe a text value, as SQL. All but the first are null for a null.
+TRAITS = {
+    "missing": "int({0} IS NULL)",
+    "length": "length({0})",
+    "digits": "length(regexp_replace({0}, '[^0-9]+', ''))",
+    "capitals": "length(regexp_replace({0}, '[^A-Z]+', ''))",
+}
 
 
 def discover_correlations(df: DataFrame, columns: Sequence[str], strength: float = STRONG_CORRELATION) -> DataFrame:
@@ -24,6 +31,23 @@ def discover_correlations(df: DataFrame, columns: Sequence[str], strength: float
     return correlations(df, list(combinations(columns, 2))).withColumn("suggested", suggested)
 
 
+def discover_trait_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How each of the ``TRAITS`` of each text column correlates with each trait of every later column.
+
+    Text can have no correlation rule, but faults that come together show here: fields that go missing at once, a
+    sender who writes in capitals, two dates in one wrong format.
+    """
+    traits = {f"{name}:{trait}": sql.format(sql_name(name)) for name in columns for trait, sql in TRAITS.items()}
+    numbers = df.selectExpr(*[f"{sql} AS {sql_name(name)}" for name, sql in traits.items()])
+    pairs = [(f"{a}:{x}", f"{b}:{y}") for a, b in combinations(columns, 2) for x, y in product(TRAITS, repeat=2)]
+    parts = [
+        F.regexp_extract(f"column_{side}", "(?s)(.*):(.*)", group).alias(f"{part}_{side}")
+        for side in "ab"
+        for group, part in enumerate(("column", "trait"), start=1)
+    ]
+    return correlations(numbers, pairs).select(*parts, "pair_rows", "r")
+
+
 def discover_dependencies(df: DataFrame, columns: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """For every ordered pair of columns, how nearly the ``determinant`` decides the ``dependent``.
 
