@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.concurrency import concurrently
-from rowproof.functions.names import column
+from rowproof.functions.names import column, unused_name
 from rowproof.functions.numbers import month_of
 from rowproof.operators.audit import violated_rules, violates_any, violation_columns
 from rowproof.operators.drift import months_with_rows
-from rowproof.operators.joins import lookup
+from rowproof.operators.joins import measured
 from rowproof.operators.profile import null_ratio
 from rowproof.operators.reshape import latest_per_key, stack_values, union_all
+from rowproof.operators.value_store import StoreLayout, ValueStore, hashed
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import validate_rules
 from rowproof.sources.outputs import CompactedTable, OutputFolder
-from rowproof.sources.scratch import checkpoint, stage
+from rowproof.sources.scratch import stage
 from rowproof.sources.tables import small_table
 
 _HISTORY_SCHEMA = (
@@ -37,20 +38,20 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
-def monthly_deliveries(df: DataFrame, moment: str) -> list[Delivery]:
+def monthly_deliveries(df: DataFrame, moment: str, undated_first: bool = False) -> list[Delivery]:
     """A table as one delivery per calendar month, in order, each named by the month's first day.
 
     The rows are filed by month in one pass, so that a delivery reads its own rows only. A row without a
-    ``moment`` belongs to no delivery.
+    ``moment`` belongs to no delivery, or with ``undated_first`` to the first.
     """
-    filed = stage(df.withColumn("_month", month_of(column(moment))), "deliveries", partition_by=["_month"])
-    return [
-        Delivery(month.isoformat(), filed.where(F.col("_month") == month).drop("_month"))
-        for month in months_with_rows(filed, "_month")
-    ]
+    name = unused_name(df.columns, "month")
+    filed = stage(df.withColumn(name, month_of(column(moment))), "deliveries", partition_by=[name])
+    months = months_with_rows(filed, name)
+    delivered = F.coalesce(name, F.lit(months[0])) if undated_first and months else F.col(name)
+    return [Delivery(month.isoformat(), filed.where(delivered == month).drop(name)) for month in months]
 
 
-def _unmerged(output: OutputFolder, deliveries: Iterable[Delivery]) -> Iterable[Delivery]:
+def unmerged(output: OutputFolder, deliveries: Iterable[Delivery]) -> Iterable[Delivery]:
     return (delivery for delivery in deliveries if not output.is_published(delivery.name))
 
 
@@ -75,7 +76,7 @@ def merge_quality_states(
     is the one in twenty that compacts the table.
     """
     states = quality_states(key, order)
-    for name, rows in _unmerged(output, deliveries):
+    for name, rows in unmerged(output, deliveries):
         validate_rules(rows, rules)
         versions = violation_columns(rows.where(column(key).isNotNull()), rules).select(
             column(key),
@@ -93,34 +94,24 @@ def merge_quality_states(
     return states.read(output)
 
 
-def _unseen(values: DataFrame, output: OutputFolder) -> DataFrame:
-    """The values that are not stored yet.
-
-    The stored ones are filtered where they lie by the delivery's hashes, so only those that it may repeat are
-    shuffled and compared. That takes a delivery whose hashes can be broadcast; a larger one is joined as a whole.
-    """
-    values = checkpoint(values)
-    alike = lookup(output.appended("seen_values"), values.select("hash"), ["hash"], "left_semi")
-    seen = alike.selectExpr("column_name AS seen_column", "value AS seen_value")
-    same = (F.col("column_name") == F.col("seen_column")) & F.col("value").eqNullSafe(F.col("seen_value"))
-    return values.join(seen, same, "left_anti")
-
-
-def extend_profile(output: OutputFolder, deliveries: Iterable[Delivery], columns: Sequence[str]) -> DataFrame:
+def extend_profile(
+    output: OutputFolder, deliveries: Iterable[Delivery], columns: Sequence[str], layout: StoreLayout = StoreLayout()
+) -> DataFrame:
     """Add each delivery to an exact running profile, and return its ``history``: a row per delivery and column.
 
-    The state is ``seen_values``, to which a delivery appends only the values that are new, compared as text.
+    The state is a ``ValueStore`` of all values, compared as text. A delivery reads only the parts of it that may hold
+    its own values, and adds only those that are new.
     """
     counts = ["row_count", "null_count", "distinct_count", "new_values"]
-    for name, rows in _unmerged(output, deliveries):
-        values = stack_values(rows, columns, "string").distinct().withColumn("hash", F.xxhash64("column_name", "value"))
+    for name, rows in unmerged(output, deliveries):
+        store, new = ValueStore(output, layout), measured(hashed(stack_values(rows, columns, "string").distinct()))
         parts = [null_ratio(rows, columns)]
         if output.releases:
-            values = _unseen(values, output)
+            new = measured(store.unseen(new))
             parts.append(output.current("history").drop("new_values"))
+        parts.append(new.table.selectExpr("column_name", "1L AS distinct_count", "1L AS new_values"))
+        totals = union_all(parts).groupBy("column_name").agg(*[F.sum(count).alias(count) for count in counts])
+        history = totals.fillna(0).select(F.lit(name).alias("delivery"), "column_name", *counts)
         with output.publish(name) as release:
-            new = release.write("seen_values", values)
-            parts.append(new.selectExpr("column_name", "1L AS distinct_count", "1L AS new_values"))
-            totals = union_all(parts).groupBy("column_name").agg(*[F.sum(count).alias(count) for count in counts])
-            release.write("history", totals.fillna(0).select(F.lit(name).alias("delivery"), "column_name", *counts))
+            concurrently(output.spark, partial(store.add, release, new), partial(release.write, "history", history))
     return output.appended("history") if output.releases else small_table(output.spark, [], _HISTORY_SCHEMA)

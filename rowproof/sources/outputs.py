@@ -65,9 +65,9 @@ class Release:
         reader = self.spark.read.schema(self._schemas[table]) if table in self._schemas else self.spark.read
         return reader.parquet(self.location(table))
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as stored, so that later steps don't compute it again."""
-        df.write.parquet(self.location(table))
+        df.write.parquet(self.location(table), partitionBy=list(partition_by) or None)
         self._schemas[table] = df.schema
         return self.read(table)
 
