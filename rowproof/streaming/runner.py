@@ -37,10 +37,11 @@ class StreamSettings:
 
 
 def streamable(events: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """The row rules of a valid list. Outlier rules are refused, as a stream has no final quartiles."""
+    """The row rules of a valid list. Outlier rules need the running fences of ``streaming.outliers``."""
     validate_rules(events, rules)
     if outliers := rules_of_type(rules, OUTLIER):
-        raise RuleError(f"Outlier rules cannot run on a stream: {', '.join(rule.rule_id for rule in outliers)}.")
+        ids = ", ".join(rule.rule_id for rule in outliers)
+        raise RuleError(f"On a stream, only a running audit takes outlier rules: {ids}.")
     return row_rules(rules)
 
 
