@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,18 @@ from rowproof.operators import file_checks
 from rowproof.operators.audit import summarize, violation_columns
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import validate_rules
-from rowproof.sources.csv_files import CsvFiles, CsvFolder, dataset_name_of, has_column
+from rowproof.sources.byte_ranges import list_files
+from rowproof.sources.csv_files import CsvFiles, has_column
 from rowproof.sources.outputs import OutputFolder, Release
-from rowproof.sources.tables import small_table
+from rowproof.sources.scratch import stage
 
-# How many files are audited and published together, which is also the most work that a stop can lose.
+# About how many files are audited and published together, which is also the most work that a stop can lose.
 FILES_PER_RELEASE = 50_000
 
 
 def run_csv_scan(spark: SparkSession, folder: str, columns: Sequence[str], key: str, output_dir: str) -> DataFrame:
     """Publish the lines of all files that have the ``key`` column as one all-string table, ``rows``."""
-    rows = CsvFolder(spark, folder).read().where(has_column(key)).records(columns, "dataset_name")
+    rows = CsvFiles.from_folder(spark, folder).where(has_column(key)).records(columns, "dataset_name")
     with OutputFolder(spark, output_dir).publish() as release:
         return release.write("rows", rows)
 
@@ -40,7 +42,7 @@ def run_csv_auto_audit(spark: SparkSession, folder: str, output_dir: str) -> Dat
 
     Publishes ``profile``, ``rules``, ``violations`` (the offending lines) and ``summary``.
     """
-    csv = CsvFolder(spark, folder).read().staged()
+    csv = CsvFiles.from_folder(spark, folder)
     with OutputFolder(spark, output_dir).publish() as release:
         profile = release.write("profile", file_checks.profile_files(csv))
         verdicts = file_checks.file_verdicts(profile)
@@ -57,30 +59,23 @@ def validate_file_rules(spark: SparkSession, columns: Sequence[str], rules: Sequ
     validate_rules(spark.range(0).select(*[F.lit("").alias(name) for name in columns]), rules)
 
 
-def _pending_batches(spark: SparkSession, landing: CsvFolder, output: OutputFolder, size: int) -> Iterator[DataFrame]:
-    """The listed files that no release has dealt with, in runs of consecutive ids."""
-    file_ids = landing.file_ids()
-    for start in range(0, max(len(file_ids), 1), size):
-        listed = small_table(spark, [(file_id,) for file_id in file_ids[start : start + size]], "file_id string")
-        if not output.has("files"):
-            yield listed
-        elif not (pending := listed.join(output.appended("files"), "file_id", "left_anti")).isEmpty():
-            yield pending
-
-
-def _audit_files(
-    release: Release, landing: CsvFolder, pending: DataFrame, columns: Sequence[str], key: str, rules: Sequence[Rule]
-) -> None:
-    csv = landing.read(*pending.agg(F.min("file_id"), F.max("file_id")).first()).where(has_column(key))
-    with_key = csv.files.select("file_id", F.lit(True).alias("accepted"))
-    files = pending.join(with_key, "file_id", "left").fillna(False)
-    files = release.write("files", files.withColumn("dataset_name", dataset_name_of(F.col("file_id"))))
+def _pending_batches(listing: DataFrame, output: OutputFolder, size: int) -> Iterator[DataFrame]:
+    """The listed files that no release has dealt with, in even batches. A first run has one even without files."""
+    is_first = not output.has("files")
+    pending = listing if is_first else listing.join(output.appended("files"), "file_id", "left_anti")
+    batches = max(math.ceil(pending.count() / size), int(is_first))
+    if batches:
+        dealt = stage(pending.repartition(batches).withColumn("batch", F.spark_partition_id()), "pending-files")
+        yield from (dealt.where(F.col("batch") == number) for number in range(batches))
+
+
+def _audit_files(release: Release, csv: CsvFiles, columns: Sequence[str], key: str, rules: Sequence[Rule]) -> None:
+    files = release.write("files", csv.files.select("file_id", has_column(key).alias("accepted"), "dataset_name"))
     rejected = files.where(~F.col("accepted")).drop("accepted")
     rejected = rejected.withColumn("reason", F.lit(f"The header has no {key} column."))
 
-    # There are at most FILES_PER_RELEASE of these, so they can be broadcast.
     accepted = files.where("accepted").drop("accepted")
-    lines = csv.records(columns).join(F.broadcast(accepted), "file_id")
+    lines = csv.where(has_column(key)).records(columns, "dataset_name")
     audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 
     verdicts = summarize(audited, rules, by=["file_id"])
@@ -105,8 +100,8 @@ def run_csv_folder_audit(
     table records what is done, so a run after a stop, or after more files have landed, does only the rest.
     """
     validate_file_rules(spark, columns, rules)
-    landing, output = CsvFolder(spark, folder), OutputFolder(spark, output_dir)
-    for pending in _pending_batches(spark, landing, output, files_per_release):
+    output = OutputFolder(spark, output_dir)
+    for pending in _pending_batches(list_files(spark, folder), output, files_per_release):
         with output.publish("files") as release:
-            _audit_files(release, landing, pending, columns, key, rules)
+            _audit_files(release, CsvFiles.from_listing(pending), columns, key, rules)
     return output.appended("summary")

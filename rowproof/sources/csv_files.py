@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import codecs
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import quote, unquote
+from typing import BinaryIO
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.functions import csv_text
 from rowproof.functions.text import ascii_lower, base_name
-from rowproof.operators.joins import lookup
-from rowproof.sources.scratch import checkpoint, stage
+from rowproof.operators.reshape import union_all
+from rowproof.sources import byte_ranges
+from rowproof.sources.byte_ranges import SPLIT_BYTES, Stores
+from rowproof.sources.scratch import checkpoint
 from rowproof.sources.tables import DEFAULT_BATCH_BYTES
 
-# A file up to this size is read by one task, which then has its header at hand. A larger one is split.
+# A stream brings the body of a file up to this size with it. A larger one is read from where it lies.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -30,18 +34,40 @@ def read_csv(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     return rows, path.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _header_line(file: BinaryIO) -> tuple[bytes, int]:
+    """The first line that is not blank, or else an empty one, and the position behind it."""
+    position = 0
+    for line in file:
+        text = (line if position else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").removesuffix(b"\r")
+        position += len(line)
+        if text.strip(b" "):
+            return text, position
+    return b"", position
+
+
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores = Stores()
+    for batch in batches:
+        found = []
+        for uri in batch["file_id"].to_pylist():
+            with stores.open(uri) as file:
+                found.append(_header_line(file))
+        lines, starts = zip(*found)
+        yield batch.append_column("line", pa.array(lines, pa.binary())).append_column("data_start", pa.array(starts))
+
+
 @dataclass(frozen=True)
 class CsvFiles:
-    """Files that each have their own header.
+    """Files that each have their own header, as rows of a table or where they lie in storage.
 
     ``files`` has a row per file with ``file_id``, ``dataset_name``, ``header`` (the names as written, empty if
-    there is no header) and ``body``. A file too large for one task has a null body, and its data lines are
-    rows of ``split_lines`` instead; ``placed_lines`` has all its lines, each with its ``place``.
+    there is no header) and ``body``. A file in storage has a null body, but its ``file_size`` and the ``data_start``
+    behind its header. Such files are read by ``tasks`` tasks in ranges of ``split_bytes``, with the same result.
     """
 
     files: DataFrame
-    split_lines: DataFrame | None = None
-    placed_lines: DataFrame | None = None
+    tasks: int = 0
+    split_bytes: int = SPLIT_BYTES
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame) -> CsvFiles:
@@ -49,28 +75,42 @@ class CsvFiles:
         header = csv_text.header_names(csv_text.first_line(F.col("body")))
         return cls(uploads.withColumns({"dataset_name": base_name(F.col("file_path")), "header": header}))
 
+    @classmethod
+    def from_listing(cls, listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> CsvFiles:
+        """From all or part of ``byte_ranges.list_files``. This reads each file only as far as its header."""
+        tasks = byte_ranges.tasks_for(listing, split_bytes)
+        listed = listing.select("file_id", "file_size").repartition(max(tasks, 1))
+        headed = listed.mapInArrow(_read_headers, "file_id string, file_size bigint, line binary, data_start bigint")
+        described = {
+            "dataset_name": dataset_name_of(F.col("file_id")),
+            "header": csv_text.header_names(F.col("line").cast("string")),
+        }
+        files = checkpoint(headed.withColumns(described).drop("line"))
+        return cls(files.withColumn("body", F.lit(None).cast("string")), tasks, split_bytes)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> CsvFiles:
+        """All files under a path, at any depth. A file's ``file_id`` is its URI."""
+        return cls.from_listing(byte_ranges.list_files(spark, path), split_bytes)
+
     @classmethod
     def from_arrivals(cls, uploads: DataFrame) -> CsvFiles:
-        """``from_uploads`` with each file's ``body_hash``, also reading those too large for ``stream_uploads``."""
-        whole = cls.from_uploads(uploads).files.withColumn("body_hash", F.sha2("body", 256))
-        # A batch is bounded in bytes, and so is the number of large files in it.
-        unread = uploads.where(F.col("body").isNull()).select("file_id").collect()
-        uris = [uri for (uri,) in unread if isinstance(uri, str)]
-        if not uris:
-            return cls(whole)
-        paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
-        split = CsvFolder(uploads.sparkSession, paths, whole_file_bytes=0).read()
-        described = split.files.select("file_id", "header").join(_content_hashes(split.placed_lines), "file_id")
-        large = whole.drop("header", "body_hash").join(described, "file_id")
-        return cls(whole.where(F.col("body").isNotNull()).unionByName(large), split.split_lines)
+        """``from_uploads`` with the ``body_hash`` of each file's exact bytes, also if a stream left those out."""
+        brought = cls.from_uploads(uploads).files.withColumn("body_hash", byte_ranges.content_hash(F.col("body")))
+        left_out = brought.where(F.col("body").isNull())
+        if "file_size" not in uploads.columns or left_out.isEmpty():
+            return cls(brought)
+        left_out = checkpoint(left_out.drop("header", "body_hash"))
+        stored = cls.from_listing(left_out)
+        hashes = byte_ranges.content_hashes(left_out, stored.tasks).withColumnRenamed("content_hash", "body_hash")
+        described = left_out.join(stored.files.select("file_id", "header", "data_start"), "file_id")
+        parts = [brought.where(F.col("body").isNotNull()), checkpoint(described.join(hashes, "file_id"))]
+        return replace(stored, files=union_all(parts))
 
     def where(self, condition: Column) -> CsvFiles:
+        """Some of the files. The others are not opened again."""
         return replace(self, files=self.files.where(condition))
 
-    def staged(self) -> CsvFiles:
-        """The same files from a Parquet copy. For several passes that beats opening each small file again."""
-        return replace(self, files=stage(self.files, "csv-files"))
-
     def lines(self, *per_file: Column | str) -> DataFrame:
         """One row per data line: ``file_id``, the ``per_file`` columns, the ``line`` and its raw ``fields``.
 
@@ -79,12 +119,13 @@ class CsvFiles:
         described = self.files.select("body", "file_id", *per_file)
         carried = described.columns[1:]
         lines = described.select(*carried, F.explode(csv_text.later_lines(F.col("body"))).alias("line"))
+        if self.tasks:
+            stored = self.files.where("data_start IS NOT NULL").select("file_size", "data_start", "file_id", *per_file)
+            blocks = byte_ranges.read_line_blocks(stored, "data_start", self.tasks, self.split_bytes)
+            split = F.explode(F.split(F.col("block").cast("string"), "\n")).alias("line")
+            lines = lines.unionByName(blocks.select(*carried, split))
         lines = lines.withColumn("line", csv_text.without_carriage_return(F.col("line")))
-        lines = lines.where(csv_text.has_content(F.col("line")))
-        if self.split_lines is not None:
-            large_files = described.where(F.col("body").isNull()).drop("body")
-            lines = lines.unionByName(lookup(self.split_lines, large_files, ["file_id"], "inner"))
-        return lines.withColumn("fields", csv_text.raw_fields(F.col("line")))
+        return lines.where(csv_text.has_content(F.col("line"))).withColumn("fields", csv_text.raw_fields(F.col("line")))
 
     def records(self, columns: Sequence[str], *per_file: str) -> DataFrame:
         """The data lines as one table with these lower-case columns, found in each header by name.
@@ -99,18 +140,6 @@ class CsvFiles:
         return lines.select("file_id", *per_file, *values)
 
 
-def _content_hashes(lines: DataFrame) -> DataFrame:
-    """A ``body_hash`` of each file's numbered lines, which is the same however the file was split."""
-    placed = lines.select("file_id", "place.*", "line")
-    blocks = placed.groupBy("file_id", "block").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
-    reached = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block"))
-    shifts = blocks.select("file_id", "block", (reached - F.col("lines") - F.col("first_row")).alias("shift"))
-    number = F.col("row") + F.col("shift")
-    sums = [F.sum(F.xxhash64(F.lit(seed), number, "line").cast("decimal(28, 0)")) for seed in range(2)]
-    numbered = lookup(placed, shifts, ["file_id", "block"], "inner")
-    return numbered.groupBy("file_id").agg(F.concat_ws("/", *sums).alias("body_hash"))
-
-
 def lowered_header() -> Column:
     return F.transform("header", ascii_lower)
 
@@ -126,49 +155,6 @@ def header_positions(columns: Sequence[str]) -> Column:
     return F.transform(F.lit(list(columns)), lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
-class CsvFolder:
-    """The CSV files under one or more paths, listed once. A file's ``file_id`` is its URI.
-
-    Whether a file is read whole or in splits changes how the work is spread, never its header or lines.
-    """
-
-    def __init__(self, spark: SparkSession, path: str | list[str], whole_file_bytes: int = WHOLE_FILE_BYTES):
-        is_small = F.col("_metadata.file_size") <= whole_file_bytes
-        file_id = F.col("_metadata.file_path").alias("file_id")
-        self._listing = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-        self._bodies = self._listing.where(is_small).select(file_id, F.col("value").alias("body"))
-        by_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-        self._lines = by_line.select(file_id, F.col("_metadata.file_block_start").alias("block"), "value")
-
-    def file_ids(self) -> list[str]:
-        """All files in order, including those of zero bytes, which no scan returns."""
-        return sorted(re.sub(r"^([^:/]+):///", r"\1:/", uri) for uri in self._listing.inputFiles())
-
-    def read(self, first: str | None = None, last: str | None = None) -> CsvFiles:
-        """All files, or those with ids from ``first`` to ``last``; the others are not even opened."""
-        wanted = F.lit(True) if first is None else F.col("file_id").between(first, last)
-        small = self._bodies.where(wanted).withColumn("header_line", csv_text.first_line(F.col("body")))
-        large = self._lines.where(wanted)
-        if large.isEmpty():
-            return CsvFiles(_described(small))
-
-        numbered = large.select(
-            "file_id",
-            F.struct("block", F.monotonically_increasing_id().alias("row")).alias("place"),
-            csv_text.without_carriage_return(F.col("value")).alias("line"),
-        )
-        numbered = stage(numbered, "csv-lines")
-        has_content = csv_text.has_content(F.col("line"))
-        content = F.when(has_content, F.col("place"))
-        first = F.coalesce(F.min_by("line", content), F.lit("")).alias("header_line"), F.min(content).alias("place")
-        headers = checkpoint(numbered.groupBy("file_id").agg(*first))
-        data_lines = lookup(
-            numbered.where(has_content), headers.select("file_id", "place"), ["file_id", "place"], "left_anti"
-        )
-        files = small.unionByName(headers.drop("place"), allowMissingColumns=True)
-        return CsvFiles(_described(files), data_lines.drop("place"), numbered)
-
-
 def stream_uploads(
     spark: SparkSession, path: str, max_batch_bytes: int = DEFAULT_BATCH_BYTES, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -185,7 +171,7 @@ def stream_uploads(
 
     def listed(condition: Column, body: Column) -> DataFrame:
         files = reader.load(path, schema=_BINARY_FILE_SCHEMA).where(condition)
-        return files.select(*described, body.cast("string").alias("body"))
+        return files.select(*described, F.col("length").alias("file_size"), body.cast("string").alias("body"))
 
     return listed(is_small, F.col("content")).union(listed(~is_small, F.lit(None)))
 
@@ -193,12 +179,3 @@ def stream_uploads(
 def dataset_name_of(file_id: Column) -> Column:
     """The plain file name in a URI."""
     return F.url_decode(F.replace(base_name(file_id), F.lit("+"), F.lit("%2B")))
-
-
-def _described(files: DataFrame) -> DataFrame:
-    return files.select(
-        "file_id",
-        dataset_name_of(F.col("file_id")).alias("dataset_name"),
-        csv_text.header_names(F.col("header_line")).alias("header"),
-        "body",
-    )

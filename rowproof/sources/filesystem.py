@@ -21,6 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and from the root, written as Spark writes a file's URI."""
+        return self._path(self._hadoop.makeQualified(self._path(path)).toString()).toUri().toString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all files under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

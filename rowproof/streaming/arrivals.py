@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def start_csv_arrivals(
             return uploads.join(files.where(F.col("accepted") == accepted).select("file_id"), "file_id", "left_semi")
 
         rejected = first_uploads(batch, accepted=False).withColumn("reason", F.lit(f"The header has no {key} column."))
-        new = CsvFiles(first_uploads(csv.files.drop("body_hash"), accepted=True), csv.split_lines)
+        new = replace(csv, files=first_uploads(csv.files.drop("body_hash"), accepted=True))
         lines = new.records(columns, "source_id", "dataset_name")
         audited, _ = release.write_all(audit=violation_columns(lines, rules), quarantine=rejected)
 

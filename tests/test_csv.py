@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
+import random
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rowproof import OutputFolder, read_csv, rules
 from rowproof.jobs import csv_folders
-from rowproof.sources.csv_files import CsvFiles, CsvFolder
-from tests.support import frame, rows_of
+from rowproof.sources import byte_ranges
+from rowproof.sources.csv_files import CsvFiles
+from rowproof.sources.filesystem import FileSystem
+from rowproof.sources.scratch import shared_folder
+from tests.support import frame, physical_plan, rows_of
 
 COLUMNS = ["id", "name"]
 RULES = [rules.completeness("filled", ["name"]), rules.uniqueness("key", ["id"])]
@@ -79,14 +85,55 @@ def test_a_scan_matches_columns_by_name_and_names_each_dataset(spark, landing, o
 
 def test_a_large_file_is_split_and_gives_the_same_lines(spark, landing):
     _land(Path(landing), {"large.csv": "\n \nname,id\r\n" + "".join(f"n{n},{n}\r\nname,id\n" for n in range(3000))})
-    whole = rows_of(CsvFolder(spark, landing).read().records(COLUMNS, "dataset_name"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
-    try:
-        split = CsvFolder(spark, landing, whole_file_bytes=30).read()
-        assert split.split_lines is not None
-        assert rows_of(split.records(COLUMNS, "dataset_name")) == whole
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = rows_of(CsvFiles.from_folder(spark, landing).records(COLUMNS, "dataset_name"))
+    split = CsvFiles.from_folder(spark, landing, split_bytes=8192).records(COLUMNS, "dataset_name")
+    assert rows_of(split) == whole and len(whole) == 6000 + 5
+    assert split.where("dataset_name = 'large.csv'").select(F.spark_partition_id()).distinct().count() > 3
+
+
+@given(st.text("ab\r\n", max_size=40), st.integers(1, 12))
+def test_ranges_share_out_every_line_exactly_once(text, size):
+    data = text.encode()
+    blocks = [b for at in range(0, len(data), size) for b in byte_ranges._line_blocks(io.BytesIO(data), at, at + size)]
+    assert b"".join(blocks) == data and all(block.endswith(b"\n") for block in blocks[:-1])
+
+
+def test_ranges_and_compressed_files_give_the_rows_of_sparks_reader(spark, tmp_path):
+    body = "\ufeffid,name\r\n" + "".join(f'{n},"é漢, {"🙂" * (n % 50)}"\r\n' for n in range(300)) + "300," + "x" * 9000
+    folder = _land(tmp_path / "landing", {"plain.csv": body, "_SUCCESS": "", ".a.crc": "x", "_temporary/a.csv": body})
+    (Path(folder) / "packed.csv.gz").write_bytes(gzip.compress(body.encode()))
+    found = CsvFiles.from_folder(spark, folder, split_bytes=4001).records(COLUMNS)
+    assert rows_of(found, *COLUMNS) == rows_of(spark.read.csv(folder, header=True)) and found.count() == 602
+
+
+def test_a_listing_names_files_as_spark_does(spark, landing):
+    _land(Path(landing), {"a/b/c/100% #1.csv": "id", "day=1/x.csv": "id"})
+    native = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    listed = byte_ranges.list_files(spark, landing)
+    assert rows_of(listed.where("file_size > 0")) == rows_of(native, "_metadata.file_path", "length")
+    assert listed.count() == len(FILES) + 2 and byte_ranges.list_files(spark, f"{landing}/plain.csv").count() == 1
+    with pytest.raises(FileNotFoundError):
+        byte_ranges.list_files(spark, f"{landing}/nowhere")
+
+
+def test_reading_a_folder_stores_no_copy_of_its_lines(spark, tmp_path):
+    def stored_bytes() -> int:
+        return FileSystem(spark, shared_folder(spark)).size(shared_folder(spark))
+
+    lines = "".join(f"{n},{random.Random(n).randbytes(50).hex()}\n" for n in range(20_000))
+    folder, before = _land(tmp_path / "landing", {"a.csv": "id,name\n" + lines}), stored_bytes()
+    records = CsvFiles.from_folder(spark, folder, split_bytes=2**19).records(COLUMNS)
+    assert records.count() == 20_000 and "Join" not in physical_plan(records)
+    assert stored_bytes() - before < len(lines) / 100
+
+
+def test_a_files_identity_is_that_of_its_bytes_at_every_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "HASHED_BYTES", 8)
+    bodies = ["", "id\n1\n", "id\r\n1\r\n", "id\n1", "12345678", "123456789", "id,name\n1,é漢🙂\n" * 3]
+    listed = byte_ranges.list_files(spark, _land(tmp_path / "landing", {str(n): b for n, b in enumerate(bodies)}))
+    stored = [digest for _, digest in rows_of(byte_ranges.content_hashes(listed, 3))]
+    brought = frame(spark, "body string", *[(body,) for body in bodies]).select(byte_ranges.content_hash(F.col("body")))
+    assert stored == [digest for (digest,) in brought.collect()] and len(set(stored)) == len(bodies)
 
 
 def test_a_folder_audit_resumes_without_repeating_output(spark, landing, out, monkeypatch):
@@ -154,8 +201,6 @@ def test_every_way_of_reading_gives_the_same_rows(spark, tmp_path, body):
     folder = _land(tmp_path / "landing", {"a.csv": body})
     native, _ = read_csv(spark, folder)
     assert native.columns == COLUMNS and native.count() == 1
-    for files in (
-        CsvFolder(spark, folder).read(), CsvFolder(spark, folder, whole_file_bytes=0).read(), _upload(spark, body)
-    ):
+    for files in (CsvFiles.from_folder(spark, folder), CsvFiles.from_folder(spark, folder, 4), _upload(spark, body)):
         assert files.files.first()["header"] == COLUMNS
         assert rows_of(files.records(COLUMNS), *COLUMNS) == rows_of(native)

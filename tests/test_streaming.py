@@ -175,6 +175,17 @@ def test_large_files_arrive_in_splits_and_are_recognised_when_sent_again(spark,
     assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 3, 2, 0, 4000, 20)]
 
 
+@pytest.mark.parametrize("limits", [(100, 0), (0, 100)], ids=["whole_first", "split_first"])
+def test_line_endings_tell_files_apart_however_they_are_read(spark, tmp_path, out, limits):
+    for day, whole_file_bytes in enumerate(limits):
+        for number, body in enumerate([b"id\n1\n", b"id\r\n1\r\n", b"id\n1"]):
+            (tmp_path / "landing" / "north" / f"{day}-{number}").mkdir(parents=True)
+            (tmp_path / "landing" / "north" / f"{day}-{number}" / "a.csv").write_bytes(body)
+        uploads = stream_uploads(spark, str(tmp_path / "landing"), whole_file_bytes=whole_file_bytes)
+        arrivals.start_csv_arrivals(uploads, ["id"], "id", [rules.completeness("r", ["id"])], out).awaitTermination()
+    assert rows_of(OutputFolder(spark, out).current("totals")) == [("north", 6, 3, 0, 3, 0)]
+
+
 def test_outlier_rules_are_refused_on_a_stream(spark, tmp_path, out):
     with pytest.raises(RuleError, match="stream"):
         records.start_quarantine(read_stream(spark, str(tmp_path), FEED_SCHEMA), [rules.outlier("o", "source_id")], out)
