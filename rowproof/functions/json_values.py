@@ -20,11 +20,21 @@ def parse_strict(text: Column) -> Column:
     return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
+def may_be_json(text: Column) -> Column:
+    """True at least for all strict JSON, also where an object repeats a name, which ``parse_strict`` refuses."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+
+
 def member(value: Column, name: str) -> Column:
     """An object's member as a variant; SQL null if it is absent or the value is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
+def members(value: Column) -> Column:
+    """An object's members as a map of variants; SQL null if the value is no object."""
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
 def elements(value: Column) -> Column:
     """A list's elements as variants; SQL null if the value is no list."""
     return F.try_variant_get(value, "$", "array<variant>")

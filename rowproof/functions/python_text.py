@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ast
-import io
 import json
 import math
 import re
@@ -11,31 +10,28 @@ import sys
 import tokenize
 import warnings
 from collections.abc import Callable
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from rowproof.functions import patterns
-from rowproof.functions.names import sql_string
-
-TRANSLATION_SCHEMA = "struct<sql: string, columns: array<string>, patterns: array<string>>"
-_COMPARISONS = {ast.Eq: "=", ast.NotEq: "<>", ast.Lt: "<", ast.LtE: "<=", ast.Gt: ">", ast.GtE: ">="}
-_CONNECTIVES = {ast.BitAnd: "AND", ast.BitOr: "OR"}
-_DECIMAL = re.compile(r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+# Python writes a number beyond the range of doubles as a word that JSON does not have.
+_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]++|\\.)*+")|Infinity')
 _UNREADABLE = (SyntaxError, ValueError, TypeError, RecursionError, MemoryError, tokenize.TokenError)
 
 
-def _parse(text: str) -> ast.expr:
+def parse(text: str) -> ast.expr:
     with warnings.catch_warnings():
         # An unknown escape such as \d keeps its backslash, which is what the writer of a pattern means.
         warnings.simplefilter("ignore", SyntaxWarning)
         return ast.parse(text, mode="eval").body
 
 
-def _per_text(convert: Callable[[str], object], spark_type: str, arrow_type: pa.DataType) -> Callable[[Column], Column]:
+def per_text(convert: Callable[[str], object], spark_type: str) -> Callable[[Column], Column]:
     """A function of texts as one of columns. Null, and a text that it cannot read, give null."""
+    arrow_type = to_arrow_type(DataType.fromDDL(spark_type))
 
     def attempt(text: str | None) -> object:
         try:
@@ -49,7 +45,7 @@ def _per_text(convert: Callable[[str], object], spark_type: str, arrow_type: pa.
     return F.arrow_udf(over_batch, spark_type)
 
 
-def _is_number(value: object) -> bool:
+def is_number(value: object) -> bool:
     return type(value) in (int, float)
 
 
@@ -59,7 +55,7 @@ def _literal_value(node: ast.expr) -> object:
             return _finite(number)
         case ast.Constant(value=str() | int() | None as value):
             return value
-        case ast.UnaryOp(op=ast.UAdd() | ast.USub() as sign, operand=ast.Constant(value=number)) if _is_number(number):
+        case ast.UnaryOp(op=ast.UAdd() | ast.USub() as sign, operand=ast.Constant(value=number)) if is_number(number):
             return _literal_value(node.operand) * (-1 if isinstance(sign, ast.USub) else 1)
         case ast.List(elts=items):
             return [_literal_value(item) for item in items]
@@ -74,108 +70,18 @@ def literal_as_json(text: Column) -> Column:
 
     Of repeated keys the last counts, and members whose key is no string are left out.
     """
-    return _per_text(lambda body: json.dumps(_literal_value(_parse(body.strip()))), "string", pa.string())(text)
+    return per_text(lambda body: json.dumps(_literal_value(parse(body.strip()))), "string")(text)
 
 
 def without_repeated_names(text: Column) -> Column:
     """Strict JSON rewritten so that each object has each name once, the last counting; null for anything else."""
 
     def rewrite(body: str) -> str:
-        return json.dumps(json.loads(body, parse_constant=int, parse_float=lambda digits: _finite(float(digits))))
+        written = json.dumps(json.loads(body, parse_constant=int))
+        return _STRING_OR_INFINITY.sub(lambda found: found[1] or "1e999", written)
 
-    return _per_text(rewrite, "string", pa.string())(text)
+    return per_text(rewrite, "string")(text)
 
 
 def _finite(number: float) -> float:
     return math.copysign(min(abs(number), sys.float_info.max), number)
-
-
-@dataclass
-class _Translator:
-    """Turns one condition into SQL, and notes the columns and patterns that it uses."""
-
-    columns: set[str] = field(default_factory=set)
-    patterns: list[str] = field(default_factory=list)
-
-    def predicate(self, node: ast.expr) -> str:
-        match node:
-            case ast.UnaryOp(op=ast.Invert(), operand=inner):
-                return f"NOT ({self.predicate(inner)})"
-            case ast.BinOp(left=left, op=op, right=right) if type(op) in _CONNECTIVES:
-                return f"({self.predicate(left)}) {_CONNECTIVES[type(op)]} ({self.predicate(right)})"
-            case ast.Compare(left=left, ops=[op], comparators=[right]) if type(op) in _COMPARISONS:
-                return self._comparison(self._column(left), _COMPARISONS[type(op)], right)
-            case ast.Call(func=ast.Attribute(value=subject, attr=method), args=arguments, keywords=[]):
-                return self._method(self._column(subject), method, arguments)
-        raise ValueError("Not a test.")
-
-    def _column(self, node: ast.expr) -> str:
-        match node:
-            case ast.Call(
-                func=ast.Name(id="col") | ast.Attribute(value=ast.Name(id="F"), attr="col"), args=[name], keywords=[]
-            ):
-                self.columns.add(_string(name))
-                return "`" + _string(name).replace("`", "``") + "`"
-        raise ValueError("Not a column.")
-
-    def _comparison(self, subject: str, operator: str, other: ast.expr) -> str:
-        match other:
-            case ast.Call():
-                return f"{subject} {operator} {self._column(other)}"
-            case ast.Constant(value=str() as text):
-                return f"{subject} {operator} {sql_string(text)}"
-        return _as_number(subject, f"{operator} {_number(other)}")
-
-    def _method(self, subject: str, method: str, arguments: list[ast.expr]) -> str:
-        match method, arguments:
-            case "isNull", []:
-                return f"{subject} IS NULL"
-            case "isNotNull", []:
-                return f"{subject} IS NOT NULL"
-            case "rlike", [pattern]:
-                self.patterns.append(_string(pattern))
-                return f"{subject} RLIKE {sql_string(_string(pattern))}"
-            case "isin", [_, *_]:
-                return f"{subject} IN ({', '.join(sql_string(_string(option)) for option in arguments)})"
-            case "between", [low, high]:
-                return _as_number(subject, f"BETWEEN {_number(low)} AND {_number(high)}")
-        raise ValueError("Not a known method.")
-
-
-def _string(node: ast.expr) -> str:
-    if not isinstance(node, ast.Constant) or not isinstance(node.value, str):
-        raise ValueError("Not a string.")
-    return node.value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-
-
-def _number(node: ast.expr) -> str:
-    signed = isinstance(node, ast.UnaryOp) and isinstance(node.op, (ast.UAdd, ast.USub))
-    digits = node.operand if signed else node
-    if not isinstance(digits, ast.Constant) or not _is_number(digits.value):
-        raise ValueError("Not a number.")
-    return f"CAST('{'-' * (signed and isinstance(node.op, ast.USub))}{digits.value!r}' AS DOUBLE)"
-
-
-def _as_number(subject: str, test: str) -> str:
-    """Text that is no number fails the test instead of raising, and null stays null."""
-    return f"{subject} RLIKE {sql_string(patterns.anchored(patterns.NUMBER))} AND try_cast({subject} AS DOUBLE) {test}"
-
-
-def _translate(condition: str) -> dict:
-    source, translator = condition.strip(), _Translator()
-    sql = translator.predicate(_parse(source))
-    for token in tokenize.generate_tokens(io.StringIO(source).readline):
-        if token.type == tokenize.COMMENT or (token.type == tokenize.NUMBER and not _DECIMAL.fullmatch(token.string)):
-            raise ValueError("Not a part of a column expression.")
-    return {"sql": sql, "columns": sorted(translator.columns), "patterns": translator.patterns}
-
-
-def column_expression_as_sql(condition: Column) -> Column:
-    """The ``sql``, ``columns`` and ``patterns`` of a condition such as ``col('price') > 0``; null for any other text.
-
-    It may use ``~``, ``&``, ``|`` and brackets around these tests of a column: ``isNull``, ``isNotNull``, ``rlike``,
-    ``isin`` with strings, ``between`` with numbers, and a comparison with a number, a string or another column.
-    """
-    texts = pa.list_(pa.string())
-    translation = pa.struct({"sql": pa.string(), "columns": texts, "patterns": texts})
-    return _per_text(_translate, TRANSLATION_SCHEMA, translation)(condition)

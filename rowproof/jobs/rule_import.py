@@ -6,26 +6,31 @@ clear meaning, sets the others aside with a reason, and measures the translated
 
 from __future__ import annotations
 
-from itertools import batched
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowproof.functions import patterns
+from rowproof.functions.column_expressions import translate_condition
 from rowproof.functions.names import enclosed
-from rowproof.functions.python_text import column_expression_as_sql
+from rowproof.operators.audit import row_rule_counts, violation_columns
 from rowproof.operators.joins import lookup
-from rowproof.operators.reshape import text_columns
+from rowproof.operators.reshape import union_all
 from rowproof.plans import rules as rule_types
-from rowproof.sources.outputs import OutputFolder
-from rowproof.sources.scratch import checkpoint, new_folder
+from rowproof.sources.outputs import OutputFolder, Release
+from rowproof.sources.scratch import checkpoint, temporary_folder
 from rowproof.sources.tables import small_table
 
 TRANSLATED = "translated"
 _REASONS = {
     "unsupported": "The condition is not one of the supported column expressions.",
     "broken_pattern": "A pattern in the condition is not a valid regular expression.",
+    "wrong_type": "A test in the condition does not suit the type of its column.",
+    "unknown_column": "The condition names a column that the table does not have.",
 }
+CONDITIONS_PER_TABLE = 1000
 _CONDITIONS_PER_SCAN = 200
 _COUNT_SCHEMA = "sql_condition string, failure_count bigint"
 # The audit wants numeric columns for the other types, while a translated condition reads numbers from text itself.
@@ -38,33 +43,42 @@ _KEPT_TYPES = (
 )
 
 
-def translate_conditions(rules: DataFrame) -> DataFrame:
-    """Each distinct non-null ``rule_condition`` with its ``rule_count`` and ``status``.
+def translate_conditions(rules: DataFrame, schema: StructType) -> DataFrame:
+    """Each distinct non-null ``rule_condition`` with its ``rule_count`` and its ``status`` for a table's schema.
 
-    The status is 'translated', 'unsupported' or 'broken_pattern'. Only translated conditions have their sorted
-    ``columns`` and an ``sql_condition``.
+    The status is the first that applies of 'unsupported', 'broken_pattern', 'wrong_type' and 'translated'. Only
+    translated conditions have their sorted ``columns`` and an ``sql_condition``. One ``fits`` if it is a column
+    expression and the table has all its columns.
     """
     stated = rules.where(F.col("rule_condition").isNotNull())
     counted = stated.groupBy("rule_condition").agg(F.count("*").alias("rule_count"))
-    read = counted.withColumn("read", column_expression_as_sql(F.col("rule_condition")))
+    read = counted.withColumn("read", translate_condition(F.col("rule_condition"), schema))
     status = (
-        F.when(F.col("read.sql").isNull(), "unsupported")
-        .when(F.forall("read.patterns", patterns.is_valid), TRANSLATED)
-        .otherwise("broken_pattern")
+        F.when(F.col("read.columns").isNull(), "unsupported")
+        .when(~F.forall("read.patterns", patterns.is_valid), "broken_pattern")
+        .when(F.col("read.sql").isNull(), "wrong_type")
+        .otherwise(TRANSLATED)
     )
     usable = F.when(F.col("status") == TRANSLATED, F.col("read"))
-    judged = read.withColumn("status", status)
-    return judged.select(
-        *counted.columns, "status", usable["columns"].alias("columns"), usable["sql"].alias("sql_condition")
+    return read.withColumn("status", status).select(
+        *counted.columns,
+        "status",
+        usable["columns"].alias("columns"),
+        usable["sql"].alias("sql_condition"),
+        F.forall("read.columns", lambda name: name.isin(schema.names)).eqNullSafe(True).alias("fits"),
     )
 
 
+def _reason(status: Column) -> Column:
+    reasons = [F.when(status == name, text) for name, text in _REASONS.items()]
+    return F.coalesce(*reasons, F.lit("There is no condition.")).alias("reason")
+
+
 def _failure_counts(conditions: DataFrame, table: DataFrame) -> DataFrame:
     """Conditions become part of a plan, so they are fetched and applied a bounded number at a time."""
-    spark, folder = table.sparkSession, new_folder(table.sparkSession, "failure-counts")
-    fits = F.size(F.array_except("columns", F.lit(text_columns(table)).cast("array<string>"))) == 0
-    fitting = (row[0] for row in conditions.where(fits).select("sql_condition").distinct().toLocalIterator())
-    small_table(spark, [], _COUNT_SCHEMA).write.parquet(folder)
+    spark, folder = table.sparkSession, temporary_folder(table.sparkSession, "failure-counts")
+    fitting = (row[0] for row in conditions.where("fits").select("sql_condition").dropna().distinct().toLocalIterator())
+    small_table(spark, [], _COUNT_SCHEMA).write.parquet(folder, mode="append")
     for some in batched(fitting, _CONDITIONS_PER_SCAN):
         counts = table.selectExpr(*[f"count_if(NOT {enclosed(condition)})" for condition in some]).first()
         small_table(spark, zip(some, counts), _COUNT_SCHEMA).coalesce(1).write.parquet(folder, mode="append")
@@ -74,10 +88,10 @@ def _failure_counts(conditions: DataFrame, table: DataFrame) -> DataFrame:
 def run_rule_import(rules: DataFrame, table: DataFrame, output_dir: str) -> list[DataFrame]:
     """Publish and return ``conditions``, ``rules`` and ``quarantine`` for a rule table.
 
-    ``conditions`` is ``translate_conditions`` with a ``failure_count`` over all rows for those that name only text
+    ``conditions`` is ``translate_conditions`` with a ``failure_count`` over all rows for those that name only
     columns of the table. ``rules`` has the translated rules as the audit takes them, and ``quarantine`` the others.
     """
-    translated = checkpoint(translate_conditions(rules))
+    translated = checkpoint(translate_conditions(rules, table.schema))
     conditions = lookup(translated, _failure_counts(translated, table), ["sql_condition"])
     judged = lookup(rules, translated.drop("rule_count"), ["rule_condition"])
     is_translated = F.col("status").eqNullSafe(TRANSLATED)
@@ -85,12 +99,49 @@ def run_rule_import(rules: DataFrame, table: DataFrame, output_dir: str) -> list
     imported = judged.where(is_translated).withColumns(
         {"rule_type": rule_type, "rule_condition": F.col("sql_condition")}
     )
-    reason = F.coalesce(
-        *[F.when(F.col("status") == status, text) for status, text in _REASONS.items()], F.lit("There is no condition.")
-    )
     with OutputFolder(rules.sparkSession, output_dir).publish() as release:
         return release.write_all(
             conditions=conditions,
             rules=imported.select(*rules.columns),
-            quarantine=judged.where(~is_translated).select(*rules.columns, reason.alias("reason")),
+            quarantine=judged.where(~is_translated).select(*rules.columns, _reason(F.col("status"))),
         )
+
+
+def _write_audits(release: Release, table: DataFrame, running: DataFrame, per_table: int) -> DataFrame:
+    """Write the audit tables, and return each ``rule_condition`` with its ``flag``, ``audit_table`` and count."""
+    schema = "rule_id string, rule_condition string, flag string, audit_table string"
+    taken, parts = {name.lower() for name in table.columns}, []
+    ids = (f"condition_{number}" for number in count(1) if f"violation_condition_{number}" not in taken)
+    conditions = running.select("rule_condition", "columns", "sql_condition").orderBy("rule_condition")
+    for part, some in enumerate(batched(conditions.toLocalIterator(), per_table), start=1):
+        rules = {text: rule_types.expression(next(ids), columns, sql) for text, columns, sql in some}
+        name = "audit" if part == 1 else f"audit_{part}"
+        audited = release.write(name, violation_columns(table, list(rules.values())))
+        placed = small_table(table.sparkSession, [(r.rule_id, text, r.flag, name) for text, r in rules.items()], schema)
+        parts.append(row_rule_counts(audited, list(rules.values())).join(F.broadcast(placed), "rule_id"))
+    if not parts:
+        release.write("audit", table)
+        parts.append(small_table(table.sparkSession, [], f"{schema}, failure_count bigint"))
+    return union_all(parts).select("rule_condition", "flag", "audit_table", "failure_count")
+
+
+def run_imported_audit(
+    rules: DataFrame, table: DataFrame, output_dir: str, conditions_per_table: int = CONDITIONS_PER_TABLE
+) -> DataFrame:
+    """Audit a table with every distinct condition of a rule table that suits its columns and their types.
+
+    Publishes and returns ``conditions``: those that ``fit``, each with its ``status`` ('ok', 'broken_pattern' or
+    'wrong_type') and, if it runs, its ``failure_count`` and the name of its ``flag`` column in the ``audit`` table.
+    Beyond ``conditions_per_table``, flags go on in ``audit_2`` and so on. All rules that did not run are in
+    ``quarantine`` with the ``reason``.
+    """
+    status = F.col("status")
+    outcome = F.when(status == "unsupported", status).when(~F.col("fits"), "unknown_column")
+    outcome = outcome.when(status == TRANSLATED, "ok").otherwise(status)
+    judged = checkpoint(translate_conditions(rules, table.schema).withColumn("status", outcome))
+    outcomes = lookup(rules, judged.select("rule_condition", status.alias("_outcome")), ["rule_condition"])
+    held = outcomes.where(~F.col("_outcome").eqNullSafe("ok")).select(*rules.columns, _reason(F.col("_outcome")))
+    with OutputFolder(rules.sparkSession, output_dir).publish() as release:
+        counts = _write_audits(release, table, judged.where(status == "ok"), conditions_per_table)
+        conditions = judged.where("fits").drop("fits").join(counts, "rule_condition", "left")
+        return release.write_all(conditions=conditions, quarantine=held)[0]
