@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType, VariantType
 
 from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import finite, is_finite, ratio
@@ -25,18 +25,39 @@ def _ratios() -> dict[str, Column]:
     }
 
 
+def _holds(kind: DataType, *wanted: type[DataType]) -> bool:
+    if isinstance(kind, wanted):
+        return True
+    if isinstance(kind, StructType):
+        return any(_holds(field.dataType, *wanted) for field in kind)
+    inner = kind.elementType if isinstance(kind, ArrayType) else kind.valueType if isinstance(kind, MapType) else None
+    return inner is not None and _holds(inner, *wanted)
+
+
+def _as_json_bytes(name: str) -> str:
+    """A variant has no equality of its own. Its JSON lists an object's fields by name, however they were written."""
+    return f"binary(to_json({sql_name(name)}))"
+
+
+def orderable(df: DataFrame, name: str) -> Column:
+    """The column, or its JSON if Spark cannot sort it."""
+    return F.expr(_as_json_bytes(name)) if _holds(df.schema[name].dataType, VariantType, MapType) else column(name)
+
+
 def typed_cells(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> tuple[DataFrame, dict[DataType, str]]:
     """A row for every cell, with its ``column_position`` and one slot per data type, and the slots' names.
 
-    Values are thus compared as what they are, never as text or by hash.
+    Values are thus compared as what they are, never by hash, and only those with a variant in them as their JSON.
     """
-    types = [df.schema[name].dataType for name in columns]
+    as_json = {name for name in columns if _holds(df.schema[name].dataType, VariantType)}
+    values = [_as_json_bytes(name) if name in as_json else sql_name(name) for name in columns]
+    types = [BinaryType() if name in as_json else df.schema[name].dataType for name in columns]
     slots = {kind: f"_value{index}" for index, kind in enumerate(dict.fromkeys(types))}
     cells = [
-        (position, *(sql_name(name) if slot == kind else "NULL" for slot in slots))
-        for position, (name, kind) in enumerate(zip(columns, types), start=1)
+        (position, *(value if slot == kind else "NULL" for slot in slots))
+        for position, (value, kind) in enumerate(zip(values, types), start=1)
     ]
     return stack(df, cells, ["column_position", *slots.values()], keep), slots
 

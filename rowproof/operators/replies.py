@@ -29,6 +29,16 @@ _RULE_OBJECT_SCHEMA = (
 )
 
 
+def with_parsed_json(df: DataFrame, name: str) -> DataFrame:
+    """Add the ``body`` as a variant, or null unless it is one strict JSON value. Of a repeated name the last counts.
+
+    Spark's parser refuses a whole text for one repeated name. Only such bodies are sent to Python to be rewritten.
+    """
+    parsed = df.withColumn(name, js.parse_strict(F.col("body")))
+    rewritten = without_repeated_names(F.when(F.col(name).isNull() & js.may_be_json(F.col("body")), F.col("body")))
+    return parsed.withColumn(name, F.coalesce(name, F.try_parse_json(rewritten)))
+
+
 def _first_unmet(requirements: Mapping[str, Column]) -> Column:
     """The first requirement that is not true, or null if all are."""
     return F.coalesce(*[F.when(~met.eqNullSafe(True), text) for text, met in requirements.items()])
@@ -144,10 +154,7 @@ def with_rule_verdicts(replies: DataFrame) -> DataFrame:
     name that an object repeats, the last counts.
     """
     items, faults, ids = F.col("items"), F.col("faults"), F.col("ids")
-    # Spark's parser refuses a whole list for one repeated name, so only the bodies that it refuses are rewritten.
-    lists = replies.withColumn("parsed", js.parse_strict(F.col("body")))
-    rewritten = without_repeated_names(F.when(F.col("parsed").isNull(), F.col("body")))
-    lists = lists.withColumn("items", js.elements(F.coalesce("parsed", F.try_parse_json(rewritten))))
+    lists = with_parsed_json(replies, "parsed").withColumn("items", js.elements(F.col("parsed")))
     lists = lists.withColumn("faults", F.transform(items, _rule_fault))
     lists = lists.withColumn("ids", F.zip_with(items, faults, _id_if_valid))
 
