@@ -1,4 +1,4 @@
-"""Having a language model write metadata and rules for every dataset of a catalog, within its usage limits.
+"""Having a language model write metadata and rules for a catalog or for real tables, within its usage limits.
 
 The model is any picklable function from a prompt to a reply, called on the executors, or a ``Recording`` of
 earlier replies. Evidence is never cut to fit a request; it is spread over as many as it needs. Replies are stored
@@ -9,7 +9,7 @@ daily tokens, continues later without asking anything twice.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,8 @@ from rowproof.functions.python_text import literal_as_json, without_repeated_nam
 from rowproof.functions.text import shape
 from rowproof.operators.joins import lookup, salted_join
 from rowproof.operators.replies import check_metadata_replies, with_rule_verdicts
-from rowproof.operators.reshape import latest_per_key
+from rowproof.operators.reshape import latest_per_key, union_all
+from rowproof.operators.running_totals import with_running_total
 from rowproof.plans.rules import CATEGORIES, CATEGORY_OF_TYPE, SEVERITIES
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import checkpoint, stage
@@ -41,7 +42,7 @@ RULES_TASK = (
     "Write data quality rules for the dataset below. Answer with one JSON list and nothing else. Each rule has "
     f"rule_id, rule_category ({', '.join(CATEGORIES)}), rule_type ({', '.join(CATEGORY_OF_TYPE)}), target_columns, "
     "condition (a Spark SQL predicate that is true for good rows), evaluation_metric, threshold (0 to 1), severity "
-    f"({', '.join(SEVERITIES)}) and recommended_action. All columns are text, so use no numeric rule types. "
+    f"({', '.join(SEVERITIES)}) and recommended_action. Use numeric rule types only where the data_type is numeric. "
     "Patterns must admit the variations seen in the examples."
 )
 
@@ -97,13 +98,19 @@ class Limits:
         by_tokens = tokens / (self.tokens_per_minute - self.workers * self.request_tokens)
         return 60 * self.workers * F.greatest(by_requests, by_tokens)
 
+    def spacing(self, tokens: Column) -> Column:
+        """Seconds from one request to the next at a pace that can go on for days within all three limits."""
+        by_day = _DAY_SECONDS * tokens / F.greatest(tokens, F.lit(self.tokens_per_day - self.request_tokens))
+        return F.greatest(self.pause(tokens) / self.workers, by_day)
+
 
 @dataclass(frozen=True)
 class Recording:
     """Replies that a model gave earlier, to be replayed in its place.
 
     ``replies`` has ``reply_id``, ``dataset_id``, ``stage`` ('metadata' or 'rules'), ``attempt`` and ``body``.
-    Requests are built, sized and charged as for the model itself. As nothing reaches a provider, nobody waits.
+    Requests are built, sized and charged as for the model itself. As nothing reaches a provider, nobody waits;
+    the ``schedule`` shows when the limits would let each request through.
     """
 
     replies: DataFrame
@@ -122,13 +129,7 @@ class Recording:
         )
 
 
-def column_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
-    """Per catalog row, a ``line`` of JSON with its statistics and all its distinct examples, and its ``group``.
-
-    Unless ``reveal_values`` is set, only the shapes of the examples leave the cluster. Values that hold an
-    email address or a phone number are masked in any case.
-    """
-
+def _evidence_lines(columns: DataFrame, reveal_values: bool) -> DataFrame:
     def shown(value: Column) -> Column:
         harmless = F.lit(reveal_values) & ~patterns.holds_email(value) & ~patterns.holds_phone(value)
         return F.when(harmless, value).otherwise(shape(value))
@@ -137,17 +138,32 @@ def column_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
     described = F.struct(
         "dataset_name",
         "column_name",
-        F.round(1 - ratio(F.size(values), F.size("sample_values")), 2).alias("null_ratio"),
-        F.round(ratio(F.size(F.array_distinct(values)), F.size(values)), 2).alias("distinct_ratio"),
+        "data_type",
+        *[F.round(name, 4).alias(name) for name in ("null_ratio", "distinct_ratio")],
         F.array_max(F.transform(values, F.length)).alias("longest"),
         F.array_distinct(F.transform(values, shown)).alias("examples"),
     )
-    datasets = catalog.groupBy("dataset_id").agg(F.ceil(F.count("*") / _COLUMNS_PER_GROUP).alias("groups"))
-    lines = catalog.select("dataset_id", "column_id", "column_name", F.to_json(described).alias("line"))
+    datasets = columns.groupBy("dataset_id").agg(F.ceil(F.count("*") / _COLUMNS_PER_GROUP).alias("groups"))
+    lines = columns.select("dataset_id", "column_id", "column_name", F.to_json(described).alias("line"))
     group = F.pmod(F.xxhash64("column_id"), "groups").alias("group")
     return lookup(lines, datasets, ["dataset_id"], "inner").select("dataset_id", group, "column_name", "line")
 
 
+def column_evidence(catalog: DataFrame, reveal_values: bool) -> DataFrame:
+    """Per catalog row, a ``line`` of JSON with its statistics and all its distinct examples, and its ``group``.
+
+    Unless ``reveal_values`` is set, only the shapes of the examples leave the cluster. Values that hold an
+    email address or a phone number are masked in any case.
+    """
+    values = F.array_compact("sample_values")
+    figures = {
+        "data_type": F.lit("string"),
+        "null_ratio": 1 - ratio(F.size(values), F.size("sample_values")),
+        "distinct_ratio": ratio(F.size(F.array_distinct(values)), F.size(values)),
+    }
+    return _evidence_lines(catalog.withColumns(figures), reveal_values)
+
+
 def _as_requests(lines: DataFrame, limits: Limits) -> DataFrame:
     """Per ``dataset_id`` and ``part``, ``evidence`` that fits a request. A very long line goes on in the next."""
     longest = limits.evidence_bytes // 4
@@ -272,6 +288,17 @@ def _progress(evidence: DataFrame, replies: DataFrame, limits: Limits) -> DataFr
     return asked.withColumns({"waiting": waiting, "reason": F.when(exhausted, F.col("reason"))}).fillna(0)
 
 
+def _schedule(replies: Sequence[DataFrame], limits: Limits) -> DataFrame:
+    """The requests of both stages in the order in which they were made, each with its ``day`` and ``minute`` from 0."""
+    requests = union_all(
+        stored.select(F.lit(step.stage).alias("stage"), "attempt", *_REQUEST_KEY, "tokens")
+        for step, stored in zip((_METADATA, _RULES), replies)
+    )
+    timed = with_running_total(requests, ["stage", "attempt", *_REQUEST_KEY], limits.spacing(F.col("tokens")), "second")
+    second = F.col("second")
+    return timed.withColumns({"day": F.floor(second / _DAY_SECONDS), "minute": F.floor(second % _DAY_SECONDS / 60)})
+
+
 def annotate_catalog(
     catalog: DataFrame,
     model: Model | Recording,
@@ -283,11 +310,38 @@ def annotate_catalog(
 
     Publishes the accepted ``documents`` and ``rules`` beside every raw reply, and ``datasets``, which it returns.
     There each dataset's ``status`` is 'complete', 'waiting' (for the daily tokens; a later run goes on) or
-    'out_of_attempts' with the ``reason``. ``provider_seconds`` is the time its requests take within the limits.
+    'out_of_attempts' with the ``reason``. ``provider_seconds`` is the time its requests take within the limits per
+    minute. ``schedule`` has the ``day`` and ``minute`` of each request at an even pace within all limits, and a
+    dataset's ``last_day`` is that of its last request.
     """
-    output = OutputFolder(catalog.sparkSession, output_dir)
     lines = stage(column_evidence(catalog, reveal_values), "columns")
-    first_requests = _as_requests(lines, limits)
+    return _annotate(lines, lines, model, OutputFolder(catalog.sparkSession, output_dir), limits)
+
+
+def annotate_tables(
+    evidence: DataFrame,
+    model: Model | Recording,
+    output_dir: str,
+    limits: Limits = Limits(),
+    reveal_values: bool = False,
+) -> DataFrame:
+    """``annotate_catalog`` for the documents of ``exports.run_evidence``.
+
+    The model sees declared types and the ratios of whole tables, with 10 rows for metadata and 20 for rules.
+    """
+    columns = evidence.select("dataset_id", "dataset_name", F.inline("columns"))
+    columns = columns.withColumnRenamed("column_position", "column_id")
+    first, second = (
+        _evidence_lines(columns.withColumn("sample_values", F.from_json(sample, "array<string>")), reveal_values)
+        for sample in ("metadata_sample", "rules_sample")
+    )
+    return _annotate(first, second, model, OutputFolder(evidence.sparkSession, output_dir), limits)
+
+
+def _annotate(
+    first_lines: DataFrame, lines: DataFrame, model: Model | Recording, output: OutputFolder, limits: Limits
+) -> DataFrame:
+    first_requests = _as_requests(first_lines, limits)
     first_replies = _converse(_METADATA, first_requests, model, limits, output)
     first_progress = checkpoint(_progress(first_requests, first_replies, limits))
     documents = first_replies.where(F.col("reason").isNull()).select(*_REQUEST_KEY, "document.*")
@@ -310,7 +364,9 @@ def annotate_catalog(
         *[F.sum(cost).alias(cost) for cost in ("requests", "tokens", "provider_seconds")],
     )
     with output.publish("annotations") as release:
-        documents, rules = release.write_all(documents=documents, rules=rules)
+        schedule = _schedule([first_replies, second_replies], limits)
+        documents, rules, schedule = release.write_all(documents=documents, rules=rules, schedule=schedule)
+        last_days = schedule.groupBy("dataset_id").agg(F.max("day").alias("last_day"))
         findings = documents.groupBy("dataset_id").agg(
             F.bool_or("dataset_metadata.contains_pii").alias("contains_pii"),
             F.mode("dataset_metadata.business_domain", deterministic=True).alias("business_domain"),
@@ -318,4 +374,5 @@ def annotate_catalog(
         columns = documents.select("dataset_id", F.explode("columns.column_name")).distinct()
         for name, rows in (("described_columns", columns), ("rule_count", rules)):
             progress = progress.join(rows.groupBy("dataset_id").agg(F.count("*").alias(name)), "dataset_id", "left")
-        return release.write("datasets", progress.fillna(0).join(findings, "dataset_id", "left"))
+        datasets = progress.fillna(0).join(findings, "dataset_id", "left").join(last_days, "dataset_id", "left")
+        return release.write("datasets", datasets)

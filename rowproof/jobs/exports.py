@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
+from rowproof.operators.evidence import evidence_documents
+from rowproof.operators.json_paths import json_path_profile
 from rowproof.operators.profile import profile_tables
+from rowproof.operators.reshape import columns_of_type, union_all
 from rowproof.operators.rows import records_json
 from rowproof.sources.outputs import OutputFolder
 
 
-def run_profile(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """Publish the profiles of any tables, whatever their schemas, as the one table ``profile``."""
+def run_profile(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, json_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Publish and return the profiles of any tables, whatever their schemas, as the one table ``profile``.
+
+    If there are VARIANT columns, or text columns named in ``json_columns``, ``paths`` profiles what is inside them.
+    """
+    paths = [
+        json_path_profile(df, name).select(F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "*")
+        for table, df in tables.items()
+        for name in df.columns
+        if name in json_columns or name in columns_of_type(df, VariantType)
+    ]
     with OutputFolder(spark, output_dir).publish() as release:
+        if paths:
+            release.write("paths", union_all(paths))
         return release.write("profile", profile_tables(tables))
 
 
+def run_evidence(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+    """Publish and return each table's ``evidence`` document, which ``annotation.annotate_tables`` takes.
+
+    The documents hold real rows, so protect the folder like the tables. Values are masked when they go to a model.
+    """
+    with OutputFolder(spark, output_dir).publish() as release:
+        return release.write("evidence", evidence_documents(tables))
+
+
 def run_json_export(df: DataFrame, output_dir: str) -> DataFrame:
     """Publish every row as a line of JSON under ``records``. Returns the lines as ``record_json``."""
     with OutputFolder(df.sparkSession, output_dir).publish() as release:

@@ -49,6 +49,12 @@ def json_record(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*map(column, columns)), _JSON_OPTIONS)
 
 
+def json_value(name: str) -> Column:
+    """One column's value as JSON, written as in ``json_record``. Null is ``null``."""
+    listed = F.to_json(F.array(column(name)), _JSON_OPTIONS)
+    return listed.substr(F.lit(2), F.length(listed) - 2)
+
+
 def records_json(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every row as a self-describing ``record_json``, beside the ``keep`` columns."""
     return df.select(*map(column, keep), json_record(df.columns).alias("record_json"))

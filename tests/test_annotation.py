@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof import OutputFolder, rules
-from rowproof.jobs.annotation import METADATA_TASK, Limits, Recording, annotate_catalog
+from rowproof.jobs.annotation import METADATA_TASK, Limits, Recording, annotate_catalog, annotate_tables
+from rowproof.jobs.exports import run_evidence
 from rowproof.queries.model_replies import model_annotation
 from tests.support import frame, rows_of, table_rows
 
@@ -111,6 +112,29 @@ def test_a_recording_is_replayed_attempt_by_attempt(spark, catalog, out):
     assert found == [(1, "complete", 4, "sales", 1), (2, "out_of_attempts", 3, None, 0)]
 
 
+def test_a_replay_is_scheduled_within_all_three_limits(spark, catalog, out):
+    limits = Limits(tokens_per_day=8000, attempts=3)
+    nothing = frame(spark, "reply_id int, dataset_id bigint, stage string, attempt int, body string")
+    datasets = annotate_catalog(catalog, Recording(nothing), out, limits)
+    requests = rows_of(OutputFolder(spark, out).current("schedule"), "second", "tokens", "day")
+    assert len(requests) == datasets.agg(F.sum("requests")).first()[0] == 12
+    for start, _, _ in requests:
+        assert sum(tokens for at, tokens, _ in requests if start <= at < start + 86_400) <= limits.tokens_per_day
+        assert sum(tokens for at, tokens, _ in requests if start <= at < start + 60) <= limits.tokens_per_minute
+    assert datasets.agg(F.max("last_day")).first()[0] == max(day for _, _, day in requests) > 1
+
+
+def test_real_tables_are_shown_with_their_types_and_whole_table_ratios(spark, model, prompts, tmp_path, out):
+    # The addresses are made up.
+    table = spark.range(100, 200).selectExpr("id", "IF(id < 175, concat('user', id, '@mail.example'), NULL) AS email")
+    evidence = run_evidence(spark, {"people": table}, str(tmp_path / "evidence"))
+    assert rows_of(annotate_tables(evidence, model, out, FAST, reveal_values=True), "status") == [("complete",)]
+    first, second = sorted(_sent(prompts), key=lambda prompt: not prompt.startswith(METADATA_TASK))
+    assert '"data_type":"bigint"' in first and '"null_ratio":0.25,"distinct_ratio":0.76' in first
+    assert '"109"' in first and '"110"' not in first and '"119"' in second and '"120"' not in second
+    assert "mail.example" not in first + second
+
+
 def test_every_dataset_of_the_sample_gets_an_outcome(spark, sample_dir):
     outcomes = dict(model_annotation(spark, sample_dir).select("dataset_id", "status").collect())
     assert outcomes.keys() == {row["dataset_id"] for row in table_rows(sample_dir, "catalog_columns")}
