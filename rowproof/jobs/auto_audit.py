@@ -11,6 +11,7 @@ from rowproof.functions.names import column
 from rowproof.jobs.audit import write_audit
 from rowproof.operators.audit import Audit, row_rule_counts, violation_columns
 from rowproof.operators.trials import require_runnable
+from rowproof.operators.value_patterns import Induction, LearnedPattern, learn_patterns, pattern_rules
 from rowproof.plans.derivation import describe_dataset, generate_rules, take_census
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import Rule, RuleError, row_rules
@@ -55,6 +56,16 @@ def run_generate_rules(df: DataFrame, metadata: DatasetDescription | None, outpu
         return rules
 
 
+def run_learn_patterns(
+    df: DataFrame, columns: Sequence[str], output_dir: str, induction: Induction = Induction()
+) -> dict[str, LearnedPattern]:
+    """Learn the structure of each text column, and publish the patterns as regex rules in ``rules.json``."""
+    learned = learn_patterns(df, columns, induction)
+    with OutputFolder(df.sparkSession, output_dir).publish() as release:
+        _write_rules(release, df, pattern_rules(learned))
+    return learned
+
+
 def run_auto_audit(
     spark: SparkSession,
     source: DataFrame | str,
