@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import runpy
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries, rule_import
+from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries, rule_import, running_audit
+from rowproof.jobs.incremental import Delivery
+from rowproof.operators.reshape import text_columns
+from rowproof.operators.rows import SAMPLE_ROWS
 from rowproof.operators.trials import dry_run_rules
 from rowproof.plans.metadata import DatasetDescription, MetadataError
 from rowproof.plans.rules import Rule, RuleError, rules_as_table
@@ -34,11 +38,12 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, s
     return spark.read.parquet(args.source), args.source.rstrip("/").rsplit("/", 1)[-1]
 
 
-def _rules(spark: SparkSession, path: str) -> list[Rule]:
+def _rules(spark: SparkSession, path: str, code_file: str | None = None) -> list[Rule]:
     records = FileSystem(spark, path).read_json(path)
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
         raise RuleError(f"{path} is not a JSON list of rule objects.")
-    return [Rule.from_record(record) for record in records]
+    code = runpy.run_path(code_file) if code_file else None
+    return [Rule.from_record(record, code) for record in records]
 
 
 def _metadata(spark: SparkSession, path: str | None) -> DatasetDescription | None:
@@ -56,9 +61,9 @@ def _report_summary(summary: DataFrame) -> int:
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Count the nulls and distinct values of every column."""
+    """Count the nulls and distinct values of every column, and the paths inside JSON and VARIANT columns."""
     df, name = _source(spark, args)
-    exports.run_profile(spark, {name: df}, args.output).orderBy("column_position").show(_SHOWN_ROWS)
+    exports.run_profile(spark, {name: df}, args.output, args.json).orderBy("column_position").show(_SHOWN_ROWS)
     return PASSED
 
 
@@ -77,9 +82,18 @@ def _derive(spark: SparkSession, args: argparse.Namespace) -> int:
     return PASSED
 
 
+def _learn_patterns(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Learn the order and length of the parts of each text column's values, and write rules.json."""
+    df, _ = _source(spark, args)
+    for name, learned in auto_audit.run_learn_patterns(df, text_columns(df), args.output).items():
+        print(name, learned.pattern or "-", sep="\t")
+    return PASSED
+
+
 def _try_rules(spark: SparkSession, args: argparse.Namespace) -> int:
     """Try each rule on 20 rows and say whether it runs. Rules are numbered by their place in the list."""
-    trials = dry_run_rules(_source(spark, args)[0], dict(enumerate(_rules(spark, args.rules), start=1)))
+    drafts = dict(enumerate(_rules(spark, args.rules, args.code), start=1))
+    trials = dry_run_rules(_source(spark, args)[0], drafts, None if args.all_rows else SAMPLE_ROWS)
     return _report(trials, "draft_id", "failure_count", "error_text", verdict="success")
 
 
@@ -98,13 +112,21 @@ def _import_rules(spark: SparkSession, args: argparse.Namespace) -> int:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Apply a rule list to every row, and write the audit table and the summary."""
     df, _ = _source(spark, args)
-    audited = audit.run_audit(df, _metadata(spark, args.metadata), _rules(spark, args.rules), args.output)
+    audited = audit.run_audit(df, _metadata(spark, args.metadata), _rules(spark, args.rules, args.code), args.output)
     return _report_summary(audited.summary)
 
 
+def _audit_delivery(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Audit one more delivery, named like its file, with outlier fences that follow all deliveries so far."""
+    df, name = _source(spark, args)
+    output, rules = OutputFolder(spark, args.output), _rules(spark, args.rules, args.code)
+    verdicts = running_audit.run_running_audit(output, [Delivery(name, df)], rules)
+    return _report_summary(verdicts.where(F.col("delivery") == name))
+
+
 def _audit_drafts(spark: SparkSession, args: argparse.Namespace) -> int:
     """Try several rule lists in order on 20 rows, and audit every row with the first that runs."""
-    drafts = [_rules(spark, path) for path in args.drafts]
+    drafts = [_rules(spark, path, args.code) for path in args.drafts]
     report = retries.run_audit_with_retries(*_source(spark, args), drafts, args.output)
     report.attempts.show(truncate=60)
     if report.failure:
@@ -120,14 +142,14 @@ def _auto_audit(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish the usable rows and hold back those that break a high-severity rule."""
-    published, held = audit.run_quarantine(_source(spark, args)[0], _rules(spark, args.rules), args.output)
+    published, held = audit.run_quarantine(_source(spark, args)[0], _rules(spark, args.rules, args.code), args.output)
     print(f"{published.count()} rows published, {held.count()} quarantined.")
     return PASSED
 
 
 def _audit_folder(spark: SparkSession, args: argparse.Namespace) -> int:
     """Audit each CSV file of a folder against one rule list. A later run does only the new files."""
-    rules = _rules(spark, args.rules)
+    rules = _rules(spark, args.rules, args.code)
     summary = csv_folders.run_csv_folder_audit(spark, args.folder, args.columns, args.key, rules, args.output)
     return _report(summary, "dataset_name", "rule_id", "total_rows", "failure_count")
 
@@ -146,20 +168,25 @@ _ARGUMENTS = {
     "output": {"help": "the output folder"},
     "--format": {"choices": ("csv", "parquet"), "help": "by default Parquet if the path ends in .parquet"},
     "--metadata": {"help": "a metadata document, as written by describe"},
+    "--code": {"help": "a Python file, which is run, with the predicates that rules name as their code"},
+    "--all-rows": {"action": "store_true", "help": "try the rules on the whole table"},
+    "--json": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "text columns that hold JSON"},
     "--columns": {"nargs": "+", "required": True, "type": str.lower, "help": "the columns to take from each file"},
     "--key": {"required": True, "type": str.lower, "help": "the column without which a file is quarantined"},
 }
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "profile": (_profile, "source output --format"),
+    "profile": (_profile, "source output --format --json"),
     "describe": (_describe, "source output --format"),
     "derive": (_derive, "source output --format --metadata"),
-    "try-rules": (_try_rules, "source rules --format"),
+    "learn-patterns": (_learn_patterns, "source output --format"),
+    "try-rules": (_try_rules, "source rules --format --code --all-rows"),
     "import-rules": (_import_rules, "source rules output --format"),
-    "audit": (_audit, "source rules output --format --metadata"),
-    "audit-drafts": (_audit_drafts, "source drafts output --format"),
+    "audit": (_audit, "source rules output --format --metadata --code"),
+    "audit-delivery": (_audit_delivery, "source rules output --format --code"),
+    "audit-drafts": (_audit_drafts, "source drafts output --format --code"),
     "auto-audit": (_auto_audit, "source output --format"),
-    "quarantine": (_quarantine, "source rules output --format"),
-    "audit-folder": (_audit_folder, "folder rules output --columns --key"),
+    "quarantine": (_quarantine, "source rules output --format --code"),
+    "audit-folder": (_audit_folder, "folder rules output --columns --key --code"),
     "auto-audit-folder": (_auto_audit_folder, "folder output"),
 }
 

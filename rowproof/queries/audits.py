@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,13 @@ from rowproof.jobs import audit as audit_jobs
 from rowproof.jobs import incremental
 from rowproof.jobs.auto_audit import run_auto_audit
 from rowproof.jobs.retries import load_attempts, run_audit_with_retries
+from rowproof.jobs.running_audit import run_running_audit
 from rowproof.operators import audit, trials
 from rowproof.operators.joins import salted_join
 from rowproof.operators.reshape import union_all
 from rowproof.plans import rules
+from rowproof.plans.code import vectorised
+from rowproof.queries.checks import FENCED_MEASURES
 from rowproof.queries.tables import CONTACT_COLUMNS, CONTACT_KEY, LOAD_ORDER, suite
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
@@ -59,6 +63,31 @@ def apply_dq_rules_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("rule_id", "rule_type", "total_rows", "failure_count", "metric_value", "passed")
 
 
+@vectorised
+def is_normalised(names: pd.Series) -> pd.Series:
+    """Whether each text equals its Unicode NFKC form, which Spark SQL has no function for."""
+    return names == names.str.normalize("NFKC")
+
+
+def custom_rules() -> list[rules.Rule]:
+    """Rules for the contacts in each of the ways to state one: SQL, a column, a vectorised function and parameters."""
+    return [
+        rules.expression("dq_01", ["email", "phone"], "email IS NOT NULL OR phone IS NOT NULL"),
+        rules.expression("dq_02", ["ship_date", "order_date"], F.col("ship_date") > F.col("order_date")),
+        rules.expression("dq_03", ["full_name"], is_normalised),
+        rules.in_range("dq_04", "price", low=0, inclusive=False, cast=True),
+        rules.outlier("dq_05", "price", method="zscore", cast=True),
+        rules.uniqueness("dq_06", [CONTACT_KEY]),
+    ]
+
+
+def apply_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit all contacts against the ``custom_rules``, publish them and the audit table, and return the verdicts."""
+    contacts = read_table(spark, data_dir, "contacts")
+    summary = audit_jobs.run_audit(contacts, None, custom_rules(), new_folder(spark, "audit")).summary
+    return summary.select("rule_id", "total_rows", "failure_count", _violation_ratio(), "passed")
+
+
 def violation_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return every contact with one violation column per approved row rule."""
     contacts = read_table(spark, data_dir, "contacts")
@@ -167,3 +196,24 @@ def incremental_audit_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     output = OutputFolder(spark, new_folder(spark, "states"))
     states = incremental.merge_quality_states(output, deliveries, suite(spark, data_dir), CONTACT_KEY, LOAD_ORDER)
     return states.select(CONTACT_KEY, "row_id", "loaded_at", "violated_rules", "versions", "ever_flagged")
+
+
+def incremental_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's shipments judged by quartile fences of all shipments so far, of which only sketches are kept."""
+    shipments = read_table(spark, data_dir, "shipments")
+    deliveries = incremental.monthly_deliveries(shipments, "order_date", undated_first=True)
+    fenced = [rules.outlier(f"usual_{name}", name) for name in FENCED_MEASURES]
+    output = OutputFolder(spark, new_folder(spark, "fences"))
+    verdicts = run_running_audit(output, deliveries or [incremental.Delivery("empty", shipments.limit(0))], fenced)
+    return verdicts.where(F.col("total_rows") > 0).select(
+        F.col("delivery").try_cast("date").alias("order_month"),
+        "column_name",
+        "finite_count",
+        "q1",
+        "q3",
+        "low_fence",
+        "high_fence",
+        "total_rows",
+        "failure_count",
+        "passed",
+    )

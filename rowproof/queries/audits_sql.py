@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rowproof.queries.checks import FENCED_MEASURES
 from rowproof.queries.common_sql import (
     DATE,
     FIRST_SUITE,
@@ -10,6 +11,7 @@ from rowproof.queries.common_sql import (
     ROUTE,
     SECOND_SUITE,
     SECOND_SUITE_KEYS,
+    cells,
     failure_counts,
     flag,
     joined,
@@ -143,3 +145,14 @@ SELECT customer_id, row_id, loaded_at, {joined("broken")} AS violated_rules, cou
 FROM ({judged("contacts")}) WHERE customer_id IS NOT NULL
 WINDOW customer AS (PARTITION BY customer_id)
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC, row_id DESC) = 1"""
+
+# The exact columns of the incremental outlier audit. Its quartiles are estimates.
+DELIVERED_MEASURE_COUNTS = f"""
+SELECT order_month, column_name, count(*) AS total_rows,
+       (sum(count(*) FILTER (isfinite(value))) OVER (PARTITION BY column_name ORDER BY order_month))::BIGINT
+           AS finite_count
+FROM (
+    SELECT *, date_trunc('month', coalesce(order_date, min(order_date) OVER ()))::DATE AS order_month
+    FROM ({cells("shipments", FENCED_MEASURES, "DOUBLE", "order_date")})
+)
+WHERE order_month IS NOT NULL GROUP BY order_month, column_name"""

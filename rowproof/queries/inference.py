@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.concurrency import concurrently
+from rowproof.functions.numbers import month_of
 from rowproof.jobs import auto_audit, replies
-from rowproof.operators import catalog, discovery, inference, keys
+from rowproof.operators import catalog, discovery, inference, keys, value_patterns
 from rowproof.operators.replies import check_rules_against_metadata, document_counts
 from rowproof.operators.reshape import union_all
 from rowproof.plans.metadata import COLUMNS_SCHEMA
@@ -17,6 +18,7 @@ from rowproof.sources.scratch import new_folder
 from rowproof.sources.tables import read_table, small_table
 
 FREE_FORM_COLUMNS = ("full_name", "phone", "company", "job")
+STRUCTURED_COLUMNS = ("customer_id", "full_name", "email", "phone", "company", "job", "order_date")
 CATEGORY_COLUMNS = ("product_code", "product_group", "warehouse")
 DESTINATION_FIELDS = ("city", "postcode", "country")
 KEY_CANDIDATES = tuple(name for name in CONTACT_COLUMNS if name != "notes")
@@ -37,6 +39,15 @@ def induce_regex(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.induce_regex(read_table(spark, data_dir, "contacts"), FREE_FORM_COLUMNS)
 
 
+def learned_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The structure of seven contact columns, learned before the latest month and tested on that month."""
+    contacts, month = read_table(spark, data_dir, "contacts"), month_of(F.col("loaded_at"))
+    held_out = month.eqNullSafe(contacts.agg(F.max(month)).first()[0])
+    output_dir = new_folder(spark, "patterns")
+    learned = auto_audit.run_learn_patterns(contacts.where(~held_out), STRUCTURED_COLUMNS, output_dir)
+    return value_patterns.pattern_fit(contacts.where(held_out), learned)
+
+
 def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued dataset's name, personal-data flag and business domain."""
     columns, terms = (read_table(spark, data_dir, name) for name in ("catalog_columns", "domain_terms"))
@@ -92,6 +103,11 @@ def discover_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.discover_correlations(read_table(spark, data_dir, "shipments"), MEASURES)
 
 
+def discover_trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which faults of the contact columns come together: 720 pairs among 40 traits, in one scan."""
+    return discovery.discover_trait_correlations(read_table(spark, data_dir, "contacts"), CONTACT_COLUMNS)
+
+
 def discover_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which product, warehouse and address columns almost determine one another."""
     shipments = read_table(spark, data_dir, "shipments").select(*CATEGORY_COLUMNS, "destination.*")

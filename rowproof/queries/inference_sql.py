@@ -145,6 +145,36 @@ DISCOVER_CORRELATIONS = union(
     for first, second in combinations(MEASURES, 2)
 )
 
+DISCOVER_TRAIT_CORRELATIONS = f"""
+WITH names AS (
+    SELECT * FROM unnest({list(CONTACT_COLUMNS)}) WITH ORDINALITY AS columns(column_name, place),
+                  unnest(['missing', 'length', 'digits', 'capitals']) AS traits(trait)
+), traits AS (
+    SELECT row_id, place, trait,
+           CASE trait WHEN 'missing' THEN (value IS NULL)::INTEGER WHEN 'length' THEN length(value)
+                WHEN 'digits' THEN len(regexp_extract_all(value, '[0-9]'))
+                ELSE len(regexp_extract_all(value, '[A-Z]')) END AS x
+    FROM ({cells("contacts", CONTACT_COLUMNS, keep="row_id")}) JOIN names USING (column_name)
+), measured AS (
+    SELECT a.place AS i, a.trait AS s, b.place AS j, b.trait AS t, count(*) AS pair_rows,
+           CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS r
+    FROM traits a JOIN traits b ON a.row_id = b.row_id AND a.place < b.place
+    WHERE a.x IS NOT NULL AND b.x IS NOT NULL GROUP BY ALL
+)
+SELECT a.column_name AS column_a, a.trait AS trait_a, b.column_name AS column_b, b.trait AS trait_b,
+       coalesce(pair_rows, 0) AS pair_rows, r
+FROM names a JOIN names b ON a.place < b.place
+LEFT JOIN measured ON i = a.place AND s = a.trait AND j = b.place AND t = b.trait"""
+
+# How many values the structured patterns are learned from and tested on.
+PATTERN_SAMPLE_SIZES = union(
+    f"""
+    SELECT '{name}' AS column_name, count({name}) FILTER (month < latest) AS training_values,
+           count({name}) FILTER (month = latest) AS held_out_values
+    FROM (SELECT *, date_trunc('month', loaded_at) AS month, max(month) OVER () AS latest FROM contacts)"""
+    for name in inference.STRUCTURED_COLUMNS
+)
+
 DISCOVER_DEPENDENCIES = union(
     f"""
     SELECT '{first}' AS determinant, '{second}' AS dependent, coalesce(sum(total), 0)::BIGINT AS pair_rows,

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.python_text import literal_as_json
 from rowproof.jobs.annotation import Recording, annotate_catalog
+from rowproof.jobs.catalog_audit import first_usable_lists, run_catalog_audit
+from rowproof.jobs.exports import run_evidence
 from rowproof.jobs.replies import run_metadata_load, run_rule_load
-from rowproof.jobs.rule_import import run_rule_import
+from rowproof.jobs.rule_import import run_imported_audit, run_rule_import
 from rowproof.operators import model_reviews
+from rowproof.operators.many_datasets import Datasets
 from rowproof.operators.reshape import union_all
 from rowproof.queries.tables import CONTACT_COLUMNS
 from rowproof.sources.scratch import new_folder
 from rowproof.sources.tables import read_table
 
+ANNOTATED_TABLES = ("contacts", "shipments", "orders")
+
 
 def _replies(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_replies").where(F.col("stage") == stage).drop("stage")
@@ -24,6 +29,10 @@ def _load_documents(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return run_metadata_load(_replies(spark, data_dir, "metadata"), new_folder(spark, "documents"), literal_as_json)
 
 
+def _accepted_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_rule_load(_replies(spark, data_dir, "rules"), new_folder(spark, "rules"))[0]
+
+
 def load_literal_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load metadata written as dict literals: a row per recommended rule, and one for each reply that is not valid."""
     documents, rejected = _load_documents(spark, data_dir)
@@ -46,14 +55,32 @@ def score_model_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_rule_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the conditions of all drafted and replied rules into SQL, and count their failures on the contacts."""
-    replied, _ = run_rule_load(_replies(spark, data_dir, "rules"), new_folder(spark, "rules"))
-    rules = union_all([read_table(spark, data_dir, "draft_rules"), replied])
+    rules = union_all([read_table(spark, data_dir, "draft_rules"), _accepted_rules(spark, data_dir)])
     contacts = read_table(spark, data_dir, "contacts").select(*CONTACT_COLUMNS)
     conditions, _, _ = run_rule_import(rules, contacts, new_folder(spark, "import"))
     names = F.array_join("columns", ",").alias("column_names")
     return conditions.select("rule_condition", "rule_count", "status", names, "sql_condition", "failure_count")
 
 
+def audit_imported_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the typed shipments with every replied condition on their columns, or say why one doesn't suit them."""
+    shipments = read_table(spark, data_dir, "shipments")
+    conditions = run_imported_audit(_accepted_rules(spark, data_dir), shipments, new_folder(spark, "audit"))
+    return conditions.select("rule_condition", "rule_count", "status", "failure_count")
+
+
+def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit each catalogued dataset's stored rows with the first rule list of the model that has an accepted rule."""
+    datasets = Datasets.from_catalog(read_table(spark, data_dir, "catalog_columns"))
+    return run_catalog_audit(datasets, first_usable_lists(_accepted_rules(spark, data_dir)), new_folder(spark, "audit"))
+
+
+def annotation_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what a model would be shown of three real tables, and return it column by column."""
+    tables = {name: read_table(spark, data_dir, name) for name in ANNOTATED_TABLES}
+    return run_evidence(spark, tables, new_folder(spark, "evidence")).select("dataset_name", F.inline("columns"))
+
+
 def model_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate the catalog from the model's recorded replies, with each dataset's outcome and cost."""
     recording = Recording(read_table(spark, data_dir, "catalog_replies"))

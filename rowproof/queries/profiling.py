@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.jobs import exports, incremental
-from rowproof.operators import drift, profile, rows, sketches
+from rowproof.operators import drift, json_paths, profile, rows, sketches
 from rowproof.queries.tables import CONTACT_COLUMNS, LOAD_ORDER, MEASURES
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
@@ -68,6 +68,16 @@ def nested_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.nested_profile(read_table(spark, data_dir, "shipments"))
 
 
+def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and type in the model's raw replies, by stage, without assuming that they follow any schema."""
+    return json_paths.json_path_profile(read_table(spark, data_dir, "model_replies"), "body", ["stage"])
+
+
+def json_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the model's replies have another type than they usually have at that path."""
+    return json_paths.json_type_conflicts(json_path_profile(spark, data_dir), ["stage"])
+
+
 def profile_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse tables profiled into one table, with the columns that could serve as keys."""
     tables = {name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES}

@@ -6,17 +6,21 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowproof.jobs.audit import PUBLISHED, QUARANTINE
+from rowproof.plans import rules
 from rowproof.queries.tables import CONTACT_COLUMNS, CONTACT_KEY, FEED_SCHEMA, UPLOAD_SCHEMA, suite
 from rowproof.sources.outputs import OutputFolder
 from rowproof.sources.scratch import new_folder
 from rowproof.sources.tables import read_table, stream_table
-from rowproof.streaming import arrivals, monitors, records
+from rowproof.streaming import arrivals, monitors, outliers, records
+from rowproof.streaming.runner import StreamSettings, distinct_events
 
 WATCHED_COLUMNS = ("full_name", "email", "phone", "company", "job")
 ORDER_KEY = (CONTACT_KEY, "order_date")
+PRICE_RULES = tuple(rules.outlier(f"price_{by}", "price", method=by, cast=True) for by in ("iqr", "zscore"))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +84,10 @@ def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = stream_table(spark, data_dir, "csv_files", UPLOAD_SCHEMA)
     start = partial(arrivals.start_csv_arrivals, uploads, CONTACT_COLUMNS, CONTACT_KEY, suite(spark, data_dir))
     return _caught_up(spark, start).current("totals")
+
+
+def stream_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose price, a text, is no number or far from all prices so far, with the fences that it broke."""
+    events = distinct_events(_feed(spark, data_dir).select("event_id", "received_at", "price"), StreamSettings())
+    output = _caught_up(spark, partial(outliers.start_running_audit, events, PRICE_RULES))
+    return output.appended("outliers").select("event_id", "price", F.inline("broken_fences")).drop("column_name")

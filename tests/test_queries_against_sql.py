@@ -16,6 +16,8 @@ from rowproof.queries import (
     files_sql,
     inference,
     inference_sql,
+    model_replies,
+    model_replies_sql,
     profiling,
     profiling_sql,
     reports,
@@ -46,6 +48,9 @@ PARTLY_STATED = [
         (inference.induce_regex, inference_sql.COMMON_CHARACTERS),
         (inference.recommend_column_rules, inference_sql.COLUMN_RULE_SUPPORT),
         (inference.generate_rules, inference_sql.DERIVED_RULES),
+        (inference.learned_value_patterns, inference_sql.PATTERN_SAMPLE_SIZES),
+        (audits.incremental_outlier_audit, audits_sql.DELIVERED_MEASURE_COUNTS),
+        (model_replies.annotation_evidence, model_replies_sql.COLUMN_RATIOS),
     ]
 ]
 
