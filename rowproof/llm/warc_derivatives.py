@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowproof.llm.batches import chunks
 from rowproof.llm.warc import RECORD_SCHEMA, field, parse_fields, read_records, record_batches, write_records
-from rowproof.llm.web_pages import parse_response, read_page
+from rowproof.llm.web_pages import MAX_INFLATED_BYTES, parse_response, read_page
 
 _KEPT_FIELDS = ("WARC-Target-URI", "WARC-Date")
 
@@ -37,7 +37,9 @@ def _digest_holds(stated: str | None, data: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def _derive(archive: str | None, header: str, block: bytes, error: str | None) -> Iterator[tuple]:
+def _derive(
+    archive: str | None, header: str, block: bytes, error: str | None, max_inflated_bytes: int | None
+) -> Iterator[tuple]:
     fields = parse_fields(header)
     source = {name.lower(): value for name, value in reversed(fields)}
     source_id = source.get("warc-record-id") or f"<urn:{_digest(header.encode() + block)}>"
@@ -55,7 +57,7 @@ def _derive(archive: str | None, header: str, block: bytes, error: str | None) -
     response, page, problem = parse_response(block), None, error
     if not problem:
         try:
-            page = read_page(response) if response else None
+            page = read_page(response, max_inflated_bytes) if response else None
             problem = None if response else "not an HTTP response"
         except ValueError as reason:
             problem = str(reason)
@@ -76,26 +78,29 @@ def _derive(archive: str | None, header: str, block: bytes, error: str | None) -
         yield record("conversion", "text/plain; charset=utf-8", page.text)
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> DataFrame:
     """The derivatives of all ``response`` records, in the same schema. Records of other types have none.
 
     Every response gets metadata. One that is damaged, unsuccessful or not text gets no conversion, and its
     metadata says why. An empty page gives an empty conversion, a null block is empty, a response without an id is
     named by its digest, and a repeated one gives the same records again. Other columns are ignored.
+
+    A conversion is never partial. ``max_inflated_bytes`` protects tasks from compression bombs: a body that inflates
+    beyond it is reported like a damaged one. With None, every body is converted whatever its size.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row for part in chunks(batches, "block") for row in zip(*(values.to_pylist() for values in part.columns))
         )
-        return record_batches(derived for row in rows for derived in _derive(*row))
+        return record_batches(derived for row in rows for derived in _derive(*row, max_inflated_bytes))
 
     responses = records.where(F.lower(F.trim(field("WARC-Type"))) == "response")
     rows = responses.select("archive", "header", F.coalesce("block", F.lit(b"")).alias("block"), "error")
     return rows.mapInArrow(derive, RECORD_SCHEMA)
 
 
-def build_derivatives(files: DataFrame, folder: str) -> DataFrame:
+def build_derivatives(files: DataFrame, folder: str, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> DataFrame:
     """Convert the archives in a column ``path`` into ``.warc.wat.gz`` and ``.warc.wet.gz`` files, and list those."""
     kind = F.when(field("WARC-Type") == "metadata", "warc.wat").otherwise("warc.wet")
-    return write_records(derive_records(read_records(files)), folder, kind)
+    return write_records(derive_records(read_records(files), max_inflated_bytes), folder, kind)

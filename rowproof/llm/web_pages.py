@@ -12,9 +12,12 @@ from rowproof.llm.warc import parse_fields
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"(HTTP/[\d.]+) +(\d{3})\b *([^\r\n]*)")
-_CHUNK = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?(\r?\n|\Z)")
+_LINE_END = re.compile(rb"\r?\n")
+_TRAILER = re.compile(rb"(?:[\w-]+:[^\n]*\n)*\s*")
 _CHARSET = re.compile(r"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
-_MAX_INFLATED_BYTES = 256 * 1024 * 1024
+# A few kilobytes can inflate to gigabytes, so by default a body may only grow to this size.
+MAX_INFLATED_BYTES = 256 * 1024 * 1024
 
 _HIDDEN = re.compile(r"(?is)<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z))")
 _TITLE = re.compile(r"(?is)<title\b[^<>]*>([^<]*)(?:</title\s*>)?")
@@ -57,29 +60,46 @@ def parse_response(block: bytes) -> Response | None:
 
 
 def _unchunked(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the field, so a body that is not chunked stays as it is."""
-    parts, place = [], 0
-    while (size := _CHUNK.match(body, place)) and (length := int(size[1], 16)):
-        parts.append(body[size.end() : size.end() + length])
-        place = min(size.end() + length, len(body))
-    return b"".join(parts) if parts or size else body
+    """Some crawlers join the chunks but keep the field, so a body that doesn't begin like a chunk stays as it is."""
+    parts, place, first = [], 0, _CHUNK_SIZE.match(body)
+    while size := _CHUNK_SIZE.match(body, place):
+        end = size.end() + int(size[1], 16)
+        if end == size.end() and _TRAILER.fullmatch(body, end) and (parts or size[2]):
+            return b"".join(parts)
+        if end == size.end() or not (closed := _LINE_END.match(body, end)):
+            break
+        parts.append(body[size.end() : end])
+        place = closed.end()
+    if parts or (first and first[2] == b"\r\n"):
+        raise ValueError("chunked body is damaged")
+    return body
 
 
-def _entity(response: Response) -> bytes:
+def _inflated(body: bytes, max_bytes: int | None) -> bytes:
+    """All members of a gzip or zlib body. Only zeros and white space may follow the last."""
+    inflated = bytearray()
+    while body := body.lstrip(b"\0\r\n\t "):
+        inflater = zlib.decompressobj(wbits=47)
+        try:
+            inflated += inflater.decompress(body, 0 if max_bytes is None else max_bytes + 1 - len(inflated))
+        except zlib.error:
+            raise ValueError("compressed body is damaged") from None
+        if max_bytes is not None and len(inflated) > max_bytes:
+            raise ValueError("compressed body is too large to be a page")
+        if not inflater.eof:
+            raise ValueError("compressed body is cut short")
+        body = inflater.unused_data
+    return bytes(inflated)
+
+
+def _entity(response: Response, max_inflated_bytes: int | None) -> bytes:
     body = _unchunked(response.payload) if "chunked" in response.header("transfer-encoding") else response.payload
     coding = response.header("content-encoding")
     if coding in ("", "identity"):
         return body
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown content encoding {coding}")
-    inflater = zlib.decompressobj(wbits=47)
-    try:
-        body = inflater.decompress(body, _MAX_INFLATED_BYTES)
-    except zlib.error:
-        raise ValueError("compressed body is damaged") from None
-    if inflater.unconsumed_tail:
-        raise ValueError("compressed body is too large to be a page")
-    return body
+    return _inflated(body, max_inflated_bytes)
 
 
 def _decoded(body: bytes, content_type: str) -> str:
@@ -99,7 +119,7 @@ def _tidy(text: str) -> str:
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
-def read_page(response: Response) -> Page:
+def read_page(response: Response, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> Page:
     """The page of a successful response with HTML or plain text. Raises ValueError with the reason otherwise."""
     content_type = response.header("content-type")
     media_type = content_type.partition(";")[0].strip()
@@ -107,7 +127,7 @@ def read_page(response: Response) -> Page:
         raise ValueError(f"status {response.status}")
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         raise ValueError("not text")
-    source = _decoded(_entity(response), content_type)
+    source = _decoded(_entity(response, max_inflated_bytes), content_type)
     if media_type == "text/plain":
         return Page(source, None, [])
     visible = _HIDDEN.sub("", source)

@@ -80,6 +80,41 @@ def test_bodies_are_decoded_as_their_response_says(body, fields):
     assert read_page(parse_response(_http(body, *fields))).text == "é€"
 
 
+GZIP, CHUNKED = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+
+
+@pytest.mark.parametrize(
+    ("body", "field", "text"),
+    [
+        (gzip.compress(b"one ") + gzip.compress(b"two") + b"\0\r\n", GZIP, "one two"),
+        (b"A plain page\nwith a second line", CHUNKED, "A plain page\nwith a second line"),
+        (b"A\nsecond line, longer than ten", CHUNKED, "A\nsecond line, longer than ten"),
+        (b"0\nand more", CHUNKED, "0\nand more"),
+        (b"3;x=y\r\none\r\n0\r\nExpires: never\r\n\r\n", CHUNKED, "one"),
+    ],
+)
+def test_several_members_and_joined_chunks_give_the_whole_text(body, field, text):
+    assert read_page(parse_response(_http(body, "Content-Type: text/plain", field))).text == text
+
+
+@pytest.mark.parametrize(
+    ("body", "field"), [(gzip.compress(b"one two"), GZIP), (b"4\r\none \r\n3\r\ntwo\r\n0\r\n\r\n", CHUNKED)]
+)
+def test_a_body_cut_anywhere_gives_the_whole_text_or_a_reason(body, field):
+    for end in range(3, len(body) + 1):
+        try:
+            assert read_page(parse_response(_http(body[:end], "Content-Type: text/plain", field))).text == "one two"
+        except ValueError as reason:
+            assert end < len(body) and str(reason) in ("compressed body is cut short", "chunked body is damaged")
+
+
+def test_the_bound_on_inflating_can_be_lifted():
+    response = parse_response(_http(gzip.compress(b"x" * 600) * 2, "Content-Type: text/plain", GZIP))
+    assert read_page(response, 1200).text == read_page(response, None).text == "x" * 1200
+    with pytest.raises(ValueError, match="too large"):
+        read_page(response, 1199)
+
+
 def test_records_survive_a_round_trip_through_rolling_files(spark, out):
     rows = [("A: 1", b"WARC/1.1\r\n\r\n"), ("A: é", b""), ("A: 3", b"x" * 3_000_000), ("A: 1", b"WARC/1.1\r\n\r\n")]
     records = frame(
