@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from rowproof.functions.names import column
 from rowproof.llm.documents import text_of
-from rowproof.llm.hash_index import KEY_BITS, build_hash_index, write_by_owner
+from rowproof.llm.hash_index import KEY_BITS, MAX_DEPTH, build_hash_index, write_by_owner
 from rowproof.operators.joins import measured, salted_join
-from rowproof.sources.scratch import new_folder, stage
+from rowproof.sources.scratch import stage, temporary_folder
 
 
 @dataclass(frozen=True)
 class IndexLayout:
-    """The most keys in a bucket, and how many bits of a text's hash are used. Neither changes a result."""
+    """The most keys in a bucket, the bits of a text's hash that are used, and the directory's greatest depth.
+
+    None changes a result. The defaults hold over 250 billion distinct texts.
+    """
 
     bucket_capacity: int = 65_536
     key_bits: int = KEY_BITS
+    max_depth: int = MAX_DEPTH
 
     def key(self, text: Column) -> Column:
         return F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - self.key_bits), KEY_BITS - self.key_bits)
@@ -40,7 +44,8 @@ def mark_copies(
     """
     text = text_of(F.col("doc")[text_column])
     rows = docs.select(F.struct("*").alias("doc"), column(id_column).alias("id")).withColumn("key", layout.key(text))
-    index = build_hash_index(rows, new_folder(docs.sparkSession, "hash-index"), layout.bucket_capacity)
+    folder = temporary_folder(docs.sparkSession, "hash-index")
+    index = build_hash_index(rows, folder, layout.bucket_capacity, layout.max_depth)
     shared = measured(index.entries.where(F.col("rows") > 1).select("key"))
 
     unique = shared.joined_to(rows, ["key"], "left_anti").select(

@@ -20,8 +20,8 @@ from rowproof.operators.joins import Measured, measured
 from rowproof.sources.scratch import stage
 
 KEY_BITS = 63
-# The directory is planned from a histogram of at most 2^20 cells. Beyond that, buckets grow over their capacity.
-_MAX_DEPTH = 20
+# The directory is planned from a collected histogram with a cell for each slot, so its depth needs a bound.
+MAX_DEPTH = 22
 _BITS_PER_SCAN = 8
 
 
@@ -46,13 +46,14 @@ def split_buckets(histogram: list[int], capacity: int) -> list[tuple[int, int]]:
     return directory
 
 
-def _plan_directory(entries: DataFrame, capacity: int) -> list[tuple[int, int]]:
+def _plan_directory(entries: DataFrame, capacity: int, max_depth: int) -> list[tuple[int, int]]:
     depth = 0
-    while True:
-        depth = min(depth + _BITS_PER_SCAN, _MAX_DEPTH)
+    while depth < max_depth:
+        depth = min(depth + _BITS_PER_SCAN, max_depth)
         cells = dict(entries.groupBy(_slot(depth)).count().collect())
-        if depth == _MAX_DEPTH or max(cells.values(), default=0) <= capacity:
+        if max(cells.values(), default=0) <= capacity:
             return split_buckets([cells.get(cell, 0) for cell in range(2**depth)], capacity)
+    raise ValueError(f"A directory of depth {max_depth} cannot keep buckets to {capacity} keys; raise one of the two.")
 
 
 @dataclass(frozen=True)
@@ -80,13 +81,14 @@ def write_by_owner(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def build_hash_index(keys: DataFrame, folder: str, capacity: int) -> HashIndex:
+def build_hash_index(keys: DataFrame, folder: str, capacity: int, max_depth: int = MAX_DEPTH) -> HashIndex:
     """Index a column ``key`` of non-negative bigints, with at most ``capacity`` distinct keys in a bucket.
 
-    Equal keys are counted on the map side and take one entry, so copies never overfill a bucket.
+    Equal keys are counted on the map side and take one entry, so copies never overfill a bucket. Keys that need a
+    directory deeper than ``max_depth`` are refused.
     """
     counted = stage(keys.groupBy("key").agg(F.count("*").alias("rows")), "key-counts")
-    slots = _plan_directory(counted, capacity)
+    slots = _plan_directory(counted, capacity, max_depth)
     planned = F.posexplode(F.from_json(F.lit(json.dumps(slots)), "array<array<bigint>>"))
     table = keys.sparkSession.range(1, numPartitions=1).select(planned)
     table = table.selectExpr("bigint(pos) AS slot", "col[0] AS bucket", "col[1] AS local_depth")

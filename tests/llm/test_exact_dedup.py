@@ -57,3 +57,8 @@ def test_buckets_are_disjoint_key_ranges_within_their_capacity(spark, out):
     )
     assert all(0 < bucket[3] <= 100 for bucket in buckets) and sum(bucket[4] for bucket in buckets) == 3000
     assert all(earlier[2] < later[1] for earlier, later in zip(buckets, buckets[1:]))
+
+
+def test_a_directory_too_shallow_for_the_bucket_bound_is_refused(spark):
+    with pytest.raises(ValueError, match="depth 2"):
+        mark_copies(corpus(spark, ROWS), IndexLayout(bucket_capacity=3, max_depth=2))
