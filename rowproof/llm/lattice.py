@@ -76,13 +76,16 @@ class SubwordModel:
 
 
 class Lattices:
-    """The lattices of many words side by side. Node ``i`` lies before byte ``i`` of their joint spelling."""
+    """The lattices of many words side by side. Node ``i`` lies before byte ``i`` of their joint spelling.
+
+    A lattice falls apart at every node that no piece spans. The recursion runs on these *stretches* side by side, so a
+    very long word takes no more steps than its longest stretch.
+    """
 
     def __init__(self, model: SubwordModel, words: pa.Array):
         words = words.cast(pa.binary())
         marks = pc.if_else(pc.equal(pc.binary_length(words), 0), _END_OF_TEXT, b" ")
         data, offsets = buffers(pc.binary_join_element_wise(marks, words, _END_OF_WORD, b""))
-        self._starts, self._ends = offsets[:-1], offsets[1:] - 1
         # The extra weight is that of piece -1: no arc.
         self._weights = np.append(model.log_weights, -np.inf)
 
@@ -96,30 +99,38 @@ class Lattices:
             arcs.append(np.full(len(data), -1, np.int32))
             arcs[-1][places] = pieces[nodes]
         self._arcs = np.array(arcs, np.int32).reshape(len(arcs), len(data))
-        self._forward = self._recursion(backwards=False)
-
-    def _recursion(self, backwards: bool) -> np.ndarray:
-        """For each node, the log of the summed weight of all paths from its word's start, or to its end."""
+        longest = ((self._arcs >= 0) * np.arange(1, len(arcs) + 1, dtype=np.int16)[:, None]).max(axis=0, initial=0)
+        nodes = np.arange(len(data))
+        joints = np.flatnonzero(np.concatenate([[0], np.maximum.accumulate(nodes + longest)])[:-1] <= nodes)
+        has_bytes = longest[joints[:-1]] > 0
+        self._starts, self._ends = joints[:-1][has_bytes], joints[1:][has_bytes]
+        self._words, self._n_words = np.searchsorted(offsets, self._starts, side="right") - 1, len(words)
+        self._forward, self._totals = self._recursion(backwards=False)
+
+    def _recursion(self, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The log of the summed weight of all paths from a stretch's start to each node, or back, and right through."""
         lengths = self._ends - self._starts
         longest_first = np.argsort(-lengths, kind="stable")
         origins, way = (self._ends[longest_first], -1) if backwards else (self._starts[longest_first], 1)
-        reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
-        sums, rows = np.zeros(self._arcs.shape[1]), np.arange(len(self._arcs))[:, None]
-        for step in range(1, len(reaching)):
-            nodes, used = origins[: reaching[step]] + way * step, rows[:step]
+        reaching = np.append(np.cumsum(np.bincount(lengths)[::-1])[::-1], 0)
+        sums, totals, rows = np.zeros(self._arcs.shape[1]), np.zeros(len(lengths)), np.arange(len(self._arcs))[:, None]
+        for step in range(1, len(reaching) - 1):
+            nodes, used, going_on = origins[: reaching[step]] + way * step, rows[:step], reaching[step + 1]
             others = nodes - way * (used + 1)
             terms = sums[others] + self._weights[self._arcs[used, nodes if backwards else others]]
             largest = terms.max(axis=0)
-            sums[nodes] = largest + np.log(np.exp(terms - largest).sum(axis=0))
-        return sums
+            summed = largest + np.log(np.exp(terms - largest).sum(axis=0))
+            sums[nodes[:going_on]], totals[longest_first[going_on : len(nodes)]] = summed[:going_on], summed[going_on:]
+        return sums, totals
 
     def log10_likelihoods(self) -> np.ndarray:
-        return self._forward[self._ends] / np.log(10)
+        return np.bincount(self._words, self._totals, self._n_words) / np.log(10)
 
     def expected_counts(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations, if each word occurs so many times."""
-        scale = np.repeat(np.log(word_counts) - self._forward[self._ends], self._ends - self._starts + 1)
-        before, after = self._forward + scale, self._recursion(backwards=True)
+        spans = np.diff(self._starts, append=len(self._forward))
+        scale = np.repeat(np.log(word_counts)[self._words] - self._totals, spans)
+        before, (after, _) = self._forward + scale, self._recursion(backwards=True)
         counts = np.zeros(len(self._weights) - 1)
         for length, arcs in enumerate(self._arcs, 1):
             places = np.flatnonzero(arcs >= 0)

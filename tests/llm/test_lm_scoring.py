@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import time
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rowproof.llm import queries
 from rowproof.llm.lattice import Lattices, SubwordModel
 from rowproof.llm.lm_scoring import score_texts, train_language_model
+from rowproof.llm.tokenization import tokenizer_file
 from tests.llm.support import awkward_rows, blank_words, corpus, prose
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -54,6 +56,15 @@ def test_the_recursions_sum_over_every_segmentation():
     assert lattices.expected_counts(np.arange(1, 6)) == pytest.approx([uses[piece] for piece in VOCABULARY.pieces])
 
 
+def test_a_word_of_a_megabyte_costs_about_as_much_as_that_much_prose():
+    model, words, seconds = SubwordModel.load(tokenizer_file("piece_bpe_32k.model")), prose(0, 200_000), []
+    for spelled in (words, ["".join(words)]):
+        start = time.process_time()
+        assert np.isfinite(Lattices(model, pa.array(spelled)).log10_likelihoods()).all()
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 5 * seconds[0]
+
+
 @pytest.mark.parametrize("training", [40, 0], ids=["trained", "untrained"])
 def test_scores_are_those_of_whole_texts_whichever_words_are_common(spark, training):
     rows = awkward_rows() + [(i, " ".join(prose(i, 30))) for i in range(50)]
