@@ -4,9 +4,9 @@
 2. Nodes that agree in a band of registers share a bucket. Each is paired only with its bucket's hub, so a bucket
    gives as many pairs as it has members. The joint estimate discards pairs that are clearly too far apart, and
    the rest are verified on their full sets. That connects almost every group.
-3. A bucket whose members are still in several components may hide a link that no hub showed. Of its members,
-   those with too few shingles in any other component are provably done, which clears buckets that only share
-   boilerplate. The remainder is compared exactly, block against block. No link is lost to the size of a bucket.
+3. A bucket whose members are still in several components may hide a link that no hub showed. Exact prefix,
+   length and position filters clear the members that cannot have one, such as pages that only share a template.
+   The remainder is compared exactly, block against block. No link is lost to the size of a bucket.
 
 A pair at a similarity of 0.75 shares no bucket with a chance of 5 in a million, and one at 0.8 with 5 in 10^8.
 """
@@ -155,13 +155,27 @@ def _with_roots(rows: DataFrame, roots: Measured) -> DataFrame:
 
 
 def _undecided(members: DataFrame, sets: DataFrame, percent: int) -> Measured:
-    """Of the members of split buckets, those with enough shingles outside their own component to link there."""
+    """Of the members of split buckets, those that may still link with another component (Xiao et al., WWW 2008).
+
+    With shingles ordered by rarity, two sets share no more than either has from their first common one on. That
+    bounds the size of a partner for each shingle of a set, and leaves none for the shingles of a mere template.
+    """
     suspects = lookup(sets, members.select("node", "root").distinct(), ["node"], "inner")
     shingles = suspects.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    spans = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("foreign"))
-    foreign = lookup(shingles, spans.where("foreign").drop("foreign"), ["shingle"], "left_semi")
-    counted = foreign.groupBy("node", "root", "size").count()
-    return measured(counted.where(100 * F.col("count") >= percent * F.col("size")).drop("count"))
+    spans_components = (F.min("root") < F.max("root")).alias("foreign")
+    counted = shingles.groupBy("shingle").agg(spans_components, F.count("*").alias("holders"))
+    foreign = lookup(shingles, counted.where("foreign").drop("foreign"), ["shingle"], "inner")
+
+    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")).cast("bigint")
+    partner = F.expr(f"({100 + percent} * remaining) DIV {percent} - size").alias("largest_partner")
+    prefixes = foreign.withColumn("remaining", remaining).where(100 * F.col("remaining") >= percent * F.col("size"))
+    prefixes = stage(prefixes.select("node", "root", "size", "shingle", partner), "prefixes")
+    meetings = prefixes.groupBy("shingle").agg(
+        spans_components, F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_welcome")
+    )
+    met = lookup(prefixes, meetings.where("foreign AND smallest <= largest_welcome"), ["shingle"], "inner")
+    possible = met.where("smallest <= largest_partner AND size <= largest_welcome")
+    return measured(possible.select("node", "root", "size").distinct())
 
 
 def _tiles(crowd: DataFrame, block_shingles: int) -> DataFrame:

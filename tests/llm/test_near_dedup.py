@@ -60,6 +60,12 @@ def test_the_exact_comparison_finds_what_hubs_miss_in_small_blocks_and_without_b
     assert_same_rows(rows_of(found), brute_force(rows))
 
 
+def test_pages_that_only_share_a_template_are_never_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_hidden_links", None)
+    rows = [(i, " ".join(prose(i, 20) + prose(-1, 84)[::-1])) for i in range(1000)]
+    assert find_near_copies(corpus(spark, rows)).where("kept").count() == len(rows)
+
+
 def test_the_sample_corpus_gives_the_components_of_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     assert_same_rows(rows_of(queries.near_copy_groups(spark, sample_dir)), brute_force(rows))
