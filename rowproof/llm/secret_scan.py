@@ -22,11 +22,12 @@ _MARK = "\x00"
 _CONTEXT_CHARACTERS = 48
 
 # Words before a value that announce a credential, and words that announce something harmless.
-_SECRET_NAMES = "api.?key|auth|bearer|credential|passw|private|pwd|secret|token|access.?key"
+_SECRET_NAMES = "api.?key|auth(?!or(?!i[sz]))|bearer|credential|passw|private|pwd|secret|token|access.?key"
 _HARMLESS_NAMES = r"build|checksum|commit|digest|etag|hash|integrity|md5|order|request|revision|sha|uuid|version|\bid\b"
 _PLACEHOLDERS = "changeme|dummy|example|placeholder|redacted|sample|todo|your|xxxx|\\*\\*\\*|\\$\\{|<"
 # How some issuers' public documentation says that their credentials start.
 _ISSUER_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|[sr]k[-_]|xox[abp]-"
+_PASSWORD_IN_URL = r"://[^\s/:@]*:[^\s@]+@\S*\z"
 _TEST_PATHS = r"(^|[^a-z])(docs?|examples?|fixtures?|mocks?|readme|samples?|specs?|tests?)([^a-z]|$)"
 _CONFIG_PATHS = r"config|credentials|deploy|settings|\.(env|ini|properties|toml|ya?ml)$"
 _LOCK_PATHS = r"lock(\.json)?$|\.sum$|checksums?"
@@ -95,6 +96,7 @@ def _features(dictionary: tuple[str, ...]) -> list[Column]:
         has(name, _SECRET_NAMES),
         has(name, _HARMLESS_NAMES),
         has(before, _SECRET_NAMES),
+        has(F.concat(before, value), _PASSWORD_IN_URL),
         before.rlike(r"""[:=] *["']?\z"""),
         has(after, _PLACEHOLDERS),
     ]
@@ -114,6 +116,15 @@ class SecretModel:
         judged = candidates.withColumn("probability", self.forest.probability(_vector(self.dictionary)))
         return judged.withColumn("is_secret", F.col("probability") >= threshold)
 
+    def evaluate(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """One row with the ``precision`` and ``recall`` on judged findings, which should be of forms not trained on."""
+        labelled = findings.withColumnRenamed("is_secret", "label").where(F.col("label").isNotNull())
+        return self.judge(labelled, threshold).selectExpr(
+            "count(*) AS findings",
+            "try_divide(count_if(is_secret AND label), count_if(is_secret)) AS precision",
+            "try_divide(count_if(is_secret AND label), count_if(label)) AS recall",
+        )
+
 
 def train_secret_model(
     findings: DataFrame, dictionary_words: int = 300, n_trees: int = 24, depth: int = 7
