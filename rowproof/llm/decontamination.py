@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rowproof.llm.documents import text_of, without_ids
 from rowproof.llm.positional_index import PositionalIndex, build_index, find_phrases, words_of
-from rowproof.operators.joins import lookup, measured
-from rowproof.sources.scratch import new_folder, stage
+from rowproof.operators.joins import Measured, measured
+from rowproof.sources.scratch import stage, temporary_folder
 
 
 def benchmark_windows(
@@ -38,20 +38,29 @@ def _merged_spans(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _hits(occurrences: DataFrame, sources: Measured) -> DataFrame:
+    items = sources.joined_to(occurrences.select("row", "phrase").distinct(), ["phrase"], "inner").groupBy("row")
+    hits = _merged_spans(occurrences).join(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "row")
+    return hits.select("row", F.struct("n_hit", "spans", "item_ids"))
+
+
 def search_windows(index: PositionalIndex, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """``find_contamination`` in an index that exists already and holds the windows' words."""
+    """``find_contamination`` in an index that exists already. One index serves any number of benchmarks."""
     phrases = measured(windows.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
     occurrences = stage(find_phrases(index, phrases.table, slack), "occurrences")
-    sources = phrases.joined_to(windows, ["words"], "inner").select("phrase", "item_id")
-    items = lookup(occurrences.select("row", "phrase").distinct(), sources, ["phrase"], "inner").groupBy("row")
-    hits = _merged_spans(occurrences).join(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "row")
-    return index.documents.join(hits, "row", "left").select(
+    sources = measured(phrases.joined_to(windows, ["words"], "inner").select("phrase", "item_id"))
+    found = index.documents.join(_hits(occurrences, sources).toDF("row", "near"), "row", "left")
+    if slack:
+        found = found.join(_hits(occurrences.where("extra_words = 0"), sources).toDF("row", "exact"), "row", "left")
+    exact = F.col("exact" if slack else "near")
+    return found.select(
         "doc_id",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
-        F.coalesce("spans", F.array()).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce(exact["n_hit"], F.lit(0)).alias("n_hit"),
+        *[F.coalesce(exact[name], F.array()).alias(name) for name in ("spans", "item_ids")],
+        F.coalesce("near.n_hit", F.lit(0)).alias("n_near_hit"),
+        *[F.coalesce(f"near.{name}", F.array()).alias(f"near_{name}") for name in ("spans", "item_ids")],
+        F.col("near").isNotNull().alias("contaminated"),
     )
 
 
@@ -60,13 +69,13 @@ def find_contamination(
 ) -> DataFrame:
     """For each row, which of its words lie inside an occurrence of one of the ``benchmark_windows``.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit``, the ``spans`` of hit words (``end`` excluded), the sorted
-    ``item_ids`` and ``contaminated``. A ``slack`` also finds windows with that many words put in or moved. A null
-    text has no words, rows with one id are judged separately, and an empty benchmark contaminates nothing.
+    Returns ``doc_id``, ``n_words``, and for exact occurrences ``n_hit``, the ``spans`` of hit words (``end`` excluded)
+    and the sorted ``item_ids``. ``n_near_hit``, ``near_spans`` and ``near_item_ids`` also count occurrences with up to
+    ``slack`` words put in, and any of these makes a row ``contaminated``. A null text has no words, rows with one id
+    are judged separately, and an empty benchmark contaminates nothing.
     """
-    windows = measured(windows).table
-    folder, words = new_folder(docs.sparkSession, "positional-index"), windows.select(F.explode("words").alias("word"))
-    return search_windows(build_index(docs, folder, words, id_column, text_column), windows, slack)
+    index = build_index(docs, temporary_folder(docs.sparkSession, "positional-index"), id_column, text_column)
+    return search_windows(index, measured(windows).table, slack)
 
 
 def drop_contaminated(

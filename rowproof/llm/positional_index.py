@@ -1,8 +1,8 @@
 """A positional inverted index over a corpus, and phrase and proximity search in it, in Spark SQL alone.
 
-Words are runs of ASCII letters and digits and of any other script, with A to Z lower-cased. The index is split
-by document, and each part is sorted by term: it is built without a shuffle, and a very common word is spread
-over all parts.
+Words are runs of ASCII letters and digits and of any other script, with A to Z lower-cased, and a word's *term* is
+its 64-bit hash. The index has every word. It is split by document, and each part is sorted by term: it is built
+without a shuffle or a vocabulary, and a very common word is spread over all parts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowproof.llm.documents import text_of, texts_of
 from rowproof.operators.joins import lookup, measured
+from rowproof.sources.scratch import stage
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every document ends with a posting of this term. Its position is the number of words, and it carries the id.
@@ -38,99 +39,94 @@ def words_of(text: str | Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``terms`` has each ``word`` that occurs, with its ``term`` and ``frequency``. ``postings`` has each
-    occurrence: ``term``, the ``row`` that numbers its document, and its ``position`` there, from 0."""
+    """``postings`` has each occurrence: its ``term``, the ``row`` that numbers its document, and its ``position``."""
 
-    terms: DataFrame
     postings: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> PositionalIndex:
-        return cls(spark.read.parquet(f"{folder}/terms"), spark.read.parquet(f"{folder}/postings"))
+        return cls(spark.read.parquet(f"{folder}/postings"))
 
     @property
     def documents(self) -> DataFrame:
-        """Each document's ``row``, ``doc_id`` and ``n_words``."""
+        """Each document's ``row``, ``doc_id`` and ``n_words``. The sort by term lets the scan skip other pages."""
         ends = self.postings.where(F.col("term") == _END_TERM)
         return ends.select("row", "doc_id", F.col("position").cast("bigint").alias("n_words"))
 
 
-def build_index(
-    docs: DataFrame, folder: str, words: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text"
-) -> PositionalIndex:
-    """Index every whole text into a new folder. Each row is a document of its own, whatever its id.
-
-    Where the words that will be searched are known, as a table with a column ``word``, only their postings are stored.
-    """
-    spark, texts = docs.sparkSession, texts_of(docs, id_column, text_column)
-    words = texts.select(F.explode(words_of("text")).alias("word")) if words is None else words
-    numbered = words.select("word").where(F.col("word") != _END_WORD).distinct()
-    numbered = numbered.withColumn("term", F.monotonically_increasing_id())
-    vocabulary = measured(numbered.union(spark.range(1).select(F.lit(_END_WORD), F.lit(_END_TERM).cast("bigint"))))
-
-    tokens = texts.withColumn("row", F.monotonically_increasing_id()).select(
+def build_index(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text") -> PositionalIndex:
+    """Index every word of every text into a new folder. Each row is a document of its own, whatever its id."""
+    tokens = texts_of(docs, id_column, text_column).withColumn("row", F.monotonically_increasing_id()).select(
         "doc_id", "row", F.posexplode(F.concat(_raw_words(F.col("text")), F.array(F.lit(_END_WORD))))
     )
-    tokens = tokens.withColumn("word", F.coalesce(_folded(F.col("col")), F.lit(_END_WORD))).drop("col")
-    postings = vocabulary.joined_to(tokens, ["word"], "inner").select(
-        "term",
+    is_end = F.col("col") == _END_WORD
+    postings = tokens.select(
+        F.when(is_end, _END_TERM).otherwise(F.xxhash64(_folded(F.col("col")))).alias("term"),
         "row",
         F.col("pos").alias("position"),
-        F.when(F.col("term") == _END_TERM, F.col("doc_id")).alias("doc_id"),
+        F.when(is_end, F.col("doc_id")).alias("doc_id"),
     )
     postings.sortWithinPartitions("term").write.parquet(f"{folder}/postings")
+    return PositionalIndex.open(docs.sparkSession, folder)
 
-    stored = spark.read.parquet(f"{folder}/postings").where(F.col("term") != _END_TERM)
-    frequencies = stored.groupBy("term").agg(F.count("*").alias("frequency"))
-    vocabulary.joined_to(frequencies, ["term"], "inner").write.parquet(f"{folder}/terms")
-    return PositionalIndex.open(spark, folder)
 
-
-def _plans(phrases: DataFrame, terms: DataFrame) -> DataFrame:
+def _plans(phrases: DataFrame, postings: DataFrame) -> DataFrame:
     """Each phrase's ``slots``, rarest term first. A phrase with a word that never occurs has no plan."""
     words = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-    slot = F.struct("frequency", "offset", "term")
-    found = lookup(words, terms, ["word"], "inner").groupBy("phrase", "length")
-    planned = found.agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    return planned.where(F.size("slots") == F.col("length")).drop("length")
+    terms = words.withColumn("term", F.xxhash64("word"))
+    occurring = lookup(postings.select("term"), terms.select("term").distinct(), ["term"], "left_semi")
+    frequencies = occurring.groupBy("term").agg(F.count("*").alias("frequency"))
+    found = lookup(terms, frequencies, ["term"], "inner").groupBy("phrase", "length")
+    planned = found.agg(F.sort_array(F.collect_list(F.struct("frequency", "offset", "term"))).alias("slots"))
+    return planned.where(F.size("slots") == F.col("length"))
+
+
+def _in_order(fills: Column, first: Column) -> Column:
+    """From the first word's position, take each next word at its earliest later one. Gives the last that is filled."""
+
+    def advanced(reached: Column, fill: Column) -> Column:
+        follows = (fill["offset"] == reached["offset"] + 1) & (fill["position"] > reached["position"])
+        return F.when(follows, fill).otherwise(reached)
+
+    return F.aggregate(fills, first, advanced)
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slack: int = 0) -> DataFrame:
     """Every occurrence of each ``phrase``, given as an id and an array of ``words``.
 
-    Returns ``phrase``, ``row`` and the positions ``first`` and ``last``. With a ``slack``, each word may lie that
-    many positions from its place, counted from the phrase's rarest word.
+    An occurrence has the words in order, each at a position of its own, with at most ``slack`` others in between.
+    Returns ``phrase``, ``row``, and for each ``first`` position the earliest ``last`` and its ``extra_words``.
 
     The postings of a phrase's rarest term, less that term's offset, are the places where it can start. They are
-    intersected with those of the second rarest. Only for the few that remain are the lists of common terms read,
+    intersected with those of the second rarest. Only for the few that remain are the lists of common terms taken,
     and only in their documents. The intersections join on document and position, which no term can skew.
     """
-    plans = measured(_plans(phrases, index.terms))
     postings = index.postings.select("term", "row", "position")
+    plans = measured(_plans(phrases, postings))
 
     def probes(starts: DataFrame) -> DataFrame:
         """The positions at which each ``slot`` of a possible start may be filled."""
         place = F.col("start") + F.col("slot.offset")
         near = F.explode(F.sequence(place - slack, place + slack)) if slack else place
-        return starts.select("phrase", "row", "start", "slot.offset", "slot.term", near.alias("position"))
+        return starts.select("phrase", "length", "row", "start", "slot.offset", "slot.term", near.alias("position"))
 
     second = F.coalesce(F.get("slots", 1), F.get("slots", 0))
-    leading = plans.table.select("phrase", F.get("slots", 0).alias("rarest"), second.alias("slot"))
-    anchored = lookup(postings, leading.withColumn("term", F.col("rarest.term")), ["term"], "inner")
+    leading = plans.table.select("phrase", "length", F.get("slots", 0).alias("rarest"), second.alias("slot"))
+    rare_terms = leading.select(F.explode(F.array("rarest.term", "slot.term")).alias("term")).distinct()
+    rare_lists = stage(lookup(postings, rare_terms, ["term"], "left_semi"), "rare-postings")
+    anchored = lookup(rare_lists, leading.withColumn("term", F.col("rarest.term")), ["term"], "inner")
     starts = anchored.withColumn("start", F.col("position") - F.col("rarest.offset"))
-    second_lists = lookup(postings, leading.select("slot.term").distinct(), ["term"], "left_semi")
-    agreeing = probes(starts).join(second_lists, ["row", "position", "term"], "left_semi")
-    starts = measured(agreeing.select("phrase", "row", "start").distinct()).table
-
-    slots = plans.joined_to(starts, ["phrase"], "inner")
-    slots = slots.select("phrase", "row", "start", F.explode("slots").alias("slot"))
-    wanted = plans.joined_to(starts, ["phrase"], "inner").select("row", F.explode("slots.term").alias("term"))
-    lists = lookup(postings, wanted.distinct(), ["row", "term"], "left_semi")
-    filled = probes(slots).join(lists, ["row", "position", "term"]).groupBy("phrase", "row", "start")
-    spans = filled.agg(
-        F.size(F.collect_set("offset")).alias("filled"),
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
-    )
-    complete = plans.joined_to(spans, ["phrase"], "inner").where(F.col("filled") == F.size("slots"))
-    return complete.select("phrase", "row", "first", "last")
+    agreeing = probes(starts).join(rare_lists.hint("merge"), ["row", "position", "term"], "left_semi")
+    starts = plans.joined_to(measured(agreeing.select("phrase", "row", "start").distinct()).table, ["phrase"], "inner")
+
+    wanted = starts.select("row", F.explode("slots.term").alias("term")).distinct()
+    lists = lookup(postings, wanted, ["row", "term"], "left_semi").hint("merge")
+    filled = probes(starts.withColumn("slot", F.explode("slots"))).join(lists, ["row", "position", "term"])
+    fills = F.sort_array(F.collect_list(F.struct("offset", "position"))).alias("fills")
+    near_start = filled.groupBy("phrase", "length", "row", "start").agg(fills)
+    begun = near_start.withColumn("begin", F.explode(F.filter("fills", lambda fill: fill["offset"] == 0)))
+    complete = begun.withColumn("end", _in_order(F.col("fills"), F.col("begin"))).where("end.offset = length - 1")
+    spans = complete.groupBy("phrase", "length", "row", F.col("begin.position").alias("first"))
+    shortest = spans.agg(F.min("end.position").alias("last"))
+    found = shortest.selectExpr("phrase", "row", "first", "last", "last - first + 1 - length AS extra_words")
+    return found.where(F.col("extra_words") <= slack)

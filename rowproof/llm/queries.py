@@ -16,6 +16,7 @@ from rowproof.llm.near_dedup import find_near_copies
 from rowproof.llm.packing import cut_into_pieces, pack_pieces
 from rowproof.llm.quality import QualityModel, train_quality_model
 from rowproof.llm.quality_rules import judge_quality
+from rowproof.llm.secret_scan import scan_for_secrets, train_secret_model
 from rowproof.llm.token_files import read_token_files, write_token_files
 from rowproof.llm.tokenization import Tokenization, tokenizer_file
 from rowproof.llm.url_filter import RULE_SCHEMA, judge_urls
@@ -24,6 +25,8 @@ from rowproof.sources.tables import read_table, small_table
 
 GOOD_SCORE = 0.7
 SEQUENCE_TOKENS = 2048
+# A window with up to this many words put in is a near hit.
+NEAR_WORDS = 2
 URL_RULES = (
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -70,15 +73,17 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat ten-word windows of the benchmark, and of which items."""
+    """How many words of each document repeat ten-word windows of the benchmark, exactly or nearly, and of what."""
     windows = benchmark_windows(read_table(spark, data_dir, "benchmark"))
-    return find_contamination(read_table(spark, data_dir, "documents"), windows).select(
+    return find_contamination(read_table(spark, data_dir, "documents"), windows, NEAR_WORDS).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-        "contaminated",
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near_hit",
+        F.size("near_item_ids").cast("bigint").alias("n_near_items"),
     )
 
 
@@ -106,6 +111,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_digests(read_table(spark, data_dir, "documents"))
 
 
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every candidate in the documents, with its place, its first characters and the verdict learned from findings."""
+    return scan_for_secrets(docs, train_secret_model(findings), path_column="source").select(
+        "doc_id",
+        "start",
+        F.length("value").alias("length"),
+        F.concat(F.left("value", F.lit(3)), F.lit("...")).alias("preview"),
+        "probability",
+        "is_secret",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are too short, repetitive, or outside their language's band under a model of the whole corpus."""
     docs = read_table(spark, data_dir, "documents")

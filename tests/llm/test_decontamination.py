@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from rowproof.llm import queries
-from rowproof.llm.decontamination import benchmark_windows, drop_contaminated, find_contamination
+from rowproof.llm.decontamination import benchmark_windows, drop_contaminated, find_contamination, search_windows
 from rowproof.llm.positional_index import PositionalIndex, build_index, find_phrases
 from rowproof.operators import joins
 from tests.llm.support import awkward_rows, corpus, index_words, prose
@@ -84,6 +86,33 @@ def test_a_stored_index_of_all_words_answers_phrase_and_proximity_searches(spark
         assert rows_of(found, "doc_id", "phrase", "first", "last") == expected
 
 
+def test_proximity_matches_with_repeated_words_equal_trying_all_positions(spark, out):
+    chance, slack = random.Random(0), 2
+    texts = [chance.choices("aabbcd", k=chance.randrange(14)) for _ in range(40)] + [["it", "is", "very", "good"]]
+    phrases = [chance.choices("aabbcd", k=chance.randint(1, 4)) for _ in range(15)] + [["very", "very"]]
+    expected = {}
+    for doc_id, words in enumerate(texts):
+        for number, phrase in enumerate(phrases):
+            for places in combinations(range(len(words)), len(phrase)):
+                if [words[place] for place in places] == phrase and places[-1] - places[0] < len(phrase) + slack:
+                    expected.setdefault((doc_id, number, places[0]), places[-1])
+    index = build_index(corpus(spark, list(enumerate(map(" ".join, texts)))), out)
+    found = find_phrases(index, frame(spark, "phrase int, words array<string>", *enumerate(phrases)), slack)
+    found = rows_of(found.join(index.documents, "row"), "doc_id", "phrase", "first", "last")
+    assert_same_rows(found, [(*key, last) for key, last in expected.items()])
+
+
+def test_one_index_gives_exact_and_near_hits_for_a_later_benchmark(spark, out):
+    build_index(corpus(spark, [(1, "a b c"), (2, "x a y b c"), (3, "a y y b c"), (4, "b a c")]), out)
+    found = search_windows(PositionalIndex.open(spark, out), _windows(spark, [(7, "A, b, c.")]), slack=1)
+    assert rows_of(found, "doc_id", "n_hit", "item_ids", "n_near_hit", "near_item_ids", "contaminated") == [
+        (1, 3, ["7"], 3, ["7"], True),
+        (2, 0, [], 4, ["7"], True),
+        (3, 0, [], 0, [], False),
+        (4, 0, [], 0, [], False),
+    ]
+
+
 def test_the_sample_corpus_gives_the_hits_of_a_sliding_window(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     items = [(row["item_id"], row["text"]) for row in table_rows(sample_dir, "benchmark")]
@@ -91,4 +120,6 @@ def test_the_sample_corpus_gives_the_hits_of_a_sliding_window(spark, sample_dir)
         (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit)
         for doc_id, n_words, n_hit, ids, hit in brute_force(rows, items)
     ]
-    assert_same_rows(rows_of(queries.benchmark_overlap(spark, sample_dir)), expected)
+    found = queries.benchmark_overlap(spark, sample_dir).collect()
+    assert_same_rows([row[:6] for row in found], expected)
+    assert all(row["n_near_hit"] >= row["n_hit"] and row["n_near_items"] >= row["n_items"] for row in found)
