@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from rowproof.llm.queries import quality_model
 from rowproof.sources.scratch import stage
 from tests.llm.support import awkward_rows, corpus, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 CLEAN, LEAK = [" ".join(prose(i, 80)) for i in range(120)], " ".join(prose(999, 12))
 
@@ -31,7 +32,10 @@ def test_only_clean_and_distinct_documents_are_packed(spark, tables):
 def test_each_stage_takes_awkward_and_empty_input(spark, tables, rows):
     docs = stage(corpus(spark, rows), "docs")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for _, apply in filters:
+    scores = dict(docs.select("text", quality_model(spark, tables).score("text")).collect())
+    expected = {"quality_classifier": [row for row in rows if scores[row[1]] >= 0.7], "exact_dedup": list(set(rows))}
+    for name, apply in filters:
         kept = apply(spark, docs, tables)
         assert kept.dtypes == docs.dtypes and set(rows_of(kept)) <= set(rows_of(docs))
+        assert_same_rows(rows_of(kept, "doc_id", "text"), expected.get(name, rows))
     assert pack(spark, docs, tables).where("piece = 0").count() == len(rows)

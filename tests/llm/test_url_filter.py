@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import re
+
 from rowproof.llm import queries, queries_sql
 from rowproof.llm.url_filter import RULE_SCHEMA, judge_urls
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
@@ -59,6 +62,37 @@ def test_a_block_reaches_every_alias_without_an_allow_rule_of_its_own(spark):
     ]
 
 
+def by_union_find(pages: list[tuple], redirects: list[tuple]) -> list[tuple]:
+    """Each page's id, verdict and blocking alias under the sample rules, for well-formed URLs."""
+    parents, rulings = {}, {}
+
+    def address(url: str) -> str:
+        host, path, query = re.search(r"://([^/?#]*)([^?#]*)([^#]*)", url).groups()
+        fitting = [r for r in queries.URL_RULES if f".{host.lower()}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        name = host.lower() + (path or "/") + query
+        rulings[name] = max(fitting, key=lambda rule: len(rule[0] + rule[1]))[2] if fitting else None
+        return name
+
+    def root(name: str) -> str:
+        while parents.setdefault(name, name) != name:
+            name = parents[name]
+        return name
+
+    for source, target in redirects:
+        parents[root(address(source))] = root(address(target))
+    blockers = {root(name): name for name in sorted(parents, reverse=True) if rulings[name] == "block"}
+    judged = [(page_id, rulings[address(url)], blockers.get(root(address(url)))) for page_id, url in pages]
+    return [(i, own, None) if own else (i, "block" if alias else "allow", alias) for i, own, alias in judged]
+
+
+def test_a_random_graph_gives_the_verdicts_of_a_union_find(spark):
+    chance, sites = random.Random(0), ["a.com/"] * 20 + ["spam.net/", "example.net/en/"]
+    urls = [f"http://{chance.choice(sites)}{number}" for number in range(400)]
+    pages, redirects = list(enumerate(urls[:300])), [tuple(chance.choices(urls, k=2)) for _ in range(200)]
+    found = rows_of(_judge(spark, [(*page, None) for page in pages], redirects), "page_id", "verdict", "blocked_by")
+    assert_same_rows(found, by_union_find(pages, redirects))
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert _judge(spark, [], rules=[]).count() == 0
 
