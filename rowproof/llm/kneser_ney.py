@@ -33,6 +33,7 @@ from rowproof.llm.byte_ngrams import (
     packed_ngrams,
 )
 from rowproof.llm.documents import text_of
+from rowproof.llm.frequencies import commonest
 from rowproof.operators.joins import MAX_BROADCAST_BYTES, lookup, salted_join
 from rowproof.operators.reshape import union_all
 from rowproof.sources.outputs import OutputFolder
@@ -46,7 +47,6 @@ RESIDENT_NGRAMS = MAX_BROADCAST_BYTES // _ENTRY_BYTES
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _NGRAMS_PER_SHARD = 2**16
 _PENDING_COUNTS = 2**21
-_LEVELS_PER_DOUBLING = 16
 _SCORE = "struct<n_bytes: bigint, log_probability: double, gains: array<bigint>, backoffs: array<bigint>>"
 
 
@@ -123,24 +123,15 @@ def _entries(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _shards(entries: DataFrame, resident_ngrams: int) -> tuple[DataFrame, int, int]:
-    """The entries as sorted arrays over ranges of keys, and how many are resident and how many are not.
-
-    A histogram with a thousand levels at most shows how often an n-gram must have been seen to be resident.
-    """
-    leveled = entries.withColumn("level", F.floor(F.log2("seen") * _LEVELS_PER_DOUBLING))
-    least_level, resident, total = math.inf, 0, 0
-    for level, count in sorted(leveled.groupBy("level").count().collect(), reverse=True):
-        total += count
-        if total <= resident_ngrams:
-            least_level, resident = level, total
-    is_resident = F.col("level") >= least_level
-    resident_bits, other_bits = (max(1, (n // _NGRAMS_PER_SHARD).bit_length()) for n in (resident, total - resident))
+    """The entries as sorted arrays over ranges of keys, and how many are resident and how many are not."""
+    is_resident, resident, joined = commonest(entries, "seen", resident_ngrams)
+    resident_bits, other_bits = (max(1, (n // _NGRAMS_PER_SHARD).bit_length()) for n in (resident, joined))
     shard = F.when(is_resident, F.shiftright("key", 64 - resident_bits)).otherwise(F.shiftright("key", 64 - other_bits))
-    arrays = leveled.groupBy(is_resident.alias("resident"), shard.alias("shard")).agg(
+    arrays = entries.groupBy(is_resident.alias("resident"), shard.alias("shard")).agg(
         F.sort_array(F.collect_list(F.struct("key", "gain", "backoff"))).alias("entries")
     )
     stored = arrays.select("resident", "shard", "entries.key", "entries.gain", "entries.backoff")
-    return stored, resident, total - resident
+    return stored, resident, joined
 
 
 class _SortedArrays(NamedTuple):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rowproof.llm.batches import chunks, offsets_of, split_words
 from rowproof.llm.documents import text_of, texts_of
+from rowproof.llm.frequencies import commonest
 from rowproof.llm.lattice import Lattices, SubwordModel
 from rowproof.operators.joins import salted_join
 from rowproof.sources.scratch import stage
@@ -99,12 +100,12 @@ def score_texts(
     ``score`` is the log10 probability of the whole text under the subword model. ``base_score`` is that under
     the word counts with additive ``smoothing``, unseen words sharing one slot. An empty or null text is its end alone.
 
-    The counts of the ``common_words`` commonest short words travel with the tasks. All other words are joined to
+    The counts of up to ``common_words`` common short words travel with the tasks. All other words are joined to
     the stored counts, so that bound changes how much is shuffled, never a result.
     """
     subwords, unseen = model.subwords, math.log10(smoothing)
     short = model.word_counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    common = short.where(commonest(short, "count", common_words).condition).toArrow()
     known_words = common["word"].combine_chunks()
     # Both arrays end with a value for the words that are not among them.
     gains = np.append(np.log10(common["count"].to_numpy() + smoothing) - unseen, 0.0)
