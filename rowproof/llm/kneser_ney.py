@@ -153,26 +153,32 @@ def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.dictionary.to_numpy(), coded.indices.to_numpy()
 
 
+def _shorter_forms(language: int, grams: np.ndarray, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the falling lengths, the keys of the grams' distinct endings, and which of them each gram has."""
+    form_of = np.arange(len(grams))
+    for length in lengths:
+        grams, shortened = _encoded(grams & low_bytes(length))
+        form_of = shortened[form_of]
+        yield ngram_keys(language, grams, length), form_of
+
+
 def _score(arrays: _SortedArrays, language: int, texts: pa.Array, order: int, list_missing: bool) -> pa.StructArray:
     """The resident part of each text's log-probability, and if wanted the keys whose terms are still missing."""
     grams, sizes = packed_ngrams(texts, order)
     distinct, codes = _encoded(grams)
     bounds, logs, missing = offsets_of(sizes), np.full(len(distinct), -math.log(ALPHABET_SIZE)), []
+    # The endings and contexts of a resident n-gram were seen at least as often, and so are resident too.
+    rare = np.flatnonzero((arrays.find(ngram_keys(language, distinct, order)) < 0)[codes] if list_missing else [])
     for terms, dropped in ((arrays.gain, 0), (arrays.backoff, 1)):
-        forms, form_of = distinct >> 8 * dropped, np.arange(len(distinct))
-        positions, absent = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for length in range(order - dropped, -dropped, -1):
-            forms, shortened = _encoded(forms & low_bytes(length))
-            form_of, keys = shortened[form_of], ngram_keys(language, forms, length)
-            places = arrays.find(keys)[form_of]
-            logs += terms[places]
-            if list_missing:
-                positions.append(np.flatnonzero((places < 0)[codes]))
-                absent.append(keys[form_of[codes[positions[-1]]]])
-        positions, absent = np.concatenate(positions), np.concatenate(absent)
-        in_order = np.argsort(positions, kind="stable")
-        offsets = np.searchsorted(positions[in_order], bounds).astype(np.int32)
-        missing.append(pa.ListArray.from_arrays(offsets, absent[in_order]))
+        wanted, is_absent = [], []
+        for keys, form_of in _shorter_forms(language, distinct >> 8 * dropped, range(order - dropped, -dropped, -1)):
+            places, rare_forms = arrays.find(keys), form_of[codes[rare]]
+            logs += terms[places][form_of]
+            wanted.append(keys[rare_forms])
+            is_absent.append(places[rare_forms] < 0)
+        absent = np.stack(is_absent, axis=1)
+        offsets = offsets_of(absent.sum(axis=1))[np.searchsorted(rare, bounds)]
+        missing.append(pa.ListArray.from_arrays(offsets.astype(np.int32), np.stack(wanted, axis=1)[absent]))
     fields = [sizes - 1, np.add.reduceat(logs[codes], bounds[:-1]), *missing]
     return pa.StructArray.from_arrays(fields, ["n_bytes", "log_probability", "gains", "backoffs"])
 

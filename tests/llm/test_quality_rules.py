@@ -125,7 +125,8 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
     def noise() -> str:
         return " ".join(chance.randbytes(4).hex() for _ in range(100))
 
-    odd = {70: noise(), 71: " ".join(chance.choices(["th", "er", "on", "an", "in"], k=120)), 72: "the same five words again " * 9}
+    keywords = " ".join(chance.choices(["th", "er", "on", "an", "in"], k=120))
+    odd = {70: noise(), 71: keywords, 72: "the same five words again " * 9}
     rows = [*ROWS, *odd.items(), *((i, noise()) for i in range(100, 140)), (200, noise())]
     language = F.expr("CASE WHEN doc_id BETWEEN 100 AND 139 THEN 'hex' WHEN doc_id = 200 THEN 'rare' END")
     docs = corpus(spark, rows).withColumn("lang", language)
