@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -49,3 +51,16 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, sample_dir)
     scored = queries.quality_scores(spark, sample_dir).collect()
     right = [row["predicted"] == labels[row["doc_id"]] for row in scored if row["held_out"] and row["doc_id"] in labels]
     assert len(scored) == len(table_rows(sample_dir, "documents")) and np.mean(right) >= 0.95
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def is_held_out(doc_id: int) -> bool:
+        return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+    results = []
+    for spoiled in (False, True):
+        folder, marks = tmp_path / str(spoiled), [(i, (i + 1 + spoiled * is_held_out(i)) % 2, None) for i in range(60)]
+        corpus(spark, [(i, _text(i)) for i in range(60)]).write.parquet(f"{folder}/documents.parquet")
+        frame(spark, LABELS, *marks).write.parquet(f"{folder}/labels.parquet")
+        results.append(sorted(queries.quality_scores(spark, str(folder)).collect()))
+    assert results[0] == results[1] and [row["held_out"] for row in results[0]] == list(map(is_held_out, range(60)))
