@@ -44,7 +44,8 @@ def raw_fields(line: Column) -> Column:
 def field_value(raw: Column) -> Column:
     """The text of a raw field. An empty field, quoted or not, is null."""
     enclosed = raw.startswith('"') & raw.endswith('"') & (raw != '"')
-    inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), r'\\(["\\])', "$1")
+    inner = raw.substr(F.lit(2), F.length(raw) - 2)
+    inner = F.when(raw.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(inner)
     return F.when(raw.isin("", '""'), None).when(enclosed, inner).otherwise(raw)
 
 

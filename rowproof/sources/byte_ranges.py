@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from itertools import batched
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
@@ -93,13 +93,19 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return union_all(levels).where(F.col("file_size").isNotNull())
 
 
-def tasks_for(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> int:
-    """How many tasks should share the reading of these files; 0 if there are none."""
-    count, size = files.agg(F.count("*"), F.sum("file_size")).first()
-    if not count:
-        return 0
-    by_size = math.ceil((size + count * min(_OPEN_COST_BYTES, split_bytes)) / split_bytes)
-    return max(by_size, min(count, files.sparkSession.sparkContext.defaultParallelism))
+class Splits(NamedTuple):
+    """How many ``tasks`` share the reading of some files, in ranges of what ``size``."""
+
+    tasks: int
+    size: int
+
+
+def plan_splits(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> Splits:
+    """Ranges of at most ``split_bytes``, and smaller ones where those would leave cores idle."""
+    count, total = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    size = min(split_bytes, max(_BLOCK_BYTES, math.ceil(total / cores)))
+    return Splits(max(1, min(count, cores), round((total + count * min(_OPEN_COST_BYTES, size)) / size)), size)
 
 
 def _ranges(files: DataFrame, start: Column, range_bytes: int, is_whole: Column, tasks: int) -> DataFrame:
@@ -134,7 +140,7 @@ def _bundled(blocks: Iterable[tuple[int, bytes]]) -> Iterator[list[tuple[int, by
         yield bundle
 
 
-def read_line_blocks(files: DataFrame, start: str, tasks: int, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_line_blocks(files: DataFrame, start: str, splits: Splits) -> DataFrame:
     """Each file's row once for each ``block`` of its whole lines, from the line at the byte ``start`` on.
 
     A split carries its file's columns with it, so nothing has to be joined to the lines. A file that ends in
@@ -147,14 +153,14 @@ def read_line_blocks(files: DataFrame, start: str, tasks: int, split_bytes: int
         def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
             for row, (uri, first) in enumerate(zip(batch["file_id"].to_pylist(), batch["range_start"].to_pylist())):
                 with stores.open(uri) as file:
-                    yield from ((row, block) for block in _line_blocks(file, first, first + split_bytes))
+                    yield from ((row, block) for block in _line_blocks(file, first, first + splits.size))
 
         for batch in batches:
             for bundle in _bundled(blocks(batch)):
                 rows, contents = zip(*bundle)
                 yield batch.drop_columns("range_start").take(list(rows)).append_column("block", pa.array(contents))
 
-    ranges = _ranges(files, F.col(start), split_bytes, F.col("file_id").rlike(_COMPRESSED), tasks)
+    ranges = _ranges(files, F.col(start), splits.size, F.col("file_id").rlike(_COMPRESSED), splits.tasks)
     return ranges.mapInArrow(read, StructType([*files.schema.toNullable(), StructField("block", BinaryType())]))
 
 

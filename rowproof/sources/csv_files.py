@@ -16,7 +16,7 @@ from rowproof.functions import csv_text
 from rowproof.functions.text import ascii_lower, base_name
 from rowproof.operators.reshape import union_all
 from rowproof.sources import byte_ranges
-from rowproof.sources.byte_ranges import SPLIT_BYTES, Stores
+from rowproof.sources.byte_ranges import SPLIT_BYTES, Splits, Stores
 from rowproof.sources.scratch import checkpoint
 from rowproof.sources.tables import DEFAULT_BATCH_BYTES
 
@@ -62,12 +62,11 @@ class CsvFiles:
 
     ``files`` has a row per file with ``file_id``, ``dataset_name``, ``header`` (the names as written, empty if
     there is no header) and ``body``. A file in storage has a null body, but its ``file_size`` and the ``data_start``
-    behind its header. Such files are read by ``tasks`` tasks in ranges of ``split_bytes``, with the same result.
+    behind its header. Such files are read in ``splits``, which changes how the work is spread and never a line.
     """
 
     files: DataFrame
-    tasks: int = 0
-    split_bytes: int = SPLIT_BYTES
+    splits: Splits | None = None
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame) -> CsvFiles:
@@ -78,15 +77,15 @@ class CsvFiles:
     @classmethod
     def from_listing(cls, listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> CsvFiles:
         """From all or part of ``byte_ranges.list_files``. This reads each file only as far as its header."""
-        tasks = byte_ranges.tasks_for(listing, split_bytes)
-        listed = listing.select("file_id", "file_size").repartition(max(tasks, 1))
+        splits = byte_ranges.plan_splits(listing, split_bytes)
+        listed = listing.select("file_id", "file_size").repartition(splits.tasks)
         headed = listed.mapInArrow(_read_headers, "file_id string, file_size bigint, line binary, data_start bigint")
         described = {
             "dataset_name": dataset_name_of(F.col("file_id")),
             "header": csv_text.header_names(F.col("line").cast("string")),
         }
         files = checkpoint(headed.withColumns(described).drop("line"))
-        return cls(files.withColumn("body", F.lit(None).cast("string")), tasks, split_bytes)
+        return cls(files.withColumn("body", F.lit(None).cast("string")), splits)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> CsvFiles:
@@ -102,7 +101,7 @@ class CsvFiles:
             return cls(brought)
         left_out = checkpoint(left_out.drop("header", "body_hash"))
         stored = cls.from_listing(left_out)
-        hashes = byte_ranges.content_hashes(left_out, stored.tasks).withColumnRenamed("content_hash", "body_hash")
+        hashes = byte_ranges.content_hashes(left_out, stored.splits.tasks).toDF("file_id", "body_hash")
         described = left_out.join(stored.files.select("file_id", "header", "data_start"), "file_id")
         parts = [brought.where(F.col("body").isNotNull()), checkpoint(described.join(hashes, "file_id"))]
         return replace(stored, files=union_all(parts))
@@ -119,9 +118,9 @@ class CsvFiles:
         described = self.files.select("body", "file_id", *per_file)
         carried = described.columns[1:]
         lines = described.select(*carried, F.explode(csv_text.later_lines(F.col("body"))).alias("line"))
-        if self.tasks:
+        if self.splits:
             stored = self.files.where("data_start IS NOT NULL").select("file_size", "data_start", "file_id", *per_file)
-            blocks = byte_ranges.read_line_blocks(stored, "data_start", self.tasks, self.split_bytes)
+            blocks = byte_ranges.read_line_blocks(stored, "data_start", self.splits)
             split = F.explode(F.split(F.col("block").cast("string"), "\n")).alias("line")
             lines = lines.unionByName(blocks.select(*carried, split))
         lines = lines.withColumn("line", csv_text.without_carriage_return(F.col("line")))
