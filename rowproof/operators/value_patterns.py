@@ -1,8 +1,8 @@
 """Learning the structure of a text column: the order and the lengths of its values' parts, as one regular expression.
 
 A character class takes ``-----`` for a phone number. Here a value is a sequence of *parts*: runs of capitals, of small
-letters, of letters without case or of digits, and single other characters. Spark counts these sequences and the parts'
-lengths over all rows. Only the common sequences are collected, and they are merged into a prefix tree.
+letters, of combining marks, of letters without case or of digits, and single other characters. Spark counts these
+sequences and the parts' lengths over all rows. Only the common ones are collected, and merged into a prefix tree.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from rowproof.sources.scratch import checkpoint
 from rowproof.sources.tables import small_table
 
 # The sign that stands for each kind of run in a sequence, and the characters of that kind.
-_RUNS = {"A": r"\p{Lu}", "a": r"[\p{Ll}\p{M}]", "L": r"[\p{Lo}\p{Lm}\p{Lt}]", "9": "[0-9]"}
+_RUNS = {"A": r"\p{Lu}", "a": r"\p{Ll}", "m": r"\p{M}", "L": r"[\p{Lo}\p{Lm}\p{Lt}]", "9": "[0-9]"}
 _PART = "(?s)" + "".join(f"{characters}+|" for characters in _RUNS.values()) + "."
 _END = ""
 
@@ -114,7 +114,7 @@ def _length_ranges(values: DataFrame, induction: Induction) -> dict[tuple[str, i
 
 
 def _alternatives(tree: dict) -> str:
-    """A prefix tree of parts as a regular expression."""
+    """A prefix tree of parts as a regular expression, with all alternatives in brackets."""
     stem = ""
     while len(tree) == 1:
         ((part, tree),) = tree.items()
@@ -149,7 +149,7 @@ def learn_patterns(
                 node = node.setdefault(_repeated(_RUNS[sign], *lengths) if lengths else patterns.escaped(sign), {})
             node[_END] = {}
         pattern = _alternatives(tree) if tree else _repeated(r"[\s\S]", shortest, longest)
-        learned[name] = LearnedPattern(patterns.anchored(pattern), total, sum(accepted[name].values()) if tree else 1.0)
+        learned[name] = LearnedPattern(rf"^{pattern}\z", total, sum(accepted[name].values()) if tree else 1.0)
     return learned
 
 

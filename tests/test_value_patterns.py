@@ -24,7 +24,7 @@ def _learned(spark, values: list[str | None]) -> str | None:
 def test_common_sequences_share_a_prefix_and_dirt_is_left_out(spark):
     values = [f"{n}-555-0{n}" for n in range(100, 400)] + [f"{n}-555-0{n}x{n % 12}" for n in range(100, 200)]
     values += [f"{n}5550{n}" for n in range(100, 130)] + ["n/a"] * 15 + ["1-2-3", "-----", "", None]
-    expected = r"^(?:(?:[0-9]{10}|[0-9]{3}\-[0-9]{3}\-[0-9]{4}(?:[\p{Ll}\p{M}][0-9]{1,2})?))\z"
+    expected = r"^(?:[0-9]{10}|[0-9]{3}\-[0-9]{3}\-[0-9]{4}(?:\p{Ll}[0-9]{1,2})?)\z"
     assert _learned(spark, values) == _learned(spark, random.Random(0).sample(values, len(values))) == expected
 
 
