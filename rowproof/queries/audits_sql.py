@@ -156,3 +156,21 @@ FROM (
     FROM ({cells("shipments", FENCED_MEASURES, "DOUBLE", "order_date")})
 )
 WHERE order_month IS NOT NULL GROUP BY order_month, column_name"""
+
+# The verdicts on the custom rules but the third, as DuckDB has no NFKC form.
+CUSTOM_RULE_VERDICTS = f"""
+WITH parsed AS (
+    SELECT *, CASE WHEN {whole("price", NUMBER)} THEN TRY_CAST(price AS DOUBLE) END AS read,
+           CASE WHEN isfinite(read) THEN read END AS number
+    FROM contacts
+), scored AS (
+    SELECT *, abs(number - avg(number) OVER ()) > 3 * stddev_samp(number) OVER () AS is_far FROM parsed
+), counted AS (
+    SELECT count(*) AS total_rows, count(*) FILTER (email IS NULL AND phone IS NULL) AS dq_01,
+           count(*) FILTER (ship_date <= order_date) AS dq_02, count(price) - count(*) FILTER (number > 0) AS dq_04,
+           count(price) - count(number) + count(*) FILTER (is_far) AS dq_05,
+           count(*) - count(DISTINCT [customer_id]) AS dq_06
+    FROM scored
+)
+SELECT rule_id, total_rows, failure_count, {_RATIO} AS violation_ratio, violation_ratio <= 0.05 AS passed
+FROM counted UNPIVOT (failure_count FOR rule_id IN (dq_01, dq_02, dq_04, dq_05, dq_06))"""

@@ -147,3 +147,34 @@ totals AS (
 )
 SELECT *, distinct_count - lag(distinct_count, 1, 0) OVER (PARTITION BY column_name ORDER BY load_month) AS new_values
 FROM totals"""
+
+# DuckDB's parser also takes NaN, infinities and trailing commas, which are looked for outside the strings.
+JSON_PATH_PROFILE = r"""
+WITH RECURSIVE walked(reply_id, stage, place, json_path, value) AS (
+    SELECT reply_id, stage, '', '$',
+           CASE WHEN json_valid(body) AND NOT regexp_matches(
+               regexp_replace(body, '"(\\.|[^"\\])*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]') THEN body::JSON END
+    FROM model_replies
+    UNION ALL
+    SELECT reply_id, stage, place || '/' || child.id,
+           json_path || CASE json_type(walked.value) WHEN 'OBJECT' THEN '.' || child.key ELSE '[]' END, child.value
+    FROM walked, json_each(walked.value) AS child WHERE json_type(walked.value) IN ('OBJECT', 'ARRAY')
+    QUALIFY row_number() OVER (PARTITION BY reply_id, place, child.key ORDER BY child.id DESC) = 1
+), typed AS (
+    SELECT *, CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                   WHEN json_type(value) = 'VARCHAR' THEN 'string'
+                   ELSE coalesce(lower(json_type(value)), 'unparsable') END AS value_type
+    FROM walked
+)
+SELECT stage, json_path, value_type, count(*) AS value_count, count(DISTINCT reply_id) AS document_count,
+       document_count / any_value(documents) AS document_share,
+       CASE WHEN value_type = 'number' THEN count(DISTINCT TRY_CAST(value ->> '$' AS DOUBLE))
+            WHEN value_type IN ('string', 'boolean') THEN count(DISTINCT value ->> '$') END AS distinct_count
+FROM typed JOIN (SELECT stage, count(*) AS documents FROM model_replies GROUP BY stage) USING (stage)
+GROUP BY stage, json_path, value_type"""
+
+JSON_TYPE_CONFLICTS = f"""
+SELECT stage, json_path, first_value(value_type) OVER (same_path ORDER BY value_count DESC, value_type) AS usual_type,
+       value_type, value_count, document_count, value_count / sum(value_count) OVER same_path AS value_share
+FROM ({JSON_PATH_PROFILE}) WHERE value_type <> 'null'
+WINDOW same_path AS (PARTITION BY stage, json_path) QUALIFY value_type <> usual_type"""

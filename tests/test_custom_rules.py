@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from rowproof import OutputFolder, Rule, RuleError, apply_dq_rules, rules, run_audit, run_auto_audit, vectorised
 from rowproof.cli import FAILED, REFUSED, main
 from rowproof.operators import checks, outliers, trials
-from rowproof.queries import audits
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, table_rows
+from rowproof.queries import audits, audits_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of, table_rows
 
 PRICES = [*"123456789", "500", "free", "1e999", "7\n", None]
 
@@ -202,7 +202,7 @@ def test_the_command_line_takes_code_only_from_the_file_it_is_given(spark, tmp_p
     assert rows_of(OutputFolder(spark, out).current("audit")) == [("night", 1), ("noon", 0)]
 
 
-def test_the_custom_contact_rules_equal_plain_python(spark, any_dir):
+def test_the_custom_contact_rules_equal_plain_python_and_sql(spark, any_dir):
     def number(text: str) -> float | None:
         is_number = re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text) and math.isfinite(float(text))
         return float(text) if is_number else None
@@ -224,4 +224,6 @@ def test_the_custom_contact_rules_equal_plain_python(spark, any_dir):
         (f"dq_{n:02d}", len(rows), count, *((count / len(rows), count / len(rows) <= 0.05) if rows else (None, None)))
         for n, count in enumerate(failures, start=1)
     ]
-    assert_same_rows(rows_of(audits.apply_custom_rules(spark, any_dir)), expected)
+    verdicts = audits.apply_custom_rules(spark, any_dir)
+    assert_same_rows(rows_of(verdicts), expected)
+    assert_matches_sql(verdicts.where("rule_id <> 'dq_03'"), audits_sql.CUSTOM_RULE_VERDICTS, any_dir)
