@@ -33,7 +33,9 @@ def test_each_stage_takes_awkward_and_empty_input(spark, tables, rows):
     docs = stage(corpus(spark, rows), "docs")
     *filters, (_, pack) = corpus_pipeline.STAGES
     scores = dict(docs.select("text", quality_model(spark, tables).score("text")).collect())
-    expected = {"quality_classifier": [row for row in rows if scores[row[1]] >= 0.7], "exact_dedup": list(set(rows))}
+    # A null text is a copy of the empty one, which has the larger id.
+    distinct = list(set(rows) - {(900, None)})
+    expected = {"quality_classifier": [row for row in rows if scores[row[1]] >= 0.7], "exact_dedup": distinct}
     for name, apply in filters:
         kept = apply(spark, docs, tables)
         assert kept.dtypes == docs.dtypes and set(rows_of(kept)) <= set(rows_of(docs))
