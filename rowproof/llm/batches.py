@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +26,18 @@ def chunks(batches: Iterable[pa.RecordBatch], name: str = "text", limit: int = C
             yield batch.slice(start, end - start)
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Have a task's freed memory go back to the system. An idle worker would keep it from the executor's next job."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 class Words(NamedTuple):
     """The words of several texts, end to end. ``codes`` point into ``distinct`` and ``rows`` to the texts."""
 

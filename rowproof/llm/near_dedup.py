@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.llm import set_sketch
-from rowproof.llm.batches import chunks, offsets_of
+from rowproof.llm.batches import chunks, offsets_of, returning_memory
 from rowproof.llm.documents import texts_of, without_ids
 from rowproof.llm.shingles import overlaps, shingle_sets
 from rowproof.operators.components import connected_components
@@ -66,6 +66,7 @@ def _with_origin(texts: DataFrame) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, width: int) -> DataFrame:
+    @returning_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, limit=1024 * 1024):
             sets = shingle_sets(part["text"], width)
@@ -103,6 +104,7 @@ def _attach(pairs: DataFrame, nodes: DataFrame, *names: str) -> DataFrame:
 
 
 def _likely_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    @returning_memory
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers = [batch[name].flatten().to_numpy().view("<u2") for name in ("bands_a", "bands_b")]
@@ -132,6 +134,7 @@ def _likely_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFra
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of the wanted nodes, from a second scan of the texts."""
 
+    @returning_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             sets = shingle_sets(part["text"], width)
