@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIRST_LINE = r"\A\uFEFF?+(?: *+\r?\n)*+([^\n]*+)"
-_FIELD = r',("(?:[^"\\]++|\\.)*+"(?=,|\z)|[^,]*+)'
+_RAW_FIELD = r'(?s),("(?:[^"\\]++|\\.)*+"(?=,|\z)|[^,]*+)'
+# In a line without backslashes: a field's text, behind the opening quote if a closing one ends the field.
+_FIELD_TEXT = r',(?:"(?=(?:[^"]*+|[^,]*)"(?:,|\z)))?+((?<=")(?:[^"]*+|[^,]*)(?="(?:,|\z))|[^,]*+)'
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -35,21 +37,31 @@ def later_lines(body: Column) -> Column:
     return F.split(F.regexp_replace(body, _FIRST_LINE, ""), "\n")
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields, still quoted. ``field_value`` decodes just the ones that are used."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("(?s)" + _FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def field_value(raw: Column) -> Column:
-    """The text of a raw field. An empty field, quoted or not, is null."""
+def _decoded(raw: Column) -> Column:
     enclosed = raw.startswith('"') & raw.endswith('"') & (raw != '"')
     inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    inner = F.when(raw.contains("\\"), F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(inner)
-    return F.when(raw.isin("", '""'), None).when(enclosed, inner).otherwise(raw)
+    return F.when(enclosed, F.regexp_replace(inner, r'\\(["\\])', "$1")).otherwise(raw)
+
+
+def fields(line: Column) -> Column:
+    """The texts of the line's fields. Only a line with both quotes and backslashes is decoded field by field."""
+    opened = F.concat(F.lit(","), line)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.contains("\\"), F.regexp_extract_all(opened, F.lit(_FIELD_TEXT), 1))
+        .otherwise(F.transform(F.regexp_extract_all(opened, F.lit(_RAW_FIELD), 1), _decoded))
+    )
+
+
+def field_value(texts: Column | str, index: Column) -> Column:
+    """One of a line's ``fields``, counted from 0. An absent or empty one, quoted or not, is null.
+
+    A wide table repeats this for every column, so it has to stay small: the JVM does not compile a huge method.
+    """
+    text = F.get(texts, index)
+    return F.when(text != "", text)
 
 
 def header_names(line: Column) -> Column:
     """The names in a header line as written; an empty list for a blank line."""
-    names = F.transform(raw_fields(line), lambda raw: F.coalesce(field_value(raw), F.lit("")))
-    return F.when(has_content(line), names).otherwise(F.array().cast("array<string>"))
+    return F.when(has_content(line), fields(line)).otherwise(F.array().cast("array<string>"))

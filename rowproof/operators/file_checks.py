@@ -27,7 +27,7 @@ def profile_files(csv: CsvFiles) -> DataFrame:
     """
     lines = csv.lines(F.size("header").alias("width"))
     cells = lines.select("file_id", "fields", F.explode(F.sequence(F.lit(1), "width")).alias("column_position"))
-    value = csv_text.field_value(F.get("fields", F.col("column_position") - 1))
+    value = csv_text.field_value("fields", F.col("column_position") - 1)
     values = cells.groupBy(*_COLUMN_KEY, value.alias("value")).count()
 
     def rows_where(condition: Column) -> Column:
@@ -91,7 +91,7 @@ def violating_lines(csv: CsvFiles, verdicts: DataFrame) -> DataFrame:
     per_file = failing.groupBy("file_id").agg(F.collect_list(entry).alias("rules"))
     lines = lookup(csv.lines("dataset_name"), per_file, ["file_id"], "inner")
     checked = lines.select("file_id", "dataset_name", "line", "fields", F.inline("rules"))
-    checked = checked.withColumn("value", csv_text.field_value(F.get("fields", F.col("column_position") - 1)))
+    checked = checked.withColumn("value", csv_text.field_value("fields", F.col("column_position") - 1))
 
     is_broken = F.when(F.col("rule_name") == "completeness", F.col("value").isNull())
     for kind, pattern in _PATTERN_RULES.items():

@@ -5,12 +5,14 @@ A table of files has each one's URI as ``file_id`` and its ``file_size``. It sta
 
 from __future__ import annotations
 
+import fnmatch
 import hashlib
 import io
 import math
 import re
-from collections.abc import Iterable, Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import batched, chain, repeat
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote, unquote, urlsplit
 
@@ -35,6 +37,7 @@ _ROWS_PER_BATCH = 10_000
 _LISTING_SCHEMA = pa.schema({"file_id": pa.string(), "file_size": pa.int64()})
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _COMPRESSED = r"\.(gz|bz2|zst)$"
+_WILDCARD, _GROUP = re.compile(r"[*?\[{]"), re.compile(r"\{([^{}]*)\}")
 # What Spark's readers also skip: markers, checksums and unfinished copies.
 _HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_", re.DOTALL)
 # The characters that Hadoop escapes in a path's URI.
@@ -60,37 +63,63 @@ class Stores:
         is_stream = decompress and re.search(_COMPRESSED, path)
         return io.BufferedReader(store.open_input_stream(path) if is_stream else store.open_input_file(path))
 
-    def entries(self, uri: str) -> Iterator[tuple[str, int | None]]:
-        """The URI and size of what a folder holds, or of a file itself. A subfolder has no size."""
+    def entries(self, uri: str, wanted: re.Pattern[str]) -> Iterator[tuple[str, int | None]]:
+        """The URI and size of a folder's entries with ``wanted`` names, or of a file itself. A folder has no size."""
         store, path = self._locate(uri)
         if (own := store.get_file_info(path)).is_file:
             yield uri, own.size
             return
         for entry in store.get_file_info(fs.FileSelector(path)):
-            if not _HIDDEN.fullmatch(entry.base_name):
+            if wanted.match(entry.base_name) and not _HIDDEN.fullmatch(entry.base_name):
                 name = _ESCAPED.sub(lambda found: quote(found[0], safe=""), entry.base_name)
                 yield f"{uri.rstrip('/')}/{name}", entry.size
 
 
-def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = Stores()
-    entries = (entry for batch in batches for uri in batch["file_id"].to_pylist() for entry in stores.entries(uri))
-    for some in batched(entries, _ROWS_PER_BATCH):
+def _alternatives(pattern: str) -> list[str]:
+    """The patterns that ``{a,b}`` groups stand for."""
+    if not (group := _GROUP.search(pattern)):
+        return [pattern]
+    chosen = (pattern[: group.start()] + choice + pattern[group.end() :] for choice in group[1].split(","))
+    return [alternative for one in chosen for alternative in _alternatives(one)]
+
+
+def _list(patterns: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stores, wanted = Stores(), re.compile("|".join(fnmatch.translate(one.replace("[^", "[!")) for one in patterns))
+    uris = (uri for batch in batches for uri in batch["file_id"].to_pylist())
+    for some in batched((entry for uri in uris for entry in stores.entries(uri, wanted)), _ROWS_PER_BATCH):
         yield pa.record_batch(list(zip(*some)), _LISTING_SCHEMA)
 
 
+def _root_and_patterns(path: str) -> tuple[str, list[str]]:
+    """The part of a path before its first wildcard, and a pattern for each level below that."""
+    if not (wildcard := _WILDCARD.search(path)):
+        return path, []
+    cut = path.rfind("/", 0, wildcard.start()) + 1
+    return path[:cut] or ".", [part for part in path[cut:].split("/") if part]
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table of all files under a path, empty ones included. Each level's folders are listed side by side."""
+    """A stored table of all files under a path, empty ones included. Each level's folders are listed side by side.
+
+    A path that does not exist as written may have ``*``, ``?``, ``[a-z]`` and ``{a,b}`` within its names. The tasks
+    match these too, and never open a folder that does not fit. It is an error if nothing does.
+    """
     hadoop = FileSystem(spark, path)
-    if not hadoop.exists(path):
+    root, patterns = (path, []) if hadoop.exists(path) else _root_and_patterns(path)
+    if not hadoop.exists(root):
         raise FileNotFoundError(f"There is no {path}.")
-    folders, count, levels = small_table(spark, [(hadoop.uri(path),)], "file_id string"), 1, []
-    while count:
+    folders, count, levels = small_table(spark, [(hadoop.uri(root),)], "file_id string"), 1, []
+    for pattern in chain(patterns, repeat("*")):
         spread = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
-        levels.append(checkpoint(spread.mapInArrow(_list, "file_id string, file_size bigint")))
+        entries = spread.mapInArrow(partial(_list, _alternatives(pattern)), "file_id string, file_size bigint")
+        levels.append(checkpoint(entries))
         folders = levels[-1].where(F.col("file_size").isNull()).select("file_id")
-        count = folders.count()
-    return union_all(levels).where(F.col("file_size").isNotNull())
+        if not (count := folders.count()):
+            break
+    matches = levels[max(len(patterns) - 1, 0) :]
+    if patterns and (not matches or matches[0].isEmpty()):
+        raise FileNotFoundError(f"Nothing matches {path}.")
+    return union_all(matches).where(F.col("file_size").isNotNull())
 
 
 class Splits(NamedTuple):

@@ -89,7 +89,7 @@ class CsvFiles:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> CsvFiles:
-        """All files under a path, at any depth. A file's ``file_id`` is its URI."""
+        """All files under a path or the matches of a glob pattern, at any depth. A file's ``file_id`` is its URI."""
         return cls.from_listing(byte_ranges.list_files(spark, path), split_bytes)
 
     @classmethod
@@ -111,7 +111,7 @@ class CsvFiles:
         return replace(self, files=self.files.where(condition))
 
     def lines(self, *per_file: Column | str) -> DataFrame:
-        """One row per data line: ``file_id``, the ``per_file`` columns, the ``line`` and its raw ``fields``.
+        """One row per data line: ``file_id``, the ``per_file`` columns, the ``line`` and its ``fields``.
 
         The ``per_file`` expressions are over ``files``, and are evaluated once per file rather than per line.
         """
@@ -124,7 +124,7 @@ class CsvFiles:
             split = F.explode(F.split(F.col("block").cast("string"), "\n")).alias("line")
             lines = lines.unionByName(blocks.select(*carried, split))
         lines = lines.withColumn("line", csv_text.without_carriage_return(F.col("line")))
-        return lines.where(csv_text.has_content(F.col("line"))).withColumn("fields", csv_text.raw_fields(F.col("line")))
+        return lines.where(csv_text.has_content(F.col("line"))).withColumn("fields", csv_text.fields(F.col("line")))
 
     def records(self, columns: Sequence[str], *per_file: str) -> DataFrame:
         """The data lines as one table with these lower-case columns, found in each header by name.
@@ -133,8 +133,7 @@ class CsvFiles:
         """
         lines = self.lines(*per_file, header_positions(columns).alias("positions"))
         values = [
-            csv_text.field_value(F.get("fields", F.col("positions")[index])).alias(name)
-            for index, name in enumerate(columns)
+            csv_text.field_value("fields", F.get("positions", index)).alias(name) for index, name in enumerate(columns)
         ]
         return lines.select("file_id", *per_file, *values)
 

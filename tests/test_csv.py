@@ -6,6 +6,8 @@ import csv
 import gzip
 import io
 import random
+import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowproof import OutputFolder, read_csv, rules
+from rowproof.functions import csv_text
 from rowproof.jobs import csv_folders
 from rowproof.sources import byte_ranges
 from rowproof.sources.csv_files import CsvFiles
@@ -57,6 +60,27 @@ def test_written_fields_are_read_back_unchanged(spark, records):
     assert [tuple(row) for row in found] == [tuple(field or None for field in record) for record in records]
 
 
+def _fields_by_hand(line: str) -> list[str]:
+    texts, start = [], 0
+    while start <= len(line):
+        end, at = (line + ",").index(",", start), start + 1
+        if line[start:at] == '"':
+            while at < len(line) and line[at] != '"':
+                at += 2 if line[at] == "\\" else 1
+            end = at + 1 if line[at : at + 2] in ('"', '",') else end
+        raw, start = line[start:end], end + 1
+        is_enclosed = len(raw) > 1 and raw[0] == raw[-1] == '"'
+        texts.append(re.sub(r'\\(["\\])', r"\1", raw[1:-1]) if is_enclosed else raw)
+    return texts
+
+
+def test_every_short_line_is_split_alike_with_or_without_quotes_and_backslashes(spark):
+    lines = ["".join(characters) for size in range(8) for characters in product('é,"\\', repeat=size)]
+    table = frame(spark, "line string", *[(line,) for line in lines])
+    found = table.select("line", csv_text.fields(F.col("line")).alias("fields")).toArrow().to_pydict()
+    assert dict(zip(found["line"], found["fields"])) == {line: _fields_by_hand(line) for line in lines}
+
+
 def test_the_dialect_is_that_of_sparks_reader(spark, tmp_path):
     body = 'a,b,c\n1,,""\n\n3\n4,5,6,7\r\n" x ", y ,"p,q"\n"say \\"hi\\"",NULL,NaN\n'
     body += "z" * 50_000 + ',"' + "w," * 50_000 + '"'
@@ -116,6 +140,22 @@ def test_a_listing_names_files_as_spark_does(spark, landing):
         byte_ranges.list_files(spark, f"{landing}/nowhere")
 
 
+@pytest.mark.parametrize("pattern", ["*/2025-0[12]/*.csv", "{north,so?th}/2025-0[^2]", "*.csv", "*th/"])
+def test_a_pattern_selects_the_files_that_spark_selects(spark, tmp_path, pattern):
+    names = product(["north", "south", "far west"], ["2025-01", "2025-02", "2025-03"], ["a.csv", "b.txt", "late/c.csv"])
+    path = f"{_land(tmp_path, {'/'.join(name): 'id' for name in [*names, ['top.csv'], ['north', 'd.csv']]})}/{pattern}"
+    native = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    assert rows_of(byte_ranges.list_files(spark, path)) == rows_of(native, "_metadata.file_path", "length") != []
+
+
+def test_a_pattern_must_match_and_an_existing_path_is_no_pattern(spark, tmp_path):
+    folder = _land(tmp_path, {"load[1]/a.csv": "id\n1", "load1/b.csv": "id\n2"})
+    assert rows_of(CsvFiles.from_folder(spark, f"{folder}/load[1]").records(["id"]), "id") == [("1",)]
+    for pattern in ("load?/*.txt", "load?/b.csv/*", "nowhere/*"):
+        with pytest.raises(FileNotFoundError):
+            byte_ranges.list_files(spark, f"{folder}/{pattern}")
+
+
 def test_reading_a_folder_stores_no_copy_of_its_lines(spark, tmp_path):
     def stored_bytes() -> int:
         return FileSystem(spark, shared_folder(spark)).size(shared_folder(spark))
