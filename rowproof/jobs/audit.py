@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowproof.functions.names import column
 from rowproof.operators.audit import Audit, ready_rules, route, summarize, violated_rules, violation_columns
 from rowproof.operators.checks import convert_types
+from rowproof.operators.spreads import Spreads
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import validate_rules
@@ -19,9 +20,9 @@ PUBLISHED = "published"
 QUARANTINE = "quarantine"
 
 
-def write_audit(release: Release, df: DataFrame, rules: Sequence[Rule]) -> Audit:
+def write_audit(release: Release, df: DataFrame, rules: Sequence[Rule], spreads: Spreads | None = None) -> Audit:
     """Write ``audit`` and ``summary``. The summary counts the stored flags, so no rule is evaluated twice."""
-    rows = release.write("audit", violation_columns(df, rules))
+    rows = release.write("audit", violation_columns(df, rules, spreads))
     return Audit(rows, release.write("summary", summarize(rows, rules)))
 
 

@@ -12,7 +12,7 @@ from rowproof.jobs.audit import write_audit
 from rowproof.operators.audit import Audit, row_rule_counts, violation_columns
 from rowproof.operators.trials import require_runnable
 from rowproof.operators.value_patterns import Induction, LearnedPattern, learn_patterns, pattern_rules
-from rowproof.plans.derivation import describe_dataset, generate_rules, take_census
+from rowproof.plans.derivation import derive_rules, describe_dataset, generate_rules, take_census
 from rowproof.plans.metadata import DatasetDescription
 from rowproof.plans.rules import Rule, RuleError, row_rules
 from rowproof.sources.csv_files import read_csv
@@ -87,7 +87,8 @@ def run_auto_audit(
     examined = source.select(*map(column, columns or source.columns))
     with OutputFolder(spark, output_dir).publish() as release:
         metadata = _write_metadata(release, examined, dataset_name).metadata
-        rules = _write_rules(release, source, generate_rules(examined, metadata, outliers=True))
+        derived = derive_rules(examined, metadata, outliers=True)
+        rules = _write_rules(release, source, derived.rules)
         if not rules:
             raise RuleError(f"No rule could be derived for {dataset_name}.")
-        return write_audit(release, source, rules)
+        return write_audit(release, source, rules, derived.spreads)

@@ -8,7 +8,7 @@ Each pair uses just the rows in which both its values are finite.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -77,24 +77,29 @@ def _merged(left: _Matrices, right: _Matrices) -> _Matrices:
     )
 
 
-def _of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[_Matrices]:
-        for batch in batches:
-            step = max(1, _CELLS_AT_ONCE // batch.num_columns)
-            for start in range(0, len(batch), step):
-                columns = [values.to_numpy(zero_copy_only=False) for values in batch.slice(start, step).columns]
-                yield _of_batch(np.stack(columns).T)
+def _as_rows(a: np.ndarray, b: np.ndarray, total: int, rows: np.ndarray, *moments: np.ndarray) -> pa.RecordBatch:
+    means = [pa.array(side, mask=rows == 0) for side in moments[:2]]
+    keys_and_counts = a.astype(np.int32), b.astype(np.int32), np.full(len(a), total), rows.astype(np.int64)
+    return pa.record_batch([*keys_and_counts, *means, *moments[2:]], [field.split()[0] for field in _SCHEMA.split(",")])
 
-    with np.errstate(over="ignore", invalid="ignore"):
-        remaining = parts()
-        if (first := next(remaining, None)) is None:
-            return
-        total, rows, mean, squares, products = reduce(_merged, remaining, first)
-    a, b = (index.astype(np.int32) for index in np.triu_indices(len(rows)))
-    means = [pa.array(side, mask=rows[a, b] == 0) for side in (mean[a, b], mean[b, a])]
-    counts = np.full(len(a), total), rows[a, b].astype(np.int64)
-    names = [field.split()[0] for field in _SCHEMA.split(",")]
-    yield pa.record_batch([a, b, *counts, *means, squares[a, b], squares[b, a], products[a, b]], names)
+
+def _of_task(width: int, n_tests: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches have ``width`` columns of numbers, and then the results of the tests."""
+    so_far, known, passed = None, np.zeros(n_tests), np.zeros(n_tests)
+    step = max(1, _CELLS_AT_ONCE // width)
+    for part in (batch.slice(start, step).columns for batch in batches for start in range(0, len(batch), step)):
+        with np.errstate(over="ignore", invalid="ignore"):
+            matrices = _of_batch(np.stack([values.to_numpy(zero_copy_only=False) for values in part[:width]]).T)
+            so_far = matrices if so_far is None else _merged(so_far, matrices)
+        known += [len(results) - results.null_count for results in part[width:]]
+        passed += [results.true_count for results in part[width:]]
+    if so_far is None:
+        return
+    total, rows, mean, squares, products = so_far
+    a, b = np.triu_indices(width)
+    yield _as_rows(a, b, total, rows[a, b], mean[a, b], mean[b, a], squares[a, b], squares[b, a], products[a, b])
+    places, share = width + np.arange(n_tests), passed / np.maximum(known, 1)
+    yield _as_rows(places, places, total, known, share, share, *[passed * (1 - share)] * 3)
 
 
 def merge_comoments(parts: DataFrame) -> DataFrame:
@@ -119,14 +124,16 @@ def merge_comoments(parts: DataFrame) -> DataFrame:
     )
 
 
-def comoments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def comoments(df: DataFrame, columns: Sequence[str], tests: Sequence[str] = ()) -> DataFrame:
     """A row for each two positions ``a <= b`` in ``columns``, or none at all for an empty table.
 
-    It has the ``pair_rows``, their means, and their sums of centred ``squares`` and ``products``.
+    It has the ``pair_rows``, their means, and their sums of centred ``squares`` and ``products``. ``tests`` are SQL
+    predicates that share the scan. They take the next positions as 0 or 1, and are paired only with themselves.
     """
     require_numeric(df, columns)
-    numbers = df.selectExpr(*[f"double({sql_name(name)}) AS c{index}" for index, name in enumerate(columns)])
-    return merge_comoments(numbers.mapInArrow(_of_task, _SCHEMA))
+    values = [*(f"double({sql_name(name)})" for name in columns), *(f"boolean({test})" for test in tests)]
+    numbers = df.selectExpr(*[f"{value} AS c{index}" for index, value in enumerate(values)])
+    return merge_comoments(numbers.mapInArrow(partial(_of_task, len(columns), len(tests)), _SCHEMA))
 
 
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:

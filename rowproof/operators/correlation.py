@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
@@ -17,7 +19,9 @@ from rowproof.sources.tables import small_table
 FEW_PAIRS = 6
 
 
-def _side_by_side(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+def _pair_moments(pairs: Sequence[tuple[str, str]]) -> Column:
+    """One aggregate that gives a list with the moments of each pair."""
+
     def moments(index: int, pair: tuple[str, str]) -> str:
         x, y = (f"IF({' AND '.join(map(is_finite_sql, pair))}, double({sql_name(name)}), NULL)" for name in pair)
         # Rounding can leave a constant column a tiny variance.
@@ -25,8 +29,12 @@ def _side_by_side(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[
         figures = f"{first} AS squares_a, {second} AS squares_b, covar_pop({x}, {y}) AS products"
         return f"struct({index} AS pair, count(*) AS total_rows, count({x}) AS pair_rows, {figures})"
 
-    per_pair = F.expr(f"array({', '.join(moments(*numbered) for numbered in enumerate(pairs))})").alias("_pairs")
-    return df.groupBy(*map(column, by)).agg(per_pair).select(*map(column, by), F.inline("_pairs"))
+    return F.expr(f"array({', '.join(moments(*numbered) for numbered in enumerate(pairs))})")
+
+
+def _side_by_side(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]) -> DataFrame:
+    grouped = df.groupBy(*map(column, by)).agg(_pair_moments(pairs).alias("_pairs"))
+    return grouped.select(*map(column, by), F.inline("_pairs"))
 
 
 def _from_matrices(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -56,3 +64,38 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     numbered = [(index, *pair) for index, pair in enumerate(pairs)]
     names = small_table(df.sparkSession, numbered, "pair int, column_a string, column_b string")
     return pair_correlations(df, pairs).join(names, "pair").select("column_a", "column_b", "pair_rows", "r")
+
+
+class Regularities(NamedTuple):
+    """The ``r`` of each ``strong`` pair, and for each test its share of true among the rows where it is not null."""
+
+    strong: dict[tuple[str, str], float]
+    shares: list[float | None]
+
+
+def _wide_regularities(df: DataFrame, columns: Sequence[str], tests: Sequence[str], at_least: float) -> Regularities:
+    r = pearson(F.col("products"), F.col("squares_a"), F.col("squares_b"))
+    # Going back to the count of passing rows undoes the rounding of merged means.
+    share = F.expr("try_divide(rint(mean_a * pair_rows), pair_rows)")
+    wanted = (F.col("a") >= len(columns)) | ((F.col("a") < F.col("b")) & (F.abs(r) >= at_least))
+    found = comoments(df, columns, tests).where(wanted).select("a", "b", r.alias("r"), share.alias("share")).collect()
+    shares = {row["a"] - len(columns): row["share"] for row in found if row["a"] == row["b"]}
+    strong = {(columns[row["a"]], columns[row["b"]]): row["r"] for row in found if row["a"] < row["b"]}
+    return Regularities(strong, [shares.get(index) for index in range(len(tests))])
+
+
+def regularities(df: DataFrame, columns: Sequence[str], tests: Sequence[str], at_least: float) -> Regularities:
+    """From one scan: the pairs of ``columns`` whose ``abs(r)`` is ``at_least`` so large, and how often tests hold."""
+    require_numeric(df, columns)
+    pairs = list(combinations(columns, 2))
+    if len(pairs) > FEW_PAIRS:
+        return _wide_regularities(df, columns, tests, at_least)
+    if not pairs and not tests:
+        return Regularities({}, [])
+
+    def r_of(moments: Column) -> Column:
+        return pearson(moments["products"], moments["squares_a"], moments["squares_b"])
+
+    every_r = F.transform(_pair_moments(pairs), r_of) if pairs else F.array()
+    found, *shares = df.agg(every_r, *[F.expr(f"avg(int({test}))") for test in tests]).first()
+    return Regularities({pair: r for pair, r in zip(pairs, found) if r is not None and abs(r) >= at_least}, shares)

@@ -6,11 +6,11 @@ Only per-column and per-pair figures are collected, so the decisions here cost t
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import combinations, permutations
-from typing import Any
+from itertools import permutations
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from rowproof.functions import patterns
 from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import is_finite_sql
 from rowproof.functions.text import shape
-from rowproof.operators.correlation import correlations
+from rowproof.operators.correlation import regularities
 from rowproof.operators.discovery import STRONG_CORRELATION
 from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.inference import (
@@ -34,10 +34,12 @@ from rowproof.operators.inference import (
     pii_by_name,
     settled_types,
 )
-from rowproof.operators.profile import null_ratio, profile_of_counts, table_profile, typed_cells, value_totals
+from rowproof.operators.profile import profile_of_counts, table_profile, typed_cells, value_totals
 from rowproof.operators.reshape import columns_of_type, text_columns
+from rowproof.operators.spreads import Spreads
 from rowproof.plans import rules
 from rowproof.plans.metadata import ColumnDescription, DatasetDescription, Recommendation
+from rowproof.plans.params import IQR, Measure
 from rowproof.plans.rules import Rule
 from rowproof.plans.validation import QUARTILES
 from rowproof.sources.tables import small_table
@@ -81,13 +83,6 @@ def _by_column(stats: DataFrame) -> dict[str, Row]:
     return {row["column_name"]: row for row in stats.collect()}
 
 
-def _shares(df: DataFrame, tests: Mapping[Hashable, str]) -> dict[Hashable, float | None]:
-    """For each SQL test, the share of true among the rows for which it is not null. All share one scan."""
-    if not tests:
-        return {}
-    return dict(zip(tests, df.selectExpr(*[f"avg(int({test}))" for test in tests.values()]).first()))
-
-
 def _reaches(share: float | None, needed: float) -> bool:
     return share is not None and share >= needed
 
@@ -248,14 +243,6 @@ def _measures(df: DataFrame) -> list[str]:
     return [name for name in columns_of_type(df, T.NumericType) if not _is_id(name)]
 
 
-def _completeness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
-    return [
-        rules.completeness(_UNNUMBERED, [name], severity="high" if _is_id(name) else "medium")
-        for name, figures in _by_column(null_ratio(df)).items()
-        if figures["row_count"] and figures["null_ratio"] <= evidence.max_null_ratio
-    ]
-
-
 def _uniqueness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
     ids = list(filter(_is_id, df.columns))
     return [
@@ -265,8 +252,17 @@ def _uniqueness_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
     ]
 
 
-def _row_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:
-    """Range and date-order rules, all tested in one scan.
+def _completeness_rule(name: str) -> Rule:
+    return rules.completeness(_UNNUMBERED, [name], severity="high" if _is_id(name) else "medium")
+
+
+def _correlation_rule(pair: tuple[str, str], r: float) -> Rule:
+    bounds = round(max(r - _CORRELATION_SLACK, -1), 2), round(min(r + _CORRELATION_SLACK, 1), 2)
+    return rules.correlation(_UNNUMBERED, *pair, *bounds, severity="low")
+
+
+def _scanned_rules(df: DataFrame, required: Sequence[str], text_dates: Sequence[str], evidence: Evidence) -> list[Rule]:
+    """Range, date-order and correlation rules, and completeness of the columns that may be ``required``, in one scan.
 
     Text only sorts like dates while it is well formed, so other values are left to the pattern rules.
     """
@@ -282,29 +278,20 @@ def _row_rules(df: DataFrame, text_dates: Sequence[str], evidence: Evidence) ->
         for names in (typed, text_dates)
         for later, earlier in permutations(names, 2)
     ]
-    shares = _shares(dates, ranges | {rule: rule.condition for rule in orders})
+    filled = {_completeness_rule(name): f"{sql_name(name)} IS NULL" for name in required}
+    tests = ranges | filled | {rule: rule.condition for rule in orders}
+    found = regularities(dates, _measures(df), list(tests.values()), evidence.min_correlation)
+    shares = dict(zip(tests, found.shares))
 
     def guarded(rule: Rule) -> Rule:
         guards = " AND ".join(well_formed[name] for name in rule.target_columns if name in well_formed)
         return replace(rule, condition=f"NOT ({guards}) OR {rule.condition}") if guards else rule
 
-    followed = [rule for rule in ranges if _reaches(shares[rule], evidence.min_non_negative_share)]
-    return followed + [guarded(rule) for rule in orders if _reaches(shares[rule], evidence.min_ordered_share)]
-
-
-def _correlation_rules(df: DataFrame, evidence: Evidence) -> list[Rule]:
-    def bounds(r: float) -> tuple[float, float]:
-        return round(max(r - _CORRELATION_SLACK, -1), 2), round(min(r + _CORRELATION_SLACK, 1), 2)
-
-    strong = correlations(df, list(combinations(_measures(df), 2))).where(F.abs("r") >= evidence.min_correlation)
-    return [rules.correlation(_UNNUMBERED, a, b, *bounds(r), severity="low") for a, b, _, r in strong.collect()]
-
-
-def _outlier_rules(df: DataFrame) -> list[Rule]:
     return [
-        rules.outlier(_UNNUMBERED, name, severity="low")
-        for name, (q1, q3) in column_quartiles(df, _measures(df)).items()
-        if q1 is not None and q1 < q3
+        *(rule for rule in ranges if _reaches(shares[rule], evidence.min_non_negative_share)),
+        *(rule for rule in filled if shares[rule] is not None and shares[rule] <= evidence.max_null_ratio),
+        *(guarded(rule) for rule in orders if _reaches(shares[rule], evidence.min_ordered_share)),
+        *(_correlation_rule(pair, r) for pair, r in found.strong.items()),
     ]
 
 
@@ -314,6 +301,35 @@ def _as_sql(rule: Rule) -> Rule:
     return rule if needs_params else replace(rule, params=None)
 
 
+class Derived(NamedTuple):
+    """A table's rules, and the quartiles measured on the way, which its audit need not measure again."""
+
+    rules: list[Rule]
+    spreads: Spreads
+
+
+def derive_rules(
+    df: DataFrame, metadata: DatasetDescription | None = None, evidence: Evidence = Evidence(), outliers: bool = False
+) -> Derived:
+    """``generate_rules`` for a table that is about to be audited."""
+    described_dates = [c.column_name for c in metadata.columns if c.semantic_type == "date"] if metadata else []
+    text_dates = [name for name in text_columns(df) if name in described_dates]
+    derived, single_column, quartiles = concurrently(
+        df.sparkSession,
+        partial(_scanned_rules, df, [] if metadata else df.columns, text_dates, evidence),
+        partial(_recommended_rules, metadata) if metadata else partial(_uniqueness_rules, df, evidence),
+        partial(column_quartiles, df, _measures(df) if outliers else []),
+    )
+    varying = [name for name, (q1, q3) in quartiles.items() if q1 is not None and q1 < q3]
+    derived += [*single_column, *(rules.outlier(_UNNUMBERED, name, severity="low") for name in varying)]
+    derived.sort(key=lambda rule: (",".join(rule.target_columns), rule.rule_type))
+    numbered = [
+        replace(_as_sql(rule), rule_id=f"dq_{number:02d}", recommended_action=_ACTIONS[rule.severity])
+        for number, rule in enumerate(derived, start=1)
+    ]
+    return Derived(numbered, {Measure(name, IQR): quartiles[name] for name in varying})
+
+
 def generate_rules(
     df: DataFrame, metadata: DatasetDescription | None = None, evidence: Evidence = Evidence(), outliers: bool = False
 ) -> list[Rule]:
@@ -321,20 +337,7 @@ def generate_rules(
 
     Declared types give completeness, uniqueness, range, date-order and correlation rules; numeric rules are
     never derived for text. With ``metadata``, its recommendations are the single-column rules and its text
-    dates take part in the date pairs. ``outliers`` adds a quartile rule for each measure that varies. Each kind
-    of rule reads only the columns it is about.
+    dates take part in the date pairs. ``outliers`` adds a quartile rule for each measure that varies. Keys and
+    quartiles read only their own columns, and everything else shares one scan.
     """
-    described_dates = [c.column_name for c in metadata.columns if c.semantic_type == "date"] if metadata else []
-    text_dates = [name for name in text_columns(df) if name in described_dates]
-    searches = [partial(_row_rules, df, text_dates, evidence), partial(_correlation_rules, df, evidence)]
-    if metadata is None:
-        searches += [partial(_completeness_rules, df, evidence), partial(_uniqueness_rules, df, evidence)]
-    if outliers:
-        searches.append(partial(_outlier_rules, df))
-    derived = [rule for found in concurrently(df.sparkSession, *searches) for rule in found]
-    derived += _recommended_rules(metadata) if metadata else []
-    derived.sort(key=lambda rule: (",".join(rule.target_columns), rule.rule_type))
-    return [
-        replace(_as_sql(rule), rule_id=f"dq_{number:02d}", recommended_action=_ACTIONS[rule.severity])
-        for number, rule in enumerate(derived, start=1)
-    ]
+    return derive_rules(df, metadata, evidence, outliers).rules

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rowproof import apply_dq_rules, generate_rules
+from rowproof import apply_dq_rules, generate_rules, run_auto_audit
+from rowproof.operators import histograms
 from rowproof.operators.comoments import comoments, merge_comoments
-from rowproof.operators.correlation import FEW_PAIRS, correlations
+from rowproof.operators.correlation import FEW_PAIRS, correlations, regularities
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -82,3 +83,38 @@ def test_rules_are_derived_and_checked_for_the_related_pairs_of_a_wide_table(spa
     derived = [rule for rule in generate_rules(table) if rule.rule_type == "correlation_check"]
     assert {rule.target_columns for rule in derived} == {(f"c{n}", f"c{n + 30}") for n in range(10)}
     assert rows_of(apply_dq_rules(table, None, derived).summary, "total_rows", "passed") == [(500, True)] * 10
+
+
+@pytest.mark.parametrize("width", [1, 3, 9], ids=["no_pair", "aggregates", "matrices"])
+def test_shares_are_exact_beside_the_strong_pairs(spark, width):
+    chance = np.random.default_rng(4)
+    values = chance.normal(size=(997, width)) + chance.normal(size=(997, 1)) * np.linspace(-4, 4, width)
+    nulls = chance.random(values.shape) < 0.1
+    table, tests = _table(spark, values, nulls), ["c0 >= 0", "c0 IS NULL", "c0 > NULL"]
+    found, filled = regularities(table, table.columns, tests, 0.8), values[~nulls[:, 0], 0]
+    assert found.shares == [(filled >= 0).sum() / len(filled), nulls[:, 0].sum() / 997, None]
+    assert found.strong == pytest.approx({(a, b): r for a, b, _, r in _by_numpy(values, nulls) if abs(r) >= 0.8})
+    assert regularities(table.limit(0), table.columns, tests, 0.8) == ({}, [None] * 3)
+
+
+@pytest.mark.parametrize("width", [3, 40], ids=["aggregates", "matrices"])
+def test_completeness_range_and_correlation_rules_come_from_one_scan(spark, width):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    table = _table(spark, np.arange(100.0)[:, None] * np.arange(1, width + 1)).coalesce(1)
+    derived = generate_rules(table.mapInArrow(counted, table.schema))
+    assert {rule.rule_type for rule in derived} == {"completeness", "range_check", "correlation_check"}
+    assert scans.value == 1
+
+
+def test_an_auto_audit_measures_its_quartiles_once(spark, out, monkeypatch):
+    build, built = histograms.Histograms, []
+    monkeypatch.setattr(histograms, "Histograms", lambda df, names: built.append(df.count()) or build(df, names))
+    values = np.array([[*range(99), 1000], [-500, 900, *range(98)]], float).T
+    summary = run_auto_audit(spark, _table(spark, values), out, "numbers").summary
+    assert rows_of(summary.where("rule_type = 'outlier'"), "failure_count") == [(1,), (2,)]
+    assert built.count(100) == 1
