@@ -38,9 +38,17 @@ CASTABLE_SHARE = 0.8
 _REPORT_SCHEMA = "draft_id bigint, success boolean, failure_count bigint, error_text string"
 
 
+def _in_place_of(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """Other rows under the table's own columns, so that a condition such as ``df.price > 0`` fits them too.
+
+    A union has the columns of its first side, and Spark drops that side unread because it is empty.
+    """
+    return df.limit(0).union(rows)
+
+
 def trial_rows(df: DataFrame, n: int = SAMPLE_ROWS, order_by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows, fetched once, so that any number of trials on them costs no further scan."""
-    return df.sparkSession.createDataFrame(sample_rows(df, n, order_by).toArrow(), df.schema)
+    return _in_place_of(df, df.sparkSession.createDataFrame(sample_rows(df, n, order_by).toArrow(), df.schema))
 
 
 def load_drafts(drafts: DataFrame) -> dict[int, Rule]:
@@ -57,7 +65,7 @@ def _screen(sample: DataFrame, rules: Sequence[Rule], spreads: Spreads) -> dict[
     nullable = sample.schema.toNullable()
     one_task = small_table(sample.sparkSession, [(None,) * len(nullable)], nullable).repartition(1)
     errors: dict[Rule, str] = {}
-    for rows in (sample, one_task.where(F.spark_partition_id() < 0)):
+    for rows in (sample, _in_place_of(sample, one_task.where(F.spark_partition_id() < 0))):
 
         def flag(some: Sequence[Rule], rows: DataFrame = rows) -> None:
             violation_columns(rows, some, spreads).selectExpr(*[rule.violated_sql for rule in some]).collect()

@@ -267,6 +267,6 @@ def correlation(rule_id: str, first: str, second: str, low: float, high: float,
 def expression(rule_id: str, targets: Sequence[str], condition: str | Predicate, **details: Any) -> Rule:
     """Any predicate on one row holds: SQL, a ``Column``, or a function of the targets such as a ``vectorised`` one.
 
-    Build a ``Column`` from ``F.col``. One taken from a DataFrame fits only that DataFrame, and not its trial rows.
+    A ``Column`` built from ``F.col`` fits any table. One taken from a DataFrame fits that one and its trial rows.
     """
     return Rule(rule_id, EXPRESSION, tuple(targets), condition, **details)

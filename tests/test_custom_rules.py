@@ -60,6 +60,25 @@ def test_one_audit_mixes_all_kinds_of_rules_in_one_scan(spark, items, tmp_path):
     assert nodes == ["Scan parquet", "ArrowEvalPython"]
 
 
+def test_columns_taken_from_the_table_can_be_tried_on_its_first_rows(items):
+    drafts = {
+        1: rules.expression("long", ["word"], F.length(items.word) > items["id"]),
+        2: rules.expression("broken", ["price"], items.price.cast("int") > 0),
+        3: rules.expression("pandas", ["word"], is_palindrome(items.word)),
+    }
+    first, whole = (trials.dry_run_rules(items, drafts, n, order_by=["id"]) for n in (2, None))
+    assert rows_of(first, "draft_id", "failure_count") == [(1, 0), (2, 1), (3, 1)]
+    assert rows_of(whole, "draft_id", "failure_count") == [(1, 2), (2, None), (3, 2)]
+    trials.require_runnable(items, [drafts[1], drafts[3]])
+    with pytest.raises(RuleError, match="broken: .CAST_INVALID_INPUT"):
+        trials.require_runnable(items, [drafts[2]])
+
+
+def test_trials_do_not_read_the_table_again(spark, items, tmp_path):
+    items.write.parquet(str(tmp_path / "items"))
+    assert "parquet" not in physical_plan(trials.trial_rows(spark.read.parquet(str(tmp_path / "items"))))
+
+
 def test_rules_read_back_the_same_from_json_and_from_a_table(spark, items, out):
     listed = _mixed_rules()
     code = {rule.code.name: rule.code.predicate for rule in listed if rule.code}
