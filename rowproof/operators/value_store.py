@@ -1,36 +1,41 @@
 """A growing set of column values on shared storage, of which a lookup reads only the files that it has to.
 
-Each delivery adds a *run*: its new values in files by hash range, and a split-block Bloom filter for each file (Putze,
-Sanders and Singler, 2007). A lookup reads the filters of the ranges that its values fall into, then the files whose
-filter lets a value through, and compares the values themselves, so answers are exact. Runs of like size are merged,
-which keeps their number, and the times that a value is rewritten, logarithmic.
+Each delivery adds a *run* per column: its new values in files by hash range, and a split-block Bloom filter for each
+file (Putze, Sanders and Singler, 2007). A lookup reads the filters of the ranges that its values fall into, then the
+files whose filter lets a value through, and compares the values themselves, so answers are exact. Runs of like size
+are merged, which keeps their number, and the times that a value is rewritten, logarithmic.
+
+Columns share no file. Every delivery repeats most dates and job titles, and these must not open the far larger files
+of ids and addresses, which it hardly ever repeats.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.concurrency import concurrently
 from rowproof.operators.joins import Measured, join_measured, measured
-from rowproof.operators.reshape import union_all
 from rowproof.sources.outputs import OutputFolder, Release
+from rowproof.sources.tables import small_table
 
 VALUES, FILTERS = "seen_values", "seen_filters"
 _HASH_BITS = 63
 # A value sets one bit in each word of its block. With 12 to 24 values a block, under 1 in 4,000 others gets through.
 _WORDS = [f"word{number}" for number in range(8)]
 _VALUES_PER_BLOCK = 24
-_PROBE_BYTES = 64
+_BLOCK_KEY = ("release", "first_bucket", "block")
+_PROBE_BYTES = 72
 _SCHEMAS = {
     VALUES: "column_name string, value string, hash bigint",
-    FILTERS: ", ".join(f"{name} bigint" for name in ("run", "block", *_WORDS)),
+    FILTERS: ", ".join(f"{name} bigint" for name in (*_BLOCK_KEY, *_WORDS)),
 }
 
 
@@ -46,13 +51,22 @@ class StoreLayout:
 
 
 class Run(NamedTuple):
-    """What one release added. A value's ``bucket`` and ``block`` are the first so many bits of its hash."""
+    """What one release added to a column. A value's ``bucket`` and ``block`` follow from the first bits of its hash.
+
+    The buckets of a release are numbered through all its runs.
+    """
 
     release: int
+    column_name: str
     rows: int
+    first_bucket: int
     bucket_bits: int
     block_bits: int
-    empty_buckets: Sequence[int]
+    empty_buckets: Sequence[int] = ()
+
+    @property
+    def buckets(self) -> range:
+        return range(self.first_bucket, self.first_bucket + 2**self.bucket_bits)
 
 
 def hashed(values: DataFrame) -> DataFrame:
@@ -60,8 +74,17 @@ def hashed(values: DataFrame) -> DataFrame:
     return values.withColumn("hash", F.shiftrightunsigned(F.xxhash64("column_name", "value"), 64 - _HASH_BITS))
 
 
-def _prefix(bits: int) -> str:
-    return f"shiftright(hash, {_HASH_BITS - bits})"
+def _placed(values: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Each value once for every run of its column, with its ``bucket`` and ``block`` there."""
+    schema = "release bigint, column_name string, first_bucket bigint, bucket_bits int, block_bits int"
+    layouts = [(run.release, run.column_name, run.first_bucket, run.bucket_bits, run.block_bits) for run in runs]
+    return values.join(F.broadcast(small_table(values.sparkSession, layouts, schema)), "column_name").selectExpr(
+        *values.columns,
+        "release",
+        "first_bucket",
+        f"first_bucket + shiftright(hash, {_HASH_BITS} - bucket_bits) AS bucket",
+        f"shiftright(hash, {_HASH_BITS} - block_bits) AS block",
+    )
 
 
 def _bit(word: int) -> str:
@@ -86,14 +109,7 @@ class ValueStore:
         empty = {(run.release, bucket) for run in self.runs for bucket in run.empty_buckets}
         paths = [f"{self._releases[n].location(table)}/bucket={b}" for n, b in files if (n, b) not in empty]
         reader = self._spark.read.schema(_SCHEMAS[table]).option("recursiveFileLookup", True)
-        return reader.parquet(*paths) if paths else self._spark.createDataFrame([], _SCHEMAS[table])
-
-    def _places(self) -> Column:
-        places = [
-            f"struct({run.release}L AS run, {_prefix(run.bucket_bits)} AS bucket, {_prefix(run.block_bits)} AS block)"
-            for run in self.runs
-        ]
-        return F.expr(f"inline(array({', '.join(places)}))")
+        return reader.parquet(*paths) if paths else small_table(self._spark, [], _SCHEMAS[table])
 
     def unseen(self, values: Measured) -> DataFrame:
         """Those of some distinct ``hashed`` values that are not stored yet.
@@ -102,46 +118,55 @@ class ValueStore:
         """
         if not self.runs:
             return values.table
-        probes = values.table.select("hash", self._places())
-        filters = self._read(FILTERS, probes.select("run", "bucket").distinct().collect())
-        size = values.rows * len(self.runs) * _PROBE_BYTES
-        probed = join_measured(filters, probes, ["run", "block"], "inner", size, hot=[])
+        probes = _placed(values.table, self.runs).select(*_BLOCK_KEY, "bucket", "hash")
+        filters = self._read(FILTERS, probes.select("release", "bucket").distinct().collect())
+        size = values.rows * max(Counter(run.column_name for run in self.runs).values()) * _PROBE_BYTES
+        probed = join_measured(filters, probes, _BLOCK_KEY, "inner", size, hot=[])
         gets_through = " AND ".join(f"{word} & {_bit(number)} != 0" for number, word in enumerate(_WORDS))
-        suspects = measured(probed.where(gets_through).select("run", "bucket", "hash"))
+        suspects = measured(probed.where(gets_through).select("release", "bucket", "hash"))
 
-        stored = self._read(VALUES, suspects.table.select("run", "bucket").distinct().collect())
+        stored = self._read(VALUES, suspects.table.select("release", "bucket").distinct().collect())
         alike = join_measured(stored, suspects.table.select("hash"), ["hash"], "left_semi", suspects.size, hot=[])
         seen = alike.selectExpr("column_name AS seen_column", "value AS seen_value").hint("merge")
         return values.table.join(seen, F.expr("column_name = seen_column AND value <=> seen_value"), "left_anti")
 
-    def _absorbed(self, rows: int) -> list[Run]:
-        """The runs that a new one takes in: those of its tier if that would be full, and so on upwards."""
-        absorbed: list[Run] = []
+    def _absorbed(self, name: str, rows: int) -> list[Run]:
+        """The runs that a column's new one takes in: those of its tier if that would be full, and so on upwards."""
+        own, absorbed = [run for run in self.runs if run.column_name == name], []
         while True:
             tier = self._layout.tier(rows + sum(run.rows for run in absorbed))
-            peers = [run for run in self.runs if run not in absorbed and self._layout.tier(run.rows) == tier]
+            peers = [run for run in own if run not in absorbed and self._layout.tier(run.rows) == tier]
             if len(peers) + 1 < self._layout.runs_per_merge:
                 return absorbed
             absorbed += peers
 
-    def _write(self, release: Release, values: DataFrame, rows: int) -> Run:
-        bucket_bits = _bits_for(rows, self._layout.values_per_file)
-        block_bits = max(bucket_bits, _bits_for(rows, _VALUES_PER_BLOCK))
-        filed = values.selectExpr("*", f"{_prefix(bucket_bits)} AS bucket").repartition(2**bucket_bits, "bucket")
+    def _laid_out(self, release: int, rows_by_column: Mapping[str, int]) -> Iterator[Run]:
+        first_bucket = 0
+        for name, rows in sorted(rows_by_column.items()):
+            bits = _bits_for(rows, self._layout.values_per_file)
+            yield Run(release, name, rows, first_bucket, bits, max(bits, _bits_for(rows, _VALUES_PER_BLOCK)))
+            first_bucket += 2**bits
+
+    def _write(self, release: Release, values: DataFrame, runs: Sequence[Run]) -> Sequence[Run]:
+        filed = _placed(values, runs).repartition(runs[-1].buckets.stop, "bucket")
         words = [F.expr(f"bit_or({_bit(number)}) AS {word}") for number, word in enumerate(_WORDS)]
-        filters = filed.groupBy("bucket", F.expr(f"{_prefix(block_bits)} AS block")).agg(*words)
-        tables = {VALUES: filed, FILTERS: filters.selectExpr(f"{release.number}L AS run", "*")}
+        tables = {VALUES: filed.drop(*_BLOCK_KEY), FILTERS: filed.groupBy("bucket", *_BLOCK_KEY).agg(*words)}
         writes = [partial(release.write, name, table, ["bucket"]) for name, table in tables.items()]
-        _, written = concurrently(self._spark, *writes)
-        filled = {bucket for (bucket,) in written.select("bucket").distinct().collect()} if bucket_bits else {0}
-        return Run(release.number, rows, bucket_bits, block_bits, sorted(set(range(2**bucket_bits)) - filled))
+        _, filters = concurrently(self._spark, *writes)
+        if not any(run.bucket_bits for run in runs):
+            return runs
+        filled = {bucket for (bucket,) in filters.select("bucket").distinct().collect()}
+        return [run._replace(empty_buckets=sorted(set(run.buckets) - filled)) for run in runs]
 
     def add(self, release: Release, new: Measured) -> None:
         """Write ``unseen`` values into a release. They belong to the stores that are opened once it is published."""
         runs = self.runs
         if new.rows:
-            absorbed = self._absorbed(new.rows)
-            earlier = [self._releases[run.release].read(VALUES).drop("bucket") for run in absorbed]
-            merged = self._write(release, union_all([new.table, *earlier]), new.rows + sum(r.rows for r in absorbed))
-            runs = [*(run for run in runs if run not in absorbed), merged]
+            rows = dict(new.table.groupBy("column_name").count().collect())
+            absorbed = [run for name, count in rows.items() for run in self._absorbed(name, count)]
+            for run in absorbed:
+                rows[run.column_name] += run.rows
+            earlier = self._read(VALUES, [(run.release, bucket) for run in absorbed for bucket in run.buckets])
+            merged = self._write(release, new.table.unionByName(earlier), list(self._laid_out(release.number, rows)))
+            runs = [*(run for run in runs if run not in absorbed), *merged]
         release.write_json("runs", [run._asdict() for run in runs])

@@ -47,6 +47,24 @@ def test_a_small_delivery_opens_only_the_files_that_hold_its_values(spark, out,
     assert unseen(*fresh, "7") == set(fresh) and opened[FILTERS] == 32 and opened[VALUES] <= 2
 
 
+def test_repeating_all_of_a_small_column_opens_no_file_of_a_large_one(spark, out, monkeypatch):
+    def deliver(name: str, start: int, end: int):
+        rows = spark.range(start, end).selectExpr("string(id) AS key", "string(id % 200) AS job", "string(id % 2) AS b")
+        return extend_profile(OutputFolder(spark, out), [Delivery(name, rows)], rows.columns, StoreLayout(1000))
+
+    deliver("first", 0, 15_000)
+    rows_read, read = {}, ValueStore._read
+
+    def watched(store: ValueStore, table: str, files: list):
+        rows_read[table] = rows_read.get(table, 0) + read(store, table, files).count()
+        return read(store, table, files)
+
+    monkeypatch.setattr(ValueStore, "_read", watched)
+    history = deliver("second", 15_000, 15_200).where("delivery = 'second'")
+    expected = [("b", 2, 0), ("job", 200, 0), ("key", 15_200, 200)]
+    assert rows_of(history, "column_name", "distinct_count", "new_values") == expected and rows_read[VALUES] == 202
+
+
 def test_a_profile_stays_exact_while_runs_are_split_and_merged(spark, out, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 3000)
     chance, seen, deliveries, expected = random.Random(0), set(), [], []
