@@ -28,7 +28,8 @@ from rowproof.functions.names import column
 from rowproof.llm import edit_search
 from rowproof.llm.documents import text_of
 from rowproof.llm.edit_search import AFTER_USER, FINISHED, START, UNUSABLE, EditSearch
-from rowproof.operators.joins import measured
+from rowproof.operators.joins import lookup, measured
+from rowproof.operators.running_totals import with_running_total
 from rowproof.sources.scratch import checkpoint, stage
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -198,7 +199,7 @@ def repair_conversations(
 
     A conversation of up to ``whole_turns`` rows is one run and is marked ``whole``; a longer one is cut into runs of
     at most ``run_turns``, of which a task routes ``fan_in`` at a time. These sizes never change a repair.
-    ``repaired_turns``, ``repair_summary`` and ``repair_digests`` take the result.
+    ``repaired_turns``, ``numbered_turns``, ``repair_summary`` and ``repair_digests`` take the result.
 
     Turns are ordered by number, null first, and equal numbers by role and text, so a repeated row is a duplicate. A
     null role or text is an empty one, and rows with a null id are one conversation. Other columns are not read, and
@@ -225,6 +226,29 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
     return placed.select("conv_id", "run", "position", "repaired.*")
 
 
+def _first_numbers(runs: DataFrame) -> DataFrame:
+    """Each run's ``first`` turn number: a running total over all conversations, less that at its own one's start."""
+    sizes = runs.select("conversation", "run", F.size("repaired").alias("size"))
+    totals = with_running_total(sizes, ["conversation", "run"], F.col("size"), "total")
+    starts = totals.selectExpr("conversation", "run", "bigint(total) - size AS start")
+    origins = starts.groupBy("conversation").agg(F.min("start").alias("origin"))
+    return lookup(starts, origins, ["conversation"]).selectExpr("conversation", "run", "start - origin AS first")
+
+
+def numbered_turns(repairs: DataFrame) -> DataFrame:
+    """The mended transcripts in the form of the input: ``conv_id``, ``turn`` (gapless from 0), ``role`` and ``text``.
+
+    Each also has its ``edit`` and ``source_turn``. The repairs are read three times, so store them first.
+    """
+    runs = repairs.select(F.struct("conv_id").alias("conversation"), "run", "whole", "repaired")
+    whole, cut = runs.where("whole").withColumn("first", F.lit(0)), runs.where("NOT whole")
+    placed = whole.unionByName(cut.join(_first_numbers(cut).hint("merge"), ["conversation", "run"]))
+    turns = placed.select("conversation.conv_id", "first", F.posexplode("repaired").alias("position", "mended"))
+    return turns.selectExpr(
+        "conv_id", "first + position AS turn", "mended.role", "mended.text", "mended.edit", "mended.turn AS source_turn"
+    )
+
+
 def _gaps(first: Column, last: Column, numbers: Column) -> Column:
     missing = F.coalesce(last.cast("decimal(20, 0)") - first + 1 - numbers, F.lit(0))
     return missing.try_cast("bigint").alias("gaps")

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from rowproof.functions.names import column
 from rowproof.functions.text import ascii_lower
 from rowproof.llm.batches import binary_column, buffers, chunks, offsets_of
-from rowproof.llm.documents import text_of, texts_of
+from rowproof.llm.documents import id_key, text_of, texts_of
 from rowproof.llm.shared_terms import SharingDag, mine_shared_sets
-from rowproof.operators.joins import measured
+from rowproof.operators.joins import lookup, measured
 from rowproof.operators.reshape import union_all
 from rowproof.operators.rows import first_rows_per_group
 from rowproof.sources.scratch import stage
@@ -179,3 +179,21 @@ def search(
         return dealt.selectExpr("item_id", "0 AS rank", "0L AS doc_id", "0L AS score")
     texts = texts_of(docs, id_column, text_column)
     return union_all(_search_block(texts, block, k, bm25) for block in blocks)
+
+
+def with_matched_terms(matches: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Stored results of ``search`` with their sorted ``matched_terms``, and the ``coverage`` of the item's by those.
+
+    Scores only compare the documents of one item, whereas coverage shows which items are copied at all. The tables
+    have the default column names, and rows with one id count together. Only the matched texts are split into terms.
+    """
+    term = F.explode(F.array_distinct(F.regexp_extract_all(ascii_lower(text_of("text")), F.lit(TERM), 0))).alias("term")
+    item, doc = F.struct("item_id").alias("item"), id_key("doc_id").alias("doc")
+    keyed = matches.select(item, "rank", doc, "score")
+    matched = lookup(docs.select(doc, "text"), keyed.select("doc").distinct(), ["doc"], "left_semi")
+    held = matched.select("doc", term).distinct().withColumn("shared", F.col("term"))
+    asked = lookup(items.select(item, term).distinct(), keyed, ["item"], "inner")
+    grouped = lookup(asked, held, ["doc", "term"]).groupBy(*keyed.columns)
+    shown = F.sort_array(F.collect_list("shared")).alias("matched_terms")
+    described = grouped.agg(shown, (F.count("shared") / F.count("*")).alias("coverage"))
+    return described.selectExpr("item.item_id", "rank", "doc.id AS doc_id", "score", "matched_terms", "coverage")
