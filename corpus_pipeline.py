@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowproof.llm.decontamination import benchmark_windows, drop_contaminated
 from rowproof.llm.exact_dedup import drop_copies
+from rowproof.llm.jobs import run_packing
 from rowproof.llm.near_dedup import drop_near_copies
-from rowproof.llm.queries import GOOD_SCORE, packed_digests, quality_model
+from rowproof.llm.queries import GOOD_SCORE, SEQUENCE_TOKENS, packed_digests, quality_model
+from rowproof.llm.tokenization import Tokenization
 from rowproof.sources.scratch import stage
 from rowproof.sources.tables import read_table
 
@@ -57,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def publish_sequences(spark: SparkSession, sf_dir: str, tokenization: Tokenization, output_dir: str) -> DataFrame:
+    """Like ``run``, but end in the ``sequences`` themselves, with their token ids, for a trainer to read."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES[:-1]:
+        docs = stage(apply(spark, docs, sf_dir), name)
+    return run_packing(docs, tokenization, SEQUENCE_TOKENS, output_dir).read("sequences")
