@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rowproof.llm.queries import quality_model
+from rowproof.llm.tokenization import Tokenization, tokenizer_file
 from rowproof.sources.scratch import stage
 from tests.llm.support import awkward_rows, corpus, prose
 from tests.support import assert_same_rows, frame, rows_of
@@ -28,6 +31,17 @@ def test_only_clean_and_distinct_documents_are_packed(spark, tables):
     assert {row["doc_id"] for row in corpus_pipeline.run(spark, tables).collect()} == {*range(1, 120), 300}
 
 
+def test_the_published_sequences_decode_to_the_clean_texts(spark, tables, out):
+    path, texts = tokenizer_file("byte_bpe_50k.json"), {}
+    tokenizer = Tokenizer.from_file(path)
+    for sequence in corpus_pipeline.publish_sequences(spark, tables, Tokenization.load(path, 0), out).collect():
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        pieces = np.split(ids, np.cumsum(sequence["lengths"])[:-1])
+        assert len(ids) <= 2048 and all(piece[-1] == 0 for piece in pieces)
+        texts |= {doc_id: tokenizer.decode(piece[:-1].tolist()) for doc_id, piece in zip(sequence["doc_ids"], pieces)}
+    assert texts == {**dict(enumerate(CLEAN[1:], 1)), 300: CLEAN[0]}
+
+
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "empty"])
 def test_each_stage_takes_awkward_and_empty_input(spark, tables, rows):
     docs = stage(corpus(spark, rows), "docs")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
+from statistics import fmean
 
+import pytest
 from pyspark.sql import functions as F
 
+from rowproof.llm import secret_scan
 from rowproof.llm.forest import train_forest
 from rowproof.llm.secret_scan import find_candidates, scan_for_secrets, train_secret_model
 from tests.llm.support import awkward_rows, corpus, prose
@@ -49,6 +53,34 @@ def test_a_forest_learns_what_no_single_split_shows(spark):
     right = (forest.probability(F.col("vector")) > 0.5) == F.col("label")
     assert points.where("seed >= 2000").where(right).count() >= 930
 
+    def walk(node: int, vector: list[float]) -> float:
+        while forest.child[node] != node:
+            node = forest.child[node] + (vector[forest.feature[node]] > forest.threshold[node])
+        return forest.share[node]
+
+    for vector, probability in points.select("vector", forest.probability(F.col("vector"))).collect():
+        assert probability == pytest.approx(fmean(walk(root, vector) for root in range(12)))
+
+
+def _value_features(value: str, dictionary: tuple[str, ...]) -> list[float]:
+    kinds = "".join("a" if "a" <= c <= "z" else "A" if "A" <= c <= "Z" else "9" if c.isdigit() else "-" for c in value)
+    changes, size = [first + second for first, second in pairwise(kinds) if first != second], max(len(value), 1)
+    covered = at = 0
+    while at < len(value):
+        longest = max((len(word) for word in dictionary if value.lower().startswith(word, at)), default=0)
+        covered, at = covered + longest, at + max(longest, 1)
+    between_letter_and_digit = sum(change.lower() in ("a9", "9a") for change in changes)
+    counts = len(changes), between_letter_and_digit, changes.count("aA"), kinds.count("9"), kinds.count("-")
+    return [size, *(count / size for count in counts), len(set(value)) / min(size, 64), covered / size]
+
+
+def test_the_features_of_a_value_equal_plain_python(spark):
+    chance, dictionary = random.Random(0), ("the", "there", "here")
+    values = ["".join(chance.choices([*"aZ09_+é", "The", "re", "here"], k=size)) for size in range(1, 90)]
+    findings = frame(spark, FINDINGS, *[(value, None, None, None, None) for value in values])
+    for value, vector in findings.select("value", secret_scan._vector(dictionary)).collect():
+        assert vector[:8] == pytest.approx(_value_features(value, dictionary))
+
 
 def test_false_positives_are_removed_from_unseen_files(spark):
     training, unseen = (

@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import html
+import http.client
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from rowproof.llm.warc import RECORD_SCHEMA, list_archives, parse_fields, read_records, write_records
 from rowproof.llm.warc_derivatives import build_derivatives, derive_records
 from rowproof.llm.web_pages import parse_response, read_page
+from tests.llm.support import prose
 from tests.support import assert_same_rows, frame, rows_of
 
 PAGE = (
@@ -140,3 +144,39 @@ def test_null_empty_and_repeated_responses(spark, out):
     )
     assert derived.count() == 5 and derived.distinct().count() == 3
     assert read_records(build_derivatives(frame(spark, "path string"), out)).count() == 0
+
+
+def _by_the_standard_library(path: Path) -> list[tuple[http.client.HTTPMessage, bytes]]:
+    records = []
+    with gzip.open(path) as file:
+        while version := file.readline():
+            fields = http.client.parse_headers(file)
+            records.append((fields, file.read(int(fields["Content-Length"]))))
+            assert version.startswith(b"WARC/1.") and file.read(4) == b"\r\n\r\n"
+    return records
+
+
+def _served(text: str, chance: random.Random) -> bytes:
+    """A response that shows the lines as paragraphs, in some character set, compression and framing."""
+    charset = chance.choice(["utf-8", "iso-8859-1"])
+    body = "".join(f"<p>{html.escape(line)}</p>" for line in text.split("\n")).encode(charset)
+    fields = [f"Content-Type: text/html; charset={charset}"]
+    if chance.random() < 0.5:
+        cut = chance.randrange(len(body))
+        body, fields = gzip.compress(body[:cut]) + gzip.compress(body[cut:]), [*fields, "Content-Encoding: gzip"]
+    if chance.random() < 0.5:
+        parts = [*(body[start : start + 26] for start in range(0, len(body), 26)), b""]
+        body = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in parts)
+        fields.append("Transfer-Encoding: chunked")
+    return _http(body, *fields)
+
+
+def test_another_reader_finds_each_pages_text_however_it_was_served(spark, tmp_path, out):
+    texts = {f"page{n}": "\n".join(" <&> ".join(prose(n + k, 9)) for k in range(1 + n % 7)) for n in range(80)}
+    archive = b"".join(_record(name, _served(text, random.Random(name))) for name, text in texts.items())
+    (tmp_path / "a.warc").write_bytes(archive)
+    build_derivatives(list_archives(spark, f"{tmp_path}/*.warc"), out).collect()
+    records = [record for path in Path(out).rglob("*.wet.gz") for record in _by_the_standard_library(path)]
+    assert all(fields["WARC-Block-Digest"] == _sha1(block) for fields, block in records)
+    found = [(fields["WARC-Refers-To"], block.decode()) for fields, block in records]
+    assert_same_rows(found, [(f"<urn:{name}>", text) for name, text in texts.items()])
