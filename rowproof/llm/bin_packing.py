@@ -106,9 +106,13 @@ def _sweep(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> bool
 
 def improve(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Move items, and exchange one or two for one or two, until no bin gains or no bin can be saved."""
-    bins, fewest = [list(items) for items in bins], -(-sum(lengths) // capacity)
-    while len(bins) > fewest and _sweep(bins, lengths, capacity):
-        bins = [items for items in bins if items]
+    bins, fewest, idle_sweeps = [list(items) for items in bins], -(-sum(lengths) // capacity), 0
+    while len(bins) > fewest and idle_sweeps < 2:
+        if _sweep(bins, lengths, capacity):
+            bins, idle_sweeps = [items for items in bins if items], 0
+        else:
+            # Of two equally full bins only the earlier takes from the later, so they also try the other way round.
+            bins, idle_sweeps = bins[::-1], idle_sweeps + 1
     return bins
 
 

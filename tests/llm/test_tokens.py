@@ -6,13 +6,13 @@ import random
 import zlib
 from collections import defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, combinations, permutations
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -113,6 +113,40 @@ def test_every_item_is_packed_once_within_the_capacity(longest):
     assert len(bins) <= len(bin_packing.best_fit_decreasing(lengths, 100))
 
 
+def _fewest_bins(lengths: list[int], capacity: int) -> int:
+    """By trying every item in every bin."""
+    states = {()}
+    for length in lengths:
+        opened = [(*fills, 0) for fills in states]
+        placed = ((*fills[:at], fill + length, *fills[at + 1 :]) for fills in opened for at, fill in enumerate(fills))
+        states = {tuple(sorted(filter(None, fills))) for fills in placed if max(fills) <= capacity}
+    return min(map(len, states))
+
+
+def test_packing_nearly_always_reaches_the_exhaustive_optimum():
+    cases = [random.Random(seed).choices(range(15, 60), k=9) for seed in range(200)]
+    wasted = [len(bin_packing.pack(lengths, 100)) - _fewest_bins(lengths, 100) for lengths in cases]
+    assert set(wasted) <= {0, 1} and sum(wasted) <= 2
+
+
+@given(st.lists(st.integers(1, 30), max_size=25))
+@example([1, 3, 3, 5, 6, 7, 7, 7, 10, 10, 16, 21, 21])
+def test_while_a_bin_might_be_saved_no_exchange_is_left_that_raises_the_squared_fill(lengths):
+    bins = [[lengths[item] for item in items] for items in bin_packing.pack(lengths, 30)]
+
+    def handfuls(items: list[int]) -> set[int]:
+        return {sum(chosen) for size in range(3) for chosen in combinations(items, size)}
+
+    gains = [
+        taken - given
+        for fuller, emptier in permutations(bins, 2)
+        for given in handfuls(fuller)
+        for taken in handfuls(emptier)
+        if sum(fuller) >= sum(emptier) and 0 < taken - given <= 30 - sum(fuller)
+    ]
+    assert not gains or len(bins) == -(-sum(lengths) // 30)
+
+
 def _expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
     pieces = []
     for doc_id, text in rows:
