@@ -143,7 +143,8 @@ def test_a_listing_names_files_as_spark_does(spark, landing):
 @pytest.mark.parametrize("pattern", ["*/2025-0[12]/*.csv", "{north,so?th}/2025-0[^2]", "*.csv", "*th/"])
 def test_a_pattern_selects_the_files_that_spark_selects(spark, tmp_path, pattern):
     names = product(["north", "south", "far west"], ["2025-01", "2025-02", "2025-03"], ["a.csv", "b.txt", "late/c.csv"])
-    path = f"{_land(tmp_path, {'/'.join(name): 'id' for name in [*names, ['top.csv'], ['north', 'd.csv']]})}/{pattern}"
+    folder = _land(tmp_path, dict.fromkeys([*map("/".join, names), "top.csv", "north/d.csv"], "id"))
+    path = f"{folder}/{pattern}"
     native = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     assert rows_of(byte_ranges.list_files(spark, path)) == rows_of(native, "_metadata.file_path", "length") != []
 
