@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.jobs import audit, auto_audit, csv_folders, exports, retries, rule_import, running_audit
+from rowproof.jobs.cumulative_audit import run_cumulative_audit
 from rowproof.jobs.incremental import Delivery
 from rowproof.operators.reshape import text_columns
 from rowproof.operators.rows import SAMPLE_ROWS
@@ -124,6 +125,13 @@ def _audit_delivery(spark: SparkSession, args: argparse.Namespace) -> int:
     return _report_summary(verdicts.where(F.col("delivery") == name))
 
 
+def _audit_so_far(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add one more delivery, named like its file, and judge all rows so far, keys and correlations included."""
+    df, name = _source(spark, args)
+    output, rules = OutputFolder(spark, args.output), _rules(spark, args.rules, args.code)
+    return _report_summary(run_cumulative_audit(output, [Delivery(name, df)], rules).where(F.col("delivery") == name))
+
+
 def _audit_drafts(spark: SparkSession, args: argparse.Namespace) -> int:
     """Try several rule lists in order on 20 rows, and audit every row with the first that runs."""
     drafts = [_rules(spark, path, args.code) for path in args.drafts]
@@ -183,6 +191,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "import-rules": (_import_rules, "source rules output --format"),
     "audit": (_audit, "source rules output --format --metadata --code"),
     "audit-delivery": (_audit_delivery, "source rules output --format --code"),
+    "audit-so-far": (_audit_so_far, "source rules output --format --code"),
     "audit-drafts": (_audit_drafts, "source drafts output --format --code"),
     "auto-audit": (_auto_audit, "source output --format"),
     "quarantine": (_quarantine, "source rules output --format --code"),

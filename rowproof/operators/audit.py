@@ -152,8 +152,8 @@ def key_counts(df: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> Dat
     return totals.withColumn("failure_count", F.col("total_rows") - F.col("distinct_keys"))
 
 
-def _correlation_counts(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
-    measured = pair_correlations(df, [rule.target_columns for rule in rules], by)
+def correlation_counts(measured: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """The ``failure_counts`` of correlation rules, from the ``pair_correlations`` of their targets."""
     defined = F.col("r").isNotNull()
     holds = [F.when((F.col("pair") == index) & defined, F.expr(rule.condition)) for index, rule in enumerate(rules)]
     return measured.withColumn("holds", F.coalesce(*holds)).select(
@@ -176,7 +176,8 @@ def failure_counts(audited: DataFrame, rules: Sequence[Rule], by: Sequence[str]
         counted = key_counts(audited, rule.target_columns, by)
         parts.append(counted.drop("distinct_keys").withColumn("rule_id", F.lit(rule.rule_id)))
     if correlation_rules := rules_of_type(rules, CORRELATION_CHECK):
-        return union_all([*parts, _correlation_counts(audited, correlation_rules, by)])
+        measured = pair_correlations(audited, [rule.target_columns for rule in correlation_rules], by)
+        return union_all([*parts, correlation_counts(measured, correlation_rules, by)])
     return union_all(parts).withColumns({"r": double(None), "holds": F.lit(None).cast("boolean")})
 
 
@@ -186,9 +187,12 @@ def summarize(audited: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     ``metric_value`` is the share of failing rows, which passes up to the threshold; for a correlation rule it
     is ``r``, judged by the condition. Both it and ``passed`` are null where there is nothing to measure.
     """
-    described = failure_counts(audited, rules, by).join(
-        F.broadcast(rules_as_table(audited.sparkSession, rules)), "rule_id"
-    )
+    return judge_counts(failure_counts(audited, rules, by), rules, by)
+
+
+def judge_counts(counts: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """``summarize`` from ``failure_counts`` that are known already."""
+    described = counts.join(F.broadcast(rules_as_table(counts.sparkSession, rules)), "rule_id")
     is_correlation = F.col("rule_type").eqNullSafe(CORRELATION_CHECK)
     share = ratio("failure_count", "total_rows")
     return described.select(

@@ -37,11 +37,21 @@ def _side_by_side(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[
     return grouped.select(*map(column, by), F.inline("_pairs"))
 
 
-def _from_matrices(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    position = {name: index for index, name in enumerate(dict.fromkeys(name for pair in pairs for name in pair))}
+def _with_r(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    r = pearson(F.col("products"), F.col("squares_a"), F.col("squares_b"))
+    return moments.select(*map(column, by), "pair", "total_rows", "pair_rows", r.alias("r"))
+
+
+def paired_columns(pairs: Sequence[tuple[str, str]]) -> list[str]:
+    return sorted({name for pair in pairs for name in pair})
+
+
+def correlations_from_moments(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``pair_correlations`` from the ``comoments`` of the ``paired_columns``, which may be stored or merged ones."""
+    position = {name: index for index, name in enumerate(paired_columns(pairs))}
     wanted = [(index, *sorted(map(position.get, pair))) for index, pair in enumerate(pairs)]
-    numbered = small_table(df.sparkSession, wanted, "pair int, a int, b int")
-    return with_zero_counts(numbered.join(comoments(df, list(position)), ["a", "b"], "left"))
+    numbered = small_table(moments.sparkSession, wanted, "pair int, a int, b int")
+    return _with_r(with_zero_counts(numbered.join(moments, ["a", "b"], "left")))
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
@@ -51,10 +61,10 @@ def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Seque
     or a constant side. All pairs share one scan that copies no row: a few pairs, or those of groups, as plain
     aggregates, and many through ``comoments``.
     """
-    require_numeric(df, {name for pair in pairs for name in pair})
-    moments = _side_by_side(df, pairs, by) if by or len(pairs) <= FEW_PAIRS else _from_matrices(df, pairs)
-    r = pearson(F.col("products"), F.col("squares_a"), F.col("squares_b"))
-    return moments.select(*map(column, by), "pair", "total_rows", "pair_rows", r.alias("r"))
+    require_numeric(df, paired_columns(pairs))
+    if by or len(pairs) <= FEW_PAIRS:
+        return _with_r(_side_by_side(df, pairs, by), by)
+    return correlations_from_moments(comoments(df, paired_columns(pairs)), pairs)
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,21 +45,31 @@ class Code:
         return built
 
 
+def _as_series(values: pa.Array) -> pd.Series:
+    series = values.to_pandas()
+    return series.dt.tz_localize(None) if isinstance(series.dtype, pd.DatetimeTZDtype) else series
+
+
 def vectorised(test: Callable[..., pd.Series]) -> Callable[..., Column]:
     """Turn a function from pandas Series, one per target, to a boolean Series into a predicate.
 
-    As everywhere, null passes: the function sees only the rows in which no target is null or NaN.
+    As everywhere, null passes: the function sees only the rows in which no target is null or NaN. The others go before
+    pandas gets the batch, as it would round 64-bit integers to doubles beside a null. A struct arrives as a dict, and
+    a timestamp as the session's local time.
     """
 
-    def over_batch(*targets: pd.Series) -> pd.Series:
-        filled = pd.concat(targets, axis=1).notna().all(axis=1)
-        verdicts = pd.Series(pd.NA, filled.index, "boolean")
+    def over_batch(*targets: pa.Array) -> pa.Array:
+        filled = ~np.any([values.is_null(nan_is_null=True).to_numpy(zero_copy_only=False) for values in targets], 0)
+        verdicts = pd.Series(pd.NA, range(len(filled)), "boolean")
         if filled.any():
-            verdicts[filled] = pd.array(test(*(values[filled] for values in targets)), "boolean")
-        return verdicts
+            found = pd.array(test(*(_as_series(values.filter(filled)) for values in targets)), "boolean")
+            if len(found) != filled.sum():
+                raise ValueError(f"{test.__name__} gave {len(found)} verdicts for {filled.sum()} rows.")
+            verdicts[filled] = found
+        return pa.array(verdicts, pa.bool_())
 
     def predicate(*targets: Column) -> Column:
-        return F.pandas_udf(over_batch, "boolean")(*targets)
+        return F.arrow_udf(over_batch, "boolean")(*targets)
 
     over_batch.__name__ = predicate.__name__ = test.__name__
     return predicate

@@ -12,6 +12,7 @@ from rowproof.concurrency import concurrently
 from rowproof.jobs import audit as audit_jobs
 from rowproof.jobs import incremental
 from rowproof.jobs.auto_audit import run_auto_audit
+from rowproof.jobs.cumulative_audit import run_cumulative_audit
 from rowproof.jobs.retries import load_attempts, run_audit_with_retries
 from rowproof.jobs.running_audit import run_running_audit
 from rowproof.operators import audit, trials
@@ -217,3 +218,19 @@ def incremental_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "failure_count",
         "passed",
     )
+
+
+def cumulative_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts on all shipments up to each month, from that month's rows and stored keys, moments and counts.
+
+    The rules are the approved ones but for outliers, which ``incremental_outlier_audit`` follows.
+    """
+    shipments = read_table(spark, data_dir, "shipments")
+    deliveries = incremental.monthly_deliveries(shipments, "order_date", undated_first=True)
+    approved = [rule for rule in suite(spark, data_dir, "shipments_v1") if rule.rule_type != rules.OUTLIER]
+    output = OutputFolder(spark, new_folder(spark, "verdicts"))
+    verdicts = run_cumulative_audit(output, deliveries or [incremental.Delivery("undated", shipments)], approved)
+    month = F.col("delivery").try_cast("date").alias("order_month")
+    return verdicts.where(F.col("total_rows") > 0).select(
+        month, "rule_id", "rule_type", "total_rows", "failure_count", "metric_value", "passed"
+    )

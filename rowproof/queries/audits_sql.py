@@ -54,13 +54,14 @@ _SHIPMENT_KEYS = {
     "dq_42": "shipment_id",
     "dq_43": "contact_row_id::VARCHAR, product_code, order_date::VARCHAR",
 }
+_SHIPMENT_PAIRS = [
+    ("dq_52", "weight_kg", "freight", "r >= 0.7"),
+    ("dq_53", "distance_m", "freight", "r BETWEEN 0.6 AND 1"),
+    ("dq_54", "amount", "tax_rate", "r BETWEEN -0.2 AND 0.2"),
+]
 _SHIPMENT_CORRELATIONS = union(
     f"SELECT '{rule_id}' AS rule_id, r, {test} AS holds FROM ({pearson('shipments', first, second)})"
-    for rule_id, first, second, test in [
-        ("dq_52", "weight_kg", "freight", "r >= 0.7"),
-        ("dq_53", "distance_m", "freight", "r BETWEEN 0.6 AND 1"),
-        ("dq_54", "amount", "tax_rate", "r BETWEEN -0.2 AND 0.2"),
-    ]
+    for rule_id, first, second, test in _SHIPMENT_PAIRS
 )
 
 APPLY_DQ_RULES_TYPED = f"""
@@ -76,6 +77,33 @@ UNION ALL
 SELECT rule_id, rule_type, (SELECT count(*) FROM shipments), {flag("holds")}, r, holds
 FROM ({_SHIPMENT_CORRELATIONS}) JOIN dq_rules USING (rule_id)"""
 
+_UNFENCED_RULES = {rule_id: test for rule_id, test in _SHIPMENT_RULES.items() if rule_id != "dq_51"}
+_CORRELATIONS_SO_FAR = union(
+    f"""SELECT order_month, '{rule_id}' AS rule_id, count(*) AS total_rows,
+               CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r, {test} AS holds
+        FROM (
+            SELECT order_month, isfinite({first}::DOUBLE) AND isfinite({second}::DOUBLE) AS paired,
+                   CASE WHEN paired THEN {first}::DOUBLE END AS x, CASE WHEN paired THEN {second}::DOUBLE END AS y
+            FROM so_far
+        ) GROUP BY order_month"""
+    for rule_id, first, second, test in _SHIPMENT_PAIRS
+)
+
+# Each month audits all rows up to it anew.
+CUMULATIVE_AUDIT = f"""
+WITH filed AS (
+    SELECT *, date_trunc('month', coalesce(order_date, min(order_date) OVER ()))::DATE AS delivered FROM shipments
+), so_far AS (
+    SELECT * FROM (SELECT DISTINCT delivered AS order_month FROM filed)
+    JOIN filed ON delivered <= order_month OR delivered IS NULL
+)
+SELECT order_month, rule_id, rule_type, total_rows, failure_count, {_RATIO} AS metric_value,
+       metric_value <= threshold AS passed
+FROM ({failure_counts("so_far", _UNFENCED_RULES, _SHIPMENT_KEYS, "order_month")}) JOIN dq_rules USING (rule_id)
+UNION ALL
+SELECT order_month, rule_id, rule_type, total_rows, {flag("holds")}, r, holds
+FROM ({_CORRELATIONS_SO_FAR}) JOIN dq_rules USING (rule_id)"""
+
 _ORDER_LINE_RULES = {
     "dq_01": "l_orderkey IS NOT NULL",
     "dq_02": "l_discount BETWEEN 0 AND 0.08",

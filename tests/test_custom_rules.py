@@ -246,3 +246,16 @@ def test_the_custom_contact_rules_equal_plain_python_and_sql(spark, any_dir):
     verdicts = audits.apply_custom_rules(spark, any_dir)
     assert_same_rows(rows_of(verdicts), expected)
     assert_matches_sql(verdicts.where("rule_id <> 'dq_03'"), audits_sql.CUSTOM_RULE_VERDICTS, any_dir)
+
+
+def test_vectorised_code_sees_exact_values_beside_nulls(spark):
+    # The first number is odd, but as a double it would be even.
+    rows = frame(spark, "id bigint, place struct<city string, zip string>", (2**60 + 1, ("a", None)), (None, None))
+    rows = rows.coalesce(1).withColumn("moment", F.expr("timestamp'2025-01-01 09:00:00'"))
+    applied = [
+        rules.expression("odd", ["id"], vectorised(lambda ids: ids % 2 == 1)),
+        rules.expression("zip", ["place"], vectorised(lambda places: places.str["zip"].notna())),
+        rules.expression("at_nine", ["moment"], vectorised(lambda moments: moments.dt.hour == 9)),
+    ]
+    summary = apply_dq_rules(rows, None, applied).summary
+    assert rows_of(summary, "rule_id", "failure_count") == [("at_nine", 0), ("odd", 0), ("zip", 1)]
