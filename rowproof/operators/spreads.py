@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowproof.concurrency import concurrently
 from rowproof.functions.names import column
-from rowproof.functions.numbers import is_finite, parse_number
+from rowproof.functions.numbers import finite, is_finite, parse_number
 from rowproof.operators.histograms import column_quartiles
 from rowproof.operators.reshape import stack_values, text_columns
 from rowproof.plans.params import IQR, ZSCORE, Measure, Spread
@@ -23,34 +22,42 @@ Spreads = Mapping[Measure, Spread]
 SKETCH_SIZE = 1024
 # Dividing by this power of two is exact, and brings the square of any double back into range.
 _SHRINK = 2.0**600
+_SAFE_TO_SQUARE = 2.0**400
 
 
 def measures_of(rules: Sequence[Rule]) -> list[Measure]:
     return list(dict.fromkeys(rule.measure for rule in rules_of_type(rules, OUTLIER)))
 
 
+def number_of(df: DataFrame, target: str) -> Column:
+    """A target that is text is read as a number, or as null where it is none."""
+    return parse_number(column(target)) if target in text_columns(df) else column(target)
+
+
 def as_numbers(df: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """Only the targets, those that are text read as numbers, or as null where they are none."""
-    texts = text_columns(df)
-    numbers = {name: parse_number(column(name)) if name in texts else column(name) for name in targets}
-    return df.select(*[number.alias(name) for name, number in numbers.items()])
+    """Only the ``number_of`` each target."""
+    return df.select(*[number_of(df, name).alias(name) for name in dict.fromkeys(targets)])
 
 
 def _finite_values(numbers: DataFrame, targets: Sequence[str]) -> DataFrame:
     return stack_values(numbers, targets, "double").where(is_finite(F.col("value")))
 
 
-def _means_and_deviations(numbers: DataFrame, targets: Sequence[str], scale: float = 1.0) -> dict[str, Spread]:
-    """Equal values have exactly their own mean and no deviation. Huge ones are measured again on a smaller scale."""
+def mean_and_deviation(value: Column) -> tuple[Column, Column]:
+    """Aggregates for the mean and the sample standard deviation of finite values.
+
+    Equal values have exactly their own mean and no deviation. Huge ones are measured on a smaller scale.
+    """
+    varies, small = F.min(value) < F.max(value), value / _SHRINK
+    mean, deviation = (F.coalesce(finite(of(value)), of(small) * _SHRINK) for of in (F.avg, F.stddev_samp))
+    return F.when(varies, mean).otherwise(F.min(value)), F.when(varies, deviation).otherwise(0.0)
+
+
+def _means_and_deviations(numbers: DataFrame, targets: Sequence[str]) -> dict[str, Spread]:
     if not targets:
         return {}
-    value = F.col("value") / scale
-    varies = F.min(value) < F.max(value)
-    figures = F.when(varies, F.avg(value)).otherwise(F.min(value)), F.when(varies, F.stddev_samp(value)).otherwise(0.0)
-    rows = _finite_values(numbers, targets).groupBy("column_name").agg(*figures).collect()
-    found = {name: (mean * scale, deviation * scale) for name, mean, deviation in rows}
-    overflowed = [name for name, spread in found.items() if scale == 1 and not all(map(math.isfinite, spread))]
-    return found | _means_and_deviations(numbers, overflowed, _SHRINK)
+    figures = _finite_values(numbers, targets).groupBy("column_name").agg(*mean_and_deviation(F.col("value")))
+    return {name: (mean, deviation) for name, mean, deviation in figures.collect()}
 
 
 def exact_spreads(df: DataFrame, rules: Sequence[Rule]) -> Spreads:
@@ -70,27 +77,30 @@ def exact_spreads(df: DataFrame, rules: Sequence[Rule]) -> Spreads:
 
 def number_summaries(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """A row of bounded size for each target with finite values: their count, a quantile ``sketch`` and moments."""
-    varies = F.min("value") < F.max("value")
-    numbers = as_numbers(df, targets)
+    numbers, (mean, deviation) = as_numbers(df, targets), mean_and_deviation(F.col("value"))
     return _finite_values(numbers, numbers.columns).groupBy("column_name").agg(
         F.count("*").alias("finite_count"),
         F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"),
-        F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("mean"),
-        F.when(varies, F.var_pop("value") * F.count("*")).otherwise(0.0).alias("squares"),
+        mean.alias("mean"),
+        deviation.alias("stddev"),
     )
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Several ``number_summaries`` of each column as one, as if it had been taken over all their values."""
     count, mean, same_column = F.col("finite_count"), F.col("mean"), Window.partitionBy("column_name")
+    is_huge = F.max(F.greatest(F.abs(mean), "stddev")).over(same_column) > _SAFE_TO_SQUARE
+    scaled = summaries.withColumn("scale", F.when(is_huge, _SHRINK).otherwise(1.0))
+    scaled = scaled.withColumns({name: F.col(name) / F.col("scale") for name in ("mean", "stddev")})
     lowest = F.min(mean).over(same_column)
-    shares = summaries.withColumns({"lowest": lowest, "share": count / F.sum(count).over(same_column)})
+    shares = scaled.withColumns({"lowest": lowest, "share": count / F.sum(count).over(same_column)})
     overall = F.col("lowest") + F.sum(F.col("share") * (mean - F.col("lowest"))).over(same_column)
+    squares = F.sum((count - 1) * F.pow("stddev", 2) + count * F.pow(mean - F.col("overall"), 2))
     return shares.withColumn("overall", overall).groupBy("column_name").agg(
         F.sum(count).alias("finite_count"),
         F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
-        F.min("overall").alias("mean"),
-        F.sum(F.col("squares") + count * F.pow(mean - F.col("overall"), 2)).alias("squares"),
+        (F.min("overall") * F.min("scale")).alias("mean"),
+        (F.sqrt(squares / F.greatest(F.sum(count) - 1, F.lit(1))) * F.min("scale")).alias("stddev"),
     )
 
 
@@ -102,5 +112,5 @@ def summary_figures(summaries: DataFrame) -> DataFrame:
         F.kll_sketch_get_quantile_double("sketch", F.lit(0.25)).alias("q1"),
         F.kll_sketch_get_quantile_double("sketch", F.lit(0.75)).alias("q3"),
         "mean",
-        F.sqrt(F.col("squares") / F.greatest(F.col("finite_count") - 1, F.lit(1))).alias("stddev"),
+        "stddev",
     )

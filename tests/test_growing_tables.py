@@ -23,7 +23,7 @@ from rowproof.operators.value_store import FILTERS, VALUES, StoreLayout, ValueSt
 from rowproof.queries import audits, streams
 from rowproof.sources.tables import read_stream
 from rowproof.streaming.outliers import start_running_audit
-from tests.support import frame, rows_of, table_rows
+from tests.support import assert_same_rows, frame, rows_of, table_rows
 
 
 def test_a_small_delivery_opens_only_the_files_that_hold_its_values(spark, out, monkeypatch):
@@ -118,6 +118,14 @@ def test_a_running_audit_takes_other_rules_and_columns_without_finite_values(spa
     assert OutputFolder(spark, out).current("outliers").columns == [*rows.columns, "broken_fences_2"]
 
 
+def test_a_value_too_large_to_square_is_flagged_and_leaves_the_state_usable(spark, out):
+    parts = [[*map(float, range(30)), 1e200], [1.0, -1e250]]
+    deliveries = [Delivery(f"d{n}", frame(spark, "x double", *zip(part))) for n, part in enumerate(parts)]
+    verdicts = run_running_audit(OutputFolder(spark, out), deliveries, [rules.outlier("r", "x", method="zscore")])
+    expected = [("d0", statistics.stdev(parts[0]), 1), ("d1", statistics.stdev(parts[0] + parts[1]), 1)]
+    assert_same_rows(rows_of(verdicts, "delivery", "stddev", "failure_count"), expected)
+
+
 def test_the_monthly_fences_are_within_their_rank_error_and_the_counts_exact(spark, awkward_dir):
     rows = table_rows(awkward_dir, "shipments")
     earliest = min(row["order_date"] for row in rows if row["order_date"])
