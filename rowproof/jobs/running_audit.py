@@ -34,6 +34,8 @@ def validate_running_rules(rows: DataFrame, rules: Sequence[Rule]) -> None:
     validate_rules(rows, rules)
     if not rules_of_type(rules, OUTLIER):
         raise RuleError("A running audit needs an outlier rule; other rules keep no state.")
+    if grouped := [rule.rule_id for rule in rules if rule.grouped_by]:
+        raise RuleError(f"A running audit keeps one summary per column, not per group: {', '.join(grouped)}.")
 
 
 def _fences(rule: Rule, spreads: Spreads) -> tuple[float | None, float | None]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowproof.functions.names import column, enclosed, sql_name, sql_string, unused_name
 from rowproof.functions.numbers import double, ratio
 from rowproof.operators.correlation import pair_correlations
+from rowproof.operators.group_fences import with_group_fences
 from rowproof.operators.reshape import pick, union_all
 from rowproof.operators.spreads import Spreads, exact_spreads
 from rowproof.plans.metadata import DatasetDescription
@@ -53,11 +54,12 @@ def with_flag(df: DataFrame, name: str, is_good: Column) -> DataFrame:
     return df.withColumn(flag, violation_flag(is_good))
 
 
-def _flag(rule: Rule, spreads: Spreads) -> Column:
+def _flag(rule: Rule, spreads: Spreads, group_fences: str | None = None) -> Column:
     if rule.code:
         return violation_flag(rule.code.on(rule.target_columns)).alias(rule.flag)
-    is_fenced = rule.rule_type == OUTLIER and rule.params
-    condition = rule.params.bound_condition(rule.measure.target, spreads[rule.measure]) if is_fenced else rule.condition
+    condition = rule.condition
+    if rule.rule_type == OUTLIER and rule.params:
+        condition = rule.params.bound_condition(rule.measure.target, spreads[rule.measure], group_fences)
     return F.expr(f"CASE WHEN NOT {enclosed(condition)} THEN 1 ELSE 0 END AS {sql_name(rule.flag)}")
 
 
@@ -72,16 +74,18 @@ def violation_columns(df: DataFrame, rules: Sequence[Rule], spreads: Spreads | N
     """The rows, unchanged, with a 0/1 ``violation_<rule_id>`` column for each row rule, in the order of the rules.
 
     This is a projection and also works on a stream, however the rules are stated. Outlier rules first measure the
-    ``spreads`` of their targets, unless these are given.
+    ``spreads`` of their targets, unless these are given. Only those with groups add a join, to each group's fences.
     """
-    spreads = exact_spreads(df, rules) if spreads is None else spreads
+    spreads, width = exact_spreads(df, rules) if spreads is None else spreads, len(df.columns)
+    df, group_fences = with_group_fences(df, rules)
+    joined = df.columns[width:]
     for names_quartiles, run in groupby(row_rules(rules), lambda rule: rule.rule_type == OUTLIER and not rule.params):
         if names_quartiles:
             for rule in run:
                 df = _with_quartiles(df, _flag(rule, spreads), spreads[rule.measure])
         else:
-            df = df.select("*", *[_flag(rule, spreads) for rule in run])
-    return df
+            df = df.select("*", *[_flag(rule, spreads, group_fences.get(rule)) for rule in run])
+    return df.drop(*joined) if joined else df
 
 
 def violates(rule: Rule) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from rowproof.functions.names import column
+from rowproof.functions.names import column, unused_name
 from rowproof.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -93,6 +93,7 @@ def salted_join(
         return rows.join(table, list(on), how)
 
     salt_count = F.when(F.xxhash64(*map(column, on)).isin(list(hot)), shuffle_tasks(rows)).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name([*rows.columns, *table.columns], "_salt")
+    spread = rows.withColumn(salt, F.spark_partition_id() % salt_count)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.join(copied, [*on, salt], how).drop(salt)

@@ -64,13 +64,15 @@ def _screen(sample: DataFrame, rules: Sequence[Rule], spreads: Spreads) -> dict[
     """
     nullable = sample.schema.toNullable()
     one_task = small_table(sample.sparkSession, [(None,) * len(nullable)], nullable).repartition(1)
+    # A comparison with a group's fences cannot raise, and measuring those would take several jobs.
+    fallible = [rule for rule in row_rules(rules) if not rule.grouped_by]
     errors: dict[Rule, str] = {}
     for rows in (sample, _in_place_of(sample, one_task.where(F.spark_partition_id() < 0))):
 
         def flag(some: Sequence[Rule], rows: DataFrame = rows) -> None:
             violation_columns(rows, some, spreads).selectExpr(*[rule.violated_sql for rule in some]).collect()
 
-        errors.update(isolate_errors([rule for rule in row_rules(rules) if rule not in errors], flag))
+        errors.update(isolate_errors([rule for rule in fallible if rule not in errors], flag))
     return errors
 
 

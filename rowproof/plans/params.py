@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import math
 import sys
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from typing import Any, NamedTuple
 
@@ -20,7 +20,9 @@ IQR, ZSCORE = "iqr", "zscore"
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 IQR_SPREAD = 1.5
 SIGMAS = 3.0
-_LARGEST = sys.float_info.max
+# With fewer values than this, one alone can hardly be three standard deviations from their mean.
+MIN_GROUP_ROWS = 20
+LARGEST = sys.float_info.max
 
 # A column's quartiles, or its mean and standard deviation. Both are None if it has no finite value.
 Spread = tuple[float | None, float | None]
@@ -39,7 +41,7 @@ def _require(holds: bool, complaint: str) -> None:
 
 
 def _is_number(value: object) -> bool:
-    return isinstance(value, (int, float)) and not isinstance(value, bool) and abs(value) <= _LARGEST
+    return isinstance(value, (int, float)) and not isinstance(value, bool) and abs(value) <= LARGEST
 
 
 def _on_numbers(target: str, cast: bool, *tests: str) -> str:
@@ -78,11 +80,16 @@ class Outlier:
     """The target is at most ``k`` interquartile ranges outside its quartiles, or standard deviations from its mean.
 
     NaN and the infinities are left out of these statistics, and are outliers.
+
+    With ``by``, a row is compared with those that have its values in these columns, null being a value. A group with
+    fewer than ``min_rows`` finite values is judged by the whole column.
     """
 
     method: str = IQR
     k: float | None = None
     cast: bool = False
+    by: Sequence[str] = ()
+    min_rows: int = MIN_GROUP_ROWS
 
     def __post_init__(self) -> None:
         _require(self.method in (IQR, ZSCORE), f"Unknown method {self.method!r}; use {IQR} or {ZSCORE}.")
@@ -90,11 +97,16 @@ class Outlier:
             object.__setattr__(self, "k", IQR_SPREAD if self.method == IQR else SIGMAS)
         _require(_is_number(self.k) and self.k >= 0, "k must be a finite number of at least 0.")
         _require(isinstance(self.cast, bool), "cast is a boolean.")
+        is_list = isinstance(self.by, (list, tuple)) and all(isinstance(name, str) for name in self.by)
+        _require(is_list, "by is a list of column names.")
+        _require(type(self.min_rows) is int and self.min_rows > 0, "min_rows must be a whole number of at least 1.")
+        object.__setattr__(self, "by", tuple(dict.fromkeys(self.by)))
 
     def condition(self, target: str) -> str:
         """With the statistics by name, for people to read. The audit runs ``bound_condition``."""
         low, high, unit = ("q1", "q3", "(q3 - q1)") if self.method == IQR else ("mean", "mean", "stddev")
-        return _on_numbers(target, self.cast, f"BETWEEN {low} - {self.k} * {unit} AND {high} + {self.k} * {unit}")
+        fenced = _on_numbers(target, self.cast, f"BETWEEN {low} - {self.k} * {unit} AND {high} + {self.k} * {unit}")
+        return f"{fenced} for each {', '.join(map(sql_name, self.by))}" if self.by else fenced
 
     def fences(self, spread: Spread) -> tuple[float, float] | None:
         first, second = spread
@@ -102,12 +114,17 @@ class Outlier:
             return None
         low, high, unit = (first, second, second - first) if self.method == IQR else (first, first, second)
         margin = self.k * unit if self.k else 0.0
-        return max(low - margin, -_LARGEST), min(high + margin, _LARGEST)
+        return max(low - margin, -LARGEST), min(high + margin, LARGEST)
+
+    def bound_condition(self, target: str, spread: Spread, group_fences: str | None = None) -> str:
+        """With the fences as numbers, so that no statistic has a name which a column could have too.
 
-    def bound_condition(self, target: str, spread: Spread) -> str:
-        """With the fences as numbers, so that no statistic has a name which a column could have too."""
-        low, high = self.fences(spread) or (math.inf, -math.inf)
-        return _on_numbers(target, self.cast, f"BETWEEN double('{low}') AND double('{high}')")
+        ``group_fences`` is SQL for the ``low`` and ``high`` that take their place wherever it is not null.
+        """
+        low, high = (f"double('{fence}')" for fence in self.fences(spread) or (math.inf, -math.inf))
+        if group_fences:
+            low, high = f"coalesce({group_fences}.low, {low})", f"coalesce({group_fences}.high, {high})"
+        return _on_numbers(target, self.cast, f"BETWEEN {low} AND {high}")
 
 
 @dataclass(frozen=True)
@@ -146,4 +163,4 @@ def read_params(kind: type[Params] | None, values: Any) -> Params | Unreadable:
     except RuleError as error:
         return Unreadable(str(error))
     except json.JSONDecodeError as error:
-        return Unreadable(f"{error.doc!r} is neither a number nor a boolean.")
+        return Unreadable(f"{error.doc!r} is neither a number nor a boolean nor a list.")

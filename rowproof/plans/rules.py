@@ -15,7 +15,7 @@ from rowproof.functions import patterns
 from rowproof.functions.names import sql_name, sql_string
 from rowproof.plans.code import Code, Predicate
 from rowproof.plans.errors import RuleError
-from rowproof.plans.params import IQR, Match, Measure, Outlier, Params, Range, Unreadable, read_params
+from rowproof.plans.params import IQR, MIN_GROUP_ROWS, Match, Measure, Outlier, Params, Range, Unreadable, read_params
 from rowproof.sources.tables import collect_at_most, small_table
 
 BASIC = "Basic Data Quality"
@@ -121,6 +121,11 @@ class Rule:
         """The statistics that an outlier rule needs."""
         return Measure(self.target_columns[0], self.params.method if self.params else IQR)
 
+    @property
+    def grouped_by(self) -> tuple[str, ...]:
+        """The columns whose groups have outlier fences of their own."""
+        return self.params.by if isinstance(self.params, Outlier) else ()
+
     @property
     def is_row_rule(self) -> bool:
         """Whether single rows can break the rule. Uniqueness and correlation are about the whole table."""
@@ -246,10 +251,20 @@ def in_range(
 
 
 def outlier(
-    rule_id: str, target: str, k: float | None = None, method: str = IQR, cast: bool = False, **details: Any
+    rule_id: str,
+    target: str,
+    k: float | None = None,
+    method: str = IQR,
+    cast: bool = False,
+    by: Sequence[str] = (),
+    min_rows: int = MIN_GROUP_ROWS,
+    **details: Any,
 ) -> Rule:
-    """The target is no outlier by 'iqr' or 'zscore', ``k`` being that method's distance. Text needs ``cast``."""
-    return Rule(rule_id, OUTLIER, (target,), params=Outlier(method, k, cast), **details)
+    """The target is no outlier by 'iqr' or 'zscore', ``k`` being that method's distance. Text needs ``cast``.
+
+    With ``by``, each group with at least ``min_rows`` finite values has fences of its own.
+    """
+    return Rule(rule_id, OUTLIER, (target,), params=Outlier(method, k, cast, by, min_rows), **details)
 
 
 def cross_column(rule_id: str, left: str, operator: str, right: str, **details: Any) -> Rule:

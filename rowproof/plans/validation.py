@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException, PythonException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import AtomicType, BooleanType, NumericType, VariantType
 
 from rowproof.functions.names import enclosed
 from rowproof.functions.numbers import double
@@ -122,6 +122,9 @@ def _statistics_fault(df: DataFrame, rule: Rule) -> str | None:
         return f"A rule of type {rule.rule_type} needs exactly {needed} numeric target column(s)."
     if rule.rule_type == OUTLIER and not rule.params and rule.target_columns[0].lower() in QUARTILES:
         return "In an outlier condition q1 and q3 are the quartiles, so a target of that name needs params instead."
+    groupable = set(columns_of_type(df, AtomicType)) - set(columns_of_type(df, VariantType))
+    if unfit := [name for name in rule.grouped_by if name not in groupable]:
+        return f"No column of plain values to group by: {', '.join(unfit)}."
     return None
 
 

@@ -34,6 +34,12 @@ ORDER_LINE_RULES = (
     rules.cross_column("dq_04", "l_shipdate", ">", "o_orderdate"),
     rules.uniqueness("dq_05", ["l_orderkey", "l_linenumber"], severity="high"),
 )
+GROUPED_OUTLIER_RULES = (
+    rules.outlier("price", "price"),
+    rules.outlier("price_of_product", "price", by=["product_code"]),
+    rules.outlier("weight_of_product", "weight_kg", method="zscore", by=["product_code"]),
+    rules.outlier("freight_of_service", "freight", k=3, by=["warehouse", "express"]),
+)
 
 
 def _violation_ratio() -> Column:
@@ -89,6 +95,13 @@ def apply_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("rule_id", "total_rows", "failure_count", _violation_ratio(), "passed")
 
 
+def apply_grouped_outlier_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return every shipment's flags for numbers that are odd for its own product or kind of service."""
+    shipments = read_table(spark, data_dir, "shipments")
+    audited = audit_jobs.run_audit(shipments, None, GROUPED_OUTLIER_RULES, new_folder(spark, "audit")).rows
+    return audited.select("shipment_id", "product_code", *[rule.flag for rule in GROUPED_OUTLIER_RULES])
+
+
 def violation_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return every contact with one violation column per approved row rule."""
     contacts = read_table(spark, data_dir, "contacts")

@@ -202,3 +202,33 @@ WITH parsed AS (
 )
 SELECT rule_id, total_rows, failure_count, {_RATIO} AS violation_ratio, violation_ratio <= 0.05 AS passed
 FROM counted UNPIVOT (failure_count FOR rule_id IN (dq_01, dq_02, dq_04, dq_05, dq_06))"""
+
+
+def _within_quartiles(name: str, k: float, window: str) -> str:
+    q1, q3 = (f"quantile_cont(finite_{name}, {share}) OVER {window}" for share in (0.25, 0.75))
+    return f"{name} BETWEEN {q1} - {k} * ({q3} - {q1}) AND {q3} + {k} * ({q3} - {q1})"
+
+
+def _within_sigmas(name: str, k: float, window: str) -> str:
+    mean, deviation, low, high = (f"{of}(finite_{name}) OVER {window}" for of in ("avg", "stddev_samp", "min", "max"))
+    return f"{low} = {high} OR abs({name} - {mean}) <= {k} * {deviation}"
+
+
+_GROUPED_FLAGS = ", ".join(
+    flag(
+        f"""isfinite({name}) AND CASE WHEN count(finite_{name}) OVER {group} >= 20 THEN {within(name, k, group)}
+                                      ELSE {within(name, k, "()")} END"""
+    )
+    + f" AS violation_{rule_id}"
+    for rule_id, name, within, k, group in [
+        ("price", "price", _within_quartiles, 1.5, "()"),
+        ("price_of_product", "price", _within_quartiles, 1.5, "product"),
+        ("weight_of_product", "weight_kg", _within_sigmas, 3, "product"),
+        ("freight_of_service", "freight", _within_quartiles, 3, "service"),
+    ]
+)
+_FINITE = ", ".join(f"CASE WHEN isfinite({x}) THEN {x} END AS finite_{x}" for x in ("price", "weight_kg", "freight"))
+
+APPLY_GROUPED_OUTLIER_RULES = f"""
+SELECT shipment_id, product_code, {_GROUPED_FLAGS} FROM (SELECT *, {_FINITE} FROM shipments)
+WINDOW product AS (PARTITION BY product_code), service AS (PARTITION BY warehouse, express)"""
