@@ -7,6 +7,18 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LOSSLESS = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def key_text(key: Column) -> Column:
+    """A struct as JSON that no other value of its type has, whatever the session's time zone."""
+    return F.to_json(key, _LOSSLESS)
+
 
 def parse_strict(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else SQL null.

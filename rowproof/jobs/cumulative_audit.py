@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowproof.concurrency import concurrently
+from rowproof.functions.json_values import key_text
 from rowproof.functions.names import column, unused_name
 from rowproof.jobs.incremental import Delivery, unmerged
 from rowproof.operators.audit import correlation_counts, judge_counts, row_rule_counts, violation_columns
@@ -28,13 +29,6 @@ from rowproof.sources.outputs import OutputFolder, Release
 from rowproof.sources.tables import small_table
 
 _COUNT_SCHEMA = "rule_id string, total_rows bigint, failure_count bigint, r double, holds boolean"
-# With these options two keys have the same JSON only if they are equal, whatever the session's time zone.
-_EXACT_JSON = {
-    "ignoreNullFields": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 def _definitions(rows: DataFrame, rules: Sequence[Rule]) -> dict[str, list]:
@@ -65,7 +59,7 @@ def _keys(rows: DataFrame, rule: Rule) -> DataFrame:
     count = unused_name(rule.target_columns, "key_rows")
     return rows.groupBy(*key).agg(F.count("*").alias(count)).select(
         F.lit(rule.rule_id).alias("column_name"),
-        F.to_json(F.struct(*key), _EXACT_JSON).alias("value"),
+        key_text(F.struct(*key)).alias("value"),
         F.col(count).alias("key_rows"),
     )
 

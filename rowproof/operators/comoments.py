@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowproof.functions.names import sql_name
+from rowproof.functions.json_values import key_text
+from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import finite, ratio
 from rowproof.operators.reshape import require_numeric
 
@@ -102,9 +106,22 @@ def _of_task(width: int, n_tests: int, batches: Iterator[pa.RecordBatch]) -> Ite
     yield _as_rows(places, places, total, known, share, share, *[passed * (1 - share)] * 3)
 
 
-def merge_comoments(parts: DataFrame) -> DataFrame:
-    """``comoments`` of parts of a table, all over the same list of columns, as those of the whole."""
-    same_pair, rows = Window.partitionBy("a", "b"), F.col("pair_rows")
+def _of_groups(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows come sorted by the ``name`` of their ``group``, so only one group's matrices are held at a time."""
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch["name"]).run_ends.to_pylist()])
+    )
+    for _, parts in groupby(runs, lambda run: run["name"][0].as_py()):
+        first = next(parts)
+        for rows in _of_task(width, 0, (part.drop_columns(["group", "name"]) for part in chain([first], parts))):
+            yield rows.append_column("group", first["group"].take(np.zeros(len(rows), np.int64)))
+
+
+def merge_comoments(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``comoments`` of parts of a table, all over the same list of columns, as those of the whole or of each group."""
+    same_pair, rows = Window.partitionBy(*by, "a", "b"), F.col("pair_rows")
     # Means are taken from the lowest one, so that equal means leave a gap of exactly zero.
     lowest = {f"lowest_{side}": F.min(f"mean_{side}").over(same_pair) for side in "ab"}
     placed = parts.withColumns({**lowest, "share": ratio(rows, F.sum(rows).over(same_pair))})
@@ -113,7 +130,7 @@ def merge_comoments(parts: DataFrame) -> DataFrame:
         for s in "ab"
     }
     gap_a, gap_b = (F.expr(f"coalesce(mean_{side} - overall_{side}, 0)") for side in "ab")
-    return placed.withColumns(overall).groupBy("a", "b").agg(
+    return placed.withColumns(overall).groupBy(*by, "a", "b").agg(
         F.sum("total_rows").alias("total_rows"),
         F.sum(rows).alias("pair_rows"),
         F.min("overall_a").alias("mean_a"),
@@ -136,6 +153,19 @@ def comoments(df: DataFrame, columns: Sequence[str], tests: Sequence[str] = ())
     return merge_comoments(numbers.mapInArrow(partial(_of_task, len(columns), len(tests)), _SCHEMA))
 
 
+def group_comoments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The ``comoments`` of each ``group``, which is a struct of the ``by`` columns. Null is a value.
+
+    Each task sorts just its own rows, so none is shuffled, and a large group stays spread over all tasks.
+    """
+    require_numeric(df, columns)
+    numbers = [column(name).cast("double").alias(f"c{index}") for index, name in enumerate(columns)]
+    keyed = df.select(*numbers, F.struct(*map(column, by)).alias("group"))
+    in_order = keyed.withColumn("name", key_text(F.col("group"))).sortWithinPartitions("name")
+    schema = StructType([*StructType.fromDDL(_SCHEMA), keyed.schema["group"]])
+    return merge_comoments(in_order.mapInArrow(partial(_of_groups, len(columns)), schema), ["group"])
+
+
 def pearson(products: Column, squares_a: Column, squares_b: Column) -> Column:
     """Null if a side is constant or too large to square. Rounding cannot push it past 1."""
     r = finite(ratio(products, finite(F.sqrt(squares_a) * F.sqrt(squares_b))))

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import is_finite_sql
-from rowproof.operators.comoments import comoments, pearson
+from rowproof.operators.comoments import comoments, group_comoments, pearson
 from rowproof.operators.reshape import require_numeric, with_zero_counts
 from rowproof.sources.tables import small_table
 
@@ -46,34 +46,43 @@ def paired_columns(pairs: Sequence[tuple[str, str]]) -> list[str]:
     return sorted({name for pair in pairs for name in pair})
 
 
-def correlations_from_moments(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """``pair_correlations`` from the ``comoments`` of the ``paired_columns``, which may be stored or merged ones."""
+def _positions(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     position = {name: index for index, name in enumerate(paired_columns(pairs))}
     wanted = [(index, *sorted(map(position.get, pair))) for index, pair in enumerate(pairs)]
-    numbered = small_table(moments.sparkSession, wanted, "pair int, a int, b int")
-    return _with_r(with_zero_counts(numbered.join(moments, ["a", "b"], "left")))
+    return small_table(spark, wanted, "pair int, a int, b int")
+
+
+def correlations_from_moments(moments: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """``pair_correlations`` from the ``comoments`` of the ``paired_columns``, which may be stored or merged ones."""
+    return _with_r(with_zero_counts(_positions(moments.sparkSession, pairs).join(moments, ["a", "b"], "left")))
 
 
 def pair_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
     """Per ``by`` group and ``pair`` (its index in ``pairs``): ``total_rows``, ``pair_rows`` and ``r``.
 
     Each pair uses the rows in which both its values are finite. ``r`` is null with fewer than two such rows
-    or a constant side. All pairs share one scan that copies no row: a few pairs, or those of groups, as plain
-    aggregates, and many through ``comoments``.
+    or a constant side. All pairs share one scan that copies no row: a few as plain aggregates, and many through
+    ``comoments``.
     """
     require_numeric(df, paired_columns(pairs))
-    if by or len(pairs) <= FEW_PAIRS:
+    if len(pairs) <= FEW_PAIRS:
         return _with_r(_side_by_side(df, pairs, by), by)
-    return correlations_from_moments(comoments(df, paired_columns(pairs)), pairs)
+    if not by:
+        return correlations_from_moments(comoments(df, paired_columns(pairs)), pairs)
+    wanted = F.broadcast(_positions(df.sparkSession, pairs))
+    found = _with_r(group_comoments(df, paired_columns(pairs), by).join(wanted, ["a", "b"]), ["group"])
+    return found.select("group.*", *found.columns[1:])
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per pair of numeric columns: ``column_a``, ``column_b``, ``pair_rows`` and ``r``."""
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per ``by`` group and pair of numeric columns: ``column_a``, ``column_b``, ``pair_rows`` and ``r``."""
     if not pairs:
-        return small_table(df.sparkSession, [], "column_a string, column_b string, pair_rows bigint, r double")
+        figures = "'' AS column_a", "'' AS column_b", "0L AS pair_rows", "0D AS r"
+        return df.selectExpr(*map(sql_name, by), *figures).limit(0)
     numbered = [(index, *pair) for index, pair in enumerate(pairs)]
-    names = small_table(df.sparkSession, numbered, "pair int, column_a string, column_b string")
-    return pair_correlations(df, pairs).join(names, "pair").select("column_a", "column_b", "pair_rows", "r")
+    names = F.broadcast(small_table(df.sparkSession, numbered, "pair int, column_a string, column_b string"))
+    named = pair_correlations(df, pairs, by).join(names, "pair")
+    return named.select(*map(column, by), "column_a", "column_b", "pair_rows", "r")
 
 
 class Regularities(NamedTuple):

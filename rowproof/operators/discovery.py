@@ -8,7 +8,7 @@ from itertools import combinations, permutations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.functions.names import sql_name
+from rowproof.functions.names import column, sql_name
 from rowproof.functions.numbers import ratio
 from rowproof.operators.correlation import correlations
 from rowproof.operators.reshape import stack, with_zero_counts
@@ -31,6 +31,22 @@ def discover_correlations(df: DataFrame, columns: Sequence[str], strength: float
     return correlations(df, list(combinations(columns, 2))).withColumn("suggested", suggested)
 
 
+def group_correlations(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], tolerance: float = 0.2, min_rows: int = 100
+) -> DataFrame:
+    """Each pair's ``r`` within each group beside its ``overall_r``, to see where a correlation rule would not hold.
+
+    A group ``departs`` if it has at least ``min_rows`` for the pair and the two are over ``tolerance`` apart. That is
+    how a sender who mixes up units shows, or a correlation that only comes from pooling unlike groups.
+    """
+    pairs, pair = list(combinations(columns, 2)), ["column_a", "column_b"]
+    overall = F.broadcast(correlations(df, pairs).select(*pair, F.col("r").alias("overall_r")))
+    departs = (F.col("pair_rows") >= min_rows) & (F.abs(F.col("r") - F.col("overall_r")) > tolerance)
+    return correlations(df, pairs, by).join(overall, pair).select(
+        *map(column, by), *pair, "pair_rows", "r", "overall_r", F.coalesce(departs, F.lit(False)).alias("departs")
+    )
+
+
 def discover_trait_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How each of the ``TRAITS`` of each text column correlates with each trait of every later column.
 

@@ -103,6 +103,11 @@ def discover_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.discover_correlations(read_table(spark, data_dir, "shipments"), MEASURES)
 
 
+def correlations_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which warehouses the shipment measures relate otherwise than in the whole table."""
+    return discovery.group_correlations(read_table(spark, data_dir, "shipments"), MEASURES, ["warehouse"])
+
+
 def discover_trait_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which faults of the contact columns come together: 720 pairs among 40 traits, in one scan."""
     return discovery.discover_trait_correlations(read_table(spark, data_dir, "contacts"), CONTACT_COLUMNS)

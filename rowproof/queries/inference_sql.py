@@ -145,6 +145,23 @@ DISCOVER_CORRELATIONS = union(
     for first, second in combinations(MEASURES, 2)
 )
 
+_MEASURE_PAIRS = union(
+    f"""SELECT warehouse, '{first}' AS column_a, '{second}' AS column_b,
+               isfinite({first}::DOUBLE) AND isfinite({second}::DOUBLE) AS paired,
+               CASE WHEN paired THEN {first}::DOUBLE END AS x, CASE WHEN paired THEN {second}::DOUBLE END AS y
+        FROM shipments"""
+    for first, second in combinations(MEASURES, 2)
+)
+
+CORRELATIONS_BY_WAREHOUSE = f"""
+WITH own AS (
+    SELECT warehouse, column_a, column_b, count(x) AS pair_rows,
+           CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r
+    FROM ({_MEASURE_PAIRS}) GROUP BY ALL
+)
+SELECT own.*, overall.r AS overall_r, coalesce(own.pair_rows >= 100 AND abs(own.r - overall.r) > 0.2, false) AS departs
+FROM own JOIN ({DISCOVER_CORRELATIONS}) overall USING (column_a, column_b)"""
+
 DISCOVER_TRAIT_CORRELATIONS = f"""
 WITH names AS (
     SELECT * FROM unnest({list(CONTACT_COLUMNS)}) WITH ORDINALITY AS columns(column_name, place),

@@ -12,6 +12,7 @@ from rowproof import apply_dq_rules, generate_rules, run_auto_audit
 from rowproof.operators import histograms
 from rowproof.operators.comoments import comoments, merge_comoments
 from rowproof.operators.correlation import FEW_PAIRS, correlations, regularities
+from rowproof.operators.discovery import group_correlations
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -69,6 +70,28 @@ def test_a_value_too_large_to_square_spoils_only_the_pairs_that_use_its_row(spar
     assert found["c0", "c1"] == pytest.approx(1) and found["c0", "c2"] is None
 
 
+def test_each_group_equals_numpy_though_its_rows_span_batches_and_tasks(spark):
+    chance = np.random.default_rng(5)
+    values = chance.normal(size=(60_000, 6)) + chance.normal(size=(60_000, 1))
+    values[:, 0] = [3, *chance.choice(3, 59_999, p=[0.8, 0.1, 0.1])]
+    values[:, 1] *= values[:, 0] - 1
+    nulls = chance.random(values.shape) < np.linspace(0, 0.5, 6)
+    keys = [("x", None), (None, "x"), (None, None), ("x", "x")]
+    labels = "IF(c0 IN (0, 3), 'x', NULL) AS a", "IF(c0 IN (1, 3), 'x', NULL) AS `the.name`"
+    table = _table(spark, values, nulls).selectExpr("*", *labels)
+    found = correlations(table, list(combinations(table.columns[:6], 2)), table.columns[6:])
+    members = [values[:, 0] == number for number in range(4)]
+    expected = [(*key, *row) for key, own in zip(keys, members) for row in _by_numpy(values[own], nulls[own])]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_a_correlation_that_only_comes_from_pooling_groups_is_exposed(spark):
+    table = spark.range(400).selectExpr("id DIV 200 AS site", "id AS x", "id DIV 200 * 1000 - id % 200 AS y")
+    found = group_correlations(table, ["x", "y"], ["site"])
+    assert_same_rows(rows_of(found, "site", "r", "departs"), [(0, -1.0, True), (1, -1.0, True)])
+    assert found.first()["overall_r"] > 0.7 and group_correlations(table, ["x"], ["site"]).isEmpty()
+
+
 def test_stored_moments_of_deliveries_merge_into_those_of_the_whole(spark):
     values = np.random.default_rng(2).normal(size=(300, 4)) + np.arange(300)[:, None]
     first, second, whole = (_table(spark, part) for part in (values[:50], values[50:], values))
