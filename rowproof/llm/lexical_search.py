@@ -3,17 +3,18 @@
 Terms are the runs of ASCII letters and digits and of all characters beyond ASCII, lower-cased from A to Z. Scores are
 whole numbers, so the order in which a sum is taken cannot change a rank.
 
-Queries are taken in blocks of bounded size. For each block one pass over the texts stores every document's length
-and its counts of the block's terms, and a second pass over those counts evaluates the block's ``SharingDag``. No text
-and no posting is shuffled: only each task's document frequencies and its best few documents per query.
+One pass over the texts stores every document's length and its counts of the queries' terms. The queries are then taken
+in blocks of bounded size, and each block's ``SharingDag`` is evaluated over those counts. No text and no posting is
+shuffled: only each task's document frequencies and its best few documents per query.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from rowproof.sources.scratch import stage
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BLOCK_BYTES = 2 * 1024 * 1024
+VOCABULARY_BYTES = 8 * 1024 * 1024
 # Each byte as it counts in a term, or a space if it separates terms.
 _FOLDED = np.frombuffer(
     bytes(b if b > 127 or chr(b) in string.ascii_letters + string.digits else 32 for b in range(256)).lower(), np.uint8
@@ -84,6 +86,36 @@ def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
     return stage(texts.mapInArrow(count, schema), "term-counts")
 
 
+class _Corpus(NamedTuple):
+    """What one pass over the texts finds for a vocabulary: the ``_term_counts``, and the totals that scores rest on."""
+
+    vocabulary: pa.Array
+    counts: DataFrame
+    frequencies: np.ndarray
+    n_documents: int
+    n_terms: int
+
+
+def _read_corpus(texts: DataFrame, vocabulary: pa.Array) -> _Corpus:
+    counts, frequencies = _term_counts(texts, vocabulary), np.zeros(len(vocabulary), np.int64)
+    found = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    frequencies[found["term"].to_numpy()] = found["count"].to_numpy()
+    return _Corpus(vocabulary, counts, frequencies, *counts.agg(F.count("*"), F.sum("length")).first())
+
+
+def _passes(blocks: Sequence[DataFrame], vocabulary_bytes: int) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """Blocks that can share a pass over the texts, with their vocabulary, which grows far slower than their number."""
+    vocabulary, sharing = pa.array([], pa.string()), []
+    for block in blocks:
+        own = block.select("terms").toArrow()["terms"].combine_chunks().flatten().cast(pa.string()).unique()
+        joint = pa.concat_arrays([vocabulary, own]).unique()
+        if sharing and joint.nbytes > vocabulary_bytes:
+            yield vocabulary, sharing
+            joint, sharing = own, []
+        vocabulary, sharing = joint, [*sharing, block]
+    yield vocabulary, sharing
+
+
 class _Leaders:
     """The best ``k`` documents that a task has met for each query."""
 
@@ -107,42 +139,42 @@ class _Leaders:
         self.rows = rows.filter(ranks <= self._k)
 
 
-def _task_leaders(counts: DataFrame, dag: SharingDag, k: int, bm25: Bm25) -> DataFrame:
+def _task_leaders(corpus: _Corpus, dag_terms: pa.Array, dag: SharingDag, k: int, bm25: Bm25) -> DataFrame:
     """Score every document for every ``query`` of the DAG, and give each task's ``k`` best."""
-    n_documents, n_terms = counts.agg(F.count("*"), F.sum("length")).first()
-    found = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(len(dag.offsets) - 1, np.int64)
-    frequencies[found["term"].to_numpy()] = found["count"].to_numpy()
-    shared = counts.sparkSession.sparkContext.broadcast((tuple(dag), bm25.weights(frequencies, n_documents)))
+    vocabulary, counts, frequencies, n_documents, n_terms = corpus
+    weights = bm25.weights(frequencies[pc.index_in(dag_terms, value_set=vocabulary).to_numpy()], n_documents)
+    number_in_dag = pc.index_in(vocabulary, value_set=dag_terms).fill_null(-1).to_numpy()
+    shared = counts.sparkSession.sparkContext.broadcast((tuple(dag), weights, number_in_dag))
     at_once = max(1, _CELLS_AT_ONCE // max(dag.n_sums, len(dag.takers)))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sharing, weights = SharingDag(*shared.value[0]), shared.value[1]
+        sharing, weight_of, number_of = SharingDag(*shared.value[0]), *shared.value[1:]
         leaders = _Leaders(sharing.n_queries, k)
         for part in (batch.slice(start, at_once) for batch in batches for start in range(0, len(batch), at_once)):
-            documents = pc.list_parent_indices(part["terms"]).to_numpy()
-            terms, occurrences = (part[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "counts"))
+            numbers = number_of[part["terms"].flatten().to_numpy()]
+            postings = numbers, pc.list_parent_indices(part["terms"]).to_numpy(), part["counts"].flatten().to_numpy()
+            terms, documents, occurrences = (field[numbers >= 0].astype(np.int64) for field in postings)
             factors = bm25.length_factors(part["length"].to_numpy(), n_documents, n_terms)
-            values = weights[terms] * bm25.saturations(occurrences, factors[documents])
+            values = weight_of[terms] * bm25.saturations(occurrences, factors[documents])
             leaders.offer(sharing.scores(documents, terms, values, len(part)), part["doc_id"])
         yield from leaders.rows.to_batches()
 
     return counts.mapInArrow(rank, "query bigint, doc_id bigint, score bigint")
 
 
-def _search_block(texts: DataFrame, block: DataFrame, k: int, bm25: Bm25) -> DataFrame:
+def _search_block(corpus: _Corpus, block: DataFrame, k: int, bm25: Bm25) -> DataFrame:
     queries = block.select("item_id", "terms").toArrow()
     lists = queries["terms"].combine_chunks()
     coded = lists.flatten().cast(pa.string()).dictionary_encode()
     dag = mine_shared_sets(pa.ListArray.from_arrays(lists.offsets, coded.indices).to_pylist(), len(coded.dictionary))
-    leaders = _task_leaders(_term_counts(texts, coded.dictionary), dag, k, bm25)
+    leaders = _task_leaders(corpus, coded.dictionary, dag, k, bm25)
 
     best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]
     grouped = leaders.withColumn("merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
     merged = first_rows_per_group(grouped, ["query", "merge"], best_first, k, "place")
     ranked = first_rows_per_group(merged, ["query"], best_first, k, "rank")
     numbered = queries.select(["item_id"]).append_column("query", pa.array(np.arange(len(queries))))
-    names = texts.sparkSession.createDataFrame(numbered, block.selectExpr("item_id", "0L AS query").schema)
+    names = block.sparkSession.createDataFrame(numbered, block.selectExpr("item_id", "0L AS query").schema)
     return ranked.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")
 
 
@@ -156,6 +188,7 @@ def search(
     item_text_column: str = "text",
     bm25: Bm25 = Bm25(),
     block_bytes: int = BLOCK_BYTES,
+    vocabulary_bytes: int = VOCABULARY_BYTES,
 ) -> DataFrame:
     """Each item's ``k`` best documents with a score above 0: ``item_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
@@ -164,8 +197,9 @@ def search(
     no terms, is never found and counts in no statistic. If either table is empty, so is the result. Other columns are
     not read.
 
-    Items are dealt into blocks of about ``block_bytes`` of terms, and each block costs one scan of the documents. No
-    item is cut, and the size changes no result.
+    Items are dealt into blocks of about ``block_bytes`` of terms, each of which reads the stored term counts. The texts
+    are read once for as many blocks as have ``vocabulary_bytes`` of distinct terms between them. No item is cut, and
+    neither size changes a result.
     """
     if k < 1:
         raise ValueError("At least one document per item must be asked for.")
@@ -177,8 +211,11 @@ def search(
     blocks = [dealt.where(F.col("block") == number) for (number,) in dealt.select("block").distinct().collect()]
     if not blocks:
         return dealt.selectExpr("item_id", "0 AS rank", "0L AS doc_id", "0L AS score")
-    texts = texts_of(docs, id_column, text_column)
-    return union_all(_search_block(texts, block, k, bm25) for block in blocks)
+    texts, ranked = texts_of(docs, id_column, text_column), []
+    for vocabulary, sharing in _passes(blocks, vocabulary_bytes):
+        corpus = _read_corpus(texts, vocabulary)
+        ranked += [_search_block(corpus, block, k, bm25) for block in sharing]
+    return union_all(ranked)
 
 
 def with_matched_terms(matches: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -88,6 +88,22 @@ def test_ranks_equal_brute_force(spark, monkeypatch, k, block_bytes, cells):
     assert_same_rows(rows_of(found), brute_force(DOCS, ITEMS, k))
 
 
+@pytest.mark.parametrize("fits", [True, False], ids=["one_vocabulary", "too_many_terms"])
+def test_blocks_share_one_pass_over_the_texts_while_their_terms_fit(spark, monkeypatch, fits):
+    calls = Counter()
+
+    def watch(name: str) -> None:
+        step = getattr(lexical_search, name)
+        monkeypatch.setattr(lexical_search, name, lambda *arguments: calls.update([name]) or step(*arguments))
+
+    watch("_read_corpus")
+    watch("_search_block")
+    sizes = {"block_bytes": 3000, "vocabulary_bytes": 2**20 if fits else 1}
+    found = search(corpus(spark, DOCS), items(spark, ITEMS[:34]), 3, **sizes)
+    assert_same_rows(rows_of(found), brute_force(DOCS, ITEMS[:34], 3))
+    assert calls["_search_block"] > 1 and calls["_read_corpus"] == (1 if fits else calls["_search_block"])
+
+
 @pytest.mark.parametrize(("docs", "asked"), [([], ITEMS[:2]), ([(1, None), (2, "?")], ITEMS[:2]), (DOCS[:2], [])])
 def test_nothing_to_search_or_to_ask_gives_no_rows(spark, docs, asked):
     found = search(corpus(spark, docs), items(spark, asked))
