@@ -169,6 +169,11 @@ def _repaired(runs: DataFrame) -> DataFrame:
             step["edit"].alias("edit"),
         )
 
+    def if_deleted(turn: Column, edit: Column) -> Column:
+        reason = F.coalesce(turn["fault"], F.lit("misplaced")).alias("reason")
+        return F.when(edit == "D", F.struct(*[turn[name].alias(name) for name in ("turn", "role", "text")], reason))
+
+    edit_of_each_turn = F.split(F.replace("plan.audit", F.lit("I")), "")
     planned = runs.withColumn("plan", _per_row(_plan, _PLAN, remember=True)("signature", "entry", "goal"))
     return planned.select(
         F.col("conversation.id").alias("conv_id"),
@@ -182,6 +187,7 @@ def _repaired(runs: DataFrame) -> DataFrame:
         "plan.cost",
         "plan.audit",
         F.transform("plan.steps", applied).alias("repaired"),
+        F.array_compact(F.zip_with("turns", edit_of_each_turn, if_deleted)).alias("deleted"),
     )
 
 
@@ -195,11 +201,12 @@ def repair_conversations(
     run_turns: int = 64,
     fan_in: int = 1024,
 ) -> DataFrame:
-    """One row per ``conv_id`` and ``run``, with its faults, ``cost``, ``audit`` and ``repaired`` turns.
+    """One row per ``conv_id`` and ``run``, with its faults, ``cost``, ``audit``, ``repaired`` and ``deleted`` turns.
 
     A conversation of up to ``whole_turns`` rows is one run and is marked ``whole``; a longer one is cut into runs of
     at most ``run_turns``, of which a task routes ``fan_in`` at a time. These sizes never change a repair.
-    ``repaired_turns``, ``numbered_turns``, ``repair_summary`` and ``repair_digests`` take the result.
+    The result is for ``repaired_turns``, ``numbered_turns``, ``deleted_turns``, ``repair_summary`` and
+    ``repair_digests``.
 
     Turns are ordered by number, null first, and equal numbers by role and text, so a repeated row is a duplicate. A
     null role or text is an empty one, and rows with a null id are one conversation. Other columns are not read, and
@@ -226,6 +233,15 @@ def repaired_turns(repairs: DataFrame) -> DataFrame:
     return placed.select("conv_id", "run", "position", "repaired.*")
 
 
+def deleted_turns(repairs: DataFrame) -> DataFrame:
+    """Every turn that a repair left out: ``conv_id``, ``turn``, ``role``, ``text`` and the ``reason``.
+
+    That is the turn's fault, or 'misplaced' for a sound one that stood in the way of a legal order. These and the
+    ``repaired_turns`` that were not inserted account for each input row exactly once.
+    """
+    return repairs.select("conv_id", F.inline("deleted"))
+
+
 def _first_numbers(runs: DataFrame) -> DataFrame:
     """Each run's ``first`` turn number: a running total over all conversations, less that at its own one's start."""
     sizes = runs.select("conversation", "run", F.size("repaired").alias("size"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowproof.llm.conversation_repair import numbered_turns, repair_conversations, repair_summary
+from rowproof.llm.conversation_repair import deleted_turns, numbered_turns, repair_conversations, repair_summary
 from rowproof.llm.documents import without_ids
 from rowproof.llm.kneser_ney import train_ngram_model
 from rowproof.llm.lexical_search import search, with_matched_terms
@@ -47,7 +47,7 @@ def run_quality_filter(docs: DataFrame, output_dir: str, standard: QualityStanda
 
 
 def run_conversation_repair(turns: DataFrame, output_dir: str, max_cost: int | None = None) -> Release:
-    """Publish every conversation's ``summary`` and the mended ``turns``, numbered from 0.
+    """Publish every conversation's ``summary``, the mended ``turns``, numbered from 0, and those ``deleted``.
 
     A conversation whose repair costs more than ``max_cost`` is not ``accepted``: its rows go to ``quarantine`` as
     they came.
@@ -62,7 +62,10 @@ def run_conversation_repair(turns: DataFrame, output_dir: str, max_cost: int | N
         def joined(rows: DataFrame, how: str) -> DataFrame:
             return refused.joined_to(rows.select(key, F.struct("*").alias("row")), ["key"], how).select("row.*")
 
-        release.write_all(turns=numbered_turns(joined(repairs, "left_anti")), quarantine=joined(turns, "left_semi"))
+        accepted = joined(repairs, "left_anti")
+        release.write_all(
+            turns=numbered_turns(accepted), deleted=deleted_turns(accepted), quarantine=joined(turns, "left_semi")
+        )
     return release
 
 

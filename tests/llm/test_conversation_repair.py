@@ -11,9 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowproof.llm import edit_search
-from rowproof.llm.conversation_repair import repair_conversations, repair_digests, repair_summary, repaired_turns
+from rowproof.llm.conversation_repair import (
+    deleted_turns,
+    repair_conversations,
+    repair_digests,
+    repair_summary,
+    repaired_turns,
+)
 from rowproof.llm.edit_search import FINISHED, START, EditSearch
-from tests.llm.plain_repair import repair
+from tests.llm.plain_repair import faults_of, repair
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 # Besides the four columns that are read, names that the operator uses for columns of its own.
@@ -105,6 +111,18 @@ def test_awkward_conversations_equal_dynamic_programming(spark, sizes):
     assert longest_run <= sizes.get("whole_turns", 512)
 
 
+@pytest.mark.parametrize("sizes", [{}, {"whole_turns": 8, "run_turns": 3}], ids=["whole", "cut"])
+def test_each_deleted_turn_is_listed_with_its_reason(spark, sizes):
+    expected = []
+    for conv_id, *_, audit, _ in expected_digests(ROWS):
+        turns = [(turn, role or "", text or "") for owner, turn, role, text in ROWS if owner == conv_id]
+        turns.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+        judged = zip(turns, faults_of(turns), audit.replace("I", ""), strict=True)
+        expected += [(conv_id, *turn, fault or "misplaced") for turn, fault, edit in judged if edit == "D"]
+    assert {row[-1] for row in expected} == {"blank", "duplicate", "truncated", "misplaced"}
+    assert_same_rows(rows_of(deleted_turns(repair_conversations(chats(spark, ROWS), **sizes))), expected)
+
+
 def test_ids_may_be_text_and_short_conversations_take_one_shuffle(spark):
     turns = frame(spark, "chat string, n int, who string, said string", ("c-1", 0, "assistant", "Yes."))
     digests = repair_digests(repair_conversations(turns, "chat", "n", "who", "said"))

@@ -57,6 +57,8 @@ def test_mended_turns_are_numbered_through_all_runs_and_dear_repairs_are_held_ba
     assert rows_of(output.current("quarantine")) == rows_of(turns.where("conv_id = 'hopeless'"))
     mended = output.current("turns").orderBy("turn").collect()
     assert {row["conv_id"] for row in mended} == talks.keys() - {"hopeless"}
+    set_aside = sum(output.current(table).count() for table in ("deleted", "quarantine"))
+    assert set_aside + sum(row["edit"] != "I" for row in mended) == sum(map(len, talks.values()))
     for name in talks.keys() - {"hopeless"}:
         own = [row for row in mended if row["conv_id"] == name]
         transcript = "\n".join(f"{row['role']}:{row['text']}" for row in own)
@@ -85,7 +87,7 @@ def test_matches_come_with_the_terms_that_they_share(spark, tmp_path, out):
 
 def test_empty_tables_give_empty_releases(spark, out):
     repaired = jobs.run_conversation_repair(frame(spark, TURNS), out)
-    assert [repaired.read(table).count() for table in ("summary", "turns", "quarantine")] == [0, 0, 0]
+    assert [repaired.read(table).count() for table in ("summary", "turns", "deleted", "quarantine")] == [0] * 4
     no_items = frame(spark, "item_id string, text string")
     assert jobs.run_search(corpus(spark, []), no_items, out).read("matches").isEmpty()
 
